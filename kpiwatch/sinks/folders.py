@@ -1,0 +1,45 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_of(location)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder exists, or the named entry in it."""
+        return self._files.exists(self._path_of(self._path, name) if name else self._path)
+
+    def names(self) -> list[str]:
+        """Names of the entries, without those that Spark treats as hidden."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = [entry.getPath().getName() for entry in entries]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        """Content of a small file."""
+        stream = self._files.open(self._path_of(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        draft = self._path_of(self._path, f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(draft, self._path_of(self._path, name)):
+            raise FileExistsError(f"another job has written {name} in {self._path.toString()}")
