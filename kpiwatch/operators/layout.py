@@ -20,7 +20,7 @@ from kpiwatch.functions.columns import ColumnOrName, named
 from kpiwatch.runtime import broadcast_if_small, materialize
 
 TASK_ROWS_SETTING = "spark.kpiwatch.maxRowsPerSeriesTask"
-DEFAULT_TASK_ROWS = 100_000
+DEFAULT_TASK_ROWS = 1_000_000
 
 # A series of the limit's length shows about this many points to the length estimate.
 _PROBES_AT_LIMIT = 400
@@ -158,7 +158,7 @@ PER_METRIC = Whole()
 
 
 def task_rows(spark: SparkSession) -> int:
-    """Rows of one series above which it is split. The default is three years of quarter hours."""
+    """Rows of one series above which it is split. The default is the load of a usual task."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 

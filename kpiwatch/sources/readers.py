@@ -68,19 +68,20 @@ class Source:
         reader = reader.format(self.format)
         if self.format == "jdbc":
             return reader.option("dbtable", self.location).load()
-        if self.format == "csv":
-            header = reader.load(self.location).columns or declared.names
-            return reader.load(self.location, schema=_typed(header, declared))
         if self.format == "json":
             lines = spark.read.options(**self.options).text(self.location)
             return reader.load(self.location, schema=_typed(_json_keys(lines, declared), declared))
         try:
-            return reader.load(self.location)
+            stored = reader.load(self.location)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             # The folder exists but holds no file yet.
             return reader.load(self.location, schema=declared)
+        if self.format == "csv":
+            header = stored.columns or declared.names
+            return reader.load(self.location, schema=_typed(header, declared))
+        return stored
 
 
 def _typed(names: list[str], declared: T.StructType) -> T.StructType:
