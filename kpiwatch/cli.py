@@ -74,8 +74,9 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _load_exports(spark: SparkSession, args: Namespace) -> None:
     """Load dump lines into typed logs, and quarantine the bad ones."""
-    parsed = ExportTables(spark, args.to).load(Source(args.lines).read(spark, EXPORT_LINES))
-    parsed.groupBy("status").count().show()
+    tables = ExportTables(spark, args.to)
+    tables.load(Source(args.lines).read(spark, EXPORT_LINES))
+    tables.read().groupBy("status").count().show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``location``, and the path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_of(location)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._path = hadoop_path(spark, location)
 
     def exists(self, name: str | None = None) -> bool:
         """Whether the folder exists, or the named entry in it."""
-        return self._files.exists(self._path_of(self._path, name) if name else self._path)
+        return self._files.exists(self._entry(name) if name else self._path)
 
     def names(self) -> list[str]:
         """Names of the entries, without those that Spark treats as hidden."""
@@ -27,7 +32,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Content of a small file."""
-        stream = self._files.open(self._path_of(self._path, name))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -35,11 +40,14 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._path_of(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path_of(self._path, name)):
+        if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"another job has written {name} in {self._path.toString()}")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.functions.numeric import TOLERANCE
 from kpiwatch.functions.timegrid import hour_of_day
+from kpiwatch.operators.layout import PER_METRIC, Layout
 from kpiwatch.operators.series import valued
 from kpiwatch.runtime import materialize
 
@@ -16,12 +17,12 @@ HOURS = 24
 Centres = dict[int, list[float]]
 
 
-def day_shapes(points: DataFrame) -> DataFrame:
-    """``peak_hour`` and the standardised hourly means, as ``shape``, of each metric with a full day."""
-    hourly = valued(points).groupBy("metric", hour_of_day("ts").alias("hour"))
+def day_shapes(points: DataFrame, layout: Layout = PER_METRIC) -> DataFrame:
+    """``peak_hour`` and ``shape``, the standardised hourly means, of each series with all hours."""
+    hourly = valued(points).groupBy(*layout.keys, hour_of_day("ts").alias("hour"))
     days = (
         hourly.agg(F.avg("value").alias("mean"))
-        .groupBy("metric")
+        .groupBy(*layout.keys)
         .agg(
             F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"),
             F.max("mean").alias("peak"),
@@ -32,7 +33,7 @@ def day_shapes(points: DataFrame) -> DataFrame:
     at_peak = F.transform("means", lambda mean: mean >= F.col("peak") - TOLERANCE)
     shape = F.transform("means", lambda mean: (mean - F.col("centre")) / F.col("spread"))
     return days.where((F.size("means") == HOURS) & (F.col("spread") > TOLERANCE)).select(
-        "metric",
+        *layout.keys,
         (F.array_position(at_peak, True) - 1).cast("int").alias("peak_hour"),
         shape.alias("shape"),
     )
@@ -47,17 +48,21 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restless: float = 0.001
     """
     shapes = materialize(shapes)
     cluster = F.floor(F.col("peak_hour") * clusters / HOURS).cast("int")
-    centres, _ = _centres(shapes, cluster, cluster)
+    centres, _ = _centres(shapes, cluster, F.lit(False))
     while centres:
-        nearest = F.array_min(_distances(centres))["cluster"]
-        next_centres, moved = _centres(shapes, nearest, cluster)
+        distances = _distances(centres)
+        nearest = F.array_min(distances)
+        gains = nearest["distance"] < _distance_to(cluster, distances) - TOLERANCE
+        next_centres, moved = _centres(shapes, nearest["cluster"], gains)
         if moved <= restless:
             break
-        cluster, centres = nearest, next_centres
-    own = F.filter(_distances(centres), lambda entry: entry["cluster"] == F.col("cluster"))
-    return shapes.withColumn("cluster", cluster).select(
-        "metric", "peak_hour", "cluster", F.get(own, 0)["distance"].alias("distance")
-    )
+        cluster, centres = nearest["cluster"], next_centres
+    distance = _distance_to(cluster, _distances(centres))
+    return shapes.withColumns({"cluster": cluster, "distance": distance}).drop("shape")
+
+
+def _distance_to(cluster: Column, distances: Column) -> Column:
+    return F.map_from_arrays(distances["cluster"], distances["distance"])[cluster]
 
 
 def _distances(centres: Centres) -> Column:
@@ -71,18 +76,10 @@ def _distances(centres: Centres) -> Column:
     return F.array(*entries).cast("array<struct<distance: double, cluster: int>>")
 
 
-def _centres(shapes: DataFrame, cluster: Column, earlier: Column) -> tuple[Centres, float]:
-    """The mean shape of each ``cluster``, and the share of series that it moves from ``earlier``."""
-    means = F.expr(f"array({', '.join(f'avg(shape[{hour}])' for hour in range(HOURS))})")
-    groups = (
-        shapes.withColumns({"cluster": cluster, "earlier": earlier})
-        .groupBy("cluster")
-        .agg(
-            means.alias("centre"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("earlier")).alias("moved"),
-        )
-        .collect()
-    )
+def _centres(shapes: DataFrame, cluster: Column, moves: Column) -> tuple[Centres, float]:
+    """The mean shape of each ``cluster``, and the share of all series for which ``moves`` holds."""
+    means = F.array(*[F.expr(f"avg(shape[{hour}])") for hour in range(HOURS)])
+    figures = means.alias("centre"), F.count("*").alias("size"), F.count_if(moves).alias("moved")
+    groups = shapes.withColumn("cluster", cluster).groupBy("cluster").agg(*figures).collect()
     moved = sum(group["moved"] for group in groups) / max(1, sum(group["size"] for group in groups))
     return {group["cluster"]: group["centre"] for group in groups}, moved

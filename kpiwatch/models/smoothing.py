@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from statistics import fmean
@@ -10,13 +10,15 @@ from statistics import fmean
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kpiwatch.clock import QUARTER_HOUR, micros
 from kpiwatch.functions.timegrid import minute_of_day
+from kpiwatch.operators.layout import PER_METRIC, Layout
 from kpiwatch.operators.series import valued
 
-_STATE_COLUMNS = ("metric", "last_ts", "level", "slots", "seasons")
-_STATE_SCHEMA = "metric string, last_ts long, level double, slots array<int>, seasons array<double>"
+_STATE = "last_ts long, level double, slots array<int>, seasons array<double>"
+_STATES_PER_BATCH = 1000
 
 
 def smoothed_forecast(
@@ -25,8 +27,9 @@ def smoothed_forecast(
     season_rate: float = 0.3,
     warm_up: int = 96,
     horizon: int = 96,
+    layout: Layout = PER_METRIC,
 ) -> DataFrame:
-    """``forecast`` for the ``horizon`` quarter hours after each metric's last value.
+    """``forecast`` for the ``horizon`` quarter hours after the last value of each series.
 
     The level starts as the mean of the first ``warm_up`` values, and shorter series are left out.
     Each point's error then moves the level and the season of its time of day by the two rates.
@@ -34,36 +37,43 @@ def smoothed_forecast(
     Every step needs the one before, so Spark sorts the points and a task walks through them. It
     holds only the level and the seasons, never a whole series.
     """
+    keys = layout.keys
+    schema = StructType(points.select(*keys).schema.fields + StructType.fromDDL(_STATE).fields)
 
-    def smooth(series: Iterable[tuple]) -> tuple | None:
+    def smooth(series: Iterator[tuple]) -> tuple | None:
         opening = list(islice(series, warm_up))
         if len(opening) < warm_up:
             return None
         level, seasons = fmean(point[-1] for point in opening), {}
-        for metric, ts, slot, value in chain(opening, series):
+        for key, ts, slot, value in chain(opening, series):
             if slot in seasons:
                 error = value - level - seasons[slot]
                 level += level_rate * error
                 seasons[slot] += season_rate * error
             else:
                 seasons[slot] = value - level
-        return metric, ts, level, list(seasons), list(seasons.values())
+        return *key, ts, level, list(seasons), list(seasons.values())
 
     def smooth_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(zip(*(b[name].tolist() for name in b)) for b in batches)
+        rows = chain.from_iterable(map(_as_tuples, batches))
         states = filter(None, (smooth(series) for _, series in groupby(rows, itemgetter(0))))
-        while some := list(islice(states, 1000)):
-            yield pd.DataFrame(some, columns=_STATE_COLUMNS)
+        while some := list(islice(states, _STATES_PER_BATCH)):
+            yield pd.DataFrame(some, columns=schema.names)
 
     ts = F.timestamp_micros(F.col("last_ts") + F.col("step").cast("long") * micros(QUARTER_HOUR))
     season = F.zeroifnull(F.try_element_at("by_slot", minute_of_day(ts)))
     return (
         valued(points)
-        .repartition("metric")
-        .sortWithinPartitions("metric", "ts")
-        .select("metric", F.unix_micros("ts").alias("at"), minute_of_day("ts").alias("slot"), "value")
-        .mapInPandas(smooth_all, _STATE_SCHEMA)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "ts")
+        .select(*keys, F.unix_micros("ts").alias("at"), minute_of_day("ts").alias("slot"), "value")
+        .mapInPandas(smooth_all, schema)
         .withColumn("by_slot", F.map_from_arrays("slots", "seasons"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .select("metric", ts.alias("ts"), (F.col("level") + season).alias("forecast"))
+        .select(*keys, ts.alias("ts"), (F.col("level") + season).alias("forecast"))
     )
+
+
+def _as_tuples(batch: pd.DataFrame) -> Iterator[tuple]:
+    *keys, times, slots, values = (batch[name].tolist() for name in batch)
+    return zip(zip(*keys), times, slots, values)

@@ -7,6 +7,9 @@ computes the trend, and NumPy re-judges the series in place.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,23 +24,29 @@ from kpiwatch.operators.layout import PER_METRIC, Layout, Split
 from kpiwatch.runtime import shuffle_partitions
 
 
-def judge_last(
-    detrended: np.ndarray, slots: np.ndarray, sigma_k: float, iqr_k: float
-) -> tuple[float, int]:
-    """Residual and score of the last point of one series. NaN stands for a missing figure."""
-    if np.isnan(detrended[-1]):
-        return np.nan, 0
+def judge_in_turn(
+    detrended: np.ndarray, slots: np.ndarray, places: Sequence[int], sigma_k: float, iqr_k: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Residuals and scores of one series at ``places``, each from the points up to that place.
+
+    NaN stands for a missing figure, both in ``detrended`` and in the residuals.
+    """
     known = ~np.isnan(detrended)
-    detrended, slots = detrended[known], slots[known]
-    residuals = detrended - np.bincount(slots, detrended)[slots] / np.bincount(slots)[slots]
-    last = residuals[-1]
-    if len(residuals) < 2:
-        return last, 0
-    residuals.sort()
-    q25, q75 = (_interpolate(residuals, fraction) for fraction in QUARTILES.values())
+    lengths = np.where(known, np.cumsum(known), 0)[places]
+    detrended, slots = detrended[known], np.unique(slots[known], return_inverse=True)[1]
+    last, sigma, q25, q75 = np.full((4, len(lengths)), np.nan)
+    for turn in np.flatnonzero(lengths):
+        seen, slot = detrended[: lengths[turn]], slots[: lengths[turn]]
+        residuals = seen - (np.bincount(slot, seen) / np.maximum(np.bincount(slot), 1))[slot]
+        last[turn] = residuals[-1]
+        if len(residuals) > 1:
+            # Residuals add up to zero, so their squares give the deviation directly.
+            sigma[turn] = math.sqrt(residuals @ residuals / (len(residuals) - 1))
+            residuals.sort()
+            q25[turn], q75[turn] = (_interpolate(residuals, part) for part in QUARTILES.values())
     reach = iqr_k * (q75 - q25) + TOLERANCE
-    outside_band = abs(last) > sigma_k * residuals.std(ddof=1) + TOLERANCE
-    return last, int(outside_band) + int(last < q25 - reach or last > q75 + reach)
+    outside_band = np.abs(last) > sigma_k * sigma + TOLERANCE
+    return last, outside_band.astype(np.int32) + ((last < q25 - reach) | (last > q75 + reach))
 
 
 def backtest(
@@ -58,10 +67,9 @@ def backtest(
         series = series.sort_values("ts")
         detrended, slots = series["detrended"].to_numpy(), series["slot"].to_numpy()
         due = np.flatnonzero(series["due"])[series["hand"].iat[0] :: hands]
-        verdicts = [judge_last(detrended[: at + 1], slots[: at + 1], *widths) for at in due]
-        residuals, scores = np.reshape(verdicts, (-1, 2)).T
+        residuals, scores = judge_in_turn(detrended, slots, due, *widths)
         judged = {name: series[name].to_numpy()[due] for name in ("ts", "value")}
-        return judged | {"residual": residuals, "score": scores.astype(np.int32)}
+        return judged | {"residual": residuals, "score": scores}
 
     history = rolling_trend(points.where(F.col("ts") < span.end), settings, layout).select(
         *layout.keys,

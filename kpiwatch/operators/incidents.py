@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import MINUTE
+from kpiwatch.functions.columns import named, union_all
 from kpiwatch.functions.timegrid import elapsed
 from kpiwatch.operators.detector import (
     DEFAULTS,
@@ -30,17 +31,20 @@ SWEPT_SIGMA_K = (2.0, 2.5, 3.0, 4.0)
 SWEPT_IQR_K = (1.5, 2.0, 3.0)
 CANDIDATE_SIGMA_K = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
 
+# A start or an end takes effect before a point of the same moment.
+_STEPS_FIRST = ("ts", "is_point")
+
 
 def on_labelled_points(
     points: DataFrame, incidents: DataFrame, operator: Callable[..., DataFrame]
 ) -> DataFrame:
-    """Like ``by_length``, with each point marked as ``covered`` by some incident or not."""
+    """Like ``each_series``, with each point marked as ``covered`` by some incident or not."""
 
     def label_and_run(rows: DataFrame, layout: Layout) -> DataFrame:
-        is_point = F.col("step").isNull()
-        swept = layout.running(rows, ["ts", is_point], {"open": F.zeroifnull("step")})
-        labelled = swept.where(is_point).withColumn("covered", F.col("open") > 0)
-        return operator(labelled.drop("step", "open"), layout=layout)
+        rows = layout.without_copies(rows, _STEPS_FIRST)
+        swept = layout.running(rows, _STEPS_FIRST, {"open": F.zeroifnull("step")})
+        labelled = swept.where("is_point").withColumn("covered", F.col("open") > 0)
+        return operator(labelled.drop("is_point", "step", "open"), layout=layout)
 
     return by_length(_among(points, incidents), label_and_run)
 
@@ -53,20 +57,16 @@ def threshold_sweep(
     settings: DetectorSettings = DEFAULTS,
 ) -> DataFrame:
     """Precision and recall over all judged points, for every combination of the two widths."""
-    grid = [
-        F.struct(F.lit(float(sigma_k)).alias("sigma_k"), F.lit(float(iqr_k)).alias("iqr_k"))
-        for sigma_k, iqr_k in product(sigma_ks, iqr_ks)
+    bands = {float(k): breaks(sigma_limits(k)) for k in sigma_ks}
+    fences = {float(k): breaks(iqr_limits(k)) for k in iqr_ks}
+    outcomes = [
+        _outcome(bands[sigma_k] | fences[iqr_k], sigma_k=sigma_k, iqr_k=iqr_k)
+        for sigma_k, iqr_k in product(bands, fences)
     ]
-    flagged = breaks(sigma_limits(F.col("sigma_k"))) | breaks(iqr_limits(F.col("iqr_k")))
     return (
         _judged_with_labels(points, incidents, settings)
-        .select("*", F.inline(F.array(*grid)))
-        .groupBy("sigma_k", "iqr_k")
-        .agg(
-            F.count_if(flagged).alias("flagged"),
-            F.count_if("covered").alias("covered"),
-            F.count_if(flagged & F.col("covered")).alias("hits"),
-        )
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
         .withColumn("precision", F.try_divide("hits", "flagged"))
         .withColumn("recall", F.try_divide("hits", "covered"))
     )
@@ -79,17 +79,13 @@ def best_sigma_k(
     settings: DetectorSettings = DEFAULTS,
 ) -> DataFrame:
     """For each metric with an incident, the band width with the best F1; the widest on a tie."""
-    flagged = breaks(sigma_limits(F.col("sigma_k")))
+    tried = [_outcome(breaks(sigma_limits(k)), sigma_k=float(k)) for k in candidates]
     outcomes = (
         _judged_with_labels(points, incidents, settings)
         .where(F.col("sigma").isNotNull())
-        .withColumn("sigma_k", F.explode(F.lit([float(k) for k in candidates])))
-        .groupBy("metric", "sigma_k")
-        .agg(
-            F.count_if(flagged).alias("flagged"),
-            F.count_if("covered").alias("covered"),
-            F.count_if(flagged & F.col("covered")).alias("hits"),
-        )
+        .groupBy("metric")
+        .agg(F.array(*tried).alias("outcomes"))
+        .select("metric", F.inline("outcomes"))
         .where(F.col("covered") > 0)
         .withColumn("f1", 2 * F.col("hits") / (F.col("flagged") + F.col("covered")))
     )
@@ -108,12 +104,12 @@ def detection_delays(
 
     def look_ahead(rows: DataFrame, layout: Layout) -> DataFrame:
         """At each start or end: how many points are still to come, and the next flagged one."""
-        is_point = F.col("step").isNull()
-        judged = judge(rows.where(is_point), settings, layout).select("metric", "ts", "flagged")
-        merged = judged.unionByName(rows.where(~is_point), allowMissingColumns=True)
+        is_point = F.col("is_point")
+        distinct = layout.without_copies(rows.where(is_point), ["ts"])
+        judged = judge(distinct, settings, layout).select(*rows.columns, "flagged")
         swept = layout.running(
-            merged,
-            [F.desc("ts"), is_point.desc()],
+            union_all([judged, layout.gather(rows.where(~is_point))]),
+            [F.desc(name) for name in _STEPS_FIRST],
             sums={"to_come": is_point.cast("int")},
             minima={"next_flagged": F.when(F.col("flagged"), F.col("ts"))},
         )
@@ -134,6 +130,16 @@ def detection_delays(
     )
 
 
+def _outcome(flagged: Column, **widths: float) -> Column:
+    """An aggregate of the points that are flagged, covered and both, labelled with ``widths``."""
+    counts = {
+        "flagged": F.count_if(flagged),
+        "covered": F.count_if("covered"),
+        "hits": F.count_if(F.col("covered") & flagged),
+    }
+    return F.struct(*[F.lit(width).alias(name) for name, width in widths.items()], *named(counts))
+
+
 def _boundaries(incidents: DataFrame) -> DataFrame:
     """A ``step`` up at each start and down at each end. Without a later end they cancel out."""
     start = F.struct(F.col("started_at").alias("ts"), F.lit(1).alias("step"))
@@ -142,13 +148,13 @@ def _boundaries(incidents: DataFrame) -> DataFrame:
 
 
 def _among(points: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The points, whose ``step`` is null, and the net step at each start or end of an incident."""
+    """The points, and the net ``step`` at each moment at which incidents start or end."""
     steps = _boundaries(incidents).groupBy("metric", "ts").agg(F.sum("step").alias("step"))
-    return points.unionByName(steps, allowMissingColumns=True)
+    return union_all(rows.withColumn("is_point", F.lit(rows is points)) for rows in (points, steps))
 
 
 def _judged_with_labels(
     points: DataFrame, incidents: DataFrame, settings: DetectorSettings
 ) -> DataFrame:
     judged = on_labelled_points(points, incidents, partial(judge, settings=settings))
-    return judged.where(F.col("residual").isNotNull()).drop("flagged")
+    return judged.where(F.col("residual").isNotNull())

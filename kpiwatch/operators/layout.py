@@ -22,8 +22,8 @@ from kpiwatch.runtime import broadcast_if_small, materialize
 TASK_ROWS_SETTING = "spark.kpiwatch.maxRowsPerSeriesTask"
 DEFAULT_TASK_ROWS = 1_000_000
 
-# A series of the limit's length shows about this many points to the length estimate.
-_PROBES_AT_LIMIT = 400
+# A series of the limit's length shows about this many rows to the length estimate.
+_PROBES_AT_LIMIT = 1000
 
 Columns = Mapping[str, Column]
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -45,6 +45,12 @@ class Whole(_Grouped):
         """Bring each group together, so that steps over parts of it share one shuffle."""
         return rows.repartition(*self.keys)
 
+    def without_copies(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """One of the rows of a group that agree in ``identity``. Later steps reuse the sort."""
+        in_order = Window.partitionBy(*self.keys).orderBy(*identity)
+        first = F.row_number().over(in_order) == F.rank().over(in_order)
+        return rows.withColumn("_first", first).where("_first").drop("_first")
+
     def running(
         self,
         rows: DataFrame,
@@ -89,6 +95,10 @@ class Split(_Grouped):
         """Groups stay spread."""
         return rows
 
+    def without_copies(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Merge copies within each task before the shuffle."""
+        return rows.dropDuplicates([*self.keys, *identity])
+
     def running(
         self,
         rows: DataFrame,
@@ -163,27 +173,38 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def by_length(
-    points: DataFrame, operator: Callable[..., DataFrame], keys: tuple[str, ...] = ("metric",)
+    rows: DataFrame, operator: Callable[..., DataFrame], keys: tuple[str, ...] = ("metric",)
 ) -> DataFrame:
-    """Run ``operator(points, layout=...)`` on all series, each in the layout that suits it.
+    """Run ``operator(rows, layout=...)`` on all series, each in the layout that suits it.
 
-    Lengths are estimated first, in a pass that shuffles very little. The estimate only chooses
-    between two plans; every point is processed either way.
+    An ordinary series is shuffled once. One with too many rows for a task, be they points or
+    copies, is split. Lengths are estimated first, in a pass that reads only the keys; the estimate
+    chooses between the two plans, and every row is processed either way.
     """
-    long_series = _long_series(points, keys)
+    long_series = _long_series(rows, keys)
     if long_series.isEmpty():
-        return operator(points, layout=Whole(keys))
+        return operator(rows, layout=Whole(keys))
     long_series = broadcast_if_small(long_series)
-    short = operator(points.join(long_series, list(keys), "left_anti"), layout=Whole(keys))
-    long = operator(points.join(long_series, list(keys), "left_semi"), layout=Split(keys))
-    return short.unionByName(long)
+    short, long = (rows.join(long_series, list(keys), side) for side in ("left_anti", "left_semi"))
+    return operator(short, layout=Whole(keys)).unionByName(operator(long, layout=Split(keys)))
+
+
+def each_series(
+    rows: DataFrame, operator: Callable[..., DataFrame], keys: tuple[str, ...] = ("metric",)
+) -> DataFrame:
+    """Like ``by_length``, for rows in which a point may be repeated. The operator sees it once."""
+
+    def on_distinct(part: DataFrame, layout: Layout) -> DataFrame:
+        return operator(layout.without_copies(part, ["ts"]), layout=layout)
+
+    return by_length(rows, on_distinct, keys)
 
 
-def _long_series(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = task_rows(points.sparkSession)
-    stride = max(1, limit // _PROBES_AT_LIMIT)
-    probes = points.where(F.hash(*keys, "ts") < -(2**31) + 2**32 // stride)
-    return probes.groupBy(*keys).count().where(F.col("count") * stride > limit).select(*keys)
+def _long_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    limit = task_rows(rows.sparkSession)
+    rate = min(1.0, _PROBES_AT_LIMIT / limit)
+    probes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    return probes.where(F.col("count") > limit * rate).select(*keys)
 
 
 def _so_far(keys: Sequence[str], order: Sequence[ColumnOrName], last: int = 0) -> WindowSpec:

@@ -57,6 +57,7 @@ def _add_trend(rows: DataFrame, in_time: WindowSpec) -> DataFrame:
     number, period = F.row_number().over(in_time), F.col("period")
     placed = rows.withColumn("track", F.floor(number / period) * _LAP + number % period)
     last_lap = in_time.orderBy("track").rangeBetween(1 - _LAP, 0)
-    enough = F.count("value").over(last_lap) >= F.col("min_periods")
-    trended = placed.withColumn("trend", F.when(enough, F.avg("value").over(last_lap)))
-    return trended.withColumn("detrended", F.col("value") - F.col("trend")).drop("track")
+    sums = {"total": F.sum("value").over(last_lap), "values": F.count("value").over(last_lap)}
+    trend = F.when(F.col("values") >= F.col("min_periods"), F.col("total") / F.col("values"))
+    trended = {"trend": trend, "detrended": F.col("value") - trend}
+    return placed.withColumns(sums).withColumns(trended).drop("track", *sums)

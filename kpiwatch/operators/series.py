@@ -12,16 +12,14 @@ from kpiwatch.clock import HOUR, QUARTER_HOUR, start_of
 from kpiwatch.functions.columns import as_map
 from kpiwatch.functions.numeric import finite
 from kpiwatch.functions.timegrid import bucket_number, numbered_bucket, offset_in
+from kpiwatch.operators.layout import PER_METRIC, Layout
 
 CANDIDATE_LAG_HOURS = (1, 6, 12, 24, 168)
 
 
-def clean_points(raw: DataFrame) -> DataFrame:
-    """One row per metric and moment, with null for NaN and infinities.
-
-    Copies are merged within each task first, so a point that was sent endlessly costs nothing.
-    """
-    return raw.groupBy("metric", "ts").agg(F.max(finite("value")).alias("value"))
+def with_finite_values(rows: DataFrame) -> DataFrame:
+    """Null in place of NaN and infinite values."""
+    return rows.withColumn("value", finite("value"))
 
 
 def valued(points: DataFrame) -> DataFrame:
@@ -29,25 +27,22 @@ def valued(points: DataFrame) -> DataFrame:
     return points.where(F.col("value").isNotNull())
 
 
-def gaps(raw: DataFrame, clock: datetime) -> DataFrame:
-    """Every run of closed quarter hours without a value, from each metric's first value on.
+def gaps(points: DataFrame, clock: datetime, layout: Layout = PER_METRIC) -> DataFrame:
+    """Every run of closed quarter hours without a value, from the first value of each series on.
 
-    A gap is ``ongoing`` if the metric has been silent since. Points are reduced to quarter hours
-    first, so the window over a metric is bounded by the calendar.
+    A gap is ``ongoing`` if the series has been silent since. Points are reduced to quarter hours
+    first, so the window over a series is bounded by the calendar.
     """
     open_since = F.lit(start_of(clock, QUARTER_HOUR))
-    present = (
-        raw.where(finite("value").isNotNull() & (F.col("ts") < open_since))
-        .select("metric", bucket_number("ts").alias("bucket"))
-        .distinct()
-    )
-    following = F.lead("bucket").over(Window.partitionBy("metric").orderBy("bucket"))
+    closed = valued(points).where(F.col("ts") < open_since)
+    present = closed.select(*layout.keys, bucket_number("ts").alias("bucket")).distinct()
+    following = F.lead("bucket").over(Window.partitionBy(*layout.keys).orderBy("bucket"))
     start, end = F.col("bucket") + 1, F.coalesce("following", bucket_number(open_since))
     return (
         present.withColumn("following", following)
         .where(end > start)
         .select(
-            "metric",
+            *layout.keys,
             numbered_bucket(start).alias("gap_start"),
             numbered_bucket(end).alias("gap_end"),
             (end - start).alias("missing_buckets"),
@@ -56,23 +51,25 @@ def gaps(raw: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-def lag_correlations(points: DataFrame, lags: Sequence[int] = CANDIDATE_LAG_HOURS) -> DataFrame:
-    """Correlation of each metric with itself exactly ``lag_hours`` earlier.
+def lag_correlations(
+    points: DataFrame, lags: Sequence[int] = CANDIDATE_LAG_HOURS, layout: Layout = PER_METRIC
+) -> DataFrame:
+    """Correlation of each series with itself exactly ``lag_hours`` earlier.
 
     Two such points lie equally far into their hours. Grouping by that offset bounds each window
     by the calendar, and finds the partner without joining the table to itself.
     """
-    hourly = Window.partitionBy("metric", "offset").orderBy("hour")
+    hourly = Window.partitionBy(*layout.keys, "offset").orderBy("hour")
     earlier = {lag: F.max("value").over(hourly.rangeBetween(-lag, -lag)) for lag in lags}
     pairs = (
         points.withColumns({"offset": offset_in("ts", HOUR), "hour": bucket_number("ts", HOUR)})
-        .select("metric", "value", as_map(earlier).alias("partners"))
-        .select("metric", "value", F.explode("partners").alias("lag_hours", "earlier"))
+        .select(*layout.keys, "value", as_map(earlier).alias("partners"))
+        .select(*layout.keys, "value", F.explode("partners").alias("lag_hours", "earlier"))
     )
     now = F.when(F.col("earlier").isNotNull(), F.col("value"))
     then = F.when(F.col("value").isNotNull(), F.col("earlier"))
     defined = (F.count(now) >= 3) & (F.min(now) < F.max(now)) & (F.min(then) < F.max(then))
     correlation = F.try_divide(F.covar_pop(now, then), F.stddev_pop(now) * F.stddev_pop(then))
-    return pairs.groupBy("metric", "lag_hours").agg(
+    return pairs.groupBy(*layout.keys, "lag_hours").agg(
         F.count(now).alias("pairs"), F.when(defined, correlation).alias("correlation")
     )

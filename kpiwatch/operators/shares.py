@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.domain import FEED, KNOWN_SEGMENTS, MESSAGES, SERVICES, TRAFFIC_SOURCES
+from kpiwatch.domain import KNOWN_SEGMENTS, SERVICES, TRAFFIC_SOURCES
 from kpiwatch.operators.activity import dated, identified
 from kpiwatch.operators.layout import Layout, Split, Whole, task_rows
 from kpiwatch.runtime import materialize
 
 _PER_DAY = Whole(("event_date",))
-_OTHER_SERVICE = {FEED: MESSAGES, MESSAGES: FEED}
 
 
 def share_layers(by: str | None) -> list[dict[str, str]]:
@@ -54,32 +56,22 @@ def shares(
             then counts once per segment of the other log, so it is multiplied by their number and
             the pairs are never built.
     """
-    segment_count = {service: F.count_if(F.col("service") == service) for service in SERVICES}
-
-    def layer_row(position: int, layer: dict[str, str]) -> Column:
-        known = F.col(by) == layer[by] if by else F.col("source").isin(*TRAFFIC_SOURCES)
-        belongs = (F.col("service") == layer["service"]) & known
-        amount = F.sum(F.when(belongs, F.col(measure)).otherwise(0))
-        if paired:
-            amount = amount * segment_count[_OTHER_SERVICE[layer["service"]]]
-        names = [F.lit(value).alias(column) for column, value in layer.items()]
-        return F.struct(*names, F.lit(position).alias("position"), amount.alias("amount"))
-
-    layers = [layer_row(place, layer) for place, layer in enumerate(share_layers(by), start=1)]
-    days = segments.groupBy("event_date").agg(
-        F.array(*layers).alias("layers"), (F.least(*segment_count.values()) > 0).alias("in_both")
-    )
-    return stack(days.where("in_both").select("event_date", F.inline("layers")))
+    layers = [
+        _layer(layer, position, _amount(layer, measure, paired))
+        for position, layer in enumerate(share_layers(by), start=1)
+    ]
+    return stack(_on_shared_days(segments, layers))
 
 
-def share_chart(segments: DataFrame, chart: ShareChart, *, paired: bool) -> DataFrame:
-    """``chart, event_date, layer, amount, share, y_low, y_high`` of one stacked chart."""
-    label = F.element_at(F.lit(list(chart.labels)), F.col("position"))
-    return (
-        shares(segments, chart.measure, chart.by, paired=paired)
-        .withColumns({"chart": F.lit(chart.name), "layer": label})
-        .select("chart", "event_date", "layer", "amount", "share", "y_low", "y_high")
-    )
+def share_charts(segments: DataFrame, charts: Sequence[ShareChart], *, paired: bool) -> DataFrame:
+    """``chart, event_date, layer, amount, share, y_low, y_high`` of several charts at once."""
+    layers = [
+        _layer({"chart": c.name, "layer": label}, position, _amount(layer, c.measure, paired))
+        for c in charts
+        for position, (layer, label) in enumerate(zip(share_layers(c.by), c.labels), start=1)
+    ]
+    stacked = stack(_on_shared_days(segments, layers), _PER_DAY.within("chart"))
+    return stacked.select("chart", "event_date", "layer", "amount", "share", "y_low", "y_high")
 
 
 def stack(amounts: DataFrame, layout: Layout = _PER_DAY) -> DataFrame:
@@ -106,15 +98,34 @@ def stack_by(log: DataFrame, dimension: str) -> DataFrame:
     """
     rows = dated(identified(log)).where(F.col(dimension).isNotNull())
     amounts = materialize(rows.groupBy("event_date", dimension).agg(F.count("*").alias("amount")))
-    days, cells = amounts.agg(F.collect_set("event_date"), F.count("*")).first()
-    layout = Whole if cells <= task_rows(log.sparkSession) else Split
+    days = amounts.agg(F.collect_set("event_date")).scalar()
+    layout = Whole if amounts.count() <= task_rows(log.sparkSession) else Split
 
     sizes = amounts.groupBy(dimension).agg(F.sum("amount").alias("size"))
     layers = layout(()).running(sizes, [F.desc("size"), dimension], {"position": F.lit(1)})
     grid = materialize(layers).select(
-        F.explode(F.lit(days).cast("array<date>")).alias("event_date"),
-        dimension,
-        F.col("position").cast("int"),
+        days.alias("event_date"), dimension, F.col("position").cast("int")
     )
+    grid = grid.withColumn("event_date", F.explode("event_date"))
     filled = grid.join(amounts, ["event_date", dimension], "left").fillna(0, "amount")
     return stack(filled, layout(("event_date",)))
+
+
+def _amount(layer: Mapping[str, str], measure: str, paired: bool) -> Column:
+    """The aggregate over a day's segments that gives one layer's amount."""
+    tests = [F.col(column) == value for column, value in layer.items()]
+    if layer.keys() == {"service"}:
+        tests.append(F.col("source").isin(*TRAFFIC_SOURCES))
+    amount = F.sum(F.when(reduce(operator.and_, tests), F.col(measure)).otherwise(0))
+    return amount * F.count_if(F.col("service") != layer["service"]) if paired else amount
+
+
+def _layer(names: Mapping[str, str], position: int, amount: Column) -> Column:
+    labels = [F.lit(value).alias(column) for column, value in names.items()]
+    return F.struct(*labels, F.lit(position).alias("position"), amount.alias("amount"))
+
+
+def _on_shared_days(segments: DataFrame, layers: Sequence[Column]) -> DataFrame:
+    in_both = (F.min("service") != F.max("service")).alias("in_both")
+    days = segments.groupBy("event_date").agg(F.array(*layers).alias("layers"), in_both)
+    return days.where("in_both").select("event_date", F.inline("layers"))

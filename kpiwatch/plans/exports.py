@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.domain import SERVICES
+from kpiwatch.functions.columns import union_all
 from kpiwatch.operators.activity import dated
-from kpiwatch.runtime import materialize
+from kpiwatch.runtime import staged
 from kpiwatch.sinks.tables import Table
 from kpiwatch.sources.exports import HEADER, OK, parse_lines
 from kpiwatch.sources.schemas import log_schema
@@ -30,12 +31,20 @@ class ExportTables:
             ("status",),
         )
 
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Store each line that is not a header, unless it is stored already; return all, parsed."""
-        parsed = materialize(parse_lines(lines), self.spark)
+    def load(self, lines: DataFrame) -> None:
+        """Parse ``lines`` once, and store them."""
+        with staged(parse_lines(lines), self.spark) as parsed:
+            self.store(parsed)
+
+    def store(self, parsed: DataFrame) -> None:
+        """Accept or quarantine each parsed line that is neither a header nor stored already."""
         status = F.col("status")
         for service, table in self.accepted.items():
             rows = parsed.where((status == OK) & (F.col("service") == service))
             table.insert_missing(dated(rows), ["line_id"])
         self.quarantine.insert_missing(parsed.where(~status.isin(OK, HEADER)), ["line_id"])
-        return parsed
+
+    def read(self) -> DataFrame:
+        """Every stored line, with its status."""
+        accepted = [table.read().withColumn("status", F.lit(OK)) for table in self.accepted.values()]
+        return union_all([*accepted, self.quarantine.read()])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiwatch.clock import Span
 from kpiwatch.domain import SERVICES
@@ -25,9 +26,16 @@ class LogStore:
     name: str
 
     def create(self, logs: Logs, folder: str) -> None:
-        """Store every row of both logs in a new table. Rows without a time go under a null day."""
+        """Store every row of both logs in a new table. Rows without a time go under a null day.
+
+        Logs come in order of arrival, so most rows of a task share a day and are written where
+        they are. Only the stragglers, which would each start a tiny file, are shuffled.
+        """
         events = logs.events(self.spark, extra=list(EXTRA_LOG_COLUMNS))
-        rows = events.withColumn("event_date", utc_date("time")).hint("rebalance", *_PARTITION)
+        events = events.withColumn("event_date", utc_date("time"))
+        same_day = F.col("event_date").eqNullSafe(utc_date("ingested_at"))
+        stragglers = events.where(~same_day).hint("rebalance", *_PARTITION)
+        rows = events.where(same_day).unionByName(stragglers)
         rows.write.saveAsTable(self.name, "parquet", partitionBy=list(_PARTITION), path=folder)
 
     def reload_day(self, logs: Logs, service: str, day: date) -> None:

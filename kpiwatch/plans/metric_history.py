@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kpiwatch.functions.numeric import finite
 from kpiwatch.functions.timegrid import utc_date
-from kpiwatch.operators.series import clean_points
+from kpiwatch.operators.series import with_finite_values
 from kpiwatch.sinks.snapshots import SnapshotTable
 
 _KEY = ["metric", "ts"]
@@ -34,14 +33,15 @@ class MetricHistory:
         def keep_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new.join(stored, _KEY, "left_anti"))
 
-        points = clean_points(raw).withColumn("deleted", F.lit(False))
+        points = with_finite_values(raw).dropDuplicates(_KEY).withColumn("deleted", F.lit(False))
         self.table.merge(points.to(StructType.fromDDL(_SCHEMA)), keep_stored)
 
     def revise(self, revisions: DataFrame) -> None:
         """Apply the latest revision of each point, unless a later one has been applied before."""
-        latest = F.max(F.struct(_precedence().alias("rank"), "deleted", finite("value").alias("value")))
+        latest = F.max(F.struct(_precedence().alias("rank"), "deleted", "value"))
         winners = (
-            revisions.groupBy(*_KEY)
+            with_finite_values(revisions)
+            .groupBy(*_KEY)
             .agg(latest.alias("won"))
             .select(*_KEY, "won.rank.*", "won.deleted", "won.value")
         )

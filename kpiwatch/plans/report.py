@@ -18,7 +18,7 @@ from kpiwatch.functions import measures
 from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import midnight
 from kpiwatch.operators import activity, charts, summaries
-from kpiwatch.operators.shares import ShareChart, share_chart
+from kpiwatch.operators.shares import ShareChart, share_charts
 from kpiwatch.runtime import materialize
 from kpiwatch.sinks.delivery import SUMMARY, Destination
 from kpiwatch.sources.logs import Logs
@@ -64,7 +64,7 @@ def run_daily_report(
         FEED: summaries.with_feed_summary(feed, yesterday(clock)),
         MESSAGES: summaries.with_message_summary(messages, yesterday(clock)),
     }
-    stacked = _share_charts(figures.where(~F.col("whole_day")), SHARE_CHARTS, paired)
+    stacked = share_charts(figures.where(~F.col("whole_day")), SHARE_CHARTS, paired=paired)
     _deliver(destination, _run_id("report", clock), daily, [stacked])
 
 
@@ -104,12 +104,11 @@ def run_share_report(
     destination: Destination,
     days: int = REPORT_DAYS,
     paired: bool = True,
-    share_charts: Sequence[ShareChart] = SHARE_CHARTS,
+    wanted: Sequence[ShareChart] = SHARE_CHARTS,
 ) -> DataFrame:
     """Deliver the stacked share charts, and return their layers."""
     events = logs.events(spark, Span.complete_days(clock, days))
-    segments = materialize(activity.segments(events, "service"))
-    stacked = _share_charts(segments, share_charts, paired)
+    stacked = materialize(share_charts(activity.segments(events, "service"), wanted, paired=paired))
     _deliver(destination, _run_id("share-report", clock), {}, [stacked])
     return stacked
 
@@ -119,10 +118,6 @@ def _run_id(job: str, clock: datetime) -> str:
     return f"{job}-{as_utc(clock):%Y%m%d}"
 
 
-def _share_charts(segments: DataFrame, wanted: Sequence[ShareChart], paired: bool) -> DataFrame:
-    return union_all(share_chart(segments, chart, paired=paired) for chart in wanted)
-
-
 def _deliver(
     destination: Destination,
     run_id: str,

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiwatch.clock import Span
 from kpiwatch.domain import FEED, MESSAGES
-from kpiwatch.operators.series import clean_points
+from kpiwatch.operators.layout import each_series
+from kpiwatch.operators.series import with_finite_values
 from kpiwatch.sources import schemas
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.readers import Source
@@ -57,8 +59,12 @@ class Dataset:
         return self._source(name).read(self.spark, _SCHEMAS[name])
 
     def points(self) -> DataFrame:
-        """The metric series, ready for the detector."""
-        return clean_points(self.table("metric_points"))
+        """The rows of the metric series, repeats included, with null for unusable values."""
+        return with_finite_values(self.table("metric_points"))
+
+    def each_series(self, operator: Callable[..., DataFrame], **options: object) -> DataFrame:
+        """A series operator's result on the distinct points of all metrics."""
+        return each_series(self.points(), partial(operator, **options))
 
     def _source(self, name: str) -> Source:
         return Source(f"{self.folder}/{name}.parquet")

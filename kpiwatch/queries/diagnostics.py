@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiwatch.clock import Span
 from kpiwatch.operators import correlation, detector, incidents, robust, series, shifts
-from kpiwatch.operators.layout import by_length
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 
 
 def season_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each series repeats after 1, 6, 12, 24 and 168 hours."""
-    return series.lag_correlations(Dataset(spark, data_dir).points())
+    return Dataset(spark, data_dir).each_series(series.lag_correlations)
 
 
 def correlated_series(
@@ -51,19 +50,19 @@ def learned_sigma_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deviation for each series from which outlying residuals have been discarded."""
-    return by_length(Dataset(spark, data_dir).points(), robust.clipped_sigma)
+    return Dataset(spark, data_dir).each_series(robust.clipped_sigma)
 
 
 def median_polish_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile for each series that spikes do not bend."""
-    return by_length(Dataset(spark, data_dir).points(), robust.median_polish)
+    return Dataset(spark, data_dir).each_series(robust.median_polish)
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series cut into stretches of steady level."""
-    return by_length(Dataset(spark, data_dir).points(), shifts.level_shifts)
+    return Dataset(spark, data_dir).each_series(shifts.level_shifts)
 
 
 def _yesterdays_residuals(spark: SparkSession, data_dir: str, clock: datetime) -> DataFrame:
-    decomposed = by_length(Dataset(spark, data_dir).points(), detector.decompose)
+    decomposed = Dataset(spark, data_dir).each_series(detector.decompose)
     return correlation.residual_vectors(decomposed, Span.complete_days(clock, 1))

@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiwatch.clock import Span
 from kpiwatch.models import classifier, clusters, forecast, joint, like_rate, smoothing
 from kpiwatch.operators.detector import decompose
-from kpiwatch.operators.layout import by_length
 from kpiwatch.plans.monitor import monitored_series
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next day of every series, by exponential smoothing."""
-    return smoothing.smoothed_forecast(Dataset(spark, data_dir).points())
+    return Dataset(spark, data_dir).each_series(smoothing.smoothed_forecast)
 
 
 def learned_forecast(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """A forecast with a 95% band for every point since yesterday, trained on those before."""
-    predict = partial(forecast.learned_forecast, cutoff=Span.complete_days(clock, 1).start)
-    return by_length(Dataset(spark, data_dir).points(), predict)
+    cutoff = Span.complete_days(clock, 1).start
+    return Dataset(spark, data_dir).each_series(forecast.learned_forecast, cutoff=cutoff)
 
 
 def incident_classifier(
@@ -39,7 +37,7 @@ def incident_classifier(
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four groups of series with a like shape of day."""
-    return clusters.cluster_shapes(clusters.day_shapes(Dataset(spark, data_dir).points()))
+    return clusters.cluster_shapes(Dataset(spark, data_dir).each_series(clusters.day_shapes))
 
 
 def like_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:

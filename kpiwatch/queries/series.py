@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiwatch.clock import Span
 from kpiwatch.operators import alerts, detector, rules, series, sketches
 from kpiwatch.operators.backtest import backtest
-from kpiwatch.operators.layout import by_length
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 
 _POINT = ("metric", "ts", "value")
@@ -18,18 +16,18 @@ _POINT = ("metric", "ts", "value")
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing one-day trend of every point, and its value without that trend."""
-    trended = by_length(Dataset(spark, data_dir).points(), detector.rolling_trend)
+    trended = Dataset(spark, data_dir).each_series(detector.rolling_trend)
     return trended.select(*_POINT, "trend", "detrended")
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' usual distance from its trend at each time of day."""
-    return by_length(Dataset(spark, data_dir).points(), detector.seasonal_profile)
+    return Dataset(spark, data_dir).each_series(detector.seasonal_profile)
 
 
 def decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point as trend, daily season and residual."""
-    parts = by_length(Dataset(spark, data_dir).points(), detector.decompose)
+    parts = Dataset(spark, data_dir).each_series(detector.decompose)
     return parts.select(*_POINT, "trend", "seasonal", "expected", "residual")
 
 
@@ -41,7 +39,7 @@ def sigma_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartile fences on each series' residuals, and the number beyond them."""
-    return by_length(Dataset(spark, data_dir).points(), detector.fence_summary)
+    return Dataset(spark, data_dir).each_series(detector.fence_summary)
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +74,7 @@ def residual_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_tuned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest score under its own rule, addressed to the rule's channel."""
     data = Dataset(spark, data_dir)
-    tuned = partial(rules.tuned_scores, rules=data.table("monitor_rules"))
-    verdicts = by_length(data.points(), tuned)
+    verdicts = data.each_series(rules.tuned_scores, rules=data.table("monitor_rules"))
     return verdicts.select("metric", "ts", "trend", "score", "channel", "chart_points")
 
 
@@ -85,18 +82,17 @@ def detector_backtest(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Yesterday's points, each judged on only what its series held up to then."""
-    on_yesterday = partial(backtest, span=Span.complete_days(clock, 1))
-    return by_length(Dataset(spark, data_dir).points(), on_yesterday)
+    return Dataset(spark, data_dir).each_series(backtest, span=Span.complete_days(clock, 1))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive anomalous points folded into episodes."""
-    return by_length(Dataset(spark, data_dir).points(), alerts.episodes)
+    return Dataset(spark, data_dir).each_series(alerts.episodes)
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that remain if each one silences its series for an hour."""
-    return by_length(Dataset(spark, data_dir).points(), alerts.cooldown)
+    return Dataset(spark, data_dir).each_series(alerts.cooldown)
 
 
 def alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +102,8 @@ def alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Every stretch in which a series delivered nothing, silence up to now included."""
-    return series.gaps(Dataset(spark, data_dir).table("metric_points"), clock)
+    return Dataset(spark, data_dir).each_series(series.gaps, clock=clock)
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_length(Dataset(spark, data_dir).points(), detector.judge)
+    return Dataset(spark, data_dir).each_series(detector.judge)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.folders import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -17,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default INT96, this encoding carries the statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The detector does much work per byte, so even small shuffles are worth every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One job generates more classes than the default 100, and streams reuse them in each batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,16 +58,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a Parquet table is compressed, lets later steps skip columns, and gives
-    the optimizer a true size. It is read back in ``spark``, by default the frame's own session.
+    the optimizer a true size.
     """
-    spark = spark or frame.sparkSession
-    path = scratch_folder(spark, "result")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, frame.sparkSession, scratch_folder(frame.sparkSession, "result"))
+
+
+@contextmanager
+def staged(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed again, so an endless job leaves no trail.
+
+    It is read in ``spark``, as the session of a stream's batch has no adaptive execution.
+    """
+    own_folder = scratch_folder(spark, "staged")
+    try:
+        yield _write_and_read(frame, spark, own_folder)
+    finally:
+        files, path = hadoop_path(spark, own_folder)
+        files.delete(path, True)
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -76,3 +94,8 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partitions for a step that is light in bytes but heavy in work, so must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _write_and_read(frame: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -3,7 +3,7 @@
 Overwriting a partition with rows computed from that same partition loses it if the job dies at the
 wrong moment. So an update writes the partitions it touches to a new folder, and then publishes a
 small numbered file that says which folder holds each partition now. Until that file appears,
-readers see the earlier table. Nothing is ever overwritten or removed.
+readers see the earlier table. No file of the table is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kpiwatch.runtime import materialize
-from kpiwatch.sinks.folders import Folder
+from kpiwatch.runtime import staged
+from kpiwatch.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class SnapshotTable:
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(self.keys), "left_anti").unionByName(new)
 
-        self.merge(rows.select(*self._columns()), replace, batch)
+        self.merge(self._typed(rows), replace, batch)
 
     def merge(
         self,
@@ -85,21 +85,33 @@ class SnapshotTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
+        ``changes`` has the table's columns and unique keys; a new table takes them as they are.
         A stream passes its batch id. A batch that was applied before is skipped, so ``combine``
         may add figures up.
         """
-        # A replayed batch must still be computed: that is what rebuilds the stream's state.
-        changes = materialize(changes)
         before = self.snapshot()
-        if batch is not None and batch <= before.last_batch:
-            return
-        touched = self.partitions_of(changes)
-        if not touched:
+        if before.version == 0:
+            self._publish(before, self._write(changes), batch)
             return
-        written = self._write(combine(self._read(before, touched), changes))
-        kept = {name: before.folders[name] for name in before.folders.keys() - touched}
-        last_batch = before.last_batch if batch is None else batch
-        after = Snapshot(before.version + 1, last_batch, kept | written)
+        # A replayed batch must still be computed: that is what rebuilds the stream's state.
+        with staged(changes, self.spark) as rows:
+            replayed = batch is not None and batch <= before.last_batch
+            if not replayed and (touched := self.partitions_of(rows)):
+                written = self._write(combine(self._read(before, touched), rows))
+                kept = {name: before.folders[name] for name in before.folders.keys() - touched}
+                self._publish(before, kept | written, batch)
+
+    def superseded(self) -> list[str]:
+        """Folders that the current version does not use.
+
+        Housekeeping may remove them while no update runs and no reader of older versions is left.
+        """
+        used = {folder.rpartition("/")[0] for folder in self.snapshot().folders.values()}
+        written = {f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
+        return [f"{self.path}/{folder}" for folder in sorted(written - used)]
+
+    def _publish(self, before: Snapshot, folders: dict[str, str], batch: int | None) -> None:
+        after = Snapshot(before.version + 1, before.last_batch if batch is None else batch, folders)
         self._versions().publish_text(f"{after.version:012d}.json", json.dumps(asdict(after)))
 
     def _read(self, snapshot: Snapshot, partitions: Sequence[str] | None) -> DataFrame:
@@ -110,13 +122,13 @@ class SnapshotTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder, and return where each partition went."""
         folder = f"data/{uuid.uuid4().hex}"
-        parted = rows.select(*self._columns(), self.partition.cast("string").alias("part"))
+        parted = self._typed(rows).withColumn("part", self.partition.cast("string"))
         parted.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")

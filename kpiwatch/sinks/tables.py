@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kpiwatch.sinks.folders import Folder
+from kpiwatch.folders import Folder
 
 
 @dataclass(frozen=True)

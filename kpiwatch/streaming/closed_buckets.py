@@ -12,7 +12,7 @@ from kpiwatch.domain import MESSAGES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import named
 from kpiwatch.functions.timegrid import bucket_end, bucket_start, shifted, utc_date
-from kpiwatch.runtime import materialize
+from kpiwatch.runtime import staged
 from kpiwatch.sinks.tables import Table
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.schemas import log_schema
@@ -79,9 +79,9 @@ class MessageBucketStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, self.spark).withColumn("batch", F.lit(batch_id))
-        self.buckets.replace_partitions(rows.where(F.col("ts").isNotNull()))
-        self.late_rows.replace_partitions(rows.where(F.col("ts").isNull()))
+        with staged(batch.withColumn("batch", F.lit(batch_id)), self.spark) as rows:
+            self.buckets.replace_partitions(rows.where(F.col("ts").isNotNull()))
+            self.late_rows.replace_partitions(rows.where(F.col("ts").isNull()))
 
     def read(self) -> DataFrame:
         return self.buckets.read().drop("batch")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.functions.columns import union_all
 from kpiwatch.plans.exports import ExportTables
+from kpiwatch.runtime import staged
 from kpiwatch.sinks.snapshots import SnapshotTable, hash_shard
+from kpiwatch.sources.exports import parse_lines
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import EXPORT_LINES
 from kpiwatch.streaming.job import StreamJob
@@ -34,20 +37,17 @@ class ExportStream(StreamJob):
         return self.lines.stream(self.spark, EXPORT_LINES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.tables.load(batch).select(
-            *_TALLY_KEY,
-            F.lit(1).alias("line_count"),
-            F.col("line_id").alias("first_line_id"),
-            F.col("time").alias("latest_time"),
-        )
-        self.tally.merge(_total(lines), lambda old, new: _total(old.unionByName(new)), batch_id)
+        with staged(parse_lines(batch), self.spark) as parsed:
+            self.tables.store(parsed)
+            figures = ("1 AS line_count", "line_id AS first_line_id", "time AS latest_time")
+            self.tally.merge(_total(parsed.selectExpr(*_TALLY_KEY, *figures)), _total, batch_id)
 
     def read(self) -> DataFrame:
         return self.tally.read()
 
 
-def _total(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_TALLY_KEY).agg(
+def _total(*tallies: DataFrame) -> DataFrame:
+    return union_all(tallies).groupBy(*_TALLY_KEY).agg(
         F.sum("line_count").alias("line_count"),
         F.min("first_line_id").alias("first_line_id"),
         F.max("latest_time").alias("latest_time"),

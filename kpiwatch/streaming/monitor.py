@@ -15,7 +15,7 @@ from kpiwatch.operators.alerts import alert_messages
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
 from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS
 from kpiwatch.operators.replay import judge_runs
-from kpiwatch.runtime import materialize
+from kpiwatch.runtime import staged
 from kpiwatch.sinks.delivery import ALERT, Destination
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.logs import Logs, both_logs
@@ -119,9 +119,9 @@ class MonitorStream(StreamJob):
         )
         judged = judge_runs(self._history(first), runs, self.settings)
         columns = ("metric", "ts", "value", "previous", "expected", "score")
-        verdicts = materialize(judged.select(F.col("started_at").alias("checked_at"), *columns))
-        self.destination.post(_first_alerts(verdicts), ALERT)
-        self.verdicts.upsert(verdicts)
+        with staged(judged.selectExpr("started_at AS checked_at", *columns), self.spark) as verdicts:
+            self.destination.post(_first_alerts(verdicts), ALERT)
+            self.verdicts.upsert(verdicts)
 
 
 def _first_alerts(verdicts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpiwatch.clock import DAY, MINUTE, micros
 from kpiwatch.functions.numeric import finite
-from kpiwatch.operators.backtest import judge_last
+from kpiwatch.operators.backtest import judge_in_turn
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
 from kpiwatch.sinks.snapshots import SnapshotTable, hash_shard
 from kpiwatch.sources.readers import Source
@@ -100,6 +100,9 @@ def _remember(
 
 
 def _score(times: np.ndarray, values: np.ndarray, settings: DetectorSettings) -> int:
-    trend = pd.Series(values).rolling(settings.period, settings.needed_values).mean().to_numpy()
+    window, known = np.ones(min(settings.period, len(values))), ~np.isnan(values)
+    total, count = (np.convolve(x, window)[: len(x)] for x in (np.nan_to_num(values), known))
+    trend = total / np.where(count >= settings.needed_values, count, np.nan)
     slots = times % _DAY // _MINUTE
-    return judge_last(values - trend, slots, settings.sigma_k, settings.iqr_k)[1]
+    _, scores = judge_in_turn(values - trend, slots, [-1], settings.sigma_k, settings.iqr_k)
+    return scores[0]

@@ -8,30 +8,35 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import Span
 from kpiwatch.models.forecast import learned_forecast
 from kpiwatch.operators import detector, robust
-from kpiwatch.operators.layout import TASK_ROWS_SETTING, Split, Whole, by_length
+from kpiwatch.operators.layout import TASK_ROWS_SETTING, Split, Whole, each_series
 from kpiwatch.queries import diagnostics, learning, series
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
-from tests.helpers import assert_same, rows_of, setting
+from kpiwatch.sources.schemas import METRIC_POINTS
+from tests.helpers import assert_same, frame, rows_of, series_rows, setting
 
 LIMIT = 450
 
 
-def test_only_long_series_are_split_and_copies_do_not_count(spark, odd_dir):
-    def name_layout(points, layout):
-        return points.withColumn("split", F.lit(isinstance(layout, Split)))
+@pytest.fixture
+def points(spark, odd_dir):
+    return Dataset(spark, odd_dir).points().distinct()
 
-    with setting(spark, TASK_ROWS_SETTING, 650):
-        routed = by_length(Dataset(spark, odd_dir).points(), name_layout)
-    assert routed.count() == Dataset(spark, odd_dir).points().count()
-    split = routed.where("split").select("metric").distinct()
-    assert rows_of(split) == [("off the grid",), ("plain",)]
 
+def test_long_and_flooded_series_are_split_and_every_point_is_seen_once(spark):
+    def name_layout(rows, layout):
+        return rows.withColumn("split", F.lit(isinstance(layout, Split)))
 
-def test_a_split_series_is_spread_over_tasks(spark, odd_dir):
+    short, long = series_rows(range(20), "short"), series_rows(range(60), "long")
+    rows = frame(spark, short * 2 + long + series_rows([1, 2], "flooded") * 30, METRIC_POINTS)
+    with setting(spark, TASK_ROWS_SETTING, 50):
+        seen = each_series(rows, name_layout).groupBy("metric", "split").count()
+    assert rows_of(seen) == [("flooded", True, 2), ("long", True, 60), ("short", False, 20)]
+
+
+def test_a_split_series_is_spread_over_tasks(spark, points):
     def note_group_size(rows, in_time):
         return rows.withColumn("so_far", F.count("*").over(in_time))
 
-    points = Dataset(spark, odd_dir).points()
     with setting(spark, TASK_ROWS_SETTING, 100):
         sizes = Split().trailing(points, 10, note_group_size)
     assert sizes.agg(F.max("so_far"), F.max("position")).first() == (110, 900)
@@ -46,8 +51,7 @@ def test_a_split_series_is_spread_over_tasks(spark, odd_dir):
     ],
     ids=["judge", "median_polish", "learned_forecast"],
 )
-def test_operator_gives_the_same_in_both_layouts(spark, odd_dir, operator):
-    points = Dataset(spark, odd_dir).points()
+def test_operator_gives_the_same_in_both_layouts(spark, points, operator):
     whole = operator(points, layout=Whole())
     with setting(spark, TASK_ROWS_SETTING, 128):
         split = operator(points, layout=Split())

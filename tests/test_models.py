@@ -83,7 +83,7 @@ def test_forecast_beats_repeating_the_last_day_and_its_band_holds(spark, data_di
 
 
 def test_forecast_is_finite_and_never_sees_held_out_values(spark, odd_dir):
-    cutoff, points = at("2025-03-23 11:30"), Dataset(spark, odd_dir).points()
+    cutoff, points = at("2025-03-23 11:30"), Dataset(spark, odd_dir).points().distinct()
     spoiled = points.withColumn("value", F.col("value") * F.when(F.col("ts") < cutoff, 1).otherwise(9))
     honest, tempted = (
         learned_forecast(rows, cutoff, min_training=1).drop("value").toArrow()

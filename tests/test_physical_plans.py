@@ -1,13 +1,15 @@
 """Properties of the plans that decide whether a query survives at scale."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from kpiwatch.operators.detector import judge
-from kpiwatch.queries import audience, monitor, reports, series
+from kpiwatch.queries import audience, diagnostics, learning, monitor, reports, series
 from kpiwatch.queries.dataset import Dataset
-from kpiwatch.runtime import broadcast_if_small, materialize, shared_folder
+from kpiwatch.runtime import broadcast_if_small, materialize, shared_folder, staged
 from tests.helpers import physical_plan, setting
 
 
@@ -46,11 +48,24 @@ def test_whole_detector_needs_one_shuffle(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [series.iqr_fences, series.forecast_chart, series.alert_episodes, series.detector_backtest],
+    [
+        series.latest_score,
+        series.iqr_fences,
+        series.forecast_chart,
+        series.alert_episodes,
+        series.alert_cooldown,
+        series.detector_backtest,
+        series.series_gaps,
+        diagnostics.season_length_check,
+        diagnostics.median_polish_profile,
+        diagnostics.level_shifts,
+        learning.smoothed_forecast,
+        learning.learned_forecast,
+    ],
 )
-def test_later_steps_reuse_the_detectors_shuffle(spark, data_dir, query):
+def test_series_are_read_once_and_shuffled_once(spark, data_dir, query):
     result = query(spark, data_dir)
-    assert (steps(result, "Scan"), steps(result, "Exchange")) == (1, 2)
+    assert (steps(result, "Scan"), steps(result, "Exchange")) == (1, 1)
 
 
 def test_leaders_are_picked_before_a_day_is_brought_together(spark, data_dir):
@@ -71,3 +86,10 @@ def test_reused_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(folder in name for name in files)
+
+
+def test_staged_result_is_removed_afterwards(spark):
+    with staged(spark.range(3, numPartitions=1), spark) as rows:
+        (file,) = [Path(urlparse(name).path) for name in rows.inputFiles()]
+        assert file.exists() and rows.count() == 3
+    assert not file.parent.exists() and file.parent.parent.exists()

@@ -14,7 +14,7 @@ from kpiwatch.plans.log_store import LogStore
 from kpiwatch.plans.metric_history import MetricHistory
 from kpiwatch.queries import loading_sql
 from kpiwatch.queries.dataset import Dataset
-from kpiwatch.sinks.folders import Folder
+from kpiwatch.folders import Folder
 from kpiwatch.sinks.tables import Table
 from tests import odd_tables
 from tests.helpers import (

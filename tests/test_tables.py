@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.sinks.folders import Folder
+from kpiwatch.folders import Folder
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sinks.tables import Table
 from tests.helpers import Stopped, rows_of, stop
@@ -63,6 +63,8 @@ def test_update_that_stops_before_publishing_changes_nothing(snapshots, rows, mo
     assert rows_of(snapshots.read()) == [(1, 1, 10)]
     snapshots.upsert(rows((1, 1, 12)))
     assert rows_of(snapshots.read()) == [(1, 1, 12)]
+    (in_use,) = snapshots.read().inputFiles()
+    assert [folder in in_use for folder in snapshots.superseded()] == [False, False]
 
 
 def test_replayed_batch_is_applied_once(snapshots, rows):
