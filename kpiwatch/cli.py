@@ -48,8 +48,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the nine metrics once, and deliver alerts."""
+    options = {"fill_gaps": args.fill_gaps, "equal_age": args.equal_age}
     verdicts = run_monitor(
-        spark, _clock(args), _logs(args), _destination(args), _settings(args), args.fill_gaps
+        spark, _clock(args), _logs(args), _destination(args), _settings(args), **options
     )
     verdicts.select("metric", "ts", "value", "expected", "score").show(truncate=False)
 
@@ -158,6 +159,7 @@ def _parser() -> ArgumentParser:
 
     add = command("monitor", _monitor, clock, delivery, detector)
     add("--fill-gaps", action="store_true", help="count empty quarter hours as zero")
+    add("--equal-age", action="store_true", help="ignore rows too late for the newest bucket")
 
     add = command("follow", _follow, delivery, detector)
     add("--state", required=True, help="folder for the job's progress and verdicts")

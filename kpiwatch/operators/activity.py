@@ -58,10 +58,10 @@ def day_over_day(daily: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     ``previous`` belongs to the calendar day before, so it is null after a day without rows.
     """
     values = as_map({metric: F.col(column).cast("double") for metric, column in metrics.items()})
-    day_before = Window.partitionBy("metric").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("metric").orderBy(F.unix_date("event_date"))
     return (
         daily.select("event_date", F.explode(values).alias("metric", "value"))
-        .withColumn("previous", F.max("value").over(day_before))
+        .withColumn("previous", F.max("value").over(by_day.rangeBetween(-1, -1)))
         .withColumn("change_pct", change_pct("value", "previous"))
     )
 
@@ -142,6 +142,40 @@ def segment_totals(feed: DataFrame) -> DataFrame:
     return totals.select("level", *SEGMENT, "users", "likes", "views", ctr)
 
 
+def ctr_breakdown(feed: DataFrame) -> DataFrame:
+    """Each day's unrounded CTR and its change, split into a ``mix_effect`` and a ``rate_effect``.
+
+    The mix effect is what the day's views would have changed at the rates that their sources and
+    systems had the day before; the rest is a change in behaviour. A segment without views on the
+    day before is taken at that day's overall rate.
+    """
+    cells = dated(feed).groupBy(*SEGMENT).agg(*named(measures.reactions()))
+    likes, views, today = F.col("likes"), F.col("views"), F.col("ahead") == 0
+    both_days = (
+        cells.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("event_date", "ahead").alias("event_date"), "source", "os")
+        .agg(
+            F.sum(F.when(today, likes)).alias("likes"),
+            F.sum(F.when(today, views)).alias("views"),
+            F.sum(F.when(~today, likes)).alias("old_likes"),
+            F.sum(F.when(~today, views)).alias("old_views"),
+        )
+    )
+    old_rate = F.try_divide("old_likes", "old_views")
+    ctr = F.try_divide(F.sum(likes), F.sum(views))
+    previous = F.try_divide(F.sum("old_likes"), F.sum("old_views"))
+    unrated_views = F.sum(F.when(old_rate.isNull(), views).otherwise(0))
+    expected_likes = F.sum(views * F.zeroifnull(old_rate)) + unrated_views * previous
+    at_old_rates = F.try_divide(expected_likes, F.sum(views))
+    figures = {
+        "ctr": ctr,
+        "previous_ctr": previous,
+        "mix_effect": at_old_rates - previous,
+        "rate_effect": ctr - at_old_rates,
+    }
+    return both_days.groupBy("event_date").agg(*named(figures)).dropna(subset="ctr")
+
+
 def feed_buckets(feed: DataFrame) -> DataFrame:
     """Audience, views, likes, actions per system and CTR of each quarter hour with rows."""
     figures = {"feed_users": measures.distinct_users()} | measures.bucket_counts()

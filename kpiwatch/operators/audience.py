@@ -1,4 +1,4 @@
-"""Exact audiences: overlap of the services, rolling actives, retention and the busiest accounts.
+"""Exact audiences: overlap of the services, rolling actives, growth, retention and top accounts.
 
 Every operator first reduces the logs to about one row per user and day. A window over a user is
 bounded by the calendar after that, however many rows the account has.
@@ -72,6 +72,30 @@ def rolling_actives(events: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def growth(events: DataFrame) -> DataFrame:
+    """Why the app's audience changed: ``dau`` grows by ``new + returned - lost`` each day.
+
+    A user is ``new`` on their first day, ``retained`` if also active the day before, and otherwise
+    ``returned``. ``lost`` are those of the day before who stayed away.
+    """
+    last_visit = F.lag("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    away = F.col("away")
+    kinds = {"new": away.isNull(), "retained": away == 1, "returned": away > 1}
+    own_day = F.col("ahead") == 0
+    return (
+        user_days(events)
+        .withColumn("away", F.datediff("event_date", last_visit))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("event_date", "ahead").alias("event_date"))
+        .agg(
+            F.count_if(own_day).alias("dau"),
+            *[F.count_if(own_day & kind).alias(name) for name, kind in kinds.items()],
+            (F.count_if(~own_day) - F.count_if(own_day & kinds["retained"])).alias("lost"),
+        )
+        .where(F.col("dau") > 0)
+    )
+
+
 def retention(events: DataFrame) -> DataFrame:
     """The share of each cohort that is active ``day_number`` days after its first day.
 

@@ -57,6 +57,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links down has no other link."""
-    nodes = _both_ways(links).groupBy("node")
-    degrees = nodes.agg(F.count("*").alias("links"), F.bool_or(F.expr("other < node")).alias("down"))
-    return degrees.where(F.col("down") & (F.col("links") > 1)).isEmpty()
+    down = F.bool_or(F.col("other") < F.col("node")).alias("down")
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), down)
+    return nodes.where(F.col("down") & (F.col("links") > 1)).isEmpty()

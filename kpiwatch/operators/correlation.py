@@ -1,15 +1,12 @@
 """Series whose residuals moved together, in pairs and in groups.
 
-No pair may be missed, and residuals are close to noise in 96 dimensions, where no exact index
-rules out a useful share of pairs. So series are dealt into tiles of bounded size, and each task
-multiplies two tiles as matrices. The arithmetic is quadratic in the number of series, at a few
-nanoseconds a pair, but a pair becomes a row only if it reaches the threshold.
+``Tiling`` brings likely partners into the same task, which multiplies them as matrices at a few
+nanoseconds a pair. A pair becomes a row only if it reaches the threshold.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,11 +16,11 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import QUARTER_HOUR, Span
 from kpiwatch.functions.numeric import TOLERANCE
 from kpiwatch.functions.timegrid import offset_in
-from kpiwatch.operators.arrays import per_group
 from kpiwatch.operators.components import connected_components
+from kpiwatch.operators.tiling import Tiling, unit_rows
 from kpiwatch.runtime import broadcast_if_small, materialize
 
-TILE_SERIES = 20_000
+DEFAULT_TILING = Tiling()
 
 # Correlations that a task holds at a time: 32 MB.
 _PRODUCT_CELLS = 4_000_000
@@ -46,7 +43,7 @@ def residual_vectors(decomposed: DataFrame, span: Span) -> DataFrame:
 
 
 def correlated_pairs(
-    vectors: DataFrame, threshold: float = 0.8, tile_series: int = TILE_SERIES
+    vectors: DataFrame, threshold: float = 0.8, tiling: Tiling = DEFAULT_TILING
 ) -> DataFrame:
     """``metric_a < metric_b`` and their Pearson ``correlation``, where it reaches ``threshold``."""
 
@@ -56,15 +53,13 @@ def correlated_pairs(
         return {"one": names[one], "other": names[other], "correlation": correlation}
 
     schema = "one string, other string, correlation double"
-    return _per_tile_pair(materialize(vectors), tile_series, list_pairs, schema).select(
-        F.least("one", "other").alias("metric_a"),
-        F.greatest("one", "other").alias("metric_b"),
-        "correlation",
-    )
+    found = tiling.run(materialize(vectors), threshold, list_pairs, schema)
+    pair = F.least("one", "other").alias("metric_a"), F.greatest("one", "other").alias("metric_b")
+    return found.groupBy(*pair).agg(F.max("correlation").alias("correlation"))
 
 
 def correlated_groups(
-    vectors: DataFrame, threshold: float = 0.8, tile_series: int = TILE_SERIES
+    vectors: DataFrame, threshold: float = 0.8, tiling: Tiling = DEFAULT_TILING
 ) -> DataFrame:
     """Each series with the least name and the size of the group that chains of pairs put it in.
 
@@ -81,7 +76,7 @@ def correlated_groups(
         return {"one": names[linked], "other": names[roots[linked]]}
 
     vectors = materialize(vectors)
-    links = _per_tile_pair(vectors, tile_series, span_groups, "one string, other string")
+    links = tiling.run(vectors, threshold, span_groups, "one string, other string")
     roots = connected_components(links).withColumnRenamed("node", "metric")
     members = vectors.join(roots, "metric", "left").select(
         "metric", F.coalesce("root", "metric").alias("group_metric")
@@ -92,26 +87,9 @@ def correlated_groups(
     )
 
 
-def _per_tile_pair(
-    vectors: DataFrame, tile_series: int, compute: Callable[[pd.DataFrame], dict], schema: str
-) -> DataFrame:
-    """Run ``compute`` on each tile alone and on each two tiles together."""
-    tiles = max(1, math.ceil(vectors.count() / tile_series))
-    pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-    dealt = (
-        vectors.withColumn("tile", F.pmod(F.xxhash64("metric"), F.lit(tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumns(pair)
-        .repartition(math.comb(tiles + 1, 2), *pair)
-    )
-    return per_group(dealt, list(pair), compute, schema).drop(*pair)
-
-
 def _matches(tiles: pd.DataFrame, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Row numbers and correlation of the matching pairs, a slice at a time, each pair once."""
-    units = np.stack(tiles["vector"].to_numpy())
-    units -= units.mean(axis=1, keepdims=True)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    units = unit_rows(tiles["vector"].to_numpy())
     low, high = (np.flatnonzero(tiles["tile"] == tiles[side]) for side in ("low", "high"))
     two_tiles = tiles["low"].iat[0] != tiles["high"].iat[0]
     partners = units[high].T

@@ -111,8 +111,8 @@ class Split(_Grouped):
         folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(minima, F.min)
         block = (*self.keys, "_block")
         # Range bounds differ between evaluations, so the blocks are fixed before they are reused.
-        ranged = rows.repartitionByRange(*self.keys, *order)
-        blocks = materialize(ranged.withColumns({**sums, **minima, "_block": F.spark_partition_id()}))
+        ranged = rows.repartitionByRange(*self.keys, *order).withColumns({**sums, **minima})
+        blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
         earlier = _so_far(self.keys, ["_block"], last=-1)
         carried = (

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, QUARTER_HOUR, Span, start_of
+from kpiwatch.clock import DAY, QUARTER_HOUR, Span, as_utc, start_of
 from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.functions import measures, timegrid
 from kpiwatch.functions.columns import as_map, named
@@ -46,6 +46,15 @@ def service_buckets(events: DataFrame) -> DataFrame:
     return bucketed(events).groupBy("service", "ts").agg(*named(figures))
 
 
+def at_equal_age(events: DataFrame, clock: datetime) -> DataFrame:
+    """The rows that each bucket had when it was as old as the last closed one is at ``clock``.
+
+    A fresh bucket still lacks its late rows, so it looks low beside a history that has them all.
+    """
+    age = as_utc(clock) - start_of(clock, QUARTER_HOUR)
+    return events.where(F.col("ingested_at") <= timegrid.shifted(timegrid.bucket_end("time"), age))
+
+
 def fill_gaps(buckets: DataFrame, clock: datetime) -> DataFrame:
     """Add zeros for every empty quarter hour from a service's first through the last closed one.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.clock import MINUTE
 from kpiwatch.domain import ACTIONS, FEED, SYSTEMS, TRAFFIC_SOURCES
-from kpiwatch.functions.columns import named
+from kpiwatch.functions.columns import as_map, named
 from kpiwatch.functions.timegrid import bucket_end, elapsed, utc_date
 from kpiwatch.operators.activity import bucketed
 
@@ -45,11 +45,12 @@ def audit(events: DataFrame) -> DataFrame:
 
 def lateness_loss(events: DataFrame, waits: Sequence[int] = WAIT_MINUTES) -> DataFrame:
     """Per service and wait in minutes: what a check made that long after closing would miss."""
-    rows = bucketed(events).withColumn("late_by", elapsed(bucket_end("time"), "ingested_at", MINUTE))
-    missed = F.array(*[F.count_if(F.col("late_by") >= wait) for wait in waits])
+    lost = as_map({wait: F.count_if(F.col("late_by") >= wait) for wait in waits})
     return (
-        rows.groupBy("service", "ts")
-        .agg(F.count("*").alias("rows"), F.map_from_arrays(F.lit(list(waits)), missed).alias("lost"))
+        bucketed(events)
+        .withColumn("late_by", elapsed(bucket_end("time"), "ingested_at", MINUTE))
+        .groupBy("service", "ts")
+        .agg(F.count("*").alias("rows"), lost.alias("lost"))
         .select("service", "rows", F.explode("lost").alias("wait_minutes", "missed"))
         .groupBy("service", "wait_minutes")
         .agg(

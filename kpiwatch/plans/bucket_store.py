@@ -16,7 +16,7 @@ _FIGURES = ("users", "views", "likes")
 
 
 class BucketStore:
-    """Users, views and likes per quarter hour. A row is late if it arrives after that has closed."""
+    """Users, views and likes per quarter hour. A row is late if it arrives after the close."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "ts timestamp, users long, views long, likes long"

@@ -46,5 +46,5 @@ class ExportTables:
 
     def read(self) -> DataFrame:
         """Every stored line, with its status."""
-        accepted = [table.read().withColumn("status", F.lit(OK)) for table in self.accepted.values()]
-        return union_all([*accepted, self.quarantine.read()])
+        accepted = union_all(table.read() for table in self.accepted.values())
+        return union_all([accepted.withColumn("status", F.lit(OK)), self.quarantine.read()])

@@ -49,10 +49,25 @@ def lookback(clock: datetime, service: str) -> Span:
 
 
 def monitored_series(
-    spark: SparkSession, clock: datetime, logs: Logs, fill_gaps: bool = False
+    spark: SparkSession,
+    clock: datetime,
+    logs: Logs,
+    *,
+    fill_gaps: bool = False,
+    equal_age: bool = False,
 ) -> DataFrame:
-    """The nine series. The lookback bounds each at 2,111 points, however large the logs are."""
-    events = both_logs(*[logs.read(spark, name, lookback(clock, name)) for name in SERVICES])
+    """The nine series. The lookback bounds each at 2,111 points, however large the logs are.
+
+    Args:
+        fill_gaps: Count an empty bucket as zero. Otherwise it is skipped, and the latest bucket
+            with rows is judged again.
+        equal_age: Leave out of the history the late rows that the newest bucket cannot have yet.
+            The logs then need ``ingested_at``.
+    """
+    extra = ["ingested_at"] if equal_age else []
+    events = both_logs(*[logs.read(spark, name, lookback(clock, name), extra) for name in SERVICES])
+    if equal_age:
+        events = monitoring.at_equal_age(events, clock)
     buckets = monitoring.service_buckets(events)
     return monitoring.as_series(monitoring.fill_gaps(buckets, clock) if fill_gaps else buckets)
 
@@ -62,10 +77,10 @@ def check_metrics(
     clock: datetime,
     logs: Logs,
     settings: DetectorSettings = DEFAULTS,
-    fill_gaps: bool = False,
+    **options: bool,
 ) -> Check:
-    """Judge the metrics without delivering anything."""
-    judged = detector.judge(monitored_series(spark, clock, logs, fill_gaps), settings)
+    """Judge the metrics without delivering anything. See ``monitored_series`` for ``options``."""
+    judged = detector.judge(monitored_series(spark, clock, logs, **options), settings)
     run_id = f"monitor-{start_of(clock, QUARTER_HOUR):%Y%m%dT%H%M}"
     return Check(run_id, materialize(detector.latest(judged, settings.chart_points)), settings)
 
@@ -76,13 +91,13 @@ def run_monitor(
     logs: Logs,
     destination: Destination,
     settings: DetectorSettings = DEFAULTS,
-    fill_gaps: bool = False,
+    **options: bool,
 ) -> DataFrame:
     """Judge the metrics, deliver charts and then alerts, and return the verdicts.
 
-    Without ``fill_gaps`` an empty bucket is skipped, and the latest one with rows is judged again.
+    See ``monitored_series`` for ``options``.
     """
-    check = check_metrics(spark, clock, logs, settings, fill_gaps)
+    check = check_metrics(spark, clock, logs, settings, **options)
     check.store_charts(destination)
     check.post_alerts(destination)
     return check.verdicts()

@@ -26,6 +26,16 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_actives(Dataset(spark, data_dir).events())
 
 
+def audience_growth(
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = DEFAULT_CLOCK,
+    since: datetime = LOGGING_START,
+) -> DataFrame:
+    """Each complete day's audience as new, retained and returned users, beside those lost."""
+    return audience.growth(Dataset(spark, data_dir).events(Span(since, start_of(clock, DAY))))
+
+
 def retention_by_source(
     spark: SparkSession,
     data_dir: str,

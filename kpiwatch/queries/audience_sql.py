@@ -24,6 +24,20 @@ FROM days JOIN visits
 GROUP BY days.scope, days.event_date, dau
 """
 
+AUDIENCE_GROWTH = f"""
+WITH {EVENTS},
+visits AS (
+    SELECT DISTINCT user_id, event_date, min(event_date) OVER (PARTITION BY user_id) AS first_day
+    FROM identified WHERE time >= DATE '2025-03-01' AND time < {TODAY}
+),
+earlier AS (SELECT user_id, event_date + 1 AS event_date, true AS was_active FROM visits)
+SELECT event_date, count(first_day) AS dau, count(*) FILTER (first_day = event_date) AS new,
+       count(first_day) FILTER (was_active) AS retained,
+       count(*) FILTER (first_day < event_date AND was_active IS NULL) AS returned,
+       count(*) FILTER (first_day IS NULL) AS lost
+FROM visits FULL JOIN earlier USING (user_id, event_date) GROUP BY event_date HAVING dau > 0
+"""
+
 RETENTION_BY_SOURCE = f"""
 WITH {EVENTS},
 used AS (FROM identified WHERE time >= DATE '2025-03-01' AND time < {TODAY}),

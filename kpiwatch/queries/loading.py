@@ -61,7 +61,7 @@ def log_file_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_partitioned_store(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Store both logs by service and day, reload the feed of four days ago, and profile each day."""
+    """Store both logs by service and day, reload the feed of four days ago, and profile it all."""
     logs = Dataset(spark, data_dir).logs
     store = LogStore(spark, f"activity_log_{uuid.uuid4().hex}")
     store.create(logs, scratch_folder(spark, "log-store"))

@@ -86,6 +86,15 @@ def outage_monitor(
     return verdicts.select("metric", "ts", "value", "filled", "expected", "score")
 
 
+def equal_age_monitor(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """The verdicts against equally young buckets, so that late rows cause no false drop."""
+    series = job.monitored_series(spark, clock, Dataset(spark, data_dir).logs, equal_age=True)
+    verdicts = detector.latest(detector.judge(series))
+    return verdicts.select("metric", "ts", "value", "expected", "score")
+
+
 def segment_monitor(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -40,8 +40,8 @@ points AS (
 """
 
 
-def _one_run(clock: str) -> str:
-    return f"{EVENTS}, runs AS (SELECT 1 AS run, {clock} AS clock), {buckets_of_runs()}"
+def _one_run(clock: str, arrived: str = "true") -> str:
+    return f"{EVENTS}, runs AS (SELECT 1 AS run, {clock} AS clock), {buckets_of_runs(arrived)}"
 
 
 def _scheduled_runs(job: str) -> str:
@@ -116,6 +116,11 @@ gapless AS (
 SELECT metric, ts, value, filled, expected, score FROM latest
 """
 
+EQUAL_AGE_MONITOR = f"""
+WITH {_one_run(CLOCK, "ingested_at <= ts + INTERVAL 22 MINUTE")}, {series()}, {detector()}
+SELECT metric, ts, value, expected, score FROM latest
+"""
+
 SEGMENT_MONITOR = f"""
 WITH {EVENTS},
 buckets AS (

@@ -157,6 +157,11 @@ def kpi_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.segment_totals(Dataset(spark, data_dir).feed())
 
 
+def ctr_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's change in click-through rate is due to the mix of its audience."""
+    return activity.ctr_breakdown(Dataset(spark, data_dir).feed())
+
+
 def _week(clock: datetime) -> Span:
     return Span.complete_days(clock, report.REPORT_DAYS)
 

@@ -211,3 +211,24 @@ SELECT grouping(event_date, source, os)::INT AS level, event_date, source, os,
        count(DISTINCT user_id) AS users, {_REACTIONS}, {CTR} AS ctr
 FROM timed WHERE service = 'feed' GROUP BY CUBE (event_date, source, os) HAVING count(*) > 0
 """
+
+CTR_CHANGE_BREAKDOWN = f"""
+WITH {EVENTS},
+cells AS (
+    SELECT event_date, source, os, {_REACTIONS}, likes / nullif(views, 0) AS rate
+    FROM timed WHERE service = 'feed' GROUP BY event_date, source, os
+),
+days AS (SELECT event_date, sum(likes) / nullif(sum(views), 0) AS ctr FROM cells GROUP BY ALL),
+compared AS (
+    SELECT cell.event_date, day.ctr, old_day.ctr AS previous_ctr,
+           sum(cell.views * coalesce(old.rate, old_day.ctr)) / sum(cell.views) AS at_old_rates
+    FROM cells cell JOIN days day USING (event_date)
+    LEFT JOIN days old_day ON old_day.event_date = cell.event_date - 1
+    LEFT JOIN cells old ON old.event_date = cell.event_date - 1
+         AND old.source IS NOT DISTINCT FROM cell.source AND old.os IS NOT DISTINCT FROM cell.os
+    WHERE day.ctr IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, ctr, previous_ctr, at_old_rates - previous_ctr AS mix_effect,
+       ctr - at_old_rates AS rate_effect
+FROM compared
+"""

@@ -118,6 +118,7 @@ def _log_parts(
 
     def parts(service: str) -> list[DataFrame]:
         log = data.logs.read(data.spark, service, extra=["ingested_at"])
-        return cut_at(log, F.col("ingested_at"), [as_utc(clock) - ago for ago in _PART_ENDS[service]])
+        ends = [as_utc(clock) - ago for ago in _PART_ENDS[service]]
+        return cut_at(log, F.col("ingested_at"), ends)
 
     return {inbox.source(service).location: parts(service) for service in services}

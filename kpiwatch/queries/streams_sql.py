@@ -1,6 +1,6 @@
 """What the streaming queries must end up with, as one computation over all rows in plain SQL."""
 
-from kpiwatch.queries.dataset_sql import CLOCK, CTR, EVENTS, POINTS, TODAY, detector, quarter
+from kpiwatch.queries.dataset_sql import CLOCK, CTR, EVENTS, POINTS, TODAY, detector
 from kpiwatch.queries.loading_sql import PARSED_LINES
 from kpiwatch.queries.monitor_sql import BUCKET_FIGURES, buckets_of_runs, series
 

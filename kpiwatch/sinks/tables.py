@@ -26,6 +26,10 @@ class Table:
     schema: str
     partition_by: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        if not self.partition_by:
+            raise ValueError("without partitions, replacing one would replace the whole folder")
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
         paths = [self.path] if Folder(self.spark, self.path).exists() else []

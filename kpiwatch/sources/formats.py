@@ -15,7 +15,7 @@ _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 # In CSV an empty field is null and "" is the empty string. Spark keeps the two apart only if its
 # null marker is some other text; Unicode reserves these characters for such internal use.
-_UNUSED_TEXT = "﷐null﷐"
+_UNUSED_TEXT = "\ufdd0null\ufdd0"
 
 READ_OPTIONS = {
     "csv": {

@@ -11,7 +11,7 @@ from kpiwatch.clock import QUARTER_HOUR, micros
 from kpiwatch.domain import MESSAGES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import named
-from kpiwatch.functions.timegrid import bucket_end, bucket_start, shifted, utc_date
+from kpiwatch.functions.timegrid import bucket_end, bucket_start, shifted
 from kpiwatch.runtime import staged
 from kpiwatch.sinks.tables import Table
 from kpiwatch.sources.logs import Logs
@@ -33,14 +33,10 @@ class MessageBucketStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.logs, self.wait = logs, wait
-        self.buckets = Table(
-            spark,
-            f"{folder}/buckets",
-            "ts timestamp, message_users long, messages_ios long, messages_android long, batch long",
-            ("batch",),
-        )
-        log_columns = log_schema(MESSAGES, "ingested_at").toDDL()
-        self.late_rows = Table(spark, f"{folder}/late_rows", f"{log_columns}, batch long", ("batch",))
+        figures = "ts timestamp, message_users long, messages_ios long, messages_android long"
+        logged = log_schema(MESSAGES, "ingested_at").toDDL()
+        self.buckets = Table(spark, f"{folder}/buckets", f"{figures}, batch long", ("batch",))
+        self.late_rows = Table(spark, f"{folder}/late_rows", f"{logged}, batch long", ("batch",))
 
     def stream(self) -> DataFrame:
         """Closed buckets, which have ``ts``, together with late rows, which do not.

@@ -52,7 +52,7 @@ class _PeriodFigures(StreamJob):
 
     def _follow(self, service: str) -> DataFrame:
         log = self.logs.stream(self.spark, service, ["ingested_at"] if self.horizon else [])
-        rows = log.where(F.col("time").isNotNull()).withColumn("ts", bucket_start("time", self.step))
+        rows = log.dropna(subset="time").withColumn("ts", bucket_start("time", self.step))
         return forget_after(rows, self.step + self.horizon) if self.horizon else rows
 
     def stream(self) -> DataFrame:

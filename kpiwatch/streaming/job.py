@@ -9,12 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State per user outgrows the heap, so it lives in RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+from kpiwatch.runtime import is_local
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -49,15 +46,26 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.store)
         )
-        # A batch without input has output only where the watermark releases rows.
-        idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append")}
-        with _defaults(self.spark, _STATE_SETTINGS | idle):
+        with _defaults(self.spark, self._settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _settings(self) -> dict[str, str]:
+        settings = {
+            # State per user outgrows the heap.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            # A batch without input has output only where the watermark releases rows.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append"),
+        }
+        if is_local(self.spark):
+            # Partitions of state are never coalesced, and 200 overwhelm one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

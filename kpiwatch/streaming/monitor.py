@@ -22,7 +22,6 @@ from kpiwatch.sources.logs import Logs, both_logs
 from kpiwatch.streaming.job import StreamJob
 from kpiwatch.streaming.running import RunningFigures, forget_after
 
-_INCREMENT_KEY = ("service", "ts", "visible_at")
 _INCREMENT_SCHEMA = "service string, ts timestamp, visible_at timestamp, " + ", ".join(
     f"{name} long" for name in BUCKET_FIGURES
 )
@@ -55,7 +54,11 @@ class MonitorStream(StreamJob):
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
         self.increments = SnapshotTable(
-            spark, f"{folder}/increments", _INCREMENT_SCHEMA, _INCREMENT_KEY, timegrid.utc_date("ts")
+            spark,
+            f"{folder}/increments",
+            _INCREMENT_SCHEMA,
+            ("service", "ts", "visible_at"),
+            timegrid.utc_date("ts"),
         )
         self.verdicts = SnapshotTable(
             spark,
@@ -117,9 +120,10 @@ class MonitorStream(StreamJob):
         runs = self.spark.range(start, end + 1).select(
             timegrid.numbered_bucket("id").alias("started_at")
         )
-        judged = judge_runs(self._history(first), runs, self.settings)
-        columns = ("metric", "ts", "value", "previous", "expected", "score")
-        with staged(judged.selectExpr("started_at AS checked_at", *columns), self.spark) as verdicts:
+        judged = judge_runs(self._history(first), runs, self.settings).selectExpr(
+            "started_at AS checked_at", "metric", "ts", "value", "previous", "expected", "score"
+        )
+        with staged(judged, self.spark) as verdicts:
             self.destination.post(_first_alerts(verdicts), ALERT)
             self.verdicts.upsert(verdicts)
 

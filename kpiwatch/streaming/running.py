@@ -64,7 +64,8 @@ class RunningFigures:
         of_user, of_tally = F.col("user_id").isNotNull(), F.col("tally").isNotNull()
         figures = {name: F.count_if(of_user & F.col(name)) for name in self.audiences}
         figures |= {name: F.max(F.when(of_tally, F.col(name))) for name in self.counts}
-        self.table.merge(changed.groupBy(*self.table.keys).agg(*named(figures)), self._add, batch_id)
+        changes = changed.groupBy(*self.table.keys).agg(*named(figures))
+        self.table.merge(changes, self._add, batch_id)
 
     def _add(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         figures = {name: F.sum(name) for name in self.audiences}

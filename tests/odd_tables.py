@@ -19,8 +19,9 @@ from tests.helpers import arrow_table, at
 TICK = timedelta.resolution
 NOW = start_of(DEFAULT_CLOCK, QUARTER_HOUR)
 
-CITIES = ["Oslo", "oslo", " Oslo ", "", None, "\\N", 'a "b", c', "two\nlines", "cr\r\nlf", "lone\rcr"]
-CITIES += ["Malmö", "Malmö", "\U0001f3d9", "～", "#x", "back\\", "null", "\t"]
+CITIES = ["Oslo", "oslo", " Oslo ", "", None, "\\N", 'a "b", c']
+CITIES += ["two\nlines", "cr\r\nlf", "lone\rcr"]
+CITIES += ["Malm\xf6", "Malmo\u0308", "\U0001f3d9", "\uff5e", "#x", "back\\", "null", "\t"]
 WRONG_TIMES = [None, at("1969-12-31 23:59:58.5"), at("1970-01-01"), at("2026-03-24 10:00")]
 RUN_STARTS = [NOW - 11 * HOUR - TICK, NOW - 11 * HOUR, NOW - 25 * MINUTE, NOW + 5 * MINUTE]
 
@@ -60,7 +61,7 @@ DUMP_LINES = [
     ],
     *[
         ("messages", f"{GOOD_TIME}\t{user}\tiOS\tads", "bad_user")
-        for user in ("", "-1", "+1", " 1", "1\n", "1.0", "1e3", "١", "9223372036854775808")
+        for user in ("", "-1", "+1", " 1", "1\n", "1.0", "1e3", "\u0661", "9223372036854775808")
     ],
 ]
 EXPORT_LINES = [
@@ -146,7 +147,7 @@ def _points(chance):
         *changed(wave("all null", 100), dict.fromkeys(range(100))),
         *wave("shifted", 500, noise=[value + 60 * (n // 150) for n, value in enumerate(common)]),
     ]
-    for metric in ("\U0001f4c8", "～", "Z"):
+    for metric in ("\U0001f4c8", "\uff5e", "Z"):
         rows += wave(metric, 500, noise=[value + chance.gauss(0, 1) for value in common])
     rows += chance.sample(rows, 200) + [rows[5]] * 3000
     chance.shuffle(rows)
@@ -185,11 +186,12 @@ def _incidents(chance, points):
 
 
 def _runs():
+    tries = [(-5, "failed"), (-4, None), (-3, "Success"), (0, "success"), (9, "success")]
     rows = [
         (job, start_of(start, QUARTER_HOUR), start + later * MINUTE, state)
         for job in ("monitor", "report", "Monitor")
         for start in RUN_STARTS
-        for later, state in [(-5, "failed"), (-4, None), (-3, "Success"), (0, "success"), (9, "success")]
+        for later, state in tries
     ]
     for job in ("monitor", "report"):
         rows.append((job, NOW - 5 * DAY, None, "success"))

@@ -2,18 +2,18 @@ import pytest
 
 from kpiwatch.cli import main
 from tests.helpers import rows_of, write_logs
-from tests.small_logs import CLOCK, logs_with_surge
+from tests.small_logs import CLOCK, logs_with_surge, message, view
 
 
 def options(logs, destination):
     sources = ["--feed", logs.feed.location, "--messages", logs.messages.location]
-    return [*sources, "--to", destination.folder, "--channel", "night shift"]
+    return [*sources, "--to", destination.folder, "--channel", "on call"]
 
 
 def test_report(spark, logs, destination):
     main(["report", *options(logs, destination), "--as-of", CLOCK.isoformat()], spark)
     outbox = destination.outbox(spark).read()
-    assert rows_of(outbox, "subject", "channel") == [(s, "night shift") for s in ("feed", "messages")]
+    assert rows_of(outbox, "subject", "channel") == [("feed", "on call"), ("messages", "on call")]
 
 
 def test_monitor_takes_detector_settings(spark, tmp_path, destination, capsys):
@@ -25,22 +25,23 @@ def test_monitor_takes_detector_settings(spark, tmp_path, destination, capsys):
 
 
 def test_follow_once(spark, tmp_path, destination):
-    feed, messages = logs_with_surge()
-    logs = write_logs(tmp_path, *[[*rows, (CLOCK, *rows[0][1:-1], CLOCK)] for rows in (feed, messages)])
+    logs = write_logs(tmp_path, *logs_with_surge())
+    write_logs(tmp_path, [view(CLOCK, 1)], [message(CLOCK, 1)])
     stream = ["--state", str(tmp_path / "state"), "--since", "2024-01-10 10:30", "--once"]
     main(["follow", *options(logs, destination), *stream], spark)
     assert rows_of(destination.outbox(spark).read(), "subject") == [("actions_ios",), ("views",)]
 
 
 def test_load_exports(spark, odd_dir, tmp_path, capsys):
-    main(["load-exports", "--lines", f"{odd_dir}/export_lines.parquet", "--to", str(tmp_path)], spark)
+    lines = f"{odd_dir}/export_lines.parquet"
+    main(["load-exports", "--lines", lines, "--to", str(tmp_path)], spark)
     assert "bad_field_count" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 5
 
 
 def test_query_at_another_clock(spark, data_dir, tmp_path):
-    result = str(tmp_path / "result")
-    main(["query", "feed_daily", "--data", data_dir, "--as-of", "2025-03-04", "--to", result], spark)
+    result, clock = str(tmp_path / "result"), "2025-03-04"
+    main(["query", "feed_daily", "--data", data_dir, "--as-of", clock, "--to", result], spark)
     assert spark.read.parquet(result).count() == 3
 
 

@@ -7,6 +7,7 @@ from pytest import approx
 
 from kpiwatch.operators.components import connected_components
 from kpiwatch.operators.correlation import correlated_groups, correlated_pairs
+from kpiwatch.operators.tiling import Tiling
 from tests.helpers import rows_of
 
 
@@ -22,25 +23,45 @@ def matrix():
 
 @pytest.fixture(scope="module")
 def vectors(spark, matrix):
-    names = [f"{number:03}" for number in range(len(matrix))]
+    return as_vectors(spark, matrix)
+
+
+def as_vectors(spark, matrix):
+    names = [f"{number:04}" for number in range(len(matrix))]
     return spark.createDataFrame(pa.table({"metric": names, "vector": matrix.tolist()}))
 
 
-@pytest.mark.parametrize("tile_series", [25, 1000])
-def test_every_pair_is_found_exactly_once(vectors, matrix, tile_series):
+def true_pairs(matrix):
     truth = np.corrcoef(matrix)
-    expected = [
-        (f"{a:03}", f"{b:03}", approx(truth[a, b])) for a, b in np.argwhere(truth >= 0.8) if a < b
-    ]
-    assert rows_of(correlated_pairs(vectors, tile_series=tile_series)) == expected
+    matches = np.argwhere(np.triu(truth, 1) >= 0.8)
+    return [(f"{a:04}", f"{b:04}", approx(truth[a, b])) for a, b in matches]
+
+
+@pytest.mark.parametrize("tile_size", [25, 1000])
+def test_every_pair_is_found_exactly_once(vectors, matrix, tile_size):
+    assert rows_of(correlated_pairs(vectors, tiling=Tiling(tile_size))) == true_pairs(matrix)
+
+
+def test_many_vectors_are_hashed_and_pairs_at_the_threshold_are_still_found(spark):
+    noise = np.random.default_rng(5).normal(size=(2, 1500, 96))
+    twins = np.vstack([noise[0], 0.8 * noise[0] + 0.6 * noise[1]])
+    vectors, tiling = as_vectors(spark, twins), Tiling(tile_size=48, miss_chance=1e-5)
+    assert tiling.place(vectors, 0.8)[0].select("bucket").distinct().count() > 1000
+    assert rows_of(correlated_pairs(vectors, tiling=tiling)) == true_pairs(twins)
+
+
+@pytest.mark.parametrize("miss_chance", [0, 0.01], ids=["forbidden", "crowded"])
+def test_hashing_is_not_used_where_it_is_forbidden_or_dearer(vectors, miss_chance):
+    placed, _ = Tiling(tile_size=1, miss_chance=miss_chance).place(vectors, 0.8)
+    assert set(rows_of(placed, "bucket", "tiles")) == {(0, 120)}
 
 
-@pytest.mark.parametrize("tile_series", [25, 1000])
-def test_groups_follow_chains_across_tiles(vectors, matrix, tile_series):
+@pytest.mark.parametrize("tile_size", [25, 1000])
+def test_groups_follow_chains_across_tiles(vectors, matrix, tile_size):
     reached = np.linalg.matrix_power(np.corrcoef(matrix) >= 0.8, len(matrix))
-    expected = [(f"{n:03}", f"{row.argmax():03}", row.sum()) for n, row in enumerate(reached)]
+    expected = [(f"{n:04}", f"{row.argmax():04}", row.sum()) for n, row in enumerate(reached)]
     assert {size for _, _, size in expected} == {1, 40}
-    assert rows_of(correlated_groups(vectors, tile_series=tile_series)) == expected
+    assert rows_of(correlated_groups(vectors, tiling=Tiling(tile_size))) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import Span
+from kpiwatch.clock import DAY
 from kpiwatch.models.forecast import learned_forecast
 from kpiwatch.operators import detector, robust
 from kpiwatch.operators.layout import TASK_ROWS_SETTING, Split, Whole, each_series
@@ -47,7 +47,7 @@ def test_a_split_series_is_spread_over_tasks(spark, points):
     [
         detector.judge,
         partial(robust.median_polish, sweeps=1),
-        partial(learned_forecast, cutoff=Span.complete_days(DEFAULT_CLOCK, 1).start, min_training=9),
+        partial(learned_forecast, cutoff=DEFAULT_CLOCK - DAY, min_training=9),
     ],
     ids=["judge", "median_polish", "learned_forecast"],
 )

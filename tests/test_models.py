@@ -84,7 +84,8 @@ def test_forecast_beats_repeating_the_last_day_and_its_band_holds(spark, data_di
 
 def test_forecast_is_finite_and_never_sees_held_out_values(spark, odd_dir):
     cutoff, points = at("2025-03-23 11:30"), Dataset(spark, odd_dir).points().distinct()
-    spoiled = points.withColumn("value", F.col("value") * F.when(F.col("ts") < cutoff, 1).otherwise(9))
+    factor = F.when(F.col("ts") < cutoff, 1).otherwise(9)
+    spoiled = points.withColumn("value", F.col("value") * factor)
     honest, tempted = (
         learned_forecast(rows, cutoff, min_training=1).drop("value").toArrow()
         for rows in (points, spoiled)
@@ -116,9 +117,8 @@ def test_classifier_sees_neither_later_values_nor_later_labels(spark, odd_dir):
     data, cutoff, now = Dataset(spark, odd_dir), at("2025-03-23"), at("2025-03-23 18:00")
     incidents = data.table("incident_labels")
     full = incident_probabilities(data.points(), incidents, cutoff).where(F.col("ts") < now)
-    blind = incident_probabilities(
-        data.points().where(F.col("ts") < now), incidents.where(F.col("started_at") < cutoff), cutoff
-    )
+    known = incidents.where(F.col("started_at") < cutoff)
+    blind = incident_probabilities(data.points().where(F.col("ts") < now), known, cutoff)
     assert_same(full.drop("label").toArrow(), blind.drop("label").toArrow())
 
 
@@ -175,8 +175,8 @@ def test_like_rates_reach_the_limit_when_no_finite_fit_exists(spark, tmp_path):
 def test_joint_distances_equal_the_textbook_formula(spark, tables):
     sql = f"""WITH points AS (SELECT metric, ts, value FROM ({monitor_sql.MONITORED_SERIES})),
               {detector()} SELECT metric, ts, residual FROM decomposed"""
-    residuals = as_pandas(run_sql(sql, tables)).pivot(index="ts", columns="metric", values="residual")
-    vectors = residuals[list(JOINT_METRICS)].dropna()
+    residuals = as_pandas(run_sql(sql, tables)).set_index(["ts", "metric"]).residual
+    vectors = residuals.unstack()[list(JOINT_METRICS)].dropna()
     centred = (vectors - vectors.mean()).to_numpy()
     distances = (centred @ np.linalg.inv(vectors.cov()) * centred).sum(axis=1)
     result = learning.joint_anomaly_score(spark, tables).toArrow()

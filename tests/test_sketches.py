@@ -14,7 +14,7 @@ from tests.helpers import as_pandas, rows_of, run_sql
 
 def beside_exact(result, sql, folder, keys):
     """Estimates and exact figures side by side; they must have the same keys."""
-    estimated, exact = (as_pandas(table, keys) for table in (result.toArrow(), run_sql(sql, folder)))
+    estimated, exact = as_pandas(result.toArrow(), keys), as_pandas(run_sql(sql, folder), keys)
     both = estimated.merge(exact, on=keys, validate="one_to_one")
     assert len(both) == len(estimated) == len(exact) > 0
     return both

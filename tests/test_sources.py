@@ -18,7 +18,7 @@ SCHEMA = log_schema(MESSAGES)
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_survives_a_round_trip(spark, tmp_path, file_format):
-    texts = [*odd_tables.CITIES, '"', '""', "\x00", "a\x00b", "﻿bom", " ", "\n", "x" * 50_000]
+    texts = [*odd_tables.CITIES, '"', '""', "\x00", "a\x00b", "\ufeffbom", " ", "\n", "x" * 50_000]
     times = [None, at("2024-11-03 04:00:00.000001"), at("1960-05-05 23:59:59.999999")]
     rows = [(time, -(2**63), text, text) for time in times for text in texts] + [()] * 2
     log = frame(spark, rows, SCHEMA)

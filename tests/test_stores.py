@@ -1,5 +1,6 @@
 """Stored tables stay right when loads are repeated, reordered or interrupted."""
 
+import re
 import uuid
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.clock import Span
 from kpiwatch.domain import FEED, MESSAGES
+from kpiwatch.folders import Folder
 from kpiwatch.plans.bucket_store import BucketStore
 from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.kpi_history import KpiHistory
@@ -14,7 +16,6 @@ from kpiwatch.plans.log_store import LogStore
 from kpiwatch.plans.metric_history import MetricHistory
 from kpiwatch.queries import loading_sql
 from kpiwatch.queries.dataset import Dataset
-from kpiwatch.folders import Folder
 from kpiwatch.sinks.tables import Table
 from tests import odd_tables
 from tests.helpers import (
@@ -51,7 +52,7 @@ def test_reloading_a_day_touches_no_other(spark, logs, tmp_path):
 
     one_day = store.logs().read(spark, FEED, Span.of_day(JAN_9))
     assert rows_of(one_day) == rows_of(logs.read(spark, FEED, Span.of_day(JAN_9)))
-    (pruning,) = [line for line in physical_plan(one_day).splitlines() if "PartitionFilters" in line]
+    (pruning,) = re.findall("PartitionFilters.*", physical_plan(one_day))
     assert "= feed" in pruning and "2024-01-09" in pruning
 
 

@@ -15,26 +15,19 @@ from kpiwatch.streaming.monitor import MonitorStream
 from kpiwatch.streaming.scores import SeriesScoreStream
 from tests import odd_tables
 from tests.helpers import add_file, at, rows_of, series_rows, stop, write_logs
-from tests.small_logs import JAN_9, LAST_BUCKET, logs_with_surge
+from tests.small_logs import JAN_9, LAST_BUCKET, logs_with_surge, message, view
 
 TEN = at("2024-01-09 10:00")
 NEXT_YEAR = TEN + 366 * DAY
 
 
-def view(time, user, arrival=None):
-    return (time, user, "view", "iOS", "ads", arrival or time)
-
-
-def message(time, user, arrival=None):
-    return (time, user, "iOS", "ads", arrival or time)
-
-
 def crash_and_recover(job):
     """Die after a batch is stored but before Spark records it, so that the restart replays it."""
     store = job.store
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "store", lambda *batch: stop(store(*batch)))
-        job.catch_up()
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job.catch_up()
     job.catch_up()
 
 
