@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiwatch.runtime import is_local
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Jobs that start from different threads must not pick up each other's settings.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -40,14 +43,12 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
-        )
-        with _defaults(self.spark, self._settings()):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.stream().writeStream.outputMode(self.output_mode)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _STARTING, _defaults(self.spark, self._settings()):
+            writer = writer.foreachBatch(self.store)
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and stop."""

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,8 +19,23 @@ def statement(name):
     return None
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Runs the selected cases side by side, as a small query keeps few cores busy."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    params = [item.callspec.params for item in selected]
+    cases = [(case["name"], request.getfixturevalue(case["tables"])) for case in params]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_its_sql(spark, name, tables):
+def test_query_matches_its_sql(results, name, tables):
     expected = run_sql(statement(name), tables)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, tables).toArrow(), expected)
+    assert_same(results[name, tables].result(), expected)
