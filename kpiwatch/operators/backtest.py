@@ -2,13 +2,13 @@
 
 Every new point moves the mean of its time of day, and with it earlier residuals and the quartiles.
 No window can express that, and a join would copy the whole series once per judged point. So Spark
-computes the trend, and NumPy re-judges the series in place.
+computes the trend, and a task then steps through each series, which it holds as a few arrays.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -20,33 +20,7 @@ from kpiwatch.functions.numeric import TOLERANCE
 from kpiwatch.functions.timegrid import minute_of_day
 from kpiwatch.operators.arrays import per_group
 from kpiwatch.operators.detector import DEFAULTS, QUARTILES, DetectorSettings, rolling_trend
-from kpiwatch.operators.layout import PER_METRIC, Layout, Split
-from kpiwatch.runtime import shuffle_partitions
-
-
-def judge_in_turn(
-    detrended: np.ndarray, slots: np.ndarray, places: Sequence[int], sigma_k: float, iqr_k: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Residuals and scores of one series at ``places``, each from the points up to that place.
-
-    NaN stands for a missing figure, both in ``detrended`` and in the residuals.
-    """
-    known = ~np.isnan(detrended)
-    lengths = np.where(known, np.cumsum(known), 0)[places]
-    detrended, slots = detrended[known], np.unique(slots[known], return_inverse=True)[1]
-    last, sigma, q25, q75 = np.full((4, len(lengths)), np.nan)
-    for turn in np.flatnonzero(lengths):
-        seen, slot = detrended[: lengths[turn]], slots[: lengths[turn]]
-        residuals = seen - (np.bincount(slot, seen) / np.maximum(np.bincount(slot), 1))[slot]
-        last[turn] = residuals[-1]
-        if len(residuals) > 1:
-            # Residuals add up to zero, so their squares give the deviation directly.
-            sigma[turn] = math.sqrt(residuals @ residuals / (len(residuals) - 1))
-            residuals.sort()
-            q25[turn], q75[turn] = (_interpolate(residuals, part) for part in QUARTILES.values())
-    reach = iqr_k * (q75 - q25) + TOLERANCE
-    outside_band = np.abs(last) > sigma_k * sigma + TOLERANCE
-    return last, outside_band.astype(np.int32) + ((last < q25 - reach) | (last > q75 + reach))
+from kpiwatch.operators.layout import PER_METRIC, Layout
 
 
 def backtest(
@@ -55,21 +29,16 @@ def backtest(
     settings: DetectorSettings = DEFAULTS,
     layout: Layout = PER_METRIC,
 ) -> DataFrame:
-    """``ts, value, residual, score`` of every point in ``span``, as they were when it was new.
-
-    The work is the length of a series times its points in ``span``. For a long series those
-    points are therefore dealt out to many tasks, each with its own copy of the history.
-    """
-    hands = shuffle_partitions(points.sparkSession) if isinstance(layout, Split) else 1
-    widths = settings.sigma_k, settings.iqr_k
+    """``ts, value, residual, score`` of every point in ``span``, as they were when it was new."""
 
-    def judge_hand(series: pd.DataFrame) -> dict:
+    def judge_series(series: pd.DataFrame) -> dict:
         series = series.sort_values("ts")
-        detrended, slots = series["detrended"].to_numpy(), series["slot"].to_numpy()
-        due = np.flatnonzero(series["due"])[series["hand"].iat[0] :: hands]
-        residuals, scores = judge_in_turn(detrended, slots, due, *widths)
-        judged = {name: series[name].to_numpy()[due] for name in ("ts", "value")}
-        return judged | {"residual": residuals, "score": scores}
+        first = len(series) - series["due"].sum()
+        residuals, scores = judge_in_turn(
+            series["detrended"].to_numpy(), series["slot"].to_numpy(), first, settings
+        )
+        due = {name: series[name].to_numpy()[first:] for name in ("ts", "value")}
+        return due | {"residual": residuals, "score": scores}
 
     history = rolling_trend(points.where(F.col("ts") < span.end), settings, layout).select(
         *layout.keys,
@@ -78,14 +47,79 @@ def backtest(
         span.holds("ts").alias("due"),
         minute_of_day("ts").alias("slot"),
         F.unix_micros("ts").alias("ts"),
-        F.explode(F.sequence(F.lit(0), F.lit(hands - 1))).alias("hand"),
     )
     schema = "ts long, value double, residual double, score int"
-    verdicts = per_group(history, [*layout.keys, "hand"], judge_hand, schema)
-    return verdicts.withColumn("ts", F.timestamp_micros("ts")).drop("hand")
+    verdicts = per_group(history, layout.keys, judge_series, schema)
+    return verdicts.withColumn("ts", F.timestamp_micros("ts"))
+
+
+def judge_in_turn(
+    detrended: np.ndarray, slots: np.ndarray, first: int, settings: DetectorSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Residuals and scores of one series from place ``first`` on, each without later points.
+
+    NaN stands for a missing figure, both in ``detrended`` and in the residuals.
+    """
+    known = ~np.isnan(detrended)
+    detrended, slots = detrended[known], slots[known]
+    same_slot = pd.Series(detrended).groupby(slots)
+    earlier = same_slot.cumcount().to_numpy()
+    fresh = detrended - same_slot.cumsum().to_numpy() / (earlier + 1)
+    # Welford's update: how far each point moves the mean of its slot, and the sum of squares.
+    pull = fresh / np.maximum(earlier, 1)
+    sigma = np.sqrt(np.cumsum(fresh * (fresh + pull)) / np.maximum(np.arange(len(fresh)), 1))
+    score = (np.abs(fresh) > settings.sigma_k * sigma + TOLERANCE).astype(np.int32)
+
+    fences = _Fences(np.empty(0), settings.iqr_k)
+    for place in range(known[:first].sum(), len(fresh)):
+        fences.note_point(slots[place], pull[place])
+        if (outside := fences.rule_on(fresh[place])) is None:
+            seen, slot = detrended[: place + 1], slots[: place + 1]
+            means = np.bincount(slot, seen)[slot] / np.bincount(slot)[slot]
+            fences = _Fences(seen - means, settings.iqr_k)
+            outside = fences.rule_on(fresh[place])
+        score[place] += outside
+
+    residuals, scores = np.full(len(known), np.nan), np.zeros(len(known), np.int32)
+    residuals[known], scores[known] = fresh, score
+    return residuals[first:], scores[first:]
+
+
+class _Fences:
+    """Quartile fences from one sort of the residuals, and how far later points can have moved them.
+
+    Most points are clearly inside or outside, so a series has to be sorted again only rarely.
+    """
+
+    def __init__(self, residuals: np.ndarray, iqr_k: float) -> None:
+        self._ordered, self._iqr_k = np.sort(residuals), iqr_k
+        self._added, self._drift, self._moved = 0, 0.0, defaultdict(float)
+
+    def note_point(self, slot: int, pull: float) -> None:
+        """Allow for one more residual, which shifted the earlier ones of its slot."""
+        self._added += 1
+        self._moved[slot] += pull
+        self._drift = max(self._drift, abs(self._moved[slot]))
+
+    def rule_on(self, residual: float) -> bool | None:
+        """Whether ``residual`` lies outside the fences; None if only a new sort can tell."""
+        (least_q25, most_q25), (least_q75, most_q75) = map(self._range_of, QUARTILES.values())
+        if self._beyond(residual, least_q25, most_q75):
+            return True
+        return None if self._beyond(residual, most_q25, least_q75) else False
+
+    def _beyond(self, residual: float, q25: float, q75: float) -> bool:
+        reach = self._iqr_k * (q75 - q25) + TOLERANCE
+        return residual < q25 - reach or residual > q75 + reach
 
+    def _range_of(self, fraction: float) -> tuple[float, float]:
+        """The quantile if all added points lie below it, and if all lie above it."""
+        last = len(self._ordered) - 1
+        index = fraction * (last + self._added)
+        if not self._added <= index <= last:
+            return -math.inf, math.inf
+        return self._at(index - self._added) - self._drift, self._at(index) + self._drift
 
-def _interpolate(ordered: np.ndarray, fraction: float) -> float:
-    index, rest = divmod(fraction * (len(ordered) - 1), 1)
-    below, above = ordered[int(index) : int(index) + 2]
-    return below + rest * (above - below)
+    def _at(self, index: float) -> float:
+        below, above = self._ordered[math.floor(index)], self._ordered[math.ceil(index)]
+        return below + index % 1 * (above - below)

@@ -145,8 +145,8 @@ class Split(_Grouped):
         """Rank the distinct values across tasks, and pick those around each quantile."""
         rows = materialize(rows)
         values = rows.where(F.col(column).isNotNull()).groupBy(*self.keys, column).count()
-        sized = self.totals(values, {"size": F.sum("count")})
-        ranked = self.running(sized, [column], {"reached": F.col("count")})
+        sizes = rows.groupBy(*self.keys).agg(F.count(column).alias("size"))
+        ranked = self._attach(self.running(values, [column], {"reached": F.col("count")}), sizes)
 
         def value_at(index: Column) -> Column:
             return F.min(F.when(F.col("reached") > index, F.col(column)))

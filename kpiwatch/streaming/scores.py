@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kpiwatch.clock import DAY, MINUTE, micros
-from kpiwatch.functions.numeric import finite
 from kpiwatch.operators.backtest import judge_in_turn
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
+from kpiwatch.operators.series import with_finite_values
 from kpiwatch.sinks.snapshots import SnapshotTable, hash_shard
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import METRIC_POINTS
 from kpiwatch.streaming.job import StreamJob
 
 _DAY, _MINUTE = micros(DAY), micros(MINUTE)
+_POINT = np.dtype([("ts", "<i8"), ("value", "<f8")])
 
 
 class SeriesScoreStream(StreamJob):
@@ -51,21 +52,21 @@ class SeriesScoreStream(StreamJob):
     def stream(self) -> DataFrame:
         settings, days = self.settings, self.days
 
-        def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-            times, values = _remember(state, batches, days)
-            latest = {"metric": key[0], "ts": times[-1], "value": values[-1], "points": len(times)}
-            yield pd.DataFrame([latest | {"score": _score(times, values, settings)}])
+        def update(key: tuple, parcels: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+            kept = _remember(state, parcels, days)
+            ts, value = kept[-1]
+            latest = {"metric": key[0], "ts": ts, "value": value, "points": len(kept)}
+            yield pd.DataFrame([latest | {"score": _score(kept["ts"], kept["value"], settings)}])
 
-        points = self.points.stream(self.spark, METRIC_POINTS).select(
-            "metric", F.unix_micros("ts").alias("ts"), finite("value").alias("value")
-        )
+        points = with_finite_values(self.points.stream(self.spark, METRIC_POINTS))
         return (
-            points.mapInPandas(_without_copies, points.schema)
+            points.withColumn("ts", F.unix_micros("ts"))
+            .mapInPandas(_pack, "metric string, points binary")
             .groupBy("metric")
             .applyInPandasWithState(
                 update,
                 "metric string, ts long, value double, points long, score int",
-                "times binary, values binary",
+                "points binary",
                 self.output_mode,
                 GroupStateTimeout.NoTimeout,
             )
@@ -79,24 +80,25 @@ class SeriesScoreStream(StreamJob):
         return self.verdicts.read()
 
 
-def _without_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out floods of one point before the shuffle, without keeping any state."""
-    return (batch.drop_duplicates(["metric", "ts"]) for batch in batches)
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Combine a metric's distinct points into one row before the shuffle."""
+    for batch in batches:
+        distinct = batch.drop_duplicates(["metric", "ts"])
+        points = np.rec.fromarrays([distinct["ts"], distinct["value"]], _POINT).view(np.ndarray)
+        places = distinct.groupby("metric", sort=False).indices
+        parcels = [(metric, points[rows].tobytes()) for metric, rows in places.items()]
+        yield pd.DataFrame(parcels, columns=["metric", "points"])
 
 
-def _remember(
-    state: GroupState, batches: Iterable[pd.DataFrame], days: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _remember(state: GroupState, parcels: Iterable[pd.DataFrame], days: int) -> np.ndarray:
     """Merge new points into the state, and return what it then holds in time order."""
-    packed_times, packed_values = state.getOption or (b"", b"")
-    times, values = np.frombuffer(packed_times, np.int64), np.frombuffer(packed_values, np.float64)
-    for batch in batches:
-        times, firsts = np.unique(np.append(times, batch["ts"]), return_index=True)
-        values = np.append(values, batch["value"].to_numpy(float))[firsts]
-        kept = times >= (times[-1] // _DAY - days) * _DAY
-        times, values = times[kept], values[kept]
-    state.update((times.tobytes(), values.tobytes()))
-    return times, values
+    (packed,) = state.getOption or (b"",)
+    for some in parcels:
+        points = np.frombuffer(b"".join([packed, *some["points"]]), _POINT)
+        times, firsts = np.unique(points["ts"], return_index=True)
+        packed = points[firsts[times >= (times[-1] // _DAY - days) * _DAY]].tobytes()
+    state.update((packed,))
+    return np.frombuffer(packed, _POINT)
 
 
 def _score(times: np.ndarray, values: np.ndarray, settings: DetectorSettings) -> int:
@@ -104,5 +106,5 @@ def _score(times: np.ndarray, values: np.ndarray, settings: DetectorSettings) ->
     total, count = (np.convolve(x, window)[: len(x)] for x in (np.nan_to_num(values), known))
     trend = total / np.where(count >= settings.needed_values, count, np.nan)
     slots = times % _DAY // _MINUTE
-    _, scores = judge_in_turn(values - trend, slots, [-1], settings.sigma_k, settings.iqr_k)
+    _, scores = judge_in_turn(values - trend, slots, len(values) - 1, settings)
     return scores[0]

@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -85,8 +86,16 @@ def test_trend_is_the_rolling_mean_for_any_window(spark, period, min_periods, se
     assert trend.tolist() == approx(expected.tolist(), nan_ok=True)
 
 
-def test_backtest_equals_judging_each_prefix_alone(spark):
-    values = [*HISTORY, 60, 10, None, 30, 20, 11, 19, 31, 2]
+@pytest.mark.parametrize(
+    "values",
+    [
+        [*HISTORY, 60, 10, None, 30, 20, 11, 19, 31, 2],
+        np.random.default_rng(1).standard_t(2, 400),
+        np.random.default_rng(2).poisson(0.1, 400),
+    ],
+    ids=["by hand", "heavy tails", "many ties"],
+)
+def test_backtest_equals_judging_each_prefix_alone(spark, values):
     prefixes = [six_hourly(values[:count], str(count)) for count in range(1, len(values) + 1)]
     always = Span(at("2000-01-01"), at("2100-01-01"))
     tested = backtest(points(spark, six_hourly(values)), always, FOUR_A_DAY)
