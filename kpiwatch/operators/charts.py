@@ -43,7 +43,7 @@ ALERT_CHARTS: LineCharts = {
 
 
 def line_points(rows: DataFrame, charts: LineCharts, subject: Column, x: Column) -> DataFrame:
-    """One point per row and series of ``charts``. An undefined figure keeps its point."""
+    """Each row once per series of ``charts``, with its point. An undefined figure has one too."""
     points = [
         F.struct(
             F.lit(chart).alias("chart"),
@@ -53,8 +53,7 @@ def line_points(rows: DataFrame, charts: LineCharts, subject: Column, x: Column)
         for chart, lines in charts.items()
         for series, column in lines.items()
     ]
-    long = rows.select(subject.alias("subject"), x.alias("x"), F.inline(F.array(*points)))
-    return long.select("subject", "chart", "series", "x", "y")
+    return rows.select("*", subject.alias("subject"), x.alias("x"), F.inline(F.array(*points)))
 
 
 def report_points(daily: DataFrame, service: str) -> DataFrame:

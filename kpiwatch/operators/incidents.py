@@ -150,7 +150,9 @@ def _boundaries(incidents: DataFrame) -> DataFrame:
 def _among(points: DataFrame, incidents: DataFrame) -> DataFrame:
     """The points, and the net ``step`` at each moment at which incidents start or end."""
     steps = _boundaries(incidents).groupBy("metric", "ts").agg(F.sum("step").alias("step"))
-    return union_all(rows.withColumn("is_point", F.lit(rows is points)) for rows in (points, steps))
+    return union_all(
+        [points.withColumn("is_point", F.lit(True)), steps.withColumn("is_point", F.lit(False))]
+    )
 
 
 def _judged_with_labels(

@@ -59,13 +59,13 @@ def replay_monitor(
     """The verdict of every run on every metric."""
     rows = _with_visible_at(bucketed(events), runs)
     gains = _increments(rows, ["service", "ts"], measures.bucket_counts())
-    return judge_runs(gains, runs, settings)
+    return latest(judge_runs(gains, runs, settings))
 
 
 def judge_runs(
     increments: DataFrame, runs: DataFrame, settings: DetectorSettings = DEFAULTS
 ) -> DataFrame:
-    """The latest judged point of each metric for each row of ``runs``, by its ``started_at``.
+    """The judged series of every metric as each row of ``runs`` saw it at its ``started_at``.
 
     The cost is that of one lookback of buckets per run, whatever the size of the logs.
     """
@@ -91,7 +91,7 @@ def judge_runs(
         .select(*run, "ts", *BUCKET_FIGURES)
         .repartition(shuffle_partitions(runs.sparkSession), *run)
     )
-    return latest(judge(as_series(seen), settings, Whole((*run, "metric"))))
+    return judge(as_series(seen), settings, Whole((*run, "metric")))
 
 
 def _with_visible_at(rows: DataFrame, runs: DataFrame) -> DataFrame:

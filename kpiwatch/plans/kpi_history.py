@@ -43,11 +43,10 @@ class KpiHistory:
         per_user = rows.groupBy("service", "event_date", "user_id").agg(*named(counts))
         self.ledger.replace_partitions(per_user.withColumn("load", F.lit(load)))
 
-        ledger = self.ledger.read()
         touched = rows.agg(F.collect_set("event_date")).first()[0]
         in_feed = F.col("service") == FEED
         days = (
-            ledger.where(F.col("event_date").isin(touched))
+            self.ledger.read(touched)
             .groupBy("service", "event_date")
             .agg(
                 measures.distinct_users().alias("dau"),

@@ -24,7 +24,6 @@ from kpiwatch.sources.schemas import EXTRA_LOG_COLUMNS
 class Check:
     """The outcome of one run: the recent judged points of every metric, computed once."""
 
-    run_id: str
     recent: DataFrame
     settings: DetectorSettings
 
@@ -35,12 +34,12 @@ class Check:
     def store_charts(self, destination: Destination) -> None:
         """Store the two charts of each alerting metric."""
         history = alerts.alert_history(self.recent, self.settings)
-        destination.store_charts(charts.alert_points(history), self.run_id)
+        destination.store_charts(charts.alert_points(history))
 
     def post_alerts(self, destination: Destination) -> None:
         """Put one text per alerting metric in the outbox."""
         texts = alerts.alert_messages(self.verdicts()).withColumnRenamed("metric", "subject")
-        destination.post(texts.withColumn("run_id", F.lit(self.run_id)), ALERT)
+        destination.post(texts, ALERT)
 
 
 def lookback(clock: datetime, service: str) -> Span:
@@ -82,7 +81,8 @@ def check_metrics(
     """Judge the metrics without delivering anything. See ``monitored_series`` for ``options``."""
     judged = detector.judge(monitored_series(spark, clock, logs, **options), settings)
     run_id = f"monitor-{start_of(clock, QUARTER_HOUR):%Y%m%dT%H%M}"
-    return Check(run_id, materialize(detector.latest(judged, settings.chart_points)), settings)
+    recent = materialize(detector.latest(judged, settings.chart_points))
+    return Check(recent.withColumn("run_id", F.lit(run_id)), settings)
 
 
 def run_monitor(

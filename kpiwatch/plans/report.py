@@ -125,10 +125,10 @@ def _deliver(
     stacked: Sequence[DataFrame] = (),
 ) -> None:
     lines = [charts.report_points(figures, service) for service, figures in daily.items()]
-    destination.store_charts(union_all([*lines, *map(charts.stacked_points, stacked)]), run_id)
+    points = union_all([*lines, *map(charts.stacked_points, stacked)])
+    destination.store_charts(points.withColumn("run_id", F.lit(run_id)))
     texts = [
         figures.where(F.col("summary").isNotNull()).select(
-            F.lit(run_id).alias("run_id"),
             F.lit(service).alias("subject"),
             midnight("event_date").alias("ts"),
             F.col("summary").alias("text"),
@@ -136,4 +136,4 @@ def _deliver(
         for service, figures in daily.items()
     ]
     if texts:
-        destination.post(union_all(texts), SUMMARY)
+        destination.post(union_all(texts).withColumn("run_id", F.lit(run_id)), SUMMARY)

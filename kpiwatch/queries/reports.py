@@ -16,6 +16,8 @@ from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 from kpiwatch.runtime import scratch_folder
 from kpiwatch.sinks.delivery import Destination
 
+_POINT = ("chart", "series", "x", "y")
+
 
 def daily_report(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The nine stored charts after the whole report has run and been retried."""
@@ -73,13 +75,13 @@ def line_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CL
     """The points of the report's four charts with a single line."""
     feed = charts.report_points(feed_daily(spark, data_dir, clock), FEED)
     messages = charts.report_points(message_daily(spark, data_dir, clock), MESSAGES)
-    return feed.unionByName(messages).where(F.col("chart") != "feed_views_likes").drop("subject")
+    return feed.unionByName(messages).where(F.col("chart") != "feed_views_likes").select(*_POINT)
 
 
 def paired_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The points of the report's chart of views beside likes."""
     points = charts.report_points(feed_daily(spark, data_dir, clock), FEED)
-    return points.where(F.col("chart") == "feed_views_likes").drop("subject")
+    return points.where(F.col("chart") == "feed_views_likes").select(*_POINT)
 
 
 def feed_segments(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.sinks.tables import Table
@@ -48,13 +47,9 @@ class Destination:
         rows = texts.withColumns(
             {"channel": F.lit(self.channel), "kind": F.lit(kind), "day": utc_date("ts")}
         )
-        self.outbox(texts.sparkSession).insert_missing(
-            rows.to(StructType.fromDDL(OUTBOX_SCHEMA)), ("subject", "ts", "kind", "channel")
-        )
+        self.outbox(texts.sparkSession).insert_missing(rows, ("subject", "ts", "kind", "channel"))
 
-    def store_charts(self, points: DataFrame, run_id: str) -> None:
-        """Store all charts of a run, in place of those that an earlier try of it left."""
-        rows = points.withColumns({"run_id": F.lit(run_id), "channel": F.lit(self.channel)})
-        self.charts(points.sparkSession).replace_partitions(
-            rows.to(StructType.fromDDL(CHART_SCHEMA))
-        )
+    def store_charts(self, points: DataFrame) -> None:
+        """Store all charts of each ``run_id`` in ``points``, in place of an earlier try's."""
+        rows = points.withColumn("channel", F.lit(self.channel))
+        self.charts(points.sparkSession).replace_partitions(rows)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +54,20 @@ class SnapshotTable:
     partition: Column
 
     def snapshot(self) -> Snapshot:
-        """The latest published version."""
+        """The latest published version.
+
+        Versions are numbered without gaps, so a few probes find it among any number of them.
+        """
         versions = self._versions()
-        names = versions.names()
-        return Snapshot(**json.loads(versions.read_text(names[-1]))) if names else Snapshot()
+
+        def is_missing(version: int) -> bool:
+            return not versions.exists(_file_name(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        latest = bisect_left(range(1, beyond), True, key=is_missing)
+        if latest == 0:
+            return Snapshot()
+        return Snapshot(**json.loads(versions.read_text(_file_name(latest))))
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows of the named partitions, or of all."""
@@ -112,7 +124,7 @@ class SnapshotTable:
 
     def _publish(self, before: Snapshot, folders: dict[str, str], batch: int | None) -> None:
         after = Snapshot(before.version + 1, before.last_batch if batch is None else batch, folders)
-        self._versions().publish_text(f"{after.version:012d}.json", json.dumps(asdict(after)))
+        self._versions().publish_text(_file_name(after.version), json.dumps(asdict(after)))
 
     def _read(self, snapshot: Snapshot, partitions: Sequence[str] | None) -> DataFrame:
         names = snapshot.folders if partitions is None else snapshot.folders.keys() & partitions
@@ -132,3 +144,7 @@ class SnapshotTable:
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,7 @@ class Table:
     """A Parquet folder with a declared schema, written by one job at a time.
 
     Attributes:
-        schema: The columns in DDL, partition columns included.
+        schema: The columns in DDL, partition columns included. Those not written are null.
         partition_by: Columns with few values, such as a day or a run id.
     """
 
@@ -30,10 +31,20 @@ class Table:
         if not self.partition_by:
             raise ValueError("without partitions, replacing one would replace the whole folder")
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self._columns())
+    def read(self, within: Collection[object] | None = None) -> DataFrame:
+        """All rows, or those whose first partition column is ``within`` the given values.
+
+        Other partitions are then not even listed. A table that was never written has no rows.
+        """
+        folder = Folder(self.spark, self.path)
+        if within is None:
+            paths = [self.path] if folder.exists() else []
+        else:
+            wanted = {f"{self.partition_by[0]}={value}" for value in within}
+            paths = [f"{self.path}/{name}" for name in folder.names() if unquote(name) in wanted]
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+        return rows.to(StructType.fromDDL(self.schema))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave all others alone."""
@@ -43,23 +54,17 @@ class Table:
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. Stored rows never change.
 
-        A key must always fall in the same partition, and ``rows`` is read twice.
+        A key must always fall in the same, non-null partition. ``rows`` is read twice, first to
+        rule out the partitions and files that cannot hold any of its keys.
         """
         if Folder(self.spark, self.path).exists():
-            stored = self.read().where(self._reach(rows, keys[0]))
+            reach = F.collect_set(self.partition_by[0]), F.min(keys[0]), F.max(keys[0])
+            partitions, least, greatest = rows.agg(*reach).first()
+            stored = self.read(partitions).where(F.col(keys[0]).between(least, greatest))
             rows = rows.join(stored, list(keys), "left_anti")
         self._writer(rows).parquet(self.path, mode="append")
 
-    def _reach(self, rows: DataFrame, key: str) -> Column:
-        """A filter that skips the partitions and files which cannot hold a key of ``rows``."""
-        partition = self.partition_by[0]
-        values, least, greatest = rows.agg(F.collect_set(partition), F.min(key), F.max(key)).first()
-        return F.col(partition).isin(values) & F.col(key).between(least, greatest)
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        laid_out = rows.select(*self._columns()).hint("rebalance", *self.partition_by)
+        laid_out = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", *self.partition_by)
         return laid_out.write.partitionBy(*self.partition_by)

@@ -12,7 +12,8 @@ from kpiwatch.domain import SERVICES
 from kpiwatch.functions import measures, timegrid
 from kpiwatch.operators.activity import bucketed
 from kpiwatch.operators.alerts import alert_messages
-from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
+from kpiwatch.operators.charts import alert_points
+from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, latest
 from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS
 from kpiwatch.operators.replay import judge_runs
 from kpiwatch.runtime import staged
@@ -48,9 +49,11 @@ class MonitorStream(StreamJob):
         first_check: datetime,
         last_check: datetime | None = None,
         settings: DetectorSettings = DEFAULTS,
+        with_charts: bool = True,
     ) -> None:
         super().__init__(spark, folder)
         self.logs, self.destination, self.settings = logs, destination, settings
+        self.with_charts = with_charts
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
         self.increments = SnapshotTable(
@@ -112,7 +115,7 @@ class MonitorStream(StreamJob):
         return self.increments.read([day for day in self.increments.partitions() if day >= oldest])
 
     def _check(self, first: datetime, last: datetime) -> None:
-        """Alerts are posted first: until the verdicts are stored, a restart repeats the checks."""
+        """Verdicts are stored last: until they are, a restart repeats the checks."""
         last = min(last, self.last_check or last)
         if last < first:
             return
@@ -120,21 +123,22 @@ class MonitorStream(StreamJob):
         runs = self.spark.range(start, end + 1).select(
             timegrid.numbered_bucket("id").alias("started_at")
         )
-        judged = judge_runs(self._history(first), runs, self.settings).selectExpr(
-            "started_at AS checked_at", "metric", "ts", "value", "previous", "expected", "score"
+        judged = judge_runs(self._history(first), runs, self.settings)
+        recent = (
+            latest(judged, self.settings.chart_points if self.with_charts else 1)
+            .withColumnRenamed("started_at", "checked_at")
+            .withColumn("run_id", F.concat(F.lit("monitor-stream-"), F.unix_seconds("checked_at")))
         )
-        with staged(judged, self.spark) as verdicts:
-            self.destination.post(_first_alerts(verdicts), ALERT)
-            self.verdicts.upsert(verdicts)
+        with staged(recent, self.spark) as points:
+            alerts = _first_alerts(latest(points))
+            if self.with_charts:
+                history = points.join(alerts, ["run_id", "metric"], "left_semi")
+                self.destination.store_charts(alert_points(history))
+            self.destination.post(alerts.withColumnRenamed("metric", "subject"), ALERT)
+            self.verdicts.upsert(latest(points))
 
 
 def _first_alerts(verdicts: DataFrame) -> DataFrame:
     """One alert per metric and bucket, from the first check that raised it."""
-    in_order = Window.partitionBy("metric", "ts").orderBy("checked_at")
-    return (
-        alert_messages(verdicts)
-        .withColumn("turn", F.row_number().over(in_order))
-        .where(F.col("turn") == 1)
-        .withColumn("run_id", F.concat(F.lit("monitor-stream-"), F.unix_seconds("checked_at")))
-        .withColumnRenamed("metric", "subject")
-    )
+    turn = F.row_number().over(Window.partitionBy("metric", "ts").orderBy("checked_at"))
+    return alert_messages(verdicts).withColumn("turn", turn).where(F.col("turn") == 1)

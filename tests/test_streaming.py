@@ -105,6 +105,8 @@ def test_monitor_waits_for_both_logs_and_alerts_once(spark, tmp_path, destinatio
     ]
     outbox = destination.outbox(spark).read()
     assert rows_of(outbox.where("subject = 'views'"), "ts", "value") == [(LAST_BUCKET, 52.0)]
+    charts = destination.charts(spark).read().join(outbox, ["run_id", "subject"], "left_semi")
+    assert charts.count() == outbox.count() * 288 * 10
 
 
 def test_series_forget_old_points_and_take_in_late_ones(spark, tmp_path):

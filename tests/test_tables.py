@@ -45,6 +45,19 @@ def test_inserting_never_changes_a_stored_row(table, rows):
     assert rows_of(table.read()) == [(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 2, 40)]
 
 
+def test_partition_values_that_need_escaping_are_found_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a table"), "id long, name string", ("name",))
+    rows = spark.range(2).withColumn("name", F.lit("a/b=c: 100%"))
+    for _ in range(2):
+        table.insert_missing(rows, ["id"])
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_table_without_partitions_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="whole folder"):
+        Table(spark, str(tmp_path), SCHEMA, ())
+
+
 def test_upsert_rewrites_only_touched_partitions(snapshots, rows):
     snapshots.upsert(rows((1, 1, 10), (2, 2, 20), (3, 2, 30)))
     before, earlier_reader = snapshots.snapshot().folders, snapshots.read()
@@ -71,9 +84,10 @@ def test_replayed_batch_is_applied_once(snapshots, rows):
     def add(stored, new):
         return stored.unionByName(new).groupBy("id", "day").agg(F.sum("value").alias("value"))
 
-    for batch in (0, 0, 1, 1):
+    for batch in (0, 0, 1, 1, 2, 3, 4, 4):
         snapshots.merge(rows((1, 1, 10)), add, batch)
-    assert rows_of(snapshots.read()) == [(1, 1, 20)]
+        assert snapshots.snapshot().version == batch + 1
+    assert rows_of(snapshots.read()) == [(1, 1, 50)]
 
 
 def test_second_writer_of_a_version_is_refused(spark, tmp_path):
