@@ -129,17 +129,22 @@ def segment_totals(feed: DataFrame) -> DataFrame:
     """Feed figures for every subset of day, source and system, a user counting once in each.
 
     ``level`` has a bit for each column that is totalled over: 4 for the day, 2 for the source and
-    1 for the system. Rows are reduced to one per user and segment before the cube multiplies them.
+    1 for the system. A plain ``cube`` would shuffle every user once per subset. Here each user's
+    segments are brought together first, so the subsets are counted where they arise.
     """
     per_user = dated(feed).groupBy(*SEGMENT, "user_id").agg(*named(measures.reactions()))
-    totals = per_user.cube(*SEGMENT).agg(
-        F.grouping_id().cast("int").alias("level"),
-        measures.distinct_users().alias("users"),
-        F.sum("likes").alias("likes"),
-        F.sum("views").alias("views"),
+    kept = {
+        name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in zip(SEGMENT, (4, 2, 1))
+    }
+    figures = {"users": measures.distinct_users(), "likes": F.sum("likes"), "views": F.sum("views")}
+    return (
+        per_user.repartition("user_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .groupBy("level", *named(kept))
+        .agg(*named(figures))
+        .withColumn("ctr", measures.click_through())
     )
-    ctr = measures.click_through().alias("ctr")
-    return totals.select("level", *SEGMENT, "users", "likes", "views", ctr)
 
 
 def ctr_breakdown(feed: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class Whole(_Grouped):
             | {name: F.min(value).over(so_far) for name, value in (minima or {}).items()}
         )
 
-    def trailing(self, rows: DataFrame, reach: int | Column, step: WindowStep) -> DataFrame:
+    def trailing(self, rows: DataFrame, reach: int, step: WindowStep) -> DataFrame:
         """Number the rows by ``ts`` as ``position``, from 1, and apply ``step`` to them.
 
         ``step`` gets the rows and a window in time order. It may look ``reach`` rows back.
@@ -126,10 +126,10 @@ class Split(_Grouped):
         joined = blocks.join(broadcast_if_small(carried), list(block))
         return joined.select(*rows.columns, *named(results))
 
-    def trailing(self, rows: DataFrame, reach: int | Column, step: WindowStep) -> DataFrame:
+    def trailing(self, rows: DataFrame, reach: int, step: WindowStep) -> DataFrame:
         """Cut into chunks, and lend each the last ``reach`` rows of the one before."""
         numbered = self.running(rows, ["ts"], {"position": F.lit(1)})
-        size = F.greatest(F.lit(task_rows(rows.sparkSession)), F.lit(reach))
+        size = max(task_rows(rows.sparkSession), reach)
         own = F.floor(F.col("position") / size)
         last_needing = F.floor((F.col("position") + reach) / size)
         chunks = numbered.withColumn("_chunk", F.explode(F.sequence(own, last_needing)))

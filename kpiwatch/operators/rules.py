@@ -12,9 +12,6 @@ from kpiwatch.operators.layout import PER_METRIC, Layout
 
 DEFAULT_CHANNEL = "default"
 
-# Longer than any period, which is a 32-bit integer.
-_LAP = 2**31
-
 
 def tuned_scores(
     points: DataFrame,
@@ -28,8 +25,7 @@ def tuned_scores(
     ``defaults`` instead of failing the run.
     """
     ruled = _with_settings(points.join(rules, list(layout.keys), "left"), defaults)
-    trended = layout.trailing(ruled, F.col("period"), _add_trend)
-    decomposed = detector.remove_season(trended, layout)
+    decomposed = detector.remove_season(_with_trend(ruled, layout), layout)
     judged = detector.apply_limits(decomposed, F.col("sigma_k"), F.col("iqr_k"), layout)
     charted = F.least(F.col("period").cast("long") * F.col("periods"), F.col("points"))
     return detector.latest(judged).withColumn("chart_points", charted)
@@ -47,17 +43,29 @@ def _with_settings(rows: DataFrame, defaults: DetectorSettings) -> DataFrame:
     return rows.withColumns(settings)
 
 
-def _add_trend(rows: DataFrame, in_time: WindowSpec) -> DataFrame:
-    """The trailing mean over each series' own ``period``.
+def _with_trend(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The trailing mean over each series' own ``period``, at a cost that does not depend on it.
 
-    The bounds of a window must be constants. So the points are placed on a track where every
-    ``period`` of them make one lap of fixed length. One lap back is then the same distance in all
-    series, and a single window serves every period.
+    The bounds of a window must be constants, so the series is cut into laps of ``period`` points.
+    The last ``period`` points are then the head of one lap and the tail of the lap before. That
+    tail starts ``period - 1`` points back: at the previous point with the same ``phase``.
     """
-    number, period = F.row_number().over(in_time), F.col("period")
-    placed = rows.withColumn("track", F.floor(number / period) * _LAP + number % period)
-    last_lap = in_time.orderBy("track").rangeBetween(1 - _LAP, 0)
-    sums = {"total": F.sum("value").over(last_lap), "values": F.count("value").over(last_lap)}
-    trend = F.when(F.col("values") >= F.col("min_periods"), F.col("total") / F.col("values"))
-    trended = {"trend": trend, "detrended": F.col("value") - trend}
-    return placed.withColumns(sums).withColumns(trended).drop("track", *sums)
+    index, period = F.col("number") - 1, F.col("period")
+    places = {"lap": F.floor(index / period), "phase": index % F.greatest(period - 1, F.lit(1))}
+    parts = {"sum": F.zeroifnull("value"), "count": F.col("value").isNotNull().cast("int")}
+
+    def join_head_and_tail(summed: DataFrame, same_phase: WindowSpec) -> DataFrame:
+        def over_period(part: str) -> Column:
+            tail = F.lag(f"tail_{part}", default=0).over(same_phase)
+            return F.col(f"head_{part}") + F.when(index % period < period - 1, tail).otherwise(0)
+
+        total, count = map(over_period, parts)
+        return summed.withColumn("trend", F.when(count >= F.col("min_periods"), total / count))
+
+    laps = layout.within("lap")
+    placed = layout.running(rows, ["ts"], {"number": F.lit(1)}).withColumns(places)
+    heads = laps.running(placed, ["ts"], {f"head_{name}": part for name, part in parts.items()})
+    both = laps.running(heads, [F.desc("ts")], {f"tail_{name}": p for name, p in parts.items()})
+    trended = layout.within("phase").trailing(both, 1, join_head_and_tail)
+    detrended = (F.col("value") - F.col("trend")).alias("detrended")
+    return trended.select(*rows.columns, F.col("number").alias("position"), "trend", detrended)

@@ -20,7 +20,7 @@ from kpiwatch.plans.log_store import LogStore
 from kpiwatch.plans.metric_history import MetricHistory
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 from kpiwatch.runtime import scratch_folder
-from kpiwatch.sources.exports import HEADER, parse_lines
+from kpiwatch.sources.exports import header_lines
 from kpiwatch.sources.formats import write_files
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import EXTRA_LOG_COLUMNS, log_schema
@@ -35,8 +35,8 @@ def export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ExportTables(spark, scratch_folder(spark, "exports"))
     for _ in range(2):
         tables.load(lines)
-    headers = parse_lines(lines).where(F.col("status") == HEADER)
-    return union_all([tables.read(), headers]).select("line_id", "status", *log_schema(FEED).names)
+    every_line = union_all([tables.read(), header_lines(lines)])
+    return every_line.select("line_id", "status", *log_schema(FEED).names)
 
 
 def log_file_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.functions.timegrid import minute_of_day, slot_label
@@ -57,9 +59,11 @@ def anomaly_monitor(
 def monitor_alert_outbox(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """The outbox after a run that stopped between its two writes has been retried twice."""
+    """The outbox after a run that got only as far as the feed's alerts is retried twice."""
     logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
-    job.check_metrics(spark, clock, logs).store_charts(destination)
+    check = job.check_metrics(spark, clock, logs)
+    check.store_charts(destination)
+    replace(check, recent=check.recent.where(F.col("service") == FEED)).post_alerts(destination)
     for _ in range(2):
         job.run_monitor(spark, clock, logs, destination)
     outbox = destination.outbox(spark).read().withColumnRenamed("subject", "metric")

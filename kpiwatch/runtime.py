@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kpiwatch.folders import hadoop_path
 
@@ -96,6 +97,11 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if (size or 0) <= limit_bytes else frame
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partitions for a step that is light in bytes but heavy in work, so must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.sinks.tables import Table
 
-OUTBOX_SCHEMA = (
-    "run_id string, channel string, kind string, subject string, ts timestamp, text string, "
+TEXT_SCHEMA = (
+    "run_id string, channel string, subject string, ts timestamp, text string, "
     "score int, value double, previous double, direction string, deviation double, day date"
 )
 CHART_SCHEMA = (
@@ -32,22 +32,23 @@ class Destination:
 
     def outbox(self, spark: SparkSession) -> Table:
         """Texts to send. ``subject`` is a service or metric, and ``ts`` its day or bucket."""
-        return Table(spark, f"{self.folder}/outbox", OUTBOX_SCHEMA, ("day",))
+        return Table(spark, f"{self.folder}/outbox", f"{TEXT_SCHEMA}, kind string", ("kind", "day"))
 
     def charts(self, spark: SparkSession) -> Table:
         """Points to plot. Only stacked charts have ``y_low`` and ``y_high``."""
-        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, ("run_id",))
+        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, ("run_id", "channel"))
 
     def post(self, texts: DataFrame, kind: str) -> None:
         """Add texts ``(run_id, subject, ts, text, ...)`` to the outbox, unless they are in it.
 
         A text is identified by what it is about, not by the run that wrote it. Neither a retry nor
-        a later run that judges the same bucket again can send it twice.
+        a later run that judges the same bucket again can send it twice. Each ``kind`` is written
+        as a table of its own, so the report and the monitor may run at the same time.
         """
-        rows = texts.withColumns(
-            {"channel": F.lit(self.channel), "kind": F.lit(kind), "day": utc_date("ts")}
-        )
-        self.outbox(texts.sparkSession).insert_missing(rows, ("subject", "ts", "kind", "channel"))
+        folder = f"{self.folder}/outbox/kind={kind}"
+        table = Table(texts.sparkSession, folder, TEXT_SCHEMA, ("day",))
+        rows = texts.withColumns({"channel": F.lit(self.channel), "day": utc_date("ts")})
+        table.insert_missing(rows, ("subject", "ts", "channel"))
 
     def store_charts(self, points: DataFrame) -> None:
         """Store all charts of each ``run_id`` in ``points``, in place of an earlier try's."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.folders import Folder
-from kpiwatch.runtime import staged
+from kpiwatch.runtime import no_rows, staged
 
 
 @dataclass(frozen=True)
@@ -129,6 +129,8 @@ class SnapshotTable:
     def _read(self, snapshot: Snapshot, partitions: Sequence[str] | None) -> DataFrame:
         names = snapshot.folders if partitions is None else snapshot.folders.keys() & partitions
         paths = [f"{self.path}/{snapshot.folders[name]}" for name in sorted(names)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

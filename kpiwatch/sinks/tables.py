@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.folders import Folder
+from kpiwatch.runtime import no_rows
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,9 @@ class Table:
         else:
             wanted = {f"{self.partition_by[0]}={value}" for value in within}
             paths = [f"{self.path}/{name}" for name in folder.names() if unquote(name) in wanted]
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.to(StructType.fromDDL(self.schema))
 
     def replace_partitions(self, rows: DataFrame) -> None:

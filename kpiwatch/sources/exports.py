@@ -12,7 +12,8 @@ from kpiwatch.sources.schemas import log_schema
 OK = "ok"
 HEADER = "header"
 
-# How a dump writes null, a moment and a user id.
+# How a dump starts its header, and how it writes null, a moment and a user id.
+FIRST_HEADING = "time"
 NULL_FIELD = "\\N"
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 USER_PATTERN = r"\A[0-9]+\z"
@@ -26,7 +27,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the log columns filled. Apart from one trailing carriage return nothing is trimmed or repaired.
     """
     columns = log_schema(FEED).names
-    fields = F.split(F.regexp_replace("line", r"\r\z", ""), "\t")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    fields = F.split(text, "\t")
     split = lines.withColumn("fields", fields).withColumns({name: _field(name) for name in columns})
 
     time, user = F.col("time"), F.col("user_id")
@@ -40,6 +43,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are headers, found without parsing all the others."""
+    candidates = lines.where(F.col("line").startswith(FIRST_HEADING))
+    return parse_lines(candidates).where(F.col("status") == HEADER)
+
+
 def _per_service(feed: int | None, messages: int | None) -> Column:
     return F.when(F.col("service") == FEED, feed).otherwise(messages)
 
@@ -57,7 +66,7 @@ def _status() -> Column:
     return (
         F.when(service.isNull() | ~service.isin(*SERVICES), "bad_service")
         .when(F.col("line").isNull() | F.col("line").isin("", "\r"), "empty")
-        .when(first_field == "time", HEADER)
+        .when(first_field == FIRST_HEADING, HEADER)
         .when(F.size("fields") != width, "bad_field_count")
         .when(time.isNull() | (time < EPOCH), "bad_time")
         .when(F.col("names_user") & F.col("user_id").isNull(), "bad_user")

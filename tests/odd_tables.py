@@ -172,6 +172,8 @@ def _rules():
         ("gappy", 0, -1, -2, -1.5, 0.0, None),
         ("hourly", 2**31 - 1, 3, 2**31 - 1, None, None, "Night"),
         ("single", 1, None, 1, 1.0, 1.0, None),
+        ("stopped", 1, None, 1, 1.0, 1.0, None),
+        ("ahead", 2, 1, 1, 0.1, 0.1, None),
         ("no such series", 5, 5, 5, 1.0, 1.0, "nobody"),
     ]
 

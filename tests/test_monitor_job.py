@@ -1,8 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kpiwatch.clock import QUARTER_HOUR
 from kpiwatch.operators.detector import DetectorSettings
 from kpiwatch.plans.monitor import check_metrics, run_monitor
+from kpiwatch.plans.report import run_daily_report
 from kpiwatch.sinks.delivery import Destination
 from tests.helpers import Stopped, rows_of, stop, write_logs
 from tests.small_logs import CLOCK, LAST_BUCKET, logs_with_surge
@@ -60,3 +63,12 @@ def test_total_outage_scores_once_gaps_are_filled(spark, logs):
     verdicts = check_metrics(spark, CLOCK + QUARTER_HOUR, logs, fill_gaps=True).verdicts()
     audiences = verdicts.where("metric LIKE '%users'")
     assert rows_of(audiences, "value", "filled", "score") == [(0.0, True, 2)] * 2
+
+
+def test_monitor_and_report_can_share_a_destination(spark, logs, destination):
+    with ThreadPoolExecutor() as pool:
+        jobs = (run_monitor, run_daily_report)
+        list(pool.map(lambda job: job(spark, CLOCK, logs, destination), jobs))
+    texts = destination.outbox(spark).read().groupBy("kind").count()
+    assert rows_of(texts) == [("alert", 2), ("summary", 2)]
+    assert destination.charts(spark).read().select("chart").distinct().count() == 2 + 9
