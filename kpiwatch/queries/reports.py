@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.clock import Span, yesterday
 from kpiwatch.domain import FEED, MESSAGES
+from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.operators import activity, charts, shares, summaries
 from kpiwatch.plans import report
@@ -75,7 +76,7 @@ def line_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CL
     """The points of the report's four charts with a single line."""
     feed = charts.report_points(feed_daily(spark, data_dir, clock), FEED)
     messages = charts.report_points(message_daily(spark, data_dir, clock), MESSAGES)
-    return feed.unionByName(messages).where(F.col("chart") != "feed_views_likes").select(*_POINT)
+    return union_all([feed, messages]).where(F.col("chart") != "feed_views_likes").select(*_POINT)
 
 
 def paired_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
