@@ -1,7 +1,7 @@
 """Series whose residuals moved together, in pairs and in groups.
 
-``Tiling`` brings likely partners into the same task, which multiplies them as matrices at a few
-nanoseconds a pair. A pair becomes a row only if it reaches the threshold.
+``Tiling`` brings likely partners into the same task, which multiplies them as matrices. A pair
+becomes a row only if it reaches the threshold.
 """
 
 from __future__ import annotations

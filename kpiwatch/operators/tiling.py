@@ -8,7 +8,7 @@ same bucket. There are two ways to form buckets, and the one that shuffles fewer
   Rounding Algorithms", 2002), repeated until a pair at the threshold shares no bucket with a chance
   below ``miss_chance``. At a threshold of 0.8 the work grows with the 4/3 power of the count.
 
-With the default settings the second way wins from several million vectors on.
+With the default settings the second way wins from about eight million vectors on.
 """
 
 from __future__ import annotations
