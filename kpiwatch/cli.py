@@ -57,13 +57,16 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Follow both logs, and check the nine metrics every quarter hour."""
-    job = MonitorStream(
-        spark, _logs(args), args.state, _destination(args), args.since, settings=_settings(args)
-    )
+    if args.through and not args.once:
+        raise SystemExit("--through needs --once")
+    options = {"settings": _settings(args), "fill_gaps": args.fill_gaps}
+    job = MonitorStream(spark, _logs(args), args.state, _destination(args), args.since, **options)
     if args.once:
         job.catch_up()
     else:
         job.start(processingTime="1 minute").awaitTermination()
+    if args.through:
+        job.check_through(args.through)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +142,7 @@ def _detector_options() -> ArgumentParser:
     add("--periods", type=int, default=DEFAULTS.periods, help="windows shown in charts")
     add("--sigma-k", type=float, default=DEFAULTS.sigma_k, help="width of the sigma band")
     add("--iqr-k", type=float, default=DEFAULTS.iqr_k, help="width of the quartile fences")
+    add("--fill-gaps", action="store_true", help="count empty quarter hours as zero")
     return options
 
 
@@ -158,13 +162,13 @@ def _parser() -> ArgumentParser:
     add("--unpaired", action="store_true", help="count each segment once in the share charts")
 
     add = command("monitor", _monitor, clock, delivery, detector)
-    add("--fill-gaps", action="store_true", help="count empty quarter hours as zero")
     add("--equal-age", action="store_true", help="ignore rows too late for the newest bucket")
 
     add = command("follow", _follow, delivery, detector)
     add("--state", required=True, help="folder for the job's progress and verdicts")
     add("--since", required=True, type=datetime.fromisoformat, help="moment of the first check")
     add("--once", action="store_true", help="catch up with the logs, then stop")
+    add("--through", type=datetime.fromisoformat, help="check up to here even if a log is silent")
 
     add = command("extract", _extract, clock)
     add("--url", required=True, help="JDBC address")

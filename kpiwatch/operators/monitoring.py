@@ -58,20 +58,20 @@ def at_equal_age(events: DataFrame, clock: datetime) -> DataFrame:
     return events.where(F.col("ingested_at") <= timegrid.shifted(timegrid.bucket_end("time"), age))
 
 
-def fill_gaps(buckets: DataFrame, clock: datetime) -> DataFrame:
+def fill_gaps(buckets: DataFrame, clock: Column, keys: Sequence[str] = ("service",)) -> DataFrame:
     """Add zeros for every empty quarter hour from a service's first through the last closed one.
 
     A total outage leaves no rows and so, without this, nothing to judge. Added buckets are marked
     as ``filled``.
     """
-    following = F.lead("ts").over(Window.partitionBy("service").orderBy("ts"))
-    gap_end = F.coalesce(following, F.lit(start_of(clock, QUARTER_HOUR)))
+    following = F.lead("ts").over(Window.partitionBy(*keys).orderBy("ts"))
+    gap_end = F.coalesce(following, clock)
     own, filled = timegrid.bucket_number("ts"), F.col("step") > 0
     return (
         buckets.withColumn("missing", timegrid.bucket_number(gap_end) - own - 1)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.greatest("missing", F.lit(0)))))
         .select(
-            "service",
+            *keys,
             timegrid.numbered_bucket(own + F.col("step")).alias("ts"),
             filled.alias("filled"),
             *[F.when(filled, 0).otherwise(F.col(name)).alias(name) for name in BUCKET_FIGURES],

@@ -16,10 +16,11 @@ from kpiwatch.domain import SERVICES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import as_map, named
 from kpiwatch.functions.timegrid import bucket_number, bucket_start, numbered_bucket, utc_date
+from kpiwatch.operators import monitoring
 from kpiwatch.operators.activity import bucketed, dated, identified
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, judge, latest
 from kpiwatch.operators.layout import Whole
-from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS, as_series
+from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS
 from kpiwatch.runtime import broadcast_if_small, shuffle_partitions
 
 
@@ -63,7 +64,10 @@ def replay_monitor(
 
 
 def judge_runs(
-    increments: DataFrame, runs: DataFrame, settings: DetectorSettings = DEFAULTS
+    increments: DataFrame,
+    runs: DataFrame,
+    settings: DetectorSettings = DEFAULTS,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """The judged series of every metric as each row of ``runs`` saw it at its ``started_at``.
 
@@ -91,7 +95,9 @@ def judge_runs(
         .select(*run, "ts", *BUCKET_FIGURES)
         .repartition(shuffle_partitions(runs.sparkSession), *run)
     )
-    return judge(as_series(seen), settings, Whole((*run, "metric")))
+    if fill_gaps:
+        seen = monitoring.fill_gaps(seen, clock, run)
+    return judge(monitoring.as_series(seen), settings, Whole((*run, "metric")))
 
 
 def _with_visible_at(rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import QUARTER_HOUR, Span, start_of
+from kpiwatch.clock import QUARTER_HOUR, Span, as_utc, start_of
 from kpiwatch.domain import FEED, SERVICES
 from kpiwatch.operators import alerts, charts, detector, monitoring
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
@@ -68,7 +68,9 @@ def monitored_series(
     if equal_age:
         events = monitoring.at_equal_age(events, clock)
     buckets = monitoring.service_buckets(events)
-    return monitoring.as_series(monitoring.fill_gaps(buckets, clock) if fill_gaps else buckets)
+    if fill_gaps:
+        buckets = monitoring.fill_gaps(buckets, F.lit(as_utc(clock)))
+    return monitoring.as_series(buckets)
 
 
 def check_metrics(

@@ -38,6 +38,8 @@ class MonitorStream(StreamJob):
     before it, and is made as soon as both logs have moved past it. The stream stores what each
     bucket gained before each check, so neither batching nor one log running ahead can change a
     verdict. State is dropped when its bucket has left the lookback.
+
+    With ``fill_gaps`` an empty bucket counts as zero. Without ``with_charts`` only texts are sent.
     """
 
     def __init__(
@@ -48,12 +50,14 @@ class MonitorStream(StreamJob):
         destination: Destination,
         first_check: datetime,
         last_check: datetime | None = None,
+        *,
         settings: DetectorSettings = DEFAULTS,
+        fill_gaps: bool = False,
         with_charts: bool = True,
     ) -> None:
         super().__init__(spark, folder)
         self.logs, self.destination, self.settings = logs, destination, settings
-        self.with_charts = with_charts
+        self.fill_gaps, self.with_charts = fill_gaps, with_charts
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
         self.increments = SnapshotTable(
@@ -123,7 +127,7 @@ class MonitorStream(StreamJob):
         runs = self.spark.range(start, end + 1).select(
             timegrid.numbered_bucket("id").alias("started_at")
         )
-        judged = judge_runs(self._history(first), runs, self.settings)
+        judged = judge_runs(self._history(first), runs, self.settings, self.fill_gaps)
         recent = (
             latest(judged, self.settings.chart_points if self.with_charts else 1)
             .withColumnRenamed("started_at", "checked_at")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from kpiwatch.clock import Span
 from kpiwatch.domain import FEED, MESSAGES
@@ -44,7 +45,8 @@ def test_anonymous_views_count_by_day_but_not_by_bucket(spark, tmp_path):
 
 def test_gaps_are_filled_with_zeros_up_to_the_last_closed_bucket(spark, tmp_path):
     events = write_logs(tmp_path, [(at("2024-01-10 10:20"), 1, "view")]).events(spark)
-    series = monitoring.as_series(monitoring.fill_gaps(monitoring.service_buckets(events), CLOCK))
+    buckets = monitoring.fill_gaps(monitoring.service_buckets(events), F.lit(CLOCK))
+    series = monitoring.as_series(buckets)
     assert rows_of(series.where("metric = 'views'"), "ts", "value", "filled") == [
         (at("2024-01-10 10:15"), 1.0, False),
         (at("2024-01-10 10:30"), 0.0, True),
@@ -53,6 +55,21 @@ def test_gaps_are_filled_with_zeros_up_to_the_last_closed_bucket(spark, tmp_path
     assert rows_of(series.where("metric = 'ctr' AND filled"), "value") == [(None,), (None,)]
 
 
+def test_ctr_change_from_a_shift_between_segments_is_all_mix(spark, tmp_path):
+    def traffic(day, os, views, likes):
+        actions = ["view"] * views + ["like"] * likes
+        return [(at(f"{day} 10:00"), 1, action, os, None) for action in actions]
+
+    rows = traffic(JAN_7, "iOS", 4, 2) + traffic(JAN_7, "Android", 4, 0)
+    rows += traffic(JAN_8, "iOS", 6, 3) + traffic(JAN_8, "Android", 2, 0)
+    rows += traffic(JAN_9, "iOS", 6, 3) + traffic(JAN_9, "Android", 2, 1)
+    assert rows_of(activity.ctr_breakdown(write_logs(tmp_path, rows).read(spark, FEED))) == [
+        (JAN_7, 0.25, None, None, None),
+        (JAN_8, 0.375, 0.25, 0.125, 0.0),
+        (JAN_9, 0.5, 0.375, 0.0, 0.125),
+    ]
+
+
 def test_segments_pair_up_within_days_that_both_logs_have(spark, logs):
     sides = [activity.segments(logs.read(spark, service, WEEK)) for service in (FEED, MESSAGES)]
     pairs = activity.combined_segments(*sides).groupBy("event_date").count()

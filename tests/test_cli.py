@@ -32,6 +32,15 @@ def test_follow_once(spark, tmp_path, destination):
     assert rows_of(destination.outbox(spark).read(), "subject") == [("actions_ios",), ("views",)]
 
 
+def test_follow_alerts_on_logs_that_have_gone_silent(spark, tmp_path, destination):
+    logs = write_logs(tmp_path, *logs_with_surge())
+    stream = ["--state", str(tmp_path / "state"), "--once", "--fill-gaps"]
+    checks = ["--since", "2024-01-10 11:15", "--through", "2024-01-10 11:20"]
+    main(["follow", *options(logs, destination), *stream, *checks], spark)
+    audiences = destination.outbox(spark).read().where("subject LIKE '%users'")
+    assert rows_of(audiences, "value", "direction") == [(0.0, "down")] * 2
+
+
 def test_load_exports(spark, odd_dir, tmp_path, capsys):
     lines = f"{odd_dir}/export_lines.parquet"
     main(["load-exports", "--lines", lines, "--to", str(tmp_path)], spark)

@@ -2,13 +2,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from kpiwatch.clock import QUARTER_HOUR
+from kpiwatch.clock import HOUR, QUARTER_HOUR
 from kpiwatch.operators.detector import DetectorSettings
 from kpiwatch.plans.monitor import check_metrics, run_monitor
 from kpiwatch.plans.report import run_daily_report
 from kpiwatch.sinks.delivery import Destination
 from tests.helpers import Stopped, rows_of, stop, write_logs
-from tests.small_logs import CLOCK, LAST_BUCKET, logs_with_surge
+from tests.small_logs import CLOCK, LAST_BUCKET, logs_with_surge, view
 
 SURGING = ["actions_ios", "views"]
 
@@ -65,6 +65,15 @@ def test_total_outage_scores_once_gaps_are_filled(spark, logs):
     assert rows_of(audiences, "value", "filled", "score") == [(0.0, True, 2)] * 2
 
 
+def test_rows_that_always_come_late_cause_no_alert_at_equal_age(spark, tmp_path):
+    buckets = [LAST_BUCKET - n * QUARTER_HOUR for n in range(4 * 96)]
+    prompt, slow = [view(ts, 1) for ts in buckets], [view(ts, 2, ts + HOUR) for ts in buckets]
+    logs = write_logs(tmp_path, prompt + [row for row in slow if row[-1] <= CLOCK])
+    for equal_age, score in [(False, 2), (True, 0)]:
+        verdicts = check_metrics(spark, CLOCK, logs, equal_age=equal_age).verdicts()
+        assert rows_of(verdicts.where("metric = 'views'"), "value", "score") == [(1.0, score)]
+
+
 def test_monitor_and_report_can_share_a_destination(spark, logs, destination):
     with ThreadPoolExecutor() as pool:
         jobs = (run_monitor, run_daily_report)

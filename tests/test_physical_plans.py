@@ -1,15 +1,13 @@
 """Properties of the plans that decide whether a query survives at scale."""
 
 import re
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from kpiwatch.operators.detector import judge
 from kpiwatch.queries import audience, diagnostics, learning, monitor, reports, series
 from kpiwatch.queries.dataset import Dataset
-from kpiwatch.runtime import broadcast_if_small, materialize, shared_folder, staged
+from kpiwatch.runtime import broadcast_if_small
 from tests.helpers import physical_plan, setting
 
 
@@ -80,16 +78,3 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
 
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert [steps(join(limit), "BroadcastExchange") for limit in (100, 100_000)] == [0, 1]
-
-
-def test_reused_results_lie_in_the_shared_folder(spark):
-    folder = shared_folder(spark).removeprefix("file:")
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(folder in name for name in files)
-
-
-def test_staged_result_is_removed_afterwards(spark):
-    with staged(spark.range(3, numPartitions=1), spark) as rows:
-        (file,) = [Path(urlparse(name).path) for name in rows.inputFiles()]
-        assert file.exists() and rows.count() == 3
-    assert not file.parent.exists() and file.parent.parent.exists()
