@@ -1,6 +1,6 @@
 """From log rows to figures per day, segment and quarter hour.
 
-These aggregations are the only steps whose cost grows with the logs. Each reads a log once and
+Of the report and the monitor, only these steps grow with the logs. Each reads a log once and
 combines rows within tasks before it shuffles. Restrict a log to the wanted span first.
 """
 
@@ -20,7 +20,7 @@ from kpiwatch.functions.timegrid import bucket_start, minute_of_day, slot_label,
 
 SEGMENT = ("event_date", "source", "os")
 
-# Tasks over which one day's segment pairs are spread.
+# Tasks over which the segment pairs are spread.
 _PAIRING_SLICES = 32
 
 
@@ -103,7 +103,8 @@ def combined_segments(feed_segments: DataFrame, message_segments: DataFrame) ->
     ).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_PAIRING_SLICES - 1))))
     names = ["event_date", "feed_source", "feed_os", "message_source", "message_os"]
     figures = ["actions", "feed_dau", "messages_sent", "message_dau"]
-    return feed.join(messages, ["event_date", "slice"]).select(*names, *figures)
+    spread = feed.repartition(_PAIRING_SLICES, "event_date", "slice")
+    return spread.join(messages, ["event_date", "slice"]).select(*names, *figures)
 
 
 def segment_pivot(events: DataFrame, span: Span) -> DataFrame:
@@ -150,9 +151,9 @@ def segment_totals(feed: DataFrame) -> DataFrame:
 def ctr_breakdown(feed: DataFrame) -> DataFrame:
     """Each day's unrounded CTR and its change, split into a ``mix_effect`` and a ``rate_effect``.
 
-    The mix effect is what the day's views would have changed at the rates that their sources and
-    systems had the day before; the rest is a change in behaviour. A segment without views on the
-    day before is taken at that day's overall rate.
+    The mix effect is how far CTR would have moved had every source and system kept its rate of the
+    day before. The rest is a change in behaviour. A segment without views on the day before is
+    taken at that day's overall rate.
     """
     cells = dated(feed).groupBy(*SEGMENT).agg(*named(measures.reactions()))
     likes, views, today = F.col("likes"), F.col("views"), F.col("ahead") == 0

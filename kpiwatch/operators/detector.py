@@ -4,9 +4,9 @@ A value is split into a trailing trend, the usual distance from that trend at it
 a residual. The residual is then held against two limits learned from all residuals of the series:
 a band of standard deviations, and fences beyond the quartiles. Each limit it breaks scores 1.
 
-Input is a long frame of ``ts`` and ``value`` with one row per series and moment; a layout names
-the columns that tell series apart. The judged point takes part in its own statistics, and earlier
-points are judged with hindsight. ``backtest`` judges without it.
+Input is a long frame with one row per series and moment ``ts``, whose ``value`` is finite or null.
+A layout names the columns that tell series apart. The judged point takes part in its own
+statistics, and earlier points are judged with hindsight. ``backtest`` judges without it.
 """
 
 from __future__ import annotations

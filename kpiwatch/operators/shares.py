@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.domain import KNOWN_SEGMENTS, SERVICES, TRAFFIC_SOURCES
+from kpiwatch.domain import FEED, KNOWN_SEGMENTS, SERVICES, TRAFFIC_SOURCES
 from kpiwatch.operators.activity import dated, identified
 from kpiwatch.operators.layout import Layout, Split, Whole, task_rows
 from kpiwatch.runtime import materialize
@@ -99,6 +99,7 @@ def stack_by(log: DataFrame, dimension: str) -> DataFrame:
     rows = dated(identified(log)).where(F.col(dimension).isNotNull())
     amounts = materialize(rows.groupBy("event_date", dimension).agg(F.count("*").alias("amount")))
     days = amounts.agg(F.collect_set("event_date")).scalar()
+    # Layers are ranked in a single task only if they are counted and found to be few.
     layout = Whole if amounts.count() <= task_rows(log.sparkSession) else Split
 
     sizes = amounts.groupBy(dimension).agg(F.sum("amount").alias("size"))
@@ -126,6 +127,7 @@ def _layer(names: Mapping[str, str], position: int, amount: Column) -> Column:
 
 
 def _on_shared_days(segments: DataFrame, layers: Sequence[Column]) -> DataFrame:
-    in_both = (F.min("service") != F.max("service")).alias("in_both")
+    of_feed = F.col("service") == FEED
+    in_both = (F.bool_or(of_feed) & F.bool_or(~of_feed)).alias("in_both")
     days = segments.groupBy("event_date").agg(F.array(*layers).alias("layers"), in_both)
     return days.where("in_both").select("event_date", F.inline("layers"))

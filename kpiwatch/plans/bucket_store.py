@@ -27,19 +27,21 @@ class BucketStore:
         self.table.upsert(_buckets(feed.where(~_is_late())))
 
     def repair(self, feed: DataFrame) -> DataFrame:
-        """Recount the buckets that have late rows, and return their figures before and after.
+        """Recount the buckets that have late rows, and return them as stored before and after.
 
         ``feed`` must hold all rows of the buckets it touches, such as those of some whole days.
         Only buckets whose figures differ are written, so a second repair writes nothing.
         """
         recounted = materialize(_buckets(feed).where(F.col("late_rows") > 0))
-        stored = self.table.read(self.table.partitions_of(recounted))
+        days = self.table.partitions_of(recounted)
+        stored = self.table.read(days)
         self.table.upsert(recounted.join(stored, ["ts", *_FIGURES], "left_anti"))
 
         before = {name: f"{name}_before" for name in _FIGURES}
         after = {name: f"{name}_after" for name in _FIGURES}
         return (
-            recounted.withColumnsRenamed(after)
+            recounted.select("ts", "late_rows")
+            .join(self.table.read(days).withColumnsRenamed(after), "ts")
             .join(stored.withColumnsRenamed(before), "ts", "left")
             .select("ts", "late_rows", *before.values(), *after.values())
             .fillna(0)

@@ -97,12 +97,12 @@ class SnapshotTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
-        ``changes`` has the table's columns and unique keys; a new table takes them as they are.
+        ``changes`` has the table's columns and unique keys; a first load is written as it is.
         A stream passes its batch id. A batch that was applied before is skipped, so ``combine``
         may add figures up.
         """
         before = self.snapshot()
-        if before.version == 0:
+        if before.version == 0 and batch is None:
             self._publish(before, self._write(changes), batch)
             return
         # A replayed batch must still be computed: that is what rebuilds the stream's state.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -83,10 +84,12 @@ class SeriesScoreStream(StreamJob):
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Combine a metric's distinct points into one row before the shuffle."""
     for batch in batches:
-        distinct = batch.drop_duplicates(["metric", "ts"])
-        points = np.rec.fromarrays([distinct["ts"], distinct["value"]], _POINT).view(np.ndarray)
-        places = distinct.groupby("metric", sort=False).indices
-        parcels = [(metric, points[rows].tobytes()) for metric, rows in places.items()]
+        points = np.rec.fromarrays([batch["ts"], batch["value"]], _POINT).view(np.ndarray)
+        # Not grouped by pandas, which confuses names that differ only after a NUL character.
+        places = defaultdict(dict)
+        for place, (metric, ts) in enumerate(zip(batch["metric"].tolist(), batch["ts"].tolist())):
+            places[metric][ts] = place
+        parcels = [(metric, points[list(at.values())].tobytes()) for metric, at in places.items()]
         yield pd.DataFrame(parcels, columns=["metric", "points"])
 
 

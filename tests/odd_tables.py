@@ -26,6 +26,7 @@ WRONG_TIMES = [None, at("1969-12-31 23:59:58.5"), at("1970-01-01"), at("2026-03-
 RUN_STARTS = [NOW - 11 * HOUR - TICK, NOW - 11 * HOUR, NOW - 25 * MINUTE, NOW + 5 * MINUTE]
 
 GOOD_TIME = "2025-02-22 10:00:00"
+# Made-up dump lines, most of them corrupted on purpose, each with the status it must get.
 DUMP_LINES = [
     ("feed", f"{GOOD_TIME}\t7\tview\tiOS\tads", "ok"),
     ("feed", f"{GOOD_TIME}\t7\tview\tiOS\tads", "ok"),

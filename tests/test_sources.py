@@ -67,6 +67,7 @@ def test_json_may_leave_out_null_fields(spark, tmp_path):
 @pytest.mark.parametrize(
     ("file_format", "content"),
     [
+        # Made-up files with a deliberately corrupted user id.
         ("csv", "time,user_id,os,source\n,seven,iOS,ads\n"),
         ("json", '{"time": null, "user_id": "seven", "os": "iOS", "source": "ads"}\n'),
     ],

@@ -112,14 +112,14 @@ def test_monitor_waits_for_both_logs_and_alerts_once(spark, tmp_path, destinatio
 def test_series_forget_old_points_and_take_in_late_ones(spark, tmp_path):
     rows = series_rows([5] * 19 + [50], step=6 * HOUR)
     inbox = tmp_path / "points"
-    add_file(inbox, [*rows[:10], *series_rows([1], "untouched")], METRIC_POINTS)
+    add_file(inbox, [*rows[:10], *series_rows([1], "m\0untouched")], METRIC_POINTS)
     job = SeriesScoreStream(
         spark, Source(str(inbox)), str(tmp_path / "job"), DetectorSettings(period=4), days=3
     )
     job.catch_up()
     add_file(inbox, rows[-1:] * 3, METRIC_POINTS)
     crash_and_recover(job)
-    assert rows_of(job.read(), "metric", "points") == [("m", 7), ("untouched", 1)]
+    assert rows_of(job.read(), "metric", "points") == [("m", 7), ("m\0untouched", 1)]
 
     add_file(inbox, rows, METRIC_POINTS)
     job.catch_up()
