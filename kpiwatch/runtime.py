@@ -16,18 +16,20 @@ from kpiwatch.folders import hadoop_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Unlike the default INT96, this encoding carries the statistics that time filters skip by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The detector does much work per byte, so even small shuffles are worth every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One job generates more classes than the default 100, and streams reuse them in each batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this encoding carries the statistics that time filters skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The detector does much work per byte, so even small shuffles are worth every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def build_session(
@@ -37,7 +39,17 @@ def build_session(
     builder = SparkSession.builder.appName("kpiwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, _DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that nobody has chosen for this session, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiwatch.runtime import is_local
+from kpiwatch.runtime import is_local, set_defaults
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Jobs that start from different threads must not pick up each other's settings.
@@ -71,9 +71,7 @@ class StreamJob(ABC):
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Lend the session those settings that it lacks; a stream keeps a copy from its start."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
+    lent = set_defaults(spark, settings)
     try:
         yield
     finally:

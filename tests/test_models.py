@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -16,7 +17,46 @@ from kpiwatch.models.like_rate import FACTORS, expected_like_rates
 from kpiwatch.queries import diagnostics, learning, monitor_sql
 from kpiwatch.queries.dataset import Dataset
 from kpiwatch.queries.dataset_sql import POINTS, detector, utc
-from tests.helpers import as_pandas, assert_same, at, rows_of, run_sql, write_logs
+from kpiwatch.sources.schemas import INCIDENT_LABELS, METRIC_POINTS
+from tests.helpers import (
+    arrow_table,
+    as_pandas,
+    assert_same,
+    at,
+    rows_of,
+    run_sql,
+    series_rows,
+    write_logs,
+)
+
+
+@pytest.fixture(scope="module")
+def simulated_dir(tmp_path_factory):
+    """Made-up series with drift and labelled incidents, and with nulls, NaN, gaps and copies."""
+    chance, points, incidents = np.random.default_rng(11), [], []
+    step = np.arange(14 * 96)
+    for number in range(12):
+        metric, size = f"series {number}", 10.0 ** (number % 5 - 1)
+        day = np.sin(step * np.pi / 48 + number)
+        values = size * (3 + step / 2000 + day + chance.normal(0, 0.15, len(step)))
+        starts = chance.choice(step[200:-8], 8)
+        for start in starts:
+            values[start : start + 6] += size * chance.choice([-1, 1])
+        values[chance.choice(step, 10)] = np.nan
+        rows = series_rows([*values, None, np.inf], metric, start=at("2025-03-10"))
+        incidents += [(metric, rows[start][1], rows[start + 6][1]) for start in starts]
+        points += rows[:500] + rows[520:] + rows[-50:]
+    folder = tmp_path_factory.mktemp("simulated")
+    labels = [(number, *incident) for number, incident in enumerate(incidents)]
+    pq.write_table(arrow_table(points, METRIC_POINTS), folder / "metric_points.parquet")
+    pq.write_table(arrow_table(labels, INCIDENT_LABELS), folder / "incident_labels.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "simulated_dir"])
+def learnable(request):
+    """Each folder whose series have a pattern to learn."""
+    return request.getfixturevalue(request.param)
 
 
 def each_series(folder):
@@ -66,10 +106,10 @@ def test_smoothing_equals_a_plain_loop(spark, tables):
     assert_same(result, table_like(result, expected))
 
 
-def test_forecast_beats_repeating_the_last_day_and_its_band_holds(spark, data_dir):
-    result = as_pandas(learning.learned_forecast(spark, data_dir).toArrow())
+def test_forecast_beats_repeating_the_last_day_and_its_band_holds(spark, learnable):
+    result = as_pandas(learning.learned_forecast(spark, learnable).toArrow())
     wins, expected_rows = [], 0
-    for metric, series in each_series(data_dir):
+    for metric, series in each_series(learnable):
         training, held_out = (series[(series.ts < "2025-03-23") == side] for side in (True, False))
         if len(training) >= 672 and len(held_out):
             baseline = held_out.hm.map(training.groupby("hm").value.last())
@@ -94,8 +134,8 @@ def test_forecast_is_finite_and_never_sees_held_out_values(spark, odd_dir):
     assert np.isfinite(honest.select(["forecast", "low", "high"]).to_pandas()).all(axis=None)
 
 
-def test_classifier_ranks_held_out_incidents_first(spark, data_dir):
-    result = learning.incident_classifier(spark, data_dir).toArrow()
+def test_classifier_ranks_held_out_incidents_first(spark, learnable):
+    result = learning.incident_classifier(spark, learnable).toArrow()
     labels = f"""
         WITH {POINTS}
         SELECT metric, ts, EXISTS (
@@ -105,7 +145,7 @@ def test_classifier_ranks_held_out_incidents_first(spark, data_dir):
         FROM points p WHERE value IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY metric ORDER BY ts) > 192 AND ts >= '2025-03-19'
     """
-    assert_same(result.drop_columns("probability"), run_sql(labels, data_dir))
+    assert_same(result.drop_columns("probability"), run_sql(labels, learnable))
     rows = result.to_pandas()
     positives = rows.label.sum()
     ranks = rows.probability.rank()[rows.label].sum() - positives * (positives + 1) / 2

@@ -24,6 +24,11 @@ def test_shared_folder_is_taken_from_the_session():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_recommended_settings_yield_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 def test_reused_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     files = materialize(spark.range(3)).inputFiles()
