@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import HOUR
@@ -94,21 +94,22 @@ def cooldown(
         follows = F.col("ts") < shifted(F.lag("ts").over(in_time), pause)
         return rows.withColumn("opens", F.when(follows, 0).otherwise(1))
 
-    def entry(alert: Column, held_back: Column) -> Column:
-        fields = alert["ts"].alias("ts"), alert["value"].alias("value")
-        return F.struct(*fields, held_back.cast("long").alias("held_back"))
-
     def send_or_hold(sent: Column, alert: Column) -> Column:
-        last, earlier = F.get(sent, 0), F.slice(sent, 2, F.size(sent))
-        held = F.concat(F.array(entry(last, last["held_back"] + 1)), earlier)
-        passed = F.concat(F.array(entry(alert, F.lit(0))), sent)
-        return F.when(alert["ts"] < shifted(last["ts"], pause), held).otherwise(passed)
+        paused = alert["ts"] < shifted(F.element_at(sent, -1)["ts"], pause)
+        return F.when(paused, sent).otherwise(F.concat(sent, F.array(alert)))
 
+    burst = (*layout.keys, "burst")
     marked = layout.trailing(flagged, 1, mark_openers)
     bursts = (
         layout.running(marked, ["ts"], {"burst": F.col("opens")})
-        .groupBy(*layout.keys, "burst")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "value"))).alias("alerts"))
+        .groupBy(*burst)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ts", "value", "position"))).alias("alerts"),
+            (F.max("position") + 1).alias("end"),
+        )
     )
-    none_sent = F.array().cast("array<struct<ts: timestamp, value: double, held_back: bigint>>")
-    return bursts.select(*layout.keys, F.inline(F.aggregate("alerts", none_sent, send_or_hold)))
+    opener, rest = F.slice("alerts", 1, 1), F.slice("alerts", 2, F.size("alerts"))
+    sent = bursts.select(*burst, "end", F.inline(F.aggregate(rest, opener, send_or_hold)))
+    next_sent = F.lead("position").over(Window.partitionBy(*burst).orderBy("ts"))
+    held_back = (F.coalesce(next_sent, "end") - F.col("position") - 1).cast("long")
+    return sent.select(*layout.keys, "ts", "value", held_back.alias("held_back"))

@@ -1,11 +1,15 @@
 """Streams under late rows, wrong clocks, and crashes between storing a batch and recording it."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
 from kpiwatch.domain import FEED
+from kpiwatch.operators.activity import feed_daily
 from kpiwatch.operators.detector import DetectorSettings
+from kpiwatch.sources.formats import write_files
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import EXPORT_LINES, METRIC_POINTS
 from kpiwatch.streaming.closed_buckets import MessageBucketStream
@@ -42,6 +46,17 @@ def test_replayed_batch_counts_no_user_twice(spark, tmp_path):
     assert rows_of(job.read(), "event_date", "dau", "views") == [(JAN_9, 2, 5)]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_one_run_may_read_text_files_in_several_batches(spark, logs, tmp_path, file_format):
+    feed = logs.read(spark, FEED)
+    files = Source(str(tmp_path / "files"), file_format, {"maxFilesPerTrigger": "1"})
+    write_files(feed.repartition(3), files.location, file_format)
+    job = DailyKpiStream(spark, replace(logs, feed=files), str(tmp_path / "job"))
+    job.catch_up()
+    assert job.table.snapshot().last_batch == 2
+    assert rows_of(job.read()) == rows_of(feed_daily(feed))
+
+
 def test_user_of_both_services_may_arrive_in_different_batches(spark, tmp_path):
     logs = write_logs(tmp_path, [view(TEN, 1), view(TEN, 2)])
     job = ServiceShareStream(spark, logs, str(tmp_path / "job"))
