@@ -25,7 +25,7 @@ from kpiwatch.operators.detector import (
     judge,
     sigma_limits,
 )
-from kpiwatch.operators.layout import Layout, by_length
+from kpiwatch.operators.layout import Layout, by_length, each_series
 
 SWEPT_SIGMA_K = (2.0, 2.5, 3.0, 4.0)
 SWEPT_IQR_K = (1.5, 2.0, 3.0)
@@ -41,12 +41,11 @@ def on_labelled_points(
     """Like ``each_series``, with each point marked as ``covered`` by some incident or not."""
 
     def label_and_run(rows: DataFrame, layout: Layout) -> DataFrame:
-        rows = layout.without_copies(rows, _STEPS_FIRST)
         swept = layout.running(rows, _STEPS_FIRST, {"open": F.zeroifnull("step")})
         labelled = swept.where("is_point").withColumn("covered", F.col("open") > 0)
         return operator(labelled.drop("is_point", "step", "open"), layout=layout)
 
-    return by_length(_among(points, incidents), label_and_run)
+    return each_series(_among(points, incidents), label_and_run, identity=_STEPS_FIRST)
 
 
 def threshold_sweep(

@@ -190,12 +190,19 @@ def by_length(
 
 
 def each_series(
-    rows: DataFrame, operator: Callable[..., DataFrame], keys: tuple[str, ...] = ("metric",)
+    rows: DataFrame,
+    operator: Callable[..., DataFrame],
+    keys: tuple[str, ...] = ("metric",),
+    identity: Sequence[str] = ("ts",),
 ) -> DataFrame:
-    """Like ``by_length``, for rows in which a point may be repeated. The operator sees it once."""
+    """Like ``by_length``, but of a series' rows with the same ``identity`` only one is used."""
 
     def on_distinct(part: DataFrame, layout: Layout) -> DataFrame:
-        return operator(layout.without_copies(part, ["ts"]), layout=layout)
+        distinct = layout.without_copies(part, identity)
+        if isinstance(layout, Whole):
+            return operator(distinct, layout=layout)
+        # Without its copies a series may well be short.
+        return by_length(materialize(distinct), operator, keys)
 
     return by_length(rows, on_distinct, keys)
 

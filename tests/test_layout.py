@@ -12,7 +12,7 @@ from kpiwatch.operators.layout import TASK_ROWS_SETTING, Split, Whole, each_seri
 from kpiwatch.queries import diagnostics, learning, series
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 from kpiwatch.sources.schemas import METRIC_POINTS
-from tests.helpers import assert_same, frame, rows_of, series_rows, setting
+from tests.helpers import assert_same, frame, physical_plan, rows_of, series_rows, setting
 
 LIMIT = 450
 
@@ -22,15 +22,20 @@ def points(spark, odd_dir):
     return Dataset(spark, odd_dir).points().distinct()
 
 
-def test_long_and_flooded_series_are_split_and_every_point_is_seen_once(spark):
-    def name_layout(rows, layout):
-        return rows.withColumn("split", F.lit(isinstance(layout, Split)))
+def test_long_series_is_split_and_a_flooded_one_is_thinned_out_first(spark):
+    def describe(rows, layout):
+        split, thinned = isinstance(layout, Split), "Window" not in physical_plan(rows)
+        return rows.withColumns({"thinned": F.lit(thinned), "split": F.lit(split)})
 
     short, long = series_rows(range(20), "short"), series_rows(range(60), "long")
     rows = frame(spark, short * 2 + long + series_rows([1, 2], "flooded") * 30, METRIC_POINTS)
     with setting(spark, TASK_ROWS_SETTING, 50):
-        seen = each_series(rows, name_layout).groupBy("metric", "split").count()
-    assert rows_of(seen) == [("flooded", True, 2), ("long", True, 60), ("short", False, 20)]
+        seen = each_series(rows, describe).groupBy("metric", "thinned", "split").count()
+    assert rows_of(seen) == [
+        ("flooded", True, False, 2),
+        ("long", True, True, 60),
+        ("short", False, False, 20),
+    ]
 
 
 def test_a_split_series_is_spread_over_tasks(spark, points):
