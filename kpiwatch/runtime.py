@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from kpiwatch.folders import hadoop_path
 
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -30,6 +32,8 @@ _DEFAULT_SETTINGS = {
     # The detector does much work per byte, so even small shuffles are worth every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
+# Once a table is written, its shuffle files would only wait for the garbage collector.
+_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -85,18 +89,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, frame.sparkSession, scratch_folder(frame.sparkSession, "result"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize``, whose tables are removed again when the block ends."""
+    own_folder = scratch_folder(spark, "work")
+    try:
+        yield lambda frame: _write_and_read(frame, spark, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        files, path = hadoop_path(spark, own_folder)
+        files.delete(path, True)
+
+
 @contextmanager
 def staged(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed again, so an endless job leaves no trail.
 
     It is read in ``spark``, as the session of a stream's batch has no adaptive execution.
     """
-    own_folder = scratch_folder(spark, "staged")
-    try:
-        yield _write_and_read(frame, spark, own_folder)
-    finally:
-        files, path = hadoop_path(spark, own_folder)
-        files.delete(path, True)
+    with workspace(spark) as store:
+        yield store(frame)
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -120,5 +131,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _write_and_read(frame: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    borrowed = set_defaults(frame.sparkSession, _WRITE_SETTINGS)
+    try:
+        frame.write.parquet(folder)
+    finally:
+        for name in borrowed:
+            frame.sparkSession.conf.unset(name)
     return spark.read.schema(frame.schema).parquet(folder)
