@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.runtime import materialize, shuffle_partitions
+from kpiwatch.runtime import Store, materialize, shuffle_partitions, workspace
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, root`` for every node of a two-column edge list that is not its component's least."""
+def connected_components(edges: DataFrame, keep: Store = materialize) -> DataFrame:
+    """``node, root`` for every node of a two-column edge list that is not its component's least.
+
+    Only the table that ``keep`` writes of the result is left behind.
+    """
     ends = edges.columns
-    links = materialize(_tidy(edges.select(F.greatest(*ends), F.least(*ends))))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("other", "root")
+    with workspace(edges.sparkSession) as store:
+        links = store(_tidy(edges.select(F.greatest(*ends), F.least(*ends))))
+        while not _are_stars(links):
+            links = store(_small_star(_large_star(links)))
+        return keep(links.withColumnRenamed("other", "root"))
 
 
 def _tidy(links: DataFrame) -> DataFrame:
