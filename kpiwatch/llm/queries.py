@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.byte_bpe import Vocabulary, encode_texts
+from kpiwatch.llm.class_lm import fit_class_model, score_texts
 from kpiwatch.llm.language_id import fit_language_model, identify_language
+from kpiwatch.llm.near_duplicates import near_duplicate_groups
+from kpiwatch.llm.neighbours import nearest_neighbours
 from kpiwatch.llm.packing import pack
 from kpiwatch.llm.quality_classifier import fit_quality_forest, score_quality
 from kpiwatch.llm.quality_rules import apply_quality_rules, fit_ngram_model
+from kpiwatch.llm.substring_dedup import remove_repeated_passages
+from kpiwatch.llm.suffix_dedup import remove_repeated_bytes
 from kpiwatch.llm.tokenizing import token_pieces
 
 SEQUENCE_LENGTH = 2048
@@ -49,11 +54,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, model).drop("text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier one holds."""
+    cleaned = remove_repeated_passages(_texts(spark, data_dir), 50, keep_layout=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where best-fit packing puts every piece of every document."""
     return packing_report(_texts(spark, data_dir), tokenizer_dir)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, under a model that never saw a held-out fifth."""
+    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(1, of=5))
+    model = fit_class_model(docs.where("not held_out"))
+    trained_on = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for every twentieth as a query."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice anywhere."""
+    return remove_repeated_bytes(_texts(spark, data_dir), 400, as_bytes=True).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from trees that never saw the labels of a held-out quarter."""
     docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
@@ -82,6 +120,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group: those linked by sharing three quarters of their five-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -19,6 +19,14 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | (data - np.uint8(9) <= 4)
 
 
+def valid_strings(texts: pa.Array) -> pa.Array:
+    """Binaries as strings, with U+FFFD for any bytes that are not UTF-8."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
 @dataclass(frozen=True)
 class Spans:
     """Half-open byte spans in a block. Those of text ``i`` start at index ``offsets[i]``."""
@@ -92,10 +100,30 @@ class TextBlock:
         capitals = self.data - np.uint8(ord("A")) < 26
         return TextBlock(self.data + capitals.view(np.uint8) * np.uint8(32), self.offsets)
 
+    def single_spaced(self) -> TextBlock:
+        """The block with one space before each word, and no other white space."""
+        data = np.insert(self.data, self.offsets[:-1], SPACE)
+        offsets, space = self.offsets + np.arange(len(self) + 1), is_space(data)
+        data[np.flatnonzero(space & (data != SPACE))] = SPACE
+        surplus = space & np.roll(space, -1)
+        data[offsets[1:] - 1], surplus[offsets[1:] - 1] = NEWLINE, False
+        return TextBlock(data, offsets)._drop(surplus)
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> TextBlock:
+        """The block without the bytes of half-open spans, each of which lies within a text."""
+        return self._drop(ragged.covered(starts, ends, len(self.data)))
+
+    def array(self) -> pa.Array:
+        """Each text's bytes with its closing line break."""
+        return ragged.binary_array(self.data, self.offsets)
+
+    def texts(self, skip: int = 0) -> pa.Array:
+        """Each text's bytes after the first ``skip``."""
+        return pa.array([text[skip:-1] for text in self.array().to_pylist()], pa.binary())
+
     def strings(self) -> list[str]:
         """The texts, with U+FFFD for any bytes that are not UTF-8."""
-        texts = ragged.binary_array(self.data, self.offsets).to_pylist()
-        return [text[:-1].decode(errors="replace") for text in texts]
+        return [text[:-1].decode(errors="replace") for text in self.array().to_pylist()]
 
     def words(self) -> Spans:
         """The maximal runs of bytes that are not white space."""
@@ -109,5 +137,8 @@ class TextBlock:
         filled = np.diff(np.searchsorted(words.starts, ends), prepend=0) > 0
         return self._spans(starts[filled], ends[filled])
 
+    def _drop(self, chosen: np.ndarray) -> TextBlock:
+        return TextBlock(self.data[~chosen], self.offsets - ragged.offsets_of(self.count(chosen)))
+
     def _spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         return Spans(self.data, starts, ends, np.searchsorted(starts, self.offsets))
