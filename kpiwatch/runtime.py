@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ Store = Callable[[DataFrame], DataFrame]
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_FEW_ROWS = 5000
+_TRANSIENT_FOLDER: ContextVar[str | None] = ContextVar("transient_folder", default=None)
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # One job generates more classes than the default 100, and streams reuse them in each batch.
@@ -84,20 +88,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a Parquet table is compressed, lets later steps skip columns, and gives
-    the optimizer a true size.
+    the optimizer a true size. It stays, unless it is made within ``transient_tables``.
     """
-    return _write_and_read(frame, frame.sparkSession, scratch_folder(frame.sparkSession, "result"))
+    spark = frame.sparkSession
+    parent = _TRANSIENT_FOLDER.get() or shared_folder(spark)
+    return _write_and_read(frame, spark, f"{parent}/result-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[Store]:
+    """When the block ends, remove whatever ``materialize`` has written within it, at any depth.
+
+    A result that must outlive the block is written with the function that it yields.
+    """
+    keep = partial(copy_context().run, materialize)
+    with _own_folder(spark) as folder:
+        outer = _TRANSIENT_FOLDER.set(folder)
+        try:
+            yield keep
+        finally:
+            _TRANSIENT_FOLDER.reset(outer)
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like ``materialize``, whose tables are removed again when the block ends."""
-    own_folder = scratch_folder(spark, "work")
-    try:
-        yield lambda frame: _write_and_read(frame, spark, f"{own_folder}/{uuid.uuid4().hex}")
-    finally:
-        files, path = hadoop_path(spark, own_folder)
-        files.delete(path, True)
+    with _own_folder(spark) as folder:
+        yield lambda frame: _write_and_read(frame, spark, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -113,8 +130,12 @@ def staged(frame: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure one side of a join, and mark it for broadcast only if it is within the limit.
 
-    A larger side is joined by shuffle, where adaptive execution splits skewed partitions.
+    A larger side is joined by shuffle, where adaptive execution splits skewed partitions. A side
+    of only a few rows needs no table, and becomes part of the plan.
     """
+    head = frame.limit(_FEW_ROWS + 1).toArrow()
+    if head.num_rows <= _FEW_ROWS and head.nbytes <= limit_bytes:
+        return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
     frame = materialize(frame)
     size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(frame) if (size or 0) <= limit_bytes else frame
@@ -130,6 +151,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
+    folder = scratch_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
 def _write_and_read(frame: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     borrowed = set_defaults(frame.sparkSession, _WRITE_SETTINGS)
     try:

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kpiwatch.clock import QUARTER_HOUR, as_utc
 from kpiwatch.domain import FEED, MESSAGES
+from kpiwatch.folders import Folder
+from kpiwatch.runtime import shared_folder
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import METRIC_POINTS, log_schema
@@ -36,6 +38,15 @@ def setting(spark, name, value):
         spark.conf.unset(name)
 
 
+@contextmanager
+def tables_left(spark):
+    """Gives a list that then holds what the block has left in the shared folder."""
+    folder, left = Folder(spark, shared_folder(spark)), []
+    before = set(folder.names())
+    yield left
+    left.extend(set(folder.names()) - before)
+
+
 def physical_plan(result):
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

@@ -4,7 +4,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kpiwatch.runtime import CHECKPOINT_SETTING, materialize, shared_folder, staged
+from kpiwatch.runtime import (
+    CHECKPOINT_SETTING,
+    materialize,
+    shared_folder,
+    staged,
+    transient_tables,
+)
+from tests.helpers import tables_left
 
 
 def cluster_session(master, settings):
@@ -39,4 +46,12 @@ def test_staged_result_is_removed_afterwards(spark):
     with staged(spark.range(3, numPartitions=1), spark) as rows:
         (file,) = [Path(urlparse(name).path) for name in rows.inputFiles()]
         assert file.exists() and rows.count() == 3
-    assert not file.parent.exists() and file.parent.parent.exists()
+    assert not file.parent.exists() and Path(urlparse(shared_folder(spark)).path).exists()
+
+
+def test_only_the_kept_result_outlives_transient_tables(spark):
+    with tables_left(spark) as left, transient_tables(spark) as keep:
+        with transient_tables(spark) as hand_over:
+            inner = hand_over(materialize(spark.range(3)))
+        result = keep(materialize(inner))
+    assert (len(left), result.count()) == (1, 3)
