@@ -6,6 +6,7 @@ never adds edges, and needs few passes even for long chains.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,17 @@ def connected_components(edges: DataFrame, keep: Store = materialize) -> DataFra
         return keep(links.withColumnRenamed("other", "root"))
 
 
+def join_classes(least: np.ndarray, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+    """Within a task: ``least``, the least item of each item's class, after linking these pairs."""
+    least = least.copy()
+    while (apart := least[these] != least[those]).any():
+        these, those = least[these[apart]], least[those[apart]]
+        np.minimum.at(least, np.maximum(these, those), np.minimum(these, those))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _tidy(links: DataFrame) -> DataFrame:
     """Distinct links, each from a ``node`` down to a smaller ``other``."""
     return links.toDF("node", "other").where(F.col("node") != F.col("other")).distinct()

@@ -1,29 +1,24 @@
 """Series whose residuals moved together, in pairs and in groups.
 
-``Tiling`` brings likely partners into the same task, which multiplies them as matrices. A pair
-becomes a row only if it reaches the threshold.
+Every pair is screened in single precision, with a margin that rounding cannot exceed, and decided
+in double precision. The result is exact for any number of series.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import operator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import QUARTER_HOUR, Span
 from kpiwatch.functions.numeric import TOLERANCE
 from kpiwatch.functions.timegrid import offset_in
-from kpiwatch.operators.components import connected_components
-from kpiwatch.operators.tiling import Tiling, unit_rows
-from kpiwatch.runtime import broadcast_if_small, materialize
-
-DEFAULT_TILING = Tiling()
-
-# Correlations that a task holds at a time: 32 MB.
-_PRODUCT_CELLS = 4_000_000
+from kpiwatch.operators.components import connected_components, join_classes
+from kpiwatch.operators.tiling import TILE_SIZE, TilePair, each_tile_pair
+from kpiwatch.runtime import broadcast_if_small, materialize, staged
 
 
 def residual_vectors(decomposed: DataFrame, span: Span) -> DataFrame:
@@ -43,42 +38,46 @@ def residual_vectors(decomposed: DataFrame, span: Span) -> DataFrame:
 
 
 def correlated_pairs(
-    vectors: DataFrame, threshold: float = 0.8, tiling: Tiling = DEFAULT_TILING
+    vectors: DataFrame, threshold: float = 0.8, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """``metric_a < metric_b`` and their Pearson ``correlation``, where it reaches ``threshold``."""
 
-    def list_pairs(tiles: pd.DataFrame) -> dict:
-        names = tiles["metric"].to_numpy()
-        one, other, correlation = map(np.concatenate, zip(*_matches(tiles, threshold)))
-        return {"one": names[one], "other": names[other], "correlation": correlation}
+    def list_pairs(tiles: TilePair) -> dict:
+        one, other, _ = map(np.concatenate, zip(*tiles.screen(threshold)))
+        return {"one": tiles.names[one], "other": tiles.names[other]}
 
-    schema = "one string, other string, correlation double"
-    found = tiling.run(materialize(vectors), threshold, list_pairs, schema)
+    units = _units(vectors)
+    screened = each_tile_pair(units, list_pairs, "one string, other string", tile_size)
     pair = F.least("one", "other").alias("metric_a"), F.greatest("one", "other").alias("metric_b")
-    return found.groupBy(*pair).agg(F.max("correlation").alias("correlation"))
+    return _confirmed(screened, units, threshold).select(*pair, "correlation")
 
 
 def correlated_groups(
-    vectors: DataFrame, threshold: float = 0.8, tiling: Tiling = DEFAULT_TILING
+    vectors: DataFrame, threshold: float = 0.8, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each series with the least name and the size of the group that chains of pairs put it in.
 
     A task reports one link per series rather than its pairs, so a group as large as the table
-    still yields a number of rows that is linear in the tile.
+    still yields a number of rows that is linear in the tile. Only pairs that are too close to the
+    threshold to call are looked at again.
     """
 
-    def span_groups(tiles: pd.DataFrame) -> dict:
-        tiles = tiles.sort_values("metric")
-        names, roots = tiles["metric"].to_numpy(), np.arange(len(tiles))
-        for one, other, _ in _matches(tiles, threshold):
-            _unite(roots, one, other)
-        linked = roots != np.arange(len(tiles))
-        return {"one": names[linked], "other": names[roots[linked]]}
-
-    vectors = materialize(vectors)
-    links = tiling.run(vectors, threshold, span_groups, "one string, other string")
-    roots = connected_components(links).withColumnRenamed("node", "metric")
-    members = vectors.join(roots, "metric", "left").select(
+    def span_groups(tiles: TilePair) -> dict:
+        rows = np.arange(len(tiles.names))
+        roots, close_calls = rows, []
+        for one, other, product in tiles.screen(threshold):
+            certain = product >= threshold + tiles.error
+            roots = join_classes(roots, one[certain], other[certain])
+            close_calls.append([one[~certain], other[~certain]])
+        linked = rows[roots != rows]
+        one, other = tiles.names[np.hstack([[linked, roots[linked]], *close_calls])]
+        return {"one": one, "other": other, "certain": np.arange(len(one)) < len(linked)}
+
+    units, schema = _units(vectors), "one string, other string, certain boolean"
+    with staged(each_tile_pair(units, span_groups, schema, tile_size), units.sparkSession) as found:
+        confirmed = _confirmed(found.where("not certain"), units, threshold).select("one", "other")
+        roots = connected_components(confirmed.union(found.where("certain").drop("certain")))
+    members = units.join(roots.withColumnRenamed("node", "metric"), "metric", "left").select(
         "metric", F.coalesce("root", "metric").alias("group_metric")
     )
     others = roots.groupBy(F.col("root").alias("group_metric")).count()
@@ -87,23 +86,22 @@ def correlated_groups(
     )
 
 
-def _matches(tiles: pd.DataFrame, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row numbers and correlation of the matching pairs, a slice at a time, each pair once."""
-    units = unit_rows(tiles["vector"].to_numpy())
-    low, high = (np.flatnonzero(tiles["tile"] == tiles[side]) for side in ("low", "high"))
-    two_tiles = tiles["low"].iat[0] != tiles["high"].iat[0]
-    partners = units[high].T
-    for rows in np.array_split(low, 1 + len(low) * len(high) // _PRODUCT_CELLS):
-        product = units[rows] @ partners
-        i, j = np.nonzero(product >= threshold - TOLERANCE)
-        once = two_tiles | (rows[i] < high[j])
-        yield rows[i][once], high[j][once], np.minimum(product[i, j][once], 1.0)
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Merge the groups of each pair in place; ``roots`` names the least member of each group."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]
+def _units(vectors: DataFrame) -> DataFrame:
+    """``metric, unit``: centred vectors of length 1, whose dot products are correlations."""
+    size = F.size("vector")
+    mean = F.aggregate("vector", F.lit(0.0), operator.add) / size
+    centred = F.zip_with("vector", F.array_repeat(mean, size), operator.sub)
+    length = F.sqrt(_dot("vector", "vector"))
+    unit = F.zip_with("vector", F.array_repeat(length, size), operator.truediv)
+    return materialize(vectors.withColumn("vector", centred).select("metric", unit.alias("unit")))
+
+
+def _confirmed(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``one, other`` whose ``correlation`` in double precision reaches the threshold."""
+    both = pairs.join(units.toDF("one", "own"), "one").join(units.toDF("other", "its"), "other")
+    measured = both.withColumn("correlation", F.least(_dot("own", "its"), F.lit(1.0)))
+    return measured.where(F.col("correlation") >= threshold - TOLERANCE)
+
+
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, operator.mul), F.lit(0.0), operator.add)

@@ -1,104 +1,77 @@
-"""Brings together, in tasks of bounded size, the vectors that may be highly correlated.
+"""Compares every vector with every other, in tasks of bounded size.
 
-Vectors are put in buckets, each bucket is dealt into tiles, and a task gets one tile or two of the
-same bucket. There are two ways to form buckets, and the one that shuffles fewer rows is used:
-
-* One bucket for all. Nothing can be missed, but the work is quadratic.
-* Buckets by the side of random hyperplanes (Charikar, "Similarity Estimation Techniques from
-  Rounding Algorithms", 2002), repeated until a pair at the threshold shares no bucket with a chance
-  below ``miss_chance``. At a threshold of 0.8 the work grows with the 4/3 power of the count.
-
-With the default settings the second way wins from about eight million vectors on.
+Residuals are close to noise, so no index can rule pairs out without the risk of missing one. The
+work is therefore quadratic, and is kept cheap instead: vectors are packed into tiles of single
+precision, a task multiplies two tiles as matrices, and only the products that are large enough
+leave it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.functions.numeric import TOLERANCE
 from kpiwatch.operators.arrays import per_group
-from kpiwatch.runtime import broadcast_if_small, materialize
 
-_TASK = ("bucket", "low", "high")
-_PARTITION_ROWS = 20_000
+TILE_SIZE = 40_000
 
-
-def unit_rows(vectors: Sequence[np.ndarray]) -> np.ndarray:
-    """Centred rows of length 1, whose dot products are Pearson correlations."""
-    rows = np.stack(vectors)
-    rows -= rows.mean(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+# Products that a task holds at a time: 16 MB.
+_PRODUCT_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
-class Tiling:
-    """How a search is cut into tasks.
-
-    Attributes:
-        tile_size: Vectors in a tile, on average.
-        miss_chance: The accepted chance of missing a pair. The default is far below that of an
-            undetected hardware fault; 0 always compares everything.
+class TilePair:
+    """The vectors of one task. The second tile starts at row ``second``; 0 if it is the first again."""
+
+    names: np.ndarray
+    units: np.ndarray
+    second: int
+
+    @property
+    def error(self) -> float:
+        """How far a product in single precision can be from the true one, at most."""
+        return (self.units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+    def screen(self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The rows and product of every pair that may reach ``threshold``, a slice at a time."""
+        own, partners = np.arange(self.second or len(self.units)), self.units[self.second :].T
+        for rows in np.array_split(own, 1 + len(own) * partners.shape[1] // _PRODUCT_CELLS):
+            product = self.units[rows] @ partners
+            cells = np.flatnonzero(product >= threshold - self.error)
+            i, j = np.divmod(cells, partners.shape[1])
+            once = rows[i] < self.second + j
+            yield rows[i[once]], self.second + j[once], product.ravel()[cells[once]]
+
+
+def each_tile_pair(
+    units: DataFrame, compute: Callable[[TilePair], dict], schema: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The rows that ``compute`` returns for each task. Any two vectors meet in exactly one.
+
+    ``units`` holds ``metric`` and its ``unit`` vector, and is read twice.
     """
 
-    tile_size: int = 20_000
-    miss_chance: float = 1e-18
-
-    def run(
-        self, vectors: DataFrame, threshold: float, compute: Callable[..., dict], schema: str
-    ) -> DataFrame:
-        """The rows that ``compute`` returns for each task. ``vectors`` is read several times.
-
-        A task's rows have ``metric``, ``vector``, their own ``tile``, and the task's tiles ``low``
-        and ``high``. A pair meets once in every bucket that it shares.
-        """
-        placed, copies = self.place(vectors, threshold)
-        pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-        dealt = (
-            placed.withColumn("tile", F.pmod(F.xxhash64("metric"), "tiles"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .withColumns(pair)
-            .repartition(1 + copies // _PARTITION_ROWS, *_TASK)
-        )
-        return per_group(dealt, _TASK, compute, schema).drop(*_TASK)
-
-    def place(self, vectors: DataFrame, threshold: float) -> tuple[DataFrame, int]:
-        """Each vector with each ``bucket`` and its number of ``tiles``, and the rows to shuffle."""
-        count = vectors.count()
-        tiles = max(1, math.ceil(count / self.tile_size))
-        bits = (2 * tiles).bit_length()
-        repeats = self._repeats(bits, threshold)
-        if repeats < tiles:
-            hashed = vectors.withColumn("bucket", F.explode(_buckets(bits, repeats)))
-            sizes = materialize(hashed.groupBy("bucket").count())
-            sizes = sizes.withColumn("tiles", F.ceil(F.col("count") / self.tile_size))
-            # Vectors that crowd the same buckets can make hashing the dearer way after all.
-            copies = sizes.agg(F.sum(F.col("count") * F.col("tiles"))).first()[0]
-            if copies < count * tiles:
-                return hashed.join(broadcast_if_small(sizes.drop("count")), "bucket"), copies
-        return vectors.withColumns({"bucket": F.lit(0), "tiles": F.lit(tiles)}), count * tiles
-
-    def _repeats(self, bits: int, threshold: float) -> float:
-        """A random hyperplane parts two vectors with a chance of their angle over pi."""
-        if self.miss_chance == 0 or threshold <= 0:
-            return math.inf
-        together = (1 - math.acos(threshold - TOLERANCE) / math.pi) ** bits
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-together))
-
-
-def _buckets(bits: int, repeats: int) -> Column:
-    """A vector's bucket in each repeat: the repeat's number, then its side of each hyperplane."""
-
-    def hash_vectors(vectors: pd.Series) -> pd.Series:
-        units = unit_rows(vectors.to_numpy())
-        planes = np.random.default_rng(0).normal(size=(repeats, units.shape[1], bits))
-        sides = [(units @ normals > 0) @ (1 << np.arange(bits)) for normals in planes]
-        return pd.Series(list(np.column_stack(sides) + (np.arange(repeats) << bits)))
-
-    return F.pandas_udf(hash_vectors, "array<long>")("vector")
+    def pack(tile: pd.DataFrame) -> dict:
+        packed = np.stack(tile["unit"].to_numpy()).astype(np.float32).tobytes()
+        return {"names": [tile["metric"].tolist()], "units": [packed]}
+
+    def unpack(task: pd.DataFrame) -> dict:
+        names = np.concatenate(task["names"].tolist())
+        vectors = np.frombuffer(b"".join(task["units"]), np.float32).reshape(len(names), -1)
+        return compute(TilePair(names, vectors, len(names) - len(task["names"].iat[-1])))
+
+    count = max(1, math.ceil(units.count() / tile_size))
+    dealt = units.withColumn("tile", F.pmod(F.xxhash64("metric"), F.lit(count)))
+    tasks = (
+        per_group(dealt, ["tile"], pack, "names array<string>, units binary")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        .withColumn("task", F.least("tile", "partner") * count + F.greatest("tile", "partner"))
+        .repartition(count * (count + 1) // 2, "task")
+    )
+    return per_group(tasks, ["task"], unpack, schema).drop("task")

@@ -7,7 +7,6 @@ from pytest import approx
 
 from kpiwatch.operators.components import connected_components
 from kpiwatch.operators.correlation import correlated_groups, correlated_pairs
-from kpiwatch.operators.tiling import Tiling
 from tests.helpers import rows_of
 
 
@@ -39,21 +38,19 @@ def true_pairs(matrix):
 
 @pytest.mark.parametrize("tile_size", [25, 1000])
 def test_every_pair_is_found_exactly_once(vectors, matrix, tile_size):
-    assert rows_of(correlated_pairs(vectors, tiling=Tiling(tile_size))) == true_pairs(matrix)
+    assert rows_of(correlated_pairs(vectors, tile_size=tile_size)) == true_pairs(matrix)
 
 
-def test_many_vectors_are_hashed_and_pairs_at_the_threshold_are_still_found(spark):
-    noise = np.random.default_rng(5).normal(size=(2, 1500, 96))
-    twins = np.vstack([noise[0], 0.8 * noise[0] + 0.6 * noise[1]])
-    vectors, tiling = as_vectors(spark, twins), Tiling(tile_size=48, miss_chance=1e-5)
-    assert tiling.place(vectors, 0.8)[0].select("bucket").distinct().count() > 1000
-    assert rows_of(correlated_pairs(vectors, tiling=tiling)) == true_pairs(twins)
-
-
-@pytest.mark.parametrize("miss_chance", [0, 0.01], ids=["forbidden", "crowded"])
-def test_hashing_is_not_used_where_it_is_forbidden_or_dearer(vectors, miss_chance):
-    placed, _ = Tiling(tile_size=1, miss_chance=miss_chance).place(vectors, 0.8)
-    assert set(rows_of(placed, "bucket", "tiles")) == {(0, 120)}
+def test_pairs_closer_to_the_threshold_than_single_precision_are_told_apart(spark):
+    noise = np.random.default_rng(5).normal(size=(200, 96, 2))
+    along, across = np.linalg.qr(noise - noise.mean(axis=1, keepdims=True))[0].transpose(2, 0, 1)
+    wanted = np.resize([0.8 + 1e-12, 0.8 - 3e-9], (200, 1))
+    twins = np.vstack([along, wanted * along + np.sqrt(1 - wanted**2) * across])
+    vectors, expected = as_vectors(spark, twins), true_pairs(twins)
+    assert len(expected) == 100
+    assert rows_of(correlated_pairs(vectors, tile_size=48)) == expected
+    linked = correlated_groups(vectors, tile_size=48).where("metric != group_metric")
+    assert rows_of(linked, "group_metric", "metric") == [pair[:2] for pair in expected]
 
 
 @pytest.mark.parametrize("tile_size", [25, 1000])
@@ -61,7 +58,7 @@ def test_groups_follow_chains_across_tiles(vectors, matrix, tile_size):
     reached = np.linalg.matrix_power(np.corrcoef(matrix) >= 0.8, len(matrix))
     expected = [(f"{n:04}", f"{row.argmax():04}", row.sum()) for n, row in enumerate(reached)]
     assert {size for _, _, size in expected} == {1, 40}
-    assert rows_of(correlated_groups(vectors, tiling=Tiling(tile_size))) == expected
+    assert rows_of(correlated_groups(vectors, tile_size=tile_size)) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
