@@ -6,13 +6,16 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from kpiwatch.clock import MINUTE, ticks
+from kpiwatch.domain import SERVICES
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
+from kpiwatch.operators.monitoring import LOOKBACK_DAYS
 from kpiwatch.plans import report
 from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.extract import extract_logs
@@ -23,8 +26,8 @@ from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sources.database import Database
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.readers import Source
-from kpiwatch.sources.schemas import EXPORT_LINES
-from kpiwatch.streaming.monitor import MonitorStream
+from kpiwatch.sources.schemas import EXPORT_LINES, EXTRA_LOG_COLUMNS
+from kpiwatch.streaming.monitor import DEFAULT_WAIT, MonitorStream
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -48,32 +51,24 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the nine metrics once, and deliver alerts."""
-    options = {"fill_gaps": args.fill_gaps, "equal_age": args.equal_age}
-    verdicts = run_monitor(
-        spark, _clock(args), _logs(args), _destination(args), _settings(args), **options
-    )
+    options = _detector(args) | {"equal_age": args.equal_age}
+    verdicts = run_monitor(spark, _clock(args), _logs(args), _destination(args), **options)
     verdicts.select("metric", "ts", "value", "expected", "score").show(truncate=False)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Follow both logs, and check the nine metrics every quarter hour."""
-    if args.through and not args.once:
-        raise SystemExit("--through needs --once")
-    options = {"settings": _settings(args), "fill_gaps": args.fill_gaps}
+    options = _detector(args) | {"last_check": args.through, "wait": args.wait * MINUTE}
     job = MonitorStream(spark, _logs(args), args.state, _destination(args), args.since, **options)
-    if args.once:
-        job.catch_up()
-    else:
-        job.start(processingTime="1 minute").awaitTermination()
-    if args.through:
-        job.check_through(args.through)
+    job.follow([datetime.now(UTC)] if args.once else ticks(args.every * MINUTE))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy the monitor's lookback of both logs out of a database."""
+    """Copy recent days of both logs out of a database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(args.url, properties, args.feed, args.messages, args.connections)
-    extract_logs(spark, _clock(args), database, args.to)
+    days = LOOKBACK_DAYS if args.days is None else dict.fromkeys(SERVICES, args.days)
+    extract_logs(spark, _clock(args), database, args.to, days, args.extra)
 
 
 def _load_exports(spark: SparkSession, args: Namespace) -> None:
@@ -86,9 +81,10 @@ def _load_exports(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     query = all_queries()[args.name]
-    if args.as_of and "clock" not in inspect.signature(query).parameters:
+    has_clock = "clock" in inspect.signature(query).parameters
+    if args.as_of and not has_clock:
         raise SystemExit(f"{args.name} covers the whole history and takes no --as-of")
-    result = query(spark, args.data, args.as_of) if args.as_of else query(spark, args.data)
+    result = query(spark, args.data, _clock(args)) if has_clock else query(spark, args.data)
     if args.to:
         result.write.parquet(args.to)
     else:
@@ -108,8 +104,11 @@ def _destination(args: Namespace) -> Destination:
     return Destination(args.to, args.channel)
 
 
-def _settings(args: Namespace) -> DetectorSettings:
-    return DetectorSettings(**{f.name: getattr(args, f.name) for f in fields(DetectorSettings)})
+def _detector(args: Namespace) -> dict[str, object]:
+    settings = DetectorSettings(**{f.name: getattr(args, f.name) for f in fields(DetectorSettings)})
+    rules = json.loads(args.rules.read_text()) if args.rules else {}
+    overrides = {metric: replace(settings, **changes) for metric, changes in rules.items()}
+    return {"settings": settings, "overrides": overrides, "fill_gaps": args.fill_gaps}
 
 
 def _clock_options() -> ArgumentParser:
@@ -117,7 +116,7 @@ def _clock_options() -> ArgumentParser:
     options.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
-        help="the moment that the run stands for, in ISO form; UTC unless it names a zone",
+        help="the moment that the run stands for instead of now; ISO form, by default in UTC",
     )
     return options
 
@@ -142,6 +141,7 @@ def _detector_options() -> ArgumentParser:
     add("--periods", type=int, default=DEFAULTS.periods, help="windows shown in charts")
     add("--sigma-k", type=float, default=DEFAULTS.sigma_k, help="width of the sigma band")
     add("--iqr-k", type=float, default=DEFAULTS.iqr_k, help="width of the quartile fences")
+    add("--rules", type=Path, help='JSON file of settings by metric: {"ctr": {"min_periods": 48}}')
     add("--fill-gaps", action="store_true", help="count empty quarter hours as zero")
     return options
 
@@ -167,8 +167,10 @@ def _parser() -> ArgumentParser:
     add = command("follow", _follow, delivery, detector)
     add("--state", required=True, help="folder for the job's progress and verdicts")
     add("--since", required=True, type=datetime.fromisoformat, help="moment of the first check")
-    add("--once", action="store_true", help="catch up with the logs, then stop")
-    add("--through", type=datetime.fromisoformat, help="check up to here even if a log is silent")
+    add("--once", action="store_true", help="make the checks that are due now, then stop")
+    add("--through", type=datetime.fromisoformat, help="moment of the last check")
+    add("--every", type=float, default=1, help="minutes between looks at the logs")
+    add("--wait", type=float, default=DEFAULT_WAIT / MINUTE, help="minutes allowed a silent log")
 
     add = command("extract", _extract, clock)
     add("--url", required=True, help="JDBC address")
@@ -176,6 +178,8 @@ def _parser() -> ArgumentParser:
     add("--feed", default=Database.feed_table, help="table of the feed log")
     add("--messages", default=Database.message_table, help="table of the message log")
     add("--connections", type=int, default=Database.connections, help="slices read side by side")
+    add("--days", type=int, help="days to read before today; the monitor's lookback by default")
+    add("--extra", nargs="+", default=[], choices=list(EXTRA_LOG_COLUMNS), help="further columns")
     add("--to", required=True, help="folder for the landed logs")
 
     add = command("load-exports", _load_exports)

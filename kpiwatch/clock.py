@@ -6,8 +6,10 @@ computes what the scheduled run would have. Days and quarter hours are those of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from time import sleep
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +42,13 @@ def start_of(moment: datetime, step: timedelta) -> datetime:
     return EPOCH + (as_utc(moment) - EPOCH) // step * step
 
 
+def ticks(pause: timedelta) -> Iterator[datetime]:
+    """The present moment, again and again with a pause in between: the clock of a running job."""
+    while True:
+        yield datetime.now(UTC)
+        sleep(pause.total_seconds())
+
+
 def yesterday(clock: datetime) -> date:
     """The last complete day."""
     return (as_utc(clock) - DAY).date()

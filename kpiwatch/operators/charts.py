@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,48 +11,78 @@ from pyspark.sql import functions as F
 from kpiwatch.domain import APP, FEED, MESSAGES
 from kpiwatch.functions.timegrid import midnight
 
-# For each chart, its series and the column that each one plots.
-LineCharts = Mapping[str, Mapping[str, str]]
-
-REPORT_CHARTS: Mapping[str, LineCharts] = {
-    FEED: {
-        "feed_dau": {"dau": "dau"},
-        "feed_views_likes": {"views": "views", "likes": "likes"},
-        "feed_ctr": {"ctr": "ctr"},
-    },
-    MESSAGES: {
-        "message_dau": {"dau": "dau"},
-        "message_count": {"messages_sent": "messages_sent"},
-    },
-}
-ALERT_CHARTS: LineCharts = {
-    "forecast": {
-        "value": "value",
-        "trend": "trend",
-        "expected": "expected",
-        "sigma_low": "sigma_low",
-        "sigma_high": "sigma_high",
-    },
-    "residual": {
-        "residual": "residual",
-        "sigma_low": "residual_low",
-        "sigma_high": "residual_high",
-        "iqr_low": "iqr_low",
-        "iqr_high": "iqr_high",
-    },
+# In a title or a label, this stands for the service or metric that the chart is about.
+SUBJECT = "{subject}"
+
+
+@dataclass(frozen=True)
+class LineChart:
+    """A chart whose ``lines`` name each series and its column, in the order of the legend."""
+
+    name: str
+    title: str
+    y_label: str
+    lines: Mapping[str, str]
+    x_label: str = "Date"
+    kind = "line"
+
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """The legend."""
+        return tuple(self.lines)
+
+
+def _own(*columns: str) -> dict[str, str]:
+    return {column: column for column in columns}
+
+
+REPORT_CHARTS = {
+    FEED: (
+        LineChart("feed_dau", "Daily users of the feed", "DAU", _own("dau")),
+        LineChart("feed_views_likes", "Views and likes", "Actions", _own("views", "likes")),
+        LineChart("feed_ctr", "Likes per view", "CTR", _own("ctr")),
+    ),
+    MESSAGES: (
+        LineChart("message_dau", "Daily users of the messenger", "DAU", _own("dau")),
+        LineChart("message_count", "Messages sent", "messages_sent", _own("messages_sent")),
+    ),
 }
+ALERT_CHARTS = (
+    LineChart(
+        "forecast",
+        f"{SUBJECT} against its expected range",
+        SUBJECT,
+        _own("value", "trend", "expected", "sigma_high", "sigma_low"),
+        x_label="Time",
+    ),
+    LineChart(
+        "residual",
+        f"What trend and season leave of {SUBJECT}",
+        "Reset",
+        {
+            "residual": "residual",
+            "sigma_high": "residual_high",
+            "sigma_low": "residual_low",
+            "iqr_high": "iqr_high",
+            "iqr_low": "iqr_low",
+        },
+        x_label="Time",
+    ),
+)
 
 
-def line_points(rows: DataFrame, charts: LineCharts, subject: Column, x: Column) -> DataFrame:
+def line_points(
+    rows: DataFrame, charts: Sequence[LineChart], subject: Column, x: Column
+) -> DataFrame:
     """Each row once per series of ``charts``, with its point. An undefined figure has one too."""
     points = [
         F.struct(
-            F.lit(chart).alias("chart"),
+            F.lit(chart.name).alias("chart"),
             F.lit(series).alias("series"),
             F.col(column).cast("double").alias("y"),
         )
-        for chart, lines in charts.items()
-        for series, column in lines.items()
+        for chart in charts
+        for series, column in chart.lines.items()
     ]
     return rows.select("*", subject.alias("subject"), x.alias("x"), F.inline(F.array(*points)))
 

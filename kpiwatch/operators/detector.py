@@ -12,11 +12,13 @@ statistics, and earlier points are judged with hindsight. ``backtest`` judges wi
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.numeric import add_up, outside
 from kpiwatch.functions.timegrid import minute_of_day, slot_label
 from kpiwatch.operators.layout import PER_METRIC, Layout
@@ -60,6 +62,9 @@ class DetectorSettings:
 
 DEFAULTS = DetectorSettings()
 
+# The settings of single metrics, by name.
+Overrides = Mapping[str, DetectorSettings]
+
 
 def rolling_trend(
     points: DataFrame, settings: DetectorSettings = DEFAULTS, layout: Layout = PER_METRIC
@@ -184,6 +189,19 @@ def latest(judged: DataFrame, count: int = 1) -> DataFrame:
     return judged.where(F.col("position") > F.col("points") - count)
 
 
+def recent_points(
+    points: DataFrame,
+    settings: DetectorSettings = DEFAULTS,
+    overrides: Overrides | None = None,
+    layout: Layout = PER_METRIC,
+) -> DataFrame:
+    """The judged points that each metric's charts would show, under its own settings if it has any."""
+    overrides, metric = overrides or {}, F.col("metric")
+    groups = [(points.where(~metric.isin(*overrides)), settings)]
+    groups += [(points.where(metric == name), own) for name, own in overrides.items()]
+    return union_all(latest(judge(rows, own, layout), own.chart_points) for rows, own in groups)
+
+
 def fence_summary(
     points: DataFrame, settings: DetectorSettings = DEFAULTS, layout: Layout = PER_METRIC
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -40,6 +40,13 @@ METRICS = {
 BUCKET_FIGURES = ("users", "views", "likes", "actions_ios", "actions_android")
 
 
+def require_monitored(metrics: Iterable[str]) -> None:
+    """Refuse a name that is none of the nine metrics, as settings for it would never apply."""
+    known = [metric for of_service in METRICS.values() for metric in of_service]
+    if unknown := sorted(set(metrics) - set(known)):
+        raise ValueError(f"no such metric: {', '.join(unknown)}; choose from {', '.join(known)}")
+
+
 def service_buckets(events: DataFrame) -> DataFrame:
     """The ``BUCKET_FIGURES`` of each service and quarter hour with rows."""
     figures = {"users": measures.distinct_users()} | measures.bucket_counts()

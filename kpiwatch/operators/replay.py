@@ -18,7 +18,7 @@ from kpiwatch.functions.columns import as_map, named
 from kpiwatch.functions.timegrid import bucket_number, bucket_start, numbered_bucket, utc_date
 from kpiwatch.operators import monitoring
 from kpiwatch.operators.activity import bucketed, dated, identified
-from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, judge, latest
+from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides, latest, recent_points
 from kpiwatch.operators.layout import Whole
 from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS
 from kpiwatch.runtime import broadcast_if_small, shuffle_partitions
@@ -67,9 +67,10 @@ def judge_runs(
     increments: DataFrame,
     runs: DataFrame,
     settings: DetectorSettings = DEFAULTS,
+    overrides: Overrides | None = None,
     fill_gaps: bool = False,
 ) -> DataFrame:
-    """The judged series of every metric as each row of ``runs`` saw it at its ``started_at``.
+    """The recent judged points of every metric as each row of ``runs`` saw them at ``started_at``.
 
     The cost is that of one lookback of buckets per run, whatever the size of the logs.
     """
@@ -97,7 +98,7 @@ def judge_runs(
     )
     if fill_gaps:
         seen = monitoring.fill_gaps(seen, clock, run)
-    return judge(monitoring.as_series(seen), settings, Whole((*run, "metric")))
+    return recent_points(monitoring.as_series(seen), settings, overrides, Whole((*run, "metric")))
 
 
 def _with_visible_at(rows: DataFrame, runs: DataFrame) -> DataFrame:

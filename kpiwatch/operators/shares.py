@@ -33,6 +33,10 @@ class ShareChart:
     measure: str
     by: str | None
     labels: tuple[str, ...]
+    title: str = ""
+    y_label: str = "Actions"
+    x_label: str = "Date"
+    kind = "stacked"
 
     def __post_init__(self) -> None:
         layers = len(share_layers(self.by))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiwatch.operators import sketches
-from kpiwatch.sinks.tables import Table
+from kpiwatch.sinks.snapshots import SnapshotTable
+
+_KEY = ("service", "event_date")
 
 
 class AudienceStore:
@@ -13,11 +16,20 @@ class AudienceStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "service string, event_date date, sketch binary"
-        self.table = Table(spark, folder, schema, ("event_date",))
+        self.table = SnapshotTable(spark, folder, schema, _KEY, F.col("event_date"))
 
     def summarise(self, events: DataFrame) -> None:
-        """Store the sketches of the whole days in ``events``, in place of earlier ones."""
-        self.table.replace_partitions(sketches.audience_sketches(events))
+        """Add the users of ``events`` to the stored sketches.
+
+        The rows may be any part of the logs, such as one service or only late rows. A user who is
+        added again changes nothing, so a load can be repeated.
+        """
+
+        def unite(stored: DataFrame, new: DataFrame) -> DataFrame:
+            united = F.hll_union_agg("sketch").alias("sketch")
+            return stored.unionByName(new).groupBy(*_KEY).agg(united)
+
+        self.table.merge(sketches.audience_sketches(events), unite)
 
     def audiences(self, days: int = 7) -> DataFrame:
         """Estimated audiences of each day and of the ``days`` days that end with it."""

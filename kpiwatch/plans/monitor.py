@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,36 +11,14 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import QUARTER_HOUR, Span, as_utc, start_of
 from kpiwatch.domain import FEED, SERVICES
 from kpiwatch.operators import alerts, charts, detector, monitoring
-from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
+from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides
 from kpiwatch.operators.layout import Whole
-from kpiwatch.runtime import materialize
+from kpiwatch.operators.manifest import manifest
 from kpiwatch.sinks.delivery import ALERT, Destination
 from kpiwatch.sources.logs import Logs, both_logs
 from kpiwatch.sources.schemas import EXTRA_LOG_COLUMNS
 
 
-@dataclass(frozen=True)
-class Check:
-    """The outcome of one run: the recent judged points of every metric, computed once."""
-
-    recent: DataFrame
-    settings: DetectorSettings
-
-    def verdicts(self) -> DataFrame:
-        """The latest point of each metric."""
-        return detector.latest(self.recent)
-
-    def store_charts(self, destination: Destination) -> None:
-        """Store the two charts of each alerting metric."""
-        history = alerts.alert_history(self.recent, self.settings)
-        destination.store_charts(charts.alert_points(history))
-
-    def post_alerts(self, destination: Destination) -> None:
-        """Put one text per alerting metric in the outbox."""
-        texts = alerts.alert_messages(self.verdicts()).withColumnRenamed("metric", "subject")
-        destination.post(texts, ALERT)
-
-
 def lookback(clock: datetime, service: str) -> Span:
     """The part of a service's log that a check at ``clock`` reads."""
     return Span.lookback(clock, monitoring.LOOKBACK_DAYS[service])
@@ -73,18 +50,32 @@ def monitored_series(
     return monitoring.as_series(buckets)
 
 
-def check_metrics(
+def record_check(
     spark: SparkSession,
     clock: datetime,
     logs: Logs,
+    destination: Destination,
     settings: DetectorSettings = DEFAULTS,
+    overrides: Overrides | None = None,
     **options: bool,
-) -> Check:
-    """Judge the metrics without delivering anything. See ``monitored_series`` for ``options``."""
-    judged = detector.judge(monitored_series(spark, clock, logs, **options), settings)
+) -> DataFrame:
+    """The recent judged points of every metric, as the first try in this quarter hour saw them."""
+    monitoring.require_monitored(overrides or ())
     run_id = f"monitor-{start_of(clock, QUARTER_HOUR):%Y%m%dT%H%M}"
-    recent = materialize(detector.latest(judged, settings.chart_points))
-    return Check(recent.withColumn("run_id", F.lit(run_id)), settings)
+    series = monitored_series(spark, clock, logs, **options)
+    recent = detector.recent_points(series, settings, overrides)
+    return destination.figures_of(run_id, recent).withColumn("run_id", F.lit(run_id))
+
+
+def deliver_alerts(recent: DataFrame, destination: Destination) -> None:
+    """Deliver a text and two charts for each run and metric of ``recent`` whose last point scores.
+
+    A bucket that another run has alerted on gets neither.
+    """
+    messages = alerts.alert_messages(detector.latest(recent)).withColumn("subject", F.col("metric"))
+    texts = destination.unclaimed(messages, ALERT)
+    points = charts.alert_points(recent.join(texts, ["run_id", "metric"], "left_semi"))
+    destination.deliver(texts, ALERT, points, manifest(texts, points, [charts.ALERT_CHARTS]))
 
 
 def run_monitor(
@@ -93,16 +84,17 @@ def run_monitor(
     logs: Logs,
     destination: Destination,
     settings: DetectorSettings = DEFAULTS,
+    overrides: Overrides | None = None,
     **options: bool,
 ) -> DataFrame:
-    """Judge the metrics, deliver charts and then alerts, and return the verdicts.
+    """Judge the metrics, deliver their alerts and charts, and return the verdicts.
 
-    See ``monitored_series`` for ``options``.
+    A retry delivers what the first try judged, whatever has arrived since. ``overrides`` give
+    single metrics settings of their own. See ``monitored_series`` for ``options``.
     """
-    check = check_metrics(spark, clock, logs, settings, **options)
-    check.store_charts(destination)
-    check.post_alerts(destination)
-    return check.verdicts()
+    recent = record_check(spark, clock, logs, destination, settings, overrides, **options)
+    deliver_alerts(recent, destination)
+    return detector.latest(recent)
 
 
 def check_segments(

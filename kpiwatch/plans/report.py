@@ -1,7 +1,7 @@
 """The morning report: two texts and nine charts on the last complete days.
 
-Each part can run alone. Figures are computed once, and charts are stored before the texts that
-announce them. A retry completes whatever a stopped run left undone.
+Each part can run alone. A run's figures are computed and recorded once, and its texts and charts
+are all made from that record. A retry completes whatever a stopped run left undone.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from kpiwatch.functions import measures
 from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import midnight
 from kpiwatch.operators import activity, charts, summaries
+from kpiwatch.operators.manifest import manifest
 from kpiwatch.operators.shares import ShareChart, share_charts
-from kpiwatch.runtime import materialize
-from kpiwatch.sinks.delivery import SUMMARY, Destination
+from kpiwatch.runtime import no_rows
+from kpiwatch.sinks.delivery import SUMMARY, TEXT_SCHEMA, Destination
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import log_schema
@@ -28,19 +29,34 @@ from kpiwatch.sources.schemas import log_schema
 REPORT_DAYS = 7
 
 SHARE_CHARTS = (
-    ShareChart("action_share_by_service", "actions", None, ("feed", "messages")),
-    ShareChart("dau_share_by_service", "dau", None, ("feed", "messages")),
+    ShareChart(
+        "action_share_by_service",
+        "actions",
+        None,
+        ("feed", "messages"),
+        "Share of actions by service",
+    ),
+    ShareChart(
+        "dau_share_by_service",
+        "dau",
+        None,
+        ("feed", "messages"),
+        "Share of the audience by service",
+        y_label="DAU",
+    ),
     ShareChart(
         "dau_share_by_source",
         "dau",
         "source",
         ("feed_organic", "feed_ads", "messages_organic", "messages_ads"),
+        "Share of the audience by service and traffic source",
     ),
     ShareChart(
         "action_share_by_os",
         "actions",
         "os",
         ("feed_iOS", "feed_Android", "messages_iOS", "messages_Android"),
+        "Share of actions by service and operating system",
     ),
 )
 
@@ -54,8 +70,8 @@ def run_daily_report(
     paired: bool = True,
 ) -> None:
     """Deliver the whole report from one pass over each log. See ``shares`` for ``paired``."""
-    events = logs.events(spark, Span.complete_days(clock, days))
-    figures = materialize(activity.days_and_segments(events))
+    run_id, events = _run_id("report", clock), logs.events(spark, Span.complete_days(clock, days))
+    figures = destination.figures_of(run_id, activity.days_and_segments(events))
     whole_days = figures.where("whole_day")
     feed = whole_days.where(F.col("service") == FEED).withColumn("ctr", measures.click_through())
     messages = whole_days.where(F.col("service") == MESSAGES)
@@ -65,7 +81,7 @@ def run_daily_report(
         MESSAGES: summaries.with_message_summary(messages, yesterday(clock)),
     }
     stacked = share_charts(figures.where(~F.col("whole_day")), SHARE_CHARTS, paired=paired)
-    _deliver(destination, _run_id("report", clock), daily, [stacked])
+    _deliver(destination, run_id, daily, [stacked], SHARE_CHARTS)
 
 
 def run_feed_report(
@@ -77,8 +93,9 @@ def run_feed_report(
 ) -> DataFrame:
     """Deliver the feed's text and three charts, and return its daily figures."""
     rows = feed.read(spark, log_schema(FEED), Span.complete_days(clock, days))
-    daily = materialize(summaries.with_feed_summary(activity.feed_daily(rows), yesterday(clock)))
-    _deliver(destination, _run_id("feed-report", clock), {FEED: daily})
+    run_id, figures = _run_id("feed-report", clock), activity.feed_daily(rows)
+    daily = destination.figures_of(run_id, summaries.with_feed_summary(figures, yesterday(clock)))
+    _deliver(destination, run_id, {FEED: daily})
     return daily
 
 
@@ -91,9 +108,10 @@ def run_message_report(
 ) -> DataFrame:
     """Deliver the messenger's text and two charts, and return its daily figures."""
     rows = messages.read(spark, log_schema(MESSAGES), Span.complete_days(clock, days))
-    figures = activity.message_daily(rows)
-    daily = materialize(summaries.with_message_summary(figures, yesterday(clock)))
-    _deliver(destination, _run_id("message-report", clock), {MESSAGES: daily})
+    figures = summaries.with_message_summary(activity.message_daily(rows), yesterday(clock))
+    run_id = _run_id("message-report", clock)
+    daily = destination.figures_of(run_id, figures)
+    _deliver(destination, run_id, {MESSAGES: daily})
     return daily
 
 
@@ -107,9 +125,10 @@ def run_share_report(
     wanted: Sequence[ShareChart] = SHARE_CHARTS,
 ) -> DataFrame:
     """Deliver the stacked share charts, and return their layers."""
-    events = logs.events(spark, Span.complete_days(clock, days))
-    stacked = materialize(share_charts(activity.segments(events, "service"), wanted, paired=paired))
-    _deliver(destination, _run_id("share-report", clock), {}, [stacked])
+    segments = activity.segments(logs.events(spark, Span.complete_days(clock, days)), "service")
+    run_id = _run_id("share-report", clock)
+    stacked = destination.figures_of(run_id, share_charts(segments, wanted, paired=paired))
+    _deliver(destination, run_id, {}, [stacked], wanted)
     return stacked
 
 
@@ -123,11 +142,13 @@ def _deliver(
     run_id: str,
     daily: Mapping[str, DataFrame],
     stacked: Sequence[DataFrame] = (),
+    stacked_charts: Sequence[ShareChart] = (),
 ) -> None:
     lines = [charts.report_points(figures, service) for service, figures in daily.items()]
     points = union_all([*lines, *map(charts.stacked_points, stacked)])
-    destination.store_charts(points.withColumn("run_id", F.lit(run_id)))
-    texts = [
+    if destination.has_delivered(points.sparkSession, run_id):
+        return
+    summaries_by_service = [
         figures.where(F.col("summary").isNotNull()).select(
             F.lit(service).alias("subject"),
             midnight("event_date").alias("ts"),
@@ -135,5 +156,8 @@ def _deliver(
         )
         for service, figures in daily.items()
     ]
-    if texts:
-        destination.post(union_all(texts).withColumn("run_id", F.lit(run_id)), SUMMARY)
+    texts = union_all(summaries_by_service or [no_rows(points.sparkSession, TEXT_SCHEMA)])
+    points, texts = (rows.withColumn("run_id", F.lit(run_id)) for rows in (points, texts))
+    texts = destination.unclaimed(texts, SUMMARY)
+    items = manifest(texts, points, map(charts.REPORT_CHARTS.get, daily), stacked_charts)
+    destination.deliver(texts, SUMMARY, points, items)

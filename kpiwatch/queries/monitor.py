@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,23 @@ from pyspark.sql import functions as F
 from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.functions.timegrid import minute_of_day, slot_label
 from kpiwatch.operators import activity, detector, monitoring
+from kpiwatch.operators.detector import DetectorSettings
 from kpiwatch.plans import monitor as job
-from kpiwatch.plans import schedule
+from kpiwatch.plans import report, schedule
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 from kpiwatch.runtime import scratch_folder
 from kpiwatch.sinks.delivery import Destination
 
 DEFAULT_OUTAGE_CLOCK = datetime(2025, 3, 12, 14, 7, tzinfo=UTC)
 
+METRIC_SETTINGS = {
+    # A bucket without views has no rate, which would otherwise blank the trend for a day.
+    "ctr": DetectorSettings(min_periods=48),
+    "views": DetectorSettings(period=192),
+    "likes": DetectorSettings(sigma_k=4, iqr_k=3),
+    "messages_android": DetectorSettings(periods=1),
+}
+
 
 def feed_buckets(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The feed's figures for each closed quarter hour of its lookback."""
@@ -56,14 +64,40 @@ def anomaly_monitor(
     return verdicts.select("metric", "ts", "value", "expected", "sigma", "score")
 
 
+def per_metric_monitor(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Run the monitor with settings per metric; return each verdict and its charts' length."""
+    logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
+    verdicts = job.run_monitor(spark, clock, logs, destination, overrides=METRIC_SETTINGS)
+    charted = destination.charts(spark).read().groupBy(F.col("subject").alias("metric"))
+    lengths = charted.agg(F.count_distinct("x").alias("chart_points"))
+    limits = ("sigma_low", "sigma_high", "iqr_low", "iqr_high")
+    return (
+        verdicts.join(lengths, "metric", "left")
+        .fillna(0, "chart_points")
+        .select("metric", "ts", "value", "expected", *limits, "score", "chart_points")
+    )
+
+
+def delivery_manifest(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Run the report and the monitor, and list their texts and charts in sending order."""
+    logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
+    report.run_daily_report(spark, clock, logs, destination)
+    job.run_monitor(spark, clock, logs, destination)
+    items = destination.manifest(spark).read()
+    return items.select("part", "item", "position", "kind", "title", "y_label", "legend", "points")
+
+
 def monitor_alert_outbox(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The outbox after a run that got only as far as the feed's alerts is retried twice."""
     logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
-    check = job.check_metrics(spark, clock, logs)
-    check.store_charts(destination)
-    replace(check, recent=check.recent.where(F.col("service") == FEED)).post_alerts(destination)
+    recent = job.record_check(spark, clock, logs, destination)
+    job.deliver_alerts(recent.where(F.col("service") == FEED), destination)
     for _ in range(2):
         job.run_monitor(spark, clock, logs, destination)
     outbox = destination.outbox(spark).read().withColumnRenamed("subject", "metric")

@@ -1,6 +1,17 @@
 """The monitor queries in plain SQL."""
 
-from kpiwatch.queries.dataset_sql import ALERTS, CLOCK, CTR, EVENTS, TODAY, detector, quarter, utc
+from kpiwatch.queries.dataset_sql import (
+    ALERTS,
+    CLOCK,
+    CTR,
+    EVENTS,
+    TODAY,
+    detector,
+    limits,
+    quarter,
+    utc,
+)
+from kpiwatch.queries.reports_sql import DAILY_REPORT
 
 BUCKET_FIGURES = f"""
 count(DISTINCT user_id) AS users,
@@ -53,6 +64,20 @@ runs AS (
 """
 
 
+# From ``buckets`` to ``gapless``, in which each run has every quarter hour up to its clock.
+GAPLESS = f"""
+grid AS (
+    SELECT run, service, unnest(range(min(ts), {quarter("clock")}, INTERVAL 15 MINUTE)) AS ts
+    FROM buckets JOIN runs USING (run) GROUP BY run, service, clock
+),
+gapless AS (
+    SELECT run, service, ts, filled IS NULL AS filled, ctr,
+           coalesce(users, 0) AS users, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+           coalesce(ios, 0) AS ios, coalesce(android, 0) AS android
+    FROM grid LEFT JOIN buckets USING (run, service, ts)
+)
+"""
+
 _JUDGED = f"{_one_run(CLOCK)}, {series()}, {detector()}"
 _LABELS = "ts, ts::DATE AS date, strftime(ts, '%H:%M') AS hm"
 
@@ -82,6 +107,25 @@ FROM latest
 
 ANOMALY_MONITOR = f"WITH {_JUDGED} SELECT metric, ts, value, expected, sigma, score FROM latest"
 
+_SIGMA_K, _IQR_K = "if(metric = 'likes', 4, 2)", "if(metric = 'likes', 3, 1.5)"
+
+PER_METRIC_MONITOR = f"""
+WITH {_one_run(CLOCK)}, {series()},
+trended AS (
+    SELECT *, CASE WHEN count(value) OVER period
+                        >= CASE metric WHEN 'ctr' THEN 48 WHEN 'views' THEN 192 ELSE 96 END
+                   THEN avg(value) OVER period END AS trend
+    FROM points
+    WINDOW period AS (PARTITION BY metric ORDER BY ts ROWS if(metric = 'views', 191, 95) PRECEDING)
+),
+{limits(sigma_k=_SIGMA_K, iqr_k=_IQR_K)}
+SELECT metric, ts, value, expected, expected - {_SIGMA_K} * sigma AS sigma_low,
+       expected + {_SIGMA_K} * sigma AS sigma_high, iqr_low, iqr_high, score,
+       least(points, CASE WHEN score = 0 THEN 0 WHEN metric = 'views' THEN 576
+                          WHEN metric = 'messages_android' THEN 96 ELSE 288 END) AS chart_points
+FROM latest
+"""
+
 MONITOR_ALERT_OUTBOX = f"""
 WITH {_JUDGED}, {ALERTS}
 SELECT metric, ts, score, value, previous, direction, deviation, text FROM alerts
@@ -100,18 +144,49 @@ SELECT metric, 'residual',
 FROM charted
 """
 
-OUTAGE_MONITOR = f"""
-WITH {_one_run("TIMESTAMP '2025-03-12 14:07:00'")},
-grid AS (
-    SELECT run, service, unnest(range(min(ts), {quarter("clock")}, INTERVAL 15 MINUTE)) AS ts
-    FROM buckets JOIN runs USING (run) GROUP BY run, service, clock
+DELIVERY_MANIFEST = f"""
+WITH captions(part, item, position, kind, title, y_label, legend) AS (VALUES
+    ('feed', 'feed_dau', 2, 'line', 'Daily users of the feed', 'DAU', 'dau'),
+    ('feed', 'feed_views_likes', 3, 'line', 'Views and likes', 'Actions', 'views,likes'),
+    ('feed', 'feed_ctr', 4, 'line', 'Likes per view', 'CTR', 'ctr'),
+    ('messages', 'message_dau', 2, 'line', 'Daily users of the messenger', 'DAU', 'dau'),
+    ('messages', 'message_count', 3, 'line', 'Messages sent', 'messages_sent', 'messages_sent'),
+    ('shares', 'action_share_by_service', 1, 'stacked', 'Share of actions by service',
+     'Actions', 'feed,messages'),
+    ('shares', 'dau_share_by_service', 2, 'stacked', 'Share of the audience by service',
+     'DAU', 'feed,messages'),
+    ('shares', 'dau_share_by_source', 3, 'stacked',
+     'Share of the audience by service and traffic source',
+     'Actions', 'feed_organic,feed_ads,messages_organic,messages_ads'),
+    ('shares', 'action_share_by_os', 4, 'stacked',
+     'Share of actions by service and operating system',
+     'Actions', 'feed_iOS,feed_Android,messages_iOS,messages_Android'),
+    ('@', 'forecast', 2, 'line', '@ against its expected range',
+     '@', 'value,trend,expected,sigma_high,sigma_low'),
+    ('@', 'residual', 3, 'line', 'What trend and season leave of @',
+     'Reset', 'residual,sigma_high,sigma_low,iqr_high,iqr_low')
 ),
-gapless AS (
-    SELECT run, service, ts, filled IS NULL AS filled, ctr,
-           coalesce(users, 0) AS users, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
-           coalesce(ios, 0) AS ios, coalesce(android, 0) AS android
-    FROM grid LEFT JOIN buckets USING (run, service, ts)
+drawn AS (
+    SELECT '' AS metric, chart AS item, count(*) AS points FROM ({DAILY_REPORT}) GROUP BY chart
+    UNION ALL
+    SELECT metric, chart, count(*) FROM ({MONITOR_ALERT_CHARTS}) GROUP BY ALL
 ),
+written AS (
+    (WITH {EVENTS} SELECT service AS part FROM timed WHERE event_date = {TODAY} - 1)
+    UNION
+    SELECT metric FROM drawn WHERE metric <> ''
+)
+SELECT replace(part, '@', metric) AS part, item, position, kind,
+       replace(title, '@', metric) AS title, replace(y_label, '@', metric) AS y_label,
+       legend, points
+FROM drawn JOIN captions USING (item)
+UNION ALL
+SELECT part, 'text', 1, 'text', NULL, NULL, NULL, NULL FROM written
+"""
+
+OUTAGE_MONITOR = f"""
+WITH {_one_run("TIMESTAMP '2025-03-12 14:07:00'")},
+{GAPLESS},
 {series("gapless")}, {detector()}
 SELECT metric, ts, value, filled, expected, score FROM latest
 """

@@ -81,11 +81,10 @@ def stream_monitor(
     """The continuous monitor's verdicts for every quarter hour from midnight to the clock."""
     inbox, folder = _log_inbox(spark), scratch_folder(spark, "monitor-stream")
     destination = Destination(folder, channel="alerts")
-    midnight = start_of(clock, DAY)
-    job = MonitorStream(spark, inbox, folder, destination, midnight, clock, with_charts=False)
+    job = MonitorStream(spark, inbox, folder, destination, start_of(clock, DAY), clock)
     play(job, _log_parts(Dataset(spark, data_dir), inbox, SERVICES, clock))
-    job.check_through(clock)
-    return job.read()
+    job.follow([clock + job.wait])
+    return job.read().drop("filled")
 
 
 def stream_series_scores(spark: SparkSession, data_dir: str) -> DataFrame:

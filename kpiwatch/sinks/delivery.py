@@ -1,13 +1,17 @@
-"""The outbox and the chart table, from which a chat bot or a dashboard takes a run's output."""
+"""The tables from which a chat bot or a dashboard takes a run's output."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.folders import Folder
 from kpiwatch.functions.timegrid import utc_date
+from kpiwatch.sinks.records import recorded
 from kpiwatch.sinks.tables import Table
 
 TEXT_SCHEMA = (
@@ -18,10 +22,17 @@ CHART_SCHEMA = (
     "run_id string, channel string, subject string, chart string, series string, "
     "x timestamp, y double, y_low double, y_high double"
 )
+MANIFEST_SCHEMA = (
+    "run_id string, channel string, part string, subject string, item string, position int, "
+    "kind string, title string, x_label string, y_label string, legend string, points long"
+)
 
 SUMMARY = "summary"
 ALERT = "alert"
 
+_BY_RUN = ("run_id", "channel")
+_TEXT_KEY = ("subject", "ts", "channel")
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -36,21 +47,57 @@ class Destination:
 
     def charts(self, spark: SparkSession) -> Table:
         """Points to plot. Only stacked charts have ``y_low`` and ``y_high``."""
-        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, ("run_id", "channel"))
+        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, _BY_RUN)
+
+    def manifest(self, spark: SparkSession) -> Table:
+        """The order, titles and labels of texts and charts. A run appears here once it is whole."""
+        return Table(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA, _BY_RUN)
+
+    def figures_of(self, run_id: str, figures: DataFrame) -> DataFrame:
+        """Record ``figures`` as the run's, unless an earlier try did, and return the record.
+
+        Every try delivers from this record, so rows that arrive between tries cannot make texts
+        and charts disagree.
+        """
+        channel = uuid.uuid5(uuid.NAMESPACE_OID, self.channel)
+        return recorded(figures, f"{self.folder}/runs/{run_id}/{channel}")
+
+    def has_delivered(self, spark: SparkSession, run_id: str) -> bool:
+        """Whether the run has got as far as its manifest."""
+        channels = Folder(spark, f"{self.manifest(spark).path}/run_id={run_id}").names()
+        return f"channel={self.channel}" in map(unquote, channels)
+
+    def unclaimed(self, texts: DataFrame, kind: str) -> DataFrame:
+        """The texts ``(run_id, subject, ts, ...)`` that no other run has put in the outbox."""
+        rows = self._addressed(texts)
+        posted = self._texts(texts.sparkSession, kind).near(rows, _TEXT_KEY)
+        owners = posted.select(*_TEXT_KEY, F.col("run_id").alias("owner"))
+        joined = rows.join(owners, list(_TEXT_KEY), "left")
+        return joined.where("owner is null or owner = run_id").select(*texts.columns)
+
+    def deliver(self, texts: DataFrame, kind: str, points: DataFrame, manifest: DataFrame) -> None:
+        """Store the charts, then the texts that announce them, and last the manifest of both."""
+        self.store_charts(points)
+        self.post(texts, kind)
+        rows = manifest.withColumn("channel", F.lit(self.channel))
+        self.manifest(manifest.sparkSession).replace_partitions(rows)
 
     def post(self, texts: DataFrame, kind: str) -> None:
         """Add texts ``(run_id, subject, ts, text, ...)`` to the outbox, unless they are in it.
 
         A text is identified by what it is about, not by the run that wrote it. Neither a retry nor
-        a later run that judges the same bucket again can send it twice. Each ``kind`` is written
-        as a table of its own, so the report and the monitor may run at the same time.
+        a later run that judges the same bucket again can send it twice.
         """
-        folder = f"{self.folder}/outbox/kind={kind}"
-        table = Table(texts.sparkSession, folder, TEXT_SCHEMA, ("day",))
-        rows = texts.withColumns({"channel": F.lit(self.channel), "day": utc_date("ts")})
-        table.insert_missing(rows, ("subject", "ts", "channel"))
+        self._texts(texts.sparkSession, kind).insert_missing(self._addressed(texts), _TEXT_KEY)
 
     def store_charts(self, points: DataFrame) -> None:
         """Store all charts of each ``run_id`` in ``points``, in place of an earlier try's."""
         rows = points.withColumn("channel", F.lit(self.channel))
         self.charts(points.sparkSession).replace_partitions(rows)
+
+    def _texts(self, spark: SparkSession, kind: str) -> Table:
+        """Each kind is written as a table of its own, so report and monitor may run side by side."""
+        return Table(spark, f"{self.folder}/outbox/kind={kind}", TEXT_SCHEMA, ("day",))
+
+    def _addressed(self, texts: DataFrame) -> DataFrame:
+        return texts.withColumns({"channel": F.lit(self.channel), "day": utc_date("ts")})

@@ -104,14 +104,16 @@ class SnapshotTable:
         before = self.snapshot()
         if before.version == 0 and batch is None:
             self._publish(before, self._write(changes), batch)
-            return
-        # A replayed batch must still be computed: that is what rebuilds the stream's state.
-        with staged(changes, self.spark) as rows:
-            replayed = batch is not None and batch <= before.last_batch
-            if not replayed and (touched := self.partitions_of(rows)):
-                written = self._write(combine(self._read(before, touched), rows))
-                kept = {name: before.folders[name] for name in before.folders.keys() - touched}
-                self._publish(before, kept | written, batch)
+        elif batch is None or batch > before.last_batch:
+            with staged(changes, self.spark) as rows:
+                if touched := self.partitions_of(rows):
+                    self.replace(touched, combine(self._read(before, touched), rows), batch)
+
+    def replace(self, partitions: Sequence[str], rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows``, which may be computed from them, the whole content of ``partitions``."""
+        before = self.snapshot()
+        kept = {name: before.folders[name] for name in before.folders.keys() - partitions}
+        self._publish(before, kept | self._write(rows), batch)
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use.

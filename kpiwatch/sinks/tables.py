@@ -53,18 +53,21 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. Stored rows never change.
+    def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows, less the partitions and files that cannot hold a key of ``rows``.
 
-        A key must always fall in the same, non-null partition. ``rows`` is read twice, first to
-        rule out the partitions and files that cannot hold any of its keys.
+        A key must always fall in the same, non-null partition.
         """
-        if Folder(self.spark, self.path).exists():
-            reach = F.collect_set(self.partition_by[0]), F.min(keys[0]), F.max(keys[0])
-            partitions, least, greatest = rows.agg(*reach).first()
-            stored = self.read(partitions).where(F.col(keys[0]).between(least, greatest))
-            rows = rows.join(stored, list(keys), "left_anti")
-        self._writer(rows).parquet(self.path, mode="append")
+        if not Folder(self.spark, self.path).exists():
+            return no_rows(self.spark, self.schema)
+        reach = F.collect_set(self.partition_by[0]), F.min(keys[0]), F.max(keys[0])
+        partitions, least, greatest = rows.agg(*reach).first()
+        return self.read(partitions).where(F.col(keys[0]).between(least, greatest))
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose key is not stored yet. They are read twice; stored rows never change."""
+        missing = rows.join(self.near(rows, keys), list(keys), "left_anti")
+        self._writer(missing).parquet(self.path, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.

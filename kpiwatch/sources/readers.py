@@ -14,6 +14,8 @@ from kpiwatch.clock import Span
 from kpiwatch.sources.formats import READ_OPTIONS
 from kpiwatch.sources.schemas import conform
 
+BATCH_BYTES = 64 * 1024**3
+
 
 @dataclass(frozen=True)
 class Source:
@@ -46,8 +48,13 @@ class Source:
         return rows.where(span.holds()) if span else rows
 
     def stream(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The declared columns of the rows present now and of all that arrive later."""
+        """The declared columns of the rows present now and of all that arrive later.
+
+        A backlog is read in batches of bounded size, unless ``options`` set another bound.
+        """
         reader = spark.readStream.options(**self._options())
+        if not any(name.lower().endswith("pertrigger") for name in self.options):
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         if self.format == "table":
             return self._conform(reader.table(self.location), schema)
         stored_schema = self._load(spark, schema).schema

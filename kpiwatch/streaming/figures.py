@@ -17,27 +17,21 @@ from kpiwatch.operators.activity import identified
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.logs import Logs, both_logs
 from kpiwatch.streaming.job import StreamJob
-from kpiwatch.streaming.running import RunningFigures, forget_after
+from kpiwatch.streaming.running import RunningFigures
 
 
 class _PeriodFigures(StreamJob):
-    """Figures per period of length ``step``.
-
-    By default a row counts however late it is, which takes a small row of state per period and
-    user for good. With a ``horizon`` that state is bounded, and rows later than it are ignored.
-    """
+    """Figures per period of length ``step``, in which a row counts however late it is."""
 
     step: timedelta
 
-    def __init__(
-        self, spark: SparkSession, logs: Logs, folder: str, horizon: timedelta | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, logs: Logs, folder: str) -> None:
         super().__init__(spark, folder)
-        self.logs, self.horizon = logs, horizon
+        self.logs = logs
         audiences, counts = self._audiences(), self._counts()
         schema = ", ".join(["ts timestamp", *[f"{name} long" for name in (*audiences, *counts)]])
         self.table = SnapshotTable(spark, f"{folder}/figures", schema, ("ts",), utc_date("ts"))
-        self._figures = RunningFigures(self.table, counts, audiences)
+        self._figures = RunningFigures(self.table, f"{folder}/members", counts, audiences)
 
     @abstractmethod
     def _audiences(self) -> Mapping[str, Column]:
@@ -47,19 +41,15 @@ class _PeriodFigures(StreamJob):
     def _counts(self) -> Mapping[str, Column]:
         """See ``RunningFigures``."""
 
-    def _rows(self) -> DataFrame:
+    def stream(self) -> DataFrame:
         return self._follow(FEED)
 
     def _follow(self, service: str) -> DataFrame:
-        log = self.logs.stream(self.spark, service, ["ingested_at"] if self.horizon else [])
-        rows = log.dropna(subset="time").withColumn("ts", bucket_start("time", self.step))
-        return forget_after(rows, self.step + self.horizon) if self.horizon else rows
-
-    def stream(self) -> DataFrame:
-        return self._figures.track(self._rows())
+        rows = self.logs.stream(self.spark, service).dropna(subset="time").drop("source")
+        return rows.withColumn("ts", bucket_start("time", self.step))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.store(batch, batch_id)
+        self._figures.add(batch, batch_id)
 
 
 class FeedBucketStream(_PeriodFigures):
@@ -102,7 +92,7 @@ class ServiceShareStream(_PeriodFigures):
 
     step = HOUR
 
-    def _rows(self) -> DataFrame:
+    def stream(self) -> DataFrame:
         return identified(both_logs(*map(self._follow, SERVICES)))
 
     def _audiences(self) -> Mapping[str, Column]:

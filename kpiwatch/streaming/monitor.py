@@ -2,44 +2,49 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, EPOCH, QUARTER_HOUR, Span, from_micros, start_of
+from kpiwatch.clock import DAY, EPOCH, MINUTE, QUARTER_HOUR, Span, from_micros, start_of
 from kpiwatch.domain import SERVICES
 from kpiwatch.functions import measures, timegrid
+from kpiwatch.functions.columns import union_all
 from kpiwatch.operators.activity import bucketed
-from kpiwatch.operators.alerts import alert_messages
-from kpiwatch.operators.charts import alert_points
-from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, latest
-from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS
+from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides, latest
+from kpiwatch.operators.layout import Whole
+from kpiwatch.operators.monitoring import BUCKET_FIGURES, LOOKBACK_DAYS, require_monitored
 from kpiwatch.operators.replay import judge_runs
-from kpiwatch.runtime import staged
-from kpiwatch.sinks.delivery import ALERT, Destination
+from kpiwatch.plans.monitor import deliver_alerts
+from kpiwatch.sinks.delivery import Destination
+from kpiwatch.sinks.records import recorded
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.logs import Logs, both_logs
 from kpiwatch.streaming.job import StreamJob
-from kpiwatch.streaming.running import RunningFigures, forget_after
+from kpiwatch.streaming.running import RunningFigures
+
+DEFAULT_WAIT = 2 * MINUTE
 
 _INCREMENT_SCHEMA = "service string, ts timestamp, visible_at timestamp, " + ", ".join(
     f"{name} long" for name in BUCKET_FIGURES
 )
 _VERDICT_SCHEMA = (
-    "checked_at timestamp, metric string, ts timestamp, value double, expected double, score int"
+    "checked_at timestamp, metric string, ts timestamp, value double, filled boolean, "
+    "expected double, score int"
 )
 
 
 class MonitorStream(StreamJob):
     """Checks the nine metrics every quarter hour from ``first_check``, through ``last_check``.
 
-    Each log must come in order of ``ingested_at``. A check sees exactly the rows that arrived
-    before it, and is made as soon as both logs have moved past it. The stream stores what each
-    bucket gained before each check, so neither batching nor one log running ahead can change a
-    verdict. State is dropped when its bucket has left the lookback.
+    Each log must come in order of ``ingested_at``. A check sees the rows that arrived before it.
+    It is made once both logs have moved past it, and in ``follow`` at the latest when the clock is
+    ``wait`` past it, so a silent log holds nothing up. The job stores what each bucket gained
+    before each check, so neither batching nor one log running ahead can change a verdict.
 
-    With ``fill_gaps`` an empty bucket counts as zero. Without ``with_charts`` only texts are sent.
+    With ``fill_gaps`` an empty bucket counts as zero, which lets silence itself raise alerts.
     """
 
     def __init__(
@@ -52,12 +57,14 @@ class MonitorStream(StreamJob):
         last_check: datetime | None = None,
         *,
         settings: DetectorSettings = DEFAULTS,
+        overrides: Overrides | None = None,
         fill_gaps: bool = False,
-        with_charts: bool = True,
+        wait: timedelta = DEFAULT_WAIT,
     ) -> None:
         super().__init__(spark, folder)
+        require_monitored(overrides or ())
         self.logs, self.destination, self.settings = logs, destination, settings
-        self.fill_gaps, self.with_charts = fill_gaps, with_charts
+        self.overrides, self.fill_gaps, self.wait = overrides, fill_gaps, wait
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
         self.increments = SnapshotTable(
@@ -75,74 +82,88 @@ class MonitorStream(StreamJob):
             timegrid.utc_date("checked_at"),
         )
         self._figures = RunningFigures(
-            self.increments, measures.bucket_counts(), {"users": F.lit(True)}, arrival="visible_at"
+            self.increments,
+            f"{folder}/members",
+            measures.bucket_counts(),
+            {"users": F.lit(True)},
+            arrival="visible_at",
         )
 
+    def follow(self, clock: Iterable[datetime]) -> None:
+        """Run the job: at every tick of ``clock``, read what has arrived and make the due checks.
+
+        It ends with the ticks, or after ``last_check``.
+        """
+        for now in clock:
+            self.catch_up()
+            due = start_of(now - self.wait, QUARTER_HOUR)
+            self._check_through(due)
+            if self.last_check and due >= self.last_check:
+                return
+
     def stream(self) -> DataFrame:
-        next_check = F.greatest(timegrid.bucket_end("ingested_at"), F.lit(self.first_check))
-        events = both_logs(*map(self._follow, SERVICES))
-        return self._figures.track(events.withColumn("visible_at", next_check))
+        return both_logs(*map(self._arrivals, SERVICES))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.store(batch, batch_id)
-        due = self._next_check()
-        services = self._history(due).groupBy("service")
+        self._figures.add(batch, batch_id)
+        services = self._history(self._next_check()).groupBy("service")
         awaited = services.agg(F.unix_micros(F.max("visible_at")).alias("check")).collect()
         if len(awaited) == len(SERVICES):
-            self._check(due, from_micros(min(row["check"] for row in awaited)) - QUARTER_HOUR)
-
-    def check_through(self, clock: datetime) -> None:
-        """Make the checks due by ``clock`` without waiting for the logs to move past them.
-
-        For when a log has ended or gone silent. Call it while the stream is stopped.
-        """
-        self._check(self._next_check(), start_of(clock, QUARTER_HOUR))
+            self._check_through(from_micros(min(row["check"] for row in awaited)) - QUARTER_HOUR)
 
     def read(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _follow(self, service: str) -> DataFrame:
-        days = LOOKBACK_DAYS[service]
-        log = self.logs.stream(self.spark, service, ["ingested_at"])
-        needed = log.where(F.col("time") >= Span.lookback(self.first_check, days).start)
-        return forget_after(bucketed(needed), (days + 1) * DAY)
+    def _arrivals(self, service: str) -> DataFrame:
+        """The rows that are still within the lookback of the first check to see them."""
+        log = self.logs.stream(self.spark, service, ["ingested_at"]).drop("source")
+        visible_at = F.greatest(timegrid.bucket_end("ingested_at"), F.lit(self.first_check))
+        oldest = F.date_sub(timegrid.utc_date(visible_at), LOOKBACK_DAYS[service])
+        needed = log.where(timegrid.utc_date("time") >= oldest)
+        return bucketed(needed).withColumn("visible_at", visible_at)
 
     def _next_check(self) -> datetime:
-        days = self.verdicts.partitions()
-        if not days:
-            return self.first_check
-        newest = self.verdicts.read(days[-1:]).agg(F.unix_micros(F.max("checked_at")))
-        return from_micros(newest.first()[0]) + QUARTER_HOUR
+        """The verdicts' last batch is the number of the last check made."""
+        following = self.verdicts.snapshot().last_batch + 1
+        return max(self.first_check, EPOCH + following * QUARTER_HOUR)
 
     def _history(self, check: datetime) -> DataFrame:
         oldest = Span.lookback(check, max(LOOKBACK_DAYS.values())).first_day.isoformat()
         return self.increments.read([day for day in self.increments.partitions() if day >= oldest])
 
-    def _check(self, first: datetime, last: datetime) -> None:
-        """Verdicts are stored last: until they are, a restart repeats the checks."""
+    def _check_through(self, last: datetime) -> None:
+        """Make all open checks up to ``last``, at most a day of them at a time.
+
+        Verdicts are stored last. Until they are, a restart delivers the same record again.
+        """
         last = min(last, self.last_check or last)
-        if last < first:
-            return
-        start, end = ((check - EPOCH) // QUARTER_HOUR for check in (first, last))
-        runs = self.spark.range(start, end + 1).select(
-            timegrid.numbered_bucket("id").alias("started_at")
-        )
-        judged = judge_runs(self._history(first), runs, self.settings, self.fill_gaps)
-        recent = (
-            latest(judged, self.settings.chart_points if self.with_charts else 1)
+        while (first := self._next_check()) <= last:
+            checks = Span(first, min(first + DAY, last + QUARTER_HOUR))
+            points = recorded(self._judge(checks), f"{self.folder}/checks/{first:%Y%m%dT%H%M}")
+            deliver_alerts(_of_first_alerts(points), self.destination)
+
+            day, number = self.verdicts.partition.cast("string"), timegrid.bucket_number("checked_at")
+            days, made = points.agg(F.collect_set(day), F.max(number)).first()
+            verdicts = union_all([self.verdicts.read(days), latest(points)])
+            self.verdicts.replace(days, verdicts, made or (first - EPOCH) // QUARTER_HOUR)
+
+    def _judge(self, checks: Span) -> DataFrame:
+        """The last point of each check and metric, and the recent ones too if it scores."""
+        numbers = ((moment - EPOCH) // QUARTER_HOUR for moment in (checks.start, checks.end))
+        runs = self.spark.range(*numbers).select(timegrid.numbered_bucket("id").alias("started_at"))
+        history = self._history(checks.start)
+        recent = judge_runs(history, runs, self.settings, self.overrides, self.fill_gaps)
+        series = Whole(("started_at", "service", "metric"))
+        return (
+            series.totals(recent, {"alerting": F.max_by("flagged", "position")})
+            .where("alerting or position = points")
             .withColumnRenamed("started_at", "checked_at")
             .withColumn("run_id", F.concat(F.lit("monitor-stream-"), F.unix_seconds("checked_at")))
         )
-        with staged(recent, self.spark) as points:
-            alerts = _first_alerts(latest(points))
-            if self.with_charts:
-                history = points.join(alerts, ["run_id", "metric"], "left_semi")
-                self.destination.store_charts(alert_points(history))
-            self.destination.post(alerts.withColumnRenamed("metric", "subject"), ALERT)
-            self.verdicts.upsert(latest(points))
-
-
-def _first_alerts(verdicts: DataFrame) -> DataFrame:
-    """One alert per metric and bucket, from the first check that raised it."""
-    turn = F.row_number().over(Window.partitionBy("metric", "ts").orderBy("checked_at"))
-    return alert_messages(verdicts).withColumn("turn", turn).where(F.col("turn") == 1)
+
+
+def _of_first_alerts(points: DataFrame) -> DataFrame:
+    """The points of the first check that alerts on each metric and bucket."""
+    alerts = latest(points).where("score > 0").groupBy("metric", "ts")
+    firsts = alerts.agg(F.min("checked_at").alias("checked_at")).drop("ts")
+    return points.join(firsts, firsts.columns, "left_semi")

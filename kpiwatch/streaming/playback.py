@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,19 @@ def cut_evenly(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:
     return cut_at(rows, order, cuts or [])
 
 
-def play(job: StreamJob, deliveries: Mapping[str, Sequence[DataFrame]]) -> None:
-    """Deliver the next part to each of the job's input folders, let the job catch up, and repeat.
-
-    The job stops after every delivery, so each later one is read after a restart.
-    """
-    for turn in range(max(map(len, deliveries.values()))):
-        for folder, parts in deliveries.items():
+def deliveries(parts_by_folder: Mapping[str, Sequence[DataFrame]]) -> Iterator[int]:
+    """Add the next part to each input folder, pause with the number of that turn, and repeat."""
+    for turn in range(max(map(len, parts_by_folder.values()))):
+        for folder, parts in parts_by_folder.items():
             if turn < len(parts):
                 parts[turn].write.parquet(folder, mode="append")
+        yield turn
+
+
+def play(job: StreamJob, parts_by_folder: Mapping[str, Sequence[DataFrame]]) -> None:
+    """Let the job catch up after each delivery.
+
+    The job stops in between, so each later part is read after a restart.
+    """
+    for _ in deliveries(parts_by_folder):
         job.catch_up()

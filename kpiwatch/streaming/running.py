@@ -1,84 +1,78 @@
 """Exact running figures per period from a stream, distinct users included.
 
-Streams cannot count distinct values, and a set of users per period would put a whole audience in
-one row of state. Instead one aggregation keeps two kinds of state row: the running counts of each
-period, and a marker for each period and user. Rows are combined within tasks before the shuffle,
-so a busy account is no burden, and a batch costs time in proportion to its own size only.
+Audiences cannot be added up from batch to batch unless it is known who has been counted. That
+knowledge is kept in a Parquet table laid out by day, not in the stream's state, so the stream has
+no state at all and a row counts however late it is. A batch reads only the periods it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import micros
-from kpiwatch.functions.columns import named
+from kpiwatch.functions.columns import as_map, named, union_all
+from kpiwatch.functions.timegrid import utc_date
+from kpiwatch.runtime import staged
 from kpiwatch.sinks.snapshots import SnapshotTable
+from kpiwatch.sinks.tables import Table
 
 
 @dataclass(frozen=True, eq=False)
 class RunningFigures:
-    """Keeps ``table`` current from rows that have ``user_id`` and the table's keys.
+    """Keeps ``table``, laid out by the day of ``ts``, current from rows with its keys and ``user_id``.
 
     Attributes:
-        counts: Aggregates that can only grow.
+        members_folder: Where the users that have been counted are kept.
+        counts: Aggregates that can be added up.
         audiences: For each count of distinct users, the condition that their rows must meet.
-        arrival: A key of the table that says when rows arrived, and rises from batch to batch. A
-            user then counts only under their first arrival in the period.
+        arrival: A key of the table that says when rows arrived. A user then counts only under
+            their first arrival in the period.
     """
 
     table: SnapshotTable
+    members_folder: str
     counts: Mapping[str, Column]
     audiences: Mapping[str, Column]
     arrival: str | None = None
 
-    def track(self, rows: DataFrame) -> DataFrame:
-        """The stream of changed state rows; each audience is a flag for users new to it."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch to the figures, unless it is in them already."""
+        if batch_id <= self.table.snapshot().last_batch:
+            return
+        belongs = {name: F.bool_or(condition) for name, condition in self.audiences.items()}
+        by_user = rows.groupBy(*self.table.keys, "user_id").agg(*named({**self.counts, **belongs}))
+        with staged(by_user, self.table.spark) as by_user:
+            if days := self.table.partitions_of(by_user):
+                gains = {name: (F.col("audience") == name).cast("long") for name in self.audiences}
+                newcomers = self._enrol(by_user, days, batch_id).withColumns(gains)
+                parts = union_all([self.table.read(days), by_user.drop(*belongs), newcomers])
+                totals = {name: F.zeroifnull(F.sum(name)) for name in (*gains, *self.counts)}
+                figures = parts.groupBy(*self.table.keys).agg(*named(totals))
+                self.table.replace(days, figures, batch_id)
+
+    def _enrol(self, by_user: DataFrame, days: list[str], batch_id: int) -> DataFrame:
+        """Store and return the users that no earlier batch had in that period and audience.
+
+        A batch has partitions of its own, which its replay writes anew.
+        """
         period = [key for key in self.table.keys if key != self.arrival]
-        # In a stream this is the time of the batch, and it is the same when a batch is replayed.
-        this_batch = F.current_timestamp()
-
-        def only_batch(belongs: Column) -> Column:
-            seen = F.when(belongs, F.col("batch"))
-            return F.when(F.min(seen) == F.max(seen), F.min(seen))
-
-        figures = {name: only_batch(belongs) for name, belongs in self.audiences.items()}
-        figures |= self.counts
-        if self.arrival:
-            figures[self.arrival] = F.min(self.arrival)
-        levels = [[*period, "user_id"], [*period, "tally"]]
-        tally = F.col(self.arrival) if self.arrival else F.lit(True)
-        return (
-            rows.withColumns({"tally": tally, "batch": this_batch})
-            .groupingSets(levels, *period, "user_id", "tally")
-            .agg(*named(figures))
-            .withColumns({name: F.col(name) == this_batch for name in self.audiences})
+        member = [*period, "audience", "user_id"]
+        audiences = F.explode(as_map({name: name for name in self.audiences}))
+        seen = (
+            by_user.select(*self.table.keys, "user_id", audiences.alias("audience", "belongs"))
+            .where("belongs and user_id is not null")
+            .drop("belongs")
         )
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        """Add a batch's new users to the stored audiences, and take over its counts."""
-        of_user, of_tally = F.col("user_id").isNotNull(), F.col("tally").isNotNull()
-        figures = {name: F.count_if(of_user & F.col(name)) for name in self.audiences}
-        figures |= {name: F.max(F.when(of_tally, F.col(name))) for name in self.counts}
-        changes = changed.groupBy(*self.table.keys).agg(*named(figures))
-        self.table.merge(changes, self._add, batch_id)
-
-    def _add(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        figures = {name: F.sum(name) for name in self.audiences}
-        figures |= {name: F.max(name) for name in self.counts}
-        return stored.unionByName(changes).groupBy(*self.table.keys).agg(*named(figures))
-
-
-def forget_after(rows: DataFrame, horizon: timedelta) -> DataFrame:
-    """Let Spark drop the state of a period ``ts``, and rows for it, once it is ``horizon`` old.
-
-    Rows dated after their own arrival bypass the watermark. Otherwise one device with a wrong
-    clock would make every honest row look too old.
-    """
-    plausible = F.col("ts") <= F.col("ingested_at")
-    watched = rows.where(plausible).withWatermark("ts", f"{micros(horizon)} microseconds")
-    return watched.unionByName(rows.where(~plausible))
+        if self.arrival:
+            seen = seen.groupBy(*member).agg(F.min(self.arrival).alias(self.arrival))
+        seen = seen.withColumns({"day": utc_date("ts"), "batch": F.lit(batch_id).cast("long")})
+
+        schema = seen.schema.toNullable().toDDL()
+        members = Table(self.table.spark, self.members_folder, schema, ("day", "batch"))
+        earlier = members.read(days).where(F.col("batch") < batch_id)
+        counted = earlier.join(by_user.select(*period).distinct(), period, "left_semi")
+        members.replace_partitions(seen.join(counted, member, "left_anti"))
+        return members.read(days).where(F.col("batch") == batch_id)

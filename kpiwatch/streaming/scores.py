@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kpiwatch.clock import DAY, MINUTE, micros
-from kpiwatch.operators.backtest import judge_in_turn
-from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
+from kpiwatch.clock import DAY
+from kpiwatch.functions.timegrid import bucket_start, shifted, utc_date
+from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, judge, latest
+from kpiwatch.operators.layout import by_length
 from kpiwatch.operators.series import with_finite_values
+from kpiwatch.runtime import broadcast_if_small, staged, transient_tables
 from kpiwatch.sinks.snapshots import SnapshotTable, hash_shard
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import METRIC_POINTS
 from kpiwatch.streaming.job import StreamJob
 
-_DAY, _MINUTE = micros(DAY), micros(MINUTE)
-_POINT = np.dtype([("ts", "<i8"), ("value", "<f8")])
+_POINT = ("metric", "ts")
 
 
 class SeriesScoreStream(StreamJob):
     """Judges a metric's latest point anew whenever any of its points arrives.
 
-    A metric's state is its points since midnight ``days`` days before the latest, 16 bytes each.
+    The stream has no state. Each metric's points since midnight ``days`` days before its latest
+    lie in the table ``history``, of which a batch rewrites only the days that gain or lose points.
     Older points are forgotten, and do not return when they are sent again.
     """
 
@@ -42,6 +40,9 @@ class SeriesScoreStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.points, self.settings, self.days = points, settings, days
+        self.history = SnapshotTable(
+            spark, f"{folder}/history", METRIC_POINTS.toDDL(), _POINT, utc_date("ts")
+        )
         self.verdicts = SnapshotTable(
             spark,
             f"{folder}/verdicts",
@@ -51,63 +52,35 @@ class SeriesScoreStream(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        settings, days = self.settings, self.days
-
-        def update(key: tuple, parcels: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-            kept = _remember(state, parcels, days)
-            ts, value = kept[-1]
-            latest = {"metric": key[0], "ts": ts, "value": value, "points": len(kept)}
-            yield pd.DataFrame([latest | {"score": _score(kept["ts"], kept["value"], settings)}])
-
-        points = with_finite_values(self.points.stream(self.spark, METRIC_POINTS))
-        return (
-            points.withColumn("ts", F.unix_micros("ts"))
-            .mapInPandas(_pack, "metric string, points binary")
-            .groupBy("metric")
-            .applyInPandasWithState(
-                update,
-                "metric string, ts long, value double, points long, score int",
-                "points binary",
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
-            )
-            .withColumn("ts", F.timestamp_micros("ts"))
-        )
+        return with_finite_values(self.points.stream(self.spark, METRIC_POINTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.verdicts.upsert(batch, batch_id)
+        distinct = batch.dropDuplicates(list(_POINT))
+        with transient_tables(self.spark), staged(distinct, self.spark) as arrived:
+            touched = broadcast_if_small(self._lookbacks(arrived))
+            self._remember(arrived, touched)
+            series = self.history.read().join(touched, "metric", "left_semi")
+            judged = by_length(series, partial(judge, settings=self.settings))
+            self.verdicts.upsert(latest(judged), batch_id)
 
     def read(self) -> DataFrame:
         return self.verdicts.read()
 
+    def _lookbacks(self, arrived: DataFrame) -> DataFrame:
+        """Each metric of the batch, and ``since`` when its points are now kept."""
+        newest = arrived.groupBy("metric").agg(F.max("ts").alias("newest"))
+        since = shifted(bucket_start(F.greatest("newest", "ts"), DAY), -self.days * DAY)
+        with_verdict = newest.join(self.verdicts.read(), "metric", "left")
+        return with_verdict.select("metric", since.alias("since"))
+
+    def _remember(self, arrived: DataFrame, lookbacks: DataFrame) -> None:
+        """Add the new points and forget the old. Doing so twice changes nothing."""
+
+        def placed(points: DataFrame) -> DataFrame:
+            return points.join(lookbacks, "metric", "left")
 
-def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Combine a metric's distinct points into one row before the shuffle."""
-    for batch in batches:
-        points = np.rec.fromarrays([batch["ts"], batch["value"]], _POINT).view(np.ndarray)
-        # Not grouped by pandas, which confuses names that differ only after a NUL character.
-        places = defaultdict(dict)
-        for place, (metric, ts) in enumerate(zip(batch["metric"].tolist(), batch["ts"].tolist())):
-            places[metric][ts] = place
-        parcels = [(metric, points[list(at.values())].tobytes()) for metric, at in places.items()]
-        yield pd.DataFrame(parcels, columns=["metric", "points"])
-
-
-def _remember(state: GroupState, parcels: Iterable[pd.DataFrame], days: int) -> np.ndarray:
-    """Merge new points into the state, and return what it then holds in time order."""
-    (packed,) = state.getOption or (b"",)
-    for some in parcels:
-        points = np.frombuffer(b"".join([packed, *some["points"]]), _POINT)
-        times, firsts = np.unique(points["ts"], return_index=True)
-        packed = points[firsts[times >= (times[-1] // _DAY - days) * _DAY]].tobytes()
-    state.update((packed,))
-    return np.frombuffer(packed, _POINT)
-
-
-def _score(times: np.ndarray, values: np.ndarray, settings: DetectorSettings) -> int:
-    window, known = np.ones(min(settings.period, len(values))), ~np.isnan(values)
-    total, count = (np.convolve(x, window)[: len(x)] for x in (np.nan_to_num(values), known))
-    trend = total / np.where(count >= settings.needed_values, count, np.nan)
-    slots = times % _DAY // _MINUTE
-    _, scores = judge_in_turn(values - trend, slots, len(values) - 1, settings)
-    return scores[0]
+        too_old = F.coalesce(F.col("ts") < F.col("since"), F.lit(False))
+        fresh, expired = placed(arrived).where(~too_old), placed(self.history.read()).where(too_old)
+        if days := self.history.partitions_of(fresh.unionByName(expired)):
+            kept = placed(self.history.read(days)).where(~too_old).unionByName(fresh)
+            self.history.replace(days, kept.dropDuplicates(list(_POINT)))

@@ -19,22 +19,27 @@ def test_report(spark, logs, destination):
 def test_monitor_takes_detector_settings(spark, tmp_path, destination, capsys):
     logs = write_logs(tmp_path, *logs_with_surge())
     wide_band = ["--as-of", "2024-01-10 11:07", "--sigma-k", "1000"]
-    main(["monitor", *options(logs, destination), *wide_band], spark)
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"views": {"sigma_k": 2}}')
+    main(["monitor", *options(logs, destination), *wide_band, "--rules", str(rules)], spark)
     assert "messages_android" in capsys.readouterr().out
-    assert set(rows_of(destination.outbox(spark).read(), "score")) == {(1,)}
+    assert rows_of(destination.outbox(spark).read(), "subject", "score") == [
+        ("actions_ios", 1),
+        ("views", 2),
+    ]
 
 
 def test_follow_once(spark, tmp_path, destination):
     logs = write_logs(tmp_path, *logs_with_surge())
     write_logs(tmp_path, [view(CLOCK, 1)], [message(CLOCK, 1)])
     stream = ["--state", str(tmp_path / "state"), "--since", "2024-01-10 10:30", "--once"]
-    main(["follow", *options(logs, destination), *stream], spark)
+    main(["follow", *options(logs, destination), *stream, "--through", CLOCK.isoformat()], spark)
     assert rows_of(destination.outbox(spark).read(), "subject") == [("actions_ios",), ("views",)]
 
 
 def test_follow_alerts_on_logs_that_have_gone_silent(spark, tmp_path, destination):
     logs = write_logs(tmp_path, *logs_with_surge())
-    stream = ["--state", str(tmp_path / "state"), "--once", "--fill-gaps"]
+    stream = ["--state", str(tmp_path / "state"), "--fill-gaps"]
     checks = ["--since", "2024-01-10 11:15", "--through", "2024-01-10 11:20"]
     main(["follow", *options(logs, destination), *stream, *checks], spark)
     audiences = destination.outbox(spark).read().where("subject LIKE '%users'")
@@ -54,6 +59,11 @@ def test_query_at_another_clock(spark, data_dir, tmp_path):
     assert spark.read.parquet(result).count() == 3
 
 
+def test_query_runs_as_of_now_unless_told_otherwise(spark, data_dir, tmp_path):
+    main(["query", "feed_daily", "--data", data_dir, "--to", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).where("year(event_date) < 2026").isEmpty()
+
+
 def test_query_without_a_clock_refuses_one(spark, data_dir):
     with pytest.raises(SystemExit, match="takes no --as-of"):
         main(["query", "day_over_day", "--data", data_dir, "--as-of", "2025-03-04"], spark)

@@ -4,10 +4,10 @@ import pytest
 
 from kpiwatch.clock import HOUR, QUARTER_HOUR
 from kpiwatch.operators.detector import DetectorSettings
-from kpiwatch.plans.monitor import check_metrics, run_monitor
+from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.plans.report import run_daily_report
 from kpiwatch.sinks.delivery import Destination
-from tests.helpers import Stopped, rows_of, stop, write_logs
+from tests.helpers import Stopped, rows_of, stop, tables_left, write_logs
 from tests.small_logs import CLOCK, LAST_BUCKET, logs_with_surge, view
 
 SURGING = ["actions_ios", "views"]
@@ -57,10 +57,59 @@ def test_stale_bucket_is_judged_again_but_not_alerted_again(spark, logs, destina
     later = run_monitor(spark, CLOCK + QUARTER_HOUR, logs, destination)
     assert set(rows_of(later.where("score > 0"), "ts")) == {(LAST_BUCKET,)}
     assert alerts(spark, destination) == before
+    for table in (destination.charts(spark), destination.manifest(spark)):
+        assert set(rows_of(table.read(), "run_id")) == {("monitor-20240110T1100",)}
 
 
-def test_total_outage_scores_once_gaps_are_filled(spark, logs):
-    verdicts = check_metrics(spark, CLOCK + QUARTER_HOUR, logs, fill_gaps=True).verdicts()
+@pytest.mark.parametrize("failing_step", ["post", "manifest"])
+def test_retry_after_late_rows_delivers_the_first_try(
+    spark, logs, destination, tmp_path, monkeypatch, failing_step
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Destination, failing_step, stop)
+        run_monitor(spark, CLOCK, logs, destination)
+    write_logs(tmp_path, [view(LAST_BUCKET, user, CLOCK) for user in range(10, 40)])
+    with tables_left(spark) as left:
+        run_monitor(spark, CLOCK, logs, destination)
+
+    judged = [("actions_ios", 51.0), ("views", 52.0)]
+    assert rows_of(destination.outbox(spark).read(), "subject", "value") == judged
+    charted = destination.charts(spark).read().where("series = 'value'")
+    assert rows_of(charted.groupBy("subject").max("y")) == judged
+    assert rows_of(destination.manifest(spark).read(), "part", "position", "item", "points") == [
+        (metric, *item)
+        for metric in SURGING
+        for item in [(1, "text", None), (2, "forecast", 1440), (3, "residual", 1440)]
+    ]
+    assert not left
+
+
+def test_ctr_alone_can_be_scored_after_a_bucket_without_views(spark, tmp_path):
+    def like(time):
+        return (time, 1, "like", "iOS", "ads", time)
+
+    feed, messages = logs_with_surge()
+    viewless = LAST_BUCKET - HOUR
+    feed = [row for row in feed if row[0] != viewless] + [like(viewless), *[like(LAST_BUCKET)] * 26]
+    logs = write_logs(tmp_path, feed, messages)
+
+    def scores(name, overrides):
+        to = Destination(str(tmp_path / name))
+        verdicts = run_monitor(spark, CLOCK, logs, to, overrides=overrides)
+        return {row[0]: row[1:] for row in rows_of(verdicts, "metric", "score", "expected")}
+
+    plain, tuned = scores("plain", {}), scores("tuned", {"ctr": DetectorSettings(min_periods=48)})
+    assert (plain.pop("ctr"), tuned.pop("ctr")[0]) == ((0, None), 2)
+    assert plain == tuned and len(tuned) == 8
+
+
+def test_settings_for_a_mistyped_metric_are_refused(spark, logs, destination):
+    with pytest.raises(ValueError, match="no such metric: CTR"):
+        run_monitor(spark, CLOCK, logs, destination, overrides={"CTR": DetectorSettings()})
+
+
+def test_total_outage_scores_once_gaps_are_filled(spark, logs, destination):
+    verdicts = run_monitor(spark, CLOCK + QUARTER_HOUR, logs, destination, fill_gaps=True)
     audiences = verdicts.where("metric LIKE '%users'")
     assert rows_of(audiences, "value", "filled", "score") == [(0.0, True, 2)] * 2
 
@@ -70,7 +119,8 @@ def test_rows_that_always_come_late_cause_no_alert_at_equal_age(spark, tmp_path)
     prompt, slow = [view(ts, 1) for ts in buckets], [view(ts, 2, ts + HOUR) for ts in buckets]
     logs = write_logs(tmp_path, prompt + [row for row in slow if row[-1] <= CLOCK])
     for equal_age, score in [(False, 2), (True, 0)]:
-        verdicts = check_metrics(spark, CLOCK, logs, equal_age=equal_age).verdicts()
+        destination = Destination(str(tmp_path / f"out-{equal_age}"))
+        verdicts = run_monitor(spark, CLOCK, logs, destination, equal_age=equal_age)
         assert rows_of(verdicts.where("metric = 'views'"), "value", "score") == [(1.0, score)]
 
 

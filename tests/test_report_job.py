@@ -3,8 +3,8 @@ import pytest
 from kpiwatch.clock import DAY, MINUTE
 from kpiwatch.plans import report
 from kpiwatch.sinks.delivery import Destination
-from tests.helpers import Stopped, at, rows_of, stop, write_logs
-from tests.small_logs import CLOCK
+from tests.helpers import Stopped, at, rows_of, stop, tables_left, write_logs
+from tests.small_logs import CLOCK, view
 
 TEXTS = [
     ("feed", "Feed report for 2024-01-09\nDAU: 2\nLikes: 1\nViews: 3\nCTR: 0.33"),
@@ -30,6 +30,31 @@ def test_stopped_run_is_completed_by_its_retry(spark, logs, destination, monkeyp
     assert charts.count() == charts.select("chart", "series", "x").distinct().count()
 
 
+def test_text_and_charts_agree_when_rows_arrive_between_tries(
+    spark, logs, destination, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Destination, "post", stop)
+        report.run_daily_report(spark, CLOCK, logs, destination)
+    write_logs(tmp_path, [view(at("2024-01-09 12:00"), 7, CLOCK)])
+    with tables_left(spark) as left:
+        report.run_daily_report(spark, CLOCK + 5 * MINUTE, logs, destination)
+    assert rows_of(destination.outbox(spark).read(), "subject", "text") == TEXTS
+    audience = destination.charts(spark).read().where("chart = 'feed_dau'")
+    assert rows_of(audience, "x", "y")[-1] == (at("2024-01-09"), 2.0)
+    assert destination.manifest(spark).read().count() == 2 + 9 and not left
+
+
+def test_missing_text_leaves_its_place_in_the_manifest_free(spark, tmp_path, destination):
+    logs = write_logs(tmp_path, [view(at("2024-01-08 12:00"), 1)])
+    report.run_daily_report(spark, CLOCK, logs, destination)
+    assert rows_of(destination.manifest(spark).read(), "position", "item", "y_label", "legend") == [
+        (2, "feed_dau", "DAU", "dau"),
+        (3, "feed_views_likes", "Actions", "views,likes"),
+        (4, "feed_ctr", "CTR", "ctr"),
+    ]
+
+
 def test_retry_doubles_nothing_and_leaves_other_runs_alone(spark, logs, destination):
     report.run_feed_report(spark, CLOCK - DAY, logs.feed, destination)
     report.run_feed_report(spark, CLOCK, logs.feed, destination)

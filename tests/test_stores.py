@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import Span
 from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.folders import Folder
+from kpiwatch.plans.audience_store import AudienceStore
 from kpiwatch.plans.bucket_store import BucketStore
 from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.kpi_history import KpiHistory
@@ -56,6 +57,15 @@ def test_reloading_a_day_touches_no_other(spark, logs, tmp_path):
     assert "= feed" in pruning and "2024-01-09" in pruning
 
 
+def test_summarising_one_service_or_only_late_rows_keeps_the_rest(spark, tmp_path):
+    noon, store = at("2024-01-09 12:00"), AudienceStore(spark, str(tmp_path / "store"))
+    feed, late = {"feed": [(noon, 1), (noon, 2)]}, {"feed": [(noon, 2), (noon, 4)]}
+    for number, load in enumerate([feed, {"messages": [(noon, 3)]}, late, late]):
+        store.summarise(write_logs(tmp_path / str(number), **load).events(spark))
+    audiences = rows_of(store.audiences(), "scope", "dau_estimate")
+    assert audiences == [("app", 4), ("feed", 3), ("messages", 1)]
+
+
 def test_overlapping_exports_are_stored_once(spark, odd_dir, tmp_path):
     lines = Dataset(spark, odd_dir).table("export_lines")
     tables = ExportTables(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Streams under late rows, wrong clocks, and crashes between storing a batch and recording it."""
 
+import itertools
 from dataclasses import replace
 
 import pytest
@@ -7,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
 from kpiwatch.domain import FEED
+from kpiwatch.folders import Folder
 from kpiwatch.operators.activity import feed_daily
 from kpiwatch.operators.detector import DetectorSettings
+from kpiwatch.operators.layout import TASK_ROWS_SETTING
+from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sources.formats import write_files
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import EXPORT_LINES, METRIC_POINTS
@@ -18,7 +22,17 @@ from kpiwatch.streaming.figures import DailyKpiStream, FeedBucketStream, Service
 from kpiwatch.streaming.monitor import MonitorStream
 from kpiwatch.streaming.scores import SeriesScoreStream
 from tests import odd_tables
-from tests.helpers import add_file, at, rows_of, series_rows, stop, write_logs
+from tests.helpers import (
+    Stopped,
+    add_file,
+    at,
+    rows_of,
+    series_rows,
+    setting,
+    stop,
+    tables_left,
+    write_logs,
+)
 from tests.small_logs import JAN_9, LAST_BUCKET, logs_with_surge, message, view
 
 TEN = at("2024-01-09 10:00")
@@ -66,18 +80,32 @@ def test_user_of_both_services_may_arrive_in_different_batches(spark, tmp_path):
     assert rows_of(job.read()) == [(TEN, 3, 2, 0.6, 1)]
 
 
-def test_horizon_drops_old_state_but_ignores_wrong_clocks(spark, tmp_path):
-    logs = write_logs(tmp_path, [view(TEN - DAY, 1), view(TEN, 1), view(NEXT_YEAR, 1, TEN)])
-    job = FeedBucketStream(spark, logs, str(tmp_path / "job"), horizon=HOUR)
+def test_rows_count_however_late_without_any_stream_state(spark, tmp_path):
+    long_ago = TEN - 400 * DAY
+    logs = write_logs(tmp_path, [view(long_ago, 1), view(TEN, 1), view(NEXT_YEAR, 1, TEN)])
+    job = FeedBucketStream(spark, logs, str(tmp_path / "job"))
     job.catch_up()
-    write_logs(tmp_path, [view(TEN, 2)])
+    write_logs(tmp_path, [view(TEN, 2), view(long_ago, 1, TEN), view(long_ago, 4, TEN)])
+    with tables_left(spark) as left:
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert rows_of(job.read(), "ts", "feed_users", "views") == [
+        (long_ago, 2, 3),
+        (TEN, 2, 2),
+        (NEXT_YEAR, 1, 1),
+    ]
+    assert not query.lastProgress.stateOperators and not left
+
+
+def test_crash_between_members_and_figures_loses_no_user(spark, tmp_path, monkeypatch):
+    job = DailyKpiStream(spark, write_logs(tmp_path, [view(TEN, 1)]), str(tmp_path / "job"))
+    job.catch_up()
+    write_logs(tmp_path, [view(TEN, 1), view(TEN, 2)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(Folder, "publish_text", stop)
+        job.catch_up()
     job.catch_up()
-    write_logs(tmp_path, [view(TEN, 3), view(TEN, 1), view(TEN - DAY, 4, TEN)])
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    assert rows_of(job.read(), "ts", "feed_users") == [(TEN - DAY, 1), (TEN, 3), (NEXT_YEAR, 1)]
-    kept_buckets, kept_users = 2, 4
-    assert query.lastProgress.stateOperators[0].numRowsTotal == kept_buckets + kept_users
+    assert rows_of(job.read(), "dau", "views") == [(2, 3)]
 
 
 def test_bucket_is_written_once_at_its_deadline(spark, tmp_path):
@@ -112,7 +140,7 @@ def test_monitor_waits_for_both_logs_and_alerts_once(spark, tmp_path, destinatio
     crash_and_recover(job)
     assert job.read().count() == 9
 
-    job.check_through(check + QUARTER_HOUR)
+    job.follow([check + QUARTER_HOUR + job.wait])
     views = job.read().where("metric = 'views'")
     assert rows_of(views, "checked_at", "ts", "value", "score") == [
         (check, LAST_BUCKET, 52.0, 2),
@@ -120,8 +148,48 @@ def test_monitor_waits_for_both_logs_and_alerts_once(spark, tmp_path, destinatio
     ]
     outbox = destination.outbox(spark).read()
     assert rows_of(outbox.where("subject = 'views'"), "ts", "value") == [(LAST_BUCKET, 52.0)]
-    charts = destination.charts(spark).read().join(outbox, ["run_id", "subject"], "left_semi")
-    assert charts.count() == outbox.count() * 288 * 10
+    assert destination.charts(spark).read().count() == outbox.count() * 288 * 10
+    assert destination.manifest(spark).read().count() == outbox.count() * 3
+
+
+def test_running_monitor_alerts_on_the_feed_while_the_messenger_is_silent(
+    spark, tmp_path, destination
+):
+    feed, messages = logs_with_surge()
+    check = LAST_BUCKET + QUARTER_HOUR
+    logs = write_logs(tmp_path, feed, [row for row in messages if row[0] < check - 3 * HOUR])
+    job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, check, wait=5 * MINUTE)
+
+    def clock():
+        yield check + 4 * MINUTE
+        assert job.read().isEmpty()
+        yield check + 5 * MINUTE
+
+    job.follow(clock())
+    assert job.read().count() == 9
+    assert rows_of(destination.outbox(spark).read(), "subject") == [("actions_ios",), ("views",)]
+
+
+def test_running_monitor_alerts_on_a_total_outage(spark, tmp_path, destination):
+    logs, check = write_logs(tmp_path, *logs_with_surge()), LAST_BUCKET + 2 * QUARTER_HOUR
+    job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, check, check, fill_gaps=True)
+    job.follow(check + minutes * 2 * MINUTE for minutes in itertools.count())
+    audiences = destination.outbox(spark).read().where("subject LIKE '%users'")
+    assert rows_of(audiences, "ts", "value") == [(check - QUARTER_HOUR, 0.0)] * 2
+
+
+def test_restarted_monitor_delivers_the_check_as_first_made(
+    spark, tmp_path, destination, monkeypatch
+):
+    logs, check = write_logs(tmp_path, *logs_with_surge()), LAST_BUCKET + QUARTER_HOUR
+    job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, check)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Destination, "post", stop)
+        job.follow([check + job.wait])
+    write_logs(tmp_path, [view(LAST_BUCKET, 1)])
+    job.follow([check + QUARTER_HOUR + job.wait])
+    assert rows_of(job.read().where("metric = 'views'"), "value") == [(52.0,), (53.0,)]
+    assert rows_of(destination.outbox(spark).read(), "value") == [(51.0,), (52.0,)]
 
 
 def test_series_forget_old_points_and_take_in_late_ones(spark, tmp_path):
@@ -139,6 +207,16 @@ def test_series_forget_old_points_and_take_in_late_ones(spark, tmp_path):
     add_file(inbox, rows, METRIC_POINTS)
     job.catch_up()
     assert rows_of(job.read().where("metric = 'm'")) == [(*rows[-1], 16, 2)]
+    assert rows_of(job.history.read().where("metric = 'm'")) == rows[4:]
+
+
+def test_long_series_in_a_stream_is_split_and_leaves_no_table(spark, tmp_path):
+    rows, inbox = series_rows([5] * 299 + [50]), tmp_path / "points"
+    add_file(inbox, rows, METRIC_POINTS)
+    job = SeriesScoreStream(spark, Source(str(inbox)), str(tmp_path / "job"))
+    with setting(spark, TASK_ROWS_SETTING, 100), tables_left(spark) as left:
+        job.catch_up()
+    assert (rows_of(job.read()), left) == ([(*rows[-1], 300, 2)], [])
 
 
 def test_export_tally_survives_a_crash(spark, tmp_path):
