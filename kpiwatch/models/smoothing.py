@@ -1,24 +1,33 @@
-"""Exponential smoothing with a level and an additive daily season."""
+"""Exponential smoothing with a level and an additive daily season.
+
+Every step needs the one before, so NumPy takes one step for many lanes at once. An ordinary series
+is one lane. A step is linear in the state, so a long series is cut into blocks, each of which is
+reduced to a matrix in a task of its own; only the matrices then meet.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
-from statistics import fmean
+from functools import partial, reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.clock import QUARTER_HOUR, micros
 from kpiwatch.functions.timegrid import minute_of_day
-from kpiwatch.operators.layout import PER_METRIC, Layout
+from kpiwatch.operators.arrays import per_group
+from kpiwatch.operators.layout import PER_METRIC, Layout, Split, task_rows
 from kpiwatch.operators.series import valued
 
+Rates = tuple[float, float]
+
 _STATE = "last_ts long, level double, slots array<int>, seasons array<double>"
-_STATES_PER_BATCH = 1000
+_STATE_CELLS = 4_000_000
 
 
 def smoothed_forecast(
@@ -32,48 +41,104 @@ def smoothed_forecast(
     """``forecast`` for the ``horizon`` quarter hours after the last value of each series.
 
     The level starts as the mean of the first ``warm_up`` values, and shorter series are left out.
-    Each point's error then moves the level and the season of its time of day by the two rates.
-
-    Every step needs the one before, so Spark sorts the points and a task walks through them. It
-    holds only the level and the seasons, never a whole series.
+    The first point at a time of day sets its season. Each later point's error moves the level and
+    that season by the two rates.
     """
-    keys = layout.keys
-    schema = StructType(points.select(*keys).schema.fields + StructType.fromDDL(_STATE).fields)
-
-    def smooth(series: Iterator[tuple]) -> tuple | None:
-        opening = list(islice(series, warm_up))
-        if len(opening) < warm_up:
-            return None
-        level, seasons = fmean(point[-1] for point in opening), {}
-        for key, ts, slot, value in chain(opening, series):
-            if slot in seasons:
-                error = value - level - seasons[slot]
-                level += level_rate * error
-                seasons[slot] += season_rate * error
-            else:
-                seasons[slot] = value - level
-        return *key, ts, level, list(seasons), list(seasons.values())
-
-    def smooth_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(map(_as_tuples, batches))
-        states = filter(None, (smooth(series) for _, series in groupby(rows, itemgetter(0))))
-        while some := list(islice(states, _STATES_PER_BATCH)):
-            yield pd.DataFrame(some, columns=schema.names)
-
+    timed = valued(points).select(
+        *layout.keys, F.unix_micros("ts").alias("ts"), minute_of_day("ts").alias("slot"), "value"
+    )
+    smooth = _smooth_in_blocks if isinstance(layout, Split) else _smooth_side_by_side
     ts = F.timestamp_micros(F.col("last_ts") + F.col("step").cast("long") * micros(QUARTER_HOUR))
     season = F.zeroifnull(F.try_element_at("by_slot", minute_of_day(ts)))
     return (
-        valued(points)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "ts")
-        .select(*keys, F.unix_micros("ts").alias("at"), minute_of_day("ts").alias("slot"), "value")
-        .mapInPandas(smooth_all, schema)
+        smooth(timed, layout, (level_rate, season_rate), warm_up)
         .withColumn("by_slot", F.map_from_arrays("slots", "seasons"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .select(*keys, ts.alias("ts"), (F.col("level") + season).alias("forecast"))
+        .select(*layout.keys, ts.alias("ts"), (F.col("level") + season).alias("forecast"))
     )
 
 
-def _as_tuples(batch: pd.DataFrame) -> Iterator[tuple]:
-    *keys, times, slots, values = (batch[name].tolist() for name in batch)
-    return zip(zip(*keys), times, slots, values)
+def _walk(
+    states: np.ndarray,
+    edges: np.ndarray,
+    seasons: np.ndarray,
+    values: np.ndarray,
+    opens_season: np.ndarray,
+    rates: Rates,
+) -> None:
+    """Take each lane through its points, which lie between two ``edges``.
+
+    A lane's state has the level in its last row and the seasons before it. Values enter the last
+    column; any other column follows what becomes of one part of an unknown starting state.
+    """
+    level_gain, season_gain = np.where(opens_season, 0, rates[0]), np.where(opens_season, 1, rates[1])
+    lengths = np.diff(edges)
+    for step in range(lengths.max(initial=0)):
+        lanes = np.flatnonzero(lengths > step)
+        at = edges[lanes] + step
+        error = -states[lanes, -1] - states[lanes, seasons[at]]
+        error[:, -1] += values[at]
+        states[lanes, -1] += level_gain[at, None] * error
+        states[lanes, seasons[at]] += season_gain[at, None] * error
+
+
+def _smooth_side_by_side(timed: DataFrame, layout: Layout, rates: Rates, warm_up: int) -> DataFrame:
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, lengths = batch["points"].flatten(), batch["points"].value_lengths().to_numpy()
+            lane, edges = np.repeat(np.arange(len(batch)), lengths), np.append(0, lengths.cumsum())
+            in_time = np.lexsort((points.field("ts").to_numpy(), lane))
+            times, slots, values = (column.to_numpy()[in_time] for column in points.flatten())
+            slots, seasons = np.unique(slots, return_inverse=True)
+            opens = np.zeros(len(values), bool)
+            opens[np.unique(lane * len(slots) + seasons, return_index=True)[1]] = True
+
+            states = np.zeros((len(batch), len(slots) + 1, 1))
+            states[:, -1, 0] = values[edges[:-1, None] + np.arange(warm_up)].mean(axis=1)
+            _walk(states, edges, seasons, values, opens, rates)
+
+            listed = partial(pa.ListArray.from_arrays, np.flatnonzero(opens).searchsorted(edges))
+            learned = listed(slots[seasons[opens]]), listed(states[lane[opens], seasons[opens], 0])
+            columns = [*batch.columns[:-1], times[edges[1:] - 1], states[:, -1, 0], *learned]
+            yield pa.record_batch(columns, names=schema.names)
+
+    schema = StructType(timed.select(*layout.keys).schema.fields + StructType.fromDDL(_STATE).fields)
+    points = F.collect_list(F.struct("ts", "slot", "value")).alias("points")
+    series = timed.groupBy(*layout.keys).agg(points).where(F.size("points") >= warm_up)
+    return series.mapInArrow(smooth, schema)
+
+
+def _smooth_in_blocks(timed: DataFrame, layout: Split, rates: Rates, warm_up: int) -> DataFrame:
+    def as_matrix(block: pd.DataFrame) -> dict:
+        block = block.sort_values("ts")
+        slots, seasons = np.unique(block["slot"], return_inverse=True)
+        size = len(slots) + 2
+        lanes = max(1, min(math.isqrt(len(block)), _STATE_CELLS // size**2))
+        edges, maps = np.arange(lanes + 1) * len(block) // lanes, np.tile(np.eye(size), (lanes, 1, 1))
+        values, opens = block["value"].to_numpy(), block["opens"].to_numpy()
+        _walk(maps[:, :-1], edges, seasons, values, opens, rates)
+        return {
+            "last_ts": block["ts"].iat[-1],
+            "points": len(block),
+            "opening": values[block["position"].to_numpy() <= warm_up].sum(),
+            "slots": [slots],
+            "matrix": [reduce(np.matmul, maps[::-1])[:-1].tobytes()],
+        }
+
+    def apply_in_turn(blocks: pd.DataFrame) -> dict:
+        slots = np.unique(np.concatenate(blocks["slots"].tolist()))
+        state = np.append(np.zeros(len(slots)), blocks["opening"].sum() / warm_up)
+        for block in blocks.sort_values("block").itertuples():
+            used = np.append(slots.searchsorted(block.slots), -1)
+            state[used] = np.frombuffer(block.matrix).reshape(len(used), -1) @ [*state[used], 1]
+        learned = {"level": state[-1], "slots": [slots], "seasons": [state[:-1]]}
+        return {"last_ts": blocks["last_ts"].max(), "points": blocks["points"].sum(), **learned}
+
+    numbered = layout.running(timed, ["ts"], {"position": F.lit(1)})
+    opened = layout.within("slot").totals(numbered, {"opened": F.min("ts")})
+    block = F.floor(F.col("position") / task_rows(timed.sparkSession))
+    blocks = opened.withColumns({"opens": F.col("ts") == F.col("opened"), "block": block})
+    schema = "last_ts long, points long, opening double, slots array<int>, matrix binary"
+    matrices = per_group(blocks, (*layout.keys, "block"), as_matrix, schema)
+    states = per_group(matrices, layout.keys, apply_in_turn, f"{_STATE}, points long")
+    return states.where(F.col("points") >= warm_up)

@@ -12,7 +12,8 @@ from kpiwatch.functions.numeric import deviation
 from kpiwatch.functions.text import signed_percent, two_decimals
 from kpiwatch.functions.timegrid import shifted
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, judge, latest
-from kpiwatch.operators.layout import PER_METRIC, Layout, Whole
+from kpiwatch.operators.layout import PER_METRIC, Layout, Split, Whole
+from kpiwatch.runtime import materialize, transient_tables
 
 ALERT_TEXT = "Anomaly in %s: %s to %s, %s against the previous value"
 
@@ -86,7 +87,7 @@ def cooldown(
     """The alerts sent if each silences its series for ``pause``, and how many each ``held_back``.
 
     Whether an alert is sent depends on the last one sent, which no window can express. But after a
-    quiet ``pause`` an alert is sent whatever came before, so each burst is folded on its own.
+    quiet ``pause`` an alert is sent whatever came before, so each burst is settled on its own.
     """
     flagged = judge(points, settings, layout).where("flagged").select(*layout.keys, "ts", "value")
 
@@ -94,12 +95,20 @@ def cooldown(
         follows = F.col("ts") < shifted(F.lag("ts").over(in_time), pause)
         return rows.withColumn("opens", F.when(follows, 0).otherwise(1))
 
+    settle = _follow_across_tasks if isinstance(layout, Split) else _fold_in_task
+    sent = settle(layout.trailing(flagged, 1, mark_openers), pause, layout)
+    held_back = (F.col("next_sent") - F.col("position") - 1).cast("long")
+    return sent.select(*layout.keys, "ts", "value", held_back.alias("held_back"))
+
+
+def _fold_in_task(marked: DataFrame, pause: timedelta, layout: Whole) -> DataFrame:
+    """The alerts sent, each with the position of the ``next_sent``. The layout bounds a burst."""
+
     def send_or_hold(sent: Column, alert: Column) -> Column:
         paused = alert["ts"] < shifted(F.element_at(sent, -1)["ts"], pause)
         return F.when(paused, sent).otherwise(F.concat(sent, F.array(alert)))
 
     burst = (*layout.keys, "burst")
-    marked = layout.trailing(flagged, 1, mark_openers)
     bursts = (
         layout.running(marked, ["ts"], {"burst": F.col("opens")})
         .groupBy(*burst)
@@ -110,6 +119,30 @@ def cooldown(
     )
     opener, rest = F.slice("alerts", 1, 1), F.slice("alerts", 2, F.size("alerts"))
     sent = bursts.select(*burst, "end", F.inline(F.aggregate(rest, opener, send_or_hold)))
-    next_sent = F.lead("position").over(Window.partitionBy(*burst).orderBy("ts"))
-    held_back = (F.coalesce(next_sent, "end") - F.col("position") - 1).cast("long")
-    return sent.select(*layout.keys, "ts", "value", held_back.alias("held_back"))
+    following = F.lead("position").over(Window.partitionBy(*burst).orderBy("ts"))
+    return sent.withColumn("next_sent", F.coalesce(following, "end"))
+
+
+def _follow_across_tasks(marked: DataFrame, pause: timedelta, layout: Split) -> DataFrame:
+    """The same for bursts of any length.
+
+    Each alert points to the first one after its pause. Those sent are reached from an opener along
+    the pointers, which are doubled in length every round.
+    """
+    place = [*layout.keys, "position"]
+    moment = F.when(F.col("is_alert") == 1, F.col("ts")).otherwise(shifted("ts", pause))
+    with transient_tables(marked.sparkSession) as keep:
+        moments = marked.withColumn("is_alert", F.explode(F.lit([0, 1]))).withColumn("at", moment)
+        counted = layout.running(moments, ["at", "is_alert"], {"passed": F.col("is_alert")})
+        alerts = materialize(counted.where("is_alert = 0").selectExpr("*", "passed + 1 as next_sent"))
+
+        sent = alerts.where("opens = 1").select(*place)
+        followers = alerts.where("opens = 0").select(*layout.keys, F.col("position").alias("to"))
+        jumps = alerts.select(*place, F.col("next_sent").alias("to"))
+        jumps = materialize(jumps.join(followers, followers.columns, "semi").select(*place, "to"))
+        while not jumps.isEmpty():
+            sent = materialize(sent.union(sent.join(jumps, place).select(*layout.keys, "to")))
+            onward = jumps.toDF(*layout.keys, "to", "further")
+            doubled = jumps.join(onward, [*layout.keys, "to"])
+            jumps = materialize(doubled.select(*place, F.col("further").alias("to")))
+        return keep(alerts.join(sent, place, "semi"))

@@ -2,25 +2,35 @@
 
 Every new point moves the mean of its time of day, and with it earlier residuals and the quartiles.
 No window can express that, and a join would copy the whole series once per judged point. So Spark
-computes the trend, and a task then steps through each series, which it holds as a few arrays.
+computes the trend, and a task then steps through the points to be judged.
+
+Of a long series that task gets only a digest of the history. Points that stay far from both
+quartiles matter only through their number, mean and scatter, so they arrive merged.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import Span
-from kpiwatch.functions.numeric import TOLERANCE
+from kpiwatch.clock import Span, as_utc, from_micros
+from kpiwatch.functions.columns import union_all
+from kpiwatch.functions.numeric import TOLERANCE, add_up
 from kpiwatch.functions.timegrid import minute_of_day
 from kpiwatch.operators.arrays import per_group
 from kpiwatch.operators.detector import DEFAULTS, QUARTILES, DetectorSettings, rolling_trend
-from kpiwatch.operators.layout import PER_METRIC, Layout
+from kpiwatch.operators.layout import PER_METRIC, Layout, Split, task_rows
+
+# Distances in rank from a quartile at which a sketch is asked for values, and its accuracy.
+_MARGINS = [2.0**-power for power in range(16)]
+_SKETCH_ACCURACY = 2**17
 
 
 def backtest(
@@ -31,58 +41,117 @@ def backtest(
 ) -> DataFrame:
     """``ts, value, residual, score`` of every point in ``span``, as they were when it was new."""
 
-    def judge_series(series: pd.DataFrame) -> dict:
-        series = series.sort_values("ts")
-        first = len(series) - series["due"].sum()
-        residuals, scores = judge_in_turn(
-            series["detrended"].to_numpy(), series["slot"].to_numpy(), first, settings
+    def judge(series: pd.DataFrame) -> dict:
+        series = series.sort_values(["due", "ts"])
+        residuals, scores = _judge_in_turn(series, settings)
+        due = series[series["due"]]
+        return {"ts": due["ts"], "value": due["value"], "residual": residuals, "score": scores}
+
+    trended = rolling_trend(points.where(F.col("ts") < span.end), settings, layout)
+    if isinstance(layout, Split):
+        parts = _bounded_parts(trended, span, layout)
+        histories = [condensed_history(trended, part, layout) for part in parts]
+    else:
+        histories = [_history(trended, span, layout)]
+    schema = "ts long, value double, residual double, score int"
+    verdicts = union_all(per_group(history, layout.keys, judge, schema) for history in histories)
+    return verdicts.withColumn("ts", F.timestamp_micros("ts"))
+
+
+def condensed_history(trended: DataFrame, span: Span, layout: Split) -> DataFrame:
+    """The points ``due`` in ``span``, and few enough weighted ones that act like all before them.
+
+    The due points can move a quartile by as many ranks as they are, and the residuals of a time of
+    day by at most its ``drift``. Outside those bounds no earlier point can become a quartile.
+    """
+    due, residual = F.col("due"), F.col("residual")
+    earlier = F.when(~due, F.col("detrended"))
+    by_slot = layout.within("slot")
+    rows = by_slot.totals(_history(trended, span, layout), {"usual": F.avg(earlier)})
+    rows = rows.withColumn("residual", F.col("detrended") - F.col("usual"))
+    pull = F.sum(F.when(due, F.abs(residual)))
+    rows = by_slot.totals(rows, {"drift": F.zeroifnull(pull) / (F.count(earlier) + 1)})
+
+    ranks = F.try_divide(F.count_if(due) + 2, F.count(earlier)) + 2 / _SKETCH_ACCURACY
+    narrowest = F.greatest(F.lit(0), F.least(F.floor(-F.log2(ranks)), F.lit(len(_MARGINS) - 1)))
+
+    def edge(fraction: float, side: int) -> Column:
+        fractions = [min(max(fraction + side * margin, 0.0), 1.0) for margin in _MARGINS]
+        values = F.percentile_approx(F.when(~due, residual), fractions, _SKETCH_ACCURACY)
+        return values[narrowest.cast("int")] + side * (2 * F.max("drift") + TOLERANCE)
+
+    lows = {f"{name}_low": edge(fraction, -1) for name, fraction in QUARTILES.items()}
+    highs = {f"{name}_high": edge(fraction, 1) for name, fraction in QUARTILES.items()}
+    entered = add_up((residual >= F.col(name)).cast("int") for name in lows)
+    passed = add_up((residual > F.col(name)).cast("int") for name in highs)
+    merged = (
+        layout.totals(rows, lows | highs)
+        .where(earlier.isNotNull())
+        .groupBy(*layout.keys, "slot", "due", passed, F.when(entered > passed, residual))
+        .agg(
+            F.avg("detrended").alias("detrended"),
+            F.count("*").alias("weight"),
+            (F.var_pop("detrended") * F.count("*")).alias("scatter"),
         )
-        due = {name: series[name].to_numpy()[first:] for name in ("ts", "value")}
-        return due | {"residual": residuals, "score": scores}
+        .select(*layout.keys, "slot", "due", "detrended", "weight", "scatter")
+        .withColumn("ts", F.lit(0))
+    )
+    return union_all([_history(trended, span, layout).where(due), merged])
 
-    history = rolling_trend(points.where(F.col("ts") < span.end), settings, layout).select(
+
+def _history(trended: DataFrame, span: Span, layout: Layout) -> DataFrame:
+    return trended.where(F.col("ts") < span.end).select(
         *layout.keys,
         "value",
         "detrended",
         span.holds("ts").alias("due"),
         minute_of_day("ts").alias("slot"),
         F.unix_micros("ts").alias("ts"),
+        F.lit(1).alias("weight"),
+        F.lit(0.0).alias("scatter"),
     )
-    schema = "ts long, value double, residual double, score int"
-    verdicts = per_group(history, layout.keys, judge_series, schema)
-    return verdicts.withColumn("ts", F.timestamp_micros("ts"))
-
 
-def judge_in_turn(
-    detrended: np.ndarray, slots: np.ndarray, first: int, settings: DetectorSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Residuals and scores of one series from place ``first`` on, each without later points.
 
-    NaN stands for a missing figure, both in ``detrended`` and in the residuals.
-    """
-    known = ~np.isnan(detrended)
-    detrended, slots = detrended[known], slots[known]
-    same_slot = pd.Series(detrended).groupby(slots)
-    earlier = same_slot.cumcount().to_numpy()
-    fresh = detrended - same_slot.cumsum().to_numpy() / (earlier + 1)
+def _bounded_parts(trended: DataFrame, span: Span, layout: Split) -> list[Span]:
+    """``span``, cut so that a task can hold each part's points of any one series."""
+    due = trended.where(span.holds("ts"))
+    sizes = due.groupBy(*layout.keys).count().agg(F.max("count"), F.sum("count"))
+    (largest, total), limit = sizes.first(), task_rows(trended.sparkSession)
+    if (largest or 0) <= limit:
+        return [span]
+    fractions = [rows / total for rows in range(limit, total, limit)]
+    cuts = due.agg(F.percentile_approx(F.unix_micros("ts"), fractions)).first()[0]
+    moments = {as_utc(span.start), *map(from_micros, cuts), as_utc(span.end)}
+    return [Span(*ends) for ends in pairwise(sorted(moments))]
+
+
+def _judge_in_turn(series: pd.DataFrame, settings: DetectorSettings) -> tuple[np.ndarray, ...]:
+    """Residuals and scores of the due points of one series in order, each without later points."""
+    known, due = series["detrended"].notna().to_numpy(), series["due"].to_numpy()
+    names = ("detrended", "slot", "weight", "scatter")
+    detrended, slots, weights, scatter = (series[name].to_numpy()[known] for name in names)
+    masses = weights * detrended
+    count, total = pd.DataFrame({0: weights, 1: masses}).groupby(slots).cumsum().to_numpy().T
+    fresh = detrended - total / count
     # Welford's update: how far each point moves the mean of its slot, and the sum of squares.
-    pull = fresh / np.maximum(earlier, 1)
-    sigma = np.sqrt(np.cumsum(fresh * (fresh + pull)) / np.maximum(np.arange(len(fresh)), 1))
+    pull = fresh * weights / np.maximum(count - weights, 1)
+    squares = np.cumsum(weights * fresh * (fresh + pull) + scatter)
+    sigma = np.sqrt(squares / np.maximum(np.cumsum(weights) - 1, 1))
     score = (np.abs(fresh) > settings.sigma_k * sigma + TOLERANCE).astype(np.int32)
 
-    fences = _Fences(np.empty(0), settings.iqr_k)
-    for place in range(known[:first].sum(), len(fresh)):
+    fences = _Fences(fresh[:0], weights[:0], settings.iqr_k)
+    for place in np.flatnonzero(due[known]):
         fences.note_point(slots[place], pull[place])
         if (outside := fences.rule_on(fresh[place])) is None:
-            seen, slot = detrended[: place + 1], slots[: place + 1]
-            means = np.bincount(slot, seen)[slot] / np.bincount(slot)[slot]
-            fences = _Fences(seen - means, settings.iqr_k)
+            seen, slot = slice(place + 1), slots[: place + 1]
+            means = np.bincount(slot, masses[seen])[slot] / np.bincount(slot, weights[seen])[slot]
+            fences = _Fences(detrended[seen] - means, weights[seen], settings.iqr_k)
             outside = fences.rule_on(fresh[place])
         score[place] += outside
 
     residuals, scores = np.full(len(known), np.nan), np.zeros(len(known), np.int32)
     residuals[known], scores[known] = fresh, score
-    return residuals[first:], scores[first:]
+    return residuals[due], scores[due]
 
 
 class _Fences:
@@ -91,8 +160,10 @@ class _Fences:
     Most points are clearly inside or outside, so a series has to be sorted again only rarely.
     """
 
-    def __init__(self, residuals: np.ndarray, iqr_k: float) -> None:
-        self._ordered, self._iqr_k = np.sort(residuals), iqr_k
+    def __init__(self, residuals: np.ndarray, weights: np.ndarray, iqr_k: float) -> None:
+        order = np.argsort(residuals)
+        self._ordered, self._reached = residuals[order].tolist(), weights[order].cumsum().tolist()
+        self._size, self._iqr_k = int(weights.sum()), iqr_k
         self._added, self._drift, self._moved = 0, 0.0, defaultdict(float)
 
     def note_point(self, slot: int, pull: float) -> None:
@@ -114,12 +185,13 @@ class _Fences:
 
     def _range_of(self, fraction: float) -> tuple[float, float]:
         """The quantile if all added points lie below it, and if all lie above it."""
-        last = len(self._ordered) - 1
+        last = self._size - 1
         index = fraction * (last + self._added)
         if not self._added <= index <= last:
             return -math.inf, math.inf
         return self._at(index - self._added) - self._drift, self._at(index) + self._drift
 
     def _at(self, index: float) -> float:
-        below, above = self._ordered[math.floor(index)], self._ordered[math.ceil(index)]
+        below = self._ordered[bisect_right(self._reached, math.floor(index))]
+        above = self._ordered[bisect_right(self._reached, math.ceil(index))]
         return below + index % 1 * (above - below)

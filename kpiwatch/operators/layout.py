@@ -24,6 +24,8 @@ DEFAULT_TASK_ROWS = 1_000_000
 
 # A series of the limit's length shows about this many rows to the length estimate.
 _PROBES_AT_LIMIT = 1000
+# The rank of an approximate quantile is off by at most one part in this many.
+_SKETCH_ACCURACY = 10_000
 
 Columns = Mapping[str, Column]
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -88,7 +90,8 @@ class Whole(_Grouped):
 class Split(_Grouped):
     """Each group of ``keys`` is spread over many tasks. Keys must not be null.
 
-    The methods mean what they mean in ``Whole``.
+    The methods mean what they mean in ``Whole``. Only the ordered ones write rows. Totals and
+    quantiles read them, and attach a small summary.
     """
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -134,19 +137,23 @@ class Split(_Grouped):
         last_needing = F.floor((F.col("position") + reach) / size)
         chunks = numbered.withColumn("_chunk", F.explode(F.sequence(own, last_needing)))
         in_time = Window.partitionBy(*self.keys, "_chunk").orderBy("ts")
-        return step(chunks, in_time).where(F.col("_chunk") == own).drop("_chunk")
+        return materialize(step(chunks, in_time).where(F.col("_chunk") == own).drop("_chunk"))
 
     def totals(self, rows: DataFrame, aggregates: Columns) -> DataFrame:
         """Aggregate in parts, and join the results back."""
-        rows = materialize(rows)
         return self._attach(rows, rows.groupBy(*self.keys).agg(*named(aggregates)))
 
     def quantiles(self, rows: DataFrame, column: str, fractions: Mapping[str, float]) -> DataFrame:
-        """Rank the distinct values across tasks, and pick those around each quantile."""
-        rows = materialize(rows)
-        values = rows.where(F.col(column).isNotNull()).groupBy(*self.keys, column).count()
-        sizes = rows.groupBy(*self.keys).agg(F.count(column).alias("size"))
-        ranked = self._attach(self.running(values, [column], {"reached": F.col("count")}), sizes)
+        """Bracket each quantile with a sketch, and rank only the values inside the brackets."""
+        value, margin = F.col(column), 3 / _SKETCH_ACCURACY
+        edges = [min(max(f + step, 0.0), 1.0) for f in fractions.values() for step in (-margin, margin)]
+        sketch = {"size": F.count("*"), "edges": F.percentile_approx(value, edges, _SKETCH_ACCURACY)}
+        known = self.totals(rows.select(*self.keys, column).dropna(subset=column), sketch)
+        # Any other value moves to the edge of a bracket, which changes no rank inside one.
+        brackets = [(F.col("edges")[n], F.col("edges")[n + 1]) for n in range(0, len(edges), 2)]
+        reached = [F.when(value >= low, F.least(value, high)) for low, high in brackets]
+        moved = F.when(F.col("size") > _SKETCH_ACCURACY, F.greatest(F.array_min("edges"), *reached))
+        values = known.groupBy(*self.keys, "size", moved.otherwise(value).alias(column)).count()
 
         def value_at(index: Column) -> Column:
             return F.min(F.when(F.col("reached") > index, F.col(column)))
@@ -157,6 +164,7 @@ class Split(_Grouped):
             return below + (above - below) * F.max(index - F.floor(index))
 
         found = {name: quantile(fraction) for name, fraction in fractions.items()}
+        ranked = self.running(values, [column], {"reached": F.col("count")})
         return self._attach(rows, ranked.groupBy(*self.keys).agg(*named(found)))
 
     def _attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:

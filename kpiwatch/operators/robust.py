@@ -13,6 +13,7 @@ from kpiwatch.operators.arrays import per_group
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, decompose
 from kpiwatch.operators.layout import PER_METRIC, Layout, Split
 from kpiwatch.operators.series import valued
+from kpiwatch.runtime import materialize, transient_tables
 
 
 def clipped_sigma(
@@ -59,15 +60,16 @@ def _clip_across_tasks(residuals: DataFrame, clip_k: float, layout: Split) -> Da
     }
     extremes = {"lowest": F.min("residual"), "highest": F.max("residual")}
     rows = residuals.withColumn("rounds", F.lit(0))
-    while True:
-        rows = layout.totals(rows, figures | extremes)
-        if rows.where(far("residual")).isEmpty():
-            return rows.select(*layout.keys, "rounds", *figures).distinct()
-        rows = rows.select(
-            *layout.keys,
-            F.when(~far("residual"), F.col("residual")).alias("residual"),
-            (F.col("rounds") + (far("lowest") | far("highest")).cast("int")).alias("rounds"),
-        )
+    with transient_tables(rows.sparkSession) as keep:
+        while True:
+            rows = layout.totals(materialize(rows), figures | extremes)
+            if rows.where(far("residual")).isEmpty():
+                return keep(rows.select(*layout.keys, "rounds", *figures).distinct())
+            rows = rows.select(
+                *layout.keys,
+                F.when(~far("residual"), F.col("residual")).alias("residual"),
+                (F.col("rounds") + (far("lowest") | far("highest")).cast("int")).alias("rounds"),
+            )
 
 
 def median_polish(points: DataFrame, sweeps: int = 5, layout: Layout = PER_METRIC) -> DataFrame:

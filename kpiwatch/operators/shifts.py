@@ -15,6 +15,7 @@ from kpiwatch.functions.timegrid import minute_of_day
 from kpiwatch.operators.arrays import per_group
 from kpiwatch.operators.layout import PER_METRIC, Layout, Split
 from kpiwatch.operators.series import valued
+from kpiwatch.runtime import materialize, transient_tables
 
 
 def level_shifts(
@@ -86,12 +87,14 @@ def _segment_across_tasks(
     }
     # A stretch is known by the number of points before it.
     rows = rows.withColumn("stretch", F.lit(0))
-    while True:
-        rows = stretches.totals(rows, figures | {"cost": F.var_pop("x") * F.count("*")})
-        sums = {"left": F.lit(1), "drift": F.col("x") - F.col("level")}
-        rows = stretches.totals(stretches.running(rows, ["ts"], sums), {"best": F.max(gain)})
-        if rows.where(chosen).isEmpty():
-            return rows.select(*keys, *figures).distinct()
-        rows = stretches.totals(rows, {"cut": F.min(F.when(chosen, left))})
-        moved = F.when(left > F.col("cut"), F.col("cut")).otherwise(0)
-        rows = rows.select(*keys, "ts", "x", (F.col("stretch") + moved).alias("stretch"))
+    spread = {"cost": F.var_pop("x") * F.count("*")}
+    sums = {"left": F.lit(1), "drift": F.col("x") - F.col("level")}
+    with transient_tables(rows.sparkSession) as keep:
+        while True:
+            summed = stretches.running(stretches.totals(rows, figures | spread), ["ts"], sums)
+            rows = stretches.totals(materialize(summed), {"best": F.max(gain)})
+            if rows.where(chosen).isEmpty():
+                return keep(rows.select(*keys, *figures).distinct())
+            rows = stretches.totals(rows, {"cut": F.min(F.when(chosen, left))})
+            moved = F.when(left > F.col("cut"), F.col("cut")).otherwise(0)
+            rows = rows.select(*keys, "ts", "x", (F.col("stretch") + moved).alias("stretch"))

@@ -2,17 +2,32 @@
 
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY
+from kpiwatch.clock import DAY, QUARTER_HOUR, Span
+from kpiwatch.models import smoothing
 from kpiwatch.models.forecast import learned_forecast
-from kpiwatch.operators import detector, robust
+from kpiwatch.operators import alerts, detector, robust
+from kpiwatch.operators.arrays import per_group
+from kpiwatch.operators.backtest import backtest, condensed_history
+from kpiwatch.operators.detector import DetectorSettings
 from kpiwatch.operators.layout import TASK_ROWS_SETTING, Split, Whole, each_series
+from kpiwatch.operators.shifts import level_shifts
 from kpiwatch.queries import diagnostics, learning, series
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
+from kpiwatch.runtime import shared_folder
 from kpiwatch.sources.schemas import METRIC_POINTS
-from tests.helpers import assert_same, frame, physical_plan, rows_of, series_rows, setting
+from tests.helpers import (
+    assert_same,
+    frame,
+    physical_plan,
+    rows_of,
+    series_rows,
+    setting,
+    tables_left,
+)
 
 LIMIT = 450
 
@@ -47,6 +62,58 @@ def test_a_split_series_is_spread_over_tasks(spark, points):
     assert sizes.agg(F.max("so_far"), F.max("position")).first() == (110, 900)
 
 
+@pytest.fixture(scope="module")
+def long_series(spark):
+    """Forty thousand noisy quarter hours, with ties, a few spikes and a few missing values."""
+    values = np.random.default_rng(1).standard_t(4, 40_000).round(3).tolist()
+    values[100::9000] = [None] * 5
+    rows = series_rows(values, start=DEFAULT_CLOCK - len(values) * QUARTER_HOUR)
+    return frame(spark, rows, METRIC_POINTS)
+
+
+def test_split_detector_writes_its_points_only_to_order_them(spark, long_series):
+    with setting(spark, TASK_ROWS_SETTING, 5000), tables_left(spark) as left:
+        split = detector.judge(long_series, layout=Split())
+    sizes = sorted(spark.read.parquet(f"{shared_folder(spark)}/{name}").count() for name in left)
+    assert sizes[0] < 100 and sizes[1:] == [40_000, 40_000]
+    whole = detector.judge(long_series)
+    assert_same(split.to(whole.schema.toNullable()).toArrow(), whole.toArrow())
+
+
+def test_backtest_of_a_long_series_needs_only_a_digest_of_it(spark, long_series):
+    span, narrow = Span.complete_days(DEFAULT_CLOCK, 1), DetectorSettings(iqr_k=0.1, sigma_k=0.5)
+    digest = condensed_history(detector.rolling_trend(long_series), span, Split())
+    assert digest.count() < 4000
+    with setting(spark, TASK_ROWS_SETTING, 60):
+        in_two_parts = backtest(long_series, span, narrow, Split()).toArrow()
+    assert_same(in_two_parts, backtest(long_series, span, narrow).toArrow())
+
+
+def test_smoothing_gives_no_task_more_than_a_block(spark, long_series, monkeypatch):
+    def per_small_group(rows, keys, compute, schema):
+        assert rows.groupBy(*keys).count().where("count > 3000").isEmpty()
+        return per_group(rows, keys, compute, schema)
+
+    slow = partial(smoothing.smoothed_forecast, long_series, level_rate=1e-4, season_rate=1e-3)
+    monkeypatch.setattr(smoothing, "per_group", per_small_group)
+    with setting(spark, TASK_ROWS_SETTING, 3000):
+        assert_same(slow(layout=Split()).toArrow(), slow().toArrow())
+
+
+def test_one_endless_burst_is_cooled_down_across_tasks(spark, long_series):
+    restless = partial(alerts.cooldown, long_series, 30 * DAY, DetectorSettings(sigma_k=0.01))
+    with setting(spark, TASK_ROWS_SETTING, 5000):
+        split = restless(Split())
+    assert "collect_list" not in physical_plan(split) and split.count() == 14
+    assert_same(split.toArrow(), restless().toArrow())
+
+
+def test_loops_leave_only_their_result(spark, points):
+    with tables_left(spark) as left:
+        level_shifts(points, layout=Split())
+    assert len(left) == 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -74,6 +141,7 @@ def test_operator_gives_the_same_in_both_layouts(spark, points, operator):
         diagnostics.robust_sigma,
         diagnostics.level_shifts,
         learning.incident_classifier,
+        learning.smoothed_forecast,
     ],
 )
 def test_query_gives_the_same_when_some_series_are_split(spark, odd_dir, query):
