@@ -6,9 +6,12 @@ bounded by the calendar after that, however many rows the account has.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.clock import Span
 from kpiwatch.domain import APP, FEED, MESSAGES, SERVICES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import as_map, named
@@ -72,18 +75,19 @@ def rolling_actives(events: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def growth(events: DataFrame) -> DataFrame:
+def growth(events: DataFrame, last_day: date) -> DataFrame:
     """Why the app's audience changed: ``dau`` grows by ``new + returned - lost`` each day.
 
     A user is ``new`` on their first day, ``retained`` if also active the day before, and otherwise
-    ``returned``. ``lost`` are those of the day before who stayed away.
+    ``returned``. ``lost`` are those of the day before who stayed away. Every day up to ``last_day``
+    that has users or loses some has a row; on any other, all figures would be 0.
     """
     last_visit = F.lag("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     away = F.col("away")
     kinds = {"new": away.isNull(), "retained": away == 1, "returned": away > 1}
     own_day = F.col("ahead") == 0
     return (
-        user_days(events)
+        user_days(events.where(F.col("time") < Span.of_day(last_day).end))
         .withColumn("away", F.datediff("event_date", last_visit))
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add("event_date", "ahead").alias("event_date"))
@@ -92,7 +96,7 @@ def growth(events: DataFrame) -> DataFrame:
             *[F.count_if(own_day & kind).alias(name) for name, kind in kinds.items()],
             (F.count_if(~own_day) - F.count_if(own_day & kinds["retained"])).alias("lost"),
         )
-        .where(F.col("dau") > 0)
+        .where(F.col("event_date") <= last_day)
     )
 
 

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiwatch.clock import DAY, Span, start_of
-from kpiwatch.operators import audience, sketches
+from kpiwatch.clock import DAY, Span, start_of, yesterday
+from kpiwatch.operators import audience, sessions, sketches
 from kpiwatch.plans.audience_store import AudienceStore
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 from kpiwatch.runtime import scratch_folder
@@ -27,13 +27,15 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_growth(
-    spark: SparkSession,
-    data_dir: str,
-    clock: datetime = DEFAULT_CLOCK,
-    since: datetime = LOGGING_START,
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Each complete day's audience as new, retained and returned users, beside those lost."""
-    return audience.growth(Dataset(spark, data_dir).events(Span(since, start_of(clock, DAY))))
+    return audience.growth(Dataset(spark, data_dir).events(), yesterday(clock))
+
+
+def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visits: their number, depth and length, and how many span both services."""
+    return sessions.daily_sessions(Dataset(spark, data_dir).events())
 
 
 def retention_by_source(

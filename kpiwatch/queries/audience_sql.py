@@ -28,14 +28,38 @@ AUDIENCE_GROWTH = f"""
 WITH {EVENTS},
 visits AS (
     SELECT DISTINCT user_id, event_date, min(event_date) OVER (PARTITION BY user_id) AS first_day
-    FROM identified WHERE time >= DATE '2025-03-01' AND time < {TODAY}
+    FROM identified
 ),
 earlier AS (SELECT user_id, event_date + 1 AS event_date, true AS was_active FROM visits)
 SELECT event_date, count(first_day) AS dau, count(*) FILTER (first_day = event_date) AS new,
        count(first_day) FILTER (was_active) AS retained,
        count(*) FILTER (first_day < event_date AND was_active IS NULL) AS returned,
        count(*) FILTER (first_day IS NULL) AS lost
-FROM visits FULL JOIN earlier USING (user_id, event_date) GROUP BY event_date HAVING dau > 0
+FROM visits FULL JOIN earlier USING (user_id, event_date)
+WHERE event_date < {TODAY} GROUP BY event_date
+"""
+
+APP_SESSIONS = f"""
+WITH {EVENTS},
+marked AS (
+    SELECT *, time >= lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE
+              AS after_pause
+    FROM identified
+),
+numbered AS (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY time) AS visit
+    FROM marked
+),
+visits AS (
+    SELECT user_id, min(event_date) AS event_date, count(*) AS actions,
+           count(DISTINCT service) AS services,
+           (epoch_us(max(time)) - epoch_us(min(time))) / 1e6 AS seconds
+    FROM numbered GROUP BY user_id, visit
+)
+SELECT event_date, count(*) AS sessions, count(DISTINCT user_id) AS users,
+       sum(actions)::BIGINT AS actions, count(*) FILTER (services = 2) AS both_services,
+       avg(seconds) AS mean_seconds, median(seconds) AS median_seconds
+FROM visits GROUP BY event_date
 """
 
 RETENTION_BY_SOURCE = f"""

@@ -1,10 +1,12 @@
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate
 
 import pytest
 
-from kpiwatch.clock import DAY
+from kpiwatch.clock import DAY, MINUTE
 from kpiwatch.domain import FEED
 from kpiwatch.operators import audience
+from kpiwatch.operators.sessions import daily_sessions
 from tests.helpers import at, rows_of, write_logs
 from tests.small_logs import JAN_9, message, view
 
@@ -37,12 +39,28 @@ def test_weekly_audience_reaches_back_exactly_six_days(events):
 
 
 def test_growth_accounts_for_every_change_of_the_audience(events):
-    growth = audience.growth(events)
-    assert rows_of(growth, "event_date", "new", "retained", "returned", "lost") == [
-        (january(1), 2, 0, 0, 0),
-        (january(2), 0, 1, 0, 1),
-        (january(8), 0, 0, 1, 0),
-        (january(9), 0, 0, 1, 1),
+    growth = audience.growth(events, january(9))
+    days = rows_of(growth, "event_date", "dau", "new", "retained", "returned", "lost")
+    assert days == [
+        (january(1), 2, 2, 0, 0, 0),
+        (january(2), 1, 0, 1, 0, 1),
+        (january(3), 0, 0, 0, 0, 1),
+        (january(8), 1, 0, 0, 1, 0),
+        (january(9), 1, 0, 0, 1, 1),
+    ]
+    changes = [new + returned - lost for _, _, new, _, returned, lost in days]
+    assert list(accumulate(changes)) == [day[1] for day in days]
+
+
+def test_visit_ends_after_exactly_half_an_hour_but_not_at_midnight(spark, tmp_path):
+    start = at("2024-01-01 23:50")
+    last = start + 30 * MINUTE - timedelta(microseconds=1)
+    feed = [view(start, 1), view(last + 30 * MINUTE, 1), view(start, 2), view(start, 2)]
+    events = write_logs(tmp_path, [*feed, view(start, None)], [message(last, 1)]).events(spark)
+    half = pytest.approx(1799.999999 / 2, abs=1e-9)
+    assert rows_of(daily_sessions(events)) == [
+        (january(1), 2, 2, 4, 1, half, half),
+        (january(2), 1, 1, 1, 0, 0.0, 0.0),
     ]
 
 
