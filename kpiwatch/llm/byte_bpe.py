@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +68,13 @@ class Vocabulary:
         return np.where(self.pair_keys[found] == keys, self.pair_ids[found], _NONE)
 
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
-        """The list of ids of each pre-token."""
-        chain = _TokenChain(self, TextBlock.of(pre_tokens))
+        """The list of ids of each pre-token. One that is a token itself needs no merging."""
+        block, whole = TextBlock.of(pre_tokens), pc.index_in(pre_tokens, self.tokens)
+        whole, ids = whole.fill_null(_NONE).to_numpy(), self.byte_ids[block.data]
+        ids[np.repeat(whole != _NONE, np.diff(block.offsets))] = _NONE
+        ids[block.offsets[:-1][whole != _NONE]] = whole[whole != _NONE]
+        ids[block.offsets[1:] - 1] = _NONE
+        chain = _TokenChain(self, ids, block.offsets)
         chain.merge_all()
         return chain.lists()
 
@@ -114,15 +120,13 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _TokenChain:
     """The tokens of many pre-tokens as one doubly linked list over their byte positions.
 
-    The line break after each pre-token is a node without an id, which merges with nothing.
+    After each pre-token comes a node without an id, which merges with nothing.
     """
 
-    def __init__(self, vocabulary: Vocabulary, block: TextBlock) -> None:
-        positions = np.arange(len(block.data))
-        self._vocabulary, self._offsets = vocabulary, block.offsets
+    def __init__(self, vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> None:
+        positions = np.arange(len(ids))
+        self._vocabulary, self._ids, self._offsets = vocabulary, ids, offsets
         self._before, self._after = positions - 1, positions + 1
-        self._ids = vocabulary.byte_ids[block.data]
-        self._ids[block.offsets[1:] - 1] = _NONE
         self._pair_ranks = np.empty_like(positions)
         self._queue = RankQueue(len(vocabulary.tokens))
         self._enqueue(positions, vocabulary.merged(self._ids, np.roll(self._ids, -1)))

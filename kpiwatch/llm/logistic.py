@@ -46,10 +46,10 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     """The slope and bias that turn margins into log-odds (Platt, 1999).
 
     Targets are smoothed by the class sizes, so the fit stays finite on separable rows. With one
-    class or no rows, the slope is 0 and the bias gives the smoothed share of label 1.
+    class, no rows or misleading margins, the slope is 0 and the bias gives the smoothed share of 1.
     """
     ones, zeros = np.sum(labels == 1), np.sum(labels == 0)
-    fitted = np.array([0.0, np.log((ones + 1) / (zeros + 1))])
+    fitted = prior = np.array([0.0, np.log((ones + 1) / (zeros + 1))])
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
     design = np.column_stack((margins, np.ones(len(margins))))
 
@@ -61,7 +61,8 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
         curvature = design.T * (chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (chances - targets))
         fitted = min((fitted - step / 2**halvings for halvings in range(12)), key=loss)
-    return float(fitted[0]), float(fitted[1])
+    slope, bias = fitted if fitted[0] > 0 else prior
+    return float(slope), float(bias)
 
 
 def _adagrad(rows: Sequence[SparseRow], labels: np.ndarray, width: int) -> np.ndarray:
