@@ -15,7 +15,7 @@ from kpiwatch.llm.near_duplicates import drop_near_duplicates
 from kpiwatch.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from kpiwatch.llm.queries import packing_report, read_table, with_quality_labels
 from kpiwatch.llm.suffix_dedup import remove_repeated_bytes
-from kpiwatch.runtime import materialize, workspace
+from kpiwatch.runtime import transient_tables, workspace
 
 # Low enough for a text that is half in one known language and half in another.
 MIN_LANGUAGE_SCORE = 0.35
@@ -73,8 +73,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with workspace(spark) as store:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+            with transient_tables(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        with transient_tables(spark) as keep:
+            return keep(last(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
