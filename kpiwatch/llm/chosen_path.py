@@ -14,8 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiwatch.llm.joins import join_summary
 from kpiwatch.runtime import Store
 
+TOKENS = 128
+
 _DRAWS = 1 << 20
 
 
@@ -24,14 +27,15 @@ class ChosenPath:
     """Which documents count as similar, and how hard the search tries.
 
     ``recall`` is the chance to find a pair that is exactly at the threshold, even if all its paths
-    run down to ``max_depth``. ``leaf_size`` documents are few enough to compare exhaustively.
+    run down to ``max_depth``. A task compares blocks of ``leaf_size`` documents by their sketches,
+    or blocks of ``group_size`` by their texts.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     recall: float = 0.999
-    tokens: int = 128
-    leaf_size: int = 256
+    leaf_size: int = 2048
+    group_size: int = 256
     max_depth: int = 8
 
     def __post_init__(self) -> None:
@@ -52,7 +56,7 @@ class ChosenPath:
     def min_agreeing_tokens(self) -> int:
         """Five standard deviations below the agreement of a pair at the threshold."""
         similarity = self.min_percent / 100
-        expected = self.tokens * similarity
+        expected = TOKENS * similarity
         return math.floor(expected - 5 * math.sqrt(expected * (1 - similarity)))
 
 
@@ -64,33 +68,33 @@ def first_level(signatures: DataFrame, search: ChosenPath) -> DataFrame:
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.trees)))
     members = _branch(signatures.withColumn("node", roots), search)
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    return members.join(nodes.where("pivot < last").drop("last"), "node")
+    return join_summary(members, nodes.where("pivot < last").drop("last"), "node")
 
 
-def pivot_groups(members: DataFrame, search: ChosenPath) -> DataFrame:
-    """``group, doc_id``: each pivot with bounded shares of the documents that often meet it."""
+def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """``tile, doc_id``: each pivot with bounded shares of the documents that often meet it."""
     meetings = members.where("doc_id != pivot").groupBy("doc_id", "weight", "pivot").count()
     followers = meetings.where(F.col("count") >= search.trees / 2)
-    blocks = followers.groupBy("pivot").agg(_blocks(F.sum("weight"), search).alias("blocks"))
-    group = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("group")
+    blocks = followers.groupBy("pivot").agg(F.ceil(F.sum("weight") / search.group_size).alias("blocks"))
+    tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile")
     with_pivot = F.explode(F.array("doc_id", "pivot")).alias("doc_id")
-    return followers.join(blocks, "pivot").select(group, with_pivot).distinct()
+    return join_summary(followers, blocks, "pivot").select(tile, with_pivot).distinct()
 
 
-def leaf_tiles(
+def leaves(
     members: DataFrame, tokens: DataFrame, search: ChosenPath, store: Store
 ) -> Iterator[DataFrame]:
-    """``tile, doc_id, component`` for the leaves of each level, from the first level's ``members``.
+    """The leaves of each level, as ``in_blocks`` gives them, from the first level's ``members``.
 
     Documents of one component need no comparing. A node is therefore small, and a leaf, once few
     documents lie outside its main component. At ``max_depth`` every node is a leaf.
     """
     for depth in range(1, search.max_depth + 1):
-        level = store(_in_mixed_nodes(members, search))
+        level = store(in_blocks(members, F.count("*") / search.leaf_size))
         large = (F.col("other_blocks") > 1) & F.lit(depth < search.max_depth)
-        yield _tiles(level.where(~large))
+        yield level.where(~large)
 
-        members = level.where(large).select("node", "doc_id", "weight", "component")
+        members = level.where(large).select(*members.columns)
         if members.isEmpty():
             return
         if depth == 1:
@@ -98,37 +102,36 @@ def leaf_tiles(
         members = _branch(members.join(tokens, "doc_id"), search)
 
 
-def _branch(members: DataFrame, search: ChosenPath) -> DataFrame:
-    """Move each member into one child for every token that its ``node`` chooses."""
-    draw = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS
-    choices = F.explode(F.sequence(F.lit(1), (draw + 100 / search.min_percent).cast("int")))
-    chosen = F.pmod(F.hash("node", "choice"), F.lit(search.tokens))
-    child = F.xxhash64("node", "choice", F.col("tokens")[chosen])
-    return members.withColumn("choice", choices).withColumn("node", child).drop("choice", "tokens")
-
+def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """The members of nodes with several components, and each node's ``main`` (largest) one.
 
-def _in_mixed_nodes(members: DataFrame, search: ChosenPath) -> DataFrame:
-    """The members of nodes with several components, and the blocks of the main one and the rest."""
-    components = members.groupBy("node", "component").agg(F.sum("weight").alias("weight"))
-    others = F.sum("weight") - F.max("weight")
+    ``blocks`` is the aggregate that says how many blocks some members fill. The result has that
+    number for the main component and for the others together.
+    """
+    components = members.groupBy("node", "component").agg(blocks.alias("blocks"))
     nodes = components.groupBy("node").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("main"),
-        _blocks(F.max("weight"), search).alias("main_blocks"),
-        _blocks(others, search).alias("other_blocks"),
+        F.max(F.struct("blocks", "component"))["component"].alias("main"),
+        F.ceil(F.max("blocks")).alias("main_blocks"),
+        F.ceil(F.sum("blocks") - F.max("blocks")).alias("other_blocks"),
     )
-    return members.join(nodes.where("other_blocks > 0"), "node")
+    return join_summary(members, nodes.where("other_blocks > 0"), "node")
 
 
-def _tiles(leaves: DataFrame) -> DataFrame:
-    """Cut leaves into blocks, and make a tile of every two that are not both of the main component."""
+def tiles(blocked: DataFrame) -> DataFrame:
+    """``tile, doc_id, weight, component``: every two blocks of a node, unless both are main ones."""
     in_main, draw = F.col("component") == F.col("main"), F.xxhash64("doc_id")
     others, mains = F.col("other_blocks"), F.col("main_blocks")
     block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
     tile = F.xxhash64("node", F.least(block, "partner"), F.greatest(block, "partner"))
-    paired = leaves.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
-    return paired.select(tile.alias("tile"), "doc_id", "component")
+    paired = blocked.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
+    return paired.select(tile.alias("tile"), "doc_id", "weight", "component")
 
 
-def _blocks(weight: Column, search: ChosenPath) -> Column:
-    return F.ceil(weight / search.leaf_size)
+def _branch(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """Move each member into one child for every token that its ``node`` chooses."""
+    draw = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS
+    choices = F.explode(F.sequence(F.lit(1), (draw + 100 / search.min_percent).cast("int")))
+    chosen = F.pmod(F.hash("node", "choice"), F.lit(TOKENS))
+    child = F.xxhash64("node", "choice", F.col("tokens")[chosen])
+    return members.withColumn("choice", choices).withColumn("node", child).drop("choice", "tokens")

@@ -3,7 +3,7 @@
 Documents with equal shingle sets enter the trees once. Each document is first compared with the
 pivots that it meets most often, which settles large groups of near copies in linear time. The trees
 are then grown only where a node still mixes components, and their leaves are compared exhaustively:
-first by one byte of every token, then on the full sets. Comparisons stay inside bounded groups, and
+first by four bits of every token, then on the full sets. Comparisons stay inside bounded tiles, and
 only a spanning forest of the confirmed links leaves a task.
 """
 
@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from kpiwatch.llm import chosen_path, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_groups, text_bytes
-from kpiwatch.llm.chosen_path import ChosenPath
-from kpiwatch.llm.hashing import mix
-from kpiwatch.llm.shingles import ShingleSets, join_classes
+from kpiwatch.llm.chosen_path import TOKENS, ChosenPath
+from kpiwatch.llm.joins import join_summary
+from kpiwatch.llm.shingles import ShingleSets
 from kpiwatch.llm.texts import TextBlock
-from kpiwatch.operators.components import connected_components
+from kpiwatch.operators.components import connected_components, join_classes
 from kpiwatch.runtime import Store, materialize, workspace
 
-# A long document takes the room of several in a group, which bounds a group's bytes.
+# A long document takes the room of several in a block, which bounds a tile's bytes.
 _SHINGLES_PER_WEIGHT = 2048
 _PAIRS_AT_ONCE = 1 << 12
+_SKETCH_BITS = 4
 
 
 def near_duplicate_groups(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -67,24 +68,31 @@ def _merges(
 ) -> tuple[DataFrame, DataFrame]:
     """``node, root`` twice: the merges of documents with their pivots, and then of components."""
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    copies = sets.join(firsts.where("rows > 1"), "digest").where("doc_id != first")
+    copies = join_summary(sets, firsts.where("rows > 1"), "digest").where("doc_id != first")
     copies = store(copies.select("doc_id", "first", "digest"))
-    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(search.leaf_size))
+    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(search.group_size))
     distinct = sets.join(copies, ["doc_id", "digest"], "anti")
     distinct = distinct.select("doc_id", weight.alias("weight"), "tokens")
-    members = store(chosen_path.first_level(distinct, search)).withColumn("component", F.col("doc_id"))
+    members, alone = store(chosen_path.first_level(distinct, search)), {"component": F.col("doc_id")}
 
-    groups = chosen_path.pivot_groups(members, search).withColumn("component", F.col("doc_id"))
-    links = _confirmed_links(groups, texts, search).union(copies.select("doc_id", "first"))
-    around_pivots = connected_components(links, store)
+    links = _confirmed_links(chosen_path.pivot_tiles(members, search).withColumns(alone), texts, search)
+    around_pivots = connected_components(links.union(copies.select("doc_id", "first")), store)
 
-    members = _merged(members.drop("pivot"), around_pivots)
-    levels = chosen_path.leaf_tiles(members, sets.select("doc_id", "tokens"), search, store)
-    tiles = reduce(DataFrame.union, levels).join(sets.select("doc_id", "sketch"), "doc_id")
-    screen = partial(_screen, search=search)
-    groups = map_groups(tiles, "tile", "group long, doc_id long, component long", screen)
-    links = _confirmed_links(groups.distinct(), texts, search)
-    return around_pivots, connected_components(links, store)
+    members = _merged(members.drop("pivot").withColumns(alone), around_pivots)
+    clusters = store(_plausible_clusters(members, sets, search, store))
+    tiles = chosen_path.tiles(chosen_path.in_blocks(clusters, F.sum("weight") / search.group_size))
+    return around_pivots, connected_components(_confirmed_links(tiles, texts, search), store)
+
+
+def _plausible_clusters(
+    members: DataFrame, sets: DataFrame, search: ChosenPath, store: Store
+) -> DataFrame:
+    """Grow the trees, and keep of each leaf the documents whose sketches agree with another's."""
+    levels = chosen_path.leaves(members, sets.select("doc_id", "tokens"), search, store)
+    tiles = chosen_path.tiles(reduce(DataFrame.unionByName, levels))
+    sketched = tiles.join(sets.select("doc_id", "sketch"), "doc_id")
+    schema = "node long, doc_id long, weight long, component long"
+    return map_groups(sketched, "tile", schema, partial(_screen, search=search)).distinct()
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -93,8 +101,8 @@ def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "component")).select(*rows.columns)
 
 
-def _confirmed_links(groups: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
-    """Links between components, enough to connect all similar pairs within each group."""
+def _confirmed_links(tiles: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
+    """Links between components, enough to connect all similar pairs within each tile."""
 
     def confirm(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         sets = ShingleSets.of(TextBlock.of(batch["text"]), search.shingle_words)
@@ -105,46 +113,43 @@ def _confirmed_links(groups: DataFrame, texts: DataFrame, search: ChosenPath) ->
         linked = components != components[least]
         yield {"component": components[linked], "other": components[least[linked]]}
 
-    rows = groups.join(texts, "doc_id").select("group", "component", "text")
-    return map_groups(rows, "group", "component long, other long", confirm)
+    rows = tiles.join(texts, "doc_id").select("tile", "component", "text")
+    return map_groups(rows, "tile", "component long, other long", confirm)
 
 
 def _sign(block: TextBlock, search: ChosenPath) -> Columns:
     sets = ShingleSets.of(block, search.shingle_words)
-    tokens = sets.minwise_tokens(search.tokens).ravel()
-    offsets = search.tokens * np.arange(len(block) + 1)
+    tokens, rows = sets.minwise_tokens(TOKENS), np.arange(len(block) + 1)
+    sketches = np.hstack([np.packbits(tokens >> 31 - bit & 1, axis=1) for bit in range(_SKETCH_BITS)])
     return {
         "n_shingles": sets.sizes(),
         "digest": sets.digests(),
-        "tokens": ragged.list_array(tokens.view(np.int32), offsets),
-        "sketch": ragged.binary_array((tokens >> 24).astype(np.uint8), offsets),
+        "tokens": ragged.list_array(tokens.view(np.int32).ravel(), TOKENS * rows),
+        "sketch": ragged.binary_array(sketches, sketches.shape[1] * rows),
     }
 
 
 def _screen(batch: pa.RecordBatch, tiles: np.ndarray, search: ChosenPath) -> Iterator[Columns]:
-    """The documents of each tile that may be similar across components, in connected groups.
+    """The documents of each tile that may be similar across components, in connected clusters.
 
-    A group is named after its members, so one that several trees find is confirmed only once.
+    A cluster's ``node`` is its least component, so what several trees find is confirmed only once.
     """
     tile = ragged.owners(tiles)
     batch = batch.take(np.lexsort((batch["component"].to_numpy(), tile)))
-    ids, components = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
-    sketches = ragged.binary_parts(batch["sketch"])[0].reshape(len(batch), -1)
+    components, least = batch["component"].to_numpy(), np.arange(len(batch))
+    planes = ragged.binary_parts(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1)
     runs = ragged.run_offsets(tile, components)
     first_partner = np.repeat(runs[1:], np.diff(runs))
     partners = tiles[tile + 1] - first_partner
 
-    plausible = []
     for rows in ragged.bounded_slices(ragged.offsets_of(partners), _PAIRS_AT_ONCE):
         these = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
         those = ragged.ranges(first_partner[rows], partners[rows])
-        equal = sketches.take(these, axis=0) == sketches.take(those, axis=0)
-        agreeing = equal.view(np.uint8).sum(axis=1, dtype=np.min_scalar_type(search.tokens))
-        plausible.append(np.array([these, those])[:, agreeing >= search.min_agreeing_tokens])
-
-    least = join_classes(np.arange(len(batch)), *np.hstack(plausible))
-    names = np.zeros(len(batch), np.uint64)
-    np.add.at(names, least, mix(ids))
-    rows = np.flatnonzero(np.bincount(least)[least] > 1)
-    group = names[least[rows]].view(np.int64)
-    yield {"group": group, "doc_id": ids[rows], "component": components[rows]}
+        unequal_bits = (planes.take(these, axis=0) ^ planes.take(those, axis=0)).T.copy()
+        unequal_tokens = reduce(np.bitwise_or, np.split(unequal_bits, _SKETCH_BITS))
+        close = TOKENS - np.bitwise_count(unequal_tokens).sum(axis=0) >= search.min_agreeing_tokens
+        least = join_classes(least, these[close], those[close])
+
+    clustered = np.flatnonzero(np.bincount(least)[least] > 1)
+    kept = {name: batch[name].take(clustered) for name in ("doc_id", "weight", "component")}
+    yield {"node": components[least[clustered]], **kept}

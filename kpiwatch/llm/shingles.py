@@ -66,14 +66,3 @@ class ShingleSets:
             common += marks @ marks.T
         similar = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
         return np.nonzero(np.triu(similar & (common > 0), 1))
-
-
-def join_classes(least: np.ndarray, these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    """``least``, which names each item's class by its least item, after linking the given pairs."""
-    least = least.copy()
-    while (apart := least[these] != least[those]).any():
-        these, those = least[these[apart]], least[those[apart]]
-        np.minimum.at(least, np.maximum(these, those), np.minimum(these, those))
-        while (least[least] != least).any():
-            least = least[least]
-    return least
