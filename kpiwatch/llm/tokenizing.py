@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import string
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +17,14 @@ from tokenizers import Tokenizer
 from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, map_texts, text_bytes
 from kpiwatch.llm.piece_cache import CACHED_BLOCK_BYTES, PieceCache
-from kpiwatch.llm.texts import TextBlock, is_space
+from kpiwatch.llm.texts import TextBlock, is_space, valid_strings
+
+Pieces = tuple[pa.Array, np.ndarray]
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXTS_PER_CALL = 4096
-_PROBE = " It's 12.5%  off,\tto-day.\n\nÇa va... U.S.A., naïve é.́ 日本語 (x). "
+_TEXTS_PER_CALL = 512
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_PROBE = " It's 12.5%  OFF,\tto-day.\n\nÇa va... U.S.A., naïve 日本語 " + "x".join(string.punctuation)
 
 
 def token_pieces(
@@ -29,14 +36,13 @@ def token_pieces(
     Only one longer than ``max_length`` is cut, into pieces of that length and a rest. ``ids`` holds
     little-endian unsigned 32-bit integers. Every row gives its own pieces, whatever its id.
 
-    A tokenizer that drops white space and splits off full stops and commas, as a probe text shows,
-    is called once for each different word. Any other is called for each different text.
+    A tokenizer that drops white space, as a probe text shows, is called only once for each
+    different word. Any other is called for each different text.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cut = _words if _encodes_words_alone(tokenizer) else _whole_texts
-    cache = PieceCache(docs.sparkSession)
+    cut, cache = _finest_cut(tokenizer), PieceCache(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces(block: TextBlock, batch: pa.RecordBatch) -> Columns:
@@ -57,32 +63,48 @@ def token_pieces(
     return map_texts(texts, _PIECES, pieces, CACHED_BLOCK_BYTES)
 
 
-def _words(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
-    """The words of a block, also cut where a full stop or comma follows a letter from a to z."""
-    data, space = block.data, is_space(block.data)
-    after_letter = np.roll(data - np.uint8(ord("a")) < 26, 1)
-    begins = np.roll(space, 1) | (after_letter & ((data == ord(".")) | (data == ord(","))))
-    in_words = data[~space]
-    edges = np.append(np.flatnonzero(begins[~space]), len(in_words))
-    return ragged.binary_array(in_words, edges), ragged.offsets_of(block.count(begins & ~space))
+def _finest_cut(tokenizer: Tokenizer) -> Callable[[TextBlock], Pieces]:
+    """The way to cut texts that leaves the fewest different pieces, and the probe's ids unchanged."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probes = [TextBlock.of(pa.array([text])) for text in (_PROBE, " x ".join(added))]
+    cuts = partial(_folded_words, added=[a.encode().lower() for a in added]), _words, _whole_texts
+    ids = [[_encode(tokenizer, cut(probe)[0]).flatten() for probe in probes] for cut in cuts]
+    return cuts[ids.index(ids[-1])]
+
+
+def _folded_words(block: TextBlock, added: Sequence[bytes]) -> Pieces:
+    """Words in lower case, also cut where punctuation follows a letter.
+
+    Neither may happen to the tokenizer's ``added`` tokens, nor to a letter before a combining mark.
+    """
+    lowered = block.lowered().data
+    if any(map(lowered.tobytes().__contains__, added)):
+        return _words(block)
+    data = np.where(np.roll(block.data, -1) < 0x80, lowered, block.data)
+    letters = data - np.uint8(ord("a")) < 26
+    after_letters = np.flatnonzero(np.roll(letters, 1) & ~letters)
+    return _words(TextBlock(data, block.offsets), after_letters[_IS_PUNCTUATION[data[after_letters]]])
 
 
-def _whole_texts(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
-    return pa.array(block.strings(), pa.large_binary()), np.arange(len(block) + 1)
+def _words(block: TextBlock, further_cuts: Sequence[int] = ()) -> Pieces:
+    in_word = ~is_space(block.data)
+    begins = in_word & ~np.roll(in_word, 1)
+    begins[np.asarray(further_cuts, int)] = True
+    data = block.data[in_word]
+    edges = np.append(np.flatnonzero(begins[in_word]), len(data))
+    return ragged.binary_array(data, edges), ragged.offsets_of(block.count(begins))
+
+
+def _whole_texts(block: TextBlock) -> Pieces:
+    return block.texts(), np.arange(len(block) + 1)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    # A task has one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     parts = []
     for first in range(0, len(texts), _TEXTS_PER_CALL):
-        chunk = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-        encoded = tokenizer.encode_batch_fast(
-            [text.decode(errors="replace") for text in chunk], add_special_tokens=False
-        )
+        chunk = valid_strings(texts[first : first + _TEXTS_PER_CALL]).to_numpy(zero_copy_only=False)
+        encoded = tokenizer.encode_batch_fast(chunk.tolist(), add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32())))
     return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    probe = TextBlock.of(pa.array([_PROBE]))
-    by_word, whole = (_encode(tokenizer, cut(probe)[0]).flatten() for cut in (_words, _whole_texts))
-    return by_word == whole
