@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.joins import join_summary
@@ -20,6 +20,8 @@ from kpiwatch.runtime import Store
 TOKENS = 128
 
 _DRAWS = 1 << 20
+# Tiling a node moves each member once per block, so branching pays only beyond this many blocks.
+_SHUFFLES_PER_LEVEL = 4
 
 
 @dataclass(frozen=True)
@@ -63,19 +65,25 @@ class ChosenPath:
 def first_level(signatures: DataFrame, search: ChosenPath) -> DataFrame:
     """``doc_id, weight, node, pivot`` for the children of all roots that hold several documents.
 
-    ``signatures`` has ``doc_id, weight, tokens``. A node's pivot is its smallest id.
+    ``signatures`` has ``doc_id, weight, tokens``. A node's pivot is its smallest id. A similar pair
+    expects to share one node in each tree, so a document that has company in fewer than a third as
+    many, as through a line of boilerplate, goes no further.
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(search.trees)))
     members = _branch(signatures.withColumn("node", roots), search)
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    return join_summary(members, nodes.where("pivot < last").drop("last"), "node")
+    extremes = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
+    nodes = members.groupBy("node").agg(*extremes)
+    shared = join_summary(members, nodes.where("pivot < last").drop("last"), "node")
+    counted = shared.withColumn("nodes", F.count("*").over(Window.partitionBy("doc_id")))
+    return counted.where(F.col("nodes") >= search.trees // 3).drop("nodes")
 
 
 def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
     """``tile, doc_id``: each pivot with bounded shares of the documents that often meet it."""
     meetings = members.where("doc_id != pivot").groupBy("doc_id", "weight", "pivot").count()
     followers = meetings.where(F.col("count") >= search.trees / 2)
-    blocks = followers.groupBy("pivot").agg(F.ceil(F.sum("weight") / search.group_size).alias("blocks"))
+    needed = F.ceil(F.sum("weight") / search.group_size)
+    blocks = followers.groupBy("pivot").agg(needed.alias("blocks"))
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile")
     with_pivot = F.explode(F.array("doc_id", "pivot")).alias("doc_id")
     return join_summary(followers, blocks, "pivot").select(tile, with_pivot).distinct()
@@ -91,7 +99,7 @@ def leaves(
     """
     for depth in range(1, search.max_depth + 1):
         level = store(in_blocks(members, F.count("*") / search.leaf_size))
-        large = (F.col("other_blocks") > 1) & F.lit(depth < search.max_depth)
+        large = (F.col("other_blocks") > _SHUFFLES_PER_LEVEL) & F.lit(depth < search.max_depth)
         yield level.where(~large)
 
         members = level.where(large).select(*members.columns)
@@ -118,7 +126,7 @@ def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
 
 
 def tiles(blocked: DataFrame) -> DataFrame:
-    """``tile, doc_id, weight, component``: every two blocks of a node, unless both are main ones."""
+    """``tile, doc_id, weight, component``: any two blocks of a node, unless both are main ones."""
     in_main, draw = F.col("component") == F.col("main"), F.xxhash64("doc_id")
     others, mains = F.col("other_blocks"), F.col("main_blocks")
     block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))

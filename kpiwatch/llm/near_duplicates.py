@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import chosen_path, ragged
-from kpiwatch.llm.batches import Columns, annotate, map_groups, text_bytes
+from kpiwatch.llm.batches import Columns, annotate, map_batches, map_groups, text_bytes
 from kpiwatch.llm.chosen_path import TOKENS, ChosenPath
 from kpiwatch.llm.joins import join_summary
 from kpiwatch.llm.shingles import ShingleSets
@@ -29,7 +30,10 @@ from kpiwatch.runtime import Store, materialize, workspace
 # A long document takes the room of several in a block, which bounds a tile's bytes.
 _SHINGLES_PER_WEIGHT = 2048
 _PAIRS_AT_ONCE = 1 << 12
+_LINKS_PER_TASK = 1_000_000
+_LINK_BATCHES_AT_ONCE = 100
 _SKETCH_BITS = 4
+_LINK = "component long, other long"
 
 
 def near_duplicate_groups(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -73,15 +77,33 @@ def _merges(
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(search.group_size))
     distinct = sets.join(copies, ["doc_id", "digest"], "anti")
     distinct = distinct.select("doc_id", weight.alias("weight"), "tokens")
-    members, alone = store(chosen_path.first_level(distinct, search)), {"component": F.col("doc_id")}
+    members = store(chosen_path.first_level(distinct, search))
+    texts = store(texts.join(members, "doc_id", "semi"))
 
-    links = _confirmed_links(chosen_path.pivot_tiles(members, search).withColumns(alone), texts, search)
-    around_pivots = connected_components(links.union(copies.select("doc_id", "first")), store)
+    alone = {"component": F.col("doc_id")}
+    tiles = chosen_path.pivot_tiles(members, search).withColumns(alone)
+    links = _confirmed_links(tiles, texts, search).union(copies.select("doc_id", "first"))
+    around_pivots = _components(links, store)
 
     members = _merged(members.drop("pivot").withColumns(alone), around_pivots)
     clusters = store(_plausible_clusters(members, sets, search, store))
     tiles = chosen_path.tiles(chosen_path.in_blocks(clusters, F.sum("weight") / search.group_size))
-    return around_pivots, connected_components(_confirmed_links(tiles, texts, search), store)
+    return around_pivots, _components(_confirmed_links(tiles, texts, search), store)
+
+
+def _components(links: DataFrame, store: Store) -> DataFrame:
+    """``node, root``. Tasks first turn bounded batches of links into stars, which saves rounds."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while some := list(islice(batches, _LINK_BATCHES_AT_ONCE)):
+            ends = np.array([column.to_numpy() for column in pa.concat_batches(some)])
+            nodes, places = np.unique(ends, return_inverse=True)
+            least = join_classes(np.arange(len(nodes)), *places.reshape(2, -1))
+            yield {"component": nodes, "other": nodes[least]}
+
+    links = store(links)
+    in_few_tasks = links.coalesce(1 + links.count() // _LINKS_PER_TASK)
+    return connected_components(map_batches(in_few_tasks, _LINK, contract), store)
 
 
 def _plausible_clusters(
@@ -114,13 +136,14 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, search: ChosenPath) ->
         yield {"component": components[linked], "other": components[least[linked]]}
 
     rows = tiles.join(texts, "doc_id").select("tile", "component", "text")
-    return map_groups(rows, "tile", "component long, other long", confirm)
+    return map_groups(rows, "tile", _LINK, confirm)
 
 
 def _sign(block: TextBlock, search: ChosenPath) -> Columns:
     sets = ShingleSets.of(block, search.shingle_words)
     tokens, rows = sets.minwise_tokens(TOKENS), np.arange(len(block) + 1)
-    sketches = np.hstack([np.packbits(tokens >> 31 - bit & 1, axis=1) for bit in range(_SKETCH_BITS)])
+    planes = [np.packbits(tokens & (1 << 31 - bit) != 0, axis=1) for bit in range(_SKETCH_BITS)]
+    sketches = np.hstack(planes)
     return {
         "n_shingles": sets.sizes(),
         "digest": sets.digests(),
