@@ -7,6 +7,9 @@ table passes through every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from kpiwatch.llm.near_duplicates import drop_near_duplicates
 from kpiwatch.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from kpiwatch.llm.queries import packing_report, read_table, with_quality_labels
 from kpiwatch.llm.suffix_dedup import remove_repeated_bytes
-from kpiwatch.runtime import transient_tables, workspace
+from kpiwatch.runtime import build_session, transient_tables, workspace
 
 # Low enough for a text that is half in one known language and half in another.
 MIN_LANGUAGE_SCORE = 0.35
@@ -79,6 +82,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             return keep(last(spark, docs, sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--to", required=True, help="new folder for the packed pieces")
+    args, spark = parser.parse_args(arguments), build_session()
+    with transient_tables(spark):
+        run(spark, args.data).write.parquet(args.to)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The operators' inputs beside each whole ``row``, which their results cannot overwrite."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -58,7 +58,7 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces``, each with a ``length`` from 1 to ``capacity``, with a ``sequence_id`` and ``offset``.
+    """``pieces``, of a ``length`` from 1 to ``capacity``, with their ``sequence_id, offset``.
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length take their slots in the
     order of a hash of their columns, so the packing is repeatable, and repeated rows each get a
@@ -81,7 +81,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids, lengths``: the packed ``ids`` end to end, and where attention must stop."""
+    """``sequence_id, ids, lengths``: the packed ``ids`` end to end, and the pieces' lengths."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     grouped = packed.groupBy("sequence_id").agg(in_order)
@@ -90,7 +90,9 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     """``row, length, rank``. A common length is ranked in many shards, which are then chained."""
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
+    # As JSON, a row can be hashed whatever the types of its columns.
+    row = F.struct("*")
+    rows = pieces.select(row.alias("row"), "length", F.xxhash64(F.to_json(row)).alias("draw"))
     rows = rows.withColumn("shard", F.pmod("draw", F.lit(shuffle_partitions(pieces.sparkSession))))
     through_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     shards = rows.groupBy("length", "shard").count().withColumn("through_shard", through_shard)

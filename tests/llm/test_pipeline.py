@@ -33,8 +33,12 @@ OPERATORS = {
     "passages": remove_repeated_passages,
     "bytes": remove_repeated_bytes,
     "language_model": lambda docs: score_texts(docs, fit_class_model(docs)),
-    "forest": lambda docs: score_quality(docs, fit_quality_forest(docs.withColumn("label", F.lit(1)))),
-    "bpe": lambda docs: encode_texts(docs, Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))),
+    "forest": lambda docs: score_quality(
+        docs, fit_quality_forest(docs.withColumn("label", F.lit(1)))
+    ),
+    "bpe": lambda docs: encode_texts(
+        docs, Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken"))
+    ),
 }
 
 
@@ -76,18 +80,20 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, folder):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
-        removed.append(rows_of(before.join(docs, "doc_id", "anti").where("doc_id >= 200"), "doc_id"))
+        gone = before.join(docs, "doc_id", "anti")
+        removed.append(rows_of(gone.where("doc_id >= 200"), "doc_id"))
     assert removed == [[(200,)], [(201,)], [(203,)], []]
     assert dict(rows_of(docs.where("doc_id < 200"), "doc_id", "text")) == CLEAN
     cut = rows_of(docs.where("doc_id > 203"), "doc_id", "text", "n_chars")
     assert [(text[-1], len(text) - size) for _, text, size in cut] == [("x", 0), ("y", 0)]
 
 
-def test_run_packs_the_survivors_and_leaves_only_its_result(spark, folder):
+def test_a_run_packs_the_survivors_and_leaves_no_table(spark, folder, tmp_path):
     with tables_left(spark) as left:
-        packed = corpus_pipeline.run(spark, folder)
-    assert {n for n, in rows_of(packed, "doc_id")} == {*CLEAN, 202, 204, 205}
-    assert len(left) == 1
+        corpus_pipeline.main(["--data", folder, "--to", str(tmp_path / "packed")])
+    packed = spark.read.parquet(str(tmp_path / "packed"))
+    assert rows_of(packed, "doc_id") == [(n,) for n in [*CLEAN, 202, 204, 205]]
+    assert not left
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
