@@ -24,7 +24,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one in each row. Node ``i`` has the children ``2i + 1`` and ``2i + 2``.
+    """Complete binary trees, one in each row. Node ``i`` has children ``2i + 1`` and ``2i + 2``.
 
     A row goes right if its feature exceeds the threshold, which is infinite where nothing is split.
     """

@@ -34,7 +34,7 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token, and the token that each pair merges into. A token's id is its rank."""
+    """The bytes of each token, and the token that each pair merges into. Ids are ranks."""
 
     tokens: pa.Array
     byte_ids: np.ndarray
@@ -144,7 +144,8 @@ class _TokenChain:
     def lists(self) -> pa.Array:
         """The ids of each pre-token."""
         alive = np.flatnonzero(self._ids != _NONE)
-        return ragged.list_array(self._ids[alive].astype(np.int32), alive.searchsorted(self._offsets))
+        ids = self._ids[alive].astype(np.int32)
+        return ragged.list_array(ids, alive.searchsorted(self._offsets))
 
     def _merge(self, rank: int, waiting: np.ndarray) -> None:
         lefts = self._without_overlaps(waiting)

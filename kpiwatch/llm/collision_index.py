@@ -77,7 +77,8 @@ class CollisionIndex:
         seen = np.zeros((len(queries), len(self._vectors)), bool)
         radii, active = np.full(len(queries), start), np.arange(len(queries))
         while len(active):
-            query, row = np.nonzero(self._frequent(centres[:, active], radii[active], k) > seen[active])
+            frequent = self._frequent(centres[:, active], radii[active], k)
+            query, row = np.nonzero(frequent & ~seen[active])
             seen[active[query], row] = True
             best = _top(best, self._verify(queries, active[query], row), k)
             needed = self._distances(best.score[k - 1 :: k], lengths)

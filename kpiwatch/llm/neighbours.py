@@ -64,7 +64,9 @@ def _dealt(
     )
 
 
-def _search(batch: pa.RecordBatch, tiles: np.ndarray, k: int, hashing: Hashing) -> Iterator[Columns]:
+def _search(
+    batch: pa.RecordBatch, tiles: np.ndarray, k: int, hashing: Hashing
+) -> Iterator[Columns]:
     for first, end in zip(tiles[:-1], tiles[1:]):
         tile = batch[first:end]
         is_query = tile["is_query"].to_numpy(zero_copy_only=False)

@@ -41,7 +41,7 @@ def with_quality_labels(docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs`` in sequences of 2048 tokens, with a checksum of its ids."""
+    """The place of each piece of ``docs`` in sequences of 2048 tokens, and its ids' checksum."""
     tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
@@ -57,10 +57,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one holds."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), 50, keep_layout=False)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where best-fit packing puts every piece of every document."""
     return packing_report(_texts(spark, data_dir), tokenizer_dir)
 

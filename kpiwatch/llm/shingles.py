@@ -48,7 +48,8 @@ class ShingleSets:
         tokens, filled = np.zeros((count, len(self.offsets) - 1), np.uint32), self.sizes() > 0
         starts, permuted = self.offsets[:-1][filled], np.empty_like(self.hashes)
         for row, multiplier in zip(tokens, mix(np.arange(count)) | 1):
-            row[filled] = np.minimum.reduceat(np.multiply(self.hashes, multiplier, permuted), starts)
+            np.multiply(self.hashes, multiplier, out=permuted)
+            row[filled] = np.minimum.reduceat(permuted, starts)
         return tokens.T.copy()
 
     def similar_pairs(self, min_percent: int) -> tuple[np.ndarray, np.ndarray]:

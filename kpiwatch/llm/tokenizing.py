@@ -64,7 +64,7 @@ def token_pieces(
 
 
 def _finest_cut(tokenizer: Tokenizer) -> Callable[[TextBlock], Pieces]:
-    """The way to cut texts that leaves the fewest different pieces, and the probe's ids unchanged."""
+    """The cut that leaves the fewest different pieces without changing the probe's ids."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probes = [TextBlock.of(pa.array([text])) for text in (_PROBE, " x ".join(added))]
     cuts = partial(_folded_words, added=[a.encode().lower() for a in added]), _words, _whole_texts
@@ -83,7 +83,8 @@ def _folded_words(block: TextBlock, added: Sequence[bytes]) -> Pieces:
     data = np.where(np.roll(block.data, -1) < 0x80, lowered, block.data)
     letters = data - np.uint8(ord("a")) < 26
     after_letters = np.flatnonzero(np.roll(letters, 1) & ~letters)
-    return _words(TextBlock(data, block.offsets), after_letters[_IS_PUNCTUATION[data[after_letters]]])
+    punctuation = after_letters[_IS_PUNCTUATION[data[after_letters]]]
+    return _words(TextBlock(data, block.offsets), punctuation)
 
 
 def _words(block: TextBlock, further_cuts: Sequence[int] = ()) -> Pieces:

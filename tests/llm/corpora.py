@@ -73,12 +73,14 @@ def documents(spark, rows, extra=None):
         "text": pa.array([row[1] for row in rows], pa.string()),
     }
     if extra:
-        columns[extra] = pa.array([row[2] for row in rows], "string" if extra == "lang" else "int32")
+        kind = pa.string() if extra == "lang" else pa.int32()
+        columns[extra] = pa.array([row[2] for row in rows], kind)
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
 def with_clashing_columns(docs):
-    return docs.withColumns({name: F.lit("theirs") for name in CLASHING if name not in docs.columns})
+    names = [name for name in CLASHING if name not in docs.columns]
+    return docs.withColumns(dict.fromkeys(names, F.lit("theirs")))
 
 
 def stored(data_dir, table, *columns):

@@ -48,7 +48,8 @@ def language_model(spark):
 
 def in_three_languages(seed):
     chance = random.Random(seed)
-    return [(n, prose(chance, chance.randint(8, 80), l), l) for n, l in enumerate([*SYLLABLES] * 30)]
+    languages = enumerate([*SYLLABLES] * 30)
+    return [(n, prose(chance, chance.randint(8, 80), name), name) for n, name in languages]
 
 
 def test_sample_keeps_to_its_bounds_and_is_repeatable(training):
@@ -79,7 +80,8 @@ def test_junk_is_found_at_the_end_of_a_very_long_text(spark, training, ngram_mod
     opening = prose(chance, 60_000)
     docs = documents(spark, numbered([opening, f"{opening} {junk(chance, 400_000)}"]))
     judged = score_quality(apply_quality_rules(docs, ngram_model), fit_quality_forest(training))
-    assert rows_of(judged, "doc_id", "kept", F.col("score") > 0.7) == [(0, True, True), (1, False, False)]
+    verdicts = rows_of(judged, "doc_id", "kept", F.col("score") > 0.7)
+    assert verdicts == [(0, True, True), (1, False, False)]
 
 
 def test_probabilities_are_calibrated_where_labels_are_noisy():

@@ -17,14 +17,15 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, numbered, prose, p
 def outcome(cleaned, size):
     rows = cleaned.select("doc_id", "text", size, "removed_spans").toArrow().to_pylist()
     return in_order(
-        (row["doc_id"], row["text"], row[size], [(s["start"], s["end"]) for s in row["removed_spans"]])
+        (row["doc_id"], row["text"], row[size], [tuple(s.values()) for s in row["removed_spans"]])
         for row in rows
     )
 
 
 def assert_passages_removed(spark, rows, width):
     cleaned = remove_repeated_passages(documents(spark, rows), width, keep_layout=False)
-    assert outcome(cleaned, "n_words") == in_order(brute_force.without_earlier_passages(rows, width))
+    expected = brute_force.without_earlier_passages(rows, width)
+    assert outcome(cleaned, "n_words") == in_order(expected)
 
 
 def assert_bytes_removed(spark, rows, width, **options):

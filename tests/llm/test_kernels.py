@@ -43,7 +43,7 @@ def test_single_spacing_keeps_only_the_words(values):
 @unhurried
 @given(texts)
 def test_similar_pairs_are_those_of_the_sets(values):
-    sets, found = [brute_force.shingles(text) for text in values], ShingleSets.of(block_of(values), 5)
+    sets, found = list(map(brute_force.shingles, values)), ShingleSets.of(block_of(values), 5)
     assert found.sizes().tolist() == [len(one) for one in sets]
     assert list(zip(*found.similar_pairs(30))) == [
         (i, j)
@@ -68,7 +68,8 @@ def test_every_window_has_one_anchor_that_depends_on_its_content_alone(sequences
     units, offsets = sum(sequences, []), ragged.offsets_of([len(s) for s in sequences])
     anchors = winnow(window_hashes(mix(np.array(units)), gram), offsets, gram, 6)
     picks = [(at, spot - at) for _, spot, a, b in zip(*anchors) for at in range(a, b + 1)]
-    assert [at for at, _ in picks] == [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - 5)]
+    windows = [at for start, end in zip(offsets, offsets[1:]) for at in range(start, end - 5)]
+    assert [at for at, _ in picks] == windows
     contents = {(tuple(units[at : at + 6]), offset) for at, offset in picks}
     assert len(contents) == len(dict(contents))
 

@@ -23,7 +23,8 @@ def recall_of(found, rows, k):
     for query, best in found.toPandas().sort_values("rank").groupby("query_id"):
         scores = vectors @ vectors[query]
         scores[query] = -math.inf
-        assert best["rank"].tolist() == list(range(1, k + 1)) and best["score"].is_monotonic_decreasing
+        assert best["rank"].tolist() == list(range(1, k + 1))
+        assert best["score"].is_monotonic_decreasing
         assert best["score"].to_numpy() == pytest.approx(scores[best["vec_id"]], rel=1e-12)
         hits.append(np.mean(scores[best["vec_id"]] >= np.sort(scores)[-k]))
     return np.mean(hits)
@@ -46,13 +47,14 @@ def test_index_reaches_its_recall_and_verifies_only_a_part(kind):
 def test_shards_and_blocks_together_find_the_neighbours(spark):
     rows = list(enumerate(np.random.default_rng(1).normal(size=(900, 16)).tolist()))
     vectors = with_clashing_columns(embeddings(spark, rows))
-    found = nearest_neighbours(vectors.where("vec_id < 90"), vectors, 5, shard_rows=200, block_queries=40)
+    asked = vectors.where("vec_id < 90")
+    found = nearest_neighbours(asked, vectors, 5, shard_rows=200, block_queries=40)
     assert found.count() == 90 * 5 and recall_of(found, rows, 5) > 0.95
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 2, 3]]
-    usable = [(20, [1, 0]), (23, [2, 5]), (22, [2, -5]), (22, [2, -5]), (21, [-1, 0]), (None, [9, 9])]
+    usable = [(20, [1, 0]), (23, [2, 5]), *[(22, [2, -5])] * 2, (21, [-1, 0]), (None, [9, 9])]
     vectors = embeddings(spark, [*enumerate(unusable), *usable])
     assert rows_of(nearest_neighbours(vectors.where("vec_id <= 20"), vectors, 20)) == [
         (20, 1, 22, 2.0),

@@ -35,7 +35,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +72,8 @@ def test_any_order_of_ranks_merges_as_in_tiktoken(tokens, pre_tokens):
 
 def test_odd_texts_encode_as_in_tiktoken_and_decode_exactly(spark, vocabulary, encoding):
     chance = random.Random(0)
-    scrambled = "".join(chr(chance.randrange(0x3000)) + chance.choice(" a1'") for _ in range(20_000))
+    characters = [chr(chance.randrange(0x3000)) for _ in range(20_000)]
+    scrambled = "".join(character + chance.choice(" a1'") for character in characters)
     rows = numbered([*ODD_TEXTS, scrambled, prose(chance, 3000).replace(" ", "")])
     encoded = encode_texts(documents(spark, rows), vocabulary)
     assert rows_of(decode_ids(encoded, vocabulary), "doc_id", "ids", "decoded") == [
@@ -102,7 +103,9 @@ def test_round_trip_of_the_sample_documents(spark, data_dir, encoding):
     assert rows_of(queries.byte_bpe_round_trip(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("max_bytes, calls", [(1000, [b"a", b"bb", b"ccc"]), (0, [b"a", b"bb"] * 2)])
+@pytest.mark.parametrize(
+    "max_bytes, calls", [(1000, [b"a", b"bb", b"ccc"]), (0, [b"a", b"bb", b"a", b"bb", b"ccc"])]
+)
 def test_cache_encodes_a_piece_once_while_there_is_room(spark, max_bytes, calls):
     cache, asked = PieceCache(spark, max_bytes), []
 
@@ -112,7 +115,7 @@ def test_cache_encodes_a_piece_once_while_there_is_room(spark, max_bytes, calls)
 
     cache.ids(pa.array(["a", "bb", "a"]), np.array([0, 3]), encode)
     ids, _ = cache.ids(pa.array(["a", "bb", "ccc"]), np.array([0, 3]), encode)
-    assert ids.tolist() == [1, 2, 3] and asked[: len(calls)] == calls
+    assert ids.tolist() == [1, 2, 3] and asked == calls
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -145,11 +148,13 @@ def test_plan_fills_sequences_as_best_fit_does_piece_by_piece(histogram):
 
 
 def test_plan_stays_small_for_trillions_of_pieces():
-    assert len(plan_best_fit({length: 10**13 // length for length in range(1, 2049)}, 2048)) < 20_000
+    histogram = {length: 10**13 // length for length in range(1, 2049)}
+    assert len(plan_best_fit(histogram, 2048)) < 20_000
 
 
 def test_repeated_pieces_each_get_a_slot_whatever_the_partitioning(spark):
-    pieces = spark.range(3000).selectExpr("id % 7 as doc_id", "if(id % 3 = 0, id % 16 + 1, 4) length")
+    mostly_four = "if(id % 3 = 0, id % 16 + 1, 4) as length"
+    pieces = spark.range(3000).selectExpr("id % 7 as doc_id", mostly_four)
     packed = pack(with_clashing_columns(pieces), 16)
     assert packed.count() == 3000
     assert assert_gapless(packed, 16) == -(-pieces.groupBy().sum("length").first()[0] // 16)
@@ -162,7 +167,8 @@ def test_piece_beyond_the_capacity_is_refused():
 
 
 def test_sequences_hold_the_ids_in_the_order_of_their_offsets(spark):
-    pieces = spark.sql("VALUES (1, binary('a')), (3, binary('bbb')), (2, binary('cc')) t(length, ids)")
+    values = "(1, binary('a')), (3, binary('bbb')), (2, binary('cc'))"
+    pieces = spark.sql(f"VALUES {values} AS pieces(length, ids)")
     assert rows_of(sequences(pack(pieces, 4))) == [(0, b"bbba", [3, 1]), (1, b"cc", [2])]
 
 
