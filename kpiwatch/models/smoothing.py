@@ -71,7 +71,8 @@ def _walk(
     A lane's state has the level in its last row and the seasons before it. Values enter the last
     column; any other column follows what becomes of one part of an unknown starting state.
     """
-    level_gain, season_gain = np.where(opens_season, 0, rates[0]), np.where(opens_season, 1, rates[1])
+    level_gain = np.where(opens_season, 0, rates[0])
+    season_gain = np.where(opens_season, 1, rates[1])
     lengths = np.diff(edges)
     for step in range(lengths.max(initial=0)):
         lanes = np.flatnonzero(lengths > step)
@@ -102,7 +103,7 @@ def _smooth_side_by_side(timed: DataFrame, layout: Layout, rates: Rates, warm_up
             columns = [*batch.columns[:-1], times[edges[1:] - 1], states[:, -1, 0], *learned]
             yield pa.record_batch(columns, names=schema.names)
 
-    schema = StructType(timed.select(*layout.keys).schema.fields + StructType.fromDDL(_STATE).fields)
+    schema = StructType([*timed.select(*layout.keys).schema, *StructType.fromDDL(_STATE)])
     points = F.collect_list(F.struct("ts", "slot", "value")).alias("points")
     series = timed.groupBy(*layout.keys).agg(points).where(F.size("points") >= warm_up)
     return series.mapInArrow(smooth, schema)
@@ -114,7 +115,8 @@ def _smooth_in_blocks(timed: DataFrame, layout: Split, rates: Rates, warm_up: in
         slots, seasons = np.unique(block["slot"], return_inverse=True)
         size = len(slots) + 2
         lanes = max(1, min(math.isqrt(len(block)), _STATE_CELLS // size**2))
-        edges, maps = np.arange(lanes + 1) * len(block) // lanes, np.tile(np.eye(size), (lanes, 1, 1))
+        edges = np.arange(lanes + 1) * len(block) // lanes
+        maps = np.tile(np.eye(size), (lanes, 1, 1))
         values, opens = block["value"].to_numpy(), block["opens"].to_numpy()
         _walk(maps[:, :-1], edges, seasons, values, opens, rates)
         return {

@@ -134,7 +134,8 @@ def _follow_across_tasks(marked: DataFrame, pause: timedelta, layout: Split) ->
     with transient_tables(marked.sparkSession) as keep:
         moments = marked.withColumn("is_alert", F.explode(F.lit([0, 1]))).withColumn("at", moment)
         counted = layout.running(moments, ["at", "is_alert"], {"passed": F.col("is_alert")})
-        alerts = materialize(counted.where("is_alert = 0").selectExpr("*", "passed + 1 as next_sent"))
+        pause_ends = counted.where("is_alert = 0")
+        alerts = materialize(pause_ends.withColumn("next_sent", F.col("passed") + 1))
 
         sent = alerts.where("opens = 1").select(*place)
         followers = alerts.where("opens = 0").select(*layout.keys, F.col("position").alias("to"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import operator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

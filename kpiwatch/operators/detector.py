@@ -195,7 +195,7 @@ def recent_points(
     overrides: Overrides | None = None,
     layout: Layout = PER_METRIC,
 ) -> DataFrame:
-    """The judged points that each metric's charts would show, under its own settings if it has any."""
+    """The judged points that each metric's charts would show, under its own settings if any."""
     overrides, metric = overrides or {}, F.col("metric")
     groups = [(points.where(~metric.isin(*overrides)), settings)]
     groups += [(points.where(metric == name), own) for name, own in overrides.items()]

@@ -146,8 +146,10 @@ class Split(_Grouped):
     def quantiles(self, rows: DataFrame, column: str, fractions: Mapping[str, float]) -> DataFrame:
         """Bracket each quantile with a sketch, and rank only the values inside the brackets."""
         value, margin = F.col(column), 3 / _SKETCH_ACCURACY
-        edges = [min(max(f + step, 0.0), 1.0) for f in fractions.values() for step in (-margin, margin)]
-        sketch = {"size": F.count("*"), "edges": F.percentile_approx(value, edges, _SKETCH_ACCURACY)}
+        around = [fraction + step for fraction in fractions.values() for step in (-margin, margin)]
+        edges = [min(max(edge, 0.0), 1.0) for edge in around]
+        estimates = F.percentile_approx(value, edges, _SKETCH_ACCURACY)
+        sketch = {"size": F.count("*"), "edges": estimates}
         known = self.totals(rows.select(*self.keys, column).dropna(subset=column), sketch)
         # Any other value moves to the edge of a bracket, which changes no rank inside one.
         brackets = [(F.col("edges")[n], F.col("edges")[n + 1]) for n in range(0, len(edges), 2)]

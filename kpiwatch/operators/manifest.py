@@ -39,7 +39,8 @@ def manifest(
     )
     first = {"item": F.lit(TEXT), "position": F.lit(1), "kind": F.lit(TEXT)}
     items = union_all([charts, texts.select("run_id", "subject", *named(first))])
-    return items.withColumn("part", F.when(F.col("subject") == APP, SHARES).otherwise(F.col("subject")))
+    subject = F.col("subject")
+    return items.withColumn("part", F.when(subject == APP, SHARES).otherwise(subject))
 
 
 def _caption(chart: LineChart | ShareChart, position: int) -> Column:

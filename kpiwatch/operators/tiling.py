@@ -27,7 +27,7 @@ _PRODUCT_CELLS = 4_000_000
 
 @dataclass(frozen=True)
 class TilePair:
-    """The vectors of one task. The second tile starts at row ``second``; 0 if it is the first again."""
+    """The vectors of one task. A ``second`` tile starts at that row; 0 means there is only one."""
 
     names: np.ndarray
     units: np.ndarray

@@ -96,7 +96,7 @@ class Destination:
         self.charts(points.sparkSession).replace_partitions(rows)
 
     def _texts(self, spark: SparkSession, kind: str) -> Table:
-        """Each kind is written as a table of its own, so report and monitor may run side by side."""
+        """Each kind is a table of its own, so the report and the monitor may run side by side."""
         return Table(spark, f"{self.folder}/outbox/kind={kind}", TEXT_SCHEMA, ("day",))
 
     def _addressed(self, texts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _NOTE = "record.json"
 
 
 def recorded(rows: DataFrame, location: str) -> DataFrame:
-    """The record at ``location``. Only if no whole one is there yet are ``rows`` computed for it."""
+    """The record at ``location``. Only if there is no whole one yet are ``rows`` computed."""
     spark = rows.sparkSession
     folder = Folder(spark, location)
     if not folder.exists(_NOTE):

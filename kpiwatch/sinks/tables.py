@@ -65,7 +65,7 @@ class Table:
         return self.read(partitions).where(F.col(keys[0]).between(least, greatest))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. They are read twice; stored rows never change."""
+        """Append those of ``rows`` (read twice) whose key is new. Stored rows never change."""
         missing = rows.join(self.near(rows, keys), list(keys), "left_anti")
         self._writer(missing).parquet(self.path, mode="append")
 

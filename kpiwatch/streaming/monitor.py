@@ -142,7 +142,8 @@ class MonitorStream(StreamJob):
             points = recorded(self._judge(checks), f"{self.folder}/checks/{first:%Y%m%dT%H%M}")
             deliver_alerts(_of_first_alerts(points), self.destination)
 
-            day, number = self.verdicts.partition.cast("string"), timegrid.bucket_number("checked_at")
+            day = self.verdicts.partition.cast("string")
+            number = timegrid.bucket_number("checked_at")
             days, made = points.agg(F.collect_set(day), F.max(number)).first()
             verdicts = union_all([self.verdicts.read(days), latest(points)])
             self.verdicts.replace(days, verdicts, made or (first - EPOCH) // QUARTER_HOUR)

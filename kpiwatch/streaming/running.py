@@ -22,7 +22,7 @@ from kpiwatch.sinks.tables import Table
 
 @dataclass(frozen=True, eq=False)
 class RunningFigures:
-    """Keeps ``table``, laid out by the day of ``ts``, current from rows with its keys and ``user_id``.
+    """Keeps ``table``, laid out by the day of ``ts``, current from rows with its keys and a user.
 
     Attributes:
         members_folder: Where the users that have been counted are kept.

@@ -1,4 +1,4 @@
-"""Alert handling and tuning, on series whose residuals are chosen so that all can be done by hand."""
+"""Alert handling and tuning, on series with chosen residuals, so all can be worked out by hand."""
 
 from itertools import accumulate
 
@@ -43,7 +43,7 @@ def noisy(spark):
 
 @pytest.fixture
 def on_days_two_and_three(spark):
-    overlapping = [(1, "m", day(2), day(4)), (2, "m", day(3), day(3) + HOUR), (3, "M", day(0), day(9))]
+    overlapping = [(1, "m", day(2), day(4)), (2, "m", day(3), day(4)), (3, "M", day(0), day(9))]
     return frame(spark, overlapping, INCIDENT_LABELS)
 
 

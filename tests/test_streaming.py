@@ -172,7 +172,8 @@ def test_running_monitor_alerts_on_the_feed_while_the_messenger_is_silent(
 
 def test_running_monitor_alerts_on_a_total_outage(spark, tmp_path, destination):
     logs, check = write_logs(tmp_path, *logs_with_surge()), LAST_BUCKET + 2 * QUARTER_HOUR
-    job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, check, check, fill_gaps=True)
+    folder = str(tmp_path / "job")
+    job = MonitorStream(spark, logs, folder, destination, check, check, fill_gaps=True)
     job.follow(check + minutes * 2 * MINUTE for minutes in itertools.count())
     audiences = destination.outbox(spark).read().where("subject LIKE '%users'")
     assert rows_of(audiences, "ts", "value") == [(check - QUARTER_HOUR, 0.0)] * 2
