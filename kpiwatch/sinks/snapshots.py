@@ -3,7 +3,8 @@
 Overwriting a partition with rows computed from that same partition loses it if the job dies at the
 wrong moment. So an update writes the partitions it touches to a new folder, and then publishes a
 small numbered file that says which folder holds each partition now. Until that file appears,
-readers see the earlier table. No file of the table is ever overwritten or removed.
+readers see the earlier table. No file is ever overwritten. A job that keeps running removes those
+of its own folders that no recent version uses; what earlier runs wrote, it leaves alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kpiwatch.folders import Folder
+from kpiwatch.folders import Folder, hadoop_path
 from kpiwatch.runtime import no_rows, staged
 
 
@@ -31,6 +32,10 @@ class Snapshot:
     last_batch: int = -1
     folders: dict[str, str] = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        """The folders of the updates that this version still draws on."""
+        return {folder.rpartition("/")[0] for folder in self.folders.values()}
+
 
 def hash_shard(column: str, shards: int) -> Column:
     """A partition for tables whose key has no date in it."""
@@ -45,6 +50,7 @@ class SnapshotTable:
         schema: The columns in DDL.
         keys: Columns that identify a row; never null.
         partition: An expression over the keys with few values, such as their day.
+        grace_versions: For how many further updates a reader may go on using a version.
     """
 
     spark: SparkSession
@@ -52,6 +58,9 @@ class SnapshotTable:
     schema: str
     keys: tuple[str, ...]
     partition: Column
+    grace_versions: int = 30
+    # The folders that this object has written, each with the last version that used it.
+    _last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def snapshot(self) -> Snapshot:
         """The latest published version.
@@ -103,7 +112,7 @@ class SnapshotTable:
         """
         before = self.snapshot()
         if before.version == 0 and batch is None:
-            self._publish(before, self._write(changes), batch)
+            self.replace([], changes)
         elif batch is None or batch > before.last_batch:
             with staged(changes, self.spark) as rows:
                 if touched := self.partitions_of(rows):
@@ -113,20 +122,30 @@ class SnapshotTable:
         """Make ``rows``, which may be computed from them, the whole content of ``partitions``."""
         before = self.snapshot()
         kept = {name: before.folders[name] for name in before.folders.keys() - partitions}
-        self._publish(before, kept | self._write(rows), batch)
+        folder = f"data/{uuid.uuid4().hex}"
+        last_batch = before.last_batch if batch is None else batch
+        after = Snapshot(before.version + 1, last_batch, kept | self._write(rows, folder))
+        self._versions().publish_text(_file_name(after.version), json.dumps(asdict(after)))
+        self._last_used[folder] = after.version
+        self._remove_own_unused(after)
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use.
 
         Housekeeping may remove them while no update runs and no reader of older versions is left.
         """
-        used = {folder.rpartition("/")[0] for folder in self.snapshot().folders.values()}
         written = {f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
-        return [f"{self.path}/{folder}" for folder in sorted(written - used)]
-
-    def _publish(self, before: Snapshot, folders: dict[str, str], batch: int | None) -> None:
-        after = Snapshot(before.version + 1, before.last_batch if batch is None else batch, folders)
-        self._versions().publish_text(_file_name(after.version), json.dumps(asdict(after)))
+        return [f"{self.path}/{folder}" for folder in sorted(written - self.snapshot().writes())]
+
+    def _remove_own_unused(self, current: Snapshot) -> None:
+        in_use = current.writes()
+        for folder, version in list(self._last_used.items()):
+            if folder in in_use:
+                self._last_used[folder] = current.version
+            elif version + self.grace_versions < current.version:
+                files, path = hadoop_path(self.spark, f"{self.path}/{folder}")
+                files.delete(path, True)
+                del self._last_used[folder]
 
     def _read(self, snapshot: Snapshot, partitions: Sequence[str] | None) -> DataFrame:
         names = snapshot.folders if partitions is None else snapshot.folders.keys() & partitions
@@ -135,9 +154,8 @@ class SnapshotTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write to a new folder, and return where each partition went."""
-        folder = f"data/{uuid.uuid4().hex}"
         parted = self._typed(rows).withColumn("part", self.partition.cast("string"))
         parted.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,18 @@ def test_update_that_stops_before_publishing_changes_nothing(snapshots, rows, mo
     assert [folder in in_use for folder in snapshots.superseded()] == [False, False]
 
 
+def test_running_job_removes_its_own_old_versions_but_not_an_earlier_runs(snapshots, rows):
+    snapshots.upsert(rows((1, 1, 0)))
+    restarted = replace(snapshots, grace_versions=1)
+    restarted.upsert(rows((1, 1, 1), (2, 2, 1)))
+    (of_earlier_run,) = restarted.superseded()
+    for value in range(2, 6):
+        reader = restarted.read()
+        restarted.upsert(rows((1, 1, value)))
+    assert len(restarted.superseded()) == 2 and of_earlier_run in restarted.superseded()
+    assert rows_of(reader) == [(1, 1, 4), (2, 2, 1)]
+
+
 def test_replayed_batch_is_applied_once(snapshots, rows):
     def add(stored, new):
         return stored.unionByName(new).groupBy("id", "day").agg(F.sum("value").alias("value"))
