@@ -78,10 +78,14 @@ def days_and_segments(events: DataFrame) -> DataFrame:
     """Everything that the morning report needs, from one pass over both logs.
 
     Rows with ``whole_day`` set hold the figures of a service's day; the others are its segments.
+    The logs are reduced to a row per segment and user before the two levels double anything.
     """
     day, segment = ["service", "event_date"], ["service", *SEGMENT]
-    figures = {"whole_day": F.grouping("os") == 1} | _segment_figures() | measures.reactions()
-    return dated(events).groupingSets([day, segment], *segment).agg(*named(figures))
+    counts = {"actions": measures.user_actions()} | measures.reactions()
+    per_user = dated(events).groupBy(*segment, "user_id").agg(*named(counts))
+    figures = {"whole_day": F.grouping("os") == 1, "dau": measures.distinct_users()}
+    figures |= {name: F.sum(name) for name in counts}
+    return per_user.groupingSets([day, segment], *segment).agg(*named(figures))
 
 
 def combined_segments(feed_segments: DataFrame, message_segments: DataFrame) -> DataFrame:

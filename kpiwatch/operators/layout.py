@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.columns import ColumnOrName, named
-from kpiwatch.runtime import broadcast_if_small, materialize
+from kpiwatch.runtime import broadcast_if_small, materialize, transient_tables
 
 TASK_ROWS_SETTING = "spark.kpiwatch.maxRowsPerSeriesTask"
 DEFAULT_TASK_ROWS = 1_000_000
@@ -131,13 +131,14 @@ class Split(_Grouped):
 
     def trailing(self, rows: DataFrame, reach: int, step: WindowStep) -> DataFrame:
         """Cut into chunks, and lend each the last ``reach`` rows of the one before."""
-        numbered = self.running(rows, ["ts"], {"position": F.lit(1)})
         size = max(task_rows(rows.sparkSession), reach)
         own = F.floor(F.col("position") / size)
         last_needing = F.floor((F.col("position") + reach) / size)
-        chunks = numbered.withColumn("_chunk", F.explode(F.sequence(own, last_needing)))
         in_time = Window.partitionBy(*self.keys, "_chunk").orderBy("ts")
-        return materialize(step(chunks, in_time).where(F.col("_chunk") == own).drop("_chunk"))
+        with transient_tables(rows.sparkSession) as keep:
+            numbered = self.running(rows, ["ts"], {"position": F.lit(1)})
+            chunks = numbered.withColumn("_chunk", F.explode(F.sequence(own, last_needing)))
+            return keep(step(chunks, in_time).where(F.col("_chunk") == own).drop("_chunk"))
 
     def totals(self, rows: DataFrame, aggregates: Columns) -> DataFrame:
         """Aggregate in parts, and join the results back."""

@@ -78,7 +78,13 @@ def median_polish(points: DataFrame, sweeps: int = 5, layout: Layout = PER_METRI
     Returns, per series and time of day ``hm``: its ``points``, its effect as ``seasonal``, and the
     median size of what is left as ``spread``.
     """
+    if not isinstance(layout, Split):
+        return _polish(points, sweeps, layout)
+    with transient_tables(points.sparkSession) as keep:
+        return keep(_polish(points, sweeps, layout))
 
+
+def _polish(points: DataFrame, sweeps: int, layout: Layout) -> DataFrame:
     def take_out_median(rows: DataFrame, by: str) -> DataFrame:
         centred = layout.within(by).quantiles(rows.drop("median"), "value", {"median": 0.5})
         return centred.withColumn("value", F.col("value") - F.col("median"))

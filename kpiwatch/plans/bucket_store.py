@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.clock import as_utc
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import named
 from kpiwatch.functions.timegrid import bucket_end, utc_date
 from kpiwatch.operators.activity import bucketed, identified
-from kpiwatch.runtime import materialize
+from kpiwatch.runtime import broadcast_if_small, materialize
 from kpiwatch.sinks.snapshots import SnapshotTable
 
 _FIGURES = ("users", "views", "likes")
@@ -26,12 +29,17 @@ class BucketStore:
         """Store each bucket as it stood when it closed."""
         self.table.upsert(_buckets(feed.where(~_is_late())))
 
-    def repair(self, feed: DataFrame) -> DataFrame:
+    def repair(self, feed: DataFrame, since: datetime | None = None) -> DataFrame:
         """Recount the buckets that have late rows, and return them as stored before and after.
 
         ``feed`` must hold all rows of the buckets it touches, such as those of some whole days.
-        Only buckets whose figures differ are written, so a second repair writes nothing.
+        Only buckets whose figures differ are written, so a second repair writes nothing. With the
+        moment ``since`` the last repair, only buckets that have gained late rows are recounted.
         """
+        if since:
+            arrived = bucketed(feed.where(_is_late() & (F.col("ingested_at") >= as_utc(since))))
+            touched = broadcast_if_small(arrived.select("ts").distinct())
+            feed = bucketed(feed).join(touched, "ts", "left_semi")
         recounted = materialize(_buckets(feed).where(F.col("late_rows") > 0))
         days = self.table.partitions_of(recounted)
         stored = self.table.read(days)

@@ -71,11 +71,11 @@ def long_series(spark):
     return frame(spark, rows, METRIC_POINTS)
 
 
-def test_split_detector_writes_its_points_only_to_order_them(spark, long_series):
+def test_split_detector_keeps_one_copy_of_its_points(spark, long_series):
     with setting(spark, TASK_ROWS_SETTING, 5000), tables_left(spark) as left:
         split = detector.judge(long_series, layout=Split())
     sizes = sorted(spark.read.parquet(f"{shared_folder(spark)}/{name}").count() for name in left)
-    assert sizes[0] < 100 and sizes[1:] == [40_000, 40_000]
+    assert sizes[0] < 100 and sizes[1:] == [40_000]
     whole = detector.judge(long_series)
     assert_same(split.to(whole.schema.toNullable()).toArrow(), whole.toArrow())
 

@@ -119,6 +119,8 @@ def test_repair_updates_inserts_and_keeps_buckets(spark, tmp_path):
     repaired = store.table.snapshot()
     store.repair(feed)
     assert store.table.snapshot() == repaired
+    recently = store.repair(feed, since=at("2024-01-09 11:30"))
+    assert rows_of(recently, "ts", "users_after") == [(at("2024-01-09 10:00"), 2)]
 
 
 def test_revisions_merge_in_any_order_and_survive_a_stop(spark, odd_dir, tmp_path, monkeypatch):
