@@ -25,6 +25,7 @@ from kpiwatch.llm import excerpts, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_texts
 from kpiwatch.llm.excerpts import ADDRESS, REMOVED_SPANS, SPAN
 from kpiwatch.llm.hashing import mix, window_hashes
+from kpiwatch.llm.joins import join_summary
 from kpiwatch.llm.texts import Spans, TextBlock, valid_strings
 from kpiwatch.llm.winnowing import winnow
 from kpiwatch.runtime import Store, materialize, workspace
@@ -35,7 +36,7 @@ _EXTENDED = f"{SPAN}, is_repeat boolean, high long, low long"
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, *, keep_layout: bool = True
 ) -> DataFrame:
-    """``docs`` without the words in any ``min_words`` in a row that a smaller ``doc_id`` also holds.
+    """``docs`` without any ``min_words`` in a row that a document with a smaller id also holds.
 
     Words are compared exactly, whatever white space parts them, and always with the input. Besides
     the new ``text``, the result has ``n_words``, ``n_removed`` and ``removed_spans`` (in words).
@@ -97,14 +98,14 @@ def _in_several_documents(rows: DataFrame, *key: str) -> DataFrame:
         F.max("doc").alias("last_doc"),
         (F.count("*") > 2).alias("crowded"),
     )
-    return rows.join(keys.where("first_doc < last_doc").drop("last_doc"), list(key))
+    return join_summary(rows, keys.where("first_doc < last_doc").drop("last_doc"), *key)
 
 
 def _seeds(shared: DataFrame) -> DataFrame:
     """Every further occurrence of an anchor beside the first, its ``source``."""
     occurrence = F.struct(*ADDRESS, "at", "start", "end")
     firsts = shared.where("doc = first_doc").groupBy("anchor")
-    seeds = shared.join(firsts.agg(F.min(occurrence).alias("source")), "anchor")
+    seeds = join_summary(shared, firsts.agg(F.min(occurrence).alias("source")), "anchor")
     return seeds.where(occurrence != F.col("source")).selectExpr(
         *ADDRESS,
         "start",
@@ -156,7 +157,8 @@ def _extend(block: TextBlock, batch: pa.RecordBatch, window: int) -> Columns:
     ends = np.concatenate((ends[still_open], repeats[1]))
     rows = np.searchsorted(block.offsets, starts, "right") - 1
     into_text = batch["start"].to_numpy()[rows] - block.offsets[rows]
-    high, low = np.pad(_fingerprints(words, firsts[still_open], window), ((0, 0), (0, len(repeats[0]))))
+    fingerprints = _fingerprints(words, firsts[still_open], window)
+    high, low = np.pad(fingerprints, ((0, 0), (0, len(repeats[0]))))
     return {
         **excerpts.addresses_at(batch, rows),
         "start": starts + into_text,
@@ -179,7 +181,8 @@ def _mismatches(block: TextBlock, batch: pa.RecordBatch) -> np.ndarray:
 
 def _fingerprints(words: Spans, firsts: np.ndarray, window: int) -> np.ndarray:
     hashes = words.hashes()
-    return np.array([window_hashes(h, window)[firsts] for h in (hashes, mix(hashes))]).view(np.int64)
+    halves = [window_hashes(half, window)[firsts] for half in (hashes, mix(hashes))]
+    return np.array(halves).view(np.int64)
 
 
 def _remove(block: TextBlock, lists: pa.Array, keep_layout: bool) -> Columns:
