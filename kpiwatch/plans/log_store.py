@@ -41,13 +41,22 @@ class LogStore:
     def reload_day(self, logs: Logs, service: str, day: date) -> None:
         """Replace one service's day by what the source holds now, even if that is nothing."""
         rows = logs.read(self.spark, service, Span.of_day(day), list(EXTRA_LOG_COLUMNS))
-        partition = f"service = '{service}', event_date = '{day.isoformat()}'"
+        partition = _partition(service, day)
         self.spark.sql(
             f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({partition}) SELECT * FROM {{rows}}",
             args={"table": self.name},
             rows=rows.to(self.read().drop(*_PARTITION).schema),
         )
 
+    def detach_day(self, service: str, day: date) -> None:
+        """Take one service's day out of the table. Its files stay where they are."""
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not an external table, so its files would be deleted")
+        self.spark.sql(
+            f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({_partition(service, day)})",
+            args={"table": self.name},
+        )
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.spark.table(self.name)
@@ -60,3 +69,7 @@ class LogStore:
             return Source(self.name, "table", day_column="event_date", condition=condition)
 
         return Logs(*map(source, SERVICES))
+
+
+def _partition(service: str, day: date) -> str:
+    return f"service = '{service}', event_date = '{day.isoformat()}'"

@@ -14,6 +14,7 @@ from kpiwatch.functions import measures
 from kpiwatch.functions.columns import union_all
 from kpiwatch.operators import quality, sketches
 from kpiwatch.plans.bucket_store import BucketStore
+from kpiwatch.plans.expiry import LogExpiry
 from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.kpi_history import KpiHistory
 from kpiwatch.plans.log_store import LogStore
@@ -74,6 +75,17 @@ def log_partitioned_store(
     )
 
 
+def log_expiry(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Store both logs, retire old days as of yesterday and twice as of today, and list all days."""
+    store = LogStore(spark, f"activity_log_{uuid.uuid4().hex}")
+    store.create(Dataset(spark, data_dir).logs, scratch_folder(spark, "log-store"))
+    expiry = LogExpiry(store, scratch_folder(spark, "log-archive"))
+    for moment in (clock - DAY, clock, clock):
+        expiry.clean_up(moment)
+    figures = ("raw_rows", "dau", "actions", "likes", "views")
+    return expiry.daily_figures().select("service", "event_date", "archived", *figures)
+
+
 def daily_kpi_upsert(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The loading and quality queries in plain SQL, as one computation over all rows."""
 
-from kpiwatch.queries.dataset_sql import CTR, EVENTS, POINTS, utc
+from kpiwatch.queries.dataset_sql import CTR, EVENTS, POINTS, TODAY, utc
 
 PARSED_LINES = r"""
 trimmed AS (SELECT *, if(suffix(line, chr(13)), left(line, -1), line) AS text FROM export_lines),
@@ -46,6 +46,17 @@ SELECT service, event_date, count(*) AS row_count, count(DISTINCT user_id) AS us
 FROM activity GROUP BY ALL
 """
 
+LOG_EXPIRY = f"""
+WITH {EVENTS}
+SELECT service, event_date,
+       coalesce(event_date < {TODAY} - if(service = 'feed', 21, 14), false) AS archived,
+       if(archived, 0, count(*)) AS raw_rows,
+       count(DISTINCT user_id) AS dau, count(user_id) AS actions,
+       if(service = 'feed', count(*) FILTER (action = 'like'), NULL) AS likes,
+       if(service = 'feed', count(*) FILTER (action = 'view'), NULL) AS views
+FROM activity GROUP BY service, event_date
+"""
+
 DAILY_KPI_UPSERT = f"""
 WITH {EVENTS}
 SELECT service, event_date, count(DISTINCT user_id) AS dau, count(user_id) AS actions,

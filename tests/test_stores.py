@@ -11,6 +11,7 @@ from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.folders import Folder
 from kpiwatch.plans.audience_store import AudienceStore
 from kpiwatch.plans.bucket_store import BucketStore
+from kpiwatch.plans.expiry import LogExpiry
 from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.kpi_history import KpiHistory
 from kpiwatch.plans.log_store import LogStore
@@ -29,7 +30,7 @@ from tests.helpers import (
     stop,
     write_logs,
 )
-from tests.small_logs import JAN_7, JAN_8, JAN_9
+from tests.small_logs import CLOCK, JAN_7, JAN_8, JAN_9
 
 
 def files_of(stored, part):
@@ -57,6 +58,23 @@ def test_reloading_a_day_touches_no_other(spark, logs, tmp_path):
     assert "= feed" in pruning and "2024-01-09" in pruning
 
 
+def test_stopped_cleanup_is_finished_by_its_retry(spark, logs, tmp_path, monkeypatch):
+    store = LogStore(spark, f"log_{uuid.uuid4().hex}")
+    store.create(logs, str(tmp_path / "store"))
+    expiry, keep_days = LogExpiry(store, str(tmp_path / "archive")), {FEED: 1, MESSAGES: 2}
+    before = rows_of(expiry.daily_figures().drop("archived", "raw_rows"))
+    files, detach = sorted((tmp_path / "store").rglob("*")), LogStore.detach_day
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(LogStore, "detach_day", lambda *args: stop(detach(*args)))
+        expiry.clean_up(CLOCK, keep_days)
+
+    assert expiry.clean_up(CLOCK, keep_days) == [(FEED, JAN_8), (MESSAGES, JAN_7)]
+    assert rows_of(expiry.daily_figures().drop("archived", "raw_rows")) == before
+    oldest = store.read().groupBy("service").agg(F.min("event_date"))
+    assert rows_of(oldest) == [(FEED, JAN_9), (MESSAGES, JAN_8)]
+    assert sorted((tmp_path / "store").rglob("*")) == files
+
+
 def test_summarising_one_service_or_only_late_rows_keeps_the_rest(spark, tmp_path):
     noon, store = at("2024-01-09 12:00"), AudienceStore(spark, str(tmp_path / "store"))
     feed, late = {"feed": [(noon, 1), (noon, 2)]}, {"feed": [(noon, 2), (noon, 4)]}
