@@ -28,6 +28,7 @@ from kpiwatch.llm import excerpts, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_groups, map_texts
 from kpiwatch.llm.excerpts import ADDRESS, REMOVED_SPANS, SPAN
 from kpiwatch.llm.hashing import mix, sliding_view, window_hashes
+from kpiwatch.llm.joins import join_summary
 from kpiwatch.llm.suffix_sorting import repeated_starts
 from kpiwatch.llm.texts import TextBlock, valid_strings
 from kpiwatch.llm.winnowing import winnow
@@ -72,7 +73,8 @@ def _repeats(
     pieces, whole_texts = texts.withColumn("start", F.lit(0)), True
     for gram in _anchor_lengths(window):
         cut = partial(_fragments, gram=gram, window=window)
-        fragments = map_texts(pieces, _FRAGMENT if whole_texts else f"{_FRAGMENT}, text binary", cut)
+        schema = _FRAGMENT if whole_texts else f"{_FRAGMENT}, text binary"
+        fragments = map_texts(pieces, schema, cut)
         fragments = store(_in_shared_buckets(store(fragments)))
         distinct = store(_distinct(fragments))
         copied = distinct.where("copies > 1").select("digest")
@@ -131,7 +133,7 @@ def _can_repeat() -> Column:
 
 def _in_shared_buckets(fragments: DataFrame) -> DataFrame:
     shared = fragments.groupBy("anchor").agg(_can_repeat()).where("can_repeat")
-    return fragments.join(shared.select("anchor"), "anchor")
+    return join_summary(fragments, shared.select("anchor"), "anchor")
 
 
 def _distinct(fragments: DataFrame) -> DataFrame:
@@ -145,7 +147,8 @@ def _worth_sorting(distinct: DataFrame) -> DataFrame:
     """The fragments that still have something to be compared with, and their ``bucket_bytes``."""
     size = F.sum(F.col("end") - F.col("start")).alias("bucket_bytes")
     buckets = distinct.groupBy("anchor").agg(_can_repeat(), size).where("can_repeat")
-    return distinct.join(buckets, "anchor").drop("digest", "copies", "recurs", "can_repeat")
+    fragments = distinct.drop("digest", "copies", "recurs")
+    return join_summary(fragments, buckets.drop("can_repeat"), "anchor")
 
 
 def _sort(batch: pa.RecordBatch, _buckets: np.ndarray, window: int) -> Iterator[Columns]:
