@@ -22,7 +22,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 BLOCK_BYTES = 256 * 1024
 _GROUP_BLOCK_BYTES = 2 * 1024 * 1024
 # Spark's own bound on a batch suits narrow rows; whole documents need a tighter one.
-_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def text_bytes() -> Column:

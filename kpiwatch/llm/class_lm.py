@@ -31,14 +31,14 @@ ENDINGS = 512
 # Added to every word's count, and the count of an unknown word.
 PSEUDO_COUNT = 0.5
 
-_BLOCK_BYTES = 4 * 1024 * 1024
+_BLOCK_BYTES = 5 * 1024 * 1024
 _TOKENS_HELD = 1 << 20
 _BIGRAM_ROWS = "unit int, followers array<short>, counts array<long>"
 
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """The model's size. Counts of up to ``broadcast_words`` words are broadcast, the rest joined."""
+    """The model's size. Counts of up to ``broadcast_words`` are broadcast, the rest are joined."""
 
     classes: int = 64
     clustered_words: int = 2048
@@ -79,7 +79,7 @@ class ClassModel:
 
 
 def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
-    """Learn from every text of ``docs``. Without rows, all tokens are unknown and equally likely."""
+    """Learn from every text of ``docs``. Without rows, all tokens are equally unknown."""
     texts = docs.select(text_bytes().alias("text"))
     counted = map_batches(texts, "token binary, ending int, count long", _count_tokens)
     vocabulary = materialize(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
@@ -193,13 +193,13 @@ def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
 
 
 def _distinct_by_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    endings, sizes = (column.to_numpy() for column in vocabulary.groupBy("ending").count().toArrow())
+    endings, sizes = map(np.asarray, vocabulary.groupBy("ending").count().toArrow())
     clustered = np.bincount(_endings(lexicon.tokens[: lexicon.clustered]), minlength=ENDINGS)
     return np.append(np.bincount(endings, sizes, ENDINGS) - clustered, np.ones(lexicon.clustered))
 
 
 def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How often each unit follows each other. Tasks send sparse rows, which are added up by unit."""
+    """How often each unit follows each other. Tasks send sparse rows, to be added up by unit."""
     head, size = np.arange(lexicon.clustered), ENDINGS + lexicon.clustered
     clustered = Lexicon(lexicon.tokens.take(head), lexicon.counts[head], lexicon.clustered)
 
@@ -264,5 +264,6 @@ def _score_common_tokens(rows: DataFrame, model: ClassModel) -> DataFrame:
             "rare": ragged.list_array(tokens.take(rare), rare_offsets),
         }
 
-    schema = "n_tokens long, n_common long, log_counts double, class_terms double, rare array<binary>"
+    sums = "n_tokens long, n_common long, log_counts double, class_terms double"
+    schema = f"{sums}, rare array<binary>"
     return annotate(rows, schema, score, block_bytes=_BLOCK_BYTES)

@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from kpiwatch.llm import ragged
 
 # Finding a block's pieces among the known ones costs a pass over those, so blocks should be large.
-CACHED_BLOCK_BYTES = 16 * 1024 * 1024
+CACHED_BLOCK_BYTES = 8 * 1024 * 1024
 
 
 class PieceCache:
@@ -35,9 +36,18 @@ class PieceCache:
         held = self._per_worker.value
         nothing = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
         known, known_ids = held.get("entries", nothing)
-        coded = pa.concat_arrays([known, pieces.cast(pa.large_binary())]).dictionary_encode()
-        all_ids = pa.concat_arrays([known_ids, encode(coded.dictionary[len(known) :])])
-        if coded.dictionary.nbytes + all_ids.nbytes <= self._max_bytes:
-            held["entries"] = coded.dictionary, all_ids
-        ids, piece_offsets = ragged.list_parts(all_ids.take(coded.indices[len(known) :]))
+        coded = pieces.cast(pa.large_binary()).dictionary_encode()
+        # The block has fewer different pieces than the cache, so it is the side that gets hashed.
+        hits = pc.index_in(known, coded.dictionary)
+        found, missing = hits.drop_null().to_numpy(), np.ones(len(coded.dictionary), bool)
+        missing[found] = False
+        fresh = coded.dictionary.filter(missing)
+        fresh_ids = encode(fresh)
+        if sum(part.nbytes for part in (known, known_ids, fresh, fresh_ids)) <= self._max_bytes:
+            grown = [known, fresh], [known_ids, fresh_ids]
+            held["entries"] = tuple(map(pa.concat_arrays, grown))
+
+        lists = pa.concat_arrays([known_ids.filter(hits.is_valid()), fresh_ids])
+        places = np.argsort(np.append(found, np.flatnonzero(missing)))
+        ids, piece_offsets = ragged.list_parts(lists.take(places[coded.indices.to_numpy()]))
         return ids.to_numpy(), piece_offsets[offsets]
