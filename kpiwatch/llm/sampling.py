@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.batches import text_bytes
+from kpiwatch.runtime import staged
 
 _DRAWS = 2**48
 
@@ -27,7 +28,7 @@ class SampleBound:
 def collect_sample(
     labelled: DataFrame, bound: SampleBound, *, balanced: bool = False
 ) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of rows drawn by a hash of ``doc_id``, in an order that is as random.
+    """Texts and labels of rows drawn by a hash of id and text, in the order of that hash.
 
     Labels keep their shares of the table, or get equal ones if ``balanced``. Rows whose ``label``
     is null take no part. Texts are taken whole or not at all.
@@ -39,29 +40,32 @@ def collect_sample(
         return pa.array([], pa.binary()), np.array([])
     total = sum(counts.values())
     shares = {label: 1 / len(counts) if balanced else n / total for label, n in counts.items()}
+    # Four standard deviations more are drawn than wanted, so that a share is hardly ever short.
     cutoffs = {
-        label: math.ceil(_DRAWS * min(1, share * bound.rows / counts[label]))
+        label: math.ceil(_DRAWS * min(1, (math.sqrt(share * bound.rows) + 2) ** 2 / counts[label]))
         for label, share in shares.items()
     }
 
-    draw, size = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)), F.length("text")
-    so_far = Window.partitionBy("label").orderBy("draw", F.xxhash64("text"))
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    used = F.greatest(
-        F.count("*").over(so_far) / bound.rows, F.sum(size).over(so_far) / bound.text_bytes
-    )
-    sample = (
-        # The constant cutoff passes through a join with the labels, down to both scans.
-        labelled.where((draw < max(cutoffs.values())) & (draw < _by_label(cutoffs)))
-        .select("label", text_bytes().alias("text"), draw.alias("draw"))
-        .where(size <= _by_label(shares) * bound.text_bytes)
-        .withColumn("used", used)
-        .where(F.col("used") <= _by_label(shares))
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("used", "ascending"), ("label", "ascending")])
-    )
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS))
+    # The constant cutoff passes through a join with the labels, down to the scan of the texts.
+    drawn = labelled.where((draw < max(cutoffs.values())) & (draw < _by_label(cutoffs)))
+    drawn = drawn.select("label", text_bytes().alias("text"), draw.alias("draw"))
+    drawn = drawn.where(F.length("text") <= _by_label(shares) * bound.text_bytes)
+    with staged(drawn, drawn.sparkSession) as drawn:
+        cutoffs |= _first_draws_beyond(bound, drawn, shares)
+        sample = drawn.where(F.col("draw") < _by_label(cutoffs)).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
+def _first_draws_beyond(bound: SampleBound, drawn: DataFrame, shares: dict) -> dict:
+    """For each label that drew more than its share of the bound, the draw at which that happens."""
+    figures = F.count("*").alias("rows"), F.sum(F.length("text")).alias("bytes")
+    sizes = drawn.groupBy("label", "draw").agg(*figures).toArrow().sort_by("draw").to_pandas()
+    so_far = sizes.groupby("label")[["rows", "bytes"]].cumsum()
+    used = np.maximum(so_far["rows"] / bound.rows, so_far["bytes"] / bound.text_bytes)
+    return sizes[used > sizes["label"].map(shares)].groupby("label")["draw"].min().to_dict()
+
+
 def _by_label(values: dict) -> Column:
     return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("label")]
