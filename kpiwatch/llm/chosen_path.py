@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.joins import join_summary
-from kpiwatch.runtime import Store
+from kpiwatch.runtime import materialize
 
 TOKENS = 128
 
@@ -28,9 +28,9 @@ _SHUFFLES_PER_LEVEL = 4
 class ChosenPath:
     """Which documents count as similar, and how hard the search tries.
 
-    ``recall`` is the chance to find a pair that is exactly at the threshold, even if all its paths
-    run down to ``max_depth``. A task compares blocks of ``leaf_size`` documents by their sketches,
-    or blocks of ``group_size`` by their texts.
+    ``recall`` is the chance to find a pair that shares just ``min_percent`` of its tokens, even if
+    all its paths run down to ``max_depth``; most end far sooner. A task compares blocks of
+    ``leaf_size`` documents by their sketches, or blocks of ``group_size`` by their texts.
     """
 
     shingle_words: int = 5
@@ -62,15 +62,20 @@ class ChosenPath:
         return math.floor(expected - 5 * math.sqrt(expected * (1 - similarity)))
 
 
+def children_of_roots(search: ChosenPath) -> Column:
+    """The nodes of the first level that a document's ``tokens`` lead to, in all trees together."""
+    choices = range(math.ceil(search.trees * 100 / search.min_percent))
+    return F.array(*(F.xxhash64(F.lit(n), F.col("tokens")[n % TOKENS]) for n in choices))
+
+
 def first_level(signatures: DataFrame, search: ChosenPath) -> DataFrame:
     """``doc_id, weight, node, pivot`` for the children of all roots that hold several documents.
 
-    ``signatures`` has ``doc_id, weight, tokens``. A node's pivot is its smallest id. A similar pair
+    ``signatures`` has ``doc_id, weight, nodes``. A node's pivot is its smallest id. A similar pair
     expects to share one node in each tree, so a document that has company in fewer than a third as
     many, as through a line of boilerplate, goes no further.
     """
-    roots = F.explode(F.sequence(F.lit(1), F.lit(search.trees)))
-    members = _branch(signatures.withColumn("node", roots), search)
+    members = signatures.select("doc_id", "weight", F.explode("nodes").alias("node"))
     extremes = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
     nodes = members.groupBy("node").agg(*extremes)
     shared = join_summary(members, nodes.where("pivot < last").drop("last"), "node")
@@ -89,16 +94,14 @@ def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
     return join_summary(followers, blocks, "pivot").select(tile, with_pivot).distinct()
 
 
-def leaves(
-    members: DataFrame, tokens: DataFrame, search: ChosenPath, store: Store
-) -> Iterator[DataFrame]:
+def leaves(members: DataFrame, tokens: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
     """The leaves of each level, as ``in_blocks`` gives them, from the first level's ``members``.
 
     Documents of one component need no comparing. A node is therefore small, and a leaf, once few
     documents lie outside its main component. At ``max_depth`` every node is a leaf.
     """
     for depth in range(1, search.max_depth + 1):
-        level = store(in_blocks(members, F.count("*") / search.leaf_size))
+        level = materialize(in_blocks(members, F.count("*") / search.leaf_size))
         large = (F.col("other_blocks") > _SHUFFLES_PER_LEVEL) & F.lit(depth < search.max_depth)
         yield level.where(~large)
 
@@ -106,7 +109,7 @@ def leaves(
         if members.isEmpty():
             return
         if depth == 1:
-            tokens = store(tokens.join(members, "doc_id", "semi"))
+            tokens = materialize(tokens.join(members, "doc_id", "semi"))
         members = _branch(members.join(tokens, "doc_id"), search)
 
 

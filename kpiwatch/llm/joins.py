@@ -1,9 +1,13 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and that move as little text as they can."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kpiwatch.runtime import broadcast_if_small
+
+_BROADCAST_ID_BYTES = 16 * 1024 * 1024
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, *key: str) -> DataFrame:
     """The inner join of ``rows`` with an aggregate that has at most one row for each key.
@@ -12,3 +16,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, *key: str) -> DataFrame:
     hot key to one task. Once it is dealt out afresh, adaptive execution can split that key.
     """
     return rows.join(summary.hint("rebalance"), list(key))
+
+
+def id_filter(rows: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` of ``rows``, for a semi or anti join with the documents.
+
+    If they are measured to be few, about a million at most, they go to the texts. Otherwise the
+    texts are shuffled.
+    """
+    return broadcast_if_small(rows.select("doc_id").distinct(), _BROADCAST_ID_BYTES)

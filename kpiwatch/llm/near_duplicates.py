@@ -15,17 +15,17 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import chosen_path, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_batches, map_groups, text_bytes
 from kpiwatch.llm.chosen_path import TOKENS, ChosenPath
-from kpiwatch.llm.joins import join_summary
+from kpiwatch.llm.joins import id_filter, join_summary
 from kpiwatch.llm.shingles import ShingleSets
 from kpiwatch.llm.texts import TextBlock
 from kpiwatch.operators.components import connected_components, join_classes
-from kpiwatch.runtime import Store, materialize, workspace
+from kpiwatch.runtime import materialize, transient_tables
 
 # A long document takes the room of several in a block, which bounds a tile's bytes.
 _SHINGLES_PER_WEIGHT = 2048
@@ -45,12 +45,12 @@ def near_duplicate_groups(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
     to nothing, has a null component and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    with workspace(docs.sparkSession) as store:
+    with transient_tables(docs.sparkSession) as keep:
         schema = "n_shingles long, digest binary, tokens array<int>, sketch binary"
-        signed = store(annotate(texts, schema, partial(_sign, search=search)).drop("text"))
+        signed = materialize(annotate(texts, schema, partial(_sign, search=search)).drop("text"))
         groups = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
         sets = signed.where("n_shingles > 0 and doc_id is not null")
-        groups = materialize(reduce(_merged, _merges(texts, sets, search, store), groups))
+        groups = keep(reduce(_merged, _merges(texts, sets, search), groups))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.withColumnRenamed("component", "component_id").withColumn("kept", kept)
 
@@ -60,57 +60,57 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
 
     Of rows that share an id, one stays.
     """
-    dropped = near_duplicate_groups(docs, search).where("not kept").select("doc_id")
-    rows = docs.where("doc_id is not null").select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    survivors = rows.join(dropped, "doc_id", "anti").withColumn("place", place).where("place = 1")
-    return survivors.select("row.*").union(docs.where("doc_id is null"))
+    ids = near_duplicate_groups(docs, search).dropna().groupBy("doc_id", "kept").count()
+    singles = docs.join(id_filter(ids.where("not kept or count > 1")), "doc_id", "anti")
+    singles, repeated = singles.select(docs["*"]), ids.where("kept and count > 1")
+    if repeated.isEmpty():
+        return singles
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "semi")
+    one_of_each = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return singles.union(one_of_each.select("row.*"))
 
 
-def _merges(
-    texts: DataFrame, sets: DataFrame, search: ChosenPath, store: Store
-) -> tuple[DataFrame, DataFrame]:
+def _merges(texts: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[DataFrame, DataFrame]:
     """``node, root`` twice: the merges of documents with their pivots, and then of components."""
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     copies = join_summary(sets, firsts.where("rows > 1"), "digest").where("doc_id != first")
-    copies = store(copies.select("doc_id", "first", "digest"))
+    copies = materialize(copies.select("doc_id", "first", "digest"))
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(search.group_size))
-    distinct = sets.join(copies, ["doc_id", "digest"], "anti")
-    distinct = distinct.select("doc_id", weight.alias("weight"), "tokens")
-    members = store(chosen_path.first_level(distinct, search))
-    texts = store(texts.join(members, "doc_id", "semi"))
+    placed = sets.withColumns({"weight": weight, "nodes": chosen_path.children_of_roots(search)})
+    distinct = placed.join(copies, ["doc_id", "digest"], "anti")
+    members = materialize(chosen_path.first_level(distinct, search))
+    texts = materialize(texts.join(id_filter(members), "doc_id", "semi"))
 
     alone = {"component": F.col("doc_id")}
     tiles = chosen_path.pivot_tiles(members, search).withColumns(alone)
     links = _confirmed_links(tiles, texts, search).union(copies.select("doc_id", "first"))
-    around_pivots = _components(links, store)
+    around_pivots = _components(links)
 
     members = _merged(members.drop("pivot").withColumns(alone), around_pivots)
-    clusters = store(_plausible_clusters(members, sets, search, store))
+    clusters = materialize(_plausible_clusters(members, sets, search))
     tiles = chosen_path.tiles(chosen_path.in_blocks(clusters, F.sum("weight") / search.group_size))
-    return around_pivots, _components(_confirmed_links(tiles, texts, search), store)
+    texts = texts.join(id_filter(clusters), "doc_id", "semi")
+    return around_pivots, _components(_confirmed_links(tiles, texts, search))
 
 
-def _components(links: DataFrame, store: Store) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
     """``node, root``. Tasks first turn bounded batches of links into stars, which saves rounds."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         while some := list(islice(batches, _LINK_BATCHES_AT_ONCE)):
             ends = np.array([column.to_numpy() for column in pa.concat_batches(some)])
             nodes, places = np.unique(ends, return_inverse=True)
             least = join_classes(np.arange(len(nodes)), *places.reshape(2, -1))
             yield {"component": nodes, "other": nodes[least]}
 
-    links = store(links)
+    links = materialize(links)
     in_few_tasks = links.coalesce(1 + links.count() // _LINKS_PER_TASK)
-    return connected_components(map_batches(in_few_tasks, _LINK, contract), store)
+    return connected_components(map_batches(in_few_tasks, _LINK, to_stars))
 
 
-def _plausible_clusters(
-    members: DataFrame, sets: DataFrame, search: ChosenPath, store: Store
-) -> DataFrame:
+def _plausible_clusters(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
     """Grow the trees, and keep of each leaf the documents whose sketches agree with another's."""
-    levels = chosen_path.leaves(members, sets.select("doc_id", "tokens"), search, store)
+    levels = chosen_path.leaves(members, sets.select("doc_id", "tokens"), search)
     tiles = chosen_path.tiles(reduce(DataFrame.unionByName, levels))
     sketched = tiles.join(sets.select("doc_id", "sketch"), "doc_id")
     schema = "node long, doc_id long, weight long, component long"

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from kpiwatch.llm import near_duplicates, queries
+from kpiwatch.llm import joins, near_duplicates, queries
 from kpiwatch.llm.batches import map_groups
 from kpiwatch.llm.chosen_path import ChosenPath
 from kpiwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -54,7 +54,9 @@ def test_large_groups_are_compared_in_small_parts_and_lose_no_link(spark, monkey
     assert rows_of(found, *COLUMNS) == brute_force.near_duplicate_groups(rows)
 
 
-def test_one_row_of_each_group_stays_and_all_without_an_id(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_one_row_of_each_group_stays_and_all_without_an_id(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "_BROADCAST_ID_BYTES", broadcast_bytes)
     long = prose(random.Random(3), 200_000)
     rows = [(7, "same"), (7, "same"), (8, "Same"), (None, "same"), (3, None), (4, None)]
     kept = drop_near_duplicates(documents(spark, [*rows, (10, f"x {long}"), (11, long)]))
