@@ -32,7 +32,8 @@ def manifest(
         captions |= {chart.name: _caption(chart, n) for n, chart in enumerate(part, start=2)}
     worded = {name: F.replace(name, F.lit(SUBJECT), "subject") for name in ("title", "y_label")}
     charts = (
-        points.groupBy("run_id", "subject", F.col("chart").alias("item"))
+        points.coalesce(1)
+        .groupBy("run_id", "subject", F.col("chart").alias("item"))
         .agg(F.count("*").alias("points"))
         .select("*", F.inline(F.array(as_map(captions)[F.col("item")])))
         .withColumns(worded)

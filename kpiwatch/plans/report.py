@@ -70,7 +70,10 @@ def run_daily_report(
     paired: bool = True,
 ) -> None:
     """Deliver the whole report from one pass over each log. See ``shares`` for ``paired``."""
-    run_id, events = _run_id("report", clock), logs.events(spark, Span.complete_days(clock, days))
+    run_id = _run_id("report", clock)
+    if destination.has_delivered(spark, run_id):
+        return
+    events = logs.events(spark, Span.complete_days(clock, days))
     figures = destination.figures_of(run_id, activity.days_and_segments(events))
     whole_days = figures.where("whole_day")
     feed = whole_days.where(F.col("service") == FEED).withColumn("ctr", measures.click_through())
@@ -146,8 +149,6 @@ def _deliver(
 ) -> None:
     lines = [charts.report_points(figures, service) for service, figures in daily.items()]
     points = union_all([*lines, *map(charts.stacked_points, stacked)])
-    if destination.has_delivered(points.sparkSession, run_id):
-        return
     summaries_by_service = [
         figures.where(F.col("summary").isNotNull()).select(
             F.lit(service).alias("subject"),

@@ -1,4 +1,7 @@
-"""The tables from which a chat bot or a dashboard takes a run's output."""
+"""The tables from which a chat bot or a dashboard takes a run's output.
+
+A run has a fixed number of texts and charts of a fixed length, however large the logs are.
+"""
 
 from __future__ import annotations
 
@@ -47,11 +50,11 @@ class Destination:
 
     def charts(self, spark: SparkSession) -> Table:
         """Points to plot. Only stacked charts have ``y_low`` and ``y_high``."""
-        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, _BY_RUN)
+        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, _BY_RUN, small_writes=True)
 
     def manifest(self, spark: SparkSession) -> Table:
         """The order, titles and labels of texts and charts. A run appears here once it is whole."""
-        return Table(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA, _BY_RUN)
+        return Table(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA, _BY_RUN, small_writes=True)
 
     def figures_of(self, run_id: str, figures: DataFrame) -> DataFrame:
         """Record ``figures`` as the run's, unless an earlier try did, and return the record.
@@ -97,7 +100,8 @@ class Destination:
 
     def _texts(self, spark: SparkSession, kind: str) -> Table:
         """Each kind is a table of its own, so the report and the monitor may run side by side."""
-        return Table(spark, f"{self.folder}/outbox/kind={kind}", TEXT_SCHEMA, ("day",))
+        folder = f"{self.folder}/outbox/kind={kind}"
+        return Table(spark, folder, TEXT_SCHEMA, ("day",), small_writes=True)
 
     def _addressed(self, texts: DataFrame) -> DataFrame:
         return texts.withColumns({"channel": F.lit(self.channel), "day": utc_date("ts")})

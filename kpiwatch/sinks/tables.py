@@ -21,12 +21,14 @@ class Table:
     Attributes:
         schema: The columns in DDL, partition columns included. Those not written are null.
         partition_by: Columns with few values, such as a day or a run id.
+        small_writes: Whether every write is known to be small, so that one task can make it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...]
+    small_writes: bool = False
 
     def __post_init__(self) -> None:
         if not self.partition_by:
@@ -70,6 +72,7 @@ class Table:
         self._writer(missing).parquet(self.path, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.to(StructType.fromDDL(self.schema))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        laid_out = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", *self.partition_by)
-        return laid_out.write.partitionBy(*self.partition_by)
+        rows = rows.coalesce(1) if self.small_writes else rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
