@@ -177,6 +177,8 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             held = []
     if held:
         yield added_up(held)
+    # The worker goes on to steps that allocate through NumPy, which cannot reuse Arrow's pool.
+    pa.default_memory_pool().release_unused()
 
 
 def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
@@ -218,13 +220,12 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def _sparse_rows(matrix: np.ndarray) -> Columns:
-    units = np.flatnonzero(matrix.any(axis=1))
-    rows, followers = np.nonzero(matrix[units])
-    offsets = ragged.run_offsets(rows)
+    units, followers = np.divmod(np.flatnonzero(matrix > 0), len(matrix))
+    offsets = ragged.run_offsets(units)
     return {
-        "unit": units,
+        "unit": units[offsets[:-1]],
         "followers": ragged.list_array(followers, offsets),
-        "counts": ragged.list_array(matrix[units[rows], followers], offsets),
+        "counts": ragged.list_array(matrix[units, followers], offsets),
     }
 
 
