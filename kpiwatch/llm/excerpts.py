@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, map_texts, text_bytes
+from kpiwatch.llm.joins import join_summary
 from kpiwatch.llm.texts import TextBlock
 
 ADDRESS = ["doc", "variant"]
@@ -35,7 +36,7 @@ def addresses_at(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
 
 
 def text_tiles(texts: DataFrame, *, single_spaced: bool = False) -> DataFrame:
-    """The addressed texts, each followed by a space, in overlapping tiles for ``with_excerpt``.
+    """Distinct addressed texts, each followed by a space, in overlapping tiles for ``with_excerpt``.
 
     The requests for a very long text are thereby spread over tasks, and none has to copy all of
     it. Such a text is also listed whole, for the few excerpts that fit no tile.
@@ -67,9 +68,9 @@ def with_excerpt(spans: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def with_removed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with ``removed_spans``, each text's spans in any order; null if it has none."""
-    gathered = F.collect_list(F.struct("start", "end")).alias("removed_spans")
+    gathered = F.collect_set(F.struct("start", "end")).alias("removed_spans")
     rows = docs.drop("removed_spans").select(F.struct("*").alias("row"), *_address())
-    joined = rows.join(spans.groupBy(*ADDRESS).agg(gathered), ADDRESS, "left")
+    joined = join_summary(rows, spans.groupBy(*ADDRESS).agg(gathered), *ADDRESS, how="left")
     return joined.select("row.*", "removed_spans")
 
 

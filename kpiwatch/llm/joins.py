@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kpiwatch.runtime import broadcast_if_small
+from kpiwatch.runtime import broadcast_if_small, materialize
 
 _BROADCAST_ID_BYTES = 16 * 1024 * 1024
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, *key: str) -> DataFrame:
-    """The inner join of ``rows`` with an aggregate that has at most one row for each key.
+def join_summary(rows: DataFrame, summary: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """The join of ``rows`` with an aggregate that has at most one row for each key.
 
     Joined as it comes, the aggregate would tie the join to its own partitions, and all rows of a
     hot key to one task. Once it is dealt out afresh, adaptive execution can split that key.
     """
-    return rows.join(summary.hint("rebalance"), list(key))
+    return rows.join(summary.hint("rebalance"), list(key), how)
 
 
 def id_filter(rows: DataFrame) -> DataFrame:
@@ -25,3 +25,16 @@ def id_filter(rows: DataFrame) -> DataFrame:
     texts are shuffled.
     """
     return broadcast_if_small(rows.select("doc_id").distinct(), _BROADCAST_ID_BYTES)
+
+
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with each repeated row once, so that a join on the non-null ``key`` adds no copies.
+
+    Only rows that share their key are compared. Usually none do, and only the keys are shuffled.
+    """
+    shared = rows.groupBy(key).count().where("count > 1").select(key)
+    if shared.isEmpty():
+        return rows
+    shared = broadcast_if_small(shared, _BROADCAST_ID_BYTES)
+    once_each = materialize(rows.join(shared, key, "semi").distinct())
+    return rows.join(shared, key, "anti").unionByName(once_each)

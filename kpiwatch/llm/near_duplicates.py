@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kpiwatch.llm import chosen_path, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_batches, map_groups, text_bytes
 from kpiwatch.llm.chosen_path import TOKENS, ChosenPath
-from kpiwatch.llm.joins import id_filter, join_summary
+from kpiwatch.llm.joins import distinct_rows, id_filter, join_summary
 from kpiwatch.llm.shingles import ShingleSets
 from kpiwatch.llm.texts import TextBlock
 from kpiwatch.operators.components import connected_components, join_classes
@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
         schema = "n_shingles long, digest binary, tokens array<int>, sketch binary"
         signed = materialize(annotate(texts, schema, partial(_sign, search=search)).drop("text"))
         groups = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
-        sets = signed.where("n_shingles > 0 and doc_id is not null")
+        sets = distinct_rows(signed.where("n_shingles > 0 and doc_id is not null"), "doc_id")
         groups = keep(reduce(_merged, _merges(texts, sets, search), groups))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.withColumnRenamed("component", "component_id").withColumn("kept", kept)
@@ -79,7 +79,7 @@ def _merges(texts: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[Data
     placed = sets.withColumns({"weight": weight, "nodes": chosen_path.children_of_roots(search)})
     distinct = placed.join(copies, ["doc_id", "digest"], "anti")
     members = materialize(chosen_path.first_level(distinct, search))
-    texts = materialize(texts.join(id_filter(members), "doc_id", "semi"))
+    texts = distinct_rows(materialize(texts.join(id_filter(members), "doc_id", "semi")), "doc_id")
 
     alone = {"component": F.col("doc_id")}
     tiles = chosen_path.pivot_tiles(members, search).withColumns(alone)

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def with_quality_labels(docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, text, label`` of the documents that the folder's ``labels`` cover."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
-    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    labels = labels.select("doc_id", F.col("quality").alias("label")).distinct()
     return docs.select("doc_id", "text").join(labels, "doc_id")
 
 

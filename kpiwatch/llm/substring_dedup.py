@@ -25,10 +25,10 @@ from kpiwatch.llm import excerpts, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_texts
 from kpiwatch.llm.excerpts import ADDRESS, REMOVED_SPANS, SPAN
 from kpiwatch.llm.hashing import mix, window_hashes
-from kpiwatch.llm.joins import join_summary
+from kpiwatch.llm.joins import distinct_rows, join_summary
 from kpiwatch.llm.texts import Spans, TextBlock, valid_strings
 from kpiwatch.llm.winnowing import winnow
-from kpiwatch.runtime import Store, materialize, workspace
+from kpiwatch.runtime import materialize, transient_tables
 
 _EXTENDED = f"{SPAN}, is_repeat boolean, high long, low long"
 
@@ -46,8 +46,8 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    with workspace(docs.sparkSession) as store:
-        spans = materialize(_repeats(excerpts.addressed(docs), min_words, store))
+    with transient_tables(docs.sparkSession) as keep:
+        spans = keep(_repeats(distinct_rows(excerpts.addressed(docs), "doc"), min_words))
     return annotate(
         excerpts.with_removed_spans(docs, spans),
         f"text string, n_words long, n_removed long, {REMOVED_SPANS}",
@@ -56,15 +56,15 @@ def remove_repeated_passages(
     )
 
 
-def _repeats(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
     """The spans that an earlier document also holds, without the space after them."""
     anchors = map_texts(texts, f"{SPAN}, anchor long, at int", partial(_anchors, window=min_words))
-    chains = _chained(_seeds(store(_in_several_documents(store(anchors), "anchor"))))
+    chains = _chained(_seeds(materialize(_in_several_documents(materialize(anchors), "anchor"))))
 
     tiles = excerpts.text_tiles(texts, single_spaced=True)
     sources = excerpts.with_excerpt(chains.select("own", "source.*"), tiles)
     pairs = excerpts.with_excerpt(sources.select("own.*", F.col("text").alias("source")), tiles)
-    extended = store(map_texts(pairs, _EXTENDED, partial(_extend, window=min_words)))
+    extended = materialize(map_texts(pairs, _EXTENDED, partial(_extend, window=min_words)))
 
     reseeded = _in_several_documents(extended.where("not is_repeat"), "high", "low")
     repeats = extended.where("is_repeat").select(*ADDRESS, "start", "end")

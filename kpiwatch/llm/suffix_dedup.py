@@ -28,11 +28,11 @@ from kpiwatch.llm import excerpts, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_groups, map_texts
 from kpiwatch.llm.excerpts import ADDRESS, REMOVED_SPANS, SPAN
 from kpiwatch.llm.hashing import mix, sliding_view, window_hashes
-from kpiwatch.llm.joins import join_summary
+from kpiwatch.llm.joins import distinct_rows, join_summary
 from kpiwatch.llm.suffix_sorting import repeated_starts
 from kpiwatch.llm.texts import TextBlock, valid_strings
 from kpiwatch.llm.winnowing import winnow
-from kpiwatch.runtime import Store, materialize, workspace
+from kpiwatch.runtime import materialize, transient_tables
 
 _FRAGMENT = f"{SPAN}, anchor long, digest binary, recurs boolean"
 _SUFFIXES_PER_FRAGMENT = 2048
@@ -54,9 +54,9 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    with workspace(docs.sparkSession) as store:
-        found = _repeats(excerpts.addressed(docs), min_bytes, max_bucket_bytes, store)
-        spans = materialize(reduce(DataFrame.union, found))
+    with transient_tables(docs.sparkSession) as keep:
+        found = _repeats(excerpts.addressed(docs), min_bytes, max_bucket_bytes)
+        spans = keep(reduce(DataFrame.union, found))
     kind = "binary" if as_bytes else "string"
     return annotate(
         excerpts.with_removed_spans(docs, spans),
@@ -66,24 +66,23 @@ def remove_repeated_bytes(
     )
 
 
-def _repeats(
-    texts: DataFrame, window: int, max_bucket_bytes: int, store: Store
-) -> Iterator[DataFrame]:
+def _repeats(texts: DataFrame, window: int, max_bucket_bytes: int) -> Iterator[DataFrame]:
     """The repeated spans. Each round takes the buckets that were too large for the one before."""
     pieces, whole_texts = texts.withColumn("start", F.lit(0)), True
     for gram in _anchor_lengths(window):
         cut = partial(_fragments, gram=gram, window=window)
         schema = _FRAGMENT if whole_texts else f"{_FRAGMENT}, text binary"
         fragments = map_texts(pieces, schema, cut)
-        fragments = store(_in_shared_buckets(store(fragments)))
-        distinct = store(_distinct(fragments))
+        fragments = materialize(_in_shared_buckets(materialize(fragments)))
+        distinct = materialize(_distinct(fragments))
         copied = distinct.where("copies > 1").select("digest")
         yield fragments.join(copied, "digest").select(*ADDRESS, "start", "end")
 
         buckets = _worth_sorting(distinct)
         if whole_texts:
-            buckets = excerpts.with_excerpt(buckets, excerpts.text_tiles(texts))
-        buckets = store(buckets)
+            tiles = excerpts.text_tiles(distinct_rows(texts, "doc"))
+            buckets = excerpts.with_excerpt(buckets, tiles)
+        buckets = materialize(buckets)
         too_large = (F.col("bucket_bytes") > max_bucket_bytes) & F.lit(gram < window)
         yield map_groups(buckets.where(~too_large), "anchor", SPAN, partial(_sort, window=window))
 

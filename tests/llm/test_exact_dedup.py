@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from kpiwatch.llm import queries, suffix_dedup
+from kpiwatch.llm import excerpts, queries, suffix_dedup
 from kpiwatch.llm.batches import map_groups
 from kpiwatch.llm.substring_dedup import remove_repeated_passages
 from kpiwatch.llm.suffix_dedup import remove_repeated_bytes
@@ -90,6 +90,30 @@ def test_a_passage_in_every_document_is_split_into_small_buckets(spark, monkeypa
     assert_bytes_removed(spark, rows, 400, max_bucket_bytes=5000)
 
 
+@pytest.mark.parametrize(
+    "assert_removed, width", [(assert_passages_removed, 50), (assert_bytes_removed, 400)]
+)
+def test_many_copies_of_a_row_multiply_neither_excerpts_nor_spans(
+    spark, monkeypatch, assert_removed, width
+):
+    with_excerpt, with_removed_spans = excerpts.with_excerpt, excerpts.with_removed_spans
+
+    def with_few_excerpts(*arguments):
+        assert (fetched := with_excerpt(*arguments)).count() < 50
+        return fetched
+
+    def with_few_spans(*arguments):
+        assert (docs := with_removed_spans(*arguments)).where("size(removed_spans) > 50").isEmpty()
+        return docs
+
+    chance = random.Random(7)
+    passage = prose(chance, 90)
+    rows = numbered(f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for _ in range(2))
+    monkeypatch.setattr(excerpts, "with_excerpt", with_few_excerpts)
+    monkeypatch.setattr(excerpts, "with_removed_spans", with_few_spans)
+    assert_removed(spark, [*rows * 200, (2, passage), (3, prose(chance, 90))], width)
+
+
 def test_first_document_keeps_a_passage_and_the_layout_of_the_rest_stays(spark):
     rows = [(1, "a b c d"), (2, " x\n\na  b\tc y\nb c d\n"), (3, "a b")]
     with tables_left(spark) as left:

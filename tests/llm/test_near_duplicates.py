@@ -25,6 +25,15 @@ def shuffled(chance, texts):
     return numbered(chance.sample(texts, len(texts)))
 
 
+@pytest.fixture
+def small_tiles_only(monkeypatch):
+    def map_small_groups(rows, key, *rest):
+        assert rows.groupBy(key).count().where("count > 70").isEmpty()
+        return map_groups(rows, key, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", map_small_groups)
+
+
 def test_pairs_exactly_at_the_threshold_chains_and_odd_texts(spark):
     chance, texts = random.Random(1), ODD_TEXTS * 2
     for pair in range(200):
@@ -38,22 +47,25 @@ def test_pairs_exactly_at_the_threshold_chains_and_odd_texts(spark):
     assert rows_of(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == expected
 
 
-def test_large_groups_are_compared_in_small_parts_and_lose_no_link(spark, monkeypatch):
-    def map_small_groups(rows, key, *rest):
-        assert rows.groupBy(key).count().where("count > 70").isEmpty()
-        return map_groups(rows, key, *rest)
-
+def test_large_groups_are_compared_in_small_parts_and_lose_no_link(spark, small_tiles_only):
     chance = random.Random(2)
     original, boilerplate = prose_words(chance, 120), prose(chance, 60)
     texts = [" ".join(original)] * 200 + [edited(chance, original, 1) for _ in range(200)]
     texts += [edited(chance, original, chance.randint(3, 5)) for _ in range(80)]
     texts += [f"{boilerplate} {prose(chance, chance.randint(6, 60))}" for _ in range(120)]
     rows, search = shuffled(chance, texts), ChosenPath(leaf_size=16, group_size=16, max_depth=3)
-    monkeypatch.setattr(near_duplicates, "map_groups", map_small_groups)
     found = near_duplicate_groups(documents(spark, rows), search)
     assert rows_of(found, *COLUMNS) == brute_force.near_duplicate_groups(rows)
 
 
+def test_many_copies_of_a_row_are_compared_once(spark, small_tiles_only):
+    chance = random.Random(4)
+    original = prose_words(chance, 120)
+    rows = numbered([" ".join(original), edited(chance, original, 1), prose(chance, 120)])
+    found = near_duplicate_groups(documents(spark, rows * 200))
+    assert rows_of(found, *COLUMNS) == sorted(brute_force.near_duplicate_groups(rows) * 200)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
 def test_one_row_of_each_group_stays_and_all_without_an_id(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "_BROADCAST_ID_BYTES", broadcast_bytes)
