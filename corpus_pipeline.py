@@ -8,17 +8,26 @@ table passes through every stage.
 from __future__ import annotations
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.language_id import UNDETERMINED, fit_language_model, identify_language
 from kpiwatch.llm.near_duplicates import drop_near_duplicates
+from kpiwatch.llm.packing import pack, sequences
 from kpiwatch.llm.quality_rules import apply_quality_rules, fit_ngram_model
-from kpiwatch.llm.queries import packing_report, read_table, with_quality_labels
+from kpiwatch.llm.queries import (
+    SEQUENCE_LENGTH,
+    document_pieces,
+    packing_report,
+    read_table,
+    with_quality_labels,
+)
 from kpiwatch.llm.suffix_dedup import remove_repeated_bytes
-from kpiwatch.runtime import build_session, transient_tables, workspace
+from kpiwatch.runtime import build_session, transient_tables
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # Low enough for a text that is half in one known language and half in another.
 MIN_LANGUAGE_SCORE = 0.35
@@ -72,24 +81,39 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, with a Parquet table after each."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with workspace(spark) as store:
-        for _, stage in cleaning:
-            with transient_tables(spark):
-                docs = store(stage(spark, docs, sf_dir))
-        with transient_tables(spark) as keep:
-            return keep(last(spark, docs, sf_dir))
+    return _after(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Run the pipeline for a training job, which needs the token ids as well as their places.
+
+    Three new tables go into ``folder``: the cleaned ``documents``, their ``pieces`` with ids and
+    places, and the ``sequences`` to train on.
+    """
+    with transient_tables(spark):
+        _after(STAGES[:-1], spark, sf_dir).write.parquet(f"{folder}/documents.parquet")
+    with transient_tables(spark):
+        pieces = document_pieces(read_table(spark, folder, "documents"))
+        pack(pieces, SEQUENCE_LENGTH, payload=["ids"]).write.parquet(f"{folder}/pieces.parquet")
+    sequences(read_table(spark, folder, "pieces")).write.parquet(f"{folder}/sequences.parquet")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
-    parser = ArgumentParser(description=run.__doc__)
+    parser = ArgumentParser(description=export.__doc__)
     parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
-    parser.add_argument("--to", required=True, help="new folder for the packed pieces")
-    args, spark = parser.parse_args(arguments), build_session()
-    with transient_tables(spark):
-        run(spark, args.data).write.parquet(args.to)
+    parser.add_argument("--to", required=True, help="new folder for documents, pieces and sequences")
+    args = parser.parse_args(arguments)
+    export(build_session(), args.data, args.to)
+
+
+def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of ``stages``. Each one's table is removed once the next is written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with transient_tables(spark) as keep:
+        return keep(last(spark, _after(earlier, spark, sf_dir), sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

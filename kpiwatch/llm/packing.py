@@ -8,7 +8,7 @@ piece then finds its slot by its rank among the pieces of its length.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,19 +57,19 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, payload: Sequence[str] = ()) -> DataFrame:
     """``pieces``, of a ``length`` from 1 to ``capacity``, with their ``sequence_id, offset``.
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length take their slots in the
-    order of a hash of their columns, so the packing is repeatable, and repeated rows each get a
-    slot. No pieces give no rows.
+    order of a hash of their columns, so the packing is repeatable; ``payload`` columns only travel
+    along and have no say in it. Repeated rows each get a slot. No pieces give no rows.
     """
     spark, pieces = pieces.sparkSession, materialize(pieces.drop("sequence_id", "offset"))
     plan = plan_best_fit(dict(pieces.groupBy("length").count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(SlotRun._fields)).T
     slots = spark.createDataFrame(pa.table(list(columns), names=SlotRun._fields))
     return (
-        _ranked_within_length(pieces)
+        _ranked_within_length(pieces, payload)
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank and rank < end_rank")
         .selectExpr(
@@ -88,11 +88,12 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, payload: Sequence[str]) -> DataFrame:
     """``row, length, rank``. A common length is ranked in many shards, which are then chained."""
     # As JSON, a row can be hashed whatever the types of its columns.
     row = F.struct("*")
-    rows = pieces.select(row.alias("row"), "length", F.xxhash64(F.to_json(row)).alias("draw"))
+    draw = F.xxhash64(F.to_json(row.dropFields(*payload) if payload else row))
+    rows = pieces.select(row.alias("row"), "length", draw.alias("draw"))
     rows = rows.withColumn("shard", F.pmod("draw", F.lit(shuffle_partitions(pieces.sparkSession))))
     through_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     shards = rows.groupBy("length", "shard").count().withColumn("through_shard", through_shard)

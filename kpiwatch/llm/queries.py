@@ -40,11 +40,16 @@ def with_quality_labels(docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "text").join(labels, "doc_id")
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of ``docs`` in sequences of 2048 tokens, and its ids' checksum."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs``, in pieces of up to 2048 tokens, each with its checksum."""
     tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of ``docs`` in sequences of 2048 tokens, and its ids' checksum."""
+    return pack(document_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_LENGTH)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """The pipeline end to end, and every operator and stage on empty and awkward tables."""
 
 import random
+import threading
+import zlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -64,6 +68,14 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def packed(spark, folder):
+    with tables_left(spark) as left:
+        pieces = corpus_pipeline.run(spark, folder)
+    assert len(left) == 1
+    return pieces
+
+
 @pytest.fixture(scope="module")
 def awkward(spark):
     """Odd texts, repeated rows, missing ids, bytes that are not UTF-8, and clashing columns."""
@@ -75,6 +87,28 @@ def awkward(spark):
     return materialize(with_clashing_columns(docs))
 
 
+@contextmanager
+def shuffles_lost(spark):
+    """As if executors died, forget all shuffle output once in every fifth job; gives those jobs."""
+    context, done, hit = spark.sparkContext, threading.Event(), set()
+    outputs = context._jsc.sc().env().mapOutputTracker()
+
+    def lose():
+        while not done.wait(0.02):
+            due = {job for job in context.statusTracker().getActiveJobsIds() if job % 5 == 0}
+            if due - hit:
+                hit.update(due)
+                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor() as pool:
+        losing = pool.submit(lose)
+        try:
+            yield hit
+        finally:
+            done.set()
+        losing.result()
+
+
 def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, folder):
     docs, removed = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -88,12 +122,23 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, folder):
     assert [(text[-1], len(text) - size) for _, text, size in cut] == [("x", 0), ("y", 0)]
 
 
-def test_a_run_packs_the_survivors_and_leaves_no_table(spark, folder, tmp_path):
-    with tables_left(spark) as left:
-        corpus_pipeline.main(["--data", folder, "--to", str(tmp_path / "packed")])
-    packed = spark.read.parquet(str(tmp_path / "packed"))
+def test_a_run_packs_the_survivors(packed):
     assert rows_of(packed, "doc_id") == [(n,) for n in [*CLEAN, 202, 204, 205]]
-    assert not left
+
+
+def test_an_export_that_loses_shuffles_writes_the_same_packing(spark, folder, packed, tmp_path):
+    with tables_left(spark) as left, shuffles_lost(spark) as hit:
+        corpus_pipeline.main(["--data", folder, "--to", str(tmp_path)])
+    assert len(hit) > 3 and not left
+    cleaned, pieces, sequences = (
+        spark.read.parquet(f"{tmp_path}/{name}.parquet")
+        for name in ("documents", "pieces", "sequences")
+    )
+    assert rows_of(cleaned, "doc_id") == rows_of(packed, "doc_id")
+    assert rows_of(pieces.drop("ids")) == rows_of(packed)
+    ids = dict(rows_of(sequences, "sequence_id", "ids"))
+    for number, at, length, crc in rows_of(packed, "sequence_id", "offset", "length", "ids_crc32"):
+        assert zlib.crc32(ids[number][4 * at : 4 * (at + length)]) == crc
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
