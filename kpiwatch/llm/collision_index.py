@@ -66,16 +66,13 @@ class CollisionIndex:
     def search(self, queries: np.ndarray, k: int) -> Matches:
         """The ``k`` best rows found for each query, best first, ties to the earlier row.
 
-        A query's radius grows until it holds ``k`` verified rows.
+        A query's radius grows until it holds ``k`` verified rows, whatever the other queries do.
         """
         k, lengths = min(k, len(self._vectors)), _lengths(queries)
         centres = self._directions[:, :-1] @ (queries / lengths[:, None]).T
-        probes = np.sort(queries[:_PROBES] @ self._vectors.T, axis=1)[:, -k]
-        start = max(np.median(self._distances(probes, lengths[:_PROBES])), _LEAST_RADIUS)
-
         best = Matches(np.empty(0, int), np.empty(0, int), np.empty(0))
         seen = np.zeros((len(queries), len(self._vectors)), bool)
-        radii, active = np.full(len(queries), start), np.arange(len(queries))
+        radii, active = np.full(len(queries), self._usual_radius(k)), np.arange(len(queries))
         while len(active):
             frequent = self._frequent(centres[:, active], radii[active], k)
             query, row = np.nonzero(frequent & ~seen[active])
@@ -99,6 +96,12 @@ class CollisionIndex:
                 counts[some] += (places - first < end - first).view(np.uint8)
         return counts
 
+    def _usual_radius(self, k: int) -> float:
+        """Where searches start: the distance from a few indexed rows to their ``k``-th best."""
+        probes = self._vectors[:_PROBES]
+        scores = np.partition(probes @ self._vectors.T, -k, axis=1)[:, -k]
+        return max(np.median(self._distances(scores, _lengths(probes))), _LEAST_RADIUS)
+
     def _frequent(self, centres: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
         """Which rows reach the threshold. It is lowered for a query that would get fewer than k."""
         counts = self.collisions(centres, radii)

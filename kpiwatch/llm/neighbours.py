@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, map_groups
-from kpiwatch.llm.collision_index import CollisionIndex, Hashing
+from kpiwatch.llm.collision_index import CollisionIndex, Hashing, Matches
+from kpiwatch.llm.joins import distinct_rows
+from kpiwatch.runtime import shuffle_partitions
+
+# A longer vector takes the room of several, which bounds a tile's bytes in any dimension.
+_NUMBERS_PER_ROW = 64
+# Fewer queries than this do not repay building a shard's index once more.
+_LEAST_BLOCK_QUERIES = 512
+_PAIRS_AT_ONCE = 1 << 22
 
 
 def nearest_neighbours(
@@ -22,20 +30,26 @@ def nearest_neighbours(
     k: int,
     hashing: Hashing = Hashing(),
     *,
-    shard_rows: int = 8192,
-    block_queries: int = 2048,
+    shard_rows: int = 32768,
+    block_queries: int = 65536,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products found for each query.
 
     Both frames hold ``vec_id, embedding``. Every vector is indexed, in a shard chosen by its id, so
-    copies of one vector spread evenly. Every block of queries visits every shard. Scores are exact,
-    in double precision, and ties go to the smaller id. A query never finds its own id.
+    copies of one vector spread evenly. Every block of queries visits every shard, so blocks are as
+    large as ``block_queries`` allows once there is work for all tasks. What a query finds does not
+    depend on its block. Scores are exact, in double precision, and ties go to the smaller id. A
+    query never finds its own id.
 
     A row without an id, or whose vector is null, empty, zero, or holds a null or non-finite number,
     takes no part. Only vectors of equal dimension meet, and of those that share an id, one counts.
     """
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    if k < 1:
+        raise ValueError("k must be positive")
+    queries, vectors = _distinct_vectors(queries), _distinct_vectors(vectors)
+    shards, asked = math.ceil(_room(vectors) / shard_rows), _room(queries)
+    to_fill_tasks = shuffle_partitions(vectors.sparkSession) / shards
+    blocks = math.ceil(max(asked / block_queries, min(asked / _LEAST_BLOCK_QUERIES, to_fill_tasks)))
     tiles = _dealt(vectors, "shard", shards, "block", blocks, is_query=False).union(
         _dealt(queries, "block", blocks, "shard", shards, is_query=True)
     )
@@ -46,14 +60,22 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    return distinct_rows(rows, "vec_id").where(F.size("embedding") > 0)
+
+
+def _room(rows: DataFrame) -> int:
+    """How many rows of a shard or block these vectors fill; at least one."""
+    return rows.agg(F.sum(F.ceil(F.size("embedding") / _NUMBERS_PER_ROW))).first()[0] or 1
+
+
 def _dealt(
     rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int, is_query: bool
 ) -> DataFrame:
     """Each row in one part of its own side, once for every part of the other side."""
     return (
-        rows.select(F.col("vec_id").cast("long"), "embedding")
-        .where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
-        .withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_parts)))
+        rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_parts)))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
         .select(
             F.xxhash64("shard", "block", F.size("embedding")).alias("tile"),
@@ -67,26 +89,33 @@ def _dealt(
 def _search(
     batch: pa.RecordBatch, tiles: np.ndarray, k: int, hashing: Hashing
 ) -> Iterator[Columns]:
+    """Index each tile's vectors once, and search it for a few of its queries at a time."""
     for first, end in zip(tiles[:-1], tiles[1:]):
         tile = batch[first:end]
         is_query = tile["is_query"].to_numpy(zero_copy_only=False)
         query_ids, queries = _usable(tile, is_query)
         ids, vectors = _usable(tile, ~is_query)
         if len(queries) and len(vectors):
-            best = CollisionIndex(vectors, hashing).search(queries, k + 1)
-            others = ids[best.row] != query_ids[best.query]
-            found = [ids[best.row[others]], best.score[others]]
-            found = pa.StructArray.from_arrays(found, ["vec_id", "score"])
-            offsets = np.searchsorted(best.query[others], np.arange(len(queries) + 1))
-            yield {"query_id": query_ids, "found": ragged.list_array(found, offsets)}
+            index, step = CollisionIndex(vectors, hashing), math.ceil(_PAIRS_AT_ONCE / len(vectors))
+            for some in (slice(start, start + step) for start in range(0, len(queries), step)):
+                yield _by_query(index.search(queries[some], k + 1), query_ids[some], ids)
+
+
+def _by_query(best: Matches, query_ids: np.ndarray, ids: np.ndarray) -> Columns:
+    """Each query with the list of its matches, less the one with itself."""
+    others = ids[best.row] != query_ids[best.query]
+    found = [ids[best.row[others]], best.score[others]]
+    found = pa.StructArray.from_arrays(found, ["vec_id", "score"])
+    offsets = np.searchsorted(best.query[others], np.arange(len(query_ids) + 1))
+    return {"query_id": query_ids, "found": ragged.list_array(found, offsets)}
 
 
 def _usable(tile: pa.RecordBatch, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of one side in ascending order, each with one finite, non-zero vector."""
-    numbers = tile["embedding"].flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
-    vectors, ids = numbers.reshape(len(tile), -1), tile["vec_id"].to_numpy()
-    rows = np.flatnonzero(side & np.isfinite(vectors).all(axis=1) & vectors.any(axis=1))
-    contents = vectors[rows].view(f"S{vectors.strides[0]}").ravel()
-    rows = rows[np.lexsort((contents, ids[rows]))]
+    numbers = tile["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(tile), -1)
+    vectors, ids = numbers[side].astype(float), tile["vec_id"].to_numpy()[side]
+    rows = np.flatnonzero(np.isfinite(vectors).all(axis=1) & vectors.any(axis=1))
+    contents = vectors.view(f"S{vectors.shape[1] * vectors.itemsize}").ravel()
+    rows = rows[np.lexsort((contents[rows], ids[rows]))]
     rows = rows[ragged.run_offsets(ids[rows])[:-1]]
     return ids[rows], vectors[rows]

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kpiwatch.llm import queries
+from kpiwatch.llm import neighbours, queries
+from kpiwatch.llm.batches import map_groups
 from kpiwatch.llm.collision_index import CollisionIndex
 from kpiwatch.llm.neighbours import nearest_neighbours
 from tests.helpers import rows_of
@@ -52,6 +53,26 @@ def test_shards_and_blocks_together_find_the_neighbours(spark):
     assert found.count() == 90 * 5 and recall_of(found, rows, 5) > 0.95
 
 
+def test_what_a_query_finds_does_not_depend_on_the_other_queries():
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(3000, 32)) * np.geomspace(1, 0.05, 32)
+    index, asked = CollisionIndex(vectors), chance.normal(size=(200, 32))
+    alone = [index.search(query[None], 10).row for query in asked]
+    assert index.search(asked, 10).row.tolist() == np.concatenate(alone).tolist()
+
+
+def test_neither_long_vectors_nor_copies_of_a_row_swell_a_tile(spark, monkeypatch):
+    def map_small_groups(rows, key, *rest):
+        assert rows.groupBy(key).count().where("count > 100").isEmpty()
+        return map_groups(rows, key, *rest)
+
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(300, 256)).tolist()))
+    vectors = embeddings(spark, rows + rows[:1] * 200)
+    monkeypatch.setattr(neighbours, "map_groups", map_small_groups)
+    found = nearest_neighbours(vectors.where("vec_id < 20"), vectors, 5, shard_rows=200)
+    assert recall_of(found, rows, 5) > 0.95
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 2, 3]]
     usable = [(20, [1, 0]), (23, [2, 5]), *[(22, [2, -5])] * 2, (21, [-1, 0]), (None, [9, 9])]
