@@ -102,7 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=export.__doc__)
     parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
-    parser.add_argument("--to", required=True, help="new folder for documents, pieces and sequences")
+    parser.add_argument("--to", required=True, help="new folder for the three tables")
     args = parser.parse_args(arguments)
     export(build_session(), args.data, args.to)
 

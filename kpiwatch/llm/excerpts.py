@@ -36,7 +36,7 @@ def addresses_at(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
 
 
 def text_tiles(texts: DataFrame, *, single_spaced: bool = False) -> DataFrame:
-    """Distinct addressed texts, each followed by a space, in overlapping tiles for ``with_excerpt``.
+    """Distinct addressed texts, each plus a space, in overlapping tiles for ``with_excerpt``.
 
     The requests for a very long text are thereby spread over tasks, and none has to copy all of
     it. Such a text is also listed whole, for the few excerpts that fit no tile.
