@@ -51,6 +51,7 @@ class SnapshotTable:
         keys: Columns that identify a row; never null.
         partition: An expression over the keys with few values, such as their day.
         grace_versions: For how many further updates a reader may go on using a version.
+        sorted_files: Whether the rows of each file are in the order of the keys.
     """
 
     spark: SparkSession
@@ -59,6 +60,7 @@ class SnapshotTable:
     keys: tuple[str, ...]
     partition: Column
     grace_versions: int = 30
+    sorted_files: bool = False
     # The folders that this object has written, each with the last version that used it.
     _last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
@@ -157,7 +159,10 @@ class SnapshotTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write to a new folder, and return where each partition went."""
         parted = self._typed(rows).withColumn("part", self.partition.cast("string"))
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        parted = parted.hint("rebalance", "part")
+        if self.sorted_files:
+            parted = parted.sortWithinPartitions("part", *self.keys)
+        parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 

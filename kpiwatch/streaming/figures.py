@@ -31,7 +31,7 @@ class _PeriodFigures(StreamJob):
         audiences, counts = self._audiences(), self._counts()
         schema = ", ".join(["ts timestamp", *[f"{name} long" for name in (*audiences, *counts)]])
         self.table = SnapshotTable(spark, f"{folder}/figures", schema, ("ts",), utc_date("ts"))
-        self._figures = RunningFigures(self.table, f"{folder}/members", counts, audiences)
+        self.figures = RunningFigures(self.table, f"{folder}/members", counts, audiences)
 
     @abstractmethod
     def _audiences(self) -> Mapping[str, Column]:
@@ -49,7 +49,7 @@ class _PeriodFigures(StreamJob):
         return rows.withColumn("ts", bucket_start("time", self.step))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.add(batch, batch_id)
+        self.figures.add(batch, batch_id)
 
 
 class FeedBucketStream(_PeriodFigures):

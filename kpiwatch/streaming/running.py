@@ -1,78 +1,81 @@
 """Exact running figures per period from a stream, distinct users included.
 
 Audiences cannot be added up from batch to batch unless it is known who has been counted. That
-knowledge is kept in a Parquet table laid out by day, not in the stream's state, so the stream has
-no state at all and a row counts however late it is. A batch reads only the periods it touches.
+knowledge is kept in a membership index, not in the stream's state, so the stream has no state at
+all and a row counts however late it is. The order of the batches changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kpiwatch.functions.columns import as_map, named, union_all
-from kpiwatch.functions.timegrid import utc_date
+from kpiwatch.functions.columns import named, union_all
 from kpiwatch.runtime import staged
 from kpiwatch.sinks.snapshots import SnapshotTable
-from kpiwatch.sinks.tables import Table
+from kpiwatch.streaming.members import MembershipIndex, members_where, word_of_user
 
 
-@dataclass(frozen=True, eq=False)
 class RunningFigures:
     """Keeps ``table``, laid out by the day of ``ts``, current from rows with its keys and a user.
 
-    Attributes:
+    Args:
         members_folder: Where the users that have been counted are kept.
         counts: Aggregates that can be added up.
         audiences: For each count of distinct users, the condition that their rows must meet.
         arrival: A key of the table that says when rows arrived. A user then counts only under
-            their first arrival in the period.
+            their first arrival in the period, even if a later one was read before it.
     """
 
-    table: SnapshotTable
-    members_folder: str
-    counts: Mapping[str, Column]
-    audiences: Mapping[str, Column]
-    arrival: str | None = None
+    def __init__(
+        self,
+        table: SnapshotTable,
+        members_folder: str,
+        counts: Mapping[str, Column],
+        audiences: Mapping[str, Column],
+        arrival: str | None = None,
+    ) -> None:
+        self.table, self.counts, self.audiences, self.arrival = table, counts, audiences, arrival
+        keys = StructType([f for f in StructType.fromDDL(table.schema) if f.name in table.keys])
+        self.members = MembershipIndex(table.spark, members_folder, keys, list(audiences))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch to the figures, unless it is in them already."""
-        if batch_id <= self.table.snapshot().last_batch:
+        """Add a batch, unless that was done before.
+
+        The figures are written before the members, so a replay still finds who was new.
+        """
+        if batch_id <= self.members.table.snapshot().last_batch:
             return
-        belongs = {name: F.bool_or(condition) for name, condition in self.audiences.items()}
-        by_user = rows.groupBy(*self.table.keys, "user_id").agg(*named({**self.counts, **belongs}))
-        with staged(by_user, self.table.spark) as by_user:
-            if days := self.table.partitions_of(by_user):
-                gains = {name: (F.col("audience") == name).cast("long") for name in self.audiences}
-                newcomers = self._enrol(by_user, days, batch_id).withColumns(gains)
-                parts = union_all([self.table.read(days), by_user.drop(*belongs), newcomers])
-                totals = {name: F.zeroifnull(F.sum(name)) for name in (*gains, *self.counts)}
-                figures = parts.groupBy(*self.table.keys).agg(*named(totals))
-                self.table.replace(days, figures, batch_id)
+        bitmaps = {name: members_where(condition) for name, condition in self.audiences.items()}
+        by_word = rows.groupBy(*self.table.keys, word_of_user().alias("word"))
+        with staged(by_word.agg(*named({**self.counts, **bitmaps})), self.table.spark) as words:
+            reach = self.members.reach_of(words)
+            if reach.days and batch_id > self.table.snapshot().last_batch:
+                parts = [self.table.read(reach.days), self._gains(words, self.members.read(reach))]
+                totals = {name: F.zeroifnull(F.sum(name)) for name in (*bitmaps, *self.counts)}
+                figures = union_all(parts).groupBy(*self.table.keys).agg(*named(totals))
+                self.table.replace(reach.days, figures, batch_id)
+            self.members.add(words, reach, batch_id)
 
-    def _enrol(self, by_user: DataFrame, days: list[str], batch_id: int) -> DataFrame:
-        """Store and return the users that no earlier batch had in that period and audience.
+    def _gains(self, words: DataFrame, known: DataFrame) -> DataFrame:
+        """Per key and word: the counts, and by how much the batch changes each audience."""
+        before = {name: f"{name}_before" for name in self.audiences}
+        both = union_all([words, known.withColumns({old: F.col(n) for n, old in before.items()})])
+        united = {name: F.bit_or(name) for name in (*before, *before.values())}
+        united |= {name: F.sum(name) for name in self.counts}
+        same_word = [*(key for key in self.table.keys if key != self.arrival), "word"]
 
-        A batch has partitions of its own, which its replay writes anew.
-        """
-        period = [key for key in self.table.keys if key != self.arrival]
-        member = [*period, "audience", "user_id"]
-        audiences = F.explode(as_map({name: name for name in self.audiences}))
-        seen = (
-            by_user.select(*self.table.keys, "user_id", audiences.alias("audience", "belongs"))
-            .where("belongs and user_id is not null")
-            .drop("belongs")
-        )
-        if self.arrival:
-            seen = seen.groupBy(*member).agg(F.min(self.arrival).alias(self.arrival))
-        seen = seen.withColumns({"day": utc_date("ts"), "batch": F.lit(batch_id).cast("long")})
+        def counted_here(bitmap: str) -> Column:
+            members = F.zeroifnull(bitmap)
+            if self.arrival:
+                in_order = Window.partitionBy(*same_word).orderBy(self.arrival)
+                earlier = F.bit_or(bitmap).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+                members = members.bitwiseAND(F.bitwise_not(F.zeroifnull(earlier)))
+            return F.bit_count(members).cast("long")
 
-        schema = seen.schema.toNullable().toDDL()
-        members = Table(self.table.spark, self.members_folder, schema, ("day", "batch"))
-        earlier = members.read(days).where(F.col("batch") < batch_id)
-        counted = earlier.join(by_user.select(*period).distinct(), period, "left_semi")
-        members.replace_partitions(seen.join(counted, member, "left_anti"))
-        return members.read(days).where(F.col("batch") == batch_id)
+        gains = {name: counted_here(name) - counted_here(old) for name, old in before.items()}
+        gathered = both.repartition(*same_word).groupBy(*self.table.keys, "word")
+        return gathered.agg(*named(united)).select(*self.table.keys, *self.counts, *named(gains))

@@ -4,29 +4,32 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import DAY
-from kpiwatch.functions.timegrid import bucket_start, shifted, utc_date
+from kpiwatch.functions.timegrid import bucket_start, shifted
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, judge, latest
-from kpiwatch.operators.layout import by_length
+from kpiwatch.operators.layout import each_series
 from kpiwatch.operators.series import with_finite_values
 from kpiwatch.runtime import broadcast_if_small, staged, transient_tables
+from kpiwatch.sinks.layers import LayeredTable
 from kpiwatch.sinks.snapshots import SnapshotTable, hash_shard
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import METRIC_POINTS
 from kpiwatch.streaming.job import StreamJob
 
 _POINT = ("metric", "ts")
+_VERDICT_SCHEMA = "metric string, ts timestamp, value double, points long, score int"
 
 
 class SeriesScoreStream(StreamJob):
     """Judges a metric's latest point anew whenever any of its points arrives.
 
-    The stream has no state. Each metric's points since midnight ``days`` days before its latest
-    lie in the table ``history``, of which a batch rewrites only the days that gain or lose points.
-    Older points are forgotten, and do not return when they are sent again.
+    The stream has no state. Points are appended to the shard of their metric in ``history``, and a
+    batch reads only the shards of its own metrics. A metric keeps its points since midnight
+    ``days`` days before its latest. Older ones no longer count, even if they are sent again, and
+    leave the table when their layer is next merged. ``shards`` must stay the same over restarts.
     """
 
     def __init__(
@@ -40,47 +43,47 @@ class SeriesScoreStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.points, self.settings, self.days = points, settings, days
-        self.history = SnapshotTable(
-            spark, f"{folder}/history", METRIC_POINTS.toDDL(), _POINT, utc_date("ts")
-        )
+        shard, stored = hash_shard("metric", shards), METRIC_POINTS.toDDL()
+        self.history = LayeredTable(spark, f"{folder}/history", stored, shard, _POINT)
         self.verdicts = SnapshotTable(
-            spark,
-            f"{folder}/verdicts",
-            "metric string, ts timestamp, value double, points long, score int",
-            ("metric",),
-            hash_shard("metric", shards),
+            spark, f"{folder}/verdicts", _VERDICT_SCHEMA, ("metric",), shard
         )
 
     def stream(self) -> DataFrame:
         return with_finite_values(self.points.stream(self.spark, METRIC_POINTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(list(_POINT))
-        with transient_tables(self.spark), staged(distinct, self.spark) as arrived:
-            touched = broadcast_if_small(self._lookbacks(arrived))
-            self._remember(arrived, touched)
-            series = self.history.read().join(touched, "metric", "left_semi")
-            judged = by_length(series, partial(judge, settings=self.settings))
-            self.verdicts.upsert(latest(judged), batch_id)
+        if batch_id <= self.verdicts.snapshot().last_batch:
+            return
+        metrics = batch.groupBy("metric").agg(F.max("ts").alias("arrived"))
+        with transient_tables(self.spark), staged(metrics, self.spark) as touched:
+            if shards := self.verdicts.partitions_of(touched):
+                before = self.verdicts.read(shards)
+                self.history.add(batch, shards, batch_id, partial(self._kept, verdicts=before))
+                after = self._renewed(before, touched, self.history.read(shards))
+                self.verdicts.replace(shards, after, batch_id)
 
     def read(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _lookbacks(self, arrived: DataFrame) -> DataFrame:
-        """Each metric of the batch, and ``since`` when its points are now kept."""
-        newest = arrived.groupBy("metric").agg(F.max("ts").alias("newest"))
-        since = shifted(bucket_start(F.greatest("newest", "ts"), DAY), -self.days * DAY)
-        with_verdict = newest.join(self.verdicts.read(), "metric", "left")
-        return with_verdict.select("metric", since.alias("since"))
-
-    def _remember(self, arrived: DataFrame, lookbacks: DataFrame) -> None:
-        """Add the new points and forget the old. Doing so twice changes nothing."""
-
-        def placed(points: DataFrame) -> DataFrame:
-            return points.join(lookbacks, "metric", "left")
-
-        too_old = F.coalesce(F.col("ts") < F.col("since"), F.lit(False))
-        fresh, expired = placed(arrived).where(~too_old), placed(self.history.read()).where(too_old)
-        if days := self.history.partitions_of(fresh.unionByName(expired)):
-            kept = placed(self.history.read(days)).where(~too_old).unionByName(fresh)
-            self.history.replace(days, kept.dropDuplicates(list(_POINT)))
+    def kept_points(self) -> DataFrame:
+        """The points that still count, each once."""
+        return self._kept(self.history.read(), self.verdicts.read())
+
+    def _renewed(self, verdicts: DataFrame, touched: DataFrame, points: DataFrame) -> DataFrame:
+        """``verdicts``, with those of the ``touched`` metrics made anew from their ``points``."""
+        both = touched.join(verdicts, "metric", "left")
+        newest = both.select("metric", F.greatest("arrived", "ts").alias("newest"))
+        series = points.join(broadcast_if_small(newest), "metric").where(~self._is_forgotten())
+        judged = each_series(series.drop("newest"), partial(judge, settings=self.settings))
+        others = verdicts.join(touched, "metric", "left_anti")
+        return others.union(latest(judged).select(*others.columns))
+
+    def _kept(self, points: DataFrame, verdicts: DataFrame) -> DataFrame:
+        newest = verdicts.select("metric", F.col("ts").alias("newest"))
+        dated = points.dropDuplicates(list(_POINT)).join(newest, "metric", "left")
+        return dated.where(~self._is_forgotten()).drop("newest")
+
+    def _is_forgotten(self) -> Column:
+        since = shifted(bucket_start("newest", DAY), -self.days * DAY)
+        return (F.col("ts") < since).eqNullSafe(True)

@@ -53,6 +53,13 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+def rows_scanned(result):
+    """How many rows the scans of a plan without shuffles take from their files."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def at(text):
     return as_utc(datetime.fromisoformat(text))
 
@@ -76,7 +83,9 @@ def points(spark, *series):
 
 def add_file(folder, rows, schema):
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    file = Path(folder) / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(rows, schema), file)
+    return file
 
 
 def write_logs(folder, feed=(), messages=()):
