@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from kpiwatch.clock import Span
 from kpiwatch.sources.formats import READ_OPTIONS
-from kpiwatch.sources.schemas import conform
+from kpiwatch.sources.schemas import FILE, conform
 
 BATCH_BYTES = 64 * 1024**3
 
@@ -60,10 +60,21 @@ class Source:
         stored_schema = self._load(spark, schema).schema
         return self._conform(reader.load(self.location, self.format, stored_schema), schema)
 
+    def files(self, spark: SparkSession) -> set[str]:
+        """The files that the input has now, spelled as in the column ``FILE``. None is opened."""
+        if self.format == "table":
+            spark.catalog.refreshTable(self.location)
+            listed = spark.table(self.location)
+        else:
+            listed = spark.read.load(self.location, self.format, "unread string", **self._options())
+        return {name.replace(":///", ":/", 1) for name in listed.inputFiles()}
+
     def _options(self) -> dict[str, str]:
         return {**READ_OPTIONS.get(self.format, {}), **self.options}
 
     def _conform(self, stored: DataFrame, schema: T.StructType) -> DataFrame:
+        if FILE in schema.names:
+            stored = stored.withColumn(FILE, F.col("_metadata.file_path"))
         picked = stored.where(self.condition) if self.condition else stored
         return conform(picked, schema, self.location)
 

@@ -21,6 +21,8 @@ _LOG_COLUMNS = {
 }
 # The report and the monitor run without these; a job that needs one asks for it.
 EXTRA_LOG_COLUMNS = dict(city=_TEXT, ingested_at=_TIME)
+# No input stores this column. Asking for it gives the file that each row was read from.
+FILE = "source_file"
 
 EXPORT_LINES = _schema(line_id=_LONG, service=_TEXT, file_name=_TEXT, line=_TEXT)
 METRIC_POINTS = _schema(metric=_TEXT, ts=_TIME, value=_DOUBLE)
@@ -55,7 +57,8 @@ class SchemaError(ValueError):
 
 def log_schema(service: str, *extra: str) -> T.StructType:
     """Columns of a service's activity log, followed by the named extra ones."""
-    return _schema(**_LOG_COLUMNS[service], **{name: EXTRA_LOG_COLUMNS[name] for name in extra})
+    optional = EXTRA_LOG_COLUMNS | {FILE: _TEXT}
+    return _schema(**_LOG_COLUMNS[service], **{name: optional[name] for name in extra})
 
 
 def conform(frame: DataFrame, schema: T.StructType, origin: str) -> DataFrame:

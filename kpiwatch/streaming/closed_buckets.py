@@ -2,82 +2,90 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import QUARTER_HOUR, micros
+from kpiwatch.clock import QUARTER_HOUR, from_micros
 from kpiwatch.domain import MESSAGES
 from kpiwatch.functions import measures
-from kpiwatch.functions.columns import named
-from kpiwatch.functions.timegrid import bucket_end, bucket_start, shifted
-from kpiwatch.runtime import staged
+from kpiwatch.functions.timegrid import shifted, utc_date
+from kpiwatch.operators.activity import bucketed
+from kpiwatch.sinks.layers import LayeredTable
+from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sinks.tables import Table
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.schemas import log_schema
+from kpiwatch.streaming.frontier import ArrivalFrontier
 from kpiwatch.streaming.job import StreamJob
+from kpiwatch.streaming.running import RunningFigures
+
+_BUCKET_SCHEMA = (
+    "ts timestamp, message_users long, messages_ios long, messages_android long, log_rows long"
+)
 
 
 class MessageBucketStream(StreamJob):
-    """Appends each bucket when the log has reached its deadline, ``wait`` after its end.
+    """Appends each bucket once the log is read up to its deadline, ``wait`` after its end.
 
-    The log must come in order of ``ingested_at``. Rows that arrive at or after their bucket's
-    deadline go to ``late_rows`` instead. State is held for open buckets only.
+    Every row with a time is counted in the ``log_rows`` of a closed or an open bucket, or lies in
+    ``late_rows``. A row is late if it arrived at or after its deadline, or if its file appeared
+    only after the bucket was closed. Neither the order of the files nor the size of the batches
+    changes the result.
     """
 
-    output_mode = "append"
-
     def __init__(
         self, spark: SparkSession, logs: Logs, folder: str, wait: timedelta = timedelta(minutes=10)
     ) -> None:
         super().__init__(spark, folder)
-        self.logs, self.wait = logs, wait
-        figures = "ts timestamp, message_users long, messages_ios long, messages_android long"
-        logged = log_schema(MESSAGES, "ingested_at").toDDL()
-        self.buckets = Table(spark, f"{folder}/buckets", f"{figures}, batch long", ("batch",))
+        self.wait = wait
+        logged, day = log_schema(MESSAGES, "ingested_at").toDDL(), utc_date("ts")
+        self.frontier = ArrivalFrontier(spark, logs, [MESSAGES], f"{folder}/files")
+        self.buckets = LayeredTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, day, ("ts",))
         self.late_rows = Table(spark, f"{folder}/late_rows", f"{logged}, batch long", ("batch",))
+        self._timely = RunningFigures(
+            SnapshotTable(spark, f"{folder}/timely", _BUCKET_SCHEMA, ("ts",), day),
+            f"{folder}/members",
+            measures.system_counts("messages") | {"log_rows": F.count("*")},
+            {"message_users": F.lit(True)},
+        )
 
     def stream(self) -> DataFrame:
-        """Closed buckets, which have ``ts``, together with late rows, which do not.
-
-        Both branches have a watermark and Spark follows the lower. That of the late rows is the
-        arrival clock itself, so a row dated in the future cannot close buckets early.
-        """
-        log = self.logs.stream(self.spark, MESSAGES, ["ingested_at"])
-        on_arrival = log.withWatermark("ingested_at", "0 seconds")
-        deadline = shifted(bucket_end("time"), self.wait)
-        # Written so that no test on time alone can be moved ahead of the watermark.
-        late = on_arrival.where(F.coalesce(F.col("ingested_at") >= deadline, F.lit(False)))
-
-        # A timely row counts in the quarter hour that ends at its deadline.
-        waiting_from = shifted(bucket_start("time"), self.wait)
-        timely = (
-            log.withColumn("counted_at", F.greatest("ingested_at", waiting_from))
-            .withWatermark("counted_at", "0 seconds")
-            .where(F.coalesce(F.col("counted_at") < deadline, F.lit(False)))
-        )
-        return self._count(timely).unionByName(late, allowMissingColumns=True)
-
-    def _count(self, timely: DataFrame) -> DataFrame:
-        """Aggregate per user and then per bucket, as streams cannot count distinct values."""
-        length = f"{micros(QUARTER_HOUR)} microseconds"
-        offset = f"{micros(self.wait % QUARTER_HOUR)} microseconds"
-        counts = measures.system_counts("messages")
-        window = F.window("counted_at", length, startTime=offset)
-        return (
-            timely.groupBy(window, "user_id")
-            .agg(*named(counts))
-            .groupBy("window")
-            .agg(F.count("user_id").alias("message_users"), *[F.sum(c).alias(c) for c in counts])
-            .withColumn("ts", shifted("window.start", -self.wait))
-            .drop("window")
-        )
+        return self.frontier.stream()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch.withColumn("batch", F.lit(batch_id)), self.spark) as rows:
-            self.buckets.replace_partitions(rows.where(F.col("ts").isNotNull()))
-            self.late_rows.replace_partitions(rows.where(F.col("ts").isNull()))
+        """Closing comes last, so until then a replay sorts the rows exactly as before."""
+        if batch_id <= self.buckets.snapshot().last_batch:
+            return
+        rows, is_open = bucketed(batch), self._is_open()
+        timely = is_open & (F.col("ingested_at") < shifted("ts", QUARTER_HOUR + self.wait))
+        late = rows.where(~timely.eqNullSafe(True))
+        self.late_rows.replace_partitions(late.withColumn("batch", F.lit(batch_id)))
+        self._timely.add(rows.where(timely), batch_id)
+        self.frontier.advance(batch)
+        if settled := self.frontier.progress(MESSAGES).settled:
+            self._close_through(settled - QUARTER_HOUR - self.wait, is_open, batch_id)
 
     def read(self) -> DataFrame:
-        return self.buckets.read().drop("batch")
+        return self.buckets.read().drop("log_rows")
+
+    def open_buckets(self) -> DataFrame:
+        """The figures so far of the buckets that are still withheld."""
+        return self._timely.table.read(self._open_days()).where(self._is_open())
+
+    def _close_through(self, last: datetime, is_open: Column, batch_id: int) -> None:
+        days = [day for day in self._open_days() if day <= last.date().isoformat()]
+        due = self._timely.table.read(days).where(is_open & (F.col("ts") <= last))
+        self.buckets.add(due, days, batch_id)
+
+    def _open_days(self) -> list[str]:
+        last_closed = max(self.buckets.groups(), default="")
+        return [day for day in self._timely.table.partitions() if day >= last_closed]
+
+    def _is_open(self) -> Column:
+        """Whether ``ts`` lies after every closed bucket."""
+        if not (days := self.buckets.groups()):
+            return F.lit(True)
+        (last,) = self.buckets.read([max(days)]).agg(F.unix_micros(F.max("ts"))).first()
+        return F.col("ts") > from_micros(last)

@@ -23,8 +23,6 @@ _TALLY_SCHEMA = (
 class ExportStream(StreamJob):
     """Sends each batch through the batch loader; the stream itself has no state."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, lines: Source, folder: str, shards: int = 8) -> None:
         super().__init__(spark, folder)
         self.lines = lines

@@ -1,20 +1,23 @@
-"""What all streaming jobs share: saved progress, state settings, and two ways to run."""
+"""What all streaming jobs share: saved progress, and the ways to run."""
 
 from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kpiwatch.clock import micros
 from kpiwatch.runtime import is_local, set_defaults
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Jobs that start from different threads must not pick up each other's settings.
 _STARTING = threading.Lock()
+_WATCH_SECONDS = 0.2
 
 
 class StreamJob(ABC):
@@ -23,8 +26,6 @@ class StreamJob(ABC):
     After a stop Spark hands the last batch to ``store`` again, which must then double nothing.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -43,35 +44,85 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start from the saved progress. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.stream().writeStream.outputMode(self.output_mode)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        with _STARTING, _defaults(self.spark, self._settings()):
-            writer = writer.foreachBatch(self.store)
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        return self._start(self.store, **trigger)
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def _settings(self) -> dict[str, str]:
-        settings = {
-            # State per user outgrows the heap.
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            # A batch without input has output only where the watermark releases rows.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.output_mode == "append"),
-        }
-        if is_local(self.spark):
-            # Partitions of state are never coalesced, and 200 overwhelm one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        return settings
+    def _input(self) -> DataFrame:
+        return self.stream()
+
+    def _start(
+        self, on_batch: Callable[[DataFrame, int], None], **trigger: str | bool
+    ) -> StreamingQuery:
+        writer = self._input().writeStream.foreachBatch(on_batch)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _STARTING, _sized_for_the_machine(self.spark):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
+
+
+class ClockedJob(StreamJob):
+    """A job whose work also falls due by the clock, whether or not anything arrives.
+
+    Its query has a heartbeat: a second source that adds no rows, but starts a batch at every
+    trigger.
+    """
+
+    @abstractmethod
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch, which may be empty."""
+
+    @abstractmethod
+    def act(self, now: datetime | None) -> bool:
+        """Do what is due, and tell whether that was all. A run without a clock has no ``now``."""
+
+    def is_finished(self) -> bool:
+        """Whether nothing will ever fall due again."""
+        return False
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.take(batch, batch_id)
+        self.act(None)
+
+    def follow(self, clock: Iterable[datetime], every: timedelta = timedelta(0)) -> None:
+        """Run one query that makes a batch ``every`` so often, and reads ``clock`` for each.
+
+        It stops when the job is finished, or when the clock has run out and all that was due by
+        its last reading is done.
+        """
+        readings, ended = iter(clock), threading.Event()
+        now = next(readings, None)
+        readings = chain([now], readings)
+
+        def on_beat(batch: DataFrame, batch_id: int) -> None:
+            nonlocal now
+            reading = None if ended.is_set() else next(readings, None)
+            now = reading or now
+            self.take(batch, batch_id)
+            if (self.act(now) and not reading) or self.is_finished():
+                ended.set()
+
+        query = self._start(on_beat, processingTime=f"{micros(every)} microseconds")
+        try:
+            while not ended.wait(_WATCH_SECONDS):
+                if not query.isActive:
+                    query.awaitTermination()
+                    return
+        finally:
+            query.stop()
+
+    def _input(self) -> DataFrame:
+        beats = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.stream().unionByName(beats.where("false").select(), allowMissingColumns=True)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session those settings that it lacks; a stream keeps a copy from its start."""
-    lent = set_defaults(spark, settings)
+def _sized_for_the_machine(spark: SparkSession) -> Iterator[None]:
+    """Lend a local session a partition per core; a stream keeps the settings of its start."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    lent = set_defaults(spark, cores if is_local(spark) else {})
     try:
         yield
     finally:

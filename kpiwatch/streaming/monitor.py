@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, EPOCH, MINUTE, QUARTER_HOUR, Span, from_micros, start_of
+from kpiwatch.clock import DAY, EPOCH, MINUTE, QUARTER_HOUR, Span, start_of
 from kpiwatch.domain import SERVICES
 from kpiwatch.functions import measures, timegrid
-from kpiwatch.functions.columns import union_all
+from kpiwatch.functions.columns import as_map, union_all
 from kpiwatch.operators.activity import bucketed
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides, latest
 from kpiwatch.operators.layout import Whole
@@ -21,8 +20,9 @@ from kpiwatch.plans.monitor import deliver_alerts
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.records import recorded
 from kpiwatch.sinks.snapshots import SnapshotTable
-from kpiwatch.sources.logs import Logs, both_logs
-from kpiwatch.streaming.job import StreamJob
+from kpiwatch.sources.logs import Logs
+from kpiwatch.streaming.frontier import ArrivalFrontier
+from kpiwatch.streaming.job import ClockedJob
 from kpiwatch.streaming.running import RunningFigures
 
 DEFAULT_WAIT = 2 * MINUTE
@@ -36,13 +36,14 @@ _VERDICT_SCHEMA = (
 )
 
 
-class MonitorStream(StreamJob):
+class MonitorStream(ClockedJob):
     """Checks the nine metrics every quarter hour from ``first_check``, through ``last_check``.
 
-    Each log must come in order of ``ingested_at``. A check sees the rows that arrived before it.
-    It is made once both logs have moved past it, and in ``follow`` at the latest when the clock is
-    ``wait`` past it, so a silent log holds nothing up. The job stores what each bucket gained
-    before each check, so neither batching nor one log running ahead can change a verdict.
+    A check sees the rows whose ``ingested_at`` lies before it, and is never made while a file with
+    such a row is unread. It is due once both logs have moved past it, and in ``follow`` at the
+    latest when the clock is ``wait`` past it, so a silent log holds nothing up. The job stores what
+    each bucket gained before each check, so neither the order of the files, nor batching, nor one
+    log running ahead can change a verdict.
 
     With ``fill_gaps`` an empty bucket counts as zero, which lets silence itself raise alerts.
     """
@@ -63,7 +64,8 @@ class MonitorStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         require_monitored(overrides or ())
-        self.logs, self.destination, self.settings = logs, destination, settings
+        self.frontier = ArrivalFrontier(spark, logs, SERVICES, f"{folder}/files")
+        self.destination, self.settings = destination, settings
         self.overrides, self.fill_gaps, self.wait = overrides, fill_gaps, wait
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
@@ -89,37 +91,34 @@ class MonitorStream(StreamJob):
             arrival="visible_at",
         )
 
-    def follow(self, clock: Iterable[datetime]) -> None:
-        """Run the job: at every tick of ``clock``, read what has arrived and make the due checks.
+    def stream(self) -> DataFrame:
+        return self.frontier.stream()
 
-        It ends with the ticks, or after ``last_check``.
-        """
-        for now in clock:
-            self.catch_up()
-            due = start_of(now - self.wait, QUARTER_HOUR)
-            self._check_through(due)
-            if self.last_check and due >= self.last_check:
-                return
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            self._figures.add(self._needed(batch), batch_id)
+        self.frontier.advance(batch)
 
-    def stream(self) -> DataFrame:
-        return both_logs(*map(self._arrivals, SERVICES))
+    def act(self, now: datetime | None) -> bool:
+        logs = [self.frontier.progress(service) for service in SERVICES]
+        passed = min(log.settled or EPOCH for log in logs)
+        due = start_of(now - self.wait, QUARTER_HOUR) if now else EPOCH
+        possible = min(due, *(log.unread or due for log in logs))
+        self._check_through(max(passed, possible))
+        return possible == due
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.add(batch, batch_id)
-        services = self._history(self._next_check()).groupBy("service")
-        awaited = services.agg(F.unix_micros(F.max("visible_at")).alias("check")).collect()
-        if len(awaited) == len(SERVICES):
-            self._check_through(from_micros(min(row["check"] for row in awaited)) - QUARTER_HOUR)
+    def is_finished(self) -> bool:
+        return self.last_check is not None and self._next_check() > self.last_check
 
     def read(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _arrivals(self, service: str) -> DataFrame:
+    def _needed(self, rows: DataFrame) -> DataFrame:
         """The rows that are still within the lookback of the first check to see them."""
-        log = self.logs.stream(self.spark, service, ["ingested_at"]).drop("source")
         visible_at = F.greatest(timegrid.bucket_end("ingested_at"), F.lit(self.first_check))
-        oldest = F.date_sub(timegrid.utc_date(visible_at), LOOKBACK_DAYS[service])
-        needed = log.where(timegrid.utc_date("time") >= oldest)
+        lookback = as_map({name: F.lit(days) for name, days in LOOKBACK_DAYS.items()})
+        oldest = F.date_sub(timegrid.utc_date(visible_at), lookback[F.col("service")])
+        needed = rows.where(timegrid.utc_date("time") >= oldest)
         return bucketed(needed).withColumn("visible_at", visible_at)
 
     def _next_check(self) -> datetime:
@@ -136,7 +135,7 @@ class MonitorStream(StreamJob):
 
         Verdicts are stored last. Until they are, a restart delivers the same record again.
         """
-        last = min(last, self.last_check or last)
+        last = start_of(min(last, self.last_check or last), QUARTER_HOUR)
         while (first := self._next_check()) <= last:
             checks = Span(first, min(first + DAY, last + QUARTER_HOUR))
             points = recorded(self._judge(checks), f"{self.folder}/checks/{first:%Y%m%dT%H%M}")

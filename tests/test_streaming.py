@@ -23,7 +23,6 @@ from kpiwatch.streaming.monitor import MonitorStream
 from kpiwatch.streaming.scores import SeriesScoreStream
 from tests import odd_tables
 from tests.helpers import (
-    Stopped,
     add_file,
     at,
     rows_of,
@@ -184,7 +183,7 @@ def test_restarted_monitor_delivers_the_check_as_first_made(
 ):
     logs, check = write_logs(tmp_path, *logs_with_surge()), LAST_BUCKET + QUARTER_HOUR
     job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, check)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Destination, "post", stop)
         job.follow([check + job.wait])
     write_logs(tmp_path, [view(LAST_BUCKET, 1)])
@@ -208,7 +207,7 @@ def test_series_forget_old_points_and_take_in_late_ones(spark, tmp_path):
     add_file(inbox, rows, METRIC_POINTS)
     job.catch_up()
     assert rows_of(job.read().where("metric = 'm'")) == [(*rows[-1], 16, 2)]
-    assert rows_of(job.history.read().where("metric = 'm'")) == rows[4:]
+    assert rows_of(job.kept_points().where("metric = 'm'")) == rows[4:]
 
 
 def test_long_series_in_a_stream_is_split_and_leaves_no_table(spark, tmp_path):
