@@ -52,14 +52,18 @@ def annotate(
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
-    def run(texts, *others):
+    def on_batch(texts, *others):
         parts = [
             _batch(compute(block, *(other[rows] for other in others)), layout).to_struct_array()
             for rows, block in text_blocks(texts, block_bytes)
         ]
         return pa.chunked_array(parts, pa.struct(layout)).combine_chunks()
 
-    result = F.arrow_udf(run, fields)(text_bytes(), *inputs)
+    def run(batches):
+        yield from (on_batch(*b) if isinstance(b, tuple) else on_batch(b) for b in batches)
+        _release_memory()
+
+    result = F.arrow_udf(run, fields, F.ArrowUDFType.SCALAR_ITER)(text_bytes(), *inputs)
     return docs.withColumns({name: result[name] for name in fields.names})
 
 
@@ -70,7 +74,12 @@ def map_batches(
     set_defaults(rows.sparkSession, _SETTINGS)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
-    return rows.mapInArrow(lambda batches: (_batch(c, layout) for c in compute(batches)), fields)
+
+    def run(batches):
+        yield from (_batch(columns, layout) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, fields)
 
 
 def map_texts(
@@ -123,3 +132,9 @@ def map_groups(
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], layout)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, as a worker outlives its task and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
