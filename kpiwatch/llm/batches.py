@@ -6,20 +6,18 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kpiwatch.llm import ragged
+from kpiwatch.llm.chunks import BLOCK_BYTES, text_blocks
 from kpiwatch.llm.texts import TextBlock
 from kpiwatch.runtime import set_defaults, shuffle_partitions
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-# Arrays derived from this much text still fit in a core's cache.
-BLOCK_BYTES = 256 * 1024
 _GROUP_BLOCK_BYTES = 2 * 1024 * 1024
 # Spark's own bound on a batch suits narrow rows; whole documents need a tighter one.
 _SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -30,13 +28,6 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, TextBlock]]:
-    """Blocks of about ``limit`` bytes, each with its rows. A longer text is a block of its own."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    for rows in ragged.bounded_slices(ragged.offsets_of(sizes + 1), limit):
-        yield rows, TextBlock.of(texts[rows])
-
-
 def annotate(
     docs: DataFrame,
     schema: str,
@@ -59,11 +50,11 @@ def annotate(
         ]
         return pa.chunked_array(parts, pa.struct(layout)).combine_chunks()
 
-    def run(batches):
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         yield from (on_batch(*b) if isinstance(b, tuple) else on_batch(b) for b in batches)
         _release_memory()
 
-    result = F.arrow_udf(run, fields, F.ArrowUDFType.SCALAR_ITER)(text_bytes(), *inputs)
+    result = F.arrow_udf(run, fields)(text_bytes(), *inputs)
     return docs.withColumns({name: result[name] for name in fields.names})
 
 

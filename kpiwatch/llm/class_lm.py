@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import ragged
-from kpiwatch.llm.batches import Columns, annotate, map_batches, text_blocks, text_bytes
+from kpiwatch.llm.batches import Columns, annotate, map_batches, text_bytes
+from kpiwatch.llm.chunks import text_blocks
 from kpiwatch.llm.hashing import mix
 from kpiwatch.llm.texts import TextBlock, is_space
 from kpiwatch.llm.word_classes import class_bigrams, exchange_clustering

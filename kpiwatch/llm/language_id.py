@@ -70,7 +70,7 @@ def fit_language_model(
     Rows without a language or without a letter teach nothing.
     """
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
-    sample, labels = collect_sample(labelled, bound, balanced=True)
+    sample, labels, _ = collect_sample(labelled, bound, balanced=True)
     texts = TextBlock.of(sample).strings()
     usable = [i for i, text in enumerate(texts) if _has_letter(text)]
     if not usable:

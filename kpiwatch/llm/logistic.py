@@ -42,6 +42,12 @@ def fit_calibrated(
     return slope * mean_weights, bias
 
 
+def sampling_offset(labels: np.ndarray, weights: np.ndarray) -> float:
+    """What to add to log-odds that were fitted on a sample without its ``weights`` by label."""
+    ones, zeros = weights[labels == 1], weights[labels == 0]
+    return float(np.log(ones.mean() / zeros.mean())) if len(ones) and len(zeros) else 0.0
+
+
 def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and bias that turn margins into log-odds (Platt, 1999).
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import ragged
-from kpiwatch.llm.batches import annotate, text_blocks
+from kpiwatch.llm.batches import annotate
 from kpiwatch.llm.boosting import Boosting, Forest, fit_forest
+from kpiwatch.llm.chunks import text_blocks
+from kpiwatch.llm.logistic import sampling_offset
 from kpiwatch.llm.sampling import SampleBound, collect_sample
 from kpiwatch.llm.texts import TextBlock
 
@@ -39,10 +42,11 @@ def fit_quality_forest(
 
     Other labels are ignored. Without any label, every text scores 0.5.
     """
-    texts, labels = collect_sample(labelled.where(F.col("label").isin(0, 1)), bound)
+    texts, labels, shares = collect_sample(labelled.where(F.col("label").isin(0, 1)), bound)
     blocks = [block for _, block in text_blocks(texts)] or [TextBlock.of(pa.array([""]))]
     table = np.concatenate([_table(block) for block in blocks])[: len(labels)]
-    return fit_forest(table, labels.astype(float), boosting)
+    forest = fit_forest(table, labels.astype(float), boosting)
+    return replace(forest, bias=forest.bias + sampling_offset(labels, shares))
 
 
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import ragged
-from kpiwatch.llm.batches import Columns, annotate, text_blocks
+from kpiwatch.llm.batches import Columns, annotate
+from kpiwatch.llm.chunks import text_blocks
 from kpiwatch.llm.hashing import mix, sliding_view
-from kpiwatch.llm.logistic import SparseRow, fit_calibrated, sigmoid
+from kpiwatch.llm.logistic import SparseRow, fit_calibrated, sampling_offset, sigmoid
 from kpiwatch.llm.sampling import SampleBound, collect_sample
 from kpiwatch.llm.texts import Spans, TextBlock
 
@@ -62,10 +63,10 @@ def fit_ngram_model(labelled: DataFrame, bound: SampleBound = SampleBound()) ->
     Other labels are ignored. Without both kinds, every text gets the smoothed share of good ones,
     which is 0.5 if there are no labels at all.
     """
-    texts, labels = collect_sample(labelled.where(F.col("label").isin(0, 1)), bound)
+    texts, labels, shares = collect_sample(labelled.where(F.col("label").isin(0, 1)), bound)
     rows = [row for _, block in text_blocks(texts) for row in _feature_rows(block)]
     weights, bias = fit_calibrated(rows, labels, 1 << _HASH_BITS)
-    return NgramModel(weights.astype(np.float32), bias)
+    return NgramModel(weights.astype(np.float32), bias + sampling_offset(labels, shares))
 
 
 def apply_quality_rules(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from kpiwatch.llm.batches import text_bytes
 from kpiwatch.runtime import staged
 
 _DRAWS = 2**48
+# This much of every sample is dealt equally to the labels, so that a rare one cannot be missed.
+_EQUAL_PART = 0.1
 
 
 @dataclass(frozen=True)
@@ -25,21 +28,28 @@ class SampleBound:
     labels: int = 256
 
 
-def collect_sample(
-    labelled: DataFrame, bound: SampleBound, *, balanced: bool = False
-) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of rows drawn by a hash of id and text, in the order of that hash.
+class Sample(NamedTuple):
+    """With its ``weights``, which average 1, each label has the share that it has in the table."""
 
-    Labels keep their shares of the table, or get equal ones if ``balanced``. Rows whose ``label``
-    is null take no part. Texts are taken whole or not at all.
+    texts: pa.Array
+    labels: np.ndarray
+    weights: np.ndarray
+
+
+def collect_sample(labelled: DataFrame, bound: SampleBound, *, balanced: bool = False) -> Sample:
+    """Rows drawn by a hash of id and text, in the order of that hash.
+
+    Labels roughly keep their shares of the table, though even the rarest gets some room; if
+    ``balanced``, all get the same. Rows whose ``label`` is null take no part. Texts are taken whole
+    or not at all.
     """
     labelled = labelled.where(F.col("label").isNotNull())
     commonest = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
     counts = dict(commonest.limit(bound.labels).collect())
     if not counts:
-        return pa.array([], pa.binary()), np.array([])
-    total = sum(counts.values())
-    shares = {label: 1 / len(counts) if balanced else n / total for label, n in counts.items()}
+        return Sample(pa.array([], pa.binary()), np.array([]), np.array([]))
+    total, equal = sum(counts.values()), 1 if balanced else _EQUAL_PART
+    shares = {label: equal / len(counts) + (1 - equal) * n / total for label, n in counts.items()}
     # Four standard deviations more are drawn than wanted, so that a share is hardly ever short.
     cutoffs = {
         label: math.ceil(_DRAWS * min(1, (math.sqrt(share * bound.rows) + 2) ** 2 / counts[label]))
@@ -55,7 +65,14 @@ def collect_sample(
         cutoffs |= _first_draws_beyond(bound, drawn, shares)
         sample = drawn.where(F.col("draw") < _by_label(cutoffs)).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    labels = sample["label"].to_numpy()
+    return Sample(sample["text"].combine_chunks(), labels, _weights(labels, counts))
+
+
+def _weights(labels: np.ndarray, counts: dict) -> np.ndarray:
+    kinds, places, drawn = np.unique(labels, return_inverse=True, return_counts=True)
+    in_table = np.array([counts[kind] for kind in kinds])
+    return (in_table / drawn * len(labels) / max(in_table.sum(), 1))[places]
 
 
 def _first_draws_beyond(bound: SampleBound, drawn: DataFrame, shares: dict) -> dict:

@@ -19,6 +19,12 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | (data - np.uint8(9) <= 4)
 
 
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is an ASCII letter or digit, or part of a character beyond ASCII."""
+    letters = (data | 32) - np.uint8(ord("a")) < 26
+    return letters | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+
+
 def valid_strings(texts: pa.Array) -> pa.Array:
     """Binaries as strings, with U+FFFD for any bytes that are not UTF-8."""
     try:
@@ -127,7 +133,11 @@ class TextBlock:
 
     def words(self) -> Spans:
         """The maximal runs of bytes that are not white space."""
-        edges = np.flatnonzero(np.diff(is_space(self.data), prepend=True))
+        return self.runs(~is_space(self.data))
+
+    def runs(self, chosen: np.ndarray) -> Spans:
+        """The maximal runs of the bytes that a mask chooses, which must leave out line breaks."""
+        edges = np.flatnonzero(np.diff(chosen, prepend=False))
         return self._spans(edges[0::2].copy(), edges[1::2].copy())
 
     def lines_with(self, words: Spans) -> Spans:

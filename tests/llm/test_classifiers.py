@@ -53,13 +53,26 @@ def in_three_languages(seed):
 
 
 def test_sample_keeps_to_its_bounds_and_is_repeatable(training):
-    texts, labels = collect_sample(training, SampleBound(rows=40), balanced=True)
+    texts, labels, _ = collect_sample(training, SampleBound(rows=40), balanced=True)
     assert np.bincount(labels).tolist() == [20, 20]
     assert collect_sample(training.repartition(5), SampleBound(rows=40), balanced=True)[0] == texts
-    texts, _ = collect_sample(training, SampleBound(text_bytes=20_000))
+    texts = collect_sample(training, SampleBound(text_bytes=20_000)).texts
     assert 15_000 < sum(map(len, texts.to_pylist())) <= 20_000
 
 
+def test_rare_label_survives_sampling_and_keeps_its_share_by_weight(spark):
+    chance = random.Random(4)
+    rows = [(n, junk(chance, 30), 0) for n in range(20)]
+    rows += [(n, prose(chance, 30), 1) for n in range(20, 20_000)]
+    labelled, bound = documents(spark, rows, "label"), SampleBound(rows=400)
+    sample = collect_sample(labelled, bound)
+    assert np.sum(sample.labels == 0) == 20 and len(sample.labels) <= bound.rows
+    assert np.average(sample.labels == 0, weights=sample.weights) == pytest.approx(0.001)
+    unseen = documents(spark, labelled_texts(5, 40), "label")
+    verdicts = apply_quality_rules(unseen, fit_ngram_model(labelled, bound))
+    assert set(rows_of(verdicts, "label", "kept")) == {(0, False), (1, True)}
+
+
 def test_counts_equal_brute_force_on_odd_texts_and_at_both_limits(spark, ngram_model):
     words = [f"w{n}" for n in range(100)]
     at_limits = [words[:19], words[:20], words[:85] + words[:15], words[:83] + words[:15]]
