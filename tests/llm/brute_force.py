@@ -1,5 +1,6 @@
 """What the operators must return, computed in the plainest way."""
 
+import heapq
 import itertools
 import math
 import re
@@ -97,3 +98,67 @@ def unigram_scores(training_texts, texts):
     for text in texts:
         found = [counts[token] for token in [*lower_words(text), None]]
         yield len(found), sum(map(bool, found)), sum(math.log10((c + 0.5) / total) for c in found)
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ".join(lower_words(text)))
+
+
+def ranked_documents(items, rows, k, k1=8, b=75):
+    """For each item its id with the rank, id and score of its best documents."""
+    docs = [(doc_id, Counter(terms(text))) for doc_id, text in rows if terms(text)]
+    holders = Counter(term for _, counts in docs for term in counts)
+    size, total = len(docs), sum(counts.total() for _, counts in docs)
+
+    def gain(term, counts):
+        weight = math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+        norm = 100 - b + b * counts.total() * size // total
+        return weight * (10**9 * counts[term] // (1000 * counts[term] + k1 * norm))
+
+    for item_id, text in items:
+        asked = terms(text)
+        scores = [(-sum(gain(t, own) for t in asked if t in own), doc_id) for doc_id, own in docs]
+        for rank, (score, doc_id) in enumerate(sorted(scores)[:k], start=1):
+            if score:
+                yield item_id, rank, doc_id, -score
+
+
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for letter in one:
+        above, row = row, [row[0] + 1]
+        for place, rival in enumerate(other):
+            row.append(min(above[place] + (letter != rival), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def turn_faults(turns):
+    """The first fault of each role and text, or None."""
+    for place, (role, text) in enumerate(turns):
+        found = {
+            "blank": not words(text),
+            "duplicate": (role, text) in turns[:place],
+            "truncated": not "".join(words(text)).endswith((".", "!", "?")),
+        }
+        yield next((fault for fault in found if found[fault]), None)
+
+
+def cheapest_repair(turns):
+    """Cost, audit and repaired turns, by trying all edit scripts from the cheapest on."""
+    faults, queue = list(turn_faults(turns)), [(0, "", (), 0)]
+    while True:
+        cost, audit, made, used = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in made)
+        if used == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(made)
+        if not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        edits = [(3, "I", [(new, "")], 0) for new in ("user", "assistant")]
+        if used < len(turns):
+            edits.append((4, "D", [], 1))
+        if used < len(turns) and faults[used] in (None, "truncated"):
+            more = 3 * bool(faults[used])
+            edits.append((more, "K", [turns[used]], 1))
+            edits += [(3 + more, "R", [(new, turns[used][1])], 1) for new in ("user", "assistant")]
+        for price, letter, added, taken in edits:
+            heapq.heappush(queue, (cost + price, audit + letter, (*made, *added), used + taken))
