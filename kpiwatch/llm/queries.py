@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kpiwatch.llm.byte_bpe import Vocabulary, encode_texts
 from kpiwatch.llm.class_lm import fit_class_model, score_texts
 from kpiwatch.llm.language_id import fit_language_model, identify_language
+from kpiwatch.llm.lexical_search import rank_documents
 from kpiwatch.llm.near_duplicates import near_duplicate_groups
 from kpiwatch.llm.neighbours import nearest_neighbours
 from kpiwatch.llm.packing import pack
@@ -22,10 +23,13 @@ from kpiwatch.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from kpiwatch.llm.substring_dedup import remove_repeated_passages
 from kpiwatch.llm.suffix_dedup import remove_repeated_bytes
 from kpiwatch.llm.tokenizing import token_pieces
+from kpiwatch.llm.toxicity import fit_toxicity_model, score_toxicity
+from kpiwatch.runtime import broadcast_if_small
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 GOOD_QUALITY_SCORE = 0.7
+TOXIC_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,6 +137,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir))
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return rank_documents(read_table(spark, data_dir, "benchmark"), _texts(spark, data_dir), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a held-out quarter."""
+    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labelled = docs.where("not held_out").join(broadcast_if_small(labels.distinct()), "doc_id")
+    model = fit_toxicity_model(labelled)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
