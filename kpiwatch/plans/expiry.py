@@ -46,11 +46,23 @@ class LogExpiry:
         return expired
 
     def daily_figures(self) -> DataFrame:
-        """The figures of every day, ``archived`` or not, and the ``raw_rows`` that it still has."""
-        archived = self.archive.read()
-        raw = _daily_figures(self.store.read()).join(archived, _DAY, "left_anti")
-        archived = archived.withColumns({"raw_rows": F.lit(0), "archived": F.lit(True)})
-        return raw.withColumn("archived", F.lit(False)).unionByName(archived)
+        """The figures of every day, ``archived`` or not, and its ``raw_rows`` in the store.
+
+        An archived day that still has raw rows shows a cleanup that was stopped midway.
+        """
+        archived, raw = self.archive.read(), _daily_figures(self.store.read())
+        left = archived.join(raw.select(*_DAY, "raw_rows"), _DAY, "left").fillna(0, "raw_rows")
+        current = raw.join(archived, _DAY, "left_anti").withColumn("archived", F.lit(False))
+        return current.unionByName(left.withColumn("archived", F.lit(True)))
+
+    def removable_files(self) -> DataFrame:
+        """``service, event_date, path, bytes`` of the files that only retention rules still hold.
+
+        Their days are archived and have left the store, so no job reads them any more.
+        """
+        in_use = self.store.read().select(*_DAY).distinct()
+        retired = self.archive.read().select(*_DAY).join(in_use, _DAY, "left_anti")
+        return self.store.files().join(retired, ["service", "event_date"], "left_semi")
 
 
 def _daily_figures(rows: DataFrame) -> DataFrame:

@@ -61,6 +61,13 @@ class LogStore:
         """All stored rows."""
         return self.spark.table(self.name)
 
+    def files(self) -> DataFrame:
+        """``service, event_date, path, bytes`` of the files in the folder, detached ones too."""
+        facts = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": self.name})
+        folder = facts.where("col_name = 'Location'").first()["data_type"]
+        listed = self.spark.read.load(folder, "binaryFile", pathGlobFilter="*.parquet")
+        return listed.select(*_PARTITION, "path", F.col("length").alias("bytes"))
+
     def logs(self) -> Logs:
         """The stored logs as sources for any job."""
 

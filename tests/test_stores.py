@@ -67,6 +67,8 @@ def test_stopped_cleanup_is_finished_by_its_retry(spark, logs, tmp_path, monkeyp
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(LogStore, "detach_day", lambda *args: stop(detach(*args)))
         expiry.clean_up(CLOCK, keep_days)
+    assert rows_of(expiry.daily_figures().where("archived"), "raw_rows") == [(0,), (1,), (3,)]
+    assert rows_of(expiry.removable_files(), "service", F.day("event_date")) == [(FEED, 2)]
 
     assert expiry.clean_up(CLOCK, keep_days) == [(FEED, JAN_8), (MESSAGES, JAN_7)]
     assert rows_of(expiry.daily_figures().drop("archived", "raw_rows")) == before
