@@ -7,6 +7,7 @@ in double precision. The result is exact for any number of series.
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from kpiwatch.operators.components import connected_components, join_classes
 from kpiwatch.operators.tiling import TILE_SIZE, TilePair, each_tile_pair
 from kpiwatch.runtime import broadcast_if_small, materialize, staged
 
+_PAIRS_AT_ONCE = 50_000
+
 
 def residual_vectors(decomposed: DataFrame, span: Span) -> DataFrame:
     """``metric, vector`` for each series that has varying residuals all through ``span``."""
@@ -39,11 +42,15 @@ def residual_vectors(decomposed: DataFrame, span: Span) -> DataFrame:
 def correlated_pairs(
     vectors: DataFrame, threshold: float = 0.8, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """``metric_a < metric_b`` and their Pearson ``correlation``, where it reaches ``threshold``."""
+    """``metric_a < metric_b`` and their Pearson ``correlation``, where it reaches ``threshold``.
+
+    Pairs leave a task as they are found, so its memory stays bounded even if all series agree.
+    """
 
-    def list_pairs(tiles: TilePair) -> dict:
-        one, other, _ = map(np.concatenate, zip(*tiles.screen(threshold)))
-        return {"one": tiles.names[one], "other": tiles.names[other]}
+    def list_pairs(tiles: TilePair) -> Iterator[dict]:
+        for one, other, _ in tiles.screen(threshold):
+            for some in np.array_split(np.arange(len(one)), 1 + len(one) // _PAIRS_AT_ONCE):
+                yield {"one": tiles.names[one[some]], "other": tiles.names[other[some]]}
 
     units = _units(vectors)
     screened = each_tile_pair(units, list_pairs, "one string, other string", tile_size)
@@ -61,7 +68,7 @@ def correlated_groups(
     threshold to call are looked at again.
     """
 
-    def span_groups(tiles: TilePair) -> dict:
+    def span_groups(tiles: TilePair) -> Iterator[dict]:
         rows = np.arange(len(tiles.names))
         roots, close_calls = rows, []
         for one, other, product in tiles.screen(threshold):
@@ -70,7 +77,7 @@ def correlated_groups(
             close_calls.append([one[~certain], other[~certain]])
         linked = rows[roots != rows]
         one, other = tiles.names[np.hstack([[linked, roots[linked]], *close_calls])]
-        return {"one": one, "other": other, "certain": np.arange(len(one)) < len(linked)}
+        yield {"one": one, "other": other, "certain": np.arange(len(one)) < len(linked)}
 
     units, schema = _units(vectors), "one string, other string, certain boolean"
     with staged(each_tile_pair(units, span_groups, schema, tile_size), units.sparkSession) as found:

@@ -9,7 +9,7 @@ leave it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,9 +50,12 @@ class TilePair:
 
 
 def each_tile_pair(
-    units: DataFrame, compute: Callable[[TilePair], dict], schema: str, tile_size: int = TILE_SIZE
+    units: DataFrame,
+    compute: Callable[[TilePair], Iterable[dict]],
+    schema: str,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """The rows that ``compute`` returns for each task. Any two vectors meet in exactly one.
+    """The rows that ``compute`` yields for each task. Any two vectors meet in exactly one.
 
     ``units`` holds ``metric`` and its ``unit`` vector, and is read twice.
     """
@@ -61,10 +64,12 @@ def each_tile_pair(
         packed = np.stack(tile["unit"].to_numpy()).astype(np.float32).tobytes()
         return {"names": [tile["metric"].tolist()], "units": [packed]}
 
-    def unpack(task: pd.DataFrame) -> dict:
+    def unpack(tiles: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = pd.concat(tiles)
         names = np.concatenate(task["names"].tolist())
         vectors = np.frombuffer(b"".join(task["units"]), np.float32).reshape(len(names), -1)
-        return compute(TilePair(names, vectors, len(names) - len(task["names"].iat[-1])))
+        pair = TilePair(names, vectors, len(names) - len(task["names"].iat[-1]))
+        yield from map(pd.DataFrame, compute(pair))
 
     count = max(1, math.ceil(units.count() / tile_size))
     dealt = units.withColumn("tile", F.pmod(F.xxhash64("metric"), F.lit(count)))
@@ -74,4 +79,4 @@ def each_tile_pair(
         .withColumn("task", F.least("tile", "partner") * count + F.greatest("tile", "partner"))
         .repartition(count * (count + 1) // 2, "task")
     )
-    return per_group(tasks, ["task"], unpack, schema).drop("task")
+    return tasks.groupBy("task").applyInPandas(unpack, schema)
