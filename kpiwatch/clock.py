@@ -1,7 +1,8 @@
 """A run's clock and the time spans that follow from it.
 
 Jobs never read the wall clock. They are handed the moment they stand for, so a retry or a backfill
-computes what the scheduled run would have. Days and quarter hours are those of UTC.
+computes what the scheduled run would have. Days are those of UTC unless a ``zone`` is given.
+Moments are always instants, and come back in UTC.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
-from time import sleep
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+UTC_ZONE = "UTC"
 
 
 def micros(length: timedelta) -> int:
@@ -42,16 +44,33 @@ def start_of(moment: datetime, step: timedelta) -> datetime:
     return EPOCH + (as_utc(moment) - EPOCH) // step * step
 
 
-def ticks(pause: timedelta) -> Iterator[datetime]:
-    """The present moment, again and again with a pause in between: the clock of a running job."""
+def wall_clock() -> Iterator[datetime]:
+    """The present moment, each time that it is asked for: the clock of a running job."""
     while True:
         yield datetime.now(UTC)
-        sleep(pause.total_seconds())
 
 
-def yesterday(clock: datetime) -> date:
+def zone_named(zone: str) -> ZoneInfo:
+    """The time zone with this name, or a ``ValueError`` that says what a name looks like."""
+    try:
+        return ZoneInfo(zone)
+    except (KeyError, ValueError, OSError):
+        raise ValueError(f"unknown time zone '{zone}'; use a name like Europe/Oslo") from None
+
+
+def date_of(moment: datetime, zone: str = UTC_ZONE) -> date:
+    """The date that a calendar in ``zone`` shows at ``moment``."""
+    return as_utc(moment).astimezone(zone_named(zone)).date()
+
+
+def first_instant(day: date, zone: str = UTC_ZONE) -> datetime:
+    """When a day begins: at midnight, or just after it if the clocks skip that."""
+    return as_utc(datetime.combine(day, time(), zone_named(zone)))
+
+
+def yesterday(clock: datetime, zone: str = UTC_ZONE) -> date:
     """The last complete day."""
-    return (as_utc(clock) - DAY).date()
+    return date_of(clock, zone) - DAY
 
 
 @dataclass(frozen=True)
@@ -62,30 +81,29 @@ class Span:
     end: datetime
 
     @classmethod
-    def complete_days(cls, clock: datetime, days: int) -> Span:
-        """The ``days`` whole days before the clock's date."""
-        today = start_of(clock, DAY)
-        return cls(today - days * DAY, today)
+    def complete_days(cls, clock: datetime, days: int, zone: str = UTC_ZONE) -> Span:
+        """The ``days`` whole days before the clock's date, however long each of them is."""
+        today = date_of(clock, zone)
+        return cls(first_instant(today - days * DAY, zone), first_instant(today, zone))
 
     @classmethod
-    def lookback(cls, clock: datetime, days: int) -> Span:
+    def lookback(cls, clock: datetime, days: int, zone: str = UTC_ZONE) -> Span:
         """From midnight ``days`` days ago through the last quarter hour that has closed."""
-        return cls(start_of(clock, DAY) - days * DAY, start_of(clock, QUARTER_HOUR))
+        return cls(cls.complete_days(clock, days, zone).start, start_of(clock, QUARTER_HOUR))
 
     @classmethod
     def of_day(cls, day: date) -> Span:
-        """One whole day."""
-        midnight = datetime.combine(day, time(), UTC)
-        return cls(midnight, midnight + DAY)
+        """One whole day of UTC."""
+        return cls(first_instant(day), first_instant(day + DAY))
 
     @property
     def first_day(self) -> date:
-        """Date of the first instant."""
+        """Date of the first instant in UTC, by which stored tables are laid out."""
         return as_utc(self.start).date()
 
     @property
     def last_day(self) -> date:
-        """Date of the last instant."""
+        """Date of the last instant in UTC."""
         return (as_utc(self.end) - timedelta.resolution).date()
 
     def holds(self, column: str = "time") -> Column:

@@ -1,7 +1,7 @@
-"""UTC buckets, dates and times of day.
+"""Buckets, dates and times of day, in UTC unless a ``zone`` is named.
 
 Everything is integer arithmetic on microseconds since 1970, so no result depends on the session's
-time zone or on daylight saving.
+time zone. Buckets are instants in any zone: a clock change neither skips nor repeats one.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, micros
+from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, UTC_ZONE, micros
 from kpiwatch.functions.columns import ColumnOrName, as_column
 
 
@@ -55,9 +55,21 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(bucket_number(time, DAY).cast("int"))
 
 
-def midnight(day: ColumnOrName) -> Column:
+def local_date(time: ColumnOrName, zone: str) -> Column:
+    """The date that a calendar in ``zone`` shows at ``time``."""
+    return utc_date(_wall_time(time, zone))
+
+
+def midnight(day: ColumnOrName, zone: str = UTC_ZONE) -> Column:
     """First instant of a date."""
-    return numbered_bucket(F.unix_date(day), DAY)
+    on_the_wall = numbered_bucket(F.unix_date(day), DAY)
+    return on_the_wall if zone == UTC_ZONE else F.to_utc_timestamp(on_the_wall, zone)
+
+
+def quarters_in_day(day: ColumnOrName, zone: str) -> Column:
+    """96, or on the day of a clock change usually 92 or 100."""
+    edges = midnight(day, zone), midnight(F.date_add(day, 1), zone)
+    return elapsed(*edges, QUARTER_HOUR).cast("int")
 
 
 def hour_of_day(time: ColumnOrName) -> Column:
@@ -65,9 +77,9 @@ def hour_of_day(time: ColumnOrName) -> Column:
     return (offset_in(time, DAY) / micros(HOUR)).cast("int")
 
 
-def minute_of_day(time: ColumnOrName) -> Column:
+def minute_of_day(time: ColumnOrName, zone: str = UTC_ZONE) -> Column:
     """0 to 1439: the time-of-day slot by which seasons are learned."""
-    return (offset_in(time, DAY) / micros(MINUTE)).cast("int")
+    return (offset_in(_wall_time(time, zone), DAY) / micros(MINUTE)).cast("int")
 
 
 def slot_label(minute: ColumnOrName) -> Column:
@@ -75,3 +87,8 @@ def slot_label(minute: ColumnOrName) -> Column:
     minute = as_column(minute)
     parts = ((minute / 60).cast("int"), minute % 60)
     return F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in parts])
+
+
+def _wall_time(time: ColumnOrName, zone: str) -> Column:
+    """The instant at which a clock in UTC shows what one in ``zone`` shows at ``time``."""
+    return as_column(time) if zone == UTC_ZONE else F.from_utc_timestamp(time, zone)

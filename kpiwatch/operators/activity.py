@@ -11,12 +11,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import Span
+from kpiwatch.clock import UTC_ZONE, Span
 from kpiwatch.domain import KNOWN_SEGMENTS, SERVICES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import as_map, named
 from kpiwatch.functions.numeric import change_pct
-from kpiwatch.functions.timegrid import bucket_start, minute_of_day, slot_label, utc_date
+from kpiwatch.functions.timegrid import (
+    bucket_start,
+    local_date,
+    minute_of_day,
+    slot_label,
+    utc_date,
+)
 
 SEGMENT = ("event_date", "source", "os")
 
@@ -29,9 +35,9 @@ def identified(log: DataFrame) -> DataFrame:
     return log.where(F.col("user_id").isNotNull())
 
 
-def dated(log: DataFrame) -> DataFrame:
-    """The rows that have a time, with its day as ``event_date``."""
-    return log.where(F.col("time").isNotNull()).withColumn("event_date", utc_date("time"))
+def dated(log: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    """The rows that have a time, with its day in ``zone`` as ``event_date``."""
+    return log.where(F.col("time").isNotNull()).withColumn("event_date", local_date("time", zone))
 
 
 def bucketed(log: DataFrame) -> DataFrame:
@@ -39,17 +45,17 @@ def bucketed(log: DataFrame) -> DataFrame:
     return log.where(F.col("time").isNotNull()).withColumn("ts", bucket_start("time"))
 
 
-def feed_daily(feed: DataFrame) -> DataFrame:
+def feed_daily(feed: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """``event_date, dau, likes, views, ctr`` for each day with rows."""
     figures = {"dau": measures.distinct_users()} | measures.reactions()
-    days = dated(feed).groupBy("event_date").agg(*named(figures))
+    days = dated(feed, zone).groupBy("event_date").agg(*named(figures))
     return days.withColumn("ctr", measures.click_through())
 
 
-def message_daily(messages: DataFrame) -> DataFrame:
+def message_daily(messages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """``event_date, dau, messages_sent`` for each day with rows."""
     figures = {"dau": measures.distinct_users(), "messages_sent": measures.user_actions()}
-    return dated(messages).groupBy("event_date").agg(*named(figures))
+    return dated(messages, zone).groupBy("event_date").agg(*named(figures))
 
 
 def day_over_day(daily: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
@@ -66,15 +72,15 @@ def day_over_day(daily: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     )
 
 
-def segments(log: DataFrame, *keys: str) -> DataFrame:
+def segments(log: DataFrame, *keys: str, zone: str = UTC_ZONE) -> DataFrame:
     """``actions`` and ``dau`` per day, source, system and any further ``keys``.
 
     Null and unknown values form segments of their own.
     """
-    return dated(log).groupBy(*keys, *SEGMENT).agg(*named(_segment_figures()))
+    return dated(log, zone).groupBy(*keys, *SEGMENT).agg(*named(_segment_figures()))
 
 
-def days_and_segments(events: DataFrame) -> DataFrame:
+def days_and_segments(events: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Everything that the morning report needs, from one pass over both logs.
 
     Rows with ``whole_day`` set hold the figures of a service's day; the others are its segments.
@@ -82,7 +88,7 @@ def days_and_segments(events: DataFrame) -> DataFrame:
     """
     day, segment = ["service", "event_date"], ["service", *SEGMENT]
     counts = {"actions": measures.user_actions()} | measures.reactions()
-    per_user = dated(events).groupBy(*segment, "user_id").agg(*named(counts))
+    per_user = dated(events, zone).groupBy(*segment, "user_id").agg(*named(counts))
     figures = {"whole_day": F.grouping("os") == 1, "dau": measures.distinct_users()}
     figures |= {name: F.sum(name) for name in counts}
     return per_user.groupingSets([day, segment], *segment).agg(*named(figures))

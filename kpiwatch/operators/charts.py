@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiwatch.clock import UTC_ZONE
 from kpiwatch.domain import APP, FEED, MESSAGES
 from kpiwatch.functions.timegrid import midnight
 
@@ -87,18 +88,18 @@ def line_points(
     return rows.select("*", subject.alias("subject"), x.alias("x"), F.inline(F.array(*points)))
 
 
-def report_points(daily: DataFrame, service: str) -> DataFrame:
-    """The line charts of a service's daily figures."""
-    return line_points(daily, REPORT_CHARTS[service], F.lit(service), midnight("event_date"))
+def report_points(daily: DataFrame, service: str, zone: str = UTC_ZONE) -> DataFrame:
+    """The line charts of a service's daily figures. A day's ``x`` is its first instant."""
+    return line_points(daily, REPORT_CHARTS[service], F.lit(service), midnight("event_date", zone))
 
 
-def stacked_points(share_charts: DataFrame) -> DataFrame:
+def stacked_points(share_charts: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
     """Share charts in the same form, each layer a series with its lower and upper edge."""
     return share_charts.select(
         F.lit(APP).alias("subject"),
         "chart",
         F.col("layer").alias("series"),
-        midnight("event_date").alias("x"),
+        midnight("event_date", zone).alias("x"),
         F.col("share").alias("y"),
         "y_low",
         "y_high",

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kpiwatch.clock import UTC_ZONE
 from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.numeric import add_up, outside
 from kpiwatch.functions.timegrid import minute_of_day, slot_label
@@ -109,9 +110,14 @@ def seasonal_profile(
     )
 
 
-def remove_season(trended: DataFrame, layout: Layout = PER_METRIC) -> DataFrame:
-    """Add ``seasonal``, ``expected`` and ``residual`` to points that have their trend."""
-    slotted = trended.withColumn("slot", minute_of_day("ts"))
+def remove_season(
+    trended: DataFrame, layout: Layout = PER_METRIC, zone: str = UTC_ZONE
+) -> DataFrame:
+    """Add ``seasonal``, ``expected`` and ``residual`` to points that have their trend.
+
+    The season follows the time of day in ``zone``, as people's habits do when clocks change.
+    """
+    slotted = trended.withColumn("slot", minute_of_day("ts", zone))
     seasonal = layout.within("slot").totals(slotted, {"seasonal": F.avg("detrended")})
     return seasonal.drop("slot").withColumns(
         {
@@ -122,10 +128,13 @@ def remove_season(trended: DataFrame, layout: Layout = PER_METRIC) -> DataFrame:
 
 
 def decompose(
-    points: DataFrame, settings: DetectorSettings = DEFAULTS, layout: Layout = PER_METRIC
+    points: DataFrame,
+    settings: DetectorSettings = DEFAULTS,
+    layout: Layout = PER_METRIC,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Split every value into ``trend + seasonal + residual``."""
-    return remove_season(rolling_trend(points, settings, layout), layout)
+    return remove_season(rolling_trend(points, settings, layout), layout, zone)
 
 
 def sigma_limits(sigma_k: float | Column) -> tuple[Column, Column]:
@@ -177,10 +186,13 @@ def apply_limits(
 
 
 def judge(
-    points: DataFrame, settings: DetectorSettings = DEFAULTS, layout: Layout = PER_METRIC
+    points: DataFrame,
+    settings: DetectorSettings = DEFAULTS,
+    layout: Layout = PER_METRIC,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """Decompose and score every point. Spark computes only the columns that are selected later."""
-    decomposed = decompose(points, settings, layout)
+    decomposed = decompose(points, settings, layout, zone)
     return apply_limits(decomposed, settings.sigma_k, settings.iqr_k, layout)
 
 
@@ -194,12 +206,15 @@ def recent_points(
     settings: DetectorSettings = DEFAULTS,
     overrides: Overrides | None = None,
     layout: Layout = PER_METRIC,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """The judged points that each metric's charts would show, under its own settings if any."""
     overrides, metric = overrides or {}, F.col("metric")
     groups = [(points.where(~metric.isin(*overrides)), settings)]
     groups += [(points.where(metric == name), own) for name, own in overrides.items()]
-    return union_all(latest(judge(rows, own, layout), own.chart_points) for rows, own in groups)
+    return union_all(
+        latest(judge(rows, own, layout, zone), own.chart_points) for rows, own in groups
+    )
 
 
 def fence_summary(

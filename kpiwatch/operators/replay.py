@@ -11,11 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import HOUR
+from kpiwatch.clock import HOUR, UTC_ZONE
 from kpiwatch.domain import SERVICES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import as_map, named
-from kpiwatch.functions.timegrid import bucket_number, bucket_start, numbered_bucket, utc_date
+from kpiwatch.functions.timegrid import (
+    bucket_number,
+    bucket_start,
+    local_date,
+    numbered_bucket,
+    utc_date,
+)
 from kpiwatch.operators import monitoring
 from kpiwatch.operators.activity import bucketed, dated, identified
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides, latest, recent_points
@@ -69,6 +75,7 @@ def judge_runs(
     settings: DetectorSettings = DEFAULTS,
     overrides: Overrides | None = None,
     fill_gaps: bool = False,
+    zone: str = UTC_ZONE,
 ) -> DataFrame:
     """The recent judged points of every metric as each row of ``runs`` saw them at ``started_at``.
 
@@ -83,7 +90,7 @@ def judge_runs(
         F.lead("visible_at").over(arrivals).alias("replaced_at"),
         *[F.sum(name).over(arrivals).alias(name) for name in BUCKET_FIGURES],
     )
-    clock, today = F.col("started_at"), utc_date("started_at")
+    clock, today = F.col("started_at"), local_date("started_at", zone)
     lookbacks = as_map({service: F.lit(days) for service, days in LOOKBACK_DAYS.items()})
     days_read = runs.select("*", F.explode(lookbacks).alias("service", "days")).withColumn(
         "day", F.explode(F.sequence(F.date_sub(today, "days"), today))
@@ -98,7 +105,8 @@ def judge_runs(
     )
     if fill_gaps:
         seen = monitoring.fill_gaps(seen, clock, run)
-    return recent_points(monitoring.as_series(seen), settings, overrides, Whole((*run, "metric")))
+    series = monitoring.as_series(seen)
+    return recent_points(series, settings, overrides, Whole((*run, "metric")), zone)
 
 
 def _with_visible_at(rows: DataFrame, runs: DataFrame) -> DataFrame:
