@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder exists, or the named entry in it."""
         return self._files.exists(self._entry(name) if name else self._path)
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """Names of the entries, without those that Spark treats as hidden."""
         entries = self._files.listStatus(self._path) if self.exists() else []

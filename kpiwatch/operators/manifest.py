@@ -22,7 +22,7 @@ def manifest(
     line_parts: Iterable[Sequence[LineChart]],
     share_charts: Sequence[ShareChart] = (),
 ) -> DataFrame:
-    """One row for each text and each chart with points, by ``run_id, part, position``.
+    """One row for each text and each chart with points, by ``run_id, revision, part, position``.
 
     A part is a service or an alerting metric, with its text first and then its line charts. The
     share charts are a part of their own. An item that is missing leaves its position free.
@@ -33,13 +33,13 @@ def manifest(
     worded = {name: F.replace(name, F.lit(SUBJECT), "subject") for name in ("title", "y_label")}
     charts = (
         points.coalesce(1)
-        .groupBy("run_id", "subject", F.col("chart").alias("item"))
+        .groupBy("run_id", "revision", "subject", F.col("chart").alias("item"))
         .agg(F.count("*").alias("points"))
         .select("*", F.inline(F.array(as_map(captions)[F.col("item")])))
         .withColumns(worded)
     )
     first = {"item": F.lit(TEXT), "position": F.lit(1), "kind": F.lit(TEXT)}
-    items = union_all([charts, texts.select("run_id", "subject", *named(first))])
+    items = union_all([charts, texts.select("run_id", "revision", "subject", *named(first))])
     subject = F.col("subject")
     return items.withColumn("part", F.when(subject == APP, SHARES).otherwise(subject))
 

@@ -8,20 +8,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import QUARTER_HOUR, Span, as_utc, start_of
+from kpiwatch.clock import QUARTER_HOUR, UTC_ZONE, Span, as_utc, start_of
 from kpiwatch.domain import FEED, SERVICES
-from kpiwatch.operators import alerts, charts, detector, monitoring
+from kpiwatch.functions.columns import union_all
+from kpiwatch.operators import alerts, charts, corrections, detector, monitoring
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides
 from kpiwatch.operators.layout import Whole
 from kpiwatch.operators.manifest import manifest
-from kpiwatch.sinks.delivery import ALERT, Destination
+from kpiwatch.sinks.delivery import ALERT, WITHDRAWAL, Destination
+from kpiwatch.sinks.revisions import FIRST_ATTEMPT, Attempt, Revision
 from kpiwatch.sources.logs import Logs, both_logs
 from kpiwatch.sources.schemas import EXTRA_LOG_COLUMNS
 
 
-def lookback(clock: datetime, service: str) -> Span:
+def lookback(clock: datetime, service: str, zone: str = UTC_ZONE) -> Span:
     """The part of a service's log that a check at ``clock`` reads."""
-    return Span.lookback(clock, monitoring.LOOKBACK_DAYS[service])
+    return Span.lookback(clock, monitoring.LOOKBACK_DAYS[service], zone)
 
 
 def monitored_series(
@@ -29,19 +31,22 @@ def monitored_series(
     clock: datetime,
     logs: Logs,
     *,
+    zone: str = UTC_ZONE,
     fill_gaps: bool = False,
     equal_age: bool = False,
 ) -> DataFrame:
-    """The nine series. The lookback bounds each at 2,111 points, however large the logs are.
+    """The nine series. The lookback bounds each at 22 days, however large the logs are.
 
     Args:
+        zone: The calendar at whose midnight the lookback begins.
         fill_gaps: Count an empty bucket as zero. Otherwise it is skipped, and the latest bucket
             with rows is judged again.
         equal_age: Leave out of the history the late rows that the newest bucket cannot have yet.
             The logs then need ``ingested_at``.
     """
     extra = ["ingested_at"] if equal_age else []
-    events = both_logs(*[logs.read(spark, name, lookback(clock, name), extra) for name in SERVICES])
+    spans = {service: lookback(clock, service, zone) for service in SERVICES}
+    events = both_logs(*[logs.read(spark, name, span, extra) for name, span in spans.items()])
     if equal_age:
         events = monitoring.at_equal_age(events, clock)
     buckets = monitoring.service_buckets(events)
@@ -57,25 +62,41 @@ def record_check(
     destination: Destination,
     settings: DetectorSettings = DEFAULTS,
     overrides: Overrides | None = None,
-    **options: bool,
-) -> DataFrame:
-    """The recent judged points of every metric, as the first try in this quarter hour saw them."""
+    *,
+    zone: str = UTC_ZONE,
+    attempt: Attempt = FIRST_ATTEMPT,
+    fill_gaps: bool = False,
+    equal_age: bool = False,
+) -> tuple[Revision, DataFrame]:
+    """The attempt's revision of this quarter hour's check, and its recent judged points."""
     monitoring.require_monitored(overrides or ())
-    run_id = f"monitor-{start_of(clock, QUARTER_HOUR):%Y%m%dT%H%M}"
-    series = monitored_series(spark, clock, logs, **options)
-    recent = detector.recent_points(series, settings, overrides)
-    return destination.figures_of(run_id, recent).withColumn("run_id", F.lit(run_id))
+    options = {"zone": zone, "fill_gaps": fill_gaps, "equal_age": equal_age}
+
+    def judge() -> DataFrame:
+        series = monitored_series(spark, clock, logs, **options)
+        return detector.recent_points(series, settings, overrides, zone=zone)
 
+    run = destination.run(spark, f"monitor-{start_of(clock, QUARTER_HOUR):%Y%m%dT%H%M}")
+    chosen = vars(settings) | options | {"overrides": dict(overrides or {})}
+    revision = run.open(attempt, chosen, judge)
+    return revision, revision.stamp(run.figures(revision))
 
-def deliver_alerts(recent: DataFrame, destination: Destination) -> None:
+
+def deliver_alerts(
+    recent: DataFrame, destination: Destination, withdrawals: DataFrame | None = None
+) -> None:
     """Deliver a text and two charts for each run and metric of ``recent`` whose last point scores.
 
-    A bucket that another run has alerted on gets neither.
+    A bucket that another run has alerted on gets neither, except in a rerun.
     """
-    messages = alerts.alert_messages(detector.latest(recent)).withColumn("subject", F.col("metric"))
-    texts = destination.unclaimed(messages, ALERT)
-    points = charts.alert_points(recent.join(texts, ["run_id", "metric"], "left_semi"))
-    destination.deliver(texts, ALERT, points, manifest(texts, points, [charts.ALERT_CHARTS]))
+    subject = {"subject": F.col("metric")}
+    messages = alerts.alert_messages(detector.latest(recent)).withColumns(subject)
+    texts = {ALERT: destination.unclaimed(messages, ALERT)}
+    points = charts.alert_points(recent.join(texts[ALERT], ["run_id", "metric"], "left_semi"))
+    if withdrawals is not None:
+        texts[WITHDRAWAL] = withdrawals.withColumns(subject)
+    items = manifest(union_all(texts.values()), points, [charts.ALERT_CHARTS])
+    destination.deliver(texts, points, items)
 
 
 def run_monitor(
@@ -85,16 +106,32 @@ def run_monitor(
     destination: Destination,
     settings: DetectorSettings = DEFAULTS,
     overrides: Overrides | None = None,
+    *,
+    zone: str = UTC_ZONE,
+    attempt: Attempt = FIRST_ATTEMPT,
     **options: bool,
 ) -> DataFrame:
     """Judge the metrics, deliver their alerts and charts, and return the verdicts.
 
-    A retry delivers what the first try judged, whatever has arrived since. ``overrides`` give
-    single metrics settings of their own. See ``monitored_series`` for ``options``.
+    A retry delivers what the first try judged, whatever has arrived since, and refuses other
+    settings. A rerun judges afresh: it delivers all its own alerts, and a notice for each earlier
+    one that no longer holds. ``overrides`` give single metrics settings of their own, and seasons
+    follow the time of day in ``zone``. See ``monitored_series`` for ``options``.
     """
-    recent = record_check(spark, clock, logs, destination, settings, overrides, **options)
-    deliver_alerts(recent, destination)
-    return detector.latest(recent)
+    revision, recent = record_check(
+        spark, clock, logs, destination, settings, overrides, zone=zone, attempt=attempt, **options
+    )
+    run, verdicts = destination.run(spark, revision.run_id), detector.latest(recent)
+    if run.is_pending(revision):
+        earlier, withdrawals = verdicts.limit(0), None
+        if superseded := run.current():
+            earlier = detector.latest(run.figures(superseded))
+            withdrawals = revision.stamp(corrections.withdrawals(verdicts, earlier))
+        compared = corrections.with_alert_change(verdicts, earlier)
+        destination.store(destination.verdicts(spark), compared)
+        deliver_alerts(recent, destination, withdrawals)
+        run.complete(revision)
+    return verdicts
 
 
 def check_segments(

@@ -1,27 +1,36 @@
 """The morning report: two texts and nine charts on the last complete days.
 
 Each part can run alone. A run's figures are computed and recorded once, and its texts and charts
-are all made from that record. A retry completes whatever a stopped run left undone.
+are all made from that record. All four jobs take these options:
+
+- ``zone`` names the calendar whose days are reported.
+- ``attempt`` tells a retry, which completes whatever a stopped run left undone and refuses other
+  settings, from a rerun, which reads the logs afresh and delivers a new revision.
+- ``require_landed`` raises ``MissingDays`` unless each log has rows on every day of the report.
+  Nothing is then recorded or delivered, so a retry looks at the logs again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import Span, as_utc, yesterday
-from kpiwatch.domain import FEED, MESSAGES
+from kpiwatch.clock import DAY, UTC_ZONE, Span, date_of, yesterday
+from kpiwatch.domain import FEED, MESSAGES, SERVICES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import midnight
 from kpiwatch.operators import activity, charts, summaries
 from kpiwatch.operators.manifest import manifest
 from kpiwatch.operators.shares import ShareChart, share_charts
+from kpiwatch.plans.landing import Landing
 from kpiwatch.runtime import no_rows
 from kpiwatch.sinks.delivery import SUMMARY, TEXT_SCHEMA, Destination
+from kpiwatch.sinks.revisions import FIRST_ATTEMPT, Attempt, Revision, Run
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import log_schema
@@ -68,23 +77,23 @@ def run_daily_report(
     destination: Destination,
     days: int = REPORT_DAYS,
     paired: bool = True,
-) -> None:
+    *,
+    zone: str = UTC_ZONE,
+    attempt: Attempt = FIRST_ATTEMPT,
+    require_landed: bool = False,
+) -> Revision:
     """Deliver the whole report from one pass over each log. See ``shares`` for ``paired``."""
-    run_id = _run_id("report", clock)
-    if destination.has_delivered(spark, run_id):
-        return
-    events = logs.events(spark, Span.complete_days(clock, days))
-    figures = destination.figures_of(run_id, activity.days_and_segments(events))
-    whole_days = figures.where("whole_day")
-    feed = whole_days.where(F.col("service") == FEED).withColumn("ctr", measures.click_through())
-    messages = whole_days.where(F.col("service") == MESSAGES)
-    messages = messages.withColumnRenamed("actions", "messages_sent")
-    daily = {
-        FEED: summaries.with_feed_summary(feed, yesterday(clock)),
-        MESSAGES: summaries.with_message_summary(messages, yesterday(clock)),
-    }
-    stacked = share_charts(figures.where(~F.col("whole_day")), SHARE_CHARTS, paired=paired)
-    _deliver(destination, run_id, daily, [stacked], SHARE_CHARTS)
+    issue = _Issue("report", spark, clock, destination, days, zone, attempt, require_landed)
+    revision, figures = issue.record(
+        SERVICES,
+        lambda: activity.days_and_segments(logs.events(spark, issue.span), zone),
+        paired=paired,
+    )
+    if issue.run.is_pending(revision):
+        stacked = share_charts(figures.where("not whole_day"), SHARE_CHARTS, paired=paired)
+        daily = _with_summaries(figures.where("whole_day"), issue.yesterday)
+        issue.deliver(revision, daily, [stacked], SHARE_CHARTS)
+    return revision
 
 
 def run_feed_report(
@@ -93,12 +102,19 @@ def run_feed_report(
     feed: Source,
     destination: Destination,
     days: int = REPORT_DAYS,
+    *,
+    zone: str = UTC_ZONE,
+    attempt: Attempt = FIRST_ATTEMPT,
+    require_landed: bool = False,
 ) -> DataFrame:
     """Deliver the feed's text and three charts, and return its daily figures."""
-    rows = feed.read(spark, log_schema(FEED), Span.complete_days(clock, days))
-    run_id, figures = _run_id("feed-report", clock), activity.feed_daily(rows)
-    daily = destination.figures_of(run_id, summaries.with_feed_summary(figures, yesterday(clock)))
-    _deliver(destination, run_id, {FEED: daily})
+    issue = _Issue("feed-report", spark, clock, destination, days, zone, attempt, require_landed)
+    revision, daily = issue.record(
+        [FEED],
+        lambda: activity.feed_daily(feed.read(spark, log_schema(FEED), issue.span), zone),
+        lambda figures: summaries.with_feed_summary(figures, issue.yesterday),
+    )
+    issue.deliver(revision, {FEED: daily})
     return daily
 
 
@@ -108,13 +124,20 @@ def run_message_report(
     messages: Source,
     destination: Destination,
     days: int = REPORT_DAYS,
+    *,
+    zone: str = UTC_ZONE,
+    attempt: Attempt = FIRST_ATTEMPT,
+    require_landed: bool = False,
 ) -> DataFrame:
     """Deliver the messenger's text and two charts, and return its daily figures."""
-    rows = messages.read(spark, log_schema(MESSAGES), Span.complete_days(clock, days))
-    figures = summaries.with_message_summary(activity.message_daily(rows), yesterday(clock))
-    run_id = _run_id("message-report", clock)
-    daily = destination.figures_of(run_id, figures)
-    _deliver(destination, run_id, {MESSAGES: daily})
+    issue = _Issue("message-report", spark, clock, destination, days, zone, attempt, require_landed)
+    schema = log_schema(MESSAGES)
+    revision, daily = issue.record(
+        [MESSAGES],
+        lambda: activity.message_daily(messages.read(spark, schema, issue.span), zone),
+        lambda figures: summaries.with_message_summary(figures, issue.yesterday),
+    )
+    issue.deliver(revision, {MESSAGES: daily})
     return daily
 
 
@@ -126,39 +149,103 @@ def run_share_report(
     days: int = REPORT_DAYS,
     paired: bool = True,
     wanted: Sequence[ShareChart] = SHARE_CHARTS,
+    *,
+    zone: str = UTC_ZONE,
+    attempt: Attempt = FIRST_ATTEMPT,
+    require_landed: bool = False,
 ) -> DataFrame:
     """Deliver the stacked share charts, and return their layers."""
-    segments = activity.segments(logs.events(spark, Span.complete_days(clock, days)), "service")
-    run_id = _run_id("share-report", clock)
-    stacked = destination.figures_of(run_id, share_charts(segments, wanted, paired=paired))
-    _deliver(destination, run_id, {}, [stacked], wanted)
+    issue = _Issue("share-report", spark, clock, destination, days, zone, attempt, require_landed)
+    revision, stacked = issue.record(
+        SERVICES,
+        lambda: activity.segments(logs.events(spark, issue.span), "service", zone=zone),
+        lambda segments: share_charts(segments, wanted, paired=paired),
+        paired=paired,
+        charts=list(wanted),
+    )
+    issue.deliver(revision, {}, [stacked], wanted)
     return stacked
 
 
-def _run_id(job: str, clock: datetime) -> str:
-    """Every try of the same day's run has the same id."""
-    return f"{job}-{as_utc(clock):%Y%m%d}"
-
-
-def _deliver(
-    destination: Destination,
-    run_id: str,
-    daily: Mapping[str, DataFrame],
-    stacked: Sequence[DataFrame] = (),
-    stacked_charts: Sequence[ShareChart] = (),
-) -> None:
-    lines = [charts.report_points(figures, service) for service, figures in daily.items()]
-    points = union_all([*lines, *map(charts.stacked_points, stacked)])
-    summaries_by_service = [
-        figures.where(F.col("summary").isNotNull()).select(
-            F.lit(service).alias("subject"),
-            midnight("event_date").alias("ts"),
-            F.col("summary").alias("text"),
-        )
-        for service, figures in daily.items()
-    ]
-    texts = union_all(summaries_by_service or [no_rows(points.sparkSession, TEXT_SCHEMA)])
-    points, texts = (rows.withColumn("run_id", F.lit(run_id)) for rows in (points, texts))
-    texts = destination.unclaimed(texts, SUMMARY)
-    items = manifest(texts, points, map(charts.REPORT_CHARTS.get, daily), stacked_charts)
-    destination.deliver(texts, SUMMARY, points, items)
+@dataclass(frozen=True)
+class _Issue:
+    """One attempt at one of the reports."""
+
+    job: str
+    spark: SparkSession
+    clock: datetime
+    destination: Destination
+    days: int
+    zone: str
+    attempt: Attempt
+    require_landed: bool
+
+    @property
+    def span(self) -> Span:
+        return Span.complete_days(self.clock, self.days, self.zone)
+
+    @property
+    def yesterday(self) -> date:
+        return yesterday(self.clock, self.zone)
+
+    @property
+    def run(self) -> Run:
+        """All attempts on the same day belong to the same run."""
+        today = date_of(self.clock, self.zone)
+        return self.destination.run(self.spark, f"{self.job}-{today:%Y%m%d}")
+
+    def record(
+        self,
+        services: Sequence[str],
+        by_day: Callable[[], DataFrame],
+        finish: Callable[[DataFrame], DataFrame] = lambda figures: figures,
+        **settings: object,
+    ) -> tuple[Revision, DataFrame]:
+        """The attempt's revision and its figures. ``by_day`` has rows for each day in the logs."""
+        run, settings = self.run, {"days": self.days, "zone": self.zone, **settings}
+        if self.require_landed:
+            landing = Landing(services, sorted(self.yesterday - n * DAY for n in range(self.days)))
+            revision = run.open(
+                self.attempt, settings, lambda: finish(landing.watch(by_day())), landing.require
+            )
+        else:
+            revision = run.open(self.attempt, settings, lambda: finish(by_day()))
+        return revision, run.figures(revision)
+
+    def deliver(
+        self,
+        revision: Revision,
+        daily: Mapping[str, DataFrame],
+        stacked: Sequence[DataFrame] = (),
+        stacked_charts: Sequence[ShareChart] = (),
+    ) -> None:
+        if not self.run.is_pending(revision):
+            return
+        lines = [charts.report_points(rows, service, self.zone) for service, rows in daily.items()]
+        layers = [charts.stacked_points(rows, self.zone) for rows in stacked]
+        points = revision.stamp(union_all(lines + layers))
+        texts = self.destination.unclaimed(revision.stamp(self._texts(daily)), SUMMARY)
+        items = manifest(texts, points, map(charts.REPORT_CHARTS.get, daily), stacked_charts)
+        self.destination.deliver({SUMMARY: texts} if daily else {}, points, items)
+        self.run.complete(revision)
+
+    def _texts(self, daily: Mapping[str, DataFrame]) -> DataFrame:
+        by_service = [
+            figures.where(F.col("summary").isNotNull()).select(
+                F.lit(service).alias("subject"),
+                midnight("event_date", self.zone).alias("ts"),
+                F.col("summary").alias("text"),
+            )
+            for service, figures in daily.items()
+        ]
+        return union_all(by_service or [no_rows(self.spark, TEXT_SCHEMA)])
+
+
+def _with_summaries(whole_days: DataFrame, day: date) -> dict[str, DataFrame]:
+    feed = whole_days.where(F.col("service") == FEED).withColumn("ctr", measures.click_through())
+    messages = whole_days.where(F.col("service") == MESSAGES)
+    messages = messages.withColumnRenamed("actions", "messages_sent")
+    return {
+        FEED: summaries.with_feed_summary(feed, day),
+        MESSAGES: summaries.with_message_summary(messages, day),
+    }

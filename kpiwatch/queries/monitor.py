@@ -96,7 +96,7 @@ def monitor_alert_outbox(
 ) -> DataFrame:
     """The outbox after a run that got only as far as the feed's alerts is retried twice."""
     logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
-    recent = job.record_check(spark, clock, logs, destination)
+    _, recent = job.record_check(spark, clock, logs, destination)
     job.deliver_alerts(recent.where(F.col("service") == FEED), destination)
     for _ in range(2):
         job.run_monitor(spark, clock, logs, destination)

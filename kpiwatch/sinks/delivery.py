@@ -1,40 +1,47 @@
 """The tables from which a chat bot or a dashboard takes a run's output.
 
-A run has a fixed number of texts and charts of a fixed length, however large the logs are.
+A run has a fixed number of texts and charts of a fixed length, however large the logs are. Every
+row names its run and revision, and no revision changes the rows of another.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.folders import Folder
 from kpiwatch.functions.timegrid import utc_date
-from kpiwatch.sinks.records import recorded
+from kpiwatch.runtime import no_rows
+from kpiwatch.sinks.revisions import REVISION_SCHEMA, Run
 from kpiwatch.sinks.tables import Table
 
+_OWNER = "run_id string, channel string, revision int"
 TEXT_SCHEMA = (
-    "run_id string, channel string, subject string, ts timestamp, text string, "
+    f"{_OWNER}, subject string, ts timestamp, text string, "
     "score int, value double, previous double, direction string, deviation double, day date"
 )
 CHART_SCHEMA = (
-    "run_id string, channel string, subject string, chart string, series string, "
+    f"{_OWNER}, subject string, chart string, series string, "
     "x timestamp, y double, y_low double, y_high double"
 )
 MANIFEST_SCHEMA = (
-    "run_id string, channel string, part string, subject string, item string, position int, "
+    f"{_OWNER}, part string, subject string, item string, position int, "
     "kind string, title string, x_label string, y_label string, legend string, points long"
 )
+VERDICT_SCHEMA = (
+    f"{_OWNER}, metric string, ts timestamp, value double, expected double, score int, "
+    "alert_change string"
+)
 
 SUMMARY = "summary"
 ALERT = "alert"
+WITHDRAWAL = "withdrawal"
 
-_BY_RUN = ("run_id", "channel")
-_TEXT_KEY = ("subject", "ts", "channel")
+REVISION_KEY = ("run_id", "channel", "revision")
+_TOPIC = ("subject", "ts", "channel")
 
 
 @dataclass(frozen=True)
@@ -44,59 +51,75 @@ class Destination:
     folder: str
     channel: str = "default"
 
+    @property
+    def revisions_folder(self) -> str:
+        """Holds one JSON file for each revision that is complete."""
+        return f"{self.folder}/revisions"
+
     def outbox(self, spark: SparkSession) -> Table:
         """Texts to send. ``subject`` is a service or metric, and ``ts`` its day or bucket."""
         return Table(spark, f"{self.folder}/outbox", f"{TEXT_SCHEMA}, kind string", ("kind", "day"))
 
     def charts(self, spark: SparkSession) -> Table:
         """Points to plot. Only stacked charts have ``y_low`` and ``y_high``."""
-        return Table(spark, f"{self.folder}/charts", CHART_SCHEMA, _BY_RUN, small_writes=True)
+        return self._by_revision(spark, "charts", CHART_SCHEMA)
 
     def manifest(self, spark: SparkSession) -> Table:
-        """The order, titles and labels of texts and charts. A run appears here once it is whole."""
-        return Table(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA, _BY_RUN, small_writes=True)
+        """The order, titles and labels of texts and charts, written once those are stored."""
+        return self._by_revision(spark, "manifest", MANIFEST_SCHEMA)
 
-    def figures_of(self, run_id: str, figures: DataFrame) -> DataFrame:
-        """Record ``figures`` as the run's, unless an earlier try did, and return the record.
+    def verdicts(self, spark: SparkSession) -> Table:
+        """What each revision of a scheduled check found for each metric, alerting or not."""
+        return self._by_revision(spark, "check_verdicts", VERDICT_SCHEMA)
 
-        Every try delivers from this record, so rows that arrive between tries cannot make texts
-        and charts disagree.
-        """
-        channel = uuid.uuid5(uuid.NAMESPACE_OID, self.channel)
-        return recorded(figures, f"{self.folder}/runs/{run_id}/{channel}")
+    def revisions(self, spark: SparkSession) -> DataFrame:
+        """The complete revisions with their attempt and settings. A run's last ``is_current``."""
+        completed = no_rows(spark, REVISION_SCHEMA)
+        if Folder(spark, self.revisions_folder).exists():
+            completed = spark.read.json(self.revisions_folder, REVISION_SCHEMA)
+        last = F.max("revision").over(Window.partitionBy("run_id", "channel"))
+        return completed.withColumn("is_current", F.col("revision") == last)
+
+    def delivered(self, table: Table) -> DataFrame:
+        """The rows of complete revisions in one of these tables, beside their ``revisions``."""
+        return table.read().join(self.revisions(table.spark), list(REVISION_KEY))
 
-    def has_delivered(self, spark: SparkSession, run_id: str) -> bool:
-        """Whether the run has got as far as its manifest."""
-        channels = Folder(spark, f"{self.manifest(spark).path}/run_id={run_id}").names()
-        return f"channel={self.channel}" in map(unquote, channels)
+    def run(self, spark: SparkSession, run_id: str) -> Run:
+        """The revisions of one run on this channel."""
+        return Run(spark, run_id, self.channel, f"{self.folder}/runs", self.revisions_folder)
 
     def unclaimed(self, texts: DataFrame, kind: str) -> DataFrame:
-        """The texts ``(run_id, subject, ts, ...)`` that no other run has put in the outbox."""
-        rows = self._addressed(texts)
-        posted = self._texts(texts.sparkSession, kind).near(rows, _TEXT_KEY)
-        owners = posted.select(*_TEXT_KEY, F.col("run_id").alias("owner"))
-        joined = rows.join(owners, list(_TEXT_KEY), "left")
-        return joined.where("owner is null or owner = run_id").select(*texts.columns)
+        """The ``texts``, less those on a subject and time that another run has written about.
 
-    def deliver(self, texts: DataFrame, kind: str, points: DataFrame, manifest: DataFrame) -> None:
+        So a later run that judges the same bucket again does not alert twice. A rerun was asked
+        for, and is never held back.
+        """
+        rows = self._addressed(texts)
+        posted = self._texts(texts.sparkSession, kind).near(rows, _TOPIC)
+        authors = posted.groupBy(*_TOPIC).agg(F.collect_set("run_id").alias("authors"))
+        free = "authors is null or array_contains(authors, run_id) or revision > 1"
+        return rows.join(authors, list(_TOPIC), "left").where(free).select(*texts.columns)
+
+    def deliver(
+        self, texts_by_kind: Mapping[str, DataFrame], points: DataFrame, manifest: DataFrame
+    ) -> None:
         """Store the charts, then the texts that announce them, and last the manifest of both."""
-        self.store_charts(points)
-        self.post(texts, kind)
-        rows = manifest.withColumn("channel", F.lit(self.channel))
-        self.manifest(manifest.sparkSession).replace_partitions(rows)
+        self.store(self.charts(points.sparkSession), points)
+        for kind, texts in texts_by_kind.items():
+            self.post(texts, kind)
+        self.store(self.manifest(manifest.sparkSession), manifest)
 
     def post(self, texts: DataFrame, kind: str) -> None:
-        """Add texts ``(run_id, subject, ts, text, ...)`` to the outbox, unless they are in it.
+        """Add those ``run_id, revision, subject, ts, text`` that the outbox does not have yet."""
+        outbox = self._texts(texts.sparkSession, kind)
+        outbox.insert_missing(self._addressed(texts), (*_TOPIC, "run_id", "revision"))
 
-        A text is identified by what it is about, not by the run that wrote it. Neither a retry nor
-        a later run that judges the same bucket again can send it twice.
-        """
-        self._texts(texts.sparkSession, kind).insert_missing(self._addressed(texts), _TEXT_KEY)
+    def store(self, table: Table, rows: DataFrame) -> None:
+        """Store all rows of each ``run_id, revision`` in ``rows``, in place of an earlier try's."""
+        table.replace_partitions(rows.withColumn("channel", F.lit(self.channel)))
 
-    def store_charts(self, points: DataFrame) -> None:
-        """Store all charts of each ``run_id`` in ``points``, in place of an earlier try's."""
-        rows = points.withColumn("channel", F.lit(self.channel))
-        self.charts(points.sparkSession).replace_partitions(rows)
+    def _by_revision(self, spark: SparkSession, name: str, schema: str) -> Table:
+        return Table(spark, f"{self.folder}/{name}", schema, REVISION_KEY, small_writes=True)
 
     def _texts(self, spark: SparkSession, kind: str) -> Table:
         """Each kind is a table of its own, so the report and the monitor may run side by side."""

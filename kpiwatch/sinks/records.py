@@ -4,23 +4,60 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kpiwatch.folders import Folder
+from kpiwatch.folders import Folder, hadoop_path
 
 _NOTE = "record.json"
 
 
+class Record:
+    """A table that exists whole or not at all, with a few facts about it."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark, self.location = spark, location
+        self._folder = Folder(spark, location)
+
+    def exists(self) -> bool:
+        """Whether a write has got to its end."""
+        return self._folder.exists(_NOTE)
+
+    def write(
+        self,
+        rows: DataFrame,
+        about: Mapping[str, object] | None = None,
+        vet: Callable[[], None] | None = None,
+    ) -> None:
+        """Compute and record ``rows``. If ``vet`` then raises, they are thrown away again."""
+        table = uuid.uuid4().hex
+        rows.write.parquet(f"{self.location}/{table}")
+        try:
+            if vet:
+                vet()
+        except Exception:
+            files, path = hadoop_path(self.spark, f"{self.location}/{table}")
+            files.delete(path, True)
+            raise
+        note = {"table": table, "schema": rows.schema.jsonValue(), "about": about}
+        self._folder.publish_text(_NOTE, json.dumps(note))
+
+    def about(self) -> dict:
+        """The facts that were recorded with the rows."""
+        return json.loads(self._folder.read_text(_NOTE))["about"]
+
+    def read(self) -> DataFrame:
+        """The recorded rows."""
+        note = json.loads(self._folder.read_text(_NOTE))
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        return reader.parquet(f"{self.location}/{note['table']}")
+
+
 def recorded(rows: DataFrame, location: str) -> DataFrame:
     """The record at ``location``. Only if there is no whole one yet are ``rows`` computed."""
-    spark = rows.sparkSession
-    folder = Folder(spark, location)
-    if not folder.exists(_NOTE):
-        table = uuid.uuid4().hex
-        rows.write.parquet(f"{location}/{table}")
-        folder.publish_text(_NOTE, json.dumps({"table": table, "schema": rows.schema.jsonValue()}))
-    note = json.loads(folder.read_text(_NOTE))
-    reader = spark.read.schema(StructType.fromJson(note["schema"]))
-    return reader.parquet(f"{location}/{note['table']}")
+    record = Record(rows.sparkSession, location)
+    if not record.exists():
+        record.write(rows)
+    return record.read()

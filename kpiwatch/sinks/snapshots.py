@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from kpiwatch.folders import Folder, hadoop_path
 from kpiwatch.runtime import no_rows, staged
 
+_PART = "snapshot_part"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -158,13 +160,13 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write to a new folder, and return where each partition went."""
-        parted = self._typed(rows).withColumn("part", self.partition.cast("string"))
-        parted = parted.hint("rebalance", "part")
+        parted = self._typed(rows).withColumn(_PART, self.partition.cast("string"))
+        parted = parted.hint("rebalance", _PART)
         if self.sorted_files:
-            parted = parted.sortWithinPartitions("part", *self.keys)
-        parted.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+            parted = parted.sortWithinPartitions(_PART, *self.keys)
+        parted.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))

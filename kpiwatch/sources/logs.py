@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import Span
+from kpiwatch.clock import EPOCH, Span, as_utc, micros
 from kpiwatch.domain import FEED, MESSAGES, SERVICES
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import log_schema
@@ -32,6 +33,11 @@ class Logs:
         """The log of one service."""
         return {FEED: self.feed, MESSAGES: self.messages}[service]
 
+    def arrived_before(self, moment: datetime) -> Logs:
+        """The logs as a job would have found them at ``moment``, going by ``ingested_at``."""
+        condition = f"ingested_at < timestamp_micros({micros(as_utc(moment) - EPOCH)})"
+        return Logs(self.feed.where(condition), self.messages.where(condition))
+
     def read(
         self, spark: SparkSession, service: str, span: Span | None = None, extra: Sequence[str] = ()
     ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,8 @@ class Source:
         format: ``parquet``, ``orc``, ``csv``, ``json``, ``table`` (the session's catalog),
             ``jdbc``, or any other format that Spark has a connector for.
         options: Passed to Spark's reader. They may hold passwords and are never printed.
-        day_column: A date column by which the input is partitioned. Reading a span then opens
-            only the partitions of its days.
+        day_column: A column of UTC dates by which the input is partitioned. Reading a span then
+            opens only the partitions of its days.
         condition: An SQL condition that picks this input out of a table shared with others.
     """
 
@@ -37,6 +37,10 @@ class Source:
     day_column: str | None = None
     condition: str | None = None
 
+    def where(self, condition: str) -> Source:
+        """The part of this input that also meets an SQL condition."""
+        return replace(self, condition=f"({self.condition or True}) AND ({condition})")
+
     def read(
         self, spark: SparkSession, schema: T.StructType, span: Span | None = None
     ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kpiwatch.clock import micros
+from kpiwatch.folders import Folder
 from kpiwatch.runtime import is_local, set_defaults
 
 # Jobs that start from different threads must not pick up each other's settings.
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._progress_folder = f"{folder}/progress"
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -60,7 +62,7 @@ class StreamJob(ABC):
         if trigger:
             writer = writer.trigger(**trigger)
         with _STARTING, _sized_for_the_machine(self.spark):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+            return writer.start(checkpointLocation=self._progress_folder)
 
 
 class ClockedJob(StreamJob):
@@ -95,10 +97,16 @@ class ClockedJob(StreamJob):
         readings, ended = iter(clock), threading.Event()
         now = next(readings, None)
         readings = chain([now], readings)
+        # The first batch after a restart may be a replay, which lacks whatever has come since.
+        may_be_replay = Folder(self.spark, self._progress_folder).exists()
 
         def on_beat(batch: DataFrame, batch_id: int) -> None:
-            nonlocal now
-            reading = None if ended.is_set() else next(readings, None)
+            nonlocal now, may_be_replay
+            if may_be_replay or ended.is_set():
+                may_be_replay = False
+                self.take(batch, batch_id)
+                return
+            reading = next(readings, None)
             now = reading or now
             self.take(batch, batch_id)
             if (self.act(now) and not reading) or self.is_finished():

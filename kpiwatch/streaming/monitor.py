@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, EPOCH, MINUTE, QUARTER_HOUR, Span, start_of
+from kpiwatch.clock import DAY, EPOCH, MINUTE, QUARTER_HOUR, UTC_ZONE, Span, start_of, zone_named
 from kpiwatch.domain import SERVICES
 from kpiwatch.functions import measures, timegrid
 from kpiwatch.functions.columns import as_map, union_all
@@ -19,6 +19,7 @@ from kpiwatch.operators.replay import judge_runs
 from kpiwatch.plans.monitor import deliver_alerts
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.records import recorded
+from kpiwatch.sinks.revisions import Revision, settings_text
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.logs import Logs
 from kpiwatch.streaming.frontier import ArrivalFrontier
@@ -46,6 +47,7 @@ class MonitorStream(ClockedJob):
     log running ahead can change a verdict.
 
     With ``fill_gaps`` an empty bucket counts as zero, which lets silence itself raise alerts.
+    Lookbacks and seasons follow the calendar of ``zone``.
     """
 
     def __init__(
@@ -61,12 +63,13 @@ class MonitorStream(ClockedJob):
         overrides: Overrides | None = None,
         fill_gaps: bool = False,
         wait: timedelta = DEFAULT_WAIT,
+        zone: str = UTC_ZONE,
     ) -> None:
         super().__init__(spark, folder)
         require_monitored(overrides or ())
         self.frontier = ArrivalFrontier(spark, logs, SERVICES, f"{folder}/files")
-        self.destination, self.settings = destination, settings
-        self.overrides, self.fill_gaps, self.wait = overrides, fill_gaps, wait
+        self.destination, self.settings, self.zone = destination, settings, zone_named(zone).key
+        self.overrides, self.fill_gaps, self.wait = dict(overrides or {}), fill_gaps, wait
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
         self.increments = SnapshotTable(
@@ -117,8 +120,8 @@ class MonitorStream(ClockedJob):
         """The rows that are still within the lookback of the first check to see them."""
         visible_at = F.greatest(timegrid.bucket_end("ingested_at"), F.lit(self.first_check))
         lookback = as_map({name: F.lit(days) for name, days in LOOKBACK_DAYS.items()})
-        oldest = F.date_sub(timegrid.utc_date(visible_at), lookback[F.col("service")])
-        needed = rows.where(timegrid.utc_date("time") >= oldest)
+        oldest = F.date_sub(timegrid.local_date(visible_at, self.zone), lookback[F.col("service")])
+        needed = rows.where(timegrid.local_date("time", self.zone) >= oldest)
         return bucketed(needed).withColumn("visible_at", visible_at)
 
     def _next_check(self) -> datetime:
@@ -127,7 +130,7 @@ class MonitorStream(ClockedJob):
         return max(self.first_check, EPOCH + following * QUARTER_HOUR)
 
     def _history(self, check: datetime) -> DataFrame:
-        oldest = Span.lookback(check, max(LOOKBACK_DAYS.values())).first_day.isoformat()
+        oldest = Span.lookback(check, max(LOOKBACK_DAYS.values()), self.zone).first_day.isoformat()
         return self.increments.read([day for day in self.increments.partitions() if day >= oldest])
 
     def _check_through(self, last: datetime) -> None:
@@ -143,22 +146,33 @@ class MonitorStream(ClockedJob):
 
             day = self.verdicts.partition.cast("string")
             number = timegrid.bucket_number("checked_at")
-            days, made = points.agg(F.collect_set(day), F.max(number)).first()
+            alerting = F.collect_set(F.when(F.col("alerting"), F.col("run_id")))
+            days, made, alerting = points.agg(F.collect_set(day), F.max(number), alerting).first()
+            self._complete(alerting)
             verdicts = union_all([self.verdicts.read(days), latest(points)])
             self.verdicts.replace(days, verdicts, made or (first - EPOCH) // QUARTER_HOUR)
 
+    def _complete(self, run_ids: list[str]) -> None:
+        """Release these checks' alerts for sending. A stream's check has just one revision."""
+        options = {"zone": self.zone, "fill_gaps": self.fill_gaps, "overrides": self.overrides}
+        settings = settings_text(vars(self.settings) | options)
+        for run_id in sorted(run_ids):
+            revision = Revision(run_id, self.destination.channel, settings=settings)
+            self.destination.run(self.spark, run_id).complete(revision)
+
     def _judge(self, checks: Span) -> DataFrame:
         """The last point of each check and metric, and the recent ones too if it scores."""
         numbers = ((moment - EPOCH) // QUARTER_HOUR for moment in (checks.start, checks.end))
         runs = self.spark.range(*numbers).select(timegrid.numbered_bucket("id").alias("started_at"))
         history = self._history(checks.start)
-        recent = judge_runs(history, runs, self.settings, self.overrides, self.fill_gaps)
+        recent = judge_runs(history, runs, self.settings, self.overrides, self.fill_gaps, self.zone)
         series = Whole(("started_at", "service", "metric"))
         return (
             series.totals(recent, {"alerting": F.max_by("flagged", "position")})
             .where("alerting or position = points")
             .withColumnRenamed("started_at", "checked_at")
             .withColumn("run_id", F.concat(F.lit("monitor-stream-"), F.unix_seconds("checked_at")))
+            .withColumn("revision", F.lit(1))
         )
 
 
