@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import inspect
 import json
+import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from kpiwatch.clock import MINUTE, ticks
+from kpiwatch.clock import MINUTE, UTC_ZONE, wall_clock
 from kpiwatch.domain import SERVICES
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
 from kpiwatch.operators.monitoring import LOOKBACK_DAYS
@@ -23,10 +24,12 @@ from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.queries.catalog import all_queries
 from kpiwatch.runtime import build_session
 from kpiwatch.sinks.delivery import Destination
+from kpiwatch.sinks.revisions import Attempt
 from kpiwatch.sources.database import Database
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import EXPORT_LINES, EXTRA_LOG_COLUMNS
+from kpiwatch.streaming.courier import DEFAULT_DELAY, DEFAULT_RETRIES, Courier
 from kpiwatch.streaming.monitor import DEFAULT_WAIT, MonitorStream
 
 
@@ -39,19 +42,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Deliver the morning report, or one part of it."""
     logs, to, paired = _logs(args), _destination(args), not args.unpaired
+    options = {"zone": args.zone, "attempt": _attempt(args), "require_landed": args.require_landed}
     if args.part == "feed":
-        report.run_feed_report(spark, _clock(args), logs.feed, to, args.days)
+        report.run_feed_report(spark, _clock(args), logs.feed, to, args.days, **options)
     elif args.part == "messages":
-        report.run_message_report(spark, _clock(args), logs.messages, to, args.days)
+        report.run_message_report(spark, _clock(args), logs.messages, to, args.days, **options)
     elif args.part == "shares":
-        report.run_share_report(spark, _clock(args), logs, to, args.days, paired)
+        report.run_share_report(spark, _clock(args), logs, to, args.days, paired, **options)
     else:
-        report.run_daily_report(spark, _clock(args), logs, to, args.days, paired)
+        report.run_daily_report(spark, _clock(args), logs, to, args.days, paired, **options)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the nine metrics once, and deliver alerts."""
-    options = _detector(args) | {"equal_age": args.equal_age}
+    options = _detector(args) | {"equal_age": args.equal_age, "attempt": _attempt(args)}
     verdicts = run_monitor(spark, _clock(args), _logs(args), _destination(args), **options)
     verdicts.select("metric", "ts", "value", "expected", "score").show(truncate=False)
 
@@ -60,7 +64,15 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     """Follow both logs, and check the nine metrics every quarter hour."""
     options = _detector(args) | {"last_check": args.through, "wait": args.wait * MINUTE}
     job = MonitorStream(spark, _logs(args), args.state, _destination(args), args.since, **options)
-    job.follow([datetime.now(UTC)] if args.once else ticks(args.every * MINUTE))
+    job.follow(*_pace(args))
+
+
+def _send(spark: SparkSession, args: Namespace) -> None:
+    """Hand delivered texts and charts to a sender, and keep a ledger of what went out."""
+    source, sender = Destination(args.outputs, args.channel), pkgutil.resolve_name(args.sender)
+    courier = Courier(spark, source, args.state, sender, args.retries, args.delay * MINUTE)
+    courier.follow(*_pace(args))
+    courier.read().groupBy("status").count().show()
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +107,14 @@ def _clock(args: Namespace) -> datetime:
     return args.as_of or datetime.now(UTC)
 
 
+def _attempt(args: Namespace) -> Attempt:
+    return Attempt(args.attempt, args.rerun)
+
+
+def _pace(args: Namespace) -> tuple[Iterable[datetime], timedelta]:
+    return ([datetime.now(UTC)], timedelta(0)) if args.once else (wall_clock(), args.every * MINUTE)
+
+
 def _logs(args: Namespace) -> Logs:
     locations = (args.feed, args.messages)
     return Logs(*[Source(at, args.format, day_column=args.day_column) for at in locations])
@@ -108,7 +128,7 @@ def _detector(args: Namespace) -> dict[str, object]:
     settings = DetectorSettings(**{f.name: getattr(args, f.name) for f in fields(DetectorSettings)})
     rules = json.loads(args.rules.read_text()) if args.rules else {}
     overrides = {metric: replace(settings, **changes) for metric, changes in rules.items()}
-    return {"settings": settings, "overrides": overrides, "fill_gaps": args.fill_gaps}
+    return dict(settings=settings, overrides=overrides, fill_gaps=args.fill_gaps, zone=args.zone)
 
 
 def _clock_options() -> ArgumentParser:
@@ -130,6 +150,24 @@ def _delivery_options() -> ArgumentParser:
     add("--day-column", help="date column by which the logs are partitioned")
     add("--to", required=True, help="folder of the outbox and the chart table")
     add("--channel", default=Destination.channel, help="who should get the texts")
+    add("--zone", default=UTC_ZONE, help="whose days and times of day count, such as Europe/Oslo")
+    return options
+
+
+def _attempt_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    add = options.add_argument
+    add("--rerun", metavar="NAME", help="deliver a new revision; its retries pass the same name")
+    add("--attempt", type=int, default=Attempt.number, help="the scheduler's count of starts")
+    return options
+
+
+def _running_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    add = options.add_argument
+    add("--state", required=True, help="folder for the job's progress and its own tables")
+    add("--once", action="store_true", help="do what is due now, then stop")
+    add("--every", type=float, default=1, help="minutes between looks at the input")
     return options
 
 
@@ -150,28 +188,34 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kpiwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     clock, delivery, detector = _clock_options(), _delivery_options(), _detector_options()
+    attempt, running = _attempt_options(), _running_options()
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> Callable:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(command=run)
         return added.add_argument
 
-    add = command("report", _report, clock, delivery)
+    add = command("report", _report, clock, delivery, attempt)
     add("--part", choices=["feed", "messages", "shares"], help="deliver only this part")
     add("--days", type=int, default=report.REPORT_DAYS, help="complete days to cover")
     add("--unpaired", action="store_true", help="count each segment once in the share charts")
+    add("--require-landed", action="store_true", help="fail unless the logs have rows on every day")
 
-    add = command("monitor", _monitor, clock, delivery, detector)
+    add = command("monitor", _monitor, clock, delivery, attempt, detector)
     add("--equal-age", action="store_true", help="ignore rows too late for the newest bucket")
 
-    add = command("follow", _follow, delivery, detector)
-    add("--state", required=True, help="folder for the job's progress and verdicts")
+    add = command("follow", _follow, delivery, running, detector)
     add("--since", required=True, type=datetime.fromisoformat, help="moment of the first check")
-    add("--once", action="store_true", help="make the checks that are due now, then stop")
     add("--through", type=datetime.fromisoformat, help="moment of the last check")
-    add("--every", type=float, default=1, help="minutes between looks at the logs")
     add("--wait", type=float, default=DEFAULT_WAIT / MINUTE, help="minutes allowed a silent log")
 
+    add = command("send", _send, running)
+    add("--outputs", required=True, help="folder to which the report and the monitor deliver")
+    add("--channel", default=Destination.channel, help="whose texts and charts to send")
+    add("--sender", required=True, metavar="MODULE:FUNCTION", help="takes an item; true if sent")
+    add("--retries", type=int, default=DEFAULT_RETRIES, help="further tries of a refused part")
+    add("--delay", type=float, default=DEFAULT_DELAY / MINUTE, help="minutes between tries")
+
     add = command("extract", _extract, clock)
     add("--url", required=True, help="JDBC address")
     add("--properties", type=Path, help="JSON file of JDBC options, such as user and password")

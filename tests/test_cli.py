@@ -1,6 +1,7 @@
 import pytest
 
 from kpiwatch.cli import main
+from kpiwatch.plans.landing import MissingDays
 from tests.helpers import rows_of, write_logs
 from tests.small_logs import CLOCK, logs_with_surge, message, view
 
@@ -16,6 +17,20 @@ def test_report(spark, logs, destination):
     assert rows_of(outbox, "subject", "channel") == [("feed", "on call"), ("messages", "on call")]
 
 
+def test_report_is_rerun_in_another_zone_and_sent(spark, logs, destination, tmp_path, capsys):
+    report = ["report", *options(logs, destination), "--as-of", CLOCK.isoformat(), "--part", "feed"]
+    with pytest.raises(MissingDays):
+        main([*report, "--require-landed"], spark)
+    main(report, spark)
+    main([*report, "--zone", "Asia/Tokyo", "--rerun", "local days", "--attempt", "3"], spark)
+    current = destination.revisions(spark).where("is_current and settings LIKE '%Asia/Tokyo%'")
+    assert rows_of(current, "revision", "attempt", "rerun") == [(2, 3, "local days")]
+
+    outputs = ["--outputs", destination.folder, "--channel", "on call", "--once"]
+    main(["send", *outputs, "--state", str(tmp_path / "state"), "--sender", "builtins:bool"], spark)
+    assert "|  sent|    4|" in capsys.readouterr().out
+
+
 def test_monitor_takes_detector_settings(spark, tmp_path, destination, capsys):
     logs = write_logs(tmp_path, *logs_with_surge())
     wide_band = ["--as-of", "2024-01-10 11:07", "--sigma-k", "1000"]
