@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, Span, start_of, yesterday
+from kpiwatch.clock import DAY, HOUR, Span, start_of, yesterday
 from kpiwatch.operators import audience, sessions, sketches
 from kpiwatch.plans.audience_store import AudienceStore
+from kpiwatch.plans.user_store import UserActivityStore
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
 from kpiwatch.runtime import scratch_folder
+from kpiwatch.streaming.playback import cut_at
 
 # Earlier times come from wrong device clocks, and would found cohorts that never existed.
 LOGGING_START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -53,6 +57,23 @@ def top_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.top_users(Dataset(spark, data_dir).feed())
 
 
+def user_activity_store(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Each user's history, from a store that took three loads and the second of them twice.
+
+    The loads end at the clock's hour three days ago and two days ago, and with the logs. The store
+    is opened anew for each, as by a scheduled job.
+    """
+    events = Dataset(spark, data_dir).events(extra=["ingested_at"])
+    ends = [start_of(clock, HOUR) - days * DAY for days in (3, 2)]
+    loads = cut_at(events, F.col("ingested_at"), ends)
+    name, folder = f"user_days_{uuid.uuid4().hex}", scratch_folder(spark, "user-store")
+    for number in (1, 2, 2, 3):
+        UserActivityStore(spark, name, folder).apply(loads[number - 1], number)
+    return UserActivityStore(spark, name, folder).histories()
+
+
 def approx_bucket_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every quarter hour's audience, in memory that does not grow with users."""
     return sketches.bucket_users(Dataset(spark, data_dir).events())

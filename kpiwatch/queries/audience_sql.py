@@ -88,3 +88,14 @@ SELECT event_date, (row_number() OVER (day ORDER BY actions DESC, user_id))::INT
        (sum(likes) OVER day - likes) / nullif(sum(views) OVER day - views, 0) AS ctr_without
 FROM users WINDOW day AS (PARTITION BY event_date) QUALIFY position <= 10
 """
+
+USER_ACTIVITY_STORE = f"""
+WITH {EVENTS}
+SELECT user_id, min(event_date) AS first_date, max(event_date) AS last_date,
+       count(DISTINCT event_date) FILTER (service = 'feed') AS feed_days,
+       count(DISTINCT event_date) FILTER (service = 'messages') AS message_days,
+       count(DISTINCT event_date) AS active_days,
+       count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes,
+       count(*) FILTER (service = 'messages') AS messages_sent
+FROM identified GROUP BY user_id
+"""
