@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from kpiwatch.queries import (
     audience,
+    delivery,
     diagnostics,
     learning,
     loading,
@@ -18,7 +19,7 @@ from kpiwatch.queries import (
     streams,
 )
 
-_MODULES = (reports, monitor, audience, series, diagnostics, learning, loading, streams)
+_MODULES = (reports, monitor, delivery, audience, series, diagnostics, learning, loading, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

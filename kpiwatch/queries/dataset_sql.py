@@ -4,6 +4,8 @@ The statements are for DuckDB, over views named after the input tables, as of th
 They follow each definition as directly as they can, whatever that costs, and give times in UTC.
 """
 
+from collections.abc import Callable
+
 CLOCK = "TIMESTAMP '2025-03-24 11:07:00'"
 TODAY = f"{CLOCK}::DATE"
 
@@ -25,7 +27,10 @@ def hundredths(value: str) -> str:
 
 CTR = hundredths("likes / nullif(views, 0)")
 
-EVENTS = f"""
+
+def events(wall_time: Callable[[str], str] = str) -> str:
+    """The rows of both logs, dated by what ``wall_time`` makes of a time in UTC."""
+    return f"""
 logged AS (
     SELECT 'feed' AS service, time, user_id, action, os, source, city, ingested_at
     FROM feed_actions
@@ -34,13 +39,16 @@ logged AS (
 ),
 activity AS (
     SELECT * REPLACE ({utc("time")} AS time, {utc("ingested_at")} AS ingested_at),
-           {utc("time")}::DATE AS event_date, {quarter(utc("time"))} AS ts
+           {wall_time(utc("time"))}::DATE AS event_date, {quarter(utc("time"))} AS ts
     FROM logged
 ),
 timed AS (SELECT * FROM activity WHERE time IS NOT NULL),
 identified AS (SELECT * FROM timed WHERE user_id IS NOT NULL)
 """
 
+
+EVENTS = events()
+
 POINTS = f"""
 points AS (
     SELECT DISTINCT metric, {utc("ts")} AS ts, CASE WHEN isfinite(value) THEN value END AS value
@@ -49,17 +57,20 @@ points AS (
 """
 
 
-def limits(keys: str = "metric", sigma_k: str = "2", iqr_k: str = "1.5") -> str:
+def limits(
+    keys: str = "metric", sigma_k: str = "2", iqr_k: str = "1.5", wall_time: str = "ts"
+) -> str:
     """From ``trended`` to ``judged``, every point with its score, and ``latest``."""
     return f"""
 profile AS (
-    SELECT {keys}, strftime(ts, '%H:%M') AS hm, avg(value - trend) AS seasonal,
+    SELECT {keys}, strftime({wall_time}, '%H:%M') AS hm, avg(value - trend) AS seasonal,
            count(trend) AS trended_points
     FROM trended GROUP BY ALL
 ),
 decomposed AS (
     SELECT *, trend + seasonal AS expected, value - trend - seasonal AS residual
-    FROM (SELECT *, strftime(ts, '%H:%M') AS hm FROM trended) JOIN profile USING ({keys}, hm)
+    FROM (SELECT *, strftime({wall_time}, '%H:%M') AS hm FROM trended)
+    JOIN profile USING ({keys}, hm)
 ),
 spread AS (
     SELECT {keys}, count(*) AS points, stddev_samp(residual) AS sigma,
@@ -79,14 +90,14 @@ latest AS (SELECT * FROM judged WHERE recency = 1)
 """
 
 
-def detector(keys: str = "metric") -> str:
+def detector(keys: str = "metric", **options: str) -> str:
     """From ``points`` through the default trend to the ``limits``."""
     return f"""
 trended AS (
     SELECT *, CASE WHEN count(value) OVER day = 96 THEN avg(value) OVER day END AS trend
     FROM points WINDOW day AS (PARTITION BY {keys} ORDER BY ts ROWS 95 PRECEDING)
 ),
-{limits(keys)}
+{limits(keys, **options)}
 """
 
 

@@ -21,13 +21,13 @@ count(user_id) FILTER (os = 'iOS') AS ios, count(user_id) FILTER (os = 'Android'
 """
 
 
-def buckets_of_runs(arrived: str = "true") -> str:
+def buckets_of_runs(arrived: str = "true", today: str = "clock::DATE") -> str:
     """The ``buckets`` that each of ``runs (run, clock)`` sees among the rows that have arrived."""
     return f"""
 buckets AS (
     SELECT run, service, ts, false AS filled, {BUCKET_FIGURES}
     FROM runs JOIN timed
-      ON time >= clock::DATE - if(service = 'feed', 21, 14) AND time < {quarter("clock")}
+      ON event_date >= {today} - if(service = 'feed', 21, 14) AND time < {quarter("clock")}
      AND {arrived}
     GROUP BY run, service, ts
 )

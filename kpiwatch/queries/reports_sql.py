@@ -134,12 +134,18 @@ PAIRED_SERIES = f"{_LINES} WHERE chart = 'feed_views_likes'"
 
 SHARE_REPORT = f"WITH {_WEEK}, {_SEGMENTS}, {_STACKED} SELECT * FROM stacked"
 
-DAILY_REPORT = f"""
-WITH {_WEEK}, {_DAILY}, {_SEGMENTS}, {_STACKED}
+
+def report_charts(used: str) -> str:
+    """The nine charts, given the table expressions that end in the rows ``used``."""
+    return f"""
+WITH {used}, {_DAILY}, {_SEGMENTS}, {_STACKED}
 SELECT chart, layer AS series, event_date, share AS y, y_low, y_high FROM stacked
 UNION ALL SELECT *, NULL, NULL FROM lines
 """
 
+
+DAILY_REPORT = report_charts(_WEEK)
+
 _WEEK_SEGMENTS = f"WITH {_WEEK}, {_SEGMENTS} SELECT * EXCLUDE (service) FROM segments"
 
 FEED_SEGMENTS = f"{_WEEK_SEGMENTS} WHERE service = 'feed'"

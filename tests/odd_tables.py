@@ -117,7 +117,8 @@ def _log(chance, service):
     rows += [row(NOW - MINUTE, NOW - SECOND) for _ in range(60)]
     rows += [row(time, NOW - days * DAY) for time in WRONG_TIMES for days in (0, 20)]
     rows.append((at("2025-03-18 12:00"), None, *row(None, NOW)[2:]))
-    return rows + chance.sample(rows, 100)
+    quiet_days = [at(f"2025-03-{day} 09:00") for day in (14, 15, 19)]
+    return rows + chance.sample(rows, 100) + [(t, *rows[0][1:-2], t, None) for t in quiet_days]
 
 
 def _points(chance):
