@@ -34,7 +34,10 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short or too repetitive, or like those labelled as bad."""
+    """Drop texts that are null, empty, too short or too repetitive, or like those labelled as bad.
+
+    Each row is judged alone and on its whole text, so repeated rows all stay or all go.
+    """
     model = fit_ngram_model(with_quality_labels(docs, sf_dir))
     return apply_quality_rules(_wrapped(docs), model).where("kept").select("row.*")
 
@@ -42,7 +45,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter or resemble none of the languages in ``lang``.
 
-    If no row has a language, there is nothing to resemble and only the first rule applies.
+    If no row has a language, there is nothing to resemble and only the first rule applies. A null
+    or empty text has no letter. Each row is judged alone and on its whole text, so repeated rows
+    all stay or all go.
     """
     model = fit_language_model(docs)
     if model.languages == (UNDETERMINED,):
@@ -52,12 +57,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the one with the smallest id; of repeated rows, keep one."""
+    """Of near duplicates, keep the one with the smallest id; of repeated rows, keep one.
+
+    A null or empty text is like no other and stays, as does a row without an id. Texts of any
+    length are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400 bytes that occur twice, and recount ``n_chars``. An emptied text stays."""
+    """Cut every 400 bytes that occur twice, and recount ``n_chars``. An emptied text stays.
+
+    A null text becomes empty, and repeated rows empty each other. Texts of any length are searched
+    whole.
+    """
     emptied = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -66,7 +79,11 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    A null or empty text is the end token alone, and a long one is cut into pieces. Repeated rows
+    each get their own places.
+    """
     return packing_report(docs)
 
 
