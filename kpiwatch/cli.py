@@ -20,6 +20,7 @@ from kpiwatch.operators.monitoring import LOOKBACK_DAYS
 from kpiwatch.plans import report
 from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.extract import extract_logs
+from kpiwatch.plans.landing import Landed
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.queries.catalog import all_queries
 from kpiwatch.runtime import build_session
@@ -42,7 +43,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Deliver the morning report, or one part of it."""
     logs, to, paired = _logs(args), _destination(args), not args.unpaired
-    options = {"zone": args.zone, "attempt": _attempt(args), "require_landed": args.require_landed}
+    landed = None if args.require_landed is None else Landed(args.require_landed)
+    options = {"zone": args.zone, "attempt": _attempt(args), "require": landed}
     if args.part == "feed":
         report.run_feed_report(spark, _clock(args), logs.feed, to, args.days, **options)
     elif args.part == "messages":
@@ -199,7 +201,14 @@ def _parser() -> ArgumentParser:
     add("--part", choices=["feed", "messages", "shares"], help="deliver only this part")
     add("--days", type=int, default=report.REPORT_DAYS, help="complete days to cover")
     add("--unpaired", action="store_true", help="count each segment once in the share charts")
-    add("--require-landed", action="store_true", help="fail unless the logs have rows on every day")
+    add(
+        "--require-landed",
+        nargs="?",
+        type=float,
+        const=Landed.min_share,
+        metavar="SHARE",
+        help="fail unless every day has rows, and this share of the median day's audience",
+    )
 
     add = command("monitor", _monitor, clock, delivery, attempt, detector)
     add("--equal-age", action="store_true", help="ignore rows too late for the newest bucket")

@@ -2,36 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 class MissingDays(RuntimeError):
-    """A log has no row on a day that the job needs."""
+    """A log lacks all or much of a day that the job needs."""
 
 
-class Landing:
-    """Notes which ``days`` each service has while the job computes, so nothing is read twice."""
+@dataclass(frozen=True)
+class Landed:
+    """A day has landed if the log has rows on it, and ``min_share`` of the median day's audience.
 
-    def __init__(self, services: Sequence[str], days: Sequence[date]) -> None:
-        self.services, self.days = services, days
+    A share such as 0.5 also catches a load that stalled in the morning.
+    """
+
+    min_share: float = 0.0
+
+    def faults(self, audiences: Mapping[date, int | None]) -> Iterator[str]:
+        """What is wrong with one log, given each day's audience, or None for a day without rows."""
+        present = {day: users for day, users in audiences.items() if users is not None}
+        if absent := audiences.keys() - present.keys():
+            yield f"has no rows on {', '.join(map(str, sorted(absent)))}"
+        for day, users in sorted(present.items()):
+            if users < self.min_share * (usual := median(present.values())):
+                yield f"has only {users / usual:.0%} of its usual audience on {day}"
+
+
+class LandingWatch:
+    """Notes each service's audience on ``days`` as the job computes, so nothing is read twice."""
+
+    def __init__(self, landed: Landed, services: Sequence[str], days: Sequence[date]) -> None:
+        self.landed, self.services, self.days = landed, services, days
         self._observation = Observation()
 
     def watch(self, figures: DataFrame) -> DataFrame:
-        """The same rows, which have an ``event_date`` and, if there are several, a ``service``."""
-        service = F.col("service") if len(self.services) > 1 else F.lit(self.services[0])
-        landed = F.collect_set(F.concat_ws(" ", service, "event_date"))
-        return figures.observe(self._observation, F.array_join(landed, ",").alias("landed"))
+        """The same rows, which have ``event_date, dau`` and, if there are several, ``service``."""
+        of_service = F.col("service") if len(self.services) > 1 else F.lit(self.services[0])
+        own = {name: F.when(of_service == name, F.col("dau")) for name in self.services}
+        audiences = [
+            F.sum(F.when(F.col("event_date") == day, own[service])).alias(f"{service} {day}")
+            for service in self.services
+            for day in self.days
+        ]
+        return figures.observe(self._observation, *audiences)
 
     def require(self) -> None:
-        """After the watched rows have been computed: fail if a day is missing, naming all such."""
-        landed = self._observation.get.get("landed", "").split(",")
-        gaps = {
-            service: ", ".join(str(day) for day in self.days if f"{service} {day}" not in landed)
-            for service in self.services
-        }
-        if faults := [f"the {log} log has no rows on {days}" for log, days in gaps.items() if days]:
+        """Once the watched rows have been computed: fail, naming every log and day at fault."""
+        seen, faults = self._observation.get, []
+        for service in self.services:
+            audiences = {day: seen.get(f"{service} {day}") for day in self.days}
+            faults += [f"the {service} log {fault}" for fault in self.landed.faults(audiences)]
+        if faults:
             raise MissingDays("; ".join(faults))

@@ -6,7 +6,7 @@ are all made from that record. All four jobs take these options:
 - ``zone`` names the calendar whose days are reported.
 - ``attempt`` tells a retry, which completes whatever a stopped run left undone and refuses other
   settings, from a rerun, which reads the logs afresh and delivers a new revision.
-- ``require_landed`` raises ``MissingDays`` unless each log has rows on every day of the report.
+- ``require`` raises ``MissingDays`` unless every day of the report has landed in each log.
   Nothing is then recorded or delivered, so a retry looks at the logs again.
 """
 
@@ -27,7 +27,7 @@ from kpiwatch.functions.timegrid import midnight
 from kpiwatch.operators import activity, charts, summaries
 from kpiwatch.operators.manifest import manifest
 from kpiwatch.operators.shares import ShareChart, share_charts
-from kpiwatch.plans.landing import Landing
+from kpiwatch.plans.landing import Landed, LandingWatch
 from kpiwatch.runtime import no_rows
 from kpiwatch.sinks.delivery import SUMMARY, TEXT_SCHEMA, Destination
 from kpiwatch.sinks.revisions import FIRST_ATTEMPT, Attempt, Revision, Run
@@ -80,10 +80,10 @@ def run_daily_report(
     *,
     zone: str = UTC_ZONE,
     attempt: Attempt = FIRST_ATTEMPT,
-    require_landed: bool = False,
+    require: Landed | None = None,
 ) -> Revision:
     """Deliver the whole report from one pass over each log. See ``shares`` for ``paired``."""
-    issue = _Issue("report", spark, clock, destination, days, zone, attempt, require_landed)
+    issue = _Issue("report", spark, clock, destination, days, zone, attempt, require)
     revision, figures = issue.record(
         SERVICES,
         lambda: activity.days_and_segments(logs.events(spark, issue.span), zone),
@@ -105,10 +105,10 @@ def run_feed_report(
     *,
     zone: str = UTC_ZONE,
     attempt: Attempt = FIRST_ATTEMPT,
-    require_landed: bool = False,
+    require: Landed | None = None,
 ) -> DataFrame:
     """Deliver the feed's text and three charts, and return its daily figures."""
-    issue = _Issue("feed-report", spark, clock, destination, days, zone, attempt, require_landed)
+    issue = _Issue("feed-report", spark, clock, destination, days, zone, attempt, require)
     revision, daily = issue.record(
         [FEED],
         lambda: activity.feed_daily(feed.read(spark, log_schema(FEED), issue.span), zone),
@@ -127,10 +127,10 @@ def run_message_report(
     *,
     zone: str = UTC_ZONE,
     attempt: Attempt = FIRST_ATTEMPT,
-    require_landed: bool = False,
+    require: Landed | None = None,
 ) -> DataFrame:
     """Deliver the messenger's text and two charts, and return its daily figures."""
-    issue = _Issue("message-report", spark, clock, destination, days, zone, attempt, require_landed)
+    issue = _Issue("message-report", spark, clock, destination, days, zone, attempt, require)
     schema = log_schema(MESSAGES)
     revision, daily = issue.record(
         [MESSAGES],
@@ -152,10 +152,10 @@ def run_share_report(
     *,
     zone: str = UTC_ZONE,
     attempt: Attempt = FIRST_ATTEMPT,
-    require_landed: bool = False,
+    require: Landed | None = None,
 ) -> DataFrame:
     """Deliver the stacked share charts, and return their layers."""
-    issue = _Issue("share-report", spark, clock, destination, days, zone, attempt, require_landed)
+    issue = _Issue("share-report", spark, clock, destination, days, zone, attempt, require)
     revision, stacked = issue.record(
         SERVICES,
         lambda: activity.segments(logs.events(spark, issue.span), "service", zone=zone),
@@ -178,7 +178,7 @@ class _Issue:
     days: int
     zone: str
     attempt: Attempt
-    require_landed: bool
+    require: Landed | None
 
     @property
     def span(self) -> Span:
@@ -203,8 +203,9 @@ class _Issue:
     ) -> tuple[Revision, DataFrame]:
         """The attempt's revision and its figures. ``by_day`` has rows for each day in the logs."""
         run, settings = self.run, {"days": self.days, "zone": self.zone, **settings}
-        if self.require_landed:
-            landing = Landing(services, sorted(self.yesterday - n * DAY for n in range(self.days)))
+        if self.require:
+            days = [self.yesterday - ago * DAY for ago in range(self.days)]
+            landing = LandingWatch(self.require, services, days)
             revision = run.open(
                 self.attempt, settings, lambda: finish(landing.watch(by_day())), landing.require
             )
