@@ -1,10 +1,11 @@
-"""What a rerun of a check changes about its alerts."""
+"""What a rerun changes: which alerts it raises or withdraws, and which figures it restates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.functions.numeric import change_pct
 from kpiwatch.functions.text import two_decimals
 
 WITHDRAWAL_TEXT = "Withdrawn: the alert on %s at %s no longer holds; its latest value is %s"
@@ -31,3 +32,22 @@ def withdrawals(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
     compared = alerted.join(verdicts.select("metric", "value", "score"), "metric", "left")
     text = F.format_string(WITHDRAWAL_TEXT, "metric", *map(two_decimals, ("previous", "value")))
     return compared.where(F.zeroifnull("score") == 0).withColumn("text", text)
+
+
+def restated_points(charts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The points whose ``y`` differs from ``y_before``, that of the complete revision before.
+
+    A point that only one of the two revisions has is null in the other.
+    """
+    run, point = ["run_id", "channel"], ["subject", "chart", "series", "x"]
+    superseded = F.lag("revision").over(Window.partitionBy(*run).orderBy("revision"))
+    reruns = revisions.select(*run, "revision", superseded.alias("superseded")).dropna()
+    compared = reruns.withColumn("drawn_in", F.explode(F.array("superseded", "revision")))
+    points = charts.withColumnRenamed("revision", "drawn_in").join(compared, [*run, "drawn_in"])
+    sides = {"y_before": "superseded", "y": "revision"}
+    values = [
+        F.max(F.when(F.col("drawn_in") == F.col(revision), F.col("y"))).alias(name)
+        for name, revision in sides.items()
+    ]
+    changed = points.groupBy(*run, "revision", *point).agg(*values).where("NOT y <=> y_before")
+    return changed.withColumn("change_pct", change_pct("y", "y_before"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import DAY, HOUR, Span, start_of, yesterday
+from kpiwatch.functions.columns import union_all
 from kpiwatch.operators import audience, sessions, sketches
 from kpiwatch.plans.audience_store import AudienceStore
 from kpiwatch.plans.user_store import UserActivityStore
@@ -74,6 +75,19 @@ def user_activity_store(
     return UserActivityStore(spark, name, folder).histories()
 
 
+def stored_audiences(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Exact audiences of the last 1, 7 and 28 complete days, from the user store alone."""
+    name, folder = f"user_days_{uuid.uuid4().hex}", scratch_folder(spark, "user-store")
+    store, last = UserActivityStore(spark, name, folder), yesterday(clock)
+    store.apply(Dataset(spark, data_dir).events(), load=1)
+    return union_all(
+        store.audience(last - (days - 1) * DAY, last).select(F.lit(days).alias("days"), "*")
+        for days in (1, 7, 28)
+    )
+
+
 def approx_bucket_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every quarter hour's audience, in memory that does not grow with users."""
     return sketches.bucket_users(Dataset(spark, data_dir).events())

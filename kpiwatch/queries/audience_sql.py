@@ -99,3 +99,13 @@ SELECT user_id, min(event_date) AS first_date, max(event_date) AS last_date,
        count(*) FILTER (service = 'messages') AS messages_sent
 FROM identified GROUP BY user_id
 """
+
+STORED_AUDIENCES = f"""
+WITH {EVENTS}
+SELECT days, count(DISTINCT user_id) FILTER (service = 'feed') AS feed_users,
+       count(DISTINCT user_id) FILTER (service = 'messages') AS message_users,
+       count(DISTINCT user_id) AS app_users
+FROM unnest([1, 7, 28]) spans(days)
+LEFT JOIN identified ON event_date BETWEEN {TODAY} - days AND {TODAY} - 1
+GROUP BY days
+"""

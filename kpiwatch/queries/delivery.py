@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, as_utc, start_of
 from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import local_date, quarters_in_day, utc_date
+from kpiwatch.operators.corrections import restated_points
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
-from kpiwatch.plans.landing import MissingDays
+from kpiwatch.plans.landing import Landed, MissingDays
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.plans.report import run_daily_report
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
@@ -48,12 +49,24 @@ def report_rerun(
     }
     for attempt, seen in attempts.items():
         with suppress(MissingDays):
-            run_daily_report(spark, clock, seen, destination, attempt=attempt, require_landed=True)
+            run_daily_report(spark, clock, seen, destination, attempt=attempt, require=Landed())
     point = ("chart", "series", utc_date("x").alias("event_date"), "y", "y_low", "y_high")
     charts = destination.delivered(destination.charts(spark))
     return charts.select("revision", *point, "attempt", "is_current")
 
 
+def report_restatements(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_RERUN_CLOCK
+) -> DataFrame:
+    """The chart points that change when a report is rerun with the rows that came after it."""
+    logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
+    run_daily_report(spark, clock, logs.arrived_before(clock), destination)
+    run_daily_report(spark, clock, logs, destination, attempt=Attempt(rerun="late rows"))
+    changes = restated_points(destination.charts(spark).read(), destination.revisions(spark))
+    day = utc_date("x").alias("event_date")
+    return changes.select("chart", "series", day, "y_before", "y", "change_pct")
+
+
 def alert_corrections(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What reruns, corrections, sending and a local calendar must end up with, in plain SQL."""
 
-from kpiwatch.queries.dataset_sql import CLOCK, EVENTS, detector, events
+from kpiwatch.queries.dataset_sql import CLOCK, EVENTS, detector, events, hundredths
 from kpiwatch.queries.monitor_sql import DELIVERY_MANIFEST, buckets_of_runs, series
 from kpiwatch.queries.reports_sql import report_charts
 
@@ -29,6 +29,14 @@ issued AS (
 SELECT revision, drawn.*, attempt = 4 AS is_current FROM drawn JOIN issued USING (attempt)
 """
 
+REPORT_RESTATEMENTS = f"""
+SELECT chart, series, event_date, sent.y AS y_before, rerun.y,
+       {hundredths("(rerun.y - sent.y) / nullif(sent.y, 0) * 100")} AS change_pct
+FROM ({_attempt(1, "2025-03-21 11:07:00")}) sent
+FULL JOIN ({_attempt(2, "infinity")}) rerun USING (chart, series, event_date)
+WHERE rerun.y IS DISTINCT FROM sent.y
+"""
+
 ALERT_CORRECTIONS = f"""
 WITH {EVENTS},
 runs AS (SELECT unnest([1, 2, 3]) AS run, {CLOCK} AS clock),

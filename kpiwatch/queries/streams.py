@@ -6,6 +6,7 @@ from its saved progress for the next. A query returns what the job has stored at
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
@@ -55,6 +56,24 @@ def stream_message_buckets(
     return job.read()
 
 
+def stream_backlog_accounting(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Where each quarter hour's messages end up, closed, open or late, in the worst of backlogs.
+
+    All parts are there before the job starts, the newest written first, and no batch holds all.
+    """
+    inbox = _log_inbox(spark)
+    ((folder, parts),) = _log_parts(Dataset(spark, data_dir), inbox, [MESSAGES], clock).items()
+    for part in reversed(parts):
+        part.write.parquet(folder, mode="append")
+    limit = {"maxFilesPerTrigger": str(math.ceil(len(inbox.messages.files(spark)) / PARTS))}
+    backlog = Logs(inbox.feed, Source(folder, options=limit))
+    job = MessageBucketStream(spark, backlog, scratch_folder(spark, "message-backlog"))
+    job.catch_up()
+    return job.accounting()
+
+
 def stream_daily_kpis(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

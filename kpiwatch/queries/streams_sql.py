@@ -21,6 +21,18 @@ SELECT ts, users AS message_users, ios AS messages_ios, android AS messages_andr
 WHERE ts + INTERVAL 25 MINUTE <= (SELECT max(ingested_at) FROM activity WHERE service = 'messages')
 """
 
+STREAM_BACKLOG_ACCOUNTING = f"""
+WITH {EVENTS},
+sent AS (
+    SELECT ts, ingested_at >= ts + INTERVAL 25 MINUTE AS late,
+           max(ingested_at) OVER () >= ts + INTERVAL 25 MINUTE AS closed
+    FROM activity WHERE service = 'messages'
+)
+SELECT ts, count(*) FILTER (closed AND NOT late) AS closed_rows,
+       count(*) FILTER (NOT closed) AS open_rows, count(*) FILTER (late) AS late_rows
+FROM sent WHERE ts IS NOT NULL GROUP BY ts
+"""
+
 STREAM_DAILY_KPIS = f"""
 WITH {EVENTS}
 SELECT event_date, count(DISTINCT user_id) AS dau, count(*) FILTER (action = 'like') AS likes,

@@ -47,6 +47,10 @@ class LayeredTable:
         """The latest version."""
         return self._layers.snapshot()
 
+    def superseded(self) -> list[str]:
+        """See ``SnapshotTable.superseded``."""
+        return self._layers.superseded()
+
     def groups(self) -> dict[str, list[int]]:
         """The numbers of each group's layers."""
         found = {}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import QUARTER_HOUR, from_micros
 from kpiwatch.domain import MESSAGES
 from kpiwatch.functions import measures
+from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import shifted, utc_date
 from kpiwatch.operators.activity import bucketed
 from kpiwatch.sinks.layers import LayeredTable
@@ -74,6 +75,17 @@ class MessageBucketStream(StreamJob):
         """The figures so far of the buckets that are still withheld."""
         return self._timely.table.read(self._open_days()).where(self._is_open())
 
+    def accounting(self) -> DataFrame:
+        """Per ``ts``, where its rows went: ``closed_rows``, ``open_rows`` and ``late_rows``."""
+        places = {
+            "closed_rows": self.buckets.read(),
+            "open_rows": self.open_buckets(),
+            "late_rows": bucketed(self.late_rows.read()).withColumn("log_rows", F.lit(1)),
+        }
+        parts = [rows.select("ts", rows.log_rows.alias(name)) for name, rows in places.items()]
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in places]
+        return union_all(parts).groupBy("ts").agg(*totals)
+
     def _close_through(self, last: datetime, is_open: Column, batch_id: int) -> None:
         days = [day for day in self._open_days() if day <= last.date().isoformat()]
         due = self._timely.table.read(days).where(is_open & (F.col("ts") <= last))

@@ -92,13 +92,17 @@ def test_reversed_files_in_tiny_batches_give_the_verdicts_of_a_replay(
         for service, rows, row in zip(SERVICES, logs_with_surge(), (view, message))
     ]
     logs = Logs(*sources)
-    job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, CHECK, last)
-    job.follow([last + HOUR]) if by_the_clock else job.catch_up()
-
-    runs = spark.range(1).select(F.explode(F.lit([CHECK - TICK, last - TICK])).alias("seen"))
+    folder = str(tmp_path / "job")
+    job = MonitorStream(spark, logs, folder, destination, CHECK, last, fill_gaps=by_the_clock)
+    if by_the_clock:
+        job.follow([last + HOUR])
+    else:
+        job.catch_up()
+
+    runs = spark.range(1).select(F.explode(F.lit([CHECK, last])).alias("started_at"))
     events = logs.events(spark, extra=["ingested_at"])
     events = events.withColumn("ingested_at", F.col("ingested_at") + TICK)
-    replayed = replay_monitor(events, runs.select((F.col("seen") + TICK).alias("started_at")))
+    replayed = replay_monitor(events, runs)
     figures = ("checked_at", "metric", "ts", "value", "expected", "score")
     replayed = replayed.withColumnRenamed("started_at", "checked_at").select(*figures)
     assert_same(job.read().select(*figures).toArrow(), replayed.toArrow())
@@ -129,7 +133,7 @@ def test_frontier_is_the_earliest_unread_arrival_and_survives_a_restart(spark, t
     for users in ((0, 3), (1,), (2,)):
         part = f"{folder}/part={users[0]}"
         chosen = rows.where(F.col("user_id").isin(*users))
-        write_files(chosen, part, "csv") if kind == "csv" else chosen.write.parquet(part)
+        write_files(chosen, part, "csv" if kind == "csv" else "parquet")
     source = Source(folder, kind)
     if kind == "table":
         source = Source(f"log_{uuid.uuid4().hex}", kind)

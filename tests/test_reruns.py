@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from kpiwatch.clock import DAY, HOUR, QUARTER_HOUR
+from kpiwatch.operators.corrections import restated_points
 from kpiwatch.operators.detector import DetectorSettings
 from kpiwatch.plans import report
-from kpiwatch.plans.landing import MissingDays
+from kpiwatch.plans.landing import Landed, MissingDays
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.revisions import Attempt, Run, SettingsChanged
@@ -24,7 +25,7 @@ def stored_files(destination):
 
 def test_report_waits_for_every_day_of_both_logs(spark, tmp_path, destination):
     def attempt(number):
-        options = {"attempt": Attempt(number), "require_landed": True}
+        options = {"attempt": Attempt(number), "require": Landed()}
         return report.run_daily_report(spark, CLOCK, logs, destination, days=2, **options)
 
     logs = write_logs(tmp_path)
@@ -41,7 +42,7 @@ def test_report_waits_for_every_day_of_both_logs(spark, tmp_path, destination):
 
 
 def test_each_part_waits_only_for_the_logs_that_it_reads(spark, logs, destination):
-    options = {"days": 3, "require_landed": True}
+    options = {"days": 3, "require": Landed()}
     daily = report.run_message_report(spark, CLOCK, logs.messages, destination, **options)
     assert daily.count() == 3
     for job, source in ((report.run_feed_report, logs.feed), (report.run_share_report, logs)):
@@ -49,6 +50,15 @@ def test_each_part_waits_only_for_the_logs_that_it_reads(spark, logs, destinatio
             job(spark, CLOCK, source, destination, **options)
 
 
+def test_day_whose_load_stalled_early_has_not_landed(spark, tmp_path, destination):
+    whole_days = [view(NOON - ago * DAY, user) for ago in (1, 2) for user in range(10)]
+    feed = write_logs(tmp_path, [*whole_days, *(view(NOON, user) for user in range(3))]).feed
+    with pytest.raises(MissingDays, match="has only 30% of its usual audience on 2024-01-09$"):
+        report.run_feed_report(spark, CLOCK, feed, destination, 3, require=Landed(0.5))
+    report.run_feed_report(spark, CLOCK, feed, destination, 3, require=Landed(0.3))
+    assert destination.outbox(spark).read().count() == 1
+
+
 def test_stopped_rerun_becomes_current_only_through_its_retry(
     spark, logs, destination, tmp_path, monkeypatch
 ):
@@ -86,6 +96,18 @@ def test_other_report_settings_are_refused_in_a_retry_and_applied_in_a_rerun(
     assert longer.count() == 3
 
 
+def test_restatements_list_changed_added_and_removed_points(spark, logs, destination, tmp_path):
+    report.run_feed_report(spark, CLOCK, logs.feed, destination, days=14)
+    write_logs(tmp_path, [view(NOON, 7), view(NOON - 3 * DAY, 7)])
+    report.run_feed_report(spark, CLOCK, logs.feed, destination, attempt=RERUN)
+    changes = restated_points(destination.charts(spark).read(), destination.revisions(spark))
+    assert rows_of(changes.where("chart = 'feed_dau'"), "revision", "x", "y_before", "y") == [
+        (2, at("2024-01-02"), 1, None),
+        (2, at("2024-01-06"), None, 1),
+        (2, at("2024-01-09"), 2, 3),
+    ]
+
+
 def test_unfinished_revision_is_given_up_once_a_rerun_overtakes_it(spark, destination):
     run = destination.run(spark, "job-1")
     first = run.open(Attempt(), {"k": 2}, lambda: spark.range(1))

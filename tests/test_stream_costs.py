@@ -51,7 +51,8 @@ def test_layers_merge_per_group_and_a_replayed_batch_adds_nothing(spark, tmp_pat
     table.add(spark.range(2).withColumn("day", F.col("id").cast("int")), ["0", "1"], 0)
     untouched = table.read(["0"]).inputFiles()
     for batch in (1, 2, 2, 3):
-        table.add(spark.range(1, 3).withColumn("day", F.lit(1)), ["1"], batch, lambda r: r.distinct())
+        rows = spark.range(1, 3).withColumn("day", F.lit(1))
+        table.add(rows, ["1"], batch, lambda merged: merged.distinct())
     assert table.groups() == {"0": [1], "1": [4]}
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 1)]
     assert table.read(["0"]).inputFiles() == untouched
