@@ -4,4 +4,8 @@ They take a DataFrame with an integer ``doc_id`` and a ``text``. Unless an opera
 a null text counts as empty, a text of any length is processed whole, every input row gets a result
 even if it is repeated or has no id, and an empty table gives an empty result. Other columns are
 never read; one that is named like a result column is replaced by it.
+
+A task works on blocks of bounded size, but a row cannot be split. A text that is longer than a
+block needs memory in proportion to its length: a few times for operators that read it in parts, and
+up to about ten times for those that compare all its words.
 """

@@ -45,13 +45,21 @@ class Forest:
         return sigmoid(self.bias + self.leaves[tree, node - inner_nodes].sum(axis=1))
 
 
-def fit_forest(table: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
-    """Minimise the logistic loss on rows of finite features. Without rows, all chances are 0.5."""
+def fit_forest(
+    table: np.ndarray,
+    labels: np.ndarray,
+    boosting: Boosting = Boosting(),
+    shares: np.ndarray | float = 1.0,
+) -> Forest:
+    """Minimise the logistic loss on rows of finite features, each counting ``shares`` times.
+
+    Without rows, all chances are 0.5.
+    """
     inner_nodes = 2**boosting.depth - 1
     features = np.zeros((boosting.trees, inner_nodes), np.intp)
     thresholds = np.full((boosting.trees, inner_nodes), np.inf)
     leaves = np.zeros((boosting.trees, inner_nodes + 1))
-    bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    bias = float(np.log((np.sum(shares * labels) + 1) / (np.sum(shares * (1 - labels)) + 1)))
     if not len(labels):
         return Forest(features, thresholds, leaves, bias)
 
@@ -61,7 +69,7 @@ def fit_forest(table: np.ndarray, labels: np.ndarray, boosting: Boosting = Boost
     for tree in range(boosting.trees):
         offered = random.permutation(len(edges))[: max(1, int(boosting.feature_share * len(edges)))]
         chances = sigmoid(margins)
-        gradients, hessians = chances - labels, chances * (1 - chances)
+        gradients, hessians = shares * (chances - labels), shares * chances * (1 - chances)
         place = np.zeros(len(labels), np.intp)
         for level in range(boosting.depth):
             nodes = slice(2**level - 1, 2 ** (level + 1) - 1)

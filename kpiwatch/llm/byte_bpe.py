@@ -97,7 +97,9 @@ def encode_texts(
     """``docs`` with the ``ids`` of each text, in which each match of ``pattern`` is merged alone.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are
-    read as U+FFFD. ``round_trip`` adds ``decoded``, the bytes of the ids, in the same pass.
+    read as U+FFFD. ``round_trip`` adds ``decoded``, the bytes of the ids, in the same pass. Each
+    row is encoded alone and whole, however long, and an empty table gives no rows. Columns with the
+    results' names are replaced.
     """
     cache, splitter = PieceCache(docs.sparkSession), regex.compile(pattern)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kpiwatch.llm import ragged
-from kpiwatch.llm.texts import NEWLINE, TextBlock
+from kpiwatch.llm.texts import TextBlock
 
 # Arrays derived from this much text still fit in a core's cache.
 BLOCK_BYTES = 256 * 1024
@@ -61,7 +61,21 @@ def parts_of(block: TextBlock, limit: int = BLOCK_BYTES, margin: int = 0) -> Ite
             first -= 1
         while data[last] & 0xC0 == 0x80:
             last += 1
-        shown = np.append(data[first:last], np.uint8(NEWLINE))
-        part = TextBlock(shown, np.array([0, len(shown)]))
+        part = block.excerpt(first, last)
         yield Chunk(slice(0, 1), part, start - first, end - first + (end == size))
         start = end
+
+
+def windowed_parts(
+    block: TextBlock, window: int, limit: int = BLOCK_BYTES
+) -> Iterator[tuple[int, TextBlock]]:
+    """The block itself, or a long text in parts that hold each run of ``window`` bytes once.
+
+    Each part comes with the place in the text at which it starts.
+    """
+    size = len(block.data) - 1
+    if len(block) != 1 or size < limit + window:
+        yield 0, block
+        return
+    for start in range(0, size - window + 1, limit):
+        yield start, block.excerpt(start, min(start + limit + window - 1, size))

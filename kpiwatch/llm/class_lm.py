@@ -108,9 +108,13 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``score`` is its base-10 log probability and ``perplexity`` the same per token. ``base_score``
     is that under a unigram model with the same counts. Of its ``n_tokens``, ``n_known`` were seen
     in training. A null or empty text is the end token alone. Every row is scored, whatever its id.
+    A text of any length is scored whole, and an empty table gives no rows. Columns with the
+    results' names are replaced.
     """
     results = ("n_tokens", "n_known", "base_score", "score", "perplexity")
-    rows = docs.select(F.struct(docs.drop("text", *results)["*"]).alias("row"), "text")
+    # The emptied text keeps the struct from having no field, which Parquet cannot store.
+    row = F.struct(docs.drop(*results)["*"]).withField("text", F.lit(""))
+    rows = docs.select(row.alias("row"), "text")
     with workspace(docs.sparkSession) as store:
         partial = _score_common_tokens(rows, model).drop("text")
         partial = store(partial.withColumn("row_number", F.monotonically_increasing_id()))
@@ -135,7 +139,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         (log_counts - F.col("n_tokens") * float(unigram_total)).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    ).drop("text")
 
 
 def _tokens(block: TextBlock) -> tuple[pa.Array, np.ndarray]:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiwatch.functions.columns import ColumnOrName, as_column
 from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, map_texts, text_bytes
 from kpiwatch.llm.joins import join_summary
@@ -25,9 +26,9 @@ _TILE_OVERLAP = 3 * 1024
 _WHOLE_TEXT = -1
 
 
-def addressed(docs: DataFrame) -> DataFrame:
+def addressed(docs: DataFrame, number: ColumnOrName = "doc_id") -> DataFrame:
     """``doc, variant, text``, the text in UTF-8."""
-    return docs.select(*_address(), text_bytes().alias("text"))
+    return docs.select(*_address(number), text_bytes().alias("text"))
 
 
 def addresses_at(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
@@ -66,10 +67,12 @@ def with_excerpt(spans: DataFrame, tiles: DataFrame) -> DataFrame:
     return requests.join(tiles, [*ADDRESS, "tile"]).select(*spans.columns, text.alias("text"))
 
 
-def with_removed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def with_removed_spans(
+    docs: DataFrame, spans: DataFrame, number: ColumnOrName = "doc_id"
+) -> DataFrame:
     """``docs`` with ``removed_spans``, each text's spans in any order; null if it has none."""
     gathered = F.collect_set(F.struct("start", "end")).alias("removed_spans")
-    rows = docs.drop("removed_spans").select(F.struct("*").alias("row"), *_address())
+    rows = docs.drop("removed_spans").select(F.struct("*").alias("row"), *_address(number))
     joined = join_summary(rows, spans.groupBy(*ADDRESS).agg(gathered), *ADDRESS, how="left")
     return joined.select("row.*", "removed_spans")
 
@@ -89,6 +92,6 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.
     return ragged.list_array(spans, by_text)
 
 
-def _address() -> tuple[Column, Column]:
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
+def _address(number: ColumnOrName) -> tuple[Column, Column]:
+    doc = F.coalesce(as_column(number).cast("long"), F.lit(np.iinfo(np.int64).max))
     return doc.alias("doc"), F.xxhash64(text_bytes()).alias("variant")

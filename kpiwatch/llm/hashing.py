@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
-from kpiwatch.llm.ragged import offsets_of, ranges
+from kpiwatch.llm.ragged import bounded_slices, offsets_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+_BYTES_AT_ONCE = 1 << 19
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -32,7 +34,20 @@ def sliding_view(data: np.ndarray, dtype: str) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of all the bytes of each span, taken eight at a time."""
+    """A hash of all the bytes of each span. Spans of much data are hashed a few at a time."""
+    if len(data) <= _BYTES_AT_ONCE:
+        return _octet_hashes(data, starts, ends)
+    hashes = np.empty(len(starts), np.uint64)
+    for some in list(bounded_slices(offsets_of(ends - starts), _BYTES_AT_ONCE)):
+        low, high = starts[some].min(), ends[some].max()
+        if ends[some.start] - starts[some.start] > _BYTES_AT_ONCE:
+            hashes[some] = xxhash.xxh3_64_intdigest(data[low:high])
+        else:
+            hashes[some] = _octet_hashes(data[low : high + 1], starts[some] - low, ends[some] - low)
+    return hashes
+
+
+def _octet_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     octets, lengths = sliding_view(data, "<u8"), ends - starts
     hashes = octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes += lengths.astype(np.uint64) * _GAMMA

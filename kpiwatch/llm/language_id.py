@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, annotate
 from kpiwatch.llm.sampling import SampleBound, collect_sample
 from kpiwatch.llm.texts import SPACE, TextBlock
@@ -26,6 +27,7 @@ UNDETERMINED = "und"
 _HASH_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_PRODUCT = 64
+_CHARACTERS_AT_ONCE = 1 << 18
 # A text whose outputs add up to less than this is unlike every language, and is scored down.
 _FULL_EVIDENCE = 0.5
 
@@ -99,7 +101,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the
     model had nothing to learn from. Ties go to the language that sorts first. Rows are judged
-    alone, and only by their texts.
+    alone, and only by their texts. A long text is read whole, a part at a time, and an empty table
+    gives no rows. Columns with the results' names are replaced.
     """
 
     def predict(block: TextBlock) -> Columns:
@@ -119,14 +122,15 @@ def presence(texts: Sequence[str], max_order: int) -> Iterator[np.ndarray]:
     gap = " " * (max_order - 1)
     for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
         padded = [f"{gap}{text} " for text in texts[first : first + _TEXTS_PER_PRODUCT]]
-        codes = np.frombuffer(("".join(padded) + gap).encode("utf-32-le"), np.uint32)
-        codes = np.where(codes < len(_FOLDED), _FOLDED.take(codes, mode="clip"), codes)
-        row_starts = np.repeat(np.arange(len(padded)) << _HASH_BITS, [len(t) for t in padded])
+        joined, offsets = "".join([*padded, gap]), ragged.offsets_of([len(t) for t in padded])
         marks = np.zeros(len(padded) << _HASH_BITS, bool)
-        hashes = np.zeros(len(row_starts), np.uint32)
-        for order in range(max_order):
-            hashes = (hashes ^ (hashes >> 15) ^ codes[order : order + len(hashes)]) * _MULTIPLIER
-            marks[row_starts + (hashes >> (32 - _HASH_BITS))] = True
+        for start, end, within in ragged.stretches(offsets, _CHARACTERS_AT_ONCE):
+            codes = np.frombuffer(joined[start : end + len(gap)].encode("utf-32-le"), np.uint32)
+            codes = np.where(codes < len(_FOLDED), _FOLDED.take(codes, mode="clip"), codes)
+            row_starts, hashes = ragged.owners(within) << _HASH_BITS, np.zeros(end - start, "u4")
+            for order in range(max_order):
+                hashes = (hashes ^ hashes >> 15 ^ codes[order : order + len(hashes)]) * _MULTIPLIER
+                marks[row_starts + (hashes >> (32 - _HASH_BITS))] = True
         marks = marks.reshape(len(padded), -1)
         yield marks * np.array([[np.count_nonzero(row) ** -0.5] for row in marks], np.float32)
 

@@ -21,12 +21,13 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_calibrated(
-    rows: Sequence[SparseRow], labels: np.ndarray, width: int
+    rows: Sequence[SparseRow], labels: np.ndarray, width: int, shares: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias whose margin is the calibrated log-odds of label 1.
 
     A row is a pair of distinct columns and their values. One model is fitted without each fold,
-    and the result is their mean, scaled by how well they did on the rows they had not seen.
+    and the result is their mean, scaled by how well they did on the rows they had not seen. In that
+    scaling, a row counts as many times as ``shares`` says.
     """
     folds = np.empty(len(labels), int)
     folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
@@ -38,34 +39,31 @@ def fit_calibrated(
         for i in np.flatnonzero(folds == fold):
             columns, values = rows[i]
             margins[i] = weights[columns] @ values
-    slope, bias = platt_scaling(margins, labels)
+    slope, bias = platt_scaling(margins, labels, shares)
     return slope * mean_weights, bias
 
 
-def sampling_offset(labels: np.ndarray, weights: np.ndarray) -> float:
-    """What to add to log-odds that were fitted on a sample without its ``weights`` by label."""
-    ones, zeros = weights[labels == 1], weights[labels == 0]
-    return float(np.log(ones.mean() / zeros.mean())) if len(ones) and len(zeros) else 0.0
-
-
-def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    margins: np.ndarray, labels: np.ndarray, shares: np.ndarray | float = 1.0
+) -> tuple[float, float]:
     """The slope and bias that turn margins into log-odds (Platt, 1999).
 
     Targets are smoothed by the class sizes, so the fit stays finite on separable rows. With one
     class, no rows or misleading margins, the slope is 0 and the bias gives the smoothed share of 1.
     """
-    ones, zeros = np.sum(labels == 1), np.sum(labels == 0)
+    ones, zeros = np.sum(shares * (labels == 1)), np.sum(shares * (labels == 0))
     fitted = prior = np.array([0.0, np.log((ones + 1) / (zeros + 1))])
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
     design = np.column_stack((margins, np.ones(len(margins))))
 
     def loss(candidate: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ candidate) - targets * (design @ candidate))
+        log_odds = design @ candidate
+        return np.sum(shares * (np.logaddexp(0, log_odds) - targets * log_odds))
 
     for _ in range(_NEWTON_STEPS if ones and zeros else 0):
         chances = sigmoid(design @ fitted)
-        curvature = design.T * (chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (chances - targets))
+        curvature = design.T * (shares * chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (shares * (chances - targets)))
         fitted = min((fitted - step / 2**halvings for halvings in range(12)), key=loss)
     slope, bias = fitted if fitted[0] > 0 else prior
     return float(slope), float(bias)

@@ -62,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int, payload: Sequence[str] = ()) -> DataF
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length take their slots in the
     order of a hash of their columns, so the packing is repeatable; ``payload`` columns only travel
-    along and have no say in it. Repeated rows each get a slot. No pieces give no rows.
+    along and have no say in it. Repeated rows each get a slot. No pieces give no rows. Columns
+    named ``sequence_id`` or ``offset`` are replaced.
     """
     spark, pieces = pieces.sparkSession, materialize(pieces.drop("sequence_id", "offset"))
     plan = plan_best_fit(dict(pieces.groupBy("length").count().collect()), capacity)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,6 @@ from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import annotate
 from kpiwatch.llm.boosting import Boosting, Forest, fit_forest
 from kpiwatch.llm.chunks import text_blocks
-from kpiwatch.llm.logistic import sampling_offset
 from kpiwatch.llm.sampling import SampleBound, collect_sample
 from kpiwatch.llm.texts import TextBlock
 
@@ -45,14 +43,14 @@ def fit_quality_forest(
     texts, labels, shares = collect_sample(labelled.where(F.col("label").isin(0, 1)), bound)
     blocks = [block for _, block in text_blocks(texts)] or [TextBlock.of(pa.array([""]))]
     table = np.concatenate([_table(block) for block in blocks])[: len(labels)]
-    forest = fit_forest(table, labels.astype(float), boosting)
-    return replace(forest, bias=forest.bias + sampling_offset(labels, shares))
+    return fit_forest(table, labels.astype(float), boosting, shares)
 
 
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, the chance that the text is good.
 
-    A null text scores like an empty one. Rows are scored alone, whatever their ids.
+    A null text scores like an empty one. Rows are scored alone and whole, whatever their ids and
+    lengths, and an empty table gives no rows. A column named ``score`` is replaced.
     """
     return annotate(docs, "score double", lambda b: {"score": forest.probabilities(_table(b))})
 

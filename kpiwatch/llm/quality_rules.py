@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, annotate
 from kpiwatch.llm.chunks import text_blocks
 from kpiwatch.llm.hashing import mix, sliding_view
-from kpiwatch.llm.logistic import SparseRow, fit_calibrated, sampling_offset, sigmoid
+from kpiwatch.llm.logistic import SparseRow, fit_calibrated, sigmoid
 from kpiwatch.llm.sampling import SampleBound, collect_sample
 from kpiwatch.llm.texts import Spans, TextBlock
 
@@ -25,6 +26,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _HASH_BITS = 18
 _CHARACTER_ORDERS = (1, 2, 3)
+_NGRAMS_AT_ONCE = 1 << 18
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " base_failed boolean, kept boolean, probability double"
@@ -51,9 +53,9 @@ class NgramModel:
     def probabilities(self, block: TextBlock, words: Spans) -> np.ndarray:
         """The chance that each text is good."""
         margins = np.full(len(block), self.bias)
-        for buckets, offsets in _ngram_families(block, words):
+        for buckets, offsets, totals in _ngrams(block, words):
             sums = ragged.segment_sums(self.weights.take(buckets), offsets, np.float64)
-            margins += sums / np.maximum(np.diff(offsets), 1)
+            margins += sums / np.maximum(totals, 1)
         return sigmoid(margins)
 
 
@@ -65,8 +67,8 @@ def fit_ngram_model(labelled: DataFrame, bound: SampleBound = SampleBound()) ->
     """
     texts, labels, shares = collect_sample(labelled.where(F.col("label").isin(0, 1)), bound)
     rows = [row for _, block in text_blocks(texts) for row in _feature_rows(block)]
-    weights, bias = fit_calibrated(rows, labels, 1 << _HASH_BITS)
-    return NgramModel(weights.astype(np.float32), bias + sampling_offset(labels, shares))
+    weights, bias = fit_calibrated(rows, labels, 1 << _HASH_BITS, shares)
+    return NgramModel(weights.astype(np.float32), bias)
 
 
 def apply_quality_rules(
@@ -78,7 +80,8 @@ def apply_quality_rules(
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     a window that the text holds twice). ``base_failed`` marks too few words or too many repeated
     ones, and ``kept`` the other texts that reach ``min_probability``. A null or empty text has
-    counts of 0, and so fails. Rows are judged alone, whatever their ids.
+    counts of 0, and so fails. Rows are judged alone and whole, whatever their ids and lengths, and
+    an empty table gives no rows. Columns with the results' names are replaced.
     """
 
     def judge(block: TextBlock) -> Columns:
@@ -101,39 +104,46 @@ def _counts(block: TextBlock, words: Spans, repeat_window: int) -> dict[str, np.
     return {
         "n_words": words.counts(),
         "word_chars": word_bytes - block.count(block.data & 0xC0 == 0x80),
-        "n_symbols": block.count(np.logical_or.reduce([block.data == s for s in SYMBOLS])),
+        "n_symbols": block.count(reduce(np.logical_or, (block.data == s for s in SYMBOLS))),
         "n_dup_lines": lines.counts() - lines.distinct_counts(),
         "n_repeat_words": ragged.segment_sums(repeated, words.offsets),
     }
 
 
-def _ngram_families(block: TextBlock, words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of each kind of n-gram, with their offsets by text.
+def _ngrams(block: TextBlock, words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bounded runs of buckets of one kind, their offsets by text, and each text's total of it.
 
     The kinds are words, word pairs, the shapes of word pairs (both lengths, and whether the words
     are equal), and runs of one to three UTF-8 bytes.
     """
-    hashes, lengths = words.hashes(), np.minimum(words.ends - words.starts, 15)
+    hashes, lengths = words.hashes(), np.minimum(words.ends - words.starts, 15).astype(np.int16)
     before = ragged.previous(hashes, words.offsets)
     shapes = (ragged.previous(lengths, words.offsets) * 16 + lengths) * 2 + (before == hashes)
-    for keys in (hashes, mix(before) ^ hashes, mix(shapes)):
-        yield (keys >> (64 - _HASH_BITS)).astype(np.intp), words.offsets
+    for start, end, offsets in ragged.stretches(words.offsets, _NGRAMS_AT_ONCE):
+        own = hashes[start:end]
+        for keys in (own, mix(before[start:end]) ^ own, mix(shapes[start:end])):
+            yield (keys >> (64 - _HASH_BITS)).astype(np.intp), offsets, words.counts()
 
-    quads = sliding_view(block.data, "<u4").copy()
-    for own_bytes in range(1, max(_CHARACTER_ORDERS)):
-        near_end = np.maximum(block.offsets[1:] - own_bytes, block.offsets[:-1])
-        quads[near_end] &= (1 << 8 * own_bytes) - 1
-    for order in _CHARACTER_ORDERS:
-        keys = ((quads << (32 - 8 * order) >> 4) + order) * np.uint32(0x9E3779B1)
-        yield (keys >> (32 - _HASH_BITS)).astype(np.intp), block.offsets
+    for start, end, offsets in ragged.stretches(block.offsets, _NGRAMS_AT_ONCE):
+        quads = sliding_view(block.data[start : end + 3], "<u4")[: end - start].copy()
+        for own_bytes in range(1, max(_CHARACTER_ORDERS)):
+            near_end = np.maximum(block.offsets[1:] - own_bytes, block.offsets[:-1]) - start
+            quads[near_end[(near_end >= 0) & (near_end < len(quads))]] &= (1 << 8 * own_bytes) - 1
+        for order in _CHARACTER_ORDERS:
+            keys = ((quads << (32 - 8 * order) >> 4) + order) * np.uint32(0x9E3779B1)
+            yield (keys >> (32 - _HASH_BITS)).astype(np.intp), offsets, np.diff(block.offsets)
 
 
 def _feature_rows(block: TextBlock) -> Iterator[SparseRow]:
     """Each text's buckets, and their frequencies within their kinds."""
-    families = list(_ngram_families(block, block.words()))
+    runs = _ngrams(block, block.words())
+    if len(block) == 1:
+        dense = sum(np.bincount(run, minlength=1 << _HASH_BITS) / total for run, _, total in runs)
+        yield np.flatnonzero(dense).astype(np.int32), dense[dense > 0].astype(np.float32)
+        return
+    runs = list(runs)
     for text in range(len(block)):
-        parts = [buckets[offsets[text] : offsets[text + 1]] for buckets, offsets in families]
-        sizes = np.array([len(part) for part in parts])
+        parts = [buckets[offsets[text] : offsets[text + 1]] for buckets, offsets, _ in runs]
         columns, places = np.unique(np.concatenate(parts).astype(np.int32), return_inverse=True)
-        shares = np.repeat(1 / np.maximum(sizes, 1), sizes)
+        shares = np.repeat([1 / max(totals[text], 1) for *_, totals in runs], list(map(len, parts)))
         yield columns, np.bincount(places, shares).astype(np.float32)

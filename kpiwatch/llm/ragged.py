@@ -58,6 +58,13 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
+def stretches(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The start and end of every ``limit`` elements, and the offsets of all segments within."""
+    for start in range(0, offsets[-1], limit):
+        end = min(start + limit, int(offsets[-1]))
+        yield start, end, np.clip(offsets, start, end) - start
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open spans cover, in order. Spans that touch are joined."""
     order = np.argsort(starts, kind="stable")

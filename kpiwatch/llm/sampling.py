@@ -29,7 +29,7 @@ class SampleBound:
 
 
 class Sample(NamedTuple):
-    """With its ``weights``, which average 1, each label has the share that it has in the table."""
+    """With its ``weights``, the least of which is 1, each label has its share of the table."""
 
     texts: pa.Array
     labels: np.ndarray
@@ -71,8 +71,8 @@ def collect_sample(labelled: DataFrame, bound: SampleBound, *, balanced: bool =
 
 def _weights(labels: np.ndarray, counts: dict) -> np.ndarray:
     kinds, places, drawn = np.unique(labels, return_inverse=True, return_counts=True)
-    in_table = np.array([counts[kind] for kind in kinds])
-    return (in_table / drawn * len(labels) / max(in_table.sum(), 1))[places]
+    stands_for = np.array([counts[kind] for kind in kinds]) / drawn
+    return stands_for[places] / min(stands_for, default=1)
 
 
 def _first_draws_beyond(bound: SampleBound, drawn: DataFrame, shares: dict) -> dict:

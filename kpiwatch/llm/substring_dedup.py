@@ -42,7 +42,8 @@ def remove_repeated_passages(
     the new ``text``, the result has ``n_words``, ``n_removed`` and ``removed_spans`` (in words).
     Kept words retain the white space after them, or with ``keep_layout=False`` are joined by one
     space. A null text becomes empty. Rows that share an id take nothing from each other, and a
-    null id counts as the largest.
+    null id counts as the largest. A text of any length is searched whole, and an empty table gives
+    no rows. Columns with the results' names are replaced, and all others pass through.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import excerpts, ragged
-from kpiwatch.llm.batches import Columns, annotate, map_groups, map_texts
+from kpiwatch.llm.batches import Columns, annotate, map_batches, map_groups
+from kpiwatch.llm.chunks import text_blocks, windowed_parts
 from kpiwatch.llm.excerpts import ADDRESS, REMOVED_SPANS, SPAN
 from kpiwatch.llm.hashing import mix, sliding_view, window_hashes
 from kpiwatch.llm.joins import distinct_rows, join_summary
@@ -50,16 +51,19 @@ def remove_repeated_bytes(
     Every occurrence goes, in the same text or another, overlapping or not; so repeated rows empty
     each other, and ids play no part. Besides the new ``text``, the result has ``n_bytes``,
     ``n_removed`` and ``removed_spans`` (in bytes). A character that a span cuts goes too, unless
-    ``as_bytes`` asks for exactly the remaining bytes. A null text becomes empty.
+    ``as_bytes`` asks for exactly the remaining bytes. A null text becomes empty, a long one is
+    searched in overlapping parts, and an empty table gives no rows. Columns with the results' names
+    are replaced, and all others pass through.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    number = F.col("doc_id").try_cast("long")
     with transient_tables(docs.sparkSession) as keep:
-        found = _repeats(excerpts.addressed(docs), min_bytes, max_bucket_bytes)
+        found = _repeats(excerpts.addressed(docs, number), min_bytes, max_bucket_bytes)
         spans = keep(reduce(DataFrame.union, found))
     kind = "binary" if as_bytes else "string"
     return annotate(
-        excerpts.with_removed_spans(docs, spans),
+        excerpts.with_removed_spans(docs, spans, number),
         f"text {kind}, n_bytes long, n_removed long, {REMOVED_SPANS}",
         partial(_remove, as_bytes=as_bytes),
         "removed_spans",
@@ -70,9 +74,9 @@ def _repeats(texts: DataFrame, window: int, max_bucket_bytes: int) -> Iterator[D
     """The repeated spans. Each round takes the buckets that were too large for the one before."""
     pieces, whole_texts = texts.withColumn("start", F.lit(0)), True
     for gram in _anchor_lengths(window):
-        cut = partial(_fragments, gram=gram, window=window)
+        cut = partial(_all_fragments, gram=gram, window=window)
         schema = _FRAGMENT if whole_texts else f"{_FRAGMENT}, text binary"
-        fragments = map_texts(pieces, schema, cut)
+        fragments = map_batches(pieces, schema, cut)
         fragments = materialize(_in_shared_buckets(materialize(fragments)))
         distinct = materialize(_distinct(fragments))
         copied = distinct.where("copies > 1").select("digest")
@@ -100,7 +104,16 @@ def _anchor_lengths(window: int) -> Iterator[int]:
     yield window
 
 
-def _fragments(block: TextBlock, batch: pa.RecordBatch, gram: int, window: int) -> Columns:
+def _all_fragments(batches: Iterator[pa.RecordBatch], gram: int, window: int) -> Iterator[Columns]:
+    for batch in batches:
+        for rows, block in text_blocks(batch["text"]):
+            for skipped, part in windowed_parts(block, window):
+                yield _fragments(part, batch[rows], skipped, gram, window)
+
+
+def _fragments(
+    block: TextBlock, batch: pa.RecordBatch, skipped: int, gram: int, window: int
+) -> Columns:
     """The runs of suffixes with equal anchors. In periodic text, the anchor ``recurs`` in a run."""
     stride = 1 if gram % 8 else 8
     units = mix(sliding_view(block.data, f"<u{stride}"))
@@ -114,7 +127,7 @@ def _fragments(block: TextBlock, batch: pa.RecordBatch, gram: int, window: int)
     starts, ends = found.first_window[runs[:-1]], found.last_window[runs[1:] - 1] + window
     rows, data = found.text[runs[:-1]], block.data.tobytes()
     texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    into_text = batch["start"].to_numpy()[rows] - block.offsets[rows]
+    into_text = batch["start"].to_numpy()[rows] + skipped - block.offsets[rows]
     return {
         **excerpts.addresses_at(batch, rows),
         "start": starts + into_text,

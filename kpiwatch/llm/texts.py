@@ -57,9 +57,12 @@ class Spans:
 
     def in_repeated_window(self, width: int) -> np.ndarray:
         """Whether each span is in a run of ``width`` that its text holds more than once."""
-        firsts, offsets = self.windows(width)
-        keys = window_hashes(self.hashes(), width)[firsts] ^ mix(ragged.owners(offsets))
-        firsts = firsts[ragged.is_repeated(keys)]
+        keys = window_hashes(self.hashes(), width)
+        if len(self.counts()) == 1:
+            firsts = np.flatnonzero(ragged.is_repeated(keys))
+        else:
+            firsts, offsets = self.windows(width)
+            firsts = firsts[ragged.is_repeated(keys[firsts] ^ mix(ragged.owners(offsets)))]
         return ragged.covered(firsts, firsts + width, len(self.starts))
 
     def distinct_counts(self) -> np.ndarray:
@@ -90,6 +93,11 @@ class TextBlock:
         texts = texts.cast(pa.large_binary()).fill_null(empty)
         return cls(*ragged.binary_parts(pc.binary_join_element_wise(texts, line_break, empty)))
 
+    def excerpt(self, start: int, end: int) -> TextBlock:
+        """A block whose only text is these bytes of this one."""
+        data = np.append(self.data[start:end], np.uint8(NEWLINE))
+        return TextBlock(data, np.array([0, len(data)]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

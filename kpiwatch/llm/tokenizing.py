@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from kpiwatch.llm import ragged
 from kpiwatch.llm.batches import Columns, map_texts, text_bytes
+from kpiwatch.llm.chunks import parts_of
 from kpiwatch.llm.piece_cache import CACHED_BLOCK_BYTES, PieceCache
 from kpiwatch.llm.texts import TextBlock, is_space, valid_strings
 
@@ -34,19 +36,23 @@ def token_pieces(
 
     A document is its text's ids followed by ``end_id``, so a null or empty text is that id alone.
     Only one longer than ``max_length`` is cut, into pieces of that length and a rest. ``ids`` holds
-    little-endian unsigned 32-bit integers. Every row gives its own pieces, whatever its id.
+    little-endian unsigned 32-bit integers. Every row gives its own pieces, whatever its id. Other
+    columns are ignored, and an empty table gives no rows.
 
     A tokenizer that drops white space, as a probe text shows, is called only once for each
-    different word. Any other is called for each different text.
+    different word, and a long text is read in parts. Any other is called for each different text.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     cut, cache = _finest_cut(tokenizer), PieceCache(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    limit = sys.maxsize if cut is _whole_texts else CACHED_BLOCK_BYTES
 
     def pieces(block: TextBlock, batch: pa.RecordBatch) -> Columns:
-        ids, offsets = cache.ids(*cut(block), lambda texts: _encode(shared.value, texts))
+        parts = (part.block for part in parts_of(block, limit))
+        found = [cache.ids(*cut(part), partial(_encode, shared.value)) for part in parts]
+        ids, offsets = np.concatenate([ids for ids, _ in found]), sum(ends for _, ends in found)
         ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-lengths // max_length)
         text, piece = np.repeat(np.arange(len(block)), counts), ragged.ranges(0, counts)

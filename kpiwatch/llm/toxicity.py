@@ -97,7 +97,7 @@ def fit_toxicity_model(
     if not found:
         return untrained
     matches = _Matches(*map(np.concatenate, zip(*found)))
-    return _fitted(untrained, matches, sample.labels, sample.weights)
+    return _fitted(untrained, matches, sample.labels, sample.weights / sample.weights.mean())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -4,8 +4,14 @@ import heapq
 import itertools
 import math
 import re
+import string
+import unicodedata
 from collections import Counter, defaultdict
 
+import numpy as np
+
+from kpiwatch.llm.hashing import mix, span_hashes
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -48,6 +54,68 @@ def quality_counts(text):
     )
 
 
+def ngram_buckets(text):
+    """The buckets of a text's words, word pairs, shapes of pairs, and runs of 1 to 3 bytes."""
+
+    def hashed(word):
+        return int(span_hashes(np.frombuffer(word, np.uint8), *np.array([[0], [len(word)]]))[0])
+
+    def mixed(number):
+        return int(mix(np.array([number], np.uint64))[0])
+
+    found = [(hashed(word.encode()), min(len(word.encode()), 15)) for word in words(text)]
+    pairs = list(zip([(0, 0), *found], found))
+    yield [own >> 46 for own, _ in found]
+    yield [(mixed(before) ^ own) >> 46 for (before, _), (own, _) in pairs]
+    yield [mixed((m * 16 + n) * 2 + (before == own)) >> 46 for (before, m), (own, n) in pairs]
+    data = (text or "").encode() + b"\n"
+    for order in (1, 2, 3):
+        runs = [int.from_bytes(data[at : at + order], "little") for at in range(len(data))]
+        yield [((run << 28 - 8 * order) + order) * 0x9E3779B1 % 2**32 >> 14 for run in runs]
+
+
+def text_statistics(text):
+    text, found = text or "", tuple(words(text))
+    size, lengths = len(text.encode()), [len(word.encode()) for word in found]
+    lines = [line for line in text.split("\n") if words(line)]
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace]
+    kinds += [".,;:", "!?", "|/\\_=", "#*$%&<>@^~", string.punctuation]
+    by_byte = [sum(map(text.count, kind)) for kind in kinds] + [size - sum(map(str.isascii, text))]
+    phrases = Counter(windows(found, 5))
+    by_word = [
+        sum(length == 1 for length in lengths),
+        sum(length in (2, 3) for length in lengths),
+        sum(length > 20 for length in lengths),
+        len(set(found)),
+        len(list(itertools.groupby(found))),
+        sum(cover([phrases[phrase] > 1 for phrase in windows(found, 5)], 5, len(found))),
+    ]
+    by_line = [len(found), len(set(lines)), sum(line[-1] in '.!?"' for line in lines)]
+    mean, mean_square = (sum(n**power for n in lengths) / max(len(found), 1) for power in (1, 2))
+    return [
+        *(count / max(size, 1) for count in by_byte),
+        *(size, len(found), mean, mean_square - mean**2),
+        *(count / max(len(found), 1) for count in by_word),
+        *(count / max(len(lines), 1) for count in by_line),
+    ]
+
+
+def forest_score(forest, row):
+    margin = forest.bias
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        node = 0
+        while node < len(features):
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        margin += leaves[node - len(features)]
+    return 1 / (1 + math.exp(-margin))
+
+
+def letter_ngrams(text, longest):
+    folded = "".join(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in text)
+    padded = " " * (longest - 1) + folded + " " * longest
+    return {gram for order in range(1, longest + 1) for gram in windows(padded, order)}
+
+
 def without_earlier_passages(rows, width):
     """For each row its id, kept words, number of words and removed spans."""
     first = defaultdict(lambda: math.inf)

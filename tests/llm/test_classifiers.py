@@ -1,13 +1,16 @@
 """The quality rules, the quality classifier and language identification."""
 
+import math
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.llm import queries
+from kpiwatch.llm import quality_rules, queries
 from kpiwatch.llm.boosting import Boosting, fit_forest
 from kpiwatch.llm.language_id import fit_language_model, identify_language, nystrom_ridge, presence
 from kpiwatch.llm.logistic import fit_calibrated, sigmoid
@@ -52,6 +55,12 @@ def in_three_languages(seed):
     return [(n, prose(chance, chance.randint(8, 80), name), name) for n, name in languages]
 
 
+def mixed_texts():
+    chance = random.Random(7)
+    blends = [f"{prose(chance, 60 - n)}.\n{junk(chance, n)}" for n in range(0, 60, 4)]
+    return [*blends, *ODD_TEXTS]
+
+
 def test_sample_keeps_to_its_bounds_and_is_repeatable(training):
     texts, labels, _ = collect_sample(training, SampleBound(rows=40), balanced=True)
     assert np.bincount(labels).tolist() == [20, 20]
@@ -180,6 +189,75 @@ def test_rules_on_the_sample_documents(spark, data_dir):
     assert judged.where("kept != (quality = 1 and not base_failed)").count() <= 2
 
 
+def test_probability_is_the_logistic_of_the_mean_weights_of_plain_ngrams(
+    spark, ngram_model, monkeypatch
+):
+    def probability(text):
+        kinds = [kind for kind in brute_force.ngram_buckets(text) if kind]
+        means = [np.mean(ngram_model.weights[kind], dtype=float) for kind in kinds]
+        return 1 / (1 + math.exp(-ngram_model.bias - sum(means)))
+
+    rows = numbered(mixed_texts())
+    monkeypatch.setattr(quality_rules, "_NGRAMS_AT_ONCE", 997)
+    verdicts = apply_quality_rules(documents(spark, rows), ngram_model)
+    found = rows_of(verdicts, "doc_id", "probability")
+    assert found == [(n, pytest.approx(probability(text), abs=1e-9)) for n, text in rows]
+
+
+def test_quality_score_is_a_walk_through_the_trees_with_plain_statistics(spark, training):
+    forest, rows = fit_quality_forest(training), numbered(mixed_texts())
+    statistics = [brute_force.text_statistics(text) for _, text in rows]
+    computed = text_statistics(TextBlock.of(pa.array([text for _, text in rows])))
+    assert np.column_stack(list(computed.values())) == pytest.approx(np.array(statistics))
+    found = rows_of(score_quality(documents(spark, rows), forest), "doc_id", "score")
+    expected = [brute_force.forest_score(forest, row) for row in statistics]
+    assert [score for _, score in found] == pytest.approx(expected)
+
+
+def test_languages_equal_a_kernel_ridge_regression_on_plain_sets_of_ngrams(spark, language_model):
+    def kernel(these, those):
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in those] for a in these])
+
+    chance, (_, texts, languages) = random.Random(6), zip(*in_three_languages(1))
+    blends = [(main, other) for main in SYLLABLES for other in SYLLABLES]
+    unseen = [f"{prose(chance, 40, a)}, {prose(chance, 12, b)}".title() for a, b in blends]
+    known, asked = ([brute_force.letter_ngrams(t, 4) for t in some] for some in (texts, unseen))
+    targets = np.array([[name == own for name in SYLLABLES] for own in languages], float)
+    dual = np.linalg.solve(kernel(known, known) + 0.1 * np.eye(len(known)), targets)
+    evidence = np.maximum(kernel(asked, known) @ dual, 0)
+    found = rows_of(identify_language(documents(spark, numbered(unseen)), language_model))
+    assert [row[2:] for row in found] == [
+        ([*SYLLABLES][row.argmax()], pytest.approx(row.max() / row.sum(), abs=0.02))
+        for row in evidence
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "wrong", "fold"),
+    [
+        (queries.quality_scores, "labels", "quality", 0, (4, 2)),
+        (queries.predicted_languages, "documents", "lang", "zz", (3, 1)),
+    ],
+    ids=["quality", "language"],
+)
+def test_held_out_labels_change_nothing(
+    spark, data_dir, tmp_path, query, table, column, wrong, fold
+):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1]
+
+    for name in ("documents", "labels"):
+        rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        if name == table:
+            rows = [row | {column: wrong} if is_held_out(row["doc_id"]) else row for row in rows]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    found = query(spark, data_dir)
+    assert rows_of(query(spark, str(tmp_path))) == rows_of(found)
+    for row in found.toArrow().to_pylist():
+        assert row["held_out"] == is_held_out(row["doc_id"])
+        assert "predicted" not in row or row["predicted"] == (row["score"] >= 0.7)
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     def accuracy(query, table, is_right):
         found = query(spark, data_dir).where("held_out")
