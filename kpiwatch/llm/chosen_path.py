@@ -8,8 +8,11 @@ to stay together in one child while less similar pairs soon part.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,46 +23,63 @@ from kpiwatch.runtime import materialize
 TOKENS = 128
 
 _DRAWS = 1 << 20
-# Tiling a node moves each member once per block, so branching pays only beyond this many blocks.
-_SHUFFLES_PER_LEVEL = 4
+# The part of the allowed misses that the screening by sketches may take.
+_SCREEN_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class ChosenPath:
     """Which documents count as similar, and how hard the search tries.
 
-    ``recall`` is the chance to find a pair that shares just ``min_percent`` of its tokens, even if
-    all its paths run down to ``max_depth``; most end far sooner. A task compares blocks of
-    ``leaf_size`` documents by their sketches, or blocks of ``group_size`` by their texts.
+    ``recall`` is the chance to find a pair that is just ``min_percent`` similar, even if all its
+    paths run down to ``max_depth``; most end far sooner. A node branches until at most
+    ``leaf_size`` documents are left to compare, and a task confirms blocks of ``group_size`` by
+    their texts. ``use_pivots`` only saves work on large groups of near copies.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     recall: float = 0.999
-    leaf_size: int = 2048
-    group_size: int = 256
+    leaf_size: int = 128
+    group_size: int = 128
     max_depth: int = 8
+    use_pivots: bool = True
 
     def __post_init__(self) -> None:
         if not (0 < self.min_percent <= 100 and 0 < self.recall < 1):
             raise ValueError("min_percent must be from 1 to 100, and recall between 0 and 1")
 
-    @property
+    @cached_property
     def trees(self) -> int:
         """How many independent trees reach the recall."""
-        similarity, (extra, children) = self.min_percent / 100, math.modf(100 / self.min_percent)
-        missed = 0.0
-        for _ in range(self.max_depth):
-            in_one_child = 1 - similarity * (1 - missed)
-            missed = in_one_child**children * (1 - extra + extra * in_one_child)
-        return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
+        return next(trees for trees in count(1) if self.miss_chance(trees) <= 1 - self.recall)
 
-    @property
+    @cached_property
     def min_agreeing_tokens(self) -> int:
-        """Five standard deviations below the agreement of a pair at the threshold."""
-        similarity = self.min_percent / 100
-        expected = TOKENS * similarity
-        return math.floor(expected - 5 * math.sqrt(expected * (1 - similarity)))
+        """A pair that agrees on fewer tokens is not compared by its texts."""
+        so_far = list(accumulate(self._agreement_chances()))
+        return bisect_right(so_far, _SCREEN_SHARE * (1 - self.recall))
+
+    def miss_chance(self, trees: int) -> float:
+        """The chance that a pair at the threshold is lost, be it by all trees or by the screening.
+
+        The trees choose among the same tokens, so a pair that agrees on few is unlucky in them all.
+        """
+        least, chances = self.min_agreeing_tokens, self._agreement_chances()
+        lost = [c * self._tree_miss(tokens / TOKENS) ** trees for tokens, c in enumerate(chances)]
+        return sum(chances[:least]) + sum(lost[least:])
+
+    def _agreement_chances(self) -> list[float]:
+        """For each number of tokens, the chance that a pair at the threshold agrees on so many."""
+        same, other = self.min_percent / 100, 1 - self.min_percent / 100
+        return [math.comb(TOKENS, n) * same**n * other ** (TOKENS - n) for n in range(TOKENS + 1)]
+
+    def _tree_miss(self, agreement: float) -> float:
+        (extra, children), missed = math.modf(100 / self.min_percent), 0.0
+        for _ in range(self.max_depth):
+            in_one_child = 1 - agreement * (1 - missed)
+            missed = in_one_child**children * (1 - extra + extra * in_one_child)
+        return missed
 
 
 def children_of_roots(search: ChosenPath) -> Column:
@@ -71,20 +91,20 @@ def children_of_roots(search: ChosenPath) -> Column:
 def first_level(signatures: DataFrame, search: ChosenPath) -> DataFrame:
     """``doc_id, weight, node, pivot`` for the children of all roots that hold several documents.
 
-    ``signatures`` has ``doc_id, weight, nodes``. A node's pivot is its smallest id. A similar pair
-    expects to share one node in each tree, so a document that has company in fewer than a third as
-    many, as through a line of boilerplate, goes no further.
+    ``signatures`` has ``doc_id, weight, nodes``. Only a node that is too large for a leaf has a
+    pivot, which is its smallest id.
     """
     members = signatures.select("doc_id", "weight", F.explode("nodes").alias("node"))
-    extremes = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
-    nodes = members.groupBy("node").agg(*extremes)
-    shared = join_summary(members, nodes.where("pivot < last").drop("last"), "node")
-    counted = shared.withColumn("nodes", F.count("*").over(Window.partitionBy("doc_id")))
-    return counted.where(F.col("nodes") >= search.trees // 3).drop("nodes")
+    pivot = F.when(F.count("*") > search.leaf_size, F.min("doc_id")).alias("pivot")
+    nodes = members.groupBy("node").agg(pivot, F.count("*").alias("size"))
+    return join_summary(members, nodes.where("size > 1").drop("size"), "node")
 
 
 def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
-    """``tile, doc_id``: each pivot with bounded shares of the documents that often meet it."""
+    """``tile, doc_id``: each pivot with bounded shares of the documents that often meet it.
+
+    No branching parts near copies, so a large group of them is joined up before the trees grow.
+    """
     meetings = members.where("doc_id != pivot").groupBy("doc_id", "weight", "pivot").count()
     followers = meetings.where(F.col("count") >= search.trees / 2)
     needed = F.ceil(F.sum("weight") / search.group_size)
@@ -97,12 +117,12 @@ def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
 def leaves(members: DataFrame, tokens: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
     """The leaves of each level, as ``in_blocks`` gives them, from the first level's ``members``.
 
-    Documents of one component need no comparing. A node is therefore small, and a leaf, once few
-    documents lie outside its main component. At ``max_depth`` every node is a leaf.
+    Documents of one component need no comparing. A node is therefore a leaf once no more than
+    ``leaf_size`` documents lie outside its main component. At ``max_depth`` every node is a leaf.
     """
     for depth in range(1, search.max_depth + 1):
         level = materialize(in_blocks(members, F.count("*") / search.leaf_size))
-        large = (F.col("other_blocks") > _SHUFFLES_PER_LEVEL) & F.lit(depth < search.max_depth)
+        large = (F.col("other_blocks") > 1) & F.lit(depth < search.max_depth)
         yield level.where(~large)
 
         members = level.where(large).select(*members.columns)

@@ -1,10 +1,10 @@
 """Groups near-duplicate documents with a chosen-path join on MinHash tokens.
 
-Documents with equal shingle sets enter the trees once. Each document is first compared with the
-pivots that it meets most often, which settles large groups of near copies in linear time. The trees
-are then grown only where a node still mixes components, and their leaves are compared exhaustively:
-first by four bits of every token, then on the full sets. Comparisons stay inside bounded tiles, and
-only a spanning forest of the confirmed links leaves a task.
+Documents with equal shingle sets enter the trees once. Every node branches until it is small, and
+each leaf is compared exhaustively: first by four bits of every token, then on the full sets. Only
+in nodes that are both large and dense are documents first compared with a pivot, which settles a
+great group of near copies in linear time. Comparisons stay inside bounded tiles, and only a
+spanning forest of the confirmed links leaves a task.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def near_duplicate_groups(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
     Two documents are linked if their shingle sets are similar enough. ``component_id`` is the
     smallest id that links reach, and that document is ``kept``. A text without words links to
     nothing. Rows that share an id are one document with several texts. A row without an id links
-    to nothing, has a null component and is kept.
+    to nothing, has a null component and is kept. Texts of any length are compared whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     with transient_tables(docs.sparkSession) as keep:
@@ -71,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
 
 
 def _merges(texts: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[DataFrame, DataFrame]:
-    """``node, root`` twice: the merges of documents with their pivots, and then of components."""
+    """``node, root`` twice: the merges of copies and around pivots, and then those in leaves."""
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     copies = join_summary(sets, firsts.where("rows > 1"), "digest").where("doc_id != first")
     copies = materialize(copies.select("doc_id", "first", "digest"))
@@ -79,18 +80,18 @@ def _merges(texts: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[Data
     placed = sets.withColumns({"weight": weight, "nodes": chosen_path.children_of_roots(search)})
     distinct = placed.join(copies, ["doc_id", "digest"], "anti")
     members = materialize(chosen_path.first_level(distinct, search))
-    texts = distinct_rows(materialize(texts.join(id_filter(members), "doc_id", "semi")), "doc_id")
 
     alone = {"component": F.col("doc_id")}
-    tiles = chosen_path.pivot_tiles(members, search).withColumns(alone)
-    links = _confirmed_links(tiles, texts, search).union(copies.select("doc_id", "first"))
-    around_pivots = _components(links)
+    links = copies.select("doc_id", "first")
+    if search.use_pivots and not members.dropna(subset="pivot").isEmpty():
+        tiles = materialize(chosen_path.pivot_tiles(members, search).withColumns(alone))
+        links = links.union(_confirmed_links(tiles, texts, search))
+    settled = _components(links)
 
-    members = _merged(members.drop("pivot").withColumns(alone), around_pivots)
+    members = _merged(members.drop("pivot").withColumns(alone), settled)
     clusters = materialize(_plausible_clusters(members, sets, search))
     tiles = chosen_path.tiles(chosen_path.in_blocks(clusters, F.sum("weight") / search.group_size))
-    texts = texts.join(id_filter(clusters), "doc_id", "semi")
-    return around_pivots, _components(_confirmed_links(tiles, texts, search))
+    return settled, _components(_confirmed_links(materialize(tiles), texts, search))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, search: ChosenPath) ->
         linked = components != components[least]
         yield {"component": components[linked], "other": components[least[linked]]}
 
-    rows = tiles.join(texts, "doc_id").select("tile", "component", "text")
+    needed = distinct_rows(materialize(texts.join(id_filter(tiles), "doc_id", "semi")), "doc_id")
+    rows = tiles.join(needed, "doc_id").select("tile", "component", "text")
     return map_groups(rows, "tile", _LINK, confirm)
 
 

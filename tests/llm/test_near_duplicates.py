@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from kpiwatch.llm import joins, near_duplicates, queries
+from kpiwatch.llm import chosen_path, joins, near_duplicates, queries
 from kpiwatch.llm.batches import map_groups
 from kpiwatch.llm.chosen_path import ChosenPath
 from kpiwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -44,7 +44,8 @@ def test_pairs_exactly_at_the_threshold_chains_and_odd_texts(spark):
     rows = shuffled(chance, texts)
     expected = brute_force.near_duplicate_groups(rows)
     assert sum(doc_id != first for doc_id, _, first in expected) == 100 + 49 + 11
-    assert rows_of(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == expected
+    found = near_duplicate_groups(documents(spark, rows), ChosenPath(use_pivots=False))
+    assert rows_of(found, *COLUMNS) == expected
 
 
 def test_large_groups_are_compared_in_small_parts_and_lose_no_link(spark, small_tiles_only):
@@ -75,13 +76,33 @@ def test_one_row_of_each_group_stays_and_all_without_an_id(spark, monkeypatch, b
     assert rows_of(kept, "doc_id") == [(None,), (3,), (4,), (7,), (10,)]
 
 
-def test_trees_are_just_enough_for_the_recall_in_a_simulation():
-    search, chance, shared_nodes = ChosenPath(), np.random.default_rng(0), np.ones(10**6, int)
+def test_near_copies_hidden_in_a_crowd_are_found_only_by_branching(spark, monkeypatch):
+    """Each passage of the last ten texts is also in half of all the others."""
+    chance, passages = random.Random(5), [f"p{n} q{n} and so it goes" for n in range(60)]
+    texts = [" ".join(chance.sample(passages, 30)) for _ in range(1200)]
+    texts += [" ".join([*passages, f"copy{n}"]) for n in range(10)]
+    docs, branch, levels = documents(spark, numbered(texts)), chosen_path._branch, []
+
+    def links():
+        groups = near_duplicate_groups(docs, ChosenPath(use_pivots=False))
+        return rows_of(groups.where("not kept"), "component_id", "doc_id")
+
+    monkeypatch.setattr(chosen_path, "_branch", lambda *args: levels.append(args) or branch(*args))
+    assert links() == [(1200, copy) for copy in range(1201, 1210)] and len(levels) >= 3
+    monkeypatch.setattr(chosen_path, "_branch", lambda *args: branch(*args).limit(0))
+    assert links() == []
+
+
+def test_trees_and_screening_together_reach_the_recall_in_a_simulation():
+    search, chance, pairs = ChosenPath(recall=0.98), np.random.default_rng(0), 200_000
+    agreeing = chance.binomial(chosen_path.TOKENS, 0.75, (pairs, 1))
+    shared_nodes = np.ones((pairs, search.trees), int) * (agreeing >= search.min_agreeing_tokens)
     for _ in range(search.max_depth):
         children = shared_nodes + chance.binomial(shared_nodes, 1 / 3)
-        shared_nodes = chance.binomial(children, 0.75)
-    missed = np.mean(shared_nodes == 0)
-    assert missed**search.trees < 1 - search.recall < missed ** (search.trees - 1)
+        shared_nodes = chance.binomial(children, agreeing / chosen_path.TOKENS)
+    missed = search.miss_chance(search.trees)
+    assert np.mean(~shared_nodes.any(axis=1)) == pytest.approx(missed, rel=0.05)
+    assert missed < 1 - search.recall < search.miss_chance(search.trees - 1)
     assert ChosenPath(min_percent=100).trees == 1
     with pytest.raises(ValueError, match="recall"):
         ChosenPath(recall=1)
