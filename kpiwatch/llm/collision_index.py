@@ -3,7 +3,8 @@
 One more coordinate puts all vectors on the unit sphere, where a larger inner product is a smaller
 distance. Each of many projections keeps them in a sorted array. A vector collides with a query
 where it lies in a window centred on the query, and is verified once it collides often enough.
-Searching a larger radius only widens the windows, so nothing is ever hashed again.
+Searching a larger radius only widens the windows, so nothing is ever hashed again, and only the
+newly covered entries are visited.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kpiwatch.llm import ragged
-
 # The half-width of a window, in standard deviations of a projected difference of one radius.
 _WINDOW = 1.5
 _DIAMETER = 2.0
 _LEAST_RADIUS = 0.01
 _PROBES = 9
-_CELLS_AT_ONCE = 1 << 17
+# Laid end to end this far apart, the arrays are one sorted array, and no window spans two.
+_SPACING = 8.0
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,38 @@ class Matches(NamedTuple):
     score: np.ndarray
 
 
+class _Windows:
+    """One query's window in each sorted array, and in how many of them each row lies."""
+
+    def __init__(self, keys: np.ndarray, rows: np.ndarray, centres: np.ndarray) -> None:
+        self._keys, self._rows, self._centres = keys, rows, centres
+        self._firsts = self._ends = keys.searchsorted(centres)
+        self.counts, self.visited = np.zeros(len(rows) // len(centres), int), 0
+
+    def widen(self, reach: float) -> None:
+        """Count what the windows gain, or what is still outside them if that is less."""
+        firsts, ends = self._keys.searchsorted([self._centres - reach, self._centres + reach])
+        covered = np.sum(ends - firsts)
+        if covered - np.sum(self._ends - self._firsts) <= len(self._rows) - covered:
+            self.counts += self._tally(np.append(firsts, self._ends), np.append(self._firsts, ends))
+        else:
+            edges = np.arange(len(firsts) + 1) * len(self.counts)
+            outside = self._tally(np.append(edges[:-1], ends), np.append(firsts, edges[1:]))
+            self.counts = len(firsts) - outside
+        self._firsts, self._ends = firsts, ends
+
+    def _tally(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        slices = [self._rows[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
+        self.visited += int(np.sum(ends - firsts))
+        return np.bincount(np.concatenate(slices), minlength=len(self.counts))
+
+
 class CollisionIndex:
-    """An index of finite, non-zero vectors."""
+    """An index of finite, non-zero vectors.
+
+    Over all searches, ``visited`` counts the entries read from its sorted arrays, and ``verified``
+    the inner products computed.
+    """
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing = Hashing()) -> None:
         self._vectors, self._growth = vectors, hashing.growth
@@ -56,45 +86,39 @@ class CollisionIndex:
         self._directions = _directions(hashing.projections, lifted.shape[1], random)
         self._half_width = _WINDOW / math.sqrt(lifted.shape[1])
         self._threshold = self._calibrate(hashing.recall, random)
-        projected = self._directions @ lifted.T
+        self._origins = _SPACING * np.arange(hashing.projections)
+        projected = self._directions @ lifted.T + self._origins[:, None]
         order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
-        np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
-        self.verified = 0
+        self._keys = np.take_along_axis(projected, order, axis=1).ravel()
+        self._rows = order.astype(np.min_scalar_type(len(vectors))).ravel()
+        self.visited = self.verified = 0
 
     def search(self, queries: np.ndarray, k: int) -> Matches:
-        """The ``k`` best rows found for each query, best first, ties to the earlier row.
-
-        A query's radius grows until it holds ``k`` verified rows, whatever the other queries do.
-        """
-        k, lengths = min(k, len(self._vectors)), _lengths(queries)
-        centres = self._directions[:, :-1] @ (queries / lengths[:, None]).T
-        best = Matches(np.empty(0, int), np.empty(0, int), np.empty(0))
-        seen = np.zeros((len(queries), len(self._vectors)), bool)
-        radii, active = np.full(len(queries), self._usual_radius(k)), np.arange(len(queries))
-        while len(active):
-            frequent = self._frequent(centres[:, active], radii[active], k)
-            query, row = np.nonzero(frequent & ~seen[active])
-            seen[active[query], row] = True
-            best = _top(best, self._verify(queries, active[query], row), k)
-            needed = self._distances(best.score[k - 1 :: k], lengths)
-            active = np.flatnonzero(needed > radii)
-            radii = np.minimum(needed, radii * self._growth)
-        return best
-
-    def collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and row, in how many sorted arrays the row is in the query's window."""
-        reach = np.array([-radii, radii]) * self._half_width
-        edges = [line.searchsorted(centre + reach) for line, centre in zip(self._sorted, centres)]
-        firsts, ends = np.array(edges, self._places.dtype).transpose(1, 0, 2)[..., None]
-        counts = np.zeros((len(radii), len(self._vectors)), np.min_scalar_type(len(centres)))
-        step = math.ceil(_CELLS_AT_ONCE / len(self._vectors))
-        for some in (slice(first, first + step) for first in range(0, len(radii), step)):
-            for places, first, end in zip(self._places, firsts[:, some], ends[:, some]):
-                # Unsigned places before the window wrap around, so one comparison tests both edges.
-                counts[some] += (places - first < end - first).view(np.uint8)
-        return counts
+        """The ``k`` best rows found for each query, best first, ties to the earlier row."""
+        k = min(k, len(self._vectors))
+        radius, lengths = self._usual_radius(k), _lengths(queries)
+        found = [self._best(query, length, radius, k) for query, length in zip(queries, lengths)]
+        return Matches(np.repeat(np.arange(len(queries)), k), *map(np.concatenate, zip(*found)))
+
+    def _best(
+        self, query: np.ndarray, length: float, radius: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores for one query, whose radius grows until it holds ``k`` verified rows."""
+        centres = self._directions[:, :-1] @ (query / length) + self._origins
+        windows = _Windows(self._keys, self._rows, centres)
+        rows, scores, seen = np.empty(0, int), np.empty(0), np.zeros(len(self._vectors), bool)
+        while True:
+            windows.widen(radius * self._half_width)
+            new = np.flatnonzero(self._frequent(windows.counts, k) & ~seen)
+            seen[new] = True
+            rows, scores = np.append(rows, new), np.append(scores, self._verify(query, new))
+            best = np.lexsort((rows, -scores))[:k]
+            rows, scores = rows[best], scores[best]
+            if (needed := self._distances(scores[-1], length)) > radius:
+                radius = min(needed, radius * self._growth)
+            else:
+                self.visited += windows.visited
+                return rows, scores
 
     def _usual_radius(self, k: int) -> float:
         """Where searches start: the distance from a few indexed rows to their ``k``-th best."""
@@ -102,13 +126,13 @@ class CollisionIndex:
         scores = np.partition(probes @ self._vectors.T, -k, axis=1)[:, -k]
         return max(np.median(self._distances(scores, _lengths(probes))), _LEAST_RADIUS)
 
-    def _frequent(self, centres: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
+    def _frequent(self, counts: np.ndarray, k: int) -> np.ndarray:
         """Which rows reach the threshold. It is lowered for a query that would get fewer than k."""
-        counts = self.collisions(centres, radii)
         frequent = counts >= self._threshold
-        short = np.flatnonzero(frequent.sum(axis=1) < k)
-        frequent[short] = counts[short] >= np.sort(counts[short], kind="stable")[:, [-k]]
-        return frequent
+        if np.count_nonzero(frequent) >= k:
+            return frequent
+        reaching = np.cumsum(np.bincount(counts)[::-1])
+        return counts >= np.count_nonzero(reaching >= k) - 1
 
     def _calibrate(self, recall: float, random: np.random.Generator) -> int:
         """The count that a share ``recall`` of the differences of exactly one radius reach."""
@@ -116,12 +140,10 @@ class CollisionIndex:
         projected = differences @ self._directions.T / _lengths(differences)[:, None]
         return int(np.quantile((np.abs(projected) < self._half_width).sum(axis=1), 1 - recall))
 
-    def _verify(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> Matches:
-        self.verified += len(row)
-        scores, step = np.empty(len(row)), math.ceil(_CELLS_AT_ONCE / 4 / queries.shape[1])
-        for some in (slice(first, first + step) for first in range(0, len(row), step)):
-            scores[some] = (queries[query[some]] * self._vectors[row[some]]).sum(axis=1)
-        return Matches(query, row, scores)
+    def _verify(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Row by row, since a matrix product may round equal vectors differently."""
+        self.verified += len(rows)
+        return (self._vectors[rows] * query).sum(axis=1)
 
     def _distances(self, scores: np.ndarray, query_lengths: np.ndarray) -> np.ndarray:
         cosines = scores / query_lengths / self._longest
@@ -139,10 +161,3 @@ def _directions(count: int, dimension: int, random: np.random.Generator) -> np.n
     size = min(count, dimension)
     sets = [np.linalg.qr(random.normal(size=(dimension, size)))[0] for _ in range(0, count, size)]
     return np.hstack(sets).T[:count]
-
-
-def _top(old: Matches, new: Matches, k: int) -> Matches:
-    both = Matches(*map(np.concatenate, zip(old, new)))
-    order = np.lexsort((both.row, -both.score, both.query))
-    order = order[ragged.ranges(0, np.bincount(both.query)) < k]
-    return Matches(*(column[order] for column in both))

@@ -21,7 +21,7 @@ from kpiwatch.runtime import shuffle_partitions
 _NUMBERS_PER_ROW = 64
 # Fewer queries than this do not repay building a shard's index once more.
 _LEAST_BLOCK_QUERIES = 512
-_PAIRS_AT_ONCE = 1 << 22
+_QUERIES_AT_ONCE = 1024
 
 
 def nearest_neighbours(
@@ -43,6 +43,7 @@ def nearest_neighbours(
 
     A row without an id, or whose vector is null, empty, zero, or holds a null or non-finite number,
     takes no part. Only vectors of equal dimension meet, and of those that share an id, one counts.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -96,7 +97,7 @@ def _search(
         query_ids, queries = _usable(tile, is_query)
         ids, vectors = _usable(tile, ~is_query)
         if len(queries) and len(vectors):
-            index, step = CollisionIndex(vectors, hashing), math.ceil(_PAIRS_AT_ONCE / len(vectors))
+            index, step = CollisionIndex(vectors, hashing), _QUERIES_AT_ONCE
             for some in (slice(start, start + step) for start in range(0, len(queries), step)):
                 yield _by_query(index.search(queries[some], k + 1), query_ids[some], ids)
 

@@ -6,7 +6,7 @@ import pytest
 
 from kpiwatch.llm import neighbours, queries
 from kpiwatch.llm.batches import map_groups
-from kpiwatch.llm.collision_index import CollisionIndex
+from kpiwatch.llm.collision_index import CollisionIndex, Hashing, _Windows
 from kpiwatch.llm.neighbours import nearest_neighbours
 from tests.helpers import rows_of
 from tests.llm.corpora import stored, with_clashing_columns
@@ -45,6 +45,28 @@ def test_index_reaches_its_recall_and_verifies_only_a_part(kind):
     assert index.verified < 0.4 * 100 * len(vectors)
 
 
+def test_windows_visit_a_small_share_of_the_entries_on_clustered_vectors():
+    chance = np.random.default_rng(0)
+    centres = chance.normal(size=(400, 48))
+    vectors = centres[chance.integers(400, size=16_000)] + 0.02 * chance.normal(size=(16_000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index, truth = CollisionIndex(vectors), np.sort(vectors[:100] @ vectors.T)[:, -10]
+    best = index.search(vectors[:100], 10)
+    assert np.mean(best.score >= truth[best.query] - 1e-9) > 0.93
+    assert index.visited < 0.04 * 100 * Hashing().projections * len(vectors)
+
+
+def test_widening_step_by_step_counts_like_one_scan_and_visits_no_entry_twice():
+    projected = np.random.default_rng(0).uniform(-1, 1, (5, 300)) + 8 * np.arange(5)[:, None]
+    centres = projected[:, 0] + 1e-9
+    windows = _Windows(np.sort(projected).ravel(), np.argsort(projected).ravel(), centres)
+    for reach in (0.05, 0.1, 0.3, 1.5, 1.6):
+        windows.widen(reach)
+        inside = np.abs(projected - centres[:, None]) < reach
+        assert windows.counts.tolist() == inside.sum(axis=0).tolist()
+        assert windows.visited == inside.sum() if reach < 1 else windows.visited < inside.sum()
+
+
 def test_shards_and_blocks_together_find_the_neighbours(spark):
     rows = list(enumerate(np.random.default_rng(1).normal(size=(900, 16)).tolist()))
     vectors = with_clashing_columns(embeddings(spark, rows))
