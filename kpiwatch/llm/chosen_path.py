@@ -3,6 +3,9 @@
 A node holds the documents that agree on every minwise token along its path. Each node chooses its
 own tokens to branch on, ``1 / similarity`` of them on average, so a pair at the threshold expects
 to stay together in one child while less similar pairs soon part.
+
+The top of a tree is grown by shuffles. As soon as a node fits in a task, the rest of its subtree is
+grown there.
 """
 
 from __future__ import annotations
@@ -14,15 +17,19 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.joins import join_summary
+from kpiwatch.llm import ragged
+from kpiwatch.llm.hashing import mix
+from kpiwatch.llm.joins import id_filter, join_summary
 from kpiwatch.runtime import materialize
 
 TOKENS = 128
 
 _DRAWS = 1 << 20
+_BLOCK_COLUMNS = ("node", "main", "main_blocks", "other_blocks")
 # The part of the allowed misses that the screening by sketches may take.
 _SCREEN_SHARE = 0.01
 
@@ -33,14 +40,15 @@ class ChosenPath:
 
     ``recall`` is the chance to find a pair that is just ``min_percent`` similar, even if all its
     paths run down to ``max_depth``; most end far sooner. A node branches until at most
-    ``leaf_size`` documents are left to compare, and a task confirms blocks of ``group_size`` by
-    their texts. ``use_pivots`` only saves work on large groups of near copies.
+    ``leaf_size`` documents are left to compare. A task takes blocks of ``task_size`` sketches or of
+    ``group_size`` texts. ``use_pivots`` only saves work on large groups of near copies.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     recall: float = 0.999
     leaf_size: int = 128
+    task_size: int = 4096
     group_size: int = 128
     max_depth: int = 8
     use_pivots: bool = True
@@ -106,7 +114,7 @@ def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
     No branching parts near copies, so a large group of them is joined up before the trees grow.
     """
     meetings = members.where("doc_id != pivot").groupBy("doc_id", "weight", "pivot").count()
-    followers = meetings.where(F.col("count") >= search.trees / 2)
+    followers = meetings.where(F.col("count") >= 0.75 * search.trees)
     needed = F.ceil(F.sum("weight") / search.group_size)
     blocks = followers.groupBy("pivot").agg(needed.alias("blocks"))
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile")
@@ -114,25 +122,50 @@ def pivot_tiles(members: DataFrame, search: ChosenPath) -> DataFrame:
     return join_summary(followers, blocks, "pivot").select(tile, with_pivot).distinct()
 
 
-def leaves(members: DataFrame, tokens: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
-    """The leaves of each level, as ``in_blocks`` gives them, from the first level's ``members``.
+def subtrees(members: DataFrame, tokens: DataFrame, search: ChosenPath) -> Iterator[DataFrame]:
+    """Level by level, the nodes that fit in a task, with their ``depth`` and ``in_blocks``.
 
-    Documents of one component need no comparing. A node is therefore a leaf once no more than
-    ``leaf_size`` documents lie outside its main component. At ``max_depth`` every node is a leaf.
+    ``members`` are those of the first level. Documents of one component need no comparing, so only
+    those outside a node's main component count. At ``max_depth`` no node branches any more.
     """
     for depth in range(1, search.max_depth + 1):
-        level = materialize(in_blocks(members, F.count("*") / search.leaf_size))
+        level = materialize(in_blocks(members, F.count("*") / search.task_size))
         large = (F.col("other_blocks") > 1) & F.lit(depth < search.max_depth)
-        yield level.where(~large)
+        yield level.where(~large).withColumn("depth", F.lit(depth))
 
         members = level.where(large).select(*members.columns)
         if members.isEmpty():
             return
         if depth == 1:
-            tokens = materialize(tokens.join(members, "doc_id", "semi"))
+            tokens = materialize(tokens.join(id_filter(members), "doc_id", "semi"))
         members = _branch(members.join(tokens, "doc_id"), search)
 
 
+def leaves(
+    nodes: np.ndarray,
+    depths: np.ndarray,
+    components: np.ndarray,
+    tokens: np.ndarray,
+    search: ChosenPath,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Within a task, level by level: the rows in leaves and their leaves, by leaf and component.
+
+    A few bits of each token are enough here, as they can only keep more documents together.
+    """
+    rows, nodes = np.arange(len(nodes)), nodes.astype(np.uint64)
+    for further in count():
+        if not len(rows):
+            return
+        order = np.lexsort((components[rows], nodes))
+        rows, nodes = rows[order], nodes[order]
+        offsets, runs = ragged.run_offsets(nodes), ragged.run_offsets(nodes, components[rows])
+        in_main = np.maximum.reduceat(np.diff(runs), np.searchsorted(runs, offsets[:-1]))
+        large = np.repeat(np.diff(offsets) - in_main > search.leaf_size, np.diff(offsets))
+        large &= depths[rows] + further < search.max_depth
+        yield rows[~large], nodes[~large]
+        rows, nodes = _children(rows[large], nodes[large], tokens, search)
+
+
 def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
     """The members of nodes with several components, and each node's ``main`` (largest) one.
 
@@ -149,14 +182,14 @@ def in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
 
 
 def tiles(blocked: DataFrame) -> DataFrame:
-    """``tile, doc_id, weight, component``: any two blocks of a node, unless both are main ones."""
+    """The members with a ``tile`` for any two blocks of a node, unless both are main ones."""
     in_main, draw = F.col("component") == F.col("main"), F.xxhash64("doc_id")
     others, mains = F.col("other_blocks"), F.col("main_blocks")
     block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
     tile = F.xxhash64("node", F.least(block, "partner"), F.greatest(block, "partner"))
     paired = blocked.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
-    return paired.select(tile.alias("tile"), "doc_id", "weight", "component")
+    return paired.withColumn("tile", tile).drop(*_BLOCK_COLUMNS, "partner")
 
 
 def _branch(members: DataFrame, search: ChosenPath) -> DataFrame:
@@ -166,3 +199,14 @@ def _branch(members: DataFrame, search: ChosenPath) -> DataFrame:
     chosen = F.pmod(F.hash("node", "choice"), F.lit(TOKENS))
     child = F.xxhash64("node", "choice", F.col("tokens")[chosen])
     return members.withColumn("choice", choices).withColumn("node", child).drop("choice", "tokens")
+
+
+def _children(
+    rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray, search: ChosenPath
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_branch`` within a task."""
+    draws = mix(nodes)
+    choices = (draws % _DRAWS / _DRAWS + 100 / search.min_percent).astype(int)
+    seeds = mix(np.repeat(draws, choices) + ragged.ranges(1, choices).astype(np.uint64))
+    rows = np.repeat(rows, choices)
+    return rows, mix(seeds + tokens[rows, seeds % TOKENS])

@@ -18,13 +18,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, *key: str, how: str = "inn
     return rows.join(summary.hint("rebalance"), list(key), how)
 
 
-def id_filter(rows: DataFrame) -> DataFrame:
-    """The distinct ``doc_id`` of ``rows``, for a semi or anti join with the documents.
+def id_filter(rows: DataFrame, *more: str) -> DataFrame:
+    """The distinct ``doc_id``, and any ``more`` keys, for a semi or anti join with the documents.
 
     If they are measured to be few, about a million at most, they go to the texts. Otherwise the
     texts are shuffled.
     """
-    return broadcast_if_small(rows.select("doc_id").distinct(), _BROADCAST_ID_BYTES)
+    return broadcast_if_small(rows.select("doc_id", *more).distinct(), _BROADCAST_ID_BYTES)
 
 
 def distinct_rows(rows: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.llm import chosen_path, ragged
 from kpiwatch.llm.batches import Columns, annotate, map_batches, map_groups, text_bytes
-from kpiwatch.llm.chosen_path import TOKENS, ChosenPath
+from kpiwatch.llm.chosen_path import TOKENS, ChosenPath, leaves
 from kpiwatch.llm.joins import distinct_rows, id_filter, join_summary
 from kpiwatch.llm.shingles import ShingleSets
 from kpiwatch.llm.texts import TextBlock
@@ -78,7 +78,7 @@ def _merges(texts: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[Data
     copies = materialize(copies.select("doc_id", "first", "digest"))
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(search.group_size))
     placed = sets.withColumns({"weight": weight, "nodes": chosen_path.children_of_roots(search)})
-    distinct = placed.join(copies, ["doc_id", "digest"], "anti")
+    distinct = placed.join(id_filter(copies, "digest"), ["doc_id", "digest"], "anti")
     members = materialize(chosen_path.first_level(distinct, search))
 
     alone = {"component": F.col("doc_id")}
@@ -111,7 +111,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _plausible_clusters(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
     """Grow the trees, and keep of each leaf the documents whose sketches agree with another's."""
-    levels = chosen_path.leaves(members, sets.select("doc_id", "tokens"), search)
+    levels = chosen_path.subtrees(members, sets.select("doc_id", "tokens"), search)
     tiles = chosen_path.tiles(reduce(DataFrame.unionByName, levels))
     sketched = tiles.join(sets.select("doc_id", "sketch"), "doc_id")
     schema = "node long, doc_id long, weight long, component long"
@@ -154,27 +154,36 @@ def _sign(block: TextBlock, search: ChosenPath) -> Columns:
     }
 
 
-def _screen(batch: pa.RecordBatch, tiles: np.ndarray, search: ChosenPath) -> Iterator[Columns]:
-    """The documents of each tile that may be similar across components, in connected clusters.
+def _screen(batch: pa.RecordBatch, _tiles: np.ndarray, search: ChosenPath) -> Iterator[Columns]:
+    """The documents of each leaf that may be similar across components, in connected clusters.
 
     A cluster's ``node`` is its least component, so what several trees find is confirmed only once.
     """
-    tile = ragged.owners(tiles)
-    batch = batch.take(np.lexsort((batch["component"].to_numpy(), tile)))
-    components, least = batch["component"].to_numpy(), np.arange(len(batch))
-    planes = ragged.binary_parts(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1)
-    runs = ragged.run_offsets(tile, components)
-    first_partner = np.repeat(runs[1:], np.diff(runs))
-    partners = tiles[tile + 1] - first_partner
+    tile, depths, components = (batch[name].to_numpy() for name in ("tile", "depth", "component"))
+    sketches = ragged.binary_parts(batch["sketch"])[0].reshape(len(batch), -1)
+    bits = np.split(np.unpackbits(sketches, axis=1), _SKETCH_BITS, axis=1)
+    tokens, least = reduce(lambda high, low: 2 * high + low, bits), np.arange(len(batch))
+    for rows, leaf in leaves(tile, depths, components, tokens, search):
+        for pairs in _close_pairs(leaf, components[rows], sketches[rows].view(np.uint64), search):
+            least = join_classes(least, *rows[pairs])
+
+    clustered, nodes = np.flatnonzero(np.bincount(least)[least] > 1), components.copy()
+    np.minimum.at(nodes, least, components)
+    kept = {name: batch[name].take(clustered) for name in ("doc_id", "weight", "component")}
+    yield {"node": nodes[least[clustered]], **kept}
+
 
+def _close_pairs(
+    leaf: np.ndarray, components: np.ndarray, planes: np.ndarray, search: ChosenPath
+) -> Iterator[np.ndarray]:
+    """Of all pairs in a leaf whose components differ, those whose sketches agree well enough."""
+    runs, offsets = ragged.run_offsets(leaf, components), ragged.run_offsets(leaf)
+    first_partner = np.repeat(runs[1:], np.diff(runs))
+    partners = np.repeat(offsets[1:], np.diff(offsets)) - first_partner
     for rows in ragged.bounded_slices(ragged.offsets_of(partners), _PAIRS_AT_ONCE):
         these = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
         those = ragged.ranges(first_partner[rows], partners[rows])
         unequal_bits = (planes.take(these, axis=0) ^ planes.take(those, axis=0)).T.copy()
         unequal_tokens = reduce(np.bitwise_or, np.split(unequal_bits, _SKETCH_BITS))
         close = TOKENS - np.bitwise_count(unequal_tokens).sum(axis=0) >= search.min_agreeing_tokens
-        least = join_classes(least, these[close], those[close])
-
-    clustered = np.flatnonzero(np.bincount(least)[least] > 1)
-    kept = {name: batch[name].take(clustered) for name in ("doc_id", "weight", "component")}
-    yield {"node": components[least[clustered]], **kept}
+        yield np.array([these[close], those[close]])

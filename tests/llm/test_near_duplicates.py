@@ -1,12 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kpiwatch.llm import chosen_path, joins, near_duplicates, queries
 from kpiwatch.llm.batches import map_groups
 from kpiwatch.llm.chosen_path import ChosenPath
 from kpiwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from kpiwatch.llm.shingles import ShingleSets
+from kpiwatch.llm.texts import TextBlock
 from tests.helpers import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, prose_words, stored
@@ -25,6 +28,13 @@ def shuffled(chance, texts):
     return numbered(chance.sample(texts, len(texts)))
 
 
+def crowd_and_near_copies():
+    """1200 texts, and ten near copies of which each passage is also in half of those."""
+    chance, passages = random.Random(5), [f"p{n} q{n} and so it goes" for n in range(60)]
+    crowd = [" ".join(chance.sample(passages, 30)) for _ in range(1200)]
+    return crowd + [" ".join([*passages, f"copy{n}"]) for n in range(10)]
+
+
 @pytest.fixture
 def small_tiles_only(monkeypatch):
     def map_small_groups(rows, key, *rest):
@@ -54,7 +64,8 @@ def test_large_groups_are_compared_in_small_parts_and_lose_no_link(spark, small_
     texts = [" ".join(original)] * 200 + [edited(chance, original, 1) for _ in range(200)]
     texts += [edited(chance, original, chance.randint(3, 5)) for _ in range(80)]
     texts += [f"{boilerplate} {prose(chance, chance.randint(6, 60))}" for _ in range(120)]
-    rows, search = shuffled(chance, texts), ChosenPath(leaf_size=16, group_size=16, max_depth=3)
+    rows = shuffled(chance, texts)
+    search = ChosenPath(leaf_size=8, task_size=16, group_size=16, max_depth=3)
     found = near_duplicate_groups(documents(spark, rows), search)
     assert rows_of(found, *COLUMNS) == brute_force.near_duplicate_groups(rows)
 
@@ -76,23 +87,30 @@ def test_one_row_of_each_group_stays_and_all_without_an_id(spark, monkeypatch, b
     assert rows_of(kept, "doc_id") == [(None,), (3,), (4,), (7,), (10,)]
 
 
-def test_near_copies_hidden_in_a_crowd_are_found_only_by_branching(spark, monkeypatch):
-    """Each passage of the last ten texts is also in half of all the others."""
-    chance, passages = random.Random(5), [f"p{n} q{n} and so it goes" for n in range(60)]
-    texts = [" ".join(chance.sample(passages, 30)) for _ in range(1200)]
-    texts += [" ".join([*passages, f"copy{n}"]) for n in range(10)]
-    docs, branch, levels = documents(spark, numbered(texts)), chosen_path._branch, []
+@pytest.mark.parametrize("task_size", [ChosenPath.task_size, 400], ids=["in_tasks", "by_shuffles"])
+def test_near_copies_hidden_in_a_crowd_are_found_only_by_branching(spark, monkeypatch, task_size):
+    docs = documents(spark, numbered(crowd_and_near_copies()))
 
     def links():
-        groups = near_duplicate_groups(docs, ChosenPath(use_pivots=False))
+        groups = near_duplicate_groups(docs, ChosenPath(task_size=task_size, use_pivots=False))
         return rows_of(groups.where("not kept"), "component_id", "doc_id")
 
-    monkeypatch.setattr(chosen_path, "_branch", lambda *args: levels.append(args) or branch(*args))
-    assert links() == [(1200, copy) for copy in range(1201, 1210)] and len(levels) >= 3
-    monkeypatch.setattr(chosen_path, "_branch", lambda *args: branch(*args).limit(0))
+    assert links() == [(1200, copy) for copy in range(1201, 1210)]
+    if task_size == ChosenPath.task_size:
+        monkeypatch.setattr(chosen_path, "_children", lambda rows, nodes, *_: (rows[:0], nodes[:0]))
+    else:
+        monkeypatch.setattr(chosen_path, "_branch", lambda rows, _: rows.drop("tokens").limit(0))
     assert links() == []
 
 
+def test_default_trees_branch_over_several_levels_down_to_small_leaves():
+    sets = ShingleSets.of(TextBlock.of(pa.array(crowd_and_near_copies())), 5)
+    tokens, ids = sets.minwise_tokens(chosen_path.TOKENS), np.arange(1210)
+    levels = list(chosen_path.leaves(tokens[:, 0], np.ones_like(ids), ids, tokens, ChosenPath()))
+    sizes = np.unique(np.concatenate([leaves for _, leaves in levels]), return_counts=True)[1]
+    assert len(levels) >= 4 and sizes.max() <= 1 + ChosenPath.leaf_size
+
+
 def test_trees_and_screening_together_reach_the_recall_in_a_simulation():
     search, chance, pairs = ChosenPath(recall=0.98), np.random.default_rng(0), 200_000
     agreeing = chance.binomial(chosen_path.TOKENS, 0.75, (pairs, 1))
