@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 
 from kpiwatch.llm import ragged
 
-# Finding a block's pieces among the known ones costs a pass over those, so blocks should be large.
-CACHED_BLOCK_BYTES = 8 * 1024 * 1024
+# Finding a block's pieces among the known ones costs a pass over those, so blocks must not be
+# small. The arrays made from a block are many times its size, so an Arrow batch is cut in two.
+CACHED_BLOCK_BYTES = 2200 * 1024
+_CHUNK_PIECES = 1 << 16
 
 
 class PieceCache:
@@ -34,9 +36,9 @@ class PieceCache:
         ``encode`` gives a list of ids for each piece that is new.
         """
         held = self._per_worker.value
-        nothing = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        nothing = (pa.chunked_array([[]], kind) for kind in (pa.binary(), pa.list_(pa.int32())))
         known, known_ids = held.get("entries", nothing)
-        coded = pieces.cast(pa.large_binary()).dictionary_encode()
+        coded = pieces.cast(pa.binary()).dictionary_encode()
         # The block has fewer different pieces than the cache, so it is the side that gets hashed.
         hits = pc.index_in(known, coded.dictionary)
         found, missing = hits.drop_null().to_numpy(), np.ones(len(coded.dictionary), bool)
@@ -44,10 +46,16 @@ class PieceCache:
         fresh = coded.dictionary.filter(missing)
         fresh_ids = encode(fresh)
         if sum(part.nbytes for part in (known, known_ids, fresh, fresh_ids)) <= self._max_bytes:
-            grown = [known, fresh], [known_ids, fresh_ids]
-            held["entries"] = tuple(map(pa.concat_arrays, grown))
+            held["entries"] = _extended(known, fresh), _extended(known_ids, fresh_ids)
 
-        lists = pa.concat_arrays([known_ids.filter(hits.is_valid()), fresh_ids])
+        lists = pa.concat_arrays([*known_ids.filter(hits.is_valid()).chunks, fresh_ids])
         places = np.argsort(np.append(found, np.flatnonzero(missing)))
         ids, piece_offsets = ragged.list_parts(lists.take(places[coded.indices.to_numpy()]))
         return ids.to_numpy(), piece_offsets[offsets]
+
+
+def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Only the last chunk is copied, and only until it is full."""
+    *full, last = column.chunks
+    tail = [last, more] if len(last) >= _CHUNK_PIECES else [pa.concat_arrays([last, more])]
+    return pa.chunked_array(full + tail)
