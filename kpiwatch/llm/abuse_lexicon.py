@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +53,10 @@ class Lexicon:
     @classmethod
     def of(cls, terms: Iterable[str], harmless: Iterable[str] = ()) -> Lexicon:
         """Single words, which tolerate one edit from four letters on and two from seven."""
-        terms = tuple(dict.fromkeys(map(str.lower, terms)))
+        terms = tuple(dict.fromkeys(_lowered(terms)))
         lengths = np.array([len(term) for term in terms]).reshape(-1, 1)
         chances = _USUAL_CHANCES * (lengths >= _LEAST_LENGTHS)
-        return cls(terms, chances, frozenset(map(str.lower, harmless)))
+        return cls(terms, chances, frozenset(_lowered(harmless)))
 
     def trie(self) -> LexiconTrie:
         """The terms, each tolerating the edits that leave it any chance."""
@@ -78,6 +79,7 @@ def learn_lexicon(
         toxic, clean, tested = words.agg(*figures).first()
         if not (toxic and clean):
             return Lexicon.of([])
+        # The log of how much likelier a word's counts are for a term than for an ordinary word.
         odds = toxic / clean
         per_use = math.log((1 + odds) / (1 + _LIFT * odds))
         evidence = F.col("toxic") * math.log(_LIFT) + (F.col("toxic") + F.col("clean")) * per_use
@@ -108,6 +110,11 @@ def word_support(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(*support)
 
 
+def _lowered(words: Iterable[str]) -> list[str]:
+    """In lower case exactly as the words of texts are, which Python's own rules do not match."""
+    return pc.utf8_lower(pa.array(list(words), pa.string())).to_pylist()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for rows, block, _, _ in text_chunks(batch["text"], WORDING_BLOCK_BYTES):

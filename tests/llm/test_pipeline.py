@@ -122,6 +122,16 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, folder):
     assert [(text[-1], len(text) - size) for _, text, size in cut] == [("x", 0), ("y", 0)]
 
 
+def test_very_long_text_passes_every_stage_whole(spark, folder):
+    long = prose(random.Random(10), 400_000)
+    docs = documents(spark, [(n, text, "aa") for n, text, _ in [*LABELLED, (999, long, 1)]], "lang")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert rows_of(docs.where("doc_id = 999"), "text") == [(long,)]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).where("doc_id = 999")
+    assert pieces.agg(F.sum("length")).first()[0] > 400_000
+
+
 def test_a_run_packs_the_survivors(packed):
     assert rows_of(packed, "doc_id") == [(n,) for n in [*CLEAN, 202, 204, 205]]
 
