@@ -25,7 +25,8 @@ def manifest(
     """One row for each text and each chart with points, by ``run_id, revision, part, position``.
 
     A part is a service or an alerting metric, with its text first and then its line charts. The
-    share charts are a part of their own. An item that is missing leaves its position free.
+    share charts are a part of their own. An item that is missing leaves its position free. Only a
+    text has a ``ts``, that of its row in the outbox.
     """
     captions = {chart.name: _caption(chart, n) for n, chart in enumerate(share_charts, start=1)}
     for part in line_parts:
@@ -39,7 +40,7 @@ def manifest(
         .withColumns(worded)
     )
     first = {"item": F.lit(TEXT), "position": F.lit(1), "kind": F.lit(TEXT)}
-    items = union_all([charts, texts.select("run_id", "revision", "subject", *named(first))])
+    items = union_all([charts, texts.select("run_id", "revision", "subject", "ts", *named(first))])
     subject = F.col("subject")
     return items.withColumn("part", F.when(subject == APP, SHARES).otherwise(subject))
 

@@ -113,12 +113,16 @@ def local_time_run(
     zone: str = DEFAULT_ZONE,
     clocks: Sequence[datetime] = DEFAULT_LOCAL_CLOCKS,
 ) -> DataFrame:
-    """The report's points and the monitor's verdicts at each clock, by the days of ``zone``."""
+    """The report's points and the monitor's verdicts at each clock, by the days of ``zone``.
+
+    Both jobs are retried once. ``day_quarters`` is the length of the row's local day.
+    """
 
     def run_at(clock: datetime) -> DataFrame:
         logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
-        run_daily_report(spark, clock, logs, destination, zone=zone)
-        run_monitor(spark, clock, logs, destination, zone=zone)
+        for attempt in (Attempt(1), Attempt(2)):
+            run_daily_report(spark, clock, logs, destination, zone=zone, attempt=attempt)
+            run_monitor(spark, clock, logs, destination, zone=zone, attempt=attempt)
         points = destination.charts(spark).read().where(F.col("run_id").startswith("report"))
         verdicts = destination.verdicts(spark).read().withColumn("chart", F.lit("monitor"))
         as_points = {"series": F.col("metric"), "x": F.col("ts"), "y": F.col("value")}

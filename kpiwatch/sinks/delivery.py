@@ -6,13 +6,15 @@ row names its run and revision, and no revision changes the rows of another.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.folders import Folder
+from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.runtime import no_rows
 from kpiwatch.sinks.revisions import REVISION_SCHEMA, Run
@@ -28,7 +30,7 @@ CHART_SCHEMA = (
     "x timestamp, y double, y_low double, y_high double"
 )
 MANIFEST_SCHEMA = (
-    f"{_OWNER}, part string, subject string, item string, position int, "
+    f"{_OWNER}, part string, subject string, ts timestamp, item string, position int, "
     "kind string, title string, x_label string, y_label string, legend string, points long"
 )
 VERDICT_SCHEMA = (
@@ -39,6 +41,7 @@ VERDICT_SCHEMA = (
 SUMMARY = "summary"
 ALERT = "alert"
 WITHDRAWAL = "withdrawal"
+_KINDS = (SUMMARY, ALERT, WITHDRAWAL)
 
 REVISION_KEY = ("run_id", "channel", "revision")
 _TOPIC = ("subject", "ts", "channel")
@@ -60,6 +63,10 @@ class Destination:
         """Texts to send. ``subject`` is a service or metric, and ``ts`` its day or bucket."""
         return Table(spark, f"{self.folder}/outbox", f"{TEXT_SCHEMA}, kind string", ("kind", "day"))
 
+    def texts_of_days(self, spark: SparkSession, days: Collection[date]) -> DataFrame:
+        """The texts whose ``ts`` falls on these days of UTC. The rest of the outbox is not read."""
+        return union_all(self._texts(spark, kind).read(days) for kind in _KINDS)
+
     def charts(self, spark: SparkSession) -> Table:
         """Points to plot. Only stacked charts have ``y_low`` and ``y_high``."""
         return self._by_revision(spark, "charts", CHART_SCHEMA)

@@ -15,6 +15,8 @@ from kpiwatch.sources.formats import READ_OPTIONS
 from kpiwatch.sources.schemas import FILE, conform
 
 BATCH_BYTES = 64 * 1024**3
+# By default a stream silently skips a file that is moved in a week after it was written.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,10 @@ class Source:
     def stream(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The declared columns of the rows present now and of all that arrive later.
 
-        A backlog is read in batches of bounded size, unless ``options`` set another bound.
+        A backlog is read in batches of bounded size, unless ``options`` set another bound. Batches
+        go by the age of the files, so a job to which order matters needs an ``ArrivalFrontier``.
         """
-        reader = spark.readStream.options(**self._options())
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE).options(**self._options())
         if not any(name.lower().endswith("pertrigger") for name in self.options):
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         if self.format == "table":

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kpiwatch.clock import MINUTE, as_utc
 from kpiwatch.folders import Folder
 from kpiwatch.functions.columns import named
+from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.operators.manifest import TEXT
 from kpiwatch.runtime import no_rows
 from kpiwatch.sinks.delivery import MANIFEST_SCHEMA, REVISION_KEY, Destination
@@ -131,7 +132,8 @@ class Courier(ClockedJob):
 
     def _with_content(self, manifest: DataFrame, runs: list[str]) -> DataFrame:
         key = [*REVISION_KEY, "subject", "item"]
-        posted = self.destination.outbox(self.spark).read().where(F.col("run_id").isin(runs))
+        (days,) = manifest.agg(F.collect_set(utc_date("ts"))).first()
+        posted = self.destination.texts_of_days(self.spark, days)
         texts = posted.withColumn("item", F.lit(TEXT)).select(*key, "text")
         points = self.destination.charts(self.spark).read(runs).withColumnRenamed("chart", "item")
         in_order = F.sort_array(F.collect_list(F.struct(*_POINT)))

@@ -57,11 +57,13 @@ class SeriesScoreStream(StreamJob):
             return
         metrics = batch.groupBy("metric").agg(F.max("ts").alias("arrived"))
         with transient_tables(self.spark), staged(metrics, self.spark) as touched:
-            if shards := self.verdicts.partitions_of(touched):
+            in_shards = F.collect_set(self.verdicts.partition.cast("string"))
+            shards, first, last = touched.agg(in_shards, F.min("metric"), F.max("metric")).first()
+            if shards:
                 before = self.verdicts.read(shards)
                 self.history.add(batch, shards, batch_id, partial(self._kept, verdicts=before))
-                after = self._renewed(before, touched, self.history.read(shards))
-                self.verdicts.replace(shards, after, batch_id)
+                points = self.history.read(shards).where(F.col("metric").between(first, last))
+                self.verdicts.replace(shards, self._renewed(before, touched, points), batch_id)
 
     def read(self) -> DataFrame:
         return self.verdicts.read()

@@ -67,11 +67,12 @@ def test_reversed_files_in_tiny_batches_close_the_same_buckets_and_lose_no_row(s
     assert job.late_rows.read().count() == len(late) > 0
 
 
-def test_timely_row_in_a_file_that_appears_after_the_closing_is_set_aside(spark, tmp_path):
+def test_timely_row_in_an_old_file_that_appears_after_the_closing_is_set_aside(spark, tmp_path):
     logs = write_logs(tmp_path, messages=[message(TEN, 1), message(TEN + HOUR, 1)])
     job = MessageBucketStream(spark, logs, str(tmp_path / "job"))
     job.catch_up()
-    write_logs(tmp_path, messages=[message(TEN, 2)])
+    restored = add_file(tmp_path / MESSAGES, [message(TEN, 2)], log_schema(MESSAGES, "ingested_at"))
+    os.utime(restored, (TEN.timestamp(), TEN.timestamp()))
     job.catch_up()
     assert rows_of(job.read(), "ts", "message_users") == [(TEN, 1)]
     assert rows_of(job.late_rows.read(), "time", "user_id") == [(TEN, 2)]
