@@ -74,7 +74,7 @@ def _send(spark: SparkSession, args: Namespace) -> None:
     source, sender = Destination(args.outputs, args.channel), pkgutil.resolve_name(args.sender)
     courier = Courier(spark, source, args.state, sender, args.retries, args.delay * MINUTE)
     courier.follow(*_pace(args))
-    courier.read().groupBy("status").count().show()
+    courier.read().where("is_current").groupBy("status").count().show()
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:

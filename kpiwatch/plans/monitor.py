@@ -83,11 +83,15 @@ def record_check(
 
 
 def deliver_alerts(
-    recent: DataFrame, destination: Destination, withdrawals: DataFrame | None = None
+    recent: DataFrame,
+    destination: Destination,
+    withdrawals: DataFrame | None = None,
+    verdicts: DataFrame | None = None,
 ) -> None:
     """Deliver a text and two charts for each run and metric of ``recent`` whose last point scores.
 
-    A bucket that another run has alerted on gets neither, except in a rerun.
+    A bucket that another run has alerted on gets neither, except in a rerun. Any ``withdrawals``
+    and ``verdicts`` are stored along with them.
     """
     subject = {"subject": F.col("metric")}
     messages = alerts.alert_messages(detector.latest(recent)).withColumns(subject)
@@ -96,7 +100,7 @@ def deliver_alerts(
     if withdrawals is not None:
         texts[WITHDRAWAL] = withdrawals.withColumns(subject)
     items = manifest(union_all(texts.values()), points, [charts.ALERT_CHARTS])
-    destination.deliver(texts, points, items)
+    destination.deliver(texts, points, items, verdicts)
 
 
 def run_monitor(
@@ -128,8 +132,7 @@ def run_monitor(
             earlier = detector.latest(run.figures(superseded))
             withdrawals = revision.stamp(corrections.withdrawals(verdicts, earlier))
         compared = corrections.with_alert_change(verdicts, earlier)
-        destination.store(destination.verdicts(spark), compared)
-        deliver_alerts(recent, destination, withdrawals)
+        deliver_alerts(recent, destination, withdrawals, compared)
         run.complete(revision)
     return verdicts
 

@@ -1,7 +1,8 @@
 """The tables from which a chat bot or a dashboard takes a run's output.
 
 A run has a fixed number of texts and charts of a fixed length, however large the logs are. Every
-row names its run and revision, and no revision changes the rows of another.
+row names its run and revision, and no revision changes the rows of another. Read a table through
+``Destination.delivered`` to see only the revisions that are complete.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from kpiwatch.folders import Folder
 from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import utc_date
-from kpiwatch.runtime import no_rows
+from kpiwatch.runtime import no_rows, side_by_side
 from kpiwatch.sinks.revisions import REVISION_SCHEMA, Run
 from kpiwatch.sinks.tables import Table
 
@@ -72,7 +74,7 @@ class Destination:
         return self._by_revision(spark, "charts", CHART_SCHEMA)
 
     def manifest(self, spark: SparkSession) -> Table:
-        """The order, titles and labels of texts and charts, written once those are stored."""
+        """The order, titles and labels of texts and charts."""
         return self._by_revision(spark, "manifest", MANIFEST_SCHEMA)
 
     def verdicts(self, spark: SparkSession) -> Table:
@@ -108,20 +110,26 @@ class Destination:
         return rows.join(authors, list(_TOPIC), "left").where(free).select(*texts.columns)
 
     def deliver(
-        self, texts_by_kind: Mapping[str, DataFrame], points: DataFrame, manifest: DataFrame
+        self,
+        texts_by_kind: Mapping[str, DataFrame],
+        points: DataFrame,
+        manifest: DataFrame,
+        verdicts: DataFrame | None = None,
     ) -> None:
-        """Store the charts, then the texts that announce them, and last the manifest of both."""
-        self.store(self.charts(points.sparkSession), points)
-        for kind, texts in texts_by_kind.items():
-            self.post(texts, kind)
-        self.store(self.manifest(manifest.sparkSession), manifest)
+        """Store a revision's output, in any order. None of it counts until it is complete."""
+        spark = points.sparkSession
+        tables = {self.charts(spark): points, self.manifest(spark): manifest}
+        if verdicts is not None:
+            tables[self.verdicts(spark)] = verdicts
+        writes = [partial(self.post, texts, kind) for kind, texts in texts_by_kind.items()]
+        side_by_side(spark, writes + [partial(self._store, *pair) for pair in tables.items()])
 
     def post(self, texts: DataFrame, kind: str) -> None:
         """Add those ``run_id, revision, subject, ts, text`` that the outbox does not have yet."""
         outbox = self._texts(texts.sparkSession, kind)
         outbox.insert_missing(self._addressed(texts), (*_TOPIC, "run_id", "revision"))
 
-    def store(self, table: Table, rows: DataFrame) -> None:
+    def _store(self, table: Table, rows: DataFrame) -> None:
         """Store all rows of each ``run_id, revision`` in ``rows``, in place of an earlier try's."""
         table.replace_partitions(rows.withColumn("channel", F.lit(self.channel)))
 

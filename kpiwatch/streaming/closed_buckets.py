@@ -41,12 +41,13 @@ class MessageBucketStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.wait = wait
-        logged, day = log_schema(MESSAGES, "ingested_at").toDDL(), utc_date("ts")
+        logged = log_schema(MESSAGES, "ingested_at").toDDL()
+        month = F.trunc(utc_date("ts"), "month")
         self.frontier = ArrivalFrontier(spark, logs, [MESSAGES], f"{folder}/files")
-        self.buckets = LayeredTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, day, ("ts",))
+        self.buckets = LayeredTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, month, ("ts",))
         self.late_rows = Table(spark, f"{folder}/late_rows", f"{logged}, batch long", ("batch",))
         self._timely = RunningFigures(
-            SnapshotTable(spark, f"{folder}/timely", _BUCKET_SCHEMA, ("ts",), day),
+            SnapshotTable(spark, f"{folder}/timely", _BUCKET_SCHEMA, ("ts",), month),
             f"{folder}/members",
             measures.system_counts("messages") | {"log_rows": F.count("*")},
             {"message_users": F.lit(True)},
@@ -73,7 +74,7 @@ class MessageBucketStream(StreamJob):
 
     def open_buckets(self) -> DataFrame:
         """The figures so far of the buckets that are still withheld."""
-        return self._timely.table.read(self._open_days()).where(self._is_open())
+        return self._timely.table.read(self._open_months()).where(self._is_open())
 
     def accounting(self) -> DataFrame:
         """Per ``ts``, where its rows went: ``closed_rows``, ``open_rows`` and ``late_rows``."""
@@ -87,17 +88,17 @@ class MessageBucketStream(StreamJob):
         return union_all(parts).groupBy("ts").agg(*totals)
 
     def _close_through(self, last: datetime, is_open: Column, batch_id: int) -> None:
-        days = [day for day in self._open_days() if day <= last.date().isoformat()]
-        due = self._timely.table.read(days).where(is_open & (F.col("ts") <= last))
-        self.buckets.add(due, days, batch_id)
+        months = [first for first in self._open_months() if first <= last.date().isoformat()]
+        due = self._timely.table.read(months).where(is_open & (F.col("ts") <= last))
+        self.buckets.add(due, months, batch_id)
 
-    def _open_days(self) -> list[str]:
+    def _open_months(self) -> list[str]:
         last_closed = max(self.buckets.groups(), default="")
-        return [day for day in self._timely.table.partitions() if day >= last_closed]
+        return [first for first in self._timely.table.partitions() if first >= last_closed]
 
     def _is_open(self) -> Column:
         """Whether ``ts`` lies after every closed bucket."""
-        if not (days := self.buckets.groups()):
+        if not (months := self.buckets.groups()):
             return F.lit(True)
-        (last,) = self.buckets.read([max(days)]).agg(F.unix_micros(F.max("ts"))).first()
+        (last,) = self.buckets.read([max(months)]).agg(F.unix_micros(F.max("ts"))).first()
         return F.col("ts") > from_micros(last)

@@ -30,7 +30,8 @@ class _PeriodFigures(StreamJob):
         self.logs = logs
         audiences, counts = self._audiences(), self._counts()
         schema = ", ".join(["ts timestamp", *[f"{name} long" for name in (*audiences, *counts)]])
-        self.table = SnapshotTable(spark, f"{folder}/figures", schema, ("ts",), utc_date("ts"))
+        month = F.trunc(utc_date("ts"), "month")
+        self.table = SnapshotTable(spark, f"{folder}/figures", schema, ("ts",), month)
         self.figures = RunningFigures(self.table, f"{folder}/members", counts, audiences)
 
     @abstractmethod

@@ -55,10 +55,14 @@ class MembershipIndex:
         schema, order = ", ".join([keys.toDDL(), *numbers]), ("period", "range", "word")
         self.table = LayeredTable(spark, folder, schema, utc_date("ts"), order)
 
-    def reach_of(self, words: DataFrame) -> Reach:
-        """What rows with ``ts`` and ``word`` touch, which does not grow with their number."""
-        parts = (utc_date("ts").cast("string"), "period", "range")
-        return Reach(*_placed(words).agg(*map(F.collect_set, parts)).first())
+    def reach_of(self, words: DataFrame, partition: Column) -> tuple[Reach, list[str]]:
+        """What rows with ``ts`` and ``word`` touch here, and in a table laid out by ``partition``.
+
+        Neither grows with the number of rows.
+        """
+        parts = (utc_date("ts").cast("string"), "period", "range", partition.cast("string"))
+        *reach, partitions = _placed(words).agg(*map(F.collect_set, parts)).first()
+        return Reach(*reach), partitions
 
     def read(self, reach: Reach) -> DataFrame:
         """The stored words within ``reach``. A word may come in several rows, to be united."""

@@ -20,7 +20,7 @@ from kpiwatch.streaming.members import MembershipIndex, members_where, word_of_u
 
 
 class RunningFigures:
-    """Keeps ``table``, laid out by the day of ``ts``, current from rows with its keys and a user.
+    """Keeps ``table``, whose keys include ``ts``, current from rows with those keys and a user.
 
     Args:
         members_folder: Where the users that have been counted are kept.
@@ -52,12 +52,12 @@ class RunningFigures:
         bitmaps = {name: members_where(condition) for name, condition in self.audiences.items()}
         by_word = rows.groupBy(*self.table.keys, word_of_user().alias("word"))
         with staged(by_word.agg(*named({**self.counts, **bitmaps})), self.table.spark) as words:
-            reach = self.members.reach_of(words)
-            if reach.days and batch_id > self.table.snapshot().last_batch:
-                parts = [self.table.read(reach.days), self._gains(words, self.members.read(reach))]
+            reach, touched = self.members.reach_of(words, self.table.partition)
+            if touched and batch_id > self.table.snapshot().last_batch:
+                parts = [self.table.read(touched), self._gains(words, self.members.read(reach))]
                 totals = {name: F.zeroifnull(F.sum(name)) for name in (*bitmaps, *self.counts)}
                 figures = union_all(parts).groupBy(*self.table.keys).agg(*named(totals))
-                self.table.replace(reach.days, figures, batch_id)
+                self.table.replace(touched, figures, batch_id)
             self.members.add(words, reach, batch_id)
 
     def _gains(self, words: DataFrame, known: DataFrame) -> DataFrame:
