@@ -7,7 +7,7 @@ an "idiot"'. A text is toxic if any one of its matches is abuse.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -37,9 +37,9 @@ _CUES = {
 }
 _QUOTED_SHIFT = -4.0
 
-# Features that are not words: an empty place, quotation marks, another term, and for each number
-# of edits a term that lies among ordinary words.
-_NOTHING, _QUOTED, _OTHER_TERM, _CROWDED = range(4)
+# Features that are not words: an empty place, quotation marks and another term. A term that lies
+# among ordinary words also has one for being alone in its text, and one for each number of edits.
+_NOTHING, _QUOTED, _OTHER_TERM, _ALONE, _CROWDED = range(5)
 _FIRST_WORD = _CROWDED + MAX_EDITS + 1
 _HASH_BITS = 18
 # How far training is expected to move the weight of a word, and of any other feature.
@@ -93,10 +93,9 @@ def fit_toxicity_model(
     untrained = ToxicityModel(lexicon or learn_lexicon(labelled))
     sample, trie = collect_sample(labelled, bound), untrained.lexicon.trie()
     chunks = text_chunks(sample.texts, WORDING_BLOCK_BYTES, 2 * MAX_QUOTATION_BYTES)
-    found = [_matches(chunk, untrained.lexicon, trie) for chunk in chunks]
-    if not found:
+    if not len(sample.labels):
         return untrained
-    matches = _Matches(*map(np.concatenate, zip(*found)))
+    matches = _all_matches(chunks, untrained.lexicon, trie)
     return _fitted(untrained, matches, sample.labels, sample.weights / sample.weights.mean())
 
 
@@ -109,22 +108,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     trie = model.lexicon.trie()
 
-    def margins_of(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in parts_of(block, WORDING_BLOCK_BYTES, 2 * MAX_QUOTATION_BYTES):
-            rows, log_odds, features = _matches(part, model.lexicon, trie)
-            yield rows, log_odds + model.weights[features].sum(axis=1, dtype=float)
-
     def score(block: TextBlock) -> Columns:
-        hazard = np.full(len(block), np.logaddexp(0, model.bias))
-        abusive = np.zeros(len(block), int)
-        for rows, margins in margins_of(block):
-            hazard += np.bincount(rows, np.logaddexp(0, margins), len(block))
-            abusive += np.bincount(rows[margins > 0], minlength=len(block))
-        return {"score": -np.expm1(-hazard), "n_abusive": abusive}
+        parts = parts_of(block, WORDING_BLOCK_BYTES, 2 * MAX_QUOTATION_BYTES)
+        rows, log_odds, features = _all_matches(parts, model.lexicon, trie)
+        margins = log_odds + model.weights[features].sum(axis=1, dtype=float)
+        hazards = np.bincount(rows, np.logaddexp(0, margins), len(block))
+        return {
+            "score": -np.expm1(-hazards - np.logaddexp(0, model.bias)),
+            "n_abusive": np.bincount(rows[margins > 0], minlength=len(block)),
+        }
 
     return annotate(docs, "score double, n_abusive long", score, block_bytes=WORDING_BLOCK_BYTES)
 
 
+def _all_matches(chunks: Iterable[Chunk], lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
+    """The matches of whole texts. One is alone if the chances of all others add up to little."""
+    found = [_matches(chunk, lexicon, trie) for chunk in chunks]
+    rows, log_odds, features = map(np.concatenate, zip(*found))
+    others = np.bincount(rows, sigmoid(log_odds))[rows] - sigmoid(log_odds)
+    alone = (others < 0.5) & (features[:, 0] != _NOTHING)
+    return _Matches(rows, log_odds, np.column_stack((features, alone * np.int32(_ALONE))))
+
+
 def _matches(chunk: Chunk, lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
     words = Wording.of(chunk.block)
     term, edits = trie.nearest(words.vocabulary)
@@ -137,7 +142,7 @@ def _matches(chunk: Chunk, lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
     rows, codes = np.searchsorted(spans.offsets, found, "right") - 1, words.codes[found]
     around = _window_features(words, found, rows, is_term=(chances > 0) & (edits == 0))
     crowded = np.isin(term[codes], lexicon.crowded) * (_CROWDED + edits[codes])
-    features = np.column_stack((words.quoted[found] * _QUOTED, crowded, around)).astype(np.int32)
+    features = np.column_stack((crowded, words.quoted[found] * _QUOTED, around)).astype(np.int32)
     return _Matches(chunk.rows.start + rows, -np.log(1 / chances[codes] - 1), features)
 
 
@@ -165,7 +170,7 @@ def _fitted(
     spread = np.append(np.where(used < _FIRST_WORD, _OTHER_SPREAD, _WORD_SPREAD), _OTHER_SPREAD)
     free, fitted, squares = np.append(used != _NOTHING, True), usual.copy(), np.ones(len(usual))
     # The same texts have taught the lexicon, so they may lower its chances but not raise them.
-    highest = np.append(np.where((used >= _CROWDED) & (used < _FIRST_WORD), 0, np.inf), np.inf)
+    highest = np.append(np.where((used >= _ALONE) & (used < _FIRST_WORD), 0, np.inf), np.inf)
     for _ in range(_STEPS):
         margins = matches.log_odds + fitted[features].sum(axis=1)
         hazards = np.bincount(matches.rows, np.logaddexp(0, margins), len(labels))
