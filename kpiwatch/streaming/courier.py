@@ -12,12 +12,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import MINUTE, as_utc
 from kpiwatch.folders import Folder
-from kpiwatch.functions.columns import named
+from kpiwatch.functions.columns import named, union_all
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.operators.manifest import TEXT
 from kpiwatch.runtime import no_rows
@@ -72,7 +72,8 @@ class Courier(ClockedJob):
 
     A try offers a part's unsent items in order, and ends at the first refusal. The part is tried
     again after ``delay``, up to ``retries`` times, and then counts as failed. Parts never wait for
-    each other. When a rerun supersedes a revision, whatever is unsent of that stays unsent.
+    each other. When a rerun brings a part anew, whatever is unsent of the older one stays unsent. A
+    withdrawal is therefore still sent after a further rerun, unless that alerts again.
     """
 
     def __init__(
@@ -97,12 +98,14 @@ class Courier(ClockedJob):
         return completed.where(F.col("channel") == self.destination.channel)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Queue the items of each run's newest revision, in place of those of an older one."""
-        newest = batch.groupBy("run_id", "channel").agg(F.max("revision").alias("revision"))
+        """Queue the items of the new revisions, each part in place of its older versions."""
         (runs,) = batch.agg(F.collect_set("run_id")).first()
         if runs and batch_id > self.queue.snapshot().last_batch:
-            items = self._with_content(self.destination.manifest(self.spark).read(runs), runs)
-            self.queue.replace(runs, items.join(newest, list(REVISION_KEY), "left_semi"), batch_id)
+            listed = self.destination.manifest(self.spark).read(runs)
+            added = self._with_content(listed, runs).join(batch, list(REVISION_KEY), "left_semi")
+            newest = F.max("revision").over(Window.partitionBy("run_id", "part"))
+            items = union_all([self.queue.read(runs), added]).withColumn("newest", newest)
+            self.queue.replace(runs, items.where("revision = newest"), batch_id)
 
     def act(self, now: datetime | None) -> bool:
         """Make the tries that are due. A run leaves the queue once all its parts are settled."""

@@ -5,11 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from kpiwatch.clock import MINUTE
 from kpiwatch.plans import report
+from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.revisions import Attempt, Run
 from kpiwatch.streaming.courier import Courier
-from tests.helpers import Stopped, at, rows_of, stop
-from tests.small_logs import CLOCK
+from tests.helpers import Stopped, at, rows_of, stop, write_logs
+from tests.small_logs import CLOCK, LAST_BUCKET, logs_with_surge
 from tests.test_report_job import TEXTS
 
 FEED_ITEMS = ["text", "feed_dau", "feed_views_likes", "feed_ctr"]
@@ -99,3 +100,17 @@ def test_only_the_current_revision_of_the_own_channel_is_sent(
         *[(2, name) for name in FEED_ITEMS],
     ]
     assert len({item.id for item in receiver.offered}) == 6
+
+
+def test_withdrawal_of_a_sent_alert_outlives_the_next_rerun(spark, tmp_path, destination):
+    logs, receiver = write_logs(tmp_path, *logs_with_surge()), Receiver()
+    courier = Courier(spark, destination, str(tmp_path / "job"), receiver)
+    run_monitor(spark, CLOCK, logs, destination)
+    courier.follow([CLOCK])
+    calm = logs.arrived_before(LAST_BUCKET)
+    for name in ("without the surge", "once more"):
+        run_monitor(spark, CLOCK, calm, destination, attempt=Attempt(rerun=name))
+    courier.follow([CLOCK])
+    *alert, notice = receiver.of("views")
+    assert [item.item for item in alert] == ["text", "forecast", "residual"]
+    assert notice.revision == 2 and notice.text.startswith("Withdrawn: the alert on views at 52.00")

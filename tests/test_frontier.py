@@ -84,15 +84,13 @@ def test_reversed_files_in_tiny_batches_give_the_verdicts_of_a_replay(
 ):
     """User 7 is first read with a late row, though an earlier one was in time for the check."""
     last = CHECK + QUARTER_HOUR
-    sources = [
-        backlog(
-            tmp_path,
-            service,
-            [[*rows, row(LAST_BUCKET, 7)], [row(LAST_BUCKET, 7, CHECK), row(CHECK, 8, last)]],
-        )
-        for service, rows, row in zip(SERVICES, logs_with_surge(), (view, message))
-    ]
-    logs = Logs(*sources)
+
+    def source(service, history, row):
+        newest = [row(CHECK, user) for user in (1, 2, 8)]
+        later = [row(LAST_BUCKET, 7, CHECK), *newest, row(CHECK, 9, last)]
+        return backlog(tmp_path, service, [[*history, row(LAST_BUCKET, 7)], later])
+
+    logs = Logs(*map(source, SERVICES, logs_with_surge(), (view, message)))
     folder = str(tmp_path / "job")
     job = MonitorStream(spark, logs, folder, destination, CHECK, last, fill_gaps=by_the_clock)
     if by_the_clock:
