@@ -7,5 +7,5 @@ never read; one that is named like a result column is replaced by it.
 
 A task works on blocks of bounded size, but a row cannot be split. A text that is longer than a
 block needs memory in proportion to its length: a few times for operators that read it in parts, and
-up to about ten times for those that compare all its words.
+ten to twenty times for those that hold all its words at once.
 """
