@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 from kpiwatch.functions.columns import as_map, named
 from kpiwatch.llm import role_grammar as grammar
 from kpiwatch.llm.role_grammar import DELETE, INSERT, KEEP, NEW_ROLES, REROLE, Costs
-from kpiwatch.operators.layout import Layout, Split, Whole, by_length
+from kpiwatch.operators.layout import Layout, Split, Whole
 from kpiwatch.runtime import broadcast_if_small, materialize, transient_tables
 
 BLANK, DUPLICATE, TRUNCATED = FAULTS = ("blank", "duplicate", "truncated")
@@ -43,6 +43,8 @@ def edit_script(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 2
       truncated (no closing ``.``, ``!`` or ``?``). Blank and duplicate turns are always deleted.
     - ``illegal`` marks a role that may not follow the one before it in the input.
     - ``gaps`` counts the turn numbers that are missing just before this one.
+    - ``in_segments`` marks a conversation that was spread over tasks. After a filter on it, the
+      others can be grouped by ``conv_id`` without another shuffle.
 
     Turns are taken by number, nulls first, and then by role and text; so a repeated row is a
     duplicate. A null role or text counts as empty, and texts of any length are compared whole. Rows
@@ -54,16 +56,18 @@ def edit_script(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 2
     words = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _ORDER[1:]]
     rows = turns.select("conv_id", F.col("turn").cast("long"), *words)
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ids = broadcast_if_small(sizes.where(F.col("count") > segment_turns).drop("count"))
+    in_segments = (F.col("count") > segment_turns) | F.isnull("long_id")
+    long_ids = broadcast_if_small(sizes.where(in_segments).drop("count"))
     if long_ids.isEmpty():
-        return _as_edits(_parsed_whole(rows, costs), costs)
+        return _marked(_as_edits(_parsed_whole(rows, costs), costs), in_segments=False)
 
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     with transient_tables(turns.sparkSession) as keep:
         long = _with_wrapped_id(rows.join(long_ids, is_long, "semi"))
         long = _as_edits(_parsed_in_segments(long, costs, segment_turns), costs)
         long = keep(_with_unwrapped_id(long))
-    return _as_edits(_parsed_whole(rows.join(long_ids, is_long, "anti"), costs), costs).union(long)
+    short = _as_edits(_parsed_whole(rows.join(long_ids, is_long, "anti"), costs), costs)
+    return _marked(short, in_segments=False).union(_marked(long, in_segments=True))
 
 
 def repaired_turns(edits: DataFrame) -> DataFrame:
@@ -72,18 +76,15 @@ def repaired_turns(edits: DataFrame) -> DataFrame:
     def renumbered(rows: DataFrame, layout: Layout) -> DataFrame:
         return layout.running(rows, ["position", "step"], {"place": F.lit(1)})
 
-    kept = edits.where(F.col("edit") != DELETE).select(*_KEY, "position", "step", "role", "text")
-    turns = _with_unwrapped_id(by_length(materialize(_with_wrapped_id(kept)), renumbered, _KEY))
+    kept = edits.where(F.col("edit") != DELETE)
+    turns, long = renumbered(kept.where("not in_segments"), Whole(_KEY)), kept.where("in_segments")
+    if not long.isEmpty():
+        turns = turns.union(_with_unwrapped_id(renumbered(_with_wrapped_id(long), Split(_KEY))))
     return turns.select("conv_id", (F.col("place") - 1).alias("turn"), "role", "text")
 
 
 def repair_report(edits: DataFrame) -> DataFrame:
     """Per conversation of an ``edit_script``: its faults, its cost, and its edits as ``audit``."""
-
-    def spelled(*order_then_letters: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct(*order_then_letters)))
-        return F.array_join(in_order[order_then_letters[-1]], "").alias("audit")
-
     counts = {
         "gaps": F.try_sum("gaps"),
         **{fault: F.count_if(F.col("fault") == fault) for fault in FAULTS},
@@ -91,28 +92,32 @@ def repair_report(edits: DataFrame) -> DataFrame:
         "cost": F.sum("cost"),
     }
     part = F.floor(F.col("position") / _AUDIT_TURNS_AT_ONCE).alias("part")
-    parts = edits.groupBy("conv_id", part).agg(*named(counts), spelled("position", "step", "edit"))
-    totals = {name: F.try_sum(name) for name in counts}
-    return parts.groupBy("conv_id").agg(*named(totals), spelled("part", "audit"))
+    by_part = counts | {"audit": _spelled("position", "step", "edit")}
+    totals = {name: F.try_sum(name) for name in counts} | {"audit": _spelled("part", "audit")}
+    parts = edits.groupBy("conv_id", part).agg(*named(by_part))
+    return parts.groupBy("conv_id").agg(*named(totals))
 
 
 def _parsed_whole(rows: DataFrame, costs: Costs) -> DataFrame:
-    """Each turn with its ``choice``, for conversations of bounded length."""
+    """Each turn with its ``choice``, for conversations that have an id and a bounded length.
+
+    Only the letters go to the parser and back, so the turns stay partitioned by conversation.
+    """
 
-    def choose(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parse = lru_cache(_CACHED_PARSES)(partial(grammar.crossings, costs=costs))
-        for symbols, positions in batches:
-            asked = zip(symbols.to_pylist(), positions.to_pylist())
-            yield pa.array([parse(whole)[0].choices[n - 1] for whole, n in asked], pa.string())
-
-    in_order = Window.partitionBy(*_KEY).orderBy("position")
-    all_turns = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    around = {
-        "before": F.lag(_as_neighbour()).over(in_order),
-        "symbols": F.array_join(F.collect_list("symbol").over(all_turns), ""),
+        for symbols in batches:
+            choices = [parse(whole)[0].choices for whole in symbols.to_pylist()]
+            yield pa.array(choices, pa.list_(pa.string()))
+
+    turns = _diagnosed(rows, Whole(_KEY), _ORDER)
+    letters = turns.groupBy(*_KEY).agg(_spelled("position", "symbol").alias("symbols"))
+    parsed = letters.select(*_KEY, F.arrow_udf(choose, "array<string>")("symbols").alias("choices"))
+    added = {
+        "before": F.lag(_as_neighbour()).over(Window.partitionBy(*_KEY).orderBy("position")),
+        "choice": F.element_at("choices", F.col("position").cast("int")),
     }
-    turns = _diagnosed(rows, Whole(_KEY), _ORDER).withColumns(around)
-    return turns.withColumn("choice", F.arrow_udf(choose, "string")("symbols", "position"))
+    return turns.join(parsed, "conv_id").withColumns(added)
 
 
 def _parsed_in_segments(rows: DataFrame, costs: Costs, size: int) -> DataFrame:
@@ -179,6 +184,11 @@ def _diagnosed(rows: DataFrame, layout: Layout, order: tuple[str, ...]) -> DataF
     return turns.withColumn("fault", fault).select(*_KEY, *_ORDER, "position", "fault", symbol)
 
 
+def _spelled(*order_then_letters: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(*order_then_letters)))
+    return F.array_join(in_order[order_then_letters[-1]], "")
+
+
 def _as_neighbour() -> Column:
     return F.struct("turn", F.substring("role", 1, 1).alias("initial"))
 
@@ -206,6 +216,11 @@ def _as_edits(turns: DataFrame, costs: Costs) -> DataFrame:
     return turns.select("*", steps).select("conv_id", "position", "step", *named(columns))
 
 
+def _marked(edits: DataFrame, in_segments: bool) -> DataFrame:
+    """As a constant, so that a filter on it takes the other kind out of the plan altogether."""
+    return edits.withColumn("in_segments", F.lit(in_segments))
+
+
 def _with_wrapped_id(rows: DataFrame) -> DataFrame:
     """In a struct, a null id joins like any other."""
     return rows.withColumn("conv_id", F.struct("conv_id"))

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kpiwatch.llm.conversations import FAULTS, edit_script, repair_report, repaired_turns
 from kpiwatch.llm.queries import read_table
 from kpiwatch.llm.role_grammar import Costs, chained, crossings
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import physical_plan, rows_of, setting
 from tests.llm import brute_force
 from tests.llm.corpora import in_order, with_clashing_columns
 
@@ -115,7 +116,12 @@ def test_empty_table_needs_no_edits(spark):
 
 
 def test_sample_conversations_are_repaired_with_one_shuffle_of_their_text(spark, data_dir):
+    """The turns' shuffle is read twice. The only other one brings the parser's choices back."""
     turns = read_table(spark, data_dir, "conversations")
-    report = repair_report(edit_script(turns))
-    assert len(re.findall(r"\) Exchange\nInput.* text#", physical_plan(report))) == 1
-    assert rows_of(report) == expected_for(rows_of(turns))[0]
+    edits = edit_script(turns)
+    by_conversation = edits.groupBy("conv_id").agg(F.collect_list("text"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        by_conversation.collect()
+    final_plan = physical_plan(by_conversation).partition("== Initial Plan ==")[0]
+    assert Counter(re.findall(r"\w*Exchange", final_plan)) == {"Exchange": 2, "ReusedExchange": 1}
+    assert rows_of(repair_report(edits)) == expected_for(rows_of(turns))[0]
