@@ -98,6 +98,8 @@ class Run:
                 return revision
         number = len(recorded) + 1
         revision = Revision(self.run_id, self.channel, number, attempt.number, attempt.rerun, text)
+        if self._is_complete(revision):
+            raise FileNotFoundError(f"{self.run_id} cannot run again, as its records were removed")
         self._record(number).write(compute(), asdict(revision), vet)
         return revision
 

@@ -11,7 +11,7 @@ from kpiwatch.plans import report
 from kpiwatch.plans.landing import Landed, MissingDays
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.sinks.delivery import Destination
-from kpiwatch.sinks.revisions import Attempt, Run, SettingsChanged
+from kpiwatch.sinks.revisions import Attempt, Revision, Run, SettingsChanged
 from tests.helpers import Stopped, at, rows_of, stop, write_logs
 from tests.small_logs import CLOCK, LAST_BUCKET, logs_with_surge, message, view
 
@@ -119,6 +119,13 @@ def test_unfinished_revision_is_given_up_once_a_rerun_overtakes_it(spark, destin
     assert Destination(destination.folder, "others").run(spark, "job-1").recorded() == []
 
 
+def test_run_whose_records_are_gone_refuses_a_rerun_instead_of_skipping_it(spark, destination):
+    run = destination.run(spark, "job-1")
+    run.complete(Revision(run.run_id, run.channel))
+    with pytest.raises(FileNotFoundError, match="records were removed"):
+        run.open(RERUN, {}, stop)
+
+
 def test_rerun_raises_missed_alerts_and_withdraws_false_ones(spark, tmp_path, destination):
     """At first the surge is missing, and so are the newest messages from Android."""
     feed, messages = logs_with_surge()
