@@ -64,7 +64,8 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Follow both logs, and check the nine metrics every quarter hour."""
-    options = _detector(args) | {"last_check": args.through, "wait": args.wait * MINUTE}
+    waits = {"wait": args.wait * MINUTE, "file_lag": args.file_lag * MINUTE}
+    options = _detector(args) | waits | {"last_check": args.through}
     job = MonitorStream(spark, _logs(args), args.state, _destination(args), args.since, **options)
     job.follow(*_pace(args))
 
@@ -217,6 +218,7 @@ def _parser() -> ArgumentParser:
     add("--since", required=True, type=datetime.fromisoformat, help="moment of the first check")
     add("--through", type=datetime.fromisoformat, help="moment of the last check")
     add("--wait", type=float, default=DEFAULT_WAIT / MINUTE, help="minutes allowed a silent log")
+    add("--file-lag", type=float, default=0, help="minutes from a row's arrival to its file's")
 
     add = command("send", _send, running)
     add("--outputs", required=True, help="folder to which the report and the monitor deliver")

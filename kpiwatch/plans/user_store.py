@@ -8,11 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiwatch.clock import UTC_ZONE, zone_named
 from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.folders import Folder
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import ColumnOrName, named
 from kpiwatch.operators.activity import dated, identified
+from kpiwatch.sinks.revisions import pin_settings
 
 _COUNTS = ("feed_actions", "views", "likes", "messages_sent")
 _BUCKETS_NOTE = "buckets"
@@ -28,12 +30,19 @@ class UserActivityStore:
     Args:
         buckets: Fixed when the store is first opened, by default at the cluster's number of cores.
             It is also the number of tasks that can read the store, so allow for growth.
+        zone: The calendar of the stored days. It is fixed too, and must be given every time.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, folder: str, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        buckets: int | None = None,
+        zone: str = UTC_ZONE,
     ) -> None:
-        self.spark, self.name = spark, name
+        self.spark, self.name, self.zone = spark, name, zone_named(zone).key
+        pin_settings(spark, folder, zone=self.zone)
         self._loads, root = Folder(spark, f"{folder}/loads"), Folder(spark, folder)
         if not root.exists(_BUCKETS_NOTE):
             root.publish_text(_BUCKETS_NOTE, str(buckets or spark.sparkContext.defaultParallelism))
@@ -55,7 +64,8 @@ class UserActivityStore:
             "feed_actions": F.count_if(F.col("service") == FEED),
             "messages_sent": F.count_if(F.col("service") == MESSAGES),
         }
-        days = dated(identified(events)).groupBy("user_id", "event_date").agg(*named(counts))
+        by_day = dated(identified(events), self.zone).groupBy("user_id", "event_date")
+        days = by_day.agg(*named(counts))
         rows = days.select("user_id", "event_date", *_COUNTS, _week("event_date"))
         self.spark.sql(
             f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (load = {load:d}, week) TABLE {{rows}}",

@@ -19,6 +19,8 @@ from kpiwatch.sources.readers import Source
 
 # Queries run as of this moment unless they are given another, so their results are repeatable.
 DEFAULT_CLOCK = datetime(2025, 3, 24, 11, 7, tzinfo=UTC)
+# The calendar of those queries that go by local days.
+DEFAULT_ZONE = "America/New_York"
 
 _SCHEMAS = {
     "export_lines": schemas.EXPORT_LINES,

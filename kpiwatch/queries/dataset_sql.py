@@ -15,6 +15,11 @@ def utc(column: str) -> str:
     return f"make_timestamp(epoch_us({column}))"
 
 
+def in_new_york(moment: str) -> str:
+    """UTC wall time as that of the default zone."""
+    return f"timezone('America/New_York', timezone('UTC', {moment}))"
+
+
 def quarter(moment: str) -> str:
     """Start of the quarter hour."""
     return f"time_bucket(INTERVAL 15 MINUTE, {moment})"

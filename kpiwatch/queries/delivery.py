@@ -18,15 +18,14 @@ from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
 from kpiwatch.plans.landing import Landed, MissingDays
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.plans.report import run_daily_report
-from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
+from kpiwatch.queries.dataset import DEFAULT_CLOCK, DEFAULT_ZONE, Dataset
 from kpiwatch.runtime import scratch_folder
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.revisions import Attempt
 from kpiwatch.streaming.courier import DEFAULT_DELAY, DEFAULT_RETRIES, Courier, Item
 
 DEFAULT_RERUN_CLOCK = datetime(2025, 3, 21, 11, 7, tzinfo=UTC)
-DEFAULT_ZONE = "America/New_York"
-# In that zone the first is still the evening before, and its week begins with a clock change.
+# In New York the first is still the evening before, and its week begins with a clock change.
 DEFAULT_LOCAL_CLOCKS = (datetime(2025, 3, 17, 2, 7, tzinfo=UTC), DEFAULT_CLOCK)
 WIDE_LIMITS = DetectorSettings(sigma_k=4, iqr_k=3)
 

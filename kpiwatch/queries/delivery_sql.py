@@ -1,6 +1,6 @@
 """What reruns, corrections, sending and a local calendar must end up with, in plain SQL."""
 
-from kpiwatch.queries.dataset_sql import CLOCK, EVENTS, detector, events, hundredths
+from kpiwatch.queries.dataset_sql import CLOCK, EVENTS, detector, events, hundredths, in_new_york
 from kpiwatch.queries.monitor_sql import DELIVERY_MANIFEST, buckets_of_runs, series
 from kpiwatch.queries.reports_sql import report_charts
 
@@ -67,12 +67,8 @@ FROM items
 """
 
 
-def _in_new_york(moment: str) -> str:
-    return f"timezone('America/New_York', timezone('UTC', {moment}))"
-
-
 def _local_run(clock: str) -> str:
-    local, today = events(_in_new_york), f"{_in_new_york(clock)}::DATE"
+    local, today = events(in_new_york), f"{in_new_york(clock)}::DATE"
     week = f"{local}, used AS (FROM timed WHERE event_date BETWEEN {today} - 7 AND {today} - 1)"
     return f"""
 SELECT {clock} AS run_at, chart, series, event_date, y,
@@ -80,8 +76,8 @@ SELECT {clock} AS run_at, chart, series, event_date, y,
 FROM ({report_charts(week)})
 UNION ALL (
     WITH {local}, runs AS (SELECT 1 AS run, {clock} AS clock), {buckets_of_runs(today=today)},
-    {series()}, {detector(wall_time=_in_new_york("ts"))}
-    SELECT {clock}, 'monitor', metric, {_in_new_york("ts")}::DATE, value, ts, expected, score
+    {series()}, {detector(wall_time=in_new_york("ts"))}
+    SELECT {clock}, 'monitor', metric, {in_new_york("ts")}::DATE, value, ts, expected, score
     FROM latest
 )
 """

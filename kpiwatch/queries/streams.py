@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.clock import DAY, HOUR, as_utc, start_of
 from kpiwatch.domain import FEED, MESSAGES, SERVICES
-from kpiwatch.queries.dataset import DEFAULT_CLOCK, Dataset
+from kpiwatch.queries.dataset import DEFAULT_CLOCK, DEFAULT_ZONE, Dataset
 from kpiwatch.runtime import scratch_folder
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sources.logs import Logs
@@ -56,6 +56,16 @@ def stream_message_buckets(
     return job.read()
 
 
+def stream_bucket_restatements(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """The true figures of the messenger's buckets that have late rows, and what the wait missed."""
+    inbox = _log_inbox(spark)
+    job = MessageBucketStream(spark, inbox, scratch_folder(spark, "message-buckets"))
+    play(job, _log_parts(Dataset(spark, data_dir), inbox, [MESSAGES], clock))
+    return job.restatements()
+
+
 def stream_backlog_accounting(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
@@ -84,6 +94,16 @@ def stream_daily_kpis(
     return job.read()
 
 
+def stream_local_audience(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """The feed's exact audience per local day, over seven days, and kept from the day before."""
+    inbox = _log_inbox(spark)
+    job = DailyKpiStream(spark, inbox, scratch_folder(spark, "daily-kpis"), zone)
+    play(job, _log_parts(Dataset(spark, data_dir), inbox, [FEED], clock))
+    return job.rolling_audience()
+
+
 def stream_service_shares(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

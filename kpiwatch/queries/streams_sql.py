@@ -1,6 +1,15 @@
 """What the streaming queries must end up with, as one computation over all rows in plain SQL."""
 
-from kpiwatch.queries.dataset_sql import CLOCK, CTR, EVENTS, POINTS, TODAY, detector
+from kpiwatch.queries.dataset_sql import (
+    CLOCK,
+    CTR,
+    EVENTS,
+    POINTS,
+    TODAY,
+    detector,
+    events,
+    in_new_york,
+)
 from kpiwatch.queries.loading_sql import PARSED_LINES
 from kpiwatch.queries.monitor_sql import BUCKET_FIGURES, buckets_of_runs, series
 
@@ -21,6 +30,21 @@ SELECT ts, users AS message_users, ios AS messages_ios, android AS messages_andr
 WHERE ts + INTERVAL 25 MINUTE <= (SELECT max(ingested_at) FROM activity WHERE service = 'messages')
 """
 
+STREAM_BUCKET_RESTATEMENTS = f"""
+WITH {EVENTS},
+sent AS (
+    SELECT *, ingested_at >= ts + INTERVAL 25 MINUTE AS late FROM timed WHERE service = 'messages'
+)
+SELECT ts, count(DISTINCT user_id) AS message_users,
+       count(user_id) FILTER (os = 'iOS') AS messages_ios,
+       count(user_id) FILTER (os = 'Android') AS messages_android, count(*) AS log_rows,
+       message_users - count(DISTINCT user_id) FILTER (NOT late) AS missed_users,
+       count(user_id) FILTER (late AND os = 'iOS') AS missed_ios,
+       count(user_id) FILTER (late AND os = 'Android') AS missed_android,
+       count(*) FILTER (late) AS late_rows
+FROM sent GROUP BY ts HAVING late_rows > 0
+"""
+
 STREAM_BACKLOG_ACCOUNTING = f"""
 WITH {EVENTS},
 sent AS (
@@ -40,6 +64,20 @@ SELECT event_date, count(DISTINCT user_id) AS dau, count(*) FILTER (action = 'li
 FROM timed WHERE service = 'feed' GROUP BY event_date
 """
 
+STREAM_LOCAL_AUDIENCE = f"""
+WITH {events(in_new_york)},
+visits AS (SELECT DISTINCT event_date AS visited, user_id FROM identified WHERE service = 'feed'),
+users AS (
+    SELECT event_date, user_id, bool_or(visited = event_date) AS today,
+           bool_or(visited = event_date - 1) AS day_before
+    FROM (SELECT DISTINCT visited AS event_date FROM visits)
+    JOIN visits ON visited BETWEEN event_date - 6 AND event_date GROUP BY event_date, user_id
+)
+SELECT event_date, count(*) FILTER (today) AS dau,
+       count(*) FILTER (today AND day_before) AS retained, count(*) AS wau
+FROM users GROUP BY event_date
+"""
+
 STREAM_SERVICE_SHARES = f"""
 WITH {EVENTS},
 users AS (

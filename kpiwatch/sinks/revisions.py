@@ -23,9 +23,11 @@ REVISION_SCHEMA = (
     "run_id string, channel string, revision int, attempt int, rerun string, settings string"
 )
 
+_PINNED = "settings.json"
+
 
 class SettingsChanged(ValueError):
-    """A retry has other settings than the attempt that it repeats."""
+    """A retry or a restart has other settings than the work that it continues."""
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,15 @@ def settings_text(settings: Mapping[str, object]) -> str:
     return json.dumps(settings, default=asdict, sort_keys=True)
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note the settings that give the tables in ``folder`` their meaning, and refuse any others."""
+    root, text = Folder(spark, folder), settings_text(settings)
+    if not root.exists(_PINNED):
+        root.publish_text(_PINNED, text)
+    if changes := _changes(root.read_text(_PINNED), text):
+        raise SettingsChanged(f"{folder} was begun with {changes}. Start anew in another folder.")
+
+
 class Run:
     """The revisions of one scheduled run for one channel.
 
@@ -136,11 +147,14 @@ class Run:
 
 
 def _require_same_settings(revision: Revision, settings: str) -> None:
-    old, new = json.loads(revision.settings), json.loads(settings)
-    changed = sorted(name for name in old | new if old.get(name) != new.get(name))
-    if changed:
-        changes = "; ".join(f"{name} {old.get(name)}, not {new.get(name)}" for name in changed)
+    if changes := _changes(revision.settings, settings):
         raise SettingsChanged(
             f"revision {revision.revision} of {revision.run_id} was made with {changes}. "
             "Ask for a rerun under a new name to apply other settings."
         )
+
+
+def _changes(earlier: str, settings: str) -> str:
+    old, new = json.loads(earlier), json.loads(settings)
+    changed = sorted(name for name in old | new if old.get(name) != new.get(name))
+    return "; ".join(f"{name} {old.get(name)}, not {new.get(name)}" for name in changed)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import QUARTER_HOUR, from_micros
+from kpiwatch.clock import QUARTER_HOUR, Span, from_micros
 from kpiwatch.domain import MESSAGES
 from kpiwatch.functions import measures
 from kpiwatch.functions.columns import union_all
@@ -18,13 +18,19 @@ from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sinks.tables import Table
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.schemas import log_schema
-from kpiwatch.streaming.frontier import ArrivalFrontier
+from kpiwatch.streaming.frontier import NO_LAG, ArrivalFrontier
 from kpiwatch.streaming.job import StreamJob
 from kpiwatch.streaming.running import RunningFigures
 
 _BUCKET_SCHEMA = (
     "ts timestamp, message_users long, messages_ios long, messages_android long, log_rows long"
 )
+_MISSED = {
+    "message_users": "missed_users",
+    "messages_ios": "missed_ios",
+    "messages_android": "missed_android",
+    "log_rows": "late_rows",
+}
 
 
 class MessageBucketStream(StreamJob):
@@ -33,17 +39,22 @@ class MessageBucketStream(StreamJob):
     Every row with a time is counted in the ``log_rows`` of a closed or an open bucket, or lies in
     ``late_rows``. A row is late if it arrived at or after its deadline, or if its file appeared
     only after the bucket was closed. Neither the order of the files nor the size of the batches
-    changes the result.
+    changes the result, nor does a file that appears up to ``file_lag`` after its rows arrived.
     """
 
     def __init__(
-        self, spark: SparkSession, logs: Logs, folder: str, wait: timedelta = timedelta(minutes=10)
+        self,
+        spark: SparkSession,
+        logs: Logs,
+        folder: str,
+        wait: timedelta = timedelta(minutes=10),
+        file_lag: timedelta = NO_LAG,
     ) -> None:
         super().__init__(spark, folder)
         self.wait = wait
         logged = log_schema(MESSAGES, "ingested_at").toDDL()
         month = F.trunc(utc_date("ts"), "month")
-        self.frontier = ArrivalFrontier(spark, logs, [MESSAGES], f"{folder}/files")
+        self.frontier = ArrivalFrontier(spark, logs, [MESSAGES], f"{folder}/files", file_lag)
         self.buckets = LayeredTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, month, ("ts",))
         self.late_rows = Table(spark, f"{folder}/late_rows", f"{logged}, batch long", ("batch",))
         self._timely = RunningFigures(
@@ -87,6 +98,17 @@ class MessageBucketStream(StreamJob):
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in places]
         return union_all(parts).groupBy("ts").agg(*totals)
 
+    def restatements(self, span: Span | None = None) -> DataFrame:
+        """The true figures of each bucket with late rows, and how much of each the wait missed.
+
+        They come from the late rows and the members alone, so the log is not read again. A late
+        sender who also had a timely message is not missed. ``span`` picks buckets by their start.
+        """
+        late = bucketed(self.late_rows.read())
+        restated = self._timely.preview(late.where(span.holds("ts")) if span else late)
+        missed = [F.col(f"{figure}_gain").alias(name) for figure, name in _MISSED.items()]
+        return restated.select("ts", *_MISSED, *missed)
+
     def _close_through(self, last: datetime, is_open: Column, batch_id: int) -> None:
         months = [first for first in self._open_months() if first <= last.date().isoformat()]
         due = self._timely.table.read(months).where(is_open & (F.col("ts") <= last))

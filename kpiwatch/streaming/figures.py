@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, HOUR, QUARTER_HOUR, start_of
+from kpiwatch.clock import DAY, HOUR, QUARTER_HOUR, UTC_ZONE, start_of, zone_named
 from kpiwatch.domain import FEED, MESSAGES, SERVICES
 from kpiwatch.functions import measures
-from kpiwatch.functions.timegrid import bucket_start, utc_date
+from kpiwatch.functions.timegrid import bucket_start, local_date, midnight, utc_date
 from kpiwatch.operators.activity import identified
+from kpiwatch.sinks.revisions import pin_settings
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.logs import Logs, both_logs
 from kpiwatch.streaming.job import StreamJob
@@ -47,7 +48,10 @@ class _PeriodFigures(StreamJob):
 
     def _follow(self, service: str) -> DataFrame:
         rows = self.logs.stream(self.spark, service).dropna(subset="time").drop("source")
-        return rows.withColumn("ts", bucket_start("time", self.step))
+        return rows.withColumn("ts", self._period())
+
+    def _period(self) -> Column:
+        return bucket_start("time", self.step)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.figures.add(batch, batch_id)
@@ -73,10 +77,19 @@ class FeedBucketStream(_PeriodFigures):
 
 
 class DailyKpiStream(_PeriodFigures):
-    """The feed's figures per day, today included."""
+    """The feed's figures per day in ``zone``, today included. A restart must keep the zone."""
 
     step = DAY
 
+    def __init__(self, spark: SparkSession, logs: Logs, folder: str, zone: str = UTC_ZONE) -> None:
+        super().__init__(spark, logs, folder)
+        self.zone = zone_named(zone).key
+        pin_settings(spark, folder, zone=self.zone)
+
+    def _period(self) -> Column:
+        """A local day is stored under its date's midnight in UTC, so stored days lie evenly."""
+        return midnight(local_date("time", self.zone))
+
     def _audiences(self) -> Mapping[str, Column]:
         return {"dau": F.lit(True)}
 
@@ -87,6 +100,12 @@ class DailyKpiStream(_PeriodFigures):
         day, ctr = utc_date("ts").alias("event_date"), measures.click_through().alias("ctr")
         return self.table.read().select(day, "dau", "likes", "views", ctr)
 
+    def rolling_audience(
+        self, days: int = 7, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """Each day's ``dau``, ``retained`` and ``wau``; see ``MembershipIndex.rolling``."""
+        return self.figures.members.rolling("dau", days, first, last)
+
 
 class ServiceShareStream(_PeriodFigures):
     """Each hour's rows per service, the feed's share of them, and the users of both services."""

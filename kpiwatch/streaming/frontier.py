@@ -3,13 +3,17 @@
 Spark takes a backlog in batches, by the age of its files. Files that were written side by side are
 not in order of arrival, so the newest row read says nothing about the rows before it. Whatever is
 final, such as a closed bucket or a verdict, must wait for the earliest row that is still unread.
+
+A file that is still being written cannot be seen at all. Where several loaders publish files on
+their own, ``file_lag`` says how long after its arrival a row is sure to lie in a visible file, and
+the frontier stays that far behind the newest arrival.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +26,8 @@ from kpiwatch.sinks.layers import LayeredTable
 from kpiwatch.sources.logs import Logs
 from kpiwatch.sources.schemas import FILE
 
+NO_LAG = timedelta(0)
+
 _ARRIVAL = ("ingested_at", FILE)
 _LEDGER_SCHEMA = "service string, file string, read boolean, arrival long"
 
@@ -32,11 +38,15 @@ class Progress:
 
     newest: datetime | None = None
     unread: datetime | None = None
+    file_lag: timedelta = NO_LAG
 
     @property
     def settled(self) -> datetime | None:
         """The log has reached this moment, and every row that arrived before it has been read."""
-        return self.unread or self.newest
+        if not (seen := [moment for moment in (self.newest, self.unread) if moment]):
+            return None
+        visible = max(seen) - self.file_lag
+        return min(visible, self.unread or visible)
 
 
 class _Entry(NamedTuple):
@@ -57,9 +67,16 @@ class ArrivalFrontier:
     """
 
     def __init__(
-        self, spark: SparkSession, logs: Logs, services: Sequence[str], folder: str
+        self,
+        spark: SparkSession,
+        logs: Logs,
+        services: Sequence[str],
+        folder: str,
+        file_lag: timedelta = NO_LAG,
     ) -> None:
-        self.spark, self.logs, self.services = spark, logs, services
+        if file_lag < NO_LAG:
+            raise ValueError("file_lag must not be negative")
+        self.spark, self.logs, self.services, self.file_lag = spark, logs, services, file_lag
         self._ledger = LayeredTable(spark, folder, _LEDGER_SCHEMA, F.col("service"), ("file",))
         self._entries: dict[tuple[str, str], _Entry] = {}
         self._version = 0
@@ -97,7 +114,8 @@ class ArrivalFrontier:
         filled = [entry for entry in own if entry.arrival is not None]
         newest = max((entry.arrival for entry in filled if entry.read), default=None)
         unread = min((entry.arrival for entry in filled if not entry.read), default=None)
-        return Progress(*(at if at is None else from_micros(at) for at in (newest, unread)))
+        moments = (at if at is None else from_micros(at) for at in (newest, unread))
+        return Progress(*moments, self.file_lag)
 
     def _read_ahead(self, service: str, files: list[str]) -> list[_Entry]:
         """An entry for each file. One without rows has no arrival, and holds nothing up."""

@@ -8,12 +8,15 @@ plain integers, so Spark unites them within each task before anything is shuffle
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kpiwatch.clock import DAY
+from kpiwatch.functions.columns import named
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.sinks.layers import LayeredTable
 
@@ -73,6 +76,37 @@ class MembershipIndex:
         """Add the members of one batch. Adding a member again changes nothing."""
         self.table.add(_placed(words.dropna(subset="word")), reach.days, batch_id, self._united)
 
+    def rolling(
+        self, audience: str, days: int, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """For each ``event_date`` with members, from ``first`` through ``last``, exact audiences.
+
+        ``dau`` is the day's own, ``retained`` its overlap with the day before, and ``wau`` that of
+        the ``days`` days which end with it. Only the days needed are opened. Their words are
+        shuffled once, and copied to the windows that they lie in only after that.
+        """
+        if days < 1:
+            raise ValueError("a window needs at least one day")
+        reach, ahead = max(days - 1, 1), F.col("ahead")
+        oldest, newest = first - reach * DAY if first else date.min, last or date.max
+        needed = [day for day in self.table.groups() if str(oldest) <= day <= str(newest)]
+        spans = {"today": ahead == 0, "day_before": ahead == 1, "window": ahead < days}
+        united = {name: F.bit_or(F.when(within, F.col(audience))) for name, within in spans.items()}
+        bitmaps = {"dau": "today", "retained": F.expr("today & day_before"), "wau": "window"}
+        sizes = {name: F.zeroifnull(F.sum(F.bit_count(bits))) for name, bits in bitmaps.items()}
+        audiences = (
+            self.table.read(needed if first or last else None)
+            .select(utc_date("ts").alias("day"), "word", audience)
+            .repartition("word")
+            .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+            .groupBy("word", F.date_add("day", ahead).alias("event_date"))
+            .agg(*named(united))
+            .groupBy("event_date")
+            .agg(*named(sizes))
+            .where(F.col("dau") > 0)
+        )
+        return audiences.where(F.col("event_date") >= first) if first else audiences
+
     def _united(self, words: DataFrame) -> DataFrame:
         united = [F.bit_or(name).alias(name) for name in self._audiences]
         return words.groupBy(*words.drop(*self._audiences).columns).agg(*united)

@@ -19,10 +19,10 @@ from kpiwatch.operators.replay import judge_runs
 from kpiwatch.plans.monitor import deliver_alerts
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.records import recorded
-from kpiwatch.sinks.revisions import Revision, settings_text
+from kpiwatch.sinks.revisions import Revision, pin_settings, settings_text
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.logs import Logs
-from kpiwatch.streaming.frontier import ArrivalFrontier
+from kpiwatch.streaming.frontier import NO_LAG, ArrivalFrontier
 from kpiwatch.streaming.job import ClockedJob
 from kpiwatch.streaming.running import RunningFigures
 
@@ -47,7 +47,8 @@ class MonitorStream(ClockedJob):
     log running ahead can change a verdict.
 
     With ``fill_gaps`` an empty bucket counts as zero, which lets silence itself raise alerts.
-    Lookbacks and seasons follow the calendar of ``zone``.
+    Lookbacks and seasons follow the calendar of ``zone``, which cannot change in a restart. If
+    files appear up to ``file_lag`` after their rows arrive, every check waits at least that long.
     """
 
     def __init__(
@@ -64,11 +65,13 @@ class MonitorStream(ClockedJob):
         fill_gaps: bool = False,
         wait: timedelta = DEFAULT_WAIT,
         zone: str = UTC_ZONE,
+        file_lag: timedelta = NO_LAG,
     ) -> None:
         super().__init__(spark, folder)
         require_monitored(overrides or ())
-        self.frontier = ArrivalFrontier(spark, logs, SERVICES, f"{folder}/files")
+        self.frontier = ArrivalFrontier(spark, logs, SERVICES, f"{folder}/files", file_lag)
         self.destination, self.settings, self.zone = destination, settings, zone_named(zone).key
+        pin_settings(spark, folder, zone=self.zone)
         self.overrides, self.fill_gaps, self.wait = dict(overrides or {}), fill_gaps, wait
         self.first_check = start_of(first_check, QUARTER_HOUR)
         self.last_check = last_check and start_of(last_check, QUARTER_HOUR)
@@ -105,7 +108,8 @@ class MonitorStream(ClockedJob):
     def act(self, now: datetime | None) -> bool:
         logs = [self.frontier.progress(service) for service in SERVICES]
         passed = min(log.settled or EPOCH for log in logs)
-        due = start_of(now - self.wait, QUARTER_HOUR) if now else EPOCH
+        wait = max(self.wait, self.frontier.file_lag)
+        due = start_of(now - wait, QUARTER_HOUR) if now else EPOCH
         possible = min(due, *(log.unread or due for log in logs))
         self._check_through(max(passed, possible))
         return possible == due

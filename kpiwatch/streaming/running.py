@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.functions.columns import named, union_all
-from kpiwatch.runtime import staged
+from kpiwatch.runtime import materialize, staged
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.streaming.members import MembershipIndex, members_where, word_of_user
 
@@ -49,17 +49,35 @@ class RunningFigures:
         """
         if batch_id <= self.members.table.snapshot().last_batch:
             return
-        bitmaps = {name: members_where(condition) for name, condition in self.audiences.items()}
-        by_word = rows.groupBy(*self.table.keys, word_of_user().alias("word"))
-        with staged(by_word.agg(*named({**self.counts, **bitmaps})), self.table.spark) as words:
+        with staged(self._words(rows), self.table.spark) as words:
             reach, touched = self.members.reach_of(words, self.table.partition)
             if touched and batch_id > self.table.snapshot().last_batch:
                 parts = [self.table.read(touched), self._gains(words, self.members.read(reach))]
-                totals = {name: F.zeroifnull(F.sum(name)) for name in (*bitmaps, *self.counts)}
-                figures = union_all(parts).groupBy(*self.table.keys).agg(*named(totals))
-                self.table.replace(touched, figures, batch_id)
+                self.table.replace(touched, self._totals(union_all(parts)), batch_id)
             self.members.add(words, reach, batch_id)
 
+    def preview(self, rows: DataFrame) -> DataFrame:
+        """The figures that the keys of ``rows`` would have with them added, each with its gain.
+
+        A gain is named ``<figure>_gain``. A user who is already counted adds nothing to an
+        audience. The table and the members stay as they are.
+        """
+        words, keys = materialize(self._words(rows)), list(self.table.keys)
+        reach, touched = self.members.reach_of(words, self.table.partition)
+        names = {name: f"{name}_gain" for name in (*self.audiences, *self.counts)}
+        gains = self._totals(self._gains(words, self.members.read(reach))).withColumnsRenamed(names)
+        sums = {name: F.zeroifnull(name) + F.col(gain) for name, gain in names.items()}
+        return gains.join(self.table.read(touched), keys, "left").withColumns(sums)
+
+    def _words(self, rows: DataFrame) -> DataFrame:
+        bitmaps = {name: members_where(condition) for name, condition in self.audiences.items()}
+        by_word = rows.groupBy(*self.table.keys, word_of_user().alias("word"))
+        return by_word.agg(*named({**self.counts, **bitmaps}))
+
+    def _totals(self, parts: DataFrame) -> DataFrame:
+        totals = {name: F.zeroifnull(F.sum(name)) for name in (*self.audiences, *self.counts)}
+        return parts.groupBy(*self.table.keys).agg(*named(totals))
+
     def _gains(self, words: DataFrame, known: DataFrame) -> DataFrame:
         """Per key and word: the counts, and by how much the batch changes each audience."""
         before = {name: f"{name}_before" for name in self.audiences}

@@ -9,7 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
+from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, Span
 from kpiwatch.domain import FEED, MESSAGES, SERVICES
 from kpiwatch.operators.replay import replay_monitor
 from kpiwatch.sources.formats import write_files
@@ -162,3 +162,54 @@ def test_file_that_is_removed_while_it_waits_holds_nothing_up(spark, tmp_path, m
     monkeypatch.setattr(Source, "files", lambda *_: remaining)
     frontier.advance(batch)
     assert frontier.progress(MESSAGES).settled == TEN + HOUR
+
+
+@pytest.mark.parametrize(
+    ("newest", "unread", "settled"),
+    [(None, None, None), (60, None, 50), (60, 20, 20), (60, 55, 50), (60, 90, 80), (None, 30, 20)],
+)
+def test_frontier_stays_the_file_lag_behind_the_latest_arrival_seen(newest, unread, settled):
+    newest, unread, settled = (n and TEN + n * MINUTE for n in (newest, unread, settled))
+    assert Progress(newest, unread, 10 * MINUTE).settled == settled
+
+
+def test_bucket_waits_for_a_slow_loaders_file_within_the_lag(spark, tmp_path):
+    logs = write_logs(tmp_path, messages=[message(TEN, 1), message(TEN + 30 * MINUTE, 1)])
+    job = MessageBucketStream(spark, logs, str(tmp_path / "job"), file_lag=10 * MINUTE)
+    job.catch_up()
+    assert job.read().isEmpty()
+
+    slow = message(TEN, 2, TEN + 24 * MINUTE)
+    write_logs(tmp_path, messages=[slow, message(TEN + 35 * MINUTE, 1)])
+    job.catch_up()
+    assert rows_of(job.read(), "ts", "message_users") == [(TEN, 2)]
+    assert job.restatements().isEmpty()
+
+
+def test_check_by_the_clock_waits_for_a_slow_loaders_file(spark, tmp_path, destination):
+    feed, messages = logs_with_surge()
+    logs = write_logs(tmp_path, [*feed[:-50], view(CHECK, 1)], [*messages, message(CHECK, 1)])
+    job = MonitorStream(spark, logs, str(tmp_path / "job"), destination, CHECK, file_lag=5 * MINUTE)
+    job.follow([CHECK + 4 * MINUTE])
+    assert job.read().isEmpty()
+
+    write_logs(tmp_path, [view(LAST_BUCKET, 1, CHECK - TICK)] * 50)
+    job.follow([CHECK + 5 * MINUTE])
+    assert rows_of(job.read().where("metric = 'views'"), "value", "score") == [(52.0, 2)]
+
+
+def test_restatements_count_a_late_sender_once_and_change_nothing_stored(spark, tmp_path):
+    late, earlier = TEN + HOUR, TEN - 40 * DAY
+    timely = [message(TEN, 1), message(TEN, 2), message(TEN + QUARTER_HOUR, 1)]
+    logs = write_logs(tmp_path, messages=[*timely, message(TEN, 2, late), message(TEN, -70, late)])
+    job = MessageBucketStream(spark, logs, str(tmp_path / "job"))
+    job.catch_up()
+    further = [(TEN, -70), (TEN, None), (earlier, 1), (None, 1)]
+    write_logs(tmp_path, messages=[message(moment, user, late) for moment, user in further])
+    job.catch_up()
+
+    figures = ("ts", "message_users", "missed_users", "messages_ios", "missed_ios", "late_rows")
+    restated = [(earlier, 1, 1, 1, 1, 1), (TEN, 3, 1, 5, 3, 4)]
+    assert rows_of(job.restatements(), *figures) == restated
+    assert rows_of(job.restatements(Span.of_day(TEN.date())), *figures) == restated[1:]
+    assert rows_of(job.read(), "ts", "message_users") == [(TEN, 2), (TEN + QUARTER_HOUR, 1)]

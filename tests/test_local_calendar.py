@@ -1,5 +1,6 @@
 """Days and times of day in the business's own zone, across clock changes."""
 
+import uuid
 from datetime import date
 
 import pytest
@@ -10,6 +11,9 @@ from kpiwatch.folders import Folder
 from kpiwatch.functions import timegrid
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.plans.report import run_daily_report
+from kpiwatch.plans.user_store import UserActivityStore
+from kpiwatch.sinks.revisions import SettingsChanged
+from kpiwatch.streaming.figures import DailyKpiStream
 from kpiwatch.streaming.monitor import MonitorStream
 from tests.helpers import assert_same, at, rows_of, write_logs
 from tests.odd_tables import TICK
@@ -82,3 +86,34 @@ def test_unknown_zone_is_refused_before_anything_is_written(spark, logs, destina
     with pytest.raises(ValueError, match=f"unknown time zone '{zone}'"):
         job(spark, CLOCK, logs, destination, zone=zone)
     assert not Folder(spark, destination.folder).exists()
+
+
+def test_stream_and_store_keep_a_day_of_25_hours_together(spark, tmp_path):
+    start, end = at("2024-11-03 04:00"), at("2024-11-04 05:00")
+    visits = [(start - TICK, 1), (start, 1), (end - TICK, 1), (end - TICK, 2), (end, 2)]
+    logs = write_logs(tmp_path, [view(*visit) for visit in visits])
+    expected = [(date(2024, 11, day), users) for day, users in ((2, 1), (3, 2), (4, 1))]
+
+    job = DailyKpiStream(spark, logs, str(tmp_path / "job"), NEW_YORK)
+    job.catch_up()
+    assert rows_of(job.read(), "event_date", "dau") == expected
+    name = f"users_{uuid.uuid4().hex}"
+    store = UserActivityStore(spark, name, str(tmp_path / "store"), 2, NEW_YORK)
+    store.apply(logs.events(spark), 1)
+    assert rows_of(store.daily_audiences(), "event_date", "feed_users") == expected
+
+
+@pytest.mark.parametrize("kind", ["days", "monitor", "users"])
+def test_stored_days_cannot_be_continued_in_another_zone(spark, logs, destination, tmp_path, kind):
+    folder, name = str(tmp_path / "state"), f"users_{uuid.uuid4().hex}"
+    opened = {
+        "days": lambda zone: DailyKpiStream(spark, logs, folder, zone),
+        "monitor": lambda zone: MonitorStream(spark, logs, folder, destination, CLOCK, zone=zone),
+        "users": lambda zone: UserActivityStore(spark, name, folder, zone=zone),
+    }[kind]
+    with pytest.raises(ValueError, match="unknown time zone"):
+        opened("Mars/Olympus")
+    opened(NEW_YORK)
+    with pytest.raises(SettingsChanged, match="begun with zone America/New_York, not UTC"):
+        opened("UTC")
+    opened(NEW_YORK)
