@@ -3,6 +3,9 @@
 A word's automaton accepts the strings within a few edits of it. Its states are kept as one integer
 of bits per number of edits (Wu and Manber, 1992), so the automata of many words can walk down the
 trie together, a level at a time. A branch is left as soon as the automaton has no state in it.
+
+Swapping two neighbouring letters is among the commonest slips, and counts as one edit (Schulz and
+Mihov, 2002). That takes a further integer per number of edits, for the swaps that are half read.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ MAX_TERM_LENGTH = 48
 NO_TERM = -1
 
 _CELLS_AT_ONCE = 1 << 18
+# Bit j of row e: the path so far is within e edits of the word's first j characters. The rows from
+# _SWAPS on hold what the rows from 1 on will gain if the next letter completes a swap.
+_SWAPS = MAX_EDITS + 1
+_START = [[(2 << edits) - 1] for edits in range(_SWAPS)] + [[0]] * MAX_EDITS
 
 
 class LexiconTrie:
@@ -70,8 +77,7 @@ class LexiconTrie:
         """Every ``word, term, edits`` within tolerance."""
         transitions, absent = self._automata(words, lengths)
         word, node, found = np.arange(len(words)), np.zeros(len(words), int), []
-        # Bit j of row e: the path so far is within e edits of the word's first j characters.
-        states = np.repeat([[(2 << e) - 1] for e in range(MAX_EDITS + 1)], len(words), axis=1)
+        states = np.repeat(_START, len(words), axis=1)
         while len(word):
             counts = self._children[node + 1] - self._children[node]
             parent = np.repeat(np.arange(len(word)), counts)
@@ -86,7 +92,7 @@ class LexiconTrie:
             word, node, states = word[alive], node[alive], states.take(alive, axis=1)
 
             ends = np.flatnonzero(self._term[node] != NO_TERM)
-            edits = (~states[:, ends] >> lengths[word[ends]] & 1).sum(axis=0)
+            edits = (~states[:_SWAPS, ends] >> lengths[word[ends]] & 1).sum(axis=0)
             term = self._term[node[ends]]
             found.append(np.array([word[ends], term, edits])[:, edits <= self._tolerances[term]])
         return np.hstack(found)
@@ -106,10 +112,12 @@ class LexiconTrie:
 
 
 def _step(states: np.ndarray, matching: np.ndarray) -> np.ndarray:
-    """The states after one more letter: by a match, or by an insertion, change or deletion."""
-    after = (states << 1) & matching
-    for edits in range(1, len(states)):
-        after[edits] |= states[edits - 1] | (states[edits - 1] | after[edits - 1]) << 1
+    """The states after one more letter: by a match, a swap, an insertion, change or deletion."""
+    reached, half_swapped = states[:_SWAPS], states[_SWAPS:]
+    after = np.concatenate((reached << 1, reached[:-1] << 2)) & matching
+    after[1:_SWAPS] |= half_swapped & matching << 1
+    for edits in range(1, _SWAPS):
+        after[edits] |= reached[edits - 1] | (reached[edits - 1] | after[edits - 1]) << 1
     return after
 
 

@@ -7,6 +7,7 @@ an "idiot"'. A text is toxic if any one of its matches is abuse.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiwatch.llm import ragged
 from kpiwatch.llm.abuse_lexicon import Lexicon, learn_lexicon
 from kpiwatch.llm.batches import Columns, annotate
 from kpiwatch.llm.chunks import Chunk, parts_of, text_chunks
@@ -48,6 +50,8 @@ _WORD_SPREAD, _OTHER_SPREAD = 0.5, 2.0
 _MAX_RESTRAINT = 2.0
 _STEPS, _STEP_SIZE = 300, 0.5
 
+_MATCH = "start: long, end: long, term: string, edits: long, quoted: boolean, chance: double"
+
 
 def _word_features(hashes: np.ndarray) -> np.ndarray:
     return _FIRST_WORD + (hashes >> 64 - _HASH_BITS).astype(np.int32)
@@ -74,11 +78,23 @@ class ToxicityModel:
 
 
 class _Matches(NamedTuple):
-    """Each match's text, its log-odds by the lexicon, and the features of its context."""
+    """Each match's text, its log-odds by the lexicon, and the features of its context.
+
+    The other fields say where in its text it lies, and how it relates to the lexicon.
+    """
 
     rows: np.ndarray
     log_odds: np.ndarray
     features: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    terms: np.ndarray
+    edits: np.ndarray
+    quoted: np.ndarray
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """The log-odds of abuse once the context is weighed."""
+        return self.log_odds + weights[self.features].sum(axis=1, dtype=float)
 
 
 def fit_toxicity_model(
@@ -109,9 +125,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     trie = model.lexicon.trie()
 
     def score(block: TextBlock) -> Columns:
-        parts = parts_of(block, WORDING_BLOCK_BYTES, 2 * MAX_QUOTATION_BYTES)
-        rows, log_odds, features = _all_matches(parts, model.lexicon, trie)
-        margins = log_odds + model.weights[features].sum(axis=1, dtype=float)
+        matches = _block_matches(block, model.lexicon, trie)
+        rows, margins = matches.rows, matches.margins(model.weights)
         hazards = np.bincount(rows, np.logaddexp(0, margins), len(block))
         return {
             "score": -np.expm1(-hazards - np.logaddexp(0, model.bias)),
@@ -121,16 +136,52 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, "score double, n_abusive long", score, block_bytes=WORDING_BLOCK_BYTES)
 
 
-def _all_matches(chunks: Iterable[Chunk], lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
-    """The matches of whole texts. One is alone if the chances of all others add up to little."""
-    found = [_matches(chunk, lexicon, trie) for chunk in chunks]
-    rows, log_odds, features = map(np.concatenate, zip(*found))
-    others = np.bincount(rows, sigmoid(log_odds))[rows] - sigmoid(log_odds)
-    alone = (others < 0.5) & (features[:, 0] != _NOTHING)
-    return _Matches(rows, log_odds, np.column_stack((features, alone * np.int32(_ALONE))))
+def explain_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with the ``matches`` that make up each text's score, for a moderator to review.
+
+    A match has its ``start`` and ``end`` in UTF-8 bytes, the lexicon's ``term``, the ``edits`` to
+    it, whether it is ``quoted``, and its ``chance`` of being abuse. They come in the order of the
+    text, which is read whole at any length. A null or empty text has none, repeated rows each get
+    their own, and an empty table gives no rows. A column named ``matches`` is replaced.
+    """
+    trie, terms = model.lexicon.trie(), pa.array(model.lexicon.terms, pa.string())
+
+    def explain(block: TextBlock) -> Columns:
+        found = _block_matches(block, model.lexicon, trie)
+        fields = {
+            "start": found.starts,
+            "end": found.ends,
+            "term": terms.take(found.terms),
+            "edits": found.edits,
+            "quoted": found.quoted,
+            "chance": sigmoid(found.margins(model.weights)),
+        }
+        by_text = np.searchsorted(found.rows, np.arange(len(block) + 1))
+        return {"matches": ragged.list_array(pa.record_batch(fields).to_struct_array(), by_text)}
+
+    schema = f"matches array<struct<{_MATCH}>>"
+    return annotate(docs, schema, explain, block_bytes=WORDING_BLOCK_BYTES)
+
 
+def _block_matches(block: TextBlock, lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
+    parts = parts_of(block, WORDING_BLOCK_BYTES, 2 * MAX_QUOTATION_BYTES)
+    return _all_matches(parts, lexicon, trie)
 
-def _matches(chunk: Chunk, lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
+
+def _all_matches(chunks: Iterable[Chunk], lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
+    """The matches of whole texts. One is alone if the chances of all others add up to little."""
+    parts, bytes_read = [], Counter()
+    for chunk in chunks:
+        parts.append(_matches(chunk, bytes_read[chunk.rows.start], lexicon, trie))
+        bytes_read[chunk.rows.start] += chunk.end - chunk.start
+    found = _Matches(*map(np.concatenate, zip(*parts)))
+    chances = sigmoid(found.log_odds)
+    others = np.bincount(found.rows, chances)[found.rows] - chances
+    alone = (others < 0.5) & (found.features[:, 0] != _NOTHING)
+    return found._replace(features=np.column_stack((found.features, alone * np.int32(_ALONE))))
+
+
+def _matches(chunk: Chunk, earlier_bytes: int, lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
     words = Wording.of(chunk.block)
     term, edits = trie.nearest(words.vocabulary)
     near, chances = np.flatnonzero(term != NO_TERM), np.zeros(len(term))
@@ -143,7 +194,17 @@ def _matches(chunk: Chunk, lexicon: Lexicon, trie: LexiconTrie) -> _Matches:
     around = _window_features(words, found, rows, is_term=(chances > 0) & (edits == 0))
     crowded = np.isin(term[codes], lexicon.crowded) * (_CROWDED + edits[codes])
     features = np.column_stack((crowded, words.quoted[found] * _QUOTED, around)).astype(np.int32)
-    return _Matches(chunk.rows.start + rows, -np.log(1 / chances[codes] - 1), features)
+    into_text = earlier_bytes - chunk.start - chunk.block.offsets[rows]
+    return _Matches(
+        rows=chunk.rows.start + rows,
+        log_odds=-np.log(1 / chances[codes] - 1),
+        features=features,
+        starts=spans.starts[found] + into_text,
+        ends=spans.ends[found] + into_text,
+        terms=term[codes],
+        edits=edits[codes],
+        quoted=words.quoted[found],
+    )
 
 
 def _window_features(

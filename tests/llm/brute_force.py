@@ -191,13 +191,16 @@ def ranked_documents(items, rows, k, k1=8, b=75):
                 yield item_id, rank, doc_id, -score
 
 
-def edit_distance(one, other):
-    row = list(range(len(other) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
-        for place, rival in enumerate(other):
-            row.append(min(above[place] + (letter != rival), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+def edit_distance(first, second):
+    """Insertions, deletions, changes and swaps of neighbours, with no letter edited twice."""
+    table = [[i + j for j in range(len(second) + 1)] for i in range(len(first) + 1)]
+    for i, a in enumerate(first, start=1):
+        for j, b in enumerate(second, start=1):
+            ways = [table[i - 1][j] + 1, table[i][j - 1] + 1, table[i - 1][j - 1] + (a != b)]
+            if i > 1 and j > 1 and (first[i - 2], a) == (b, second[j - 2]):
+                ways.append(table[i - 2][j - 2] + 1)
+            table[i][j] = min(ways)
+    return table[-1][-1]
 
 
 def turn_faults(turns):

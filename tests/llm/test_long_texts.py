@@ -51,7 +51,7 @@ def count_terms(texts):
 def match_lexicon(texts):
     lexicon = Lexicon.of(["nitwit"])
     for chunk in text_chunks(texts, WORDING_BLOCK_BYTES):
-        toxicity._matches(chunk, lexicon, lexicon.trie())
+        toxicity._matches(chunk, 0, lexicon, lexicon.trie())
 
 
 @pytest.fixture(scope="module")

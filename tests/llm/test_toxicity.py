@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,12 @@ from kpiwatch.llm.abuse_lexicon import Lexicon, learn_lexicon
 from kpiwatch.llm.lexicon_trie import NO_TERM, LexiconTrie
 from kpiwatch.llm.queries import TOXIC_SCORE
 from kpiwatch.llm.texts import TextBlock
-from kpiwatch.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from kpiwatch.llm.toxicity import (
+    ToxicityModel,
+    explain_toxicity,
+    fit_toxicity_model,
+    score_toxicity,
+)
 from kpiwatch.llm.wording import Wording
 from tests.helpers import physical_plan, rows_of
 from tests.llm import brute_force
@@ -55,6 +61,14 @@ def test_automata_find_the_nearest_term_like_the_textbook_distance(tolerances, w
     assert list(zip(edits, terms)) == list(map(nearest, words))
 
 
+@pytest.mark.parametrize("term", ["abcab", "aabba", "abca", "ba"])
+def test_every_short_word_is_at_its_textbook_distance_with_swaps_as_one_edit(term):
+    words = ["".join(word) for size in range(1, 8) for word in product("abc", repeat=size)]
+    terms, edits = LexiconTrie({term: 2}).nearest(pa.array(words))
+    expected = [min(brute_force.edit_distance(word, term), 3) for word in words]
+    assert np.where(terms == NO_TERM, 3, edits).tolist() == expected
+
+
 def test_longest_term_and_an_alphabet_of_more_than_64_letters():
     terms = ["".join(map(chr, range(first, first + 48))) for first in (0x4E00, 0x5E00)]
     words = [f"x{terms[1]}y", terms[0][2:], terms[0][3:], terms[0] * 2]
@@ -71,7 +85,7 @@ def test_words_lose_punctuation_and_case_and_know_their_quotation_marks():
 
 
 def test_misspelled_abuse_is_caught_while_quotation_and_harmless_words_pass(spark):
-    abuse = ["What a DUNCE!", "nitw1t", "you nmbskul", "ты балван", "d*nce"]
+    abuse = ["What a DUNCE!", "nitw1t", "you nmbskul", "ты балван", "d*nce", "dnuce", "блован"]
     abuse.append('"Go", nitwit, "go"')
     harmless = ["Shall we dance?", 'The word "nitwit" is old.', "He wrote “you dunce”.", "dun"]
     flagged = [score >= TOXIC_SCORE for score in scores(spark, BY_HAND, abuse + harmless)]
@@ -112,6 +126,32 @@ def test_long_text_scores_alike_in_parts_and_abuse_at_its_end_counts(spark, monk
     assert scores(spark, BY_HAND, texts[:1]) == pytest.approx(usual[:1], rel=1e-12)
 
 
+@pytest.mark.parametrize("block_bytes", [toxicity.WORDING_BLOCK_BYTES, 50])
+def test_explained_matches_lie_on_their_words_and_add_up_to_the_score(
+    spark, monkeypatch, block_bytes
+):
+    monkeypatch.setattr(toxicity, "WORDING_BLOCK_BYTES", block_bytes)
+    long = f'Ты БАЛВАН, {prose(random.Random(4), 900)} "nitwit" or a dance, dnuce'
+    docs = documents(spark, numbered(["dunce", *ODD_TEXTS, long]) * 2)
+    explained = explain_toxicity(score_toxicity(docs, BY_HAND), BY_HAND)
+    expected = {
+        "dunce": [("dunce", "dunce", 0, False)],
+        long: [
+            ("БАЛВАН", "болван", 1, False),
+            ("nitwit", "nitwit", 0, True),
+            ("dnuce", "dunce", 1, False),
+        ],
+    }
+    rows = explained.select("text", "score", "matches").collect()
+    assert len(rows) == 2 * (len(ODD_TEXTS) + 2)
+    for text, score, matches in rows:
+        found = [(text.encode()[m.start : m.end].decode(), *m[2:5]) for m in matches]
+        assert found == expected.get(text, [])
+        innocent = math.prod(1 - match.chance for match in matches) / (1 + math.exp(BY_HAND.bias))
+        assert score == pytest.approx(1 - innocent)
+    assert explain_toxicity(documents(spark, []), BY_HAND).isEmpty()
+
+
 def test_odd_and_repeated_rows_each_get_a_score_without_a_shuffle(spark, data_dir):
     rows = [*numbered(ODD_TEXTS), *[(None, "dunce")] * 2]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), BY_HAND)
