@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import MINUTE, as_utc
@@ -35,7 +35,10 @@ _QUEUE_SCHEMA = (
     f"{MANIFEST_SCHEMA}, id string, text string, "
     "chart array<struct<series: string, x: timestamp, y: double, y_low: double, y_high: double>>"
 )
-_OFFER_SCHEMA = "id string, offer int, offered_at timestamp, accepted boolean, error string"
+# An entry of the ledger is the outcome of an offer, or a number of refusals that no longer count.
+_OFFER_SCHEMA = (
+    "id string, offer int, offered_at timestamp, accepted boolean, error string, excused int"
+)
 
 
 @dataclass(frozen=True)
@@ -101,11 +104,7 @@ class Courier(ClockedJob):
         """Queue the items of the new revisions, each part in place of its older versions."""
         (runs,) = batch.agg(F.collect_set("run_id")).first()
         if runs and batch_id > self.queue.snapshot().last_batch:
-            listed = self.destination.manifest(self.spark).read(runs)
-            added = self._with_content(listed, runs).join(batch, list(REVISION_KEY), "left_semi")
-            newest = F.max("revision").over(Window.partitionBy("run_id", "part"))
-            items = union_all([self.queue.read(runs), added]).withColumn("newest", newest)
-            self.queue.replace(runs, items.where("revision = newest"), batch_id)
+            self._enqueue(batch, runs, batch_id)
 
     def act(self, now: datetime | None) -> bool:
         """Make the tries that are due. A run leaves the queue once all its parts are settled."""
@@ -116,23 +115,52 @@ class Courier(ClockedJob):
 
     def read(self) -> DataFrame:
         """The ledger: the items of complete revisions as ``sent``, ``failed`` or ``waiting``."""
-        revisions = self.destination.revisions(self.spark)
-        own = revisions.where(F.col("channel") == self.destination.channel)
-        items = _with_id(self.destination.manifest(self.spark).read().join(own, list(REVISION_KEY)))
+        listed = self.destination.manifest(self.spark).read()
+        items = _with_id(listed.join(self._revisions(), list(REVISION_KEY)))
         unsent = F.when(F.col("offers") > 0, "failed").otherwise("waiting")
         status = F.when(F.isnotnull("sent_at"), "sent").otherwise(unsent).alias("status")
         names = ("id", "run_id", "revision", "is_current", "part", "item", "position")
         offered = self._with_offers(items, f"{self.folder}/offers")
-        return offered.select(*names, status, "offers", "refusals", "sent_at", "error")
+        return offered.select(*names, status, "offers", "refusals", "excused", "sent_at", "error")
 
     def failed_parts(self) -> DataFrame:
         """The parts whose tries ran out, with the ``item`` they stopped at and its last error."""
         reached = F.when(F.col("offers") > 0, F.col("position"))
-        stuck = {name: F.max_by(name, reached) for name in ("item", "error")}
+        stuck = {name: F.max_by(name, reached) for name in ("item", "id", "offers", "error")}
         parts = self.read().groupBy("run_id", "revision", "part")
-        tried = parts.agg(F.sum("refusals").alias("tries"), *named(stuck))
+        tried = parts.agg(_tries().alias("tries"), *named(stuck))
         return tried.where(F.col("tries") > self.retries)
 
+    def requeue_failed(self) -> int:
+        """Give each failed part all its tries anew, and return the number of such parts.
+
+        Call it before ``follow``, once the receiver is back. A part goes on with the item that it
+        stopped at, and the ledger keeps its refusals. One that a rerun has replaced stays failed.
+        """
+        failed = self.failed_parts()
+        (runs,) = failed.agg(F.collect_set("run_id")).first()
+        if not runs:
+            return 0
+        self._enqueue(self._revisions(), runs)
+        stuck = failed.join(self.queue.read(runs), "id", "left_semi").collect()
+        for item in stuck:
+            entry = json.dumps({"id": item.id, "excused": item.tries})
+            ledger = Folder(self.spark, self._offers_folder(item.run_id))
+            ledger.publish_text(f"{item.id}-{item.offers}-excused.json", entry)
+        return len(stuck)
+
+    def _revisions(self) -> DataFrame:
+        revisions = self.destination.revisions(self.spark)
+        return revisions.where(F.col("channel") == self.destination.channel)
+
+    def _enqueue(self, revisions: DataFrame, runs: list[str], batch_id: int | None = None) -> None:
+        listed = self.destination.manifest(self.spark).read(runs)
+        added = self._with_content(listed, runs).join(revisions, list(REVISION_KEY), "left_semi")
+        newest = F.max("revision").over(Window.partitionBy("run_id", "part"))
+        items = union_all([self.queue.read(runs), added]).withColumn("newest", newest)
+        once_each = items.where("revision = newest").dropDuplicates(["run_id", "part", "id"])
+        self.queue.replace(runs, once_each, batch_id)
+
     def _with_content(self, manifest: DataFrame, runs: list[str]) -> DataFrame:
         key = [*REVISION_KEY, "subject", "item"]
         (days,) = manifest.agg(F.collect_set(utc_date("ts"))).first()
@@ -150,12 +178,13 @@ class Courier(ClockedJob):
         outcomes = {
             "offers": F.max("offer"),
             "refusals": F.count_if(~accepted),
+            "excused": F.sum("excused"),
             "sent_at": F.max(F.when(accepted, moment)),
             "refused_at": F.max(F.when(~accepted, moment)),
             "error": F.max_by("error", "offer"),
         }
         joined = items.join(offers.groupBy("id").agg(*named(outcomes)), "id", "left")
-        return joined.fillna(0, ["offers", "refusals"])
+        return joined.fillna(0, ["offers", "refusals", "excused"])
 
     def _work_on(self, run_id: str, now: datetime) -> bool:
         """Try those parts of a run that are due, and tell whether all its parts are settled."""
@@ -163,7 +192,7 @@ class Courier(ClockedJob):
         items = items.withColumn("offer", F.col("offers") + 1)
         item = F.struct("position", F.struct(*[field.name for field in fields(Item)]).alias("item"))
         state = {
-            "tries": F.sum("refusals"),
+            "tries": _tries(),
             "refused_at": F.max("refused_at"),
             "unsent": F.sort_array(F.collect_list(F.when(F.isnull("sent_at"), item)))["item"],
         }
@@ -199,5 +228,10 @@ class Courier(ClockedJob):
         return f"{self.folder}/offers/{run_id}"
 
 
+def _tries() -> Column:
+    """Over the items of a part: the failed tries that count against it."""
+    return F.sum("refusals") - F.sum("excused")
+
+
 def _with_id(items: DataFrame) -> DataFrame:
     return items.withColumn("id", F.md5(F.to_json(F.struct(*REVISION_KEY, "part", "item"))))

@@ -114,3 +114,21 @@ def test_withdrawal_of_a_sent_alert_outlives_the_next_rerun(spark, tmp_path, des
     *alert, notice = receiver.of("views")
     assert [item.item for item in alert] == ["text", "forecast", "residual"]
     assert notice.revision == 2 and notice.text.startswith("Withdrawn: the alert on views at 52.00")
+
+
+def test_requeued_part_goes_on_where_it_stopped(spark, logs, destination, tmp_path):
+    report.run_feed_report(spark, CLOCK, logs.feed, destination)
+    receiver = Receiver(lambda item: item.item != "feed_dau" or item.offer == 3)
+    courier = Courier(spark, destination, str(tmp_path / "job"), receiver, retries=0)
+    for minutes, still_failed in ((0, 1), (10, 1), (20, 0)):
+        courier.follow([CLOCK + minutes * MINUTE])
+        assert courier.requeue_failed() == still_failed
+
+    offered = [item.item for item in receiver.offered]
+    assert offered == ["text", "feed_dau", "feed_dau", *FEED_ITEMS[1:]]
+    assert rows_of(courier.read(), "position", "status", "refusals", "excused") == [
+        (1, "sent", 0, 0),
+        (2, "sent", 2, 2),
+        (3, "sent", 0, 0),
+        (4, "sent", 0, 0),
+    ]
