@@ -22,6 +22,7 @@ from kpiwatch.plans.exports import ExportTables
 from kpiwatch.plans.extract import extract_logs
 from kpiwatch.plans.landing import Landed
 from kpiwatch.plans.monitor import run_monitor
+from kpiwatch.plans.refresh import DEFAULT_REPORTS, DEFAULT_TOLERANCE, refresh_reports
 from kpiwatch.queries.catalog import all_queries
 from kpiwatch.runtime import build_session
 from kpiwatch.sinks.delivery import Destination
@@ -55,9 +56,19 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         report.run_daily_report(spark, _clock(args), logs, to, args.days, paired, **options)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Reissue the recent reports whose figures late rows have moved."""
+    job = (_clock(args), _logs(args), _destination(args), args.reports, args.tolerance)
+    for run in refresh_reports(spark, *job, zone=args.zone):
+        outcome = "reissued as" if run.reissued else "stays at"
+        print(f"{run.run_id} drifted by {run.drift:.2%}: {outcome} revision {run.revision}")
+
+
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check the nine metrics once, and deliver alerts."""
     options = _detector(args) | {"equal_age": args.equal_age, "attempt": _attempt(args)}
+    if args.max_lag is not None:
+        options["max_lag"] = args.max_lag * MINUTE
     verdicts = run_monitor(spark, _clock(args), _logs(args), _destination(args), **options)
     verdicts.select("metric", "ts", "value", "expected", "score").show(truncate=False)
 
@@ -74,6 +85,8 @@ def _send(spark: SparkSession, args: Namespace) -> None:
     """Hand delivered texts and charts to a sender, and keep a ledger of what went out."""
     source, sender = Destination(args.outputs, args.channel), pkgutil.resolve_name(args.sender)
     courier = Courier(spark, source, args.state, sender, args.retries, args.delay * MINUTE)
+    if args.requeue_failed:
+        courier.requeue_failed()
     courier.follow(*_pace(args))
     courier.read().where("is_current").groupBy("status").count().show()
 
@@ -211,7 +224,12 @@ def _parser() -> ArgumentParser:
         help="fail unless every day has rows, and this share of the median day's audience",
     )
 
+    add = command("refresh", _refresh, clock, delivery)
+    add("--reports", type=int, default=DEFAULT_REPORTS, help="mornings to compare, with today's")
+    add("--tolerance", type=float, default=DEFAULT_TOLERANCE, help="share that a figure may move")
+
     add = command("monitor", _monitor, clock, delivery, attempt, detector)
+    add("--max-lag", type=float, help="fail if a log ends over so many minutes before the bucket")
     add("--equal-age", action="store_true", help="ignore rows too late for the newest bucket")
 
     add = command("follow", _follow, delivery, running, detector)
@@ -226,6 +244,7 @@ def _parser() -> ArgumentParser:
     add("--sender", required=True, metavar="MODULE:FUNCTION", help="takes an item; true if sent")
     add("--retries", type=int, default=DEFAULT_RETRIES, help="further tries of a refused part")
     add("--delay", type=float, default=DEFAULT_DELAY / MINUTE, help="minutes between tries")
+    add("--requeue-failed", action="store_true", help="first give failed parts their tries anew")
 
     add = command("extract", _extract, clock)
     add("--url", required=True, help="JDBC address")

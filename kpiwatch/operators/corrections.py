@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.numeric import change_pct
@@ -34,6 +36,26 @@ def withdrawals(verdicts: DataFrame, earlier: DataFrame) -> DataFrame:
     return compared.where(F.zeroifnull("score") == 0).withColumn("text", text)
 
 
+def drift_by_key(
+    now: DataFrame, before: DataFrame, keys: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """For each key of either side, its ``drift`` and whether it has ``vanished`` since ``before``.
+
+    The drift is the largest change of any of the ``counts``, as a share of the greater of its two
+    values. It lies between 0 and 1, and a missing row counts as zeros.
+    """
+
+    def moved(name: str) -> Column:
+        new, old = F.zeroifnull(f"now.{name}"), F.zeroifnull(f"before.{name}")
+        return F.try_divide(F.abs(new - old), F.greatest(new, old))
+
+    sides = {"now": now, "before": before}
+    new, old = (rows.select(*keys, F.struct(*counts).alias(side)) for side, rows in sides.items())
+    drift, vanished = F.greatest(F.lit(0.0), *map(moved, counts)), F.isnull("now")
+    both = new.join(old, list(keys), "full")
+    return both.select(*keys, drift.alias("drift"), vanished.alias("vanished"))
+
+
 def restated_points(charts: DataFrame, revisions: DataFrame) -> DataFrame:
     """The points whose ``y`` differs from ``y_before``, that of the complete revision before.
 

@@ -47,9 +47,9 @@ def require_monitored(metrics: Iterable[str]) -> None:
         raise ValueError(f"no such metric: {', '.join(unknown)}; choose from {', '.join(known)}")
 
 
-def service_buckets(events: DataFrame) -> DataFrame:
-    """The ``BUCKET_FIGURES`` of each service and quarter hour with rows."""
-    figures = {"users": measures.distinct_users()} | measures.bucket_counts()
+def service_buckets(events: DataFrame, **further: Column) -> DataFrame:
+    """The ``BUCKET_FIGURES``, and ``further`` aggregates, of each service and bucket with rows."""
+    figures = {"users": measures.distinct_users()} | measures.bucket_counts() | further
     # The key is hashed for every log row; a flag in place of the name saves a fifth of the time.
     rows = bucketed(events).withColumn("is_feed", F.col("service") == FEED)
     service = F.when(F.col("is_feed"), FEED).otherwise(MESSAGES).alias("service")

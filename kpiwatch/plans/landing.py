@@ -1,20 +1,29 @@
-"""Holds a job back until the days that it reports on have landed in the logs."""
+"""Holds a job back until the days or the quarter hour that it needs have landed in the logs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from statistics import median
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kpiwatch.clock import from_micros
+from kpiwatch.domain import SERVICES
+from kpiwatch.functions.columns import named
+
 
 class MissingDays(RuntimeError):
     """A log lacks all or much of a day that the job needs."""
 
 
+class StalledLog(RuntimeError):
+    """Nothing has arrived in a log for too long, so its newest figures would look like a drop."""
+
+
 @dataclass(frozen=True)
 class Landed:
     """A day has landed if the log has rows on it, and ``min_share`` of the median day's audience.
@@ -54,9 +63,44 @@ class LandingWatch:
 
     def require(self) -> None:
         """Once the watched rows have been computed: fail, naming every log and day at fault."""
-        seen, faults = self._observation.get, []
+        seen, faults = _observed(self._observation), []
         for service in self.services:
             audiences = {day: seen.get(f"{service} {day}") for day in self.days}
             faults += [f"the {service} log {fault}" for fault in self.landed.faults(audiences)]
         if faults:
             raise MissingDays("; ".join(faults))
+
+
+class ArrivalWatch:
+    """Notes each log's last arrival as the job computes. None may lie before ``needed``."""
+
+    def __init__(self, needed: datetime) -> None:
+        self.needed = needed
+        self._observation = Observation()
+
+    def watch(self, figures: DataFrame) -> DataFrame:
+        """The same rows without ``arrived``, which says when the last log row of each came in."""
+        arrived = F.unix_micros("arrived")
+        latest = {name: F.max(F.when(F.col("service") == name, arrived)) for name in SERVICES}
+        return figures.observe(self._observation, *named(latest)).drop("arrived")
+
+    def require(self) -> None:
+        """Once the watched rows have been computed: fail, naming every log that has stalled."""
+        seen, faults = _observed(self._observation), []
+        for service in SERVICES:
+            if seen.get(service) is None:
+                faults.append(f"the {service} log has no rows")
+            elif (last := from_micros(seen[service])) < self.needed:
+                faults.append(f"the {service} log has stalled at {last:%Y-%m-%d %H:%M:%S} UTC")
+        if faults:
+            raise StalledLog("; ".join(faults))
+
+
+def _observed(observation: Observation) -> dict[str, int | None]:
+    """Spark drops an observation from a plan that turns out empty, and then cannot hand it over."""
+    try:
+        return observation.get
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return {}

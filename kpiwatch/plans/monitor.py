@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from kpiwatch.operators import alerts, charts, corrections, detector, monitoring
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings, Overrides
 from kpiwatch.operators.layout import Whole
 from kpiwatch.operators.manifest import manifest
+from kpiwatch.plans.landing import ArrivalWatch
 from kpiwatch.sinks.delivery import ALERT, WITHDRAWAL, Destination
 from kpiwatch.sinks.revisions import FIRST_ATTEMPT, Attempt, Revision
 from kpiwatch.sources.logs import Logs, both_logs
@@ -34,6 +35,7 @@ def monitored_series(
     zone: str = UTC_ZONE,
     fill_gaps: bool = False,
     equal_age: bool = False,
+    arrivals: ArrivalWatch | None = None,
 ) -> DataFrame:
     """The nine series. The lookback bounds each at 22 days, however large the logs are.
 
@@ -43,13 +45,17 @@ def monitored_series(
             with rows is judged again.
         equal_age: Leave out of the history the late rows that the newest bucket cannot have yet.
             The logs then need ``ingested_at``.
+        arrivals: Is shown each bucket's last ``ingested_at``.
     """
-    extra = ["ingested_at"] if equal_age else []
+    extra = ["ingested_at"] if equal_age or arrivals else []
     spans = {service: lookback(clock, service, zone) for service in SERVICES}
     events = both_logs(*[logs.read(spark, name, span, extra) for name, span in spans.items()])
     if equal_age:
         events = monitoring.at_equal_age(events, clock)
-    buckets = monitoring.service_buckets(events)
+    if arrivals:
+        buckets = arrivals.watch(monitoring.service_buckets(events, arrived=F.max("ingested_at")))
+    else:
+        buckets = monitoring.service_buckets(events)
     if fill_gaps:
         buckets = monitoring.fill_gaps(buckets, F.lit(as_utc(clock)))
     return monitoring.as_series(buckets)
@@ -65,20 +71,23 @@ def record_check(
     *,
     zone: str = UTC_ZONE,
     attempt: Attempt = FIRST_ATTEMPT,
+    max_lag: timedelta | None = None,
     fill_gaps: bool = False,
     equal_age: bool = False,
 ) -> tuple[Revision, DataFrame]:
     """The attempt's revision of this quarter hour's check, and its recent judged points."""
     monitoring.require_monitored(overrides or ())
     options = {"zone": zone, "fill_gaps": fill_gaps, "equal_age": equal_age}
+    bucket_end = start_of(clock, QUARTER_HOUR)
+    arrivals = None if max_lag is None else ArrivalWatch(bucket_end - max_lag)
 
     def judge() -> DataFrame:
-        series = monitored_series(spark, clock, logs, **options)
+        series = monitored_series(spark, clock, logs, arrivals=arrivals, **options)
         return detector.recent_points(series, settings, overrides, zone=zone)
 
-    run = destination.run(spark, f"monitor-{start_of(clock, QUARTER_HOUR):%Y%m%dT%H%M}")
+    run = destination.run(spark, f"monitor-{bucket_end:%Y%m%dT%H%M}")
     chosen = vars(settings) | options | {"overrides": dict(overrides or {})}
-    revision = run.open(attempt, chosen, judge)
+    revision = run.open(attempt, chosen, judge, arrivals and arrivals.require)
     return revision, revision.stamp(run.figures(revision))
 
 
@@ -113,6 +122,7 @@ def run_monitor(
     *,
     zone: str = UTC_ZONE,
     attempt: Attempt = FIRST_ATTEMPT,
+    max_lag: timedelta | None = None,
     **options: bool,
 ) -> DataFrame:
     """Judge the metrics, deliver their alerts and charts, and return the verdicts.
@@ -121,10 +131,13 @@ def run_monitor(
     settings. A rerun judges afresh: it delivers all its own alerts, and a notice for each earlier
     one that no longer holds. ``overrides`` give single metrics settings of their own, and seasons
     follow the time of day in ``zone``. See ``monitored_series`` for ``options``.
+
+    With ``max_lag``, the check raises ``StalledLog`` if the last row that it reads of a log arrived
+    longer than that before the bucket's end. Nothing is then recorded, so a retry looks again. A
+    true outage looks the same, so the last try should go without.
     """
-    revision, recent = record_check(
-        spark, clock, logs, destination, settings, overrides, zone=zone, attempt=attempt, **options
-    )
+    options = {"zone": zone, "attempt": attempt, "max_lag": max_lag, **options}
+    revision, recent = record_check(spark, clock, logs, destination, settings, overrides, **options)
     run, verdicts = destination.run(spark, revision.run_id), detector.latest(recent)
     if run.is_pending(revision):
         earlier, withdrawals = verdicts.limit(0), None

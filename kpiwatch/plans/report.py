@@ -36,6 +36,7 @@ from kpiwatch.sources.readers import Source
 from kpiwatch.sources.schemas import log_schema
 
 REPORT_DAYS = 7
+WHOLE_REPORT = "report"
 
 SHARE_CHARTS = (
     ShareChart(
@@ -83,12 +84,15 @@ def run_daily_report(
     require: Landed | None = None,
 ) -> Revision:
     """Deliver the whole report from one pass over each log. See ``shares`` for ``paired``."""
-    issue = _Issue("report", spark, clock, destination, days, zone, attempt, require)
-    revision, figures = issue.record(
-        SERVICES,
-        lambda: activity.days_and_segments(logs.events(spark, issue.span), zone),
-        paired=paired,
+    issue = Issue(WHOLE_REPORT, spark, clock, destination, days, zone, attempt, require)
+    return deliver_whole_report(
+        issue, lambda: activity.days_and_segments(logs.events(spark, issue.span), zone), paired
     )
+
+
+def deliver_whole_report(issue: Issue, by_day: Callable[[], DataFrame], paired: bool) -> Revision:
+    """Deliver one issue. Only a new revision asks ``by_day`` for its ``days_and_segments``."""
+    revision, figures = issue.record(SERVICES, by_day, paired=paired)
     if issue.run.is_pending(revision):
         stacked = share_charts(figures.where("not whole_day"), SHARE_CHARTS, paired=paired)
         daily = _with_summaries(figures.where("whole_day"), issue.yesterday)
@@ -108,7 +112,7 @@ def run_feed_report(
     require: Landed | None = None,
 ) -> DataFrame:
     """Deliver the feed's text and three charts, and return its daily figures."""
-    issue = _Issue("feed-report", spark, clock, destination, days, zone, attempt, require)
+    issue = Issue("feed-report", spark, clock, destination, days, zone, attempt, require)
     revision, daily = issue.record(
         [FEED],
         lambda: activity.feed_daily(feed.read(spark, log_schema(FEED), issue.span), zone),
@@ -130,7 +134,7 @@ def run_message_report(
     require: Landed | None = None,
 ) -> DataFrame:
     """Deliver the messenger's text and two charts, and return its daily figures."""
-    issue = _Issue("message-report", spark, clock, destination, days, zone, attempt, require)
+    issue = Issue("message-report", spark, clock, destination, days, zone, attempt, require)
     schema = log_schema(MESSAGES)
     revision, daily = issue.record(
         [MESSAGES],
@@ -155,7 +159,7 @@ def run_share_report(
     require: Landed | None = None,
 ) -> DataFrame:
     """Deliver the stacked share charts, and return their layers."""
-    issue = _Issue("share-report", spark, clock, destination, days, zone, attempt, require)
+    issue = Issue("share-report", spark, clock, destination, days, zone, attempt, require)
     revision, stacked = issue.record(
         SERVICES,
         lambda: activity.segments(logs.events(spark, issue.span), "service", zone=zone),
@@ -168,7 +172,7 @@ def run_share_report(
 
 
 @dataclass(frozen=True)
-class _Issue:
+class Issue:
     """One attempt at one of the reports."""
 
     job: str

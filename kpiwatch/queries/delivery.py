@@ -15,8 +15,9 @@ from kpiwatch.functions.columns import union_all
 from kpiwatch.functions.timegrid import local_date, quarters_in_day, utc_date
 from kpiwatch.operators.corrections import restated_points
 from kpiwatch.operators.detector import DEFAULTS, DetectorSettings
-from kpiwatch.plans.landing import Landed, MissingDays
+from kpiwatch.plans.landing import Landed, MissingDays, StalledLog
 from kpiwatch.plans.monitor import run_monitor
+from kpiwatch.plans.refresh import refresh_reports
 from kpiwatch.plans.report import run_daily_report
 from kpiwatch.queries.dataset import DEFAULT_CLOCK, DEFAULT_ZONE, Dataset
 from kpiwatch.runtime import scratch_folder
@@ -66,6 +67,41 @@ def report_restatements(
     return changes.select("chart", "series", day, "y_before", "y", "change_pct")
 
 
+def report_refresh(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """The charts of yesterday's and today's reports, after a refresh has reissued what is stale.
+
+    Each report, and the refresh, sees the rows that had arrived by its own clock.
+    """
+    logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
+    for morning in (clock - DAY, clock):
+        run_daily_report(spark, morning, logs.arrived_before(morning), destination)
+    refresh_reports(spark, clock, logs.arrived_before(clock), destination)
+    point = ("chart", "series", utc_date("x").alias("event_date"), "y", "y_low", "y_high")
+    charts = destination.delivered(destination.charts(spark))
+    return charts.select("run_id", "revision", *point, "is_current")
+
+
+def landed_monitor(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """The verdicts of a check that waits out a stalled load instead of alerting on it.
+
+    The first attempt lacks the last ten minutes of the newest bucket, and the second sees the rows
+    of five minutes after the clock. Both allow a lag of five minutes. The last takes all rows as
+    they are.
+    """
+    logs, destination = Dataset(spark, data_dir).logs, _destination(spark)
+    ends = (start_of(clock, QUARTER_HOUR) - 10 * MINUTE, clock + 5 * MINUTE)
+    tries = [*((logs.arrived_before(end), 5 * MINUTE) for end in ends), (logs, None)]
+    for number, (seen, max_lag) in enumerate(tries, start=1):
+        with suppress(StalledLog):
+            run_monitor(spark, clock, seen, destination, attempt=Attempt(number), max_lag=max_lag)
+    verdicts = destination.delivered(destination.verdicts(spark))
+    return verdicts.select("attempt", "metric", "ts", "value", "expected", "score")
+
+
 def alert_corrections(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

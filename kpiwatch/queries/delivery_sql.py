@@ -37,6 +37,69 @@ FULL JOIN ({_attempt(2, "infinity")}) rerun USING (chart, series, event_date)
 WHERE rerun.y IS DISTINCT FROM sent.y
 """
 
+
+def _week_before(day: str, seen_on: str) -> str:
+    return f"""
+FROM timed WHERE event_date BETWEEN DATE '{day}' - 7 AND DATE '{day}' - 1
+AND ingested_at < TIMESTAMP '{seen_on} 11:07:00'
+"""
+
+
+def _issue(day: str, seen_on: str, revision: int, is_current: str) -> str:
+    charts = report_charts(f"{EVENTS}, used AS ({_week_before(day, seen_on)})")
+    return f"""
+SELECT strftime(DATE '{day}', 'report-%Y%m%d') AS run_id, {revision} AS revision, charts.*,
+       {is_current} AS is_current
+FROM ({charts}) charts, verdict
+"""
+
+
+def _daily_counts(day: str, seen_on: str) -> str:
+    return f"""
+UNPIVOT (
+    SELECT service, event_date, count(DISTINCT user_id) AS dau, count(user_id) AS actions,
+           count(*) FILTER (action = 'like') AS likes, count(*) FILTER (action = 'view') AS views
+    {_week_before(day, seen_on)} GROUP BY ALL
+) ON dau, actions, likes, views
+"""
+
+
+REPORT_REFRESH = f"""
+WITH {EVENTS},
+compared AS (
+    SELECT coalesce(sent.value, 0) AS reported, coalesce(later.value, 0) AS present
+    FROM ({_daily_counts("2025-03-23", "2025-03-23")}) sent
+    FULL JOIN ({_daily_counts("2025-03-23", "2025-03-24")}) later USING (service, event_date, name)
+),
+verdict AS (
+    SELECT count(*) > 0 AS stale FROM compared
+    WHERE abs(present - reported) / nullif(greatest(present, reported), 0) > 0.001
+)
+{_issue("2025-03-24", "2025-03-24", 1, "true")}
+UNION ALL {_issue("2025-03-23", "2025-03-23", 1, "NOT stale")}
+UNION ALL {_issue("2025-03-23", "2025-03-24", 2, "true")} WHERE stale
+"""
+
+LANDED_MONITOR = f"""
+WITH {EVENTS},
+tries(run, seen) AS (
+    VALUES (1, TIMESTAMP '2025-03-24 10:50:00'), (2, TIMESTAMP '2025-03-24 11:12:00'),
+           (3, TIMESTAMP 'infinity')
+),
+runs AS (
+    SELECT run, seen, {CLOCK} AS clock FROM tries
+    WHERE run = 3 OR 2 = (
+        SELECT count(DISTINCT service) FROM timed
+        WHERE ingested_at >= TIMESTAMP '2025-03-24 10:55:00' AND ingested_at < seen
+          AND time < TIMESTAMP '2025-03-24 11:00:00'
+          AND event_date >= DATE '2025-03-24' - if(service = 'feed', 21, 14)
+    )
+    ORDER BY run LIMIT 1
+),
+{buckets_of_runs("ingested_at < seen")}, {series()}, {detector("run, metric")}
+SELECT run AS attempt, metric, ts, value, expected, score FROM latest
+"""
+
 ALERT_CORRECTIONS = f"""
 WITH {EVENTS},
 runs AS (SELECT unnest([1, 2, 3]) AS run, {CLOCK} AS clock),

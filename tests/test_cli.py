@@ -1,7 +1,7 @@
 import pytest
 
 from kpiwatch.cli import main
-from kpiwatch.plans.landing import MissingDays
+from kpiwatch.plans.landing import MissingDays, StalledLog
 from tests.helpers import rows_of, write_logs
 from tests.small_logs import CLOCK, logs_with_surge, message, view
 
@@ -11,10 +11,18 @@ def options(logs, destination):
     return [*sources, "--to", destination.folder, "--channel", "on call"]
 
 
-def test_report(spark, logs, destination):
+def test_report_and_its_refresh(spark, logs, destination, capsys):
     main(["report", *options(logs, destination), "--as-of", CLOCK.isoformat()], spark)
     outbox = destination.outbox(spark).read()
     assert rows_of(outbox, "subject", "channel") == [("feed", "on call"), ("messages", "on call")]
+    main(["refresh", *options(logs, destination), "--as-of", CLOCK.isoformat()], spark)
+    assert "report-20240110 drifted by 0.00%: stays at revision 1" in capsys.readouterr().out
+
+
+def test_monitor_refuses_stalled_logs(spark, tmp_path, destination):
+    check = ["monitor", *options(write_logs(tmp_path, *logs_with_surge()), destination)]
+    with pytest.raises(StalledLog):
+        main([*check, "--as-of", CLOCK.isoformat(), "--max-lag", "14"], spark)
 
 
 def test_report_is_rerun_in_another_zone_and_sent(spark, logs, destination, tmp_path, capsys):

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from kpiwatch.clock import DAY, HOUR, QUARTER_HOUR
+from kpiwatch.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
 from kpiwatch.operators.corrections import restated_points
 from kpiwatch.operators.detector import DetectorSettings
 from kpiwatch.plans import report
-from kpiwatch.plans.landing import Landed, MissingDays
+from kpiwatch.plans.landing import Landed, MissingDays, StalledLog
 from kpiwatch.plans.monitor import run_monitor
 from kpiwatch.sinks.delivery import Destination
 from kpiwatch.sinks.revisions import Attempt, Revision, Run, SettingsChanged
@@ -50,6 +50,14 @@ def test_each_part_waits_only_for_the_logs_that_it_reads(spark, logs, destinatio
             job(spark, CLOCK, source, destination, **options)
 
 
+def test_parts_of_the_report_name_the_missing_days_of_empty_logs(spark, tmp_path, destination):
+    logs = write_logs(tmp_path)
+    parts = {report.run_message_report: logs.messages, report.run_share_report: logs}
+    for job, source in parts.items():
+        with pytest.raises(MissingDays, match="the messages log has no rows on 2024-01-09$"):
+            job(spark, CLOCK, source, destination, days=1, require=Landed())
+
+
 def test_day_whose_load_stalled_early_has_not_landed(spark, tmp_path, destination):
     whole_days = [view(NOON - ago * DAY, user) for ago in (1, 2) for user in range(10)]
     feed = write_logs(tmp_path, [*whole_days, *(view(NOON, user) for user in range(3))]).feed
@@ -59,6 +67,27 @@ def test_day_whose_load_stalled_early_has_not_landed(spark, tmp_path, destinatio
     assert destination.outbox(spark).read().count() == 1
 
 
+def test_check_fails_on_a_stalled_log_and_its_retry_delivers(spark, tmp_path, destination):
+    def attempt(number):
+        options = {"attempt": Attempt(number), "max_lag": 5 * MINUTE, "fill_gaps": True}
+        rules = {"ctr": DetectorSettings(period=4)}
+        run_monitor(spark, CLOCK, logs, destination, overrides=rules, **options)
+
+    logs, in_time = write_logs(tmp_path), LAST_BUCKET + 10 * MINUTE
+    with pytest.raises(StalledLog, match="^the feed log has no rows; the messages log has no rows"):
+        attempt(1)
+    feed, messages = logs_with_surge()
+    write_logs(tmp_path, [*feed, view(LAST_BUCKET, 1, in_time)], messages)
+    with pytest.raises(StalledLog, match="^the messages log has stalled at 2024-01-10 10:45:00"):
+        attempt(2)
+    assert not stored_files(destination)
+
+    write_logs(tmp_path, messages=[message(LAST_BUCKET, None, in_time)])
+    attempt(3)
+    assert rows_of(destination.revisions(spark), "revision", "attempt") == [(1, 3)]
+    assert rows_of(destination.outbox(spark).read(), "subject") == [("actions_ios",), ("views",)]
+
+
 def test_stopped_rerun_becomes_current_only_through_its_retry(
     spark, logs, destination, tmp_path, monkeypatch
 ):
