@@ -40,6 +40,7 @@ def test_a_load_must_be_positive(spark):
     "name",
     [
         "median_polish_profile",
+        "rule_tuned_scores",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
