@@ -1,6 +1,7 @@
 """More rows make more tasks, so that what one task sorts and groups stays the same."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,20 @@ def shuffle_widths(result, key):
     return [int(width) for width in found]
 
 
+def widest_stage(spark, action):
+    """The most tasks that any stage of the action has."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 @pytest.mark.parametrize("series, long_points", [(100, 0), (800, 0), (800, 600)])
 def test_a_task_gets_the_same_load_however_many_series_there_are(spark, series, long_points):
     def note_task(rows, layout):
@@ -48,3 +63,9 @@ def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_di
     with setting(spark, TASK_LOAD_SETTING, LOAD):
         widths = shuffle_widths(all_queries()[name](spark, data_dir), "metric")
     assert len(set(widths)) == 1 and widths[0] > 100
+
+
+@pytest.mark.parametrize("name", ["incident_classifier"])
+def test_stored_steps_run_in_as_many_tasks_as_they_need(spark, data_dir, name):
+    with setting(spark, TASK_LOAD_SETTING, 1500):
+        assert widest_stage(spark, lambda: all_queries()[name](spark, data_dir).count()) > 16
