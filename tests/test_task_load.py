@@ -57,6 +57,7 @@ def test_a_load_must_be_positive(spark):
         "median_polish_profile",
         "rule_tuned_scores",
         "series_gaps",
+        "decompose",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
