@@ -59,6 +59,7 @@ def test_a_load_must_be_positive(spark):
         "series_gaps",
         "decompose",
         "latest_score",
+        "sigma_band",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
