@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from kpiwatch.operators.layout import TASK_ROWS_SETTING, each_series
 from kpiwatch.queries.catalog import all_queries
 from kpiwatch.runtime import TASK_LOAD_SETTING, tasks_for
+from kpiwatch.sources.readers import Source
+from kpiwatch.streaming.scores import SeriesScoreStream
 from tests.helpers import physical_plan, points, series_rows, setting
 
 LOAD = 200
@@ -72,3 +74,11 @@ def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_di
 def test_stored_steps_run_in_as_many_tasks_as_they_need(spark, data_dir, name):
     with setting(spark, TASK_LOAD_SETTING, 1500):
         assert widest_stage(spark, lambda: all_queries()[name](spark, data_dir).count()) > 16
+
+
+def test_a_batch_of_many_series_is_judged_in_many_tasks(spark, tmp_path):
+    job = SeriesScoreStream(spark, Source("unused"), str(tmp_path))
+    batch = points(spark, *[series_rows(range(10), f"metric {n}") for n in range(800)])
+    with setting(spark, TASK_LOAD_SETTING, LOAD), setting(spark, TASK_ROWS_SETTING, 500):
+        assert widest_stage(spark, lambda: job.store(batch, 0)) >= 8000 / LOAD
+    assert job.read().where("points = 10").count() == 800
