@@ -62,6 +62,7 @@ def test_a_load_must_be_positive(spark):
         "decompose",
         "latest_score",
         "sigma_band",
+        "learned_forecast",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
