@@ -63,6 +63,7 @@ def test_a_load_must_be_positive(spark):
         "latest_score",
         "sigma_band",
         "learned_forecast",
+        "residual_chart",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
