@@ -64,6 +64,7 @@ def test_a_load_must_be_positive(spark):
         "sigma_band",
         "learned_forecast",
         "residual_chart",
+        "threshold_sweep",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
