@@ -67,6 +67,7 @@ def test_a_load_must_be_positive(spark):
         "threshold_sweep",
         "approx_iqr_fences",
         "level_shifts",
+        "robust_sigma",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
