@@ -68,6 +68,7 @@ def test_a_load_must_be_positive(spark):
         "approx_iqr_fences",
         "level_shifts",
         "robust_sigma",
+        "alert_messages",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
