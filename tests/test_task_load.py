@@ -69,6 +69,7 @@ def test_a_load_must_be_positive(spark):
         "level_shifts",
         "robust_sigma",
         "alert_messages",
+        "forecast_chart",
     ],
 )
 def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_dir, name):
