@@ -23,6 +23,7 @@ from kpiwatch.functions.timegrid import (
     slot_label,
     utc_date,
 )
+from kpiwatch.runtime import materialize, tasks_for, transient_tables
 
 SEGMENT = ("event_date", "source", "os")
 
@@ -141,21 +142,25 @@ def segment_totals(feed: DataFrame) -> DataFrame:
 
     ``level`` has a bit for each column that is totalled over: 4 for the day, 2 for the source and
     1 for the system. A plain ``cube`` would shuffle every user once per subset. Here each user's
-    segments are brought together first, so the subsets are counted where they arise.
+    segments are brought together first, so the subsets are counted where they arise. They multiply
+    the rows after the shuffle, so the tasks are sized by that product.
     """
+    spark, levels = feed.sparkSession, 2 ** len(SEGMENT)
     per_user = dated(feed).groupBy(*SEGMENT, "user_id").agg(*named(measures.reactions()))
     kept = {
         name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in zip(SEGMENT, (4, 2, 1))
     }
     figures = {"users": measures.distinct_users(), "likes": F.sum("likes"), "views": F.sum("views")}
-    return (
-        per_user.repartition("user_id")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .groupBy("level", *named(kept))
-        .agg(*named(figures))
-        .withColumn("ctr", measures.click_through())
-    )
+    with transient_tables(spark) as keep:
+        per_user = materialize(per_user)
+        return keep(
+            per_user.repartition(tasks_for(spark, levels * per_user.count()), "user_id")
+            .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+            .groupBy("level", *named(kept))
+            .agg(*named(figures))
+            .withColumn("ctr", measures.click_through())
+        )
 
 
 def ctr_breakdown(feed: DataFrame) -> DataFrame:

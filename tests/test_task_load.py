@@ -78,7 +78,7 @@ def test_series_are_shuffled_once_into_as_many_tasks_as_they_need(spark, data_di
     assert len(set(widths)) == 1 and widths[0] > 100
 
 
-@pytest.mark.parametrize("name", ["incident_classifier", "correlated_groups"])
+@pytest.mark.parametrize("name", ["incident_classifier", "kpi_segment_totals", "correlated_groups"])
 def test_stored_steps_run_in_as_many_tasks_as_they_need(spark, data_dir, name):
     with setting(spark, TASK_LOAD_SETTING, 1500):
         assert widest_stage(spark, lambda: all_queries()[name](spark, data_dir).count()) > 16
