@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.folders import Folder, hadoop_path
-from kpiwatch.runtime import no_rows, staged
+from kpiwatch.runtime import PLAIN_TIMESTAMPS, lent_defaults, no_rows, staged
 
 _PART = "snapshot_part"
 
@@ -164,7 +164,8 @@ class SnapshotTable:
         parted = parted.hint("rebalance", _PART)
         if self.sorted_files:
             parted = parted.sortWithinPartitions(_PART, *self.keys)
-        parted.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        with lent_defaults(parted.sparkSession, PLAIN_TIMESTAMPS):
+            parted.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.clock import DAY
-from kpiwatch.functions.columns import named
+from kpiwatch.functions.columns import named, union_all
 from kpiwatch.functions.timegrid import utc_date
 from kpiwatch.sinks.layers import LayeredTable
 
@@ -63,8 +63,10 @@ class MembershipIndex:
 
         Neither grows with the number of rows.
         """
-        parts = (utc_date("ts").cast("string"), "period", "range", partition.cast("string"))
-        *reach, partitions = _placed(words).agg(*map(F.collect_set, parts)).first()
+        placed = _placed(words).withColumn("part", partition)
+        seen = union_all(placed.select(n).distinct() for n in (["ts", "period", "part"], ["range"]))
+        parts = (utc_date("ts").cast("string"), "period", "range", F.col("part").cast("string"))
+        *reach, partitions = seen.agg(*map(F.collect_set, parts)).first()
         return Reach(*reach), partitions
 
     def read(self, reach: Reach) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiwatch.runtime import PLAIN_TIMESTAMPS, lent_defaults
 from kpiwatch.streaming.job import StreamJob
 
 
@@ -29,7 +30,8 @@ def deliveries(parts_by_folder: Mapping[str, Sequence[DataFrame]]) -> Iterator[i
     for turn in range(max(map(len, parts_by_folder.values()))):
         for folder, parts in parts_by_folder.items():
             if turn < len(parts):
-                parts[turn].write.parquet(folder, mode="append")
+                with lent_defaults(parts[turn].sparkSession, PLAIN_TIMESTAMPS):
+                    parts[turn].write.parquet(folder, mode="append")
         yield turn
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.functions.columns import named, union_all
-from kpiwatch.runtime import materialize, staged
+from kpiwatch.runtime import broadcast_if_small, materialize, staged, transient_tables
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.streaming.members import MembershipIndex, members_where, word_of_user
 
@@ -49,7 +49,8 @@ class RunningFigures:
         """
         if batch_id <= self.members.table.snapshot().last_batch:
             return
-        with staged(self._words(rows), self.table.spark) as words:
+        spark = self.table.spark
+        with transient_tables(spark), staged(self._words(rows), spark) as words:
             reach, touched = self.members.reach_of(words, self.table.partition)
             if touched and batch_id > self.table.snapshot().last_batch:
                 parts = [self.table.read(touched), self._gains(words, self.members.read(reach))]
@@ -79,12 +80,31 @@ class RunningFigures:
         return parts.groupBy(*self.table.keys).agg(*named(totals))
 
     def _gains(self, words: DataFrame, known: DataFrame) -> DataFrame:
-        """Per key and word: the counts, and by how much the batch changes each audience."""
+        """Per key and word: the counts, and by how much the batch changes each audience.
+
+        In a new period with one arrival nobody can have been counted before, so its words need no
+        shuffle. The other words are compared, but only with the known words that they meet.
+        """
+        keys = self.table.keys
+        period = [key for key in keys if key != self.arrival]
+        parts = union_all(rows.select(*keys).distinct() for rows in (words, known))
+        revisited = parts.groupBy(*period).count().where("count > 1").drop("count")
+        revisited = broadcast_if_small(revisited)
+        fresh, others = (words.join(revisited, period, side) for side in ("left_anti", "left_semi"))
+        sizes = {name: F.bit_count(F.zeroifnull(name)).cast("long") for name in self.audiences}
+        gains = fresh.select(*keys, *self.counts, *named(sizes))
+        if others.isEmpty():
+            return gains
+        same_word = [*period, "word"]
+        met = known.join(others, same_word, "left_semi")
+        return gains.unionByName(self._compared(others, met, same_word))
+
+    def _compared(self, words: DataFrame, known: DataFrame, same_word: list[str]) -> DataFrame:
+        """The gains of words whose users may be ``known``, or come under several arrivals."""
         before = {name: f"{name}_before" for name in self.audiences}
         both = union_all([words, known.withColumns({old: F.col(n) for n, old in before.items()})])
         united = {name: F.bit_or(name) for name in (*before, *before.values())}
         united |= {name: F.sum(name) for name in self.counts}
-        same_word = [*(key for key in self.table.keys if key != self.arrival), "word"]
 
         def counted_here(bitmap: str) -> Column:
             members = F.zeroifnull(bitmap)

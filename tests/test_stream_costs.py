@@ -2,16 +2,21 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kpiwatch.clock import DAY, HOUR, QUARTER_HOUR
 from kpiwatch.operators.detector import DetectorSettings
+from kpiwatch.runtime import PLAIN_TIMESTAMPS
 from kpiwatch.sinks.layers import MAX_LAYERS, LayeredTable, absorbed_layers
+from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.sources.readers import Source
 from kpiwatch.streaming.figures import DailyKpiStream, FeedBucketStream
 from kpiwatch.streaming.members import MembershipIndex
+from kpiwatch.streaming.playback import deliveries
+from kpiwatch.streaming.running import RunningFigures
 from kpiwatch.streaming.scores import SeriesScoreStream
 from tests.helpers import at, points, rows_of, rows_scanned, series_rows, stop, write_logs
 from tests.small_logs import view
@@ -81,6 +86,39 @@ def test_one_row_reads_a_small_part_of_the_members(spark, logs, tmp_path, monkey
     assert [0 < rows_scanned(lookup) < scattered / 4 for lookup in lookups] == [True, True]
 
 
+def test_only_words_that_can_hold_a_counted_user_are_compared(spark, tmp_path, monkeypatch):
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "ts timestamp, arrival int, user_id long")
+
+    schema, keys = "ts timestamp, arrival int, users long, rows long", ("ts", "arrival")
+    table = SnapshotTable(spark, f"{tmp_path}/figures", schema, keys, F.year("ts"))
+    counts, audiences = {"rows": F.count("*")}, {"users": F.lit(True)}
+    figures = RunningFigures(table, f"{tmp_path}/members", counts, audiences, "arrival")
+    compared = spy_on(monkeypatch, RunningFigures, "_compared")
+    figures.add(batch((TEN, 2, None), *[(TEN, 2, 64 * n) for n in range(50)]), 0)
+    assert not compared
+
+    eleven, noon = TEN + HOUR, TEN + 2 * HOUR
+    returning = [(TEN, 1, 0), (TEN, 1, None), (TEN, 2, 64), (TEN, 2, 65)]
+    figures.add(batch(*returning, (eleven, 2, 0), (noon, 2, 7), (noon, 3, 7)), 1)
+    assert len(compared) == 1
+    assert rows_of(table.read()) == [
+        (TEN, 1, 1, 2),
+        (TEN, 2, 50, 53),
+        (eleven, 2, 1, 1),
+        (noon, 2, 1, 1),
+        (noon, 3, 0, 1),
+    ]
+
+
+def test_deliveries_store_times_as_integers_and_leave_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    list(deliveries({str(tmp_path): [session.range(1, numPartitions=1).select(F.lit(TEN))]}))
+    (file,) = tmp_path.glob("*.parquet")
+    assert pq.read_metadata(file).schema.column(0).physical_type == "INT64"
+    assert [session.conf.get(name, None) for name in PLAIN_TIMESTAMPS] == [None]
+
+
 def test_consecutive_users_take_a_bit_each(spark, logs, tmp_path):
     job = DailyKpiStream(spark, logs, str(tmp_path / "job"))
     job.store(views(spark.range(64_000), TEN), 0)
