@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.functions.columns import named, union_all
-from kpiwatch.runtime import broadcast_if_small, materialize, staged, transient_tables
+from kpiwatch.runtime import broadcast_if_small, materialize, staged, tasks_for, transient_tables
 from kpiwatch.sinks.snapshots import SnapshotTable
 from kpiwatch.streaming.members import MembershipIndex, members_where, word_of_user
 
@@ -93,13 +93,15 @@ class RunningFigures:
         fresh, others = (words.join(revisited, period, side) for side in ("left_anti", "left_semi"))
         sizes = {name: F.bit_count(F.zeroifnull(name)).cast("long") for name in self.audiences}
         gains = fresh.select(*keys, *self.counts, *named(sizes))
-        if others.isEmpty():
+        if not (to_compare := others.count()):
             return gains
-        same_word = [*period, "word"]
+        same_word, tasks = [*period, "word"], tasks_for(self.table.spark, to_compare)
         met = known.join(others, same_word, "left_semi")
-        return gains.unionByName(self._compared(others, met, same_word))
+        return gains.unionByName(self._compared(others, met, same_word, tasks))
 
-    def _compared(self, words: DataFrame, known: DataFrame, same_word: list[str]) -> DataFrame:
+    def _compared(
+        self, words: DataFrame, known: DataFrame, same_word: list[str], tasks: int
+    ) -> DataFrame:
         """The gains of words whose users may be ``known``, or come under several arrivals."""
         before = {name: f"{name}_before" for name in self.audiences}
         both = union_all([words, known.withColumns({old: F.col(n) for n, old in before.items()})])
@@ -115,5 +117,5 @@ class RunningFigures:
             return F.bit_count(members).cast("long")
 
         gains = {name: counted_here(name) - counted_here(old) for name, old in before.items()}
-        gathered = both.repartition(*same_word).groupBy(*self.table.keys, "word")
+        gathered = both.repartition(tasks, *same_word).groupBy(*self.table.keys, "word")
         return gathered.agg(*named(united)).select(*self.table.keys, *self.counts, *named(gains))

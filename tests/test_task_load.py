@@ -6,12 +6,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.operators.layout import TASK_ROWS_SETTING, each_series
 from kpiwatch.queries.catalog import all_queries
 from kpiwatch.runtime import TASK_LOAD_SETTING, tasks_for
 from kpiwatch.sources.readers import Source
+from kpiwatch.streaming.figures import ServiceShareStream
 from kpiwatch.streaming.scores import SeriesScoreStream
-from tests.helpers import physical_plan, points, series_rows, setting
+from tests.helpers import at, physical_plan, points, rows_of, series_rows, setting
 
 LOAD = 200
 
@@ -90,3 +92,13 @@ def test_a_batch_of_many_series_is_judged_in_many_tasks(spark, tmp_path):
     with setting(spark, TASK_LOAD_SETTING, LOAD), setting(spark, TASK_ROWS_SETTING, 500):
         assert widest_stage(spark, lambda: job.store(batch, 0)) >= 8000 / LOAD
     assert job.read().where("points = 10").count() == 800
+
+
+def test_many_returning_users_are_compared_in_many_tasks(spark, logs, tmp_path):
+    job = ServiceShareStream(spark, logs, str(tmp_path / "job"))
+    users = spark.range(0, 64 * 8000, 64).toDF("user_id").withColumn("ts", F.lit(at("2024-01-09")))
+    job.store(users.withColumn("service", F.lit(FEED)), 0)
+    again = users.withColumn("service", F.lit(MESSAGES))
+    with setting(spark, TASK_LOAD_SETTING, LOAD):
+        assert widest_stage(spark, lambda: job.store(again, 1)) >= 8000 / LOAD
+    assert rows_of(job.read().drop("ts")) == [(8000, 8000, 0.5, 8000)]
