@@ -75,7 +75,8 @@ class LayeredTable:
     ) -> None:
         """Add ``rows``, which all lie in ``groups``, unless their ``batch`` was added before.
 
-        ``merge`` may shrink the rows of layers that become one.
+        ``merge`` may shrink the rows of layers that become one. The rows are counted first, to
+        size the tasks that sort them, so they should be cheap to read again.
         """
         if not groups or (batch is not None and batch <= self.snapshot().last_batch):
             return
@@ -85,7 +86,10 @@ class LayeredTable:
             number = max(layers, default=0) + 1
             added[group] = F.lit(f"{group}_{number}")
             absorbed += [f"{group}_{layer}" for layer in absorbed_layers(layers, number)]
+        size = rows.count()
         if absorbed:
             earlier = self._layers.read(absorbed).drop("layer")
+            size += earlier.count()
             rows = merge(earlier.unionByName(rows.select(*earlier.columns)))
-        self._layers.replace(absorbed, rows.withColumn("layer", as_map(added)[self._group]), batch)
+        layered = rows.withColumn("layer", as_map(added)[self._group])
+        self._layers.replace(absorbed, layered, batch, size)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiwatch.folders import Folder, hadoop_path
-from kpiwatch.runtime import PLAIN_TIMESTAMPS, lent_defaults, no_rows, staged
+from kpiwatch.runtime import PLAIN_TIMESTAMPS, lent_defaults, no_rows, staged, task_load, tasks_for
 
 _PART = "snapshot_part"
 
@@ -122,13 +122,19 @@ class SnapshotTable:
                 if touched := self.partitions_of(rows):
                     self.replace(touched, combine(self._read(before, touched), rows), batch)
 
-    def replace(self, partitions: Sequence[str], rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows``, which may be computed from them, the whole content of ``partitions``."""
+    def replace(
+        self, partitions: Sequence[str], rows: DataFrame, batch: int | None = None, size: int = 0
+    ) -> None:
+        """Make ``rows``, which may be computed from them, the whole content of ``partitions``.
+
+        ``size`` is the most rows there can be, if that is known. Too many for one task are cut
+        into ranges of their keys, so that a large partition makes more files and not larger sorts.
+        """
         before = self.snapshot()
         kept = {name: before.folders[name] for name in before.folders.keys() - partitions}
         folder = f"data/{uuid.uuid4().hex}"
         last_batch = before.last_batch if batch is None else batch
-        after = Snapshot(before.version + 1, last_batch, kept | self._write(rows, folder))
+        after = Snapshot(before.version + 1, last_batch, kept | self._write(rows, folder, size))
         self._versions().publish_text(_file_name(after.version), json.dumps(asdict(after)))
         self._last_used[folder] = after.version
         self._remove_own_unused(after)
@@ -158,10 +164,13 @@ class SnapshotTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, size: int) -> dict[str, str]:
         """Write to a new folder, and return where each partition went."""
         parted = self._typed(rows).withColumn(_PART, self.partition.cast("string"))
-        parted = parted.hint("rebalance", _PART)
+        if size > task_load(self.spark):
+            parted = parted.repartitionByRange(tasks_for(self.spark, size), _PART, *self.keys)
+        else:
+            parted = parted.hint("rebalance", _PART)
         if self.sorted_files:
             parted = parted.sortWithinPartitions(_PART, *self.keys)
         with lent_defaults(parted.sparkSession, PLAIN_TIMESTAMPS):

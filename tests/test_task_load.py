@@ -10,6 +10,7 @@ from kpiwatch.domain import FEED, MESSAGES
 from kpiwatch.operators.layout import TASK_ROWS_SETTING, each_series
 from kpiwatch.queries.catalog import all_queries
 from kpiwatch.runtime import TASK_LOAD_SETTING, tasks_for
+from kpiwatch.sinks.layers import LayeredTable
 from kpiwatch.sources.readers import Source
 from kpiwatch.streaming.figures import ServiceShareStream
 from kpiwatch.streaming.scores import SeriesScoreStream
@@ -37,6 +38,12 @@ def widest_stage(spark, action):
     return max(stage.numTasks for stage in stages if stage)
 
 
+def largest_file(stored):
+    """The most rows in any file, all of which one task has sorted."""
+    files = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    return files.agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("series, long_points", [(100, 0), (800, 0), (800, 600)])
 def test_a_task_gets_the_same_load_however_many_series_there_are(spark, series, long_points):
     def note_task(rows, layout):
@@ -94,6 +101,27 @@ def test_a_batch_of_many_series_is_judged_in_many_tasks(spark, tmp_path):
     assert job.read().where("points = 10").count() == 800
 
 
+@pytest.mark.parametrize("series, length", [(200, 10), (1, 2000)])
+def test_a_large_shard_of_the_history_is_sorted_in_many_tasks(spark, tmp_path, series, length):
+    job = SeriesScoreStream(spark, Source("unused"), str(tmp_path), shards=2)
+    batch = points(spark, *[series_rows(range(length), f"metric {n}") for n in range(series)])
+    with setting(spark, TASK_LOAD_SETTING, LOAD):
+        job.store(batch, 0)
+    assert largest_file(job.history.read()) < 2 * LOAD
+    assert rows_of(job.history.read()) == rows_of(batch)
+    assert rows_of(job.read(), "points") == [(length,)] * series
+
+
+def test_small_layers_that_become_a_large_one_are_sorted_in_many_tasks(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), "id long, day int", F.col("day"), ("id",))
+    with setting(spark, TASK_LOAD_SETTING, LOAD):
+        for start in range(0, 4 * LOAD, LOAD):
+            table.add(spark.range(start, start + LOAD).withColumn("day", F.lit(1)), ["1"])
+    assert table.groups() == {"1": [4]}
+    assert largest_file(table.read()) < 2 * LOAD
+    assert rows_of(table.read()) == [(n, 1) for n in range(4 * LOAD)]
+
+
 def test_many_returning_users_are_compared_in_many_tasks(spark, logs, tmp_path):
     job = ServiceShareStream(spark, logs, str(tmp_path / "job"))
     users = spark.range(0, 64 * 8000, 64).toDF("user_id").withColumn("ts", F.lit(at("2024-01-09")))
