@@ -122,6 +122,20 @@ def test_each_stage_removes_its_planted_case_and_nothing_clean(spark, folder):
     assert [(text[-1], len(text) - size) for _, text, size in cut] == [("x", 0), ("y", 0)]
 
 
+def test_repeated_passages_go_however_short_their_words_and_however_spaced(spark, folder):
+    # These passages are made up for the test.
+    short = " ".join(f"a{n}" for n in range(51))
+    too_few = " ".join(f"b{n}" for n in range(49))
+    long = [f"passage{n}" for n in range(60)]
+    assert len(short) < 400 < len(" ".join(long))
+    passages = [short, short, short, " ".join(long), "\n".join(long), too_few, too_few]
+    texts = [f"start{n} {passage} end{n}" for n, passage in enumerate(passages)]
+    docs = documents(spark, numbered(texts)).withColumn("n_chars", F.length("text"))
+    left = [f"start{n} end{n}" if n in (1, 2, 4) else text for n, text in enumerate(texts)]
+    cut = corpus_pipeline.cut_repeated_strings(spark, docs, folder)
+    assert rows_of(cut) == [(n, text, len(text)) for n, text in enumerate(left)]
+
+
 def test_very_long_text_passes_every_stage_whole(spark, folder):
     long = prose(random.Random(10), 400_000)
     docs = documents(spark, [(n, text, "aa") for n, text, _ in [*LABELLED, (999, long, 1)]], "lang")
